@@ -1,0 +1,74 @@
+"""One writer at a time for a shared folder."""
+
+import logging
+import random
+import threading
+import time
+import uuid
+
+from py4j.protocol import Py4JError
+
+from buildtally.errors import FolderBusyError
+from buildtally.sinks.folders import Folder
+
+log = logging.getLogger(__name__)
+
+
+class Lease:
+    """A context in which no other holder of a lease on the same folder runs.
+
+    A contender writes a file of its own, then looks for others; of two that overlap, at least one sees
+    the other and steps back. The holder renews its file in the background. A file that has not been
+    renewed for `lifetime` seconds belongs to a run that died and is ignored, so with a `patience` above
+    `lifetime` a restart needs no cleaning up.
+    """
+
+    def __init__(self, folder: Folder, lifetime: float = 120, patience: float = 150):
+        self._folder = folder
+        self._lifetime = lifetime
+        self._patience = patience
+        self._name = uuid.uuid4().hex
+        self._valid_until = 0.0
+        self._released = threading.Event()
+        self._renewer = threading.Thread(target=self._keep_renewing, daemon=True)
+
+    def __enter__(self) -> "Lease":
+        give_up_at = time.monotonic() + self._patience
+        while not self._acquire():
+            if time.monotonic() >= give_up_at:
+                raise FolderBusyError(f"another run holds the lease in {self._folder.path}")
+            time.sleep(random.uniform(0.1, 1.0))
+        self._renewer.start()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._released.set()
+        self._renewer.join()
+        self._folder.remove_file(self._name)
+
+    def confirm(self) -> None:
+        """Raise if the lease has lapsed, since another run may have taken over in the meantime."""
+        if time.monotonic() >= self._valid_until:
+            raise FolderBusyError(f"the lease in {self._folder.path} lapsed")
+
+    def _acquire(self) -> bool:
+        self._valid_until = time.monotonic() + self._lifetime
+        self._folder.touch(self._name)
+        renewed = self._folder.modified()
+        now = renewed.pop(self._name)
+        if any(now - other < self._lifetime for other in renewed.values()):
+            self._folder.remove_file(self._name)
+            return False
+        return True
+
+    def _keep_renewing(self) -> None:
+        while not self._released.wait(self._lifetime / 6):
+            began = time.monotonic()
+            try:
+                self._folder.touch(self._name, may_exist=True)
+            except Py4JError:
+                log.warning("could not renew the lease in %s", self._folder.path, exc_info=True)
+                continue
+            if time.monotonic() >= self._valid_until:
+                return
+            self._valid_until = began + self._lifetime
