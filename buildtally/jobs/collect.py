@@ -17,7 +17,7 @@ from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import RECORDS, HistoryTable
-from buildtally.sinks.layout import shards_for, write_by_job
+from buildtally.sinks.layout import cluster_by_job, shards_for, write_by_job
 from buildtally.sources.history_lines import decode_lines, valid_records
 from buildtally.workspace import checkpoint, together
 
@@ -76,7 +76,7 @@ def collect_day_by_day(
         due = new_builds(records_by_run_day(listings, details, rules), history.keys())
         if completed := folder.labels():
             due = derive(due, run_day=f"greatest(run_day, DATE '{max(completed.values())}')")
-        due = checkpoint(due.where(f"run_day <= DATE '{until}'"))
+        due = checkpoint(cluster_by_job(due.where(f"run_day <= DATE '{until}'")))
         builds_per_day = dict(summarize(due, ["run_day"], builds="count(*)").collect())
         if builds_per_day:
             staged = _stage_days(history, due, shards_for(max(builds_per_day.values())))

@@ -7,7 +7,7 @@ from buildtally.operators.frames import salted_join
 from buildtally.operators.reports import report_headers, report_tables
 from buildtally.operators.stats import merge_histogram, range_histogram, range_stats
 from buildtally.operators.timeseries import ReportRange
-from buildtally.sinks.layout import shards_for
+from buildtally.sinks.layout import cluster_by_job, shards_for
 from buildtally.sinks.report_store import ReportStore
 from buildtally.workspace import checkpoint, together
 
@@ -33,6 +33,7 @@ def report_histogram(builds: DataFrame, period: ReportRange, jobs: DataFrame | N
 def publish_histogram(store: ReportStore, histogram: DataFrame, period: ReportRange, jobs: DataFrame) -> None:
     """Replace the reports of `jobs` with those that their report histogram gives."""
     by_job = range_stats(merge_histogram(histogram, _BY_JOB, period), _BY_JOB, period)
-    by_agent = range_stats(histogram.where(HAS_AGENT), _BY_AGENT, period)
+    by_agent = cluster_by_job(range_stats(histogram.where(HAS_AGENT), _BY_AGENT, period))
     stats, agent_stats = together(histogram.sparkSession, lambda: checkpoint(by_job), lambda: checkpoint(by_agent))
-    store.publish(report_tables(report_headers(jobs, period), stats, agent_stats), shards_for(agent_stats.count()))
+    headers = cluster_by_job(report_headers(jobs, period))
+    store.publish(report_tables(headers, stats, agent_stats), shards_for(agent_stats.count()))

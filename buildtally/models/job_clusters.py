@@ -11,6 +11,7 @@ from buildtally.operators.percentiles import percentile, ranked_durations
 from buildtally.workspace import checkpoint
 
 _AXES = {"log_builds": "ln(builds)", "failure_share": "failure_share", "log_sec": "log1p(greatest(median_sec, 0))"}
+_FEW_POINTS = 100
 
 
 def job_profiles(builds: DataFrame) -> DataFrame:
@@ -25,19 +26,26 @@ def job_profiles(builds: DataFrame) -> DataFrame:
 
 
 def cluster_jobs(profiles: DataFrame, groups: int = 6, seed: int = 1) -> DataFrame:
-    """Add each job's `cluster`, by k-means on the three axes scaled to mean 0 and variance 1."""
+    """Add each job's `cluster`, by k-means on the three axes scaled to mean 0 and variance 1.
+
+    MLlib fails when its seeding finds fewer centres than asked for. So it is never asked for more than
+    there are distinct points, and among few points it gets one seeding step per centre.
+    """
     profiles = checkpoint(profiles)
     moments = {name: f"struct(avg({axis}), stddev_pop({axis}))" for name, axis in _AXES.items()}
-    jobs, *scales = summarize(profiles, [], jobs="count(*)", **moments).first()
-    if jobs == 0:
+    overview = summarize(profiles, [], points=f"count(DISTINCT {', '.join(_AXES.values())})", **moments)
+    distinct, *scales = overview.first()
+    centres = min(groups, distinct)
+    if centres < 2:
         return derive(profiles, cluster="0")
     scaled = (
         f"({axis} - {mean}d) / {deviation}d" if deviation > 1e-12 else "0d"
         for axis, (mean, deviation) in zip(_AXES.values(), scales)
     )
     points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    seeding_steps = centres if distinct < _FEW_POINTS else 2
+    kmeans = KMeans(k=centres, seed=seed, initSteps=seeding_steps, maxIter=50, tol=0.01, predictionCol="cluster")
+    return kmeans.fit(points).transform(points).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def fleet_agent_daily(builds: DataFrame) -> DataFrame:
     outcomes = {name: f"sum(IF({condition}, builds, 0))" for name, condition in OUTCOMES.items()}
     counts = summarize(cells, keys, jobs="count(DISTINCT job)", **outcomes)
     histogram = summarize(cells, [*keys, "duration_sec"], success=outcomes["success"])
-    slowest = summarize(ranked(histogram, keys, "duration_sec", "success"), keys, p90_sec=percentile("duration_sec", 90))
+    successes = ranked(histogram, keys, "duration_sec", "success")
+    slowest = summarize(successes, keys, p90_sec=percentile("duration_sec", 90))
     return derive(counts, failure_pct=exact_percent("failure", "success + failure")).join(slowest, keys)
 
 
@@ -76,7 +77,8 @@ def agent_speed_factors(builds: DataFrame, iterations: int = 10) -> DataFrame:
 
 def agent_alerts(builds: DataFrame, keys: list[str], hours: int = 6, min_failures: int = 3) -> DataFrame:
     """The windows of `hours`, one beginning every hour, in which most of a group's builds failed."""
-    hourly = summarize(builds.where(DECIDED), [*keys, "job", f"{slot_of('start_time', HOUR)} AS hour"], **COUNT_OUTCOMES)
+    decided = derive(builds.where(DECIDED), hour=slot_of("start_time", HOUR))
+    hourly = summarize(decided, [*keys, "job", "hour"], **COUNT_OUTCOMES)
     windows = summarize(
         hourly.selectExpr("*", f"explode(sequence(hour - {hours - 1:d}, hour)) AS first_hour"),
         [*keys, f"{from_seconds(f'first_hour * {HOUR}')} AS window_start"],

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     components = moves.pop()
     while moves:
         components = checkpoint(_follow(moves.pop(), "component", components, spread_by="node"))
-    return components
+    return components.selectExpr("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame, spread_by: str) -> DataFrame:

@@ -11,10 +11,12 @@ from buildtally.functions.clock import day_of
 from buildtally.operators.frames import derive, salted_join, summarize
 from buildtally.operators.percentiles import duration_percentiles, percentile, ranked, ranked_durations
 from buildtally.operators.stats import successful_builds
+from buildtally.workspace import checkpoint
 
 
 def duration_outliers(builds: DataFrame, deviations: float = 6, min_successes: int = 10) -> DataFrame:
     """Builds that ran more than `deviations` median absolute deviations longer than their job's median success."""
+    builds = checkpoint(builds.selectExpr("job", "number", "result", "agent", "duration_sec"))
     histogram = ranked_durations(successful_builds(builds), ["job"]).where(f"population >= {min_successes:d}")
     medians = summarize(histogram, ["job"], median_sec=percentile("duration_sec", 50))
     distances = histogram.join(medians, "job").selectExpr(
@@ -24,8 +26,7 @@ def duration_outliers(builds: DataFrame, deviations: float = 6, min_successes: i
         ranked(distances, ["job"], "distance", "builds"), ["job", "median_sec"], mad_sec=percentile("distance", 50)
     )
     judged = salted_join(builds, norms.where("mad_sec > 0"), ["job"], "number")
-    outliers = judged.where(f"duration_sec > median_sec + {deviations:f} * mad_sec")
-    return outliers.selectExpr("job", "number", "result", "agent", "duration_sec", "median_sec", "mad_sec")
+    return judged.where(f"duration_sec > median_sec + {deviations:f} * mad_sec")
 
 
 def duration_change_points(builds: DataFrame, min_days: int = 5, min_ratio: float = 1.25) -> DataFrame:
@@ -36,7 +37,8 @@ def duration_change_points(builds: DataFrame, min_days: int = 5, min_ratio: floa
     """
     dated = derive(successful_builds(builds), day=day_of("start_time"))
     medians = duration_percentiles(dated, ["job", "day"], median_sec=50)
-    series = summarize(medians, ["job"], points="sort_array(collect_list(struct(day, bigint(2 * median_sec) AS halves)))")
+    point = "struct(day, bigint(2 * median_sec) AS halves)"
+    series = summarize(medians, ["job"], points=f"sort_array(collect_list({point}))")
     return series.selectExpr("job", "points.day AS days", "points.halves AS halves").mapInArrow(
         _segmenter(min_days, Fraction(str(min_ratio))),
         "job string, first_day date, last_day date, days bigint, level_sec double",

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buildtally.schemas import Schema, ddl
@@ -26,8 +26,20 @@ def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
 
 def summarize(frame: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
     """Group by `keys`, which are names or `expression AS name`, and compute the named aggregates."""
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return frame.groupBy(*map(F.expr, keys)).agg(*columns)
+    return frame.groupBy(*map(F.expr, keys)).agg(*_named(aggregates))
+
+
+def subtotals(frame: DataFrame, levels: list[list[str]], /, **aggregates: str) -> DataFrame:
+    """Aggregate at several levels in one pass. `level` counts a row's keys; those it does not use are null.
+
+    The first level names all keys. The level without keys has its one row even if the frame has none.
+    """
+    keys = levels[0]
+    padding = frame.sparkSession.sql("SELECT true AS _padding")
+    padded = frame.unionByName(padding, allowMissingColumns=True)
+    measures = {"level": f"{len(keys)} - bit_count(grouping_id())", "_real": "any(_padding IS NULL)", **aggregates}
+    grouped = padded.groupingSets(levels, *keys).agg(*_named(measures))
+    return grouped.where("_real OR level = 0").selectExpr("level", *keys, *aggregates)
 
 
 def totals(*names: str) -> dict[str, str]:
@@ -35,6 +47,15 @@ def totals(*names: str) -> dict[str, str]:
     return {name: f"sum({name})" for name in names}
 
 
+def not_null(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows that have all these columns.
+
+    Joins add this filter to their own input. Stating it once, before a frame is used twice, keeps both
+    uses identical, so that Spark scans and shuffles the frame only once.
+    """
+    return frame.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def first_rows(frame: DataFrame, keys: Iterable[str], order: str, count: int = 1) -> DataFrame:
     """The first `count` rows of each group. Spark applies the limit before the shuffle too, so a group may be huge."""
     ranked = frame.selectExpr("*", f"row_number() {over(keys, order)} AS _place")
@@ -56,3 +77,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by:
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{ddl(schema)}>>)) LIMIT 0")
+
+
+def _named(expressions: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from buildtally.errors import UnknownResultError
 from buildtally.functions.builds import UNKNOWN_RESULT
-from buildtally.operators.frames import first_rows, summarize
+from buildtally.operators.frames import first_rows, not_null, summarize
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
 
 # Every per-build shuffle names the key in this order, so that one partitioning serves consecutive steps.
@@ -14,7 +14,7 @@ BY_BUILD = ["number", "job"]
 
 def one_per_build(rows: DataFrame, order: str) -> DataFrame:
     """The first row of each build in the given order."""
-    return first_rows(rows.where("job IS NOT NULL AND number IS NOT NULL"), BY_BUILD, order)
+    return first_rows(not_null(rows, BY_BUILD), BY_BUILD, order)
 
 
 def latest_records(history: DataFrame, order_by: str = "line_id") -> DataFrame:

@@ -16,13 +16,10 @@ from buildtally.schemas import BUILD_KEY, BUILD_RECORD
 def listing_entries(listings: DataFrame) -> DataFrame:
     """One row per listing and distinct number in either array, and whether it is `in_full_listing`."""
     full = "coalesce(all_numbers, array())"
-    entries = listings.selectExpr(
-        "listing_id",
-        "job",
-        "fetched_at",
-        f"size({full}) AS _in_full",
-        f"array_union({full}, coalesce(latest_numbers, array())) AS _numbers",
-    ).selectExpr("*", "posexplode(_numbers) AS (_position, number)")
+    numbers = f"array_union({full}, coalesce(latest_numbers, array()))"
+    entries = listings.selectExpr("*", f"size({full}) AS _in_full").selectExpr(
+        "*", f"posexplode({numbers}) AS (_position, number)"
+    )
     return entries.selectExpr("listing_id", "job", "number", "fetched_at", "_position < _in_full AS in_full_listing")
 
 

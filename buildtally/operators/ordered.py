@@ -2,46 +2,49 @@
 
 A plain window sorts a whole group in one task. Here each group is cut into blocks along its order;
 blocks are scanned in parallel, and one row per block carries the state from block to block.
+The order is given by `position`, an integer that is unique within a group. Keys must not be null.
 """
 
 from pyspark.sql import DataFrame
 
 from buildtally.functions.arithmetic import floor_div
-from buildtally.operators.frames import BEFORE_HERE, UP_TO_HERE, WHOLE_GROUP, derive, over, summarize, totals
+from buildtally.operators.frames import BEFORE_HERE, UP_TO_HERE, WHOLE_GROUP, derive, not_null, over, summarize, totals
 
-NUMBERS_PER_BLOCK = 1 << 16
+NUMBERS_PER_BLOCK = 4096
 
 
 def running_max(
     frame: DataFrame, keys: list[str], position: str, value: str, name: str, block_size: int = NUMBERS_PER_BLOCK
 ) -> DataFrame:
-    """Add `name`: the greatest non-null `value` among the group's rows before this one.
-
-    `position` is an integer that is unique within a group. Keys must not be null.
-    """
+    """Add `name`: the greatest non-null `value` among the group's rows before this one."""
     blocks = [*keys, "_block"]
-    rows = derive(frame, _block=floor_div(position, block_size), _value=value)
-    rows = derive(rows, _within=f"max(_value) {over(blocks, position, BEFORE_HERE)}")
-    carried = summarize(rows, blocks, _last="max(greatest(_within, _value))").selectExpr(
+    rows = _in_blocks(frame, keys, position, block_size)
+    carried = summarize(rows, blocks, _last=f"max({value})").selectExpr(
         *blocks, f"max(_last) {over(keys, '_block', BEFORE_HERE)} AS _carried"
     )
-    joined = derive(rows.join(carried, blocks), **{name: "greatest(_within, _carried)"})
-    return joined.drop("_block", "_value", "_within", "_carried")
+    earlier = f"greatest(_carried, max({value}) {over(blocks, position, BEFORE_HERE)})"
+    return rows.join(carried, blocks).selectExpr("* EXCEPT (_block, _carried)", f"{earlier} AS {name}")
 
 
-def running_sums(frame: DataFrame, keys: list[str], position: str, amounts: list[str], block_size: int) -> DataFrame:
+def running_sums(
+    frame: DataFrame, keys: list[str], position: str, amounts: list[str], block_size: int, wanted: str = "true"
+) -> DataFrame:
     """For each amount add `<amount>_so_far`, its sum up to and including this row, and `<amount>_in_all`.
 
-    `position` is an integer that is unique within a group. Keys must not be null.
+    All rows count, but only those that meet the condition `wanted` are returned, and only their blocks are sorted.
     """
     blocks = [*keys, "_block"]
-    rows = derive(frame, _block=floor_div(position, block_size))
-    carried = summarize(rows, blocks, **totals(*amounts)).selectExpr(
+    rows = _in_blocks(frame, keys, position, block_size)
+    carried = summarize(rows, blocks, _wanted=f"any({wanted})", **totals(*amounts)).selectExpr(
         *blocks,
-        *(f"sum({name}) {over(keys, '_block', UP_TO_HERE)} - {name} AS _{name}_carried" for name in amounts),
+        "_wanted",
+        *(f"sum({name}) {over(keys, '_block', UP_TO_HERE)} - {name} AS {name}_so_far" for name in amounts),
         *(f"sum({name}) {over(keys, '_block', WHOLE_GROUP)} AS {name}_in_all" for name in amounts),
     )
-    return rows.join(carried, blocks).selectExpr(
-        f"* EXCEPT (_block, {', '.join(f'_{name}_carried' for name in amounts)})",
-        *(f"_{name}_carried + sum({name}) {over(blocks, position, UP_TO_HERE)} AS {name}_so_far" for name in amounts),
-    )
+    within = over(blocks, position, UP_TO_HERE)
+    sums = {f"{name}_so_far": f"{name}_so_far + sum({name}) {within}" for name in amounts}
+    return derive(rows.join(carried.where("_wanted"), blocks), **sums).where(wanted).drop("_block", "_wanted")
+
+
+def _in_blocks(frame: DataFrame, keys: list[str], position: str, block_size: int) -> DataFrame:
+    return not_null(derive(frame, _block=floor_div(position, block_size)), [*keys, "_block"])

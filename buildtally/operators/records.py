@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,7 @@ from buildtally.operators.frames import derive
 from buildtally.operators.history import one_per_build
 from buildtally.operators.ordered import running_max
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
+from buildtally.workspace import checkpoint
 
 # Record fields, and the build parameters in which the gating system passes them.
 GATE_PARAMETERS = {
@@ -42,6 +45,10 @@ class RecordRules:
     time_zone: str = "UTC"
     url_prefix: str = "https://review.example.org/"
 
+    def now(self) -> datetime:
+        """The present time on the collector's wall clock."""
+        return datetime.now(ZoneInfo(self.time_zone)).replace(tzinfo=None, microsecond=0)
+
 
 GATED_BUILDS = RecordRules()
 ALL_TRIGGERS = RecordRules(action_index=None, keep_manual=True)
@@ -89,7 +96,7 @@ def carry_project(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> Data
 
     `from_number` is the build that supplied the project.
     """
-    builds = one_per_build(build_params(finished_builds(details), rules), "fetch_id")
+    builds = checkpoint(one_per_build(build_params(finished_builds(details), rules), "fetch_id"))
     own = derive(builds, _own="IF(project IS NULL, NULL, struct(number, project))")
     sourced = running_max(own, ["job"], "number", "_own", "_earlier")
     source = "coalesce(_own, _earlier)"

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from buildtally.functions.arithmetic import exact_percent
 from buildtally.functions.builds import DECIDED, FAILED, HAS_CHANGE, KNOWN_RESULT, SUCCEEDED
@@ -14,6 +13,7 @@ from buildtally.operators.frames import (
     derive,
     over,
     salted_join,
+    subtotals,
     summarize,
     totals,
 )
@@ -38,15 +38,15 @@ def project_rollup(builds: DataFrame) -> DataFrame:
         machine_sec="sum(duration_sec)",
         wasted_sec=f"sum(IF({SUCCEEDED}, 0, duration_sec))",
     )
-    measures = {
-        "level": f"{len(dimensions)} - bit_count(grouping_id())",
-        **totals("success", "failure", "aborted"),
-        "failure_pct": f"coalesce({_FAILURE_PCT}, 0)",
-        "jobs": "count(DISTINCT job)",
-        **totals("machine_sec", "wasted_sec"),
-    }
-    levels = per_job.rollup(*dimensions).agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
-    return levels.selectExpr("level", "* EXCEPT (level)")
+    return subtotals(
+        per_job,
+        [dimensions[:level] for level in (3, 2, 1, 0)],
+        **{name: f"coalesce(sum({name}), 0)" for name in COUNT_OUTCOMES},
+        failure_pct=f"coalesce({_FAILURE_PCT}, 0)",
+        jobs="count(DISTINCT job)",
+        machine_sec="coalesce(sum(machine_sec), 0)",
+        wasted_sec="coalesce(sum(wasted_sec), 0)",
+    )
 
 
 def top_failing_jobs(builds: DataFrame, places: int = 10) -> DataFrame:

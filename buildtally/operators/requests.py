@@ -18,6 +18,7 @@ from buildtally.operators.frames import derive, salted_join, summarize, totals
 from buildtally.operators.ordered import running_sums
 from buildtally.operators.stats import OUTCOMES, reportable_builds
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, bucket_width
+from buildtally.workspace import checkpoint
 
 _NAMES_A_JOB = "coalesce(job, '') <> ''"
 _LEDGER = ["job", "crossed_hour"]
@@ -35,7 +36,7 @@ def requested_reports(requests: DataFrame, builds: DataFrame) -> DataFrame:
     readings = _readings(requests.where(_NAMES_A_JOB))
     blanks = readings.selectExpr(*point, "true AS is_read", *(f"0 AS {name}" for name in OUTCOMES))
     points = summarize(_entries(builds).unionByName(blanks), point, is_read="any(is_read)", **totals(*OUTCOMES))
-    balances = running_sums(points, _LEDGER, "at", list(OUTCOMES), block_size=DAY).where("is_read")
+    balances = running_sums(checkpoint(points), _LEDGER, "at", list(OUTCOMES), block_size=DAY, wanted="is_read")
     answers = summarize(
         salted_join(readings, balances, point, "request_id"),
         ["request_id", "job"],

@@ -3,11 +3,10 @@
 from math import log
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from buildtally.functions.builds import HAS_CHANGE
 from buildtally.functions.clock import day_of, monday_of
-from buildtally.operators.frames import derive, summarize
+from buildtally.operators.frames import derive, subtotals, summarize
 from buildtally.operators.percentiles import ranked
 from buildtally.operators.stats import successful_builds
 
@@ -68,7 +67,9 @@ def change_summaries(builds: DataFrame) -> DataFrame:
 
 def distinct_changes(summaries: DataFrame) -> DataFrame:
     """Estimated distinct changes per queue and week, per queue, per week and in all; null stands for all."""
-    weekly = derive(summaries, week=monday_of("day"))
-    return weekly.cube("queue", "week").agg(
-        F.expr("sum(builds) AS builds"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS changes")
-    )
+    return subtotals(
+        derive(summaries, week=monday_of("day")),
+        [["queue", "week"], ["queue"], ["week"], []],
+        builds="coalesce(sum(builds), 0)",
+        changes="hll_sketch_estimate(hll_union_agg(sketch, true))",
+    ).drop("level")

@@ -50,6 +50,11 @@ class Query(NamedTuple):
         """What the query is for, in one line."""
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def options(self) -> list[inspect.Parameter]:
+        """The parameters that follow the session and the input folder. All have defaults."""
+        return list(inspect.signature(self.run).parameters.values())[2:]
+
 
 QUERIES = {
     name: Query(function, getattr(module, f"{name.upper()}_SQL", None))

@@ -16,6 +16,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buildtally.errors import BuildtallyError
 from buildtally.operators.frames import empty_frame
 from buildtally.schemas import Schema, ddl
 from buildtally.sinks.folders import Folder
@@ -112,3 +113,12 @@ def new_version(spark: SparkSession, path: str) -> Iterator[Callable[[str], str]
     folder = BatchFolder(spark, path)
     with folder.batch(whole=True) as batch:
         yield lambda table: folder.location(table, batch)
+
+
+def current_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A table as the last completed `new_version` of a folder wrote it."""
+    folder = BatchFolder(spark, path)
+    versions = folder.visible()
+    if not versions:
+        raise BuildtallyError(f"no run has been completed in {path}")
+    return spark.read.parquet(folder.location(table, versions[-1]))

@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -17,8 +18,14 @@ class Folder:
         self._files.mkdirs(self._root)
 
     def names(self) -> list[str]:
-        """The names of the entries."""
-        return [entry.getPath().getName() for entry in self._entries()]
+        """The names of the entries. They leave the JVM as one text, however many there are."""
+        entries = self._entries()
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = f"{paths[0].getParent().toString()}/"
+        return listing[1:-1].removeprefix(parent).split(f",{parent}")
 
     def modified(self) -> dict[str, float]:
         """When each entry last changed, in seconds on the file system's own clock."""

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from buildtally.operators.frames import empty_frame
 from buildtally.schemas import INPUT_TABLES
 from buildtally.sinks.batches import BatchFolder
+from buildtally.sinks.folders import Folder
 from buildtally.sinks.layout import shard_of
 from buildtally.sources.history_lines import encode_lines
 
 _LINES = "lines"
-_BUILDS_PER_FILE = 250_000
+_BUILDS_PER_FILE = 50_000
 
 # With this many folders at one level, Spark lists them in parallel, one task for each.
 _SHARDS = 64
@@ -46,7 +47,8 @@ class HistoryFiles:
     def _write(self, records: DataFrame, whole: bool) -> DataFrame:
         """A job with very many builds is split over several tasks and files by build number."""
         tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = encode_lines(records).repartition(tasks, "job", F.expr(f"number div {_BUILDS_PER_FILE}"))
+        part = f"nullif(number div {_BUILDS_PER_FILE}, 0)"
+        spread = encode_lines(records).repartition(tasks, "job", F.expr(part))
         placed = spread.selectExpr(f"{shard_of('job', _SHARDS)} AS shard", f"{_FOLDER_OF_JOB} AS file", "line")
         with self.folder.batch(whole=whole) as batch:
             placed.write.partitionBy("shard", "file").text(self.folder.location(_LINES, batch))
@@ -54,5 +56,11 @@ class HistoryFiles:
 
     def _written(self, batches: list[int] | None = None) -> DataFrame:
         """A build is appended only once, so its batch number is all the `line_id` it needs."""
-        lines = self.folder.read(_LINES, {"value": "string", "file": "string", "shard": "int"}, batches, "text")
+        filled = list(filter(self._has_files, self.folder.visible() if batches is None else batches))
+        lines = self.folder.read(_LINES, {"value": "string", "file": "string", "shard": "int"}, filled, "text")
         return lines.selectExpr("batch AS line_id", f"{_FILE_NAME_OF_FOLDER} AS file_name", "value AS line")
+
+    def _has_files(self, batch: int) -> bool:
+        """The text reader rejects folder columns that it cannot find."""
+        names = Folder(self.folder.spark, self.folder.location(_LINES, batch)).names()
+        return any(name.startswith("shard=") for name in names)

@@ -7,7 +7,7 @@ from buildtally.operators.frames import empty_frame
 from buildtally.operators.history import latest_records, new_builds
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD, INPUT_TABLES
 from buildtally.sinks.batches import BatchFolder
-from buildtally.sinks.layout import only_job, shards_for, write_by_job
+from buildtally.sinks.layout import cluster_by_job, only_job, shards_for, write_by_job
 from buildtally.workspace import checkpoint
 
 RECORDS = "records"
@@ -44,7 +44,7 @@ class HistoryTable:
         All of them are stored or none. If there are none, nothing is written.
         """
         with self.folder.exclusive():
-            added = checkpoint(new_builds(candidates.selectExpr(*BUILD_RECORD), self.keys()))
+            added = checkpoint(cluster_by_job(new_builds(candidates.selectExpr(*BUILD_RECORD), self.keys())))
             count = added.count()
             if count == 0:
                 return added
@@ -56,5 +56,5 @@ class HistoryTable:
     def compact(self) -> None:
         """Merge the many small batches of frequent runs into one."""
         with self.folder.batch(whole=True) as batch:
-            records = self.records()
-            write_by_job(records, self.folder.location(RECORDS, batch), ["number"], shards_for(records.count()))
+            records, path = self.records(), self.folder.location(RECORDS, batch)
+            write_by_job(cluster_by_job(records), path, ["number"], shards_for(records.count()))

@@ -30,7 +30,7 @@ class KeyedTable:
         return versions.where("_age = 1 AND present").selectExpr(*self._schema)
 
     def changes(self, batches: list[int] | None = None) -> DataFrame:
-        """Rows as they were written, with their `batch`. `present` is false where a key was withdrawn."""
+        """Rows as they were written, with their `batch`. One that is not `present` only hides earlier ones."""
         return self.folder.read(_ROWS, {**self._schema, "present": "boolean"}, batches)
 
     def upsert(self, rows: DataFrame, present: str = "true", label: str = "") -> DataFrame:
@@ -40,8 +40,8 @@ class KeyedTable:
         return self.changes([batch])
 
     def restate(self, touched: DataFrame, rows: DataFrame) -> DataFrame:
-        """Give each of the distinct `touched` keys its new rows, or withdraw it if it has none."""
-        restated = touched.join(rows.selectExpr("*", "true AS _found"), self._keys, "left")
+        """Withdraw all `touched` keys and, in the same batch, write the rows that they now have."""
+        restated = rows.selectExpr("*", "true AS _found").unionByName(touched, allowMissingColumns=True)
         return self.upsert(restated, present="_found IS NOT NULL")
 
     def compact(self) -> None:

@@ -28,14 +28,19 @@ def shard_of(job: str, shards: int) -> str:
     return f"{shards} + pmod(hash({job}), {shards})"
 
 
+def cluster_by_job(frame: DataFrame) -> DataFrame:
+    """Bring each job's rows together, in partitions of even size."""
+    return frame.hint("rebalance", "job")
+
+
 def write_by_job(frame: DataFrame, path: str, then_by: list[str], shards: int = 1, under: str | None = None) -> None:
-    """Write a new table in which each job's rows lie together, ordered by `then_by`.
+    """Write a frame that is clustered by job as a new table, each job's rows ordered by `then_by`.
 
     With `under`, each value of that column gets such a table in a folder of its own.
     """
     folders = [under, "shard"] if under else ["shard"]
-    clustered = frame.hint("rebalance", "job").selectExpr("*", f"{shard_of('job', shards)} AS shard")
-    clustered.sortWithinPartitions(*map(F.expr, [*folders, "job", *then_by])).write.parquet(path, partitionBy=folders)
+    sharded = frame.selectExpr("*", f"{shard_of('job', shards)} AS shard")
+    sharded.sortWithinPartitions(*map(F.expr, [*folders, "job", *then_by])).write.parquet(path, partitionBy=folders)
 
 
 def write_by_day(records: DataFrame, path: str) -> None:
@@ -59,8 +64,8 @@ def read_by_job(spark: SparkSession, path: str, schema: Schema, job: str | None
 
 
 def save_by_job(frame: DataFrame, path: str, then_by: list[str], shards: int = 1) -> DataFrame:
-    """Write a table with `write_by_job` and return what it holds."""
-    write_by_job(frame, path, then_by, shards)
+    """Cluster a frame by job, write it as a new table and return what that holds."""
+    write_by_job(cluster_by_job(frame), path, then_by, shards)
     return read_by_job(frame.sparkSession, path, dict(frame.dtypes))
 
 

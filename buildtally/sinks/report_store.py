@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buildtally.operators.frames import salted_join, summarize
 from buildtally.schemas import REPORT_TABLES
 from buildtally.sinks.batches import BatchFolder
-from buildtally.sinks.layout import only_job, shards_for, write_by_job
+from buildtally.sinks.layout import cluster_by_job, only_job, shards_for, write_by_job
 from buildtally.workspace import together
 
 
@@ -30,20 +30,21 @@ class ReportStore:
         """One table of the current reports."""
         return self.read(name, job=job)[name]
 
-    def publish(self, tables: Mapping[str, DataFrame], shards: int = 1, label: str = "") -> None:
-        """Replace the reports of the jobs in the `header` table, all at once."""
-        with self.folder.batch(label) as batch:
+    def publish(self, tables: Mapping[str, DataFrame], shards: int = 1) -> None:
+        """Replace the reports of the jobs in the `header` table, all at once. Tables should be clustered by job."""
+        with self.folder.batch() as batch:
             self._write(tables, shards, batch)
 
     def compact(self) -> None:
         """Write the current reports as one batch, so that readers no longer see replaced ones."""
         with self.folder.batch(whole=True) as batch:
             tables = self.read()
-            self._write(tables, shards_for(tables["agent_stats"].count()), batch)
+            shards = shards_for(tables["agent_stats"].count())
+            self._write({name: cluster_by_job(table) for name, table in tables.items()}, shards, batch)
 
     def _write(self, tables: Mapping[str, DataFrame], shards: int, batch: int) -> None:
         writes = (
-            partial(write_by_job, tables[name], self.folder.location(name, batch), _series_order(name), shards)
+            partial(write_by_job, tables[name], self.folder.location(name, batch), series_order(name), shards)
             for name in REPORT_TABLES
         )
         together(self.folder.spark, *writes)
@@ -52,12 +53,13 @@ class ReportStore:
         rows = self._published(name, batches, job)
         if len(batches) > 1:
             latest = summarize(self._published("header", batches, job), ["job"], batch="max(batch)")
-            rows = salted_join(rows, latest, ["job", "batch"], ", ".join(["job", *_series_order(name)]))
+            rows = salted_join(rows, latest, ["job", "batch"], ", ".join(["job", *series_order(name)]))
         return rows.selectExpr(*REPORT_TABLES[name])
 
     def _published(self, name: str, batches: list[int], job: str | None) -> DataFrame:
         return only_job(self.folder.read(name, REPORT_TABLES[name], batches), job)
 
 
-def _series_order(table: str) -> list[str]:
+def series_order(table: str) -> list[str]:
+    """The columns that order one job's rows in a report table."""
     return [column for column in ("agent", "bucket") if column in REPORT_TABLES[table]]

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +46,9 @@ class LiveIngest(LiveJob):
     The history itself says what is stored, so the stream keeps no state of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None, rules: RecordRules = GATED_BUILDS):
+    def __init__(
+        self, spark: SparkSession, path: str, base: DataFrame | None = None, rules: RecordRules = GATED_BUILDS
+    ):
         super().__init__(spark, path)
         self.history = HistoryTable(spark, f"{path}/history", base)
         self._rules = rules
@@ -81,7 +82,7 @@ class LiveRefresh(LiveJob):
         self.history = HistoryTable(spark, f"{path}/history")
         self.reports = ReportStore(spark, f"{path}/reports")
         self.rejected = KeyedTable(spark, f"{path}/rejected", _REJECTED_ANSWER, ["response_id"])
-        self._clock = clock or (lambda: datetime.now(ZoneInfo(rules.time_zone)).replace(tzinfo=None))
+        self._clock = clock or rules.now
         self._range_hours = range_hours
         self._rules = rules
 

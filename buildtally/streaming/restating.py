@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buildtally.functions.builds import DECIDED, KNOWN_RESULT
 from buildtally.functions.clock import DAY, HOUR, day_of, plus_seconds
 from buildtally.operators.agents import agent_alerts
-from buildtally.operators.frames import derive, summarize
+from buildtally.operators.frames import derive, not_null, summarize
 from buildtally.operators.history import BY_BUILD
 from buildtally.operators.reliability import build_tails, merge_tails
 from buildtally.operators.stats import bucket_stats
@@ -70,7 +70,7 @@ class RestatingJob(LiveJob):
         changes = self.builds.upsert(rows, present="counts")
         days = [row.day for row in changes.selectExpr("day").distinct().collect()]
         if days:
-            touched = changes.selectExpr(*self.scope).distinct()
+            touched = not_null(changes, self.scope).selectExpr(*self.scope).distinct()
             listed = ", ".join(f"DATE '{day}'" for day in days)
             self.restate(touched, self.builds.read(among=touched).where(f"day IN ({listed})"))
 
@@ -107,7 +107,8 @@ class LiveBrokenJobs(RestatingJob):
         self.table.restate(jobs, merge_tails(self.days.read(among=jobs), ["job"]).where("failures > 0"))
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr("job", "failures", "broken_at", "last_success.number AS last_success_number")
+        tails = self.table.read()
+        return tails.selectExpr("job", "failures", "broken_at", "last_success.number AS last_success_number")
 
 
 class LiveAgentAlerts(RestatingJob):
