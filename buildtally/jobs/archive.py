@@ -1,14 +1,16 @@
 """Loading, importing, reporting on and compacting histories that already exist."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.operators.history import compacted_records, ingest_counts, latest_records
 from buildtally.operators.stats import overall_stats
 from buildtally.operators.timeseries import ReportRange
 from buildtally.schemas import BUILD_RECORD
-from buildtally.sinks.batches import new_version
+from buildtally.sinks.batches import current_table, new_version
 from buildtally.sinks.history_table import HistoryTable
-from buildtally.sinks.layout import save, save_by_job, write_by_day
+from buildtally.sinks.layout import only_job, save, save_by_job, write_by_day
 from buildtally.sources.history_lines import (
     check_files,
     decode_lines,
@@ -47,7 +49,7 @@ def import_history_files(history: HistoryTable, lines: DataFrame, audit_dir: str
     decoded = checkpoint(decode_lines(lines))
     with history.folder.exclusive(), new_version(spark, audit_dir) as place:
         before = history.keys()
-        added = history.append(latest_records(valid_records(decoded)), origin="imported")
+        added = history.append(latest_records(valid_records(decoded)), origin="imported", source=decoded)
         together(
             spark,
             lambda: ingest_counts(before, added).write.parquet(place("counts")),
@@ -72,3 +74,11 @@ def compact_history(history: DataFrame, output_dir: str) -> DataFrame:
     with new_version(spark, output_dir) as place:
         write_by_day(compacted, place("records"))
         return spark.read.schema(compacted.schema).parquet(place("records")).drop("day")
+
+
+def read_compacted(
+    spark: SparkSession, output_dir: str, job: str | None = None, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """The current compacted history, or only one job or a span of days of it; other data is skipped, not filtered."""
+    records = current_table(spark, output_dir, "records")
+    return only_job(records, job).where(f"day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")

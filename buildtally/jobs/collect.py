@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from buildtally.operators.frames import UP_TO_HERE, derive, over, salted_join, summarize
+from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
 from buildtally.operators.history import build_keys, new_builds
+from buildtally.operators.joins import salted_join
 from buildtally.operators.listings import listed_records, records_by_run_day
 from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.sinks.folders import Folder
@@ -39,7 +40,7 @@ def collect(
 ) -> DataFrame:
     """Append the listed, finished builds that the history lacks, and return their records."""
     with history.folder.exclusive():
-        return history.append(listed_records(listings, details, history.keys(), rules))
+        return history.append(listed_records(listings, details, history.keys(), rules), source=details)
 
 
 def collect_into_files(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from buildtally.functions.builds import HAS_AGENT
-from buildtally.operators.frames import salted_join
+from buildtally.operators.joins import salted_join
 from buildtally.operators.reports import report_headers, report_tables
 from buildtally.operators.stats import merge_histogram, range_histogram, range_stats
 from buildtally.operators.timeseries import ReportRange

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.jobs.collect import collect
 from buildtally.jobs.publish import publish_histogram, report_histogram
-from buildtally.operators.frames import salted_join, summarize
+from buildtally.operators.frames import summarize
+from buildtally.operators.joins import salted_join
 from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.operators.reports import job_options
 from buildtally.operators.timeseries import ReportRange

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from buildtally.functions.builds import HAS_AGENT, SUCCEEDED
 from buildtally.functions.clock import DAY
 from buildtally.models.track_record import shrunk_mean, track_record, with_records
-from buildtally.operators.frames import derive, salted_join, summarize
+from buildtally.operators.frames import derive, summarize
+from buildtally.operators.joins import salted_join
 from buildtally.operators.percentiles import duration_percentiles
 from buildtally.sinks.layout import save
 from buildtally.workspace import checkpoint

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from buildtally.functions.builds import DECIDED, FAILED
 from buildtally.functions.clock import HOUR, slot_of
-from buildtally.operators.frames import derive, salted_join, summarize
+from buildtally.operators.frames import derive, summarize
+from buildtally.operators.joins import salted_join
 from buildtally.workspace import checkpoint
 
 CAUSES = ("chance", "change", "agent", "job")
@@ -45,9 +46,10 @@ def failure_causes(builds: DataFrame, shift_hours: int = 6) -> DataFrame:
     rated = checkpoint(salted_join(decided, usual, ["job"], "number"))
 
     failures = rated.where("failed")
-    groups = {**{suspect: keys for suspect, (keys, _) in _WITNESSES.items()}, **_LEFT_OUT}
-    for name, keys in groups.items():
-        failures = salted_join(failures, _evidence(rated, keys, name), keys, "number", "left")
+    for name, keys in _LEFT_OUT.items():
+        failures = salted_join(failures, _evidence(rated, keys, name), keys, "number", "left", salts=1)
+    for suspect, (keys, _) in _WITNESSES.items():
+        failures = salted_join(failures, _evidence(rated, keys, suspect), keys, "number", "left")
 
     hazards = {f"{suspect}_hazard": _hazard(suspect, left_out) for suspect, (_, left_out) in _WITNESSES.items()}
     weighed = derive(failures, chance_hazard="chance", **hazards)

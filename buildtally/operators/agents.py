@@ -6,7 +6,8 @@ from buildtally.functions.arithmetic import exact_percent
 from buildtally.functions.builds import DECIDED, FAILED, HAS_AGENT, KNOWN_RESULT, SUCCEEDED
 from buildtally.functions.clock import HOUR, day_of, from_seconds, slot_of
 from buildtally.operators.components import connected_components, with_component
-from buildtally.operators.frames import derive, salted_join, summarize, totals
+from buildtally.operators.frames import derive, summarize, totals
+from buildtally.operators.joins import salted_join
 from buildtally.operators.percentiles import percentile, ranked
 from buildtally.operators.stats import COUNT_OUTCOMES, OUTCOMES
 from buildtally.workspace import checkpoint
@@ -51,7 +52,7 @@ def agent_pools(builds: DataFrame) -> DataFrame:
     anchored = salted_join(pairs, summarize(pairs, ["job"], anchor="min(agent)"), ["job"], "agent")
     components = connected_components(anchored.selectExpr("agent AS a", "anchor AS b"))
     agents = summarize(anchored, ["agent"], anchored_jobs="count_if(agent = anchor)")
-    members = with_component(agents, "agent", components, spread_by="agent")
+    members = with_component(agents, "agent", components)
     pools = summarize(members, ["component"], pool="min(agent)", agents="count(*)", jobs="sum(anchored_jobs)")
     return salted_join(members, pools, ["component"], "agent").selectExpr("agent", "pool", "agents", "jobs")
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from buildtally.functions.arithmetic import floor_div
 from buildtally.functions.builds import FINISHED, HAS_AGENT
 from buildtally.functions.clock import bucket_of, day_of, to_millis
-from buildtally.operators.frames import derive, first_rows, salted_join, summarize
+from buildtally.operators.frames import first_rows, summarize
 from buildtally.operators.history import BY_BUILD, latest_records, new_builds, one_per_build
+from buildtally.operators.joins import salted_join, sieve
 from buildtally.operators.listings import listing_entries
 from buildtally.operators.ordered import running_max
 from buildtally.operators.percentiles import duration_percentiles, percentile, ranked_in_blocks
@@ -123,7 +124,7 @@ def overdue_builds(details: DataFrame, history: DataFrame) -> DataFrame:
     return overdue.selectExpr("job", "number", "agent", "running_sec", "p90_sec")
 
 
-def record_drift(builds: DataFrame, details: DataFrame) -> DataFrame:
+def record_drift(history: DataFrame, details: DataFrame) -> DataFrame:
     """One row for each field in which a stored build differs from its latest finished fetch."""
     fetched = latest_records(finished_builds(details), "fetch_id").selectExpr(
         *BUILD_KEY, "result AS fetched_result", "duration_ms", "built_on"
@@ -132,5 +133,6 @@ def record_drift(builds: DataFrame, details: DataFrame) -> DataFrame:
         'result', result, fetched_result,
         'duration_sec', string(duration_sec), string({floor_div("duration_ms", 1000)}),
         'agent', agent, built_on) AS (field, stored_value, fetched_value)"""
+    builds = latest_records(sieve(history, details, BY_BUILD))
     compared = builds.join(fetched, list(BUILD_KEY)).selectExpr(*BUILD_KEY, fields)
     return compared.where("stored_value IS DISTINCT FROM fetched_value")

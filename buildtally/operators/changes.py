@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from buildtally.functions.builds import DECIDED, FAILED, HAS_CHANGE, SUCCEEDED
 from buildtally.functions.clock import EPOCH, seconds_between, slot_of
 from buildtally.functions.literals import text
-from buildtally.operators.frames import derive, first_rows, salted_join, summarize, totals
+from buildtally.operators.frames import derive, first_rows, summarize, totals
 from buildtally.operators.intervals import number_bursts
+from buildtally.operators.joins import salted_join
 from buildtally.workspace import checkpoint
 
 _JOBS_PER_TILE = 256

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from buildtally.operators.frames import derive, salted_join, summarize
+from buildtally.operators.frames import derive, summarize
+from buildtally.operators.joins import SALTS, salted_join
 from buildtally.workspace import checkpoint
 
 EDGES_PER_TASK = 500_000
@@ -36,14 +37,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components.selectExpr("node", "component")
 
 
-def with_component(rows: DataFrame, node: str, components: DataFrame, spread_by: str) -> DataFrame:
-    """Add the `component` of each row's node. A node without neighbours is its own."""
-    return _follow(derive(rows, component=node), "component", components, spread_by)
+def with_component(nodes: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Add the `component` to a frame with one row per node. A node without neighbours is its own."""
+    return _follow(derive(nodes, component=node), "component", components, spread_by=node, salts=1)
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, spread_by: str) -> DataFrame:
+def _follow(rows: DataFrame, column: str, moves: DataFrame, spread_by: str, salts: int = SALTS) -> DataFrame:
     targets = moves.selectExpr(f"node AS {column}", "component AS _target")
-    moved = salted_join(rows, targets, [column], spread_by, "left")
+    moved = salted_join(rows, targets, [column], spread_by, "left", salts)
     return derive(moved, **{column: f"coalesce(_target, {column})"}).drop("_target")
 
 

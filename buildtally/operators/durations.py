@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from buildtally.functions.clock import day_of
-from buildtally.operators.frames import derive, salted_join, summarize
+from buildtally.operators.frames import derive, summarize
+from buildtally.operators.joins import salted_join
 from buildtally.operators.percentiles import duration_percentiles, percentile, ranked, ranked_durations
 from buildtally.operators.stats import successful_builds
 from buildtally.workspace import checkpoint

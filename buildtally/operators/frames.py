@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from buildtally.schemas import Schema, ddl
 
-SALTS = 8
-
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -62,18 +60,6 @@ def first_rows(frame: DataFrame, keys: Iterable[str], order: str, count: int = 1
     return ranked.where(f"_place <= {count:d}").drop("_place")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join many rows to a per-key lookup without gathering a hot key in one task.
-
-    Spark broadcasts the lookup while its size allows. Beyond that, the rows of a key are spread by
-    `spread_by`. The salt also gives the join shuffles of its own, which no neighbouring step relies on;
-    only then may adaptive execution split what is still too large.
-    """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{ddl(schema)}>>)) LIMIT 0")

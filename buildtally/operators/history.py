@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from buildtally.errors import UnknownResultError
 from buildtally.functions.builds import UNKNOWN_RESULT
 from buildtally.operators.frames import first_rows, not_null, summarize
+from buildtally.operators.joins import sieve
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
 
 # Every per-build shuffle names the key in this order, so that one partitioning serves consecutive steps.
@@ -58,13 +59,14 @@ def compacted_records(history: DataFrame) -> DataFrame:
     return builds.selectExpr(*BUILD_KEY, "record.*", "line_id", "versions", "conflicting")
 
 
-def unknown_results(builds: DataFrame) -> DataFrame:
-    """The builds whose result no report understands."""
-    return builds.where(UNKNOWN_RESULT)
+def unknown_results(history: DataFrame) -> DataFrame:
+    """The builds whose last record has a result that no report understands. Other builds are not shuffled."""
+    suspects = sieve(history, history.where(UNKNOWN_RESULT), BY_BUILD)
+    return latest_records(suspects).where(UNKNOWN_RESULT)
 
 
 def require_known_results(builds: DataFrame) -> None:
     """Raise if any build, however old, has an unknown result."""
-    found = unknown_results(builds).selectExpr("job", "number", "result").first()
+    found = builds.where(UNKNOWN_RESULT).selectExpr("job", "number", "result").first()
     if found:
         raise UnknownResultError(f"build {found.number} of job {found.job!r} has the result {found.result!r}")

@@ -34,7 +34,7 @@ def failure_incidents(builds: DataFrame, within_sec: int = 1800) -> DataFrame:
     )
     links = traits.join(anchors, [*keys, "slot"]).selectExpr("line_id AS a", "anchor AS b")
     return summarize(
-        with_component(failures, "line_id", connected_components(links), spread_by="line_id"),
+        with_component(failures, "line_id", connected_components(links)),
         ["component"],
         incident_id="min(line_id)",
         failures="count(*)",

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from buildtally.functions.builds import FINISHED, HAS_QUEUE, TIMED
 from buildtally.functions.clock import day_of
-from buildtally.operators.frames import derive, first_rows, salted_join, summarize
+from buildtally.operators.frames import derive, first_rows, summarize
 from buildtally.operators.history import BY_BUILD, build_keys, one_per_build
+from buildtally.operators.joins import salted_join
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_params, build_records, storable_fetches
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
 

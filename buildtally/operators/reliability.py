@@ -7,16 +7,8 @@ from pyspark.sql import DataFrame
 from buildtally.functions.arithmetic import exact_percent
 from buildtally.functions.builds import DECIDED, FAILED, HAS_CHANGE, KNOWN_RESULT, SUCCEEDED
 from buildtally.functions.clock import DAY, HOUR, day_of, plus_seconds, seconds_between, slot_of
-from buildtally.operators.frames import (
-    BEFORE_HERE,
-    WHOLE_GROUP,
-    derive,
-    over,
-    salted_join,
-    subtotals,
-    summarize,
-    totals,
-)
+from buildtally.operators.frames import BEFORE_HERE, WHOLE_GROUP, derive, over, subtotals, summarize, totals
+from buildtally.operators.joins import salted_join
 from buildtally.operators.percentiles import percentile, ranked
 from buildtally.operators.stats import COUNT_OUTCOMES
 from buildtally.operators.timeseries import gap_fill, time_buckets

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from buildtally.functions.arithmetic import exact_percent, floor_div
 from buildtally.functions.clock import DAY, HOUR, slot_of, to_seconds
-from buildtally.operators.frames import derive, salted_join, summarize, totals
+from buildtally.operators.frames import derive, summarize, totals
+from buildtally.operators.joins import salted_join
 from buildtally.operators.ordered import running_sums
 from buildtally.operators.stats import OUTCOMES, reportable_builds
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, bucket_width

@@ -11,17 +11,11 @@ from pyspark.sql import DataFrame
 from buildtally.functions.arithmetic import percent
 from buildtally.functions.builds import ABORTED, FAILED, HAS_AGENT, KNOWN_RESULT, SUCCEEDED
 from buildtally.functions.clock import DAY, bucket_of
-from buildtally.operators.frames import derive, salted_join, summarize, totals
+from buildtally.operators.frames import derive, summarize, totals
 from buildtally.operators.history import require_known_results
+from buildtally.operators.joins import sieve
 from buildtally.operators.percentiles import percentile, ranked
-from buildtally.operators.timeseries import (
-    ReportRange,
-    gap_fill,
-    report_range,
-    round_metrics,
-    time_buckets,
-    zero_fill,
-)
+from buildtally.operators.timeseries import ReportRange, gap_fill, report_range, round_metrics, time_buckets, zero_fill
 
 OUTCOMES = {"success": SUCCEEDED, "failure": FAILED, "aborted": ABORTED}
 COUNT_OUTCOMES = {name: f"count_if({condition})" for name, condition in OUTCOMES.items()}
@@ -133,8 +127,7 @@ def touched_bucket_stats(old: DataFrame, new: DataFrame, keys: list[str], width:
     buckets = [*keys, "bucket"]
     old, new = (time_buckets(reportable_builds(builds), width) for builds in (old, new))
     touched = summarize(new, buckets, _arrived="count(*)")
-    neighbours = salted_join(old, touched, buckets, "number", "left_semi")
-    restated = bucket_stats(neighbours.unionByName(new), keys, width).join(touched, buckets)
+    restated = bucket_stats(sieve(old, new, buckets).unionByName(new), keys, width).join(touched, buckets)
     action = "IF(success + failure + aborted > _arrived, 'update', 'insert') AS action"
     return restated.selectExpr(*buckets, action, *_ALL_METRICS)
 

@@ -125,7 +125,8 @@ SELECT * FROM unfinished JOIN usual USING (job) WHERE running_sec > p90_sec
 
 def record_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored records that the server now reports differently, since a stored build is never refreshed."""
-    return audits.record_drift(read_builds(spark, data_dir), read_table(spark, data_dir, "build_details"))
+    history, details = (read_table(spark, data_dir, name) for name in ("build_history", "build_details"))
+    return audits.record_drift(history, details)
 
 
 RECORD_DRIFT_SQL = f"""

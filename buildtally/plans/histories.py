@@ -93,7 +93,7 @@ def history_import_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge the history table and the history files into one table. A stored record wins over an imported one."""
     output_dir = output_dir or fresh_folder(spark, "import")
     merged = HistoryTable(spark, f"{output_dir}/merged_history")
-    merged.append(read_builds(spark, data_dir), origin="stored")
+    merged.adopt(read_table(spark, data_dir, "build_history"))
     archive.import_history_files(merged, read_history_lines(spark, data_dir), f"{output_dir}/import_audit")
     return merged.records()
 
@@ -126,7 +126,7 @@ JOIN (
 
 def unknown_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored builds whose result would stop their job's report."""
-    unknown = history.unknown_results(read_builds(spark, data_dir))
+    unknown = history.unknown_results(read_table(spark, data_dir, "build_history"))
     return unknown.selectExpr("job", "number", "line_id", "result", "start_time", "agent")
 
 

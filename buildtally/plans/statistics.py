@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.jobs.collect import collect
 from buildtally.jobs.daily_stats import DailyStats
-from buildtally.operators.frames import salted_join
+from buildtally.operators.joins import salted_join
 from buildtally.operators.reports import job_options
 from buildtally.operators.stats import agent_stats, overall_stats
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, LONGEST_HOURLY_RANGE, ReportRange

@@ -9,6 +9,7 @@ from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.layout import shard_of
 from buildtally.sources.history_lines import encode_lines
+from buildtally.workspace import SHUFFLE_PARTITIONS
 
 _LINES = "lines"
 _BUILDS_PER_FILE = 50_000
@@ -46,7 +47,8 @@ class HistoryFiles:
 
     def _write(self, records: DataFrame, whole: bool) -> DataFrame:
         """A job with very many builds is split over several tasks and files by build number."""
-        tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(self.folder.spark.conf.get(SHUFFLE_PARTITIONS))
+        # A null adds nothing to a hash, so the jobs that fit one file reach their tasks shard by shard.
         part = f"nullif(number div {_BUILDS_PER_FILE}, 0)"
         spread = encode_lines(records).repartition(tasks, "job", F.expr(part))
         placed = spread.selectExpr(f"{shard_of('job', _SHARDS)} AS shard", f"{_FOLDER_OF_JOB} AS file", "line")

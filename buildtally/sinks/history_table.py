@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.literals import text
-from buildtally.operators.frames import empty_frame
-from buildtally.operators.history import latest_records, new_builds
+from buildtally.operators.frames import derive, empty_frame
+from buildtally.operators.history import BY_BUILD, latest_records, new_builds
+from buildtally.operators.joins import sieve
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD, INPUT_TABLES
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.layout import cluster_by_job, only_job, shards_for, write_by_job
@@ -38,23 +39,40 @@ class HistoryTable:
         """Job and number of every stored record, without a shuffle. A build of the base may repeat."""
         return self._base.selectExpr(*BUILD_KEY).union(self.records().selectExpr(*BUILD_KEY))
 
-    def append(self, candidates: DataFrame, origin: str = "collected") -> DataFrame:
+    def append(self, candidates: DataFrame, origin: str = "collected", source: DataFrame | None = None) -> DataFrame:
         """Store those of the candidates, one record per build, that are not stored yet, and return them.
 
-        All of them are stored or none. If there are none, nothing is written.
+        All of them are stored or none. If there are none, nothing is written. `source` may give the rows
+        from which the candidates were made; then only stored builds that it may name are shuffled.
         """
         with self.folder.exclusive():
-            added = checkpoint(cluster_by_job(new_builds(candidates.selectExpr(*BUILD_RECORD), self.keys())))
+            stored = self.keys() if source is None else sieve(self.keys(), source, BY_BUILD)
+            added = checkpoint(cluster_by_job(new_builds(candidates.selectExpr(*BUILD_RECORD), stored)))
             count = added.count()
             if count == 0:
                 return added
-            with self.folder.batch() as batch:
-                rows = added.selectExpr("*", f"{text(origin)} AS origin")
-                write_by_job(rows, self.folder.location(RECORDS, batch), ["number"], shards_for(count))
+            batch = self._write(derive(added, origin=text(origin)), count)
         return self.records(batches=[batch]).drop("origin")
 
+    def adopt(self, history: DataFrame) -> None:
+        """Copy in the builds of a table shaped like `build_history`, with the origin 'stored'.
+
+        Unlike a `base`, an adopted history holds each build once and is read without a shuffle.
+        """
+        builds = latest_records(history).selectExpr(*BUILD_RECORD)
+        with self.folder.exclusive():
+            if self.folder.visible():
+                self.append(builds, origin="stored")
+            else:
+                self._write(cluster_by_job(derive(new_builds(builds, self._base), origin="'stored'")), history.count())
+
     def compact(self) -> None:
         """Merge the many small batches of frequent runs into one."""
-        with self.folder.batch(whole=True) as batch:
-            records, path = self.records(), self.folder.location(RECORDS, batch)
-            write_by_job(cluster_by_job(records), path, ["number"], shards_for(records.count()))
+        with self.folder.exclusive():
+            records = self.records()
+            self._write(cluster_by_job(records), records.count(), whole=True)
+
+    def _write(self, records: DataFrame, rows: int, whole: bool = False) -> int:
+        with self.folder.batch(whole=whole) as batch:
+            write_by_job(records, self.folder.location(RECORDS, batch), ["number"], shards_for(rows))
+        return batch

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildtally.operators.frames import over, salted_join
+from buildtally.operators.frames import over
+from buildtally.operators.joins import sieve
 from buildtally.schemas import Schema
 from buildtally.sinks.batches import BatchFolder
 
@@ -21,11 +22,9 @@ class KeyedTable:
         self._schema = schema
         self._keys = keys
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match one of its rows on the key columns that it has."""
-        changes = self.changes()
-        if among is not None:
-            changes = salted_join(changes, among, among.columns, ", ".join(self._keys), "left_semi")
+    def read(self, covering: DataFrame | None = None) -> DataFrame:
+        """The current rows. `covering` has some of the key columns; then only its groups, and a few more, are read."""
+        changes = self.changes() if covering is None else sieve(self.changes(), covering, covering.columns)
         versions = changes.selectExpr("*", f"rank() {over(self._keys, 'batch DESC')} AS _age")
         return versions.where("_age = 1 AND present").selectExpr(*self._schema)
 

@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.operators.frames import salted_join, summarize
+from buildtally.operators.frames import summarize
+from buildtally.operators.joins import salted_join
 from buildtally.schemas import REPORT_TABLES
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.layout import cluster_by_job, only_job, shards_for, write_by_job

@@ -10,12 +10,20 @@ from buildtally.operators.history import latest_records
 from buildtally.schemas import INPUT_TABLES, ddl
 from buildtally.sources.answers import usable_listings
 
+_JSON_TABLES = ("history_lines", "job_listings", "detail_responses")
 _ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """An input table, with its declared schema.
+
+    JSON compresses so well that a file too small to be split can still take long to parse. Such a table
+    is spread over all cores; one with enough splits of its own is left alone.
+    """
+    table = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    if name in _JSON_TABLES and table.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
+        return table.repartition(cores)
+    return table
 
 
 def read_builds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from buildtally.functions.builds import FINISHED
 from buildtally.jobs.publish import publish_reports
 from buildtally.operators.frames import summarize
 from buildtally.operators.history import BY_BUILD
+from buildtally.operators.joins import sieve
 from buildtally.operators.listings import listing_entries
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records, finished_builds
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
@@ -57,7 +58,7 @@ class LiveIngest(LiveJob):
         return finished_builds(details)
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        self.history.append(build_records(rows, self._rules))
+        self.history.append(build_records(rows, self._rules), source=rows)
 
     def read(self) -> DataFrame:
         """The records appended so far."""
@@ -98,10 +99,11 @@ class LiveRefresh(LiveJob):
         with self.history.folder.exclusive():
             together(
                 self.spark,
-                lambda: self.history.append(records),
+                lambda: self.history.append(records, source=answers),
                 lambda: self.rejected.upsert(answers.where(f"NOT {USABLE}").selectExpr(*_REJECTED_ANSWER).distinct()),
             )
-            publish_reports(self.reports, self.history.builds(), ReportRange(self._clock(), self._range_hours), touched)
+            builds = sieve(self.history.builds(), answers, ["job"])
+            publish_reports(self.reports, builds, ReportRange(self._clock(), self._range_hours), touched)
 
     def read(self) -> DataFrame:
         """The job statistics of the current reports."""

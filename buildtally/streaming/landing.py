@@ -8,8 +8,10 @@ from buildtally.schemas import INPUT_TABLES, ddl
 from buildtally.sinks.folders import Folder
 from buildtally.sources.tables import read_table
 from buildtally.streaming.live_job import LiveJob
+from buildtally.workspace import SHUFFLE_PARTITIONS
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 250_000
 
 
 def landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -23,37 +25,37 @@ def replay(job: LiveJob, data_dir: str, *tables: str, deliveries: int = DELIVERI
     The tables land in `deliveries` parts of about equal size. After each, the job is started from its
     checkpoint and runs until it has caught up. A replay that was stopped goes on where it left off.
     """
-    feeds = [_Feed(job, table) for table in tables]
-    for feed in feeds:
-        feed.prepare(read_table(job.spark, data_dir, feed.table), deliveries)
+    feeds = [_Feed(job, data_dir, table, deliveries) for table in tables]
+    partitions = _state_partitions(job.spark, sum(feed.rows for feed in feeds))
     for _ in range(deliveries):
-        job.run_once(*(feed.deliver_next() for feed in feeds))
+        job.run_once(*(feed.deliver_next() for feed in feeds), partitions=partitions)
     return job.read()
 
 
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Spark never merges small state partitions, and each writes files in every micro-batch."""
+    useful = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
+    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 class _Feed:
-    """One table on its way to a job's landing folder."""
+    """One table on its way to a job's landing folder, split by its arrival id, the first column."""
 
-    def __init__(self, job: LiveJob, table: str):
-        self.table = table
+    def __init__(self, job: LiveJob, data_dir: str, table: str, deliveries: int):
         self._spark = job.spark
+        self._table = table
         self._staging = Folder(job.spark, f"{job.path}/_replay")
-        self._waiting = Folder(job.spark, f"{job.path}/_replay/{table}")
+        self._waiting = Folder(job.spark, f"{self._staging.path}/{table}")
         self._landing = Folder(job.spark, f"{job.path}/landing/{table}")
 
-    def prepare(self, rows: DataFrame, deliveries: int) -> None:
-        """Split the rows by their arrival id, the first column. Each part keeps as many files as its size needs."""
-        if self.table in self._staging.names():
-            return
-        arrival = rows.columns[0]
+        source = read_table(job.spark, data_dir, table)
+        arrival = source.columns[0]
         shares = ", ".join(str(part / deliveries) for part in range(1, deliveries + 1))
-        bounds = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or []
-        delivery = " + ".join(["0", *(f"int({arrival} > {bound})" for bound in bounds[:-1])])
-        attempt = uuid.uuid4().hex
-        parts = rows.selectExpr("*", f"{delivery} AS delivery")
-        parts.write.parquet(f"{self._staging.path}/{attempt}", partitionBy="delivery")
-        self._landing.create()
-        self._staging.move(attempt, self._waiting.path)
+        extent = source.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}), 100)")
+        self.rows, last_ids = extent.first()
+        if table not in self._staging.names():
+            delivery = " + ".join(["0", *(f"int({arrival} > {last_id})" for last_id in (last_ids or [])[:-1])])
+            self._stage(source.selectExpr("*", f"{delivery} AS delivery"))
 
     def deliver_next(self) -> DataFrame:
         """Land the earliest part that is still waiting, and return the landing folder's stream."""
@@ -61,4 +63,11 @@ class _Feed:
         if waiting:
             earliest = min(waiting, key=lambda name: int(name.partition("=")[2]))
             self._waiting.move(earliest, f"{self._landing.path}/{earliest}")
-        return landed(self._spark, self._landing.path, self.table)
+        return landed(self._spark, self._landing.path, self._table)
+
+    def _stage(self, parts: DataFrame) -> None:
+        """Nothing is shuffled, and each part has as many files as its size needs."""
+        attempt = uuid.uuid4().hex
+        parts.write.parquet(f"{self._staging.path}/{attempt}", partitionBy="delivery")
+        self._landing.create()
+        self._staging.move(attempt, self._waiting.path)

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from buildtally.workspace import SHUFFLE_PARTITIONS
+
 REFRESH_INTERVAL = "5 minutes"
 
 
@@ -31,12 +33,23 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """What the job's main table holds now."""
 
-    def start(self, *streams: DataFrame, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
-        """Run at an interval until stopped or, with `every=None`, until what has landed is processed."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/_stream")
+    def start(
+        self, *streams: DataFrame, every: str | None = REFRESH_INTERVAL, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run at an interval until stopped or, with `every=None`, until what has landed is processed.
 
-    def run_once(self, *streams: DataFrame) -> None:
+        The state is split into `partitions`, by default as many as a shuffle. The first start settles that for good.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
+        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        # A stream takes its own copy of the settings as it starts.
+        self.spark.conf.set(SHUFFLE_PARTITIONS, partitions or configured)
+        try:
+            return writer.start(checkpointLocation=f"{self.path}/_stream")
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+    def run_once(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all that has landed since the last run, and return."""
-        self.start(*streams, every=None).awaitTermination()
+        self.start(*streams, every=None, partitions=partitions).awaitTermination()

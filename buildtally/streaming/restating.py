@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buildtally.functions.builds import DECIDED, KNOWN_RESULT
 from buildtally.functions.clock import DAY, HOUR, day_of, plus_seconds
 from buildtally.operators.agents import agent_alerts
-from buildtally.operators.frames import derive, not_null, summarize
+from buildtally.operators.frames import derive, summarize
 from buildtally.operators.history import BY_BUILD
 from buildtally.operators.reliability import build_tails, merge_tails
 from buildtally.operators.stats import bucket_stats
@@ -51,7 +51,7 @@ class RestatingJob(LiveJob):
 
     @abstractmethod
     def restate(self, touched: DataFrame, builds: DataFrame) -> None:
-        """Write the results of the touched scopes, given all builds that now count in them."""
+        """Write the results of the touched scopes, given all builds that now count in them and in a few others."""
 
     def transform(self, records: DataFrame) -> DataFrame:
         first_day = day_of(plus_seconds("start_time", -self._reach_hours * HOUR))
@@ -67,12 +67,11 @@ class RestatingJob(LiveJob):
         return placed.selectExpr(*BUILD_KEY, *self._values, "scope.*", "array_contains(scopes, scope) AS counts")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        changes = self.builds.upsert(rows, present="counts")
-        days = [row.day for row in changes.selectExpr("day").distinct().collect()]
+        touched = self.builds.upsert(rows, present="counts").selectExpr(*self.scope)
+        # At most one value per calendar day. As literals they let Parquet skip the other days.
+        days = ", ".join(f"DATE '{day}'" for day in touched.selectExpr("collect_set(day)").first()[0])
         if days:
-            touched = not_null(changes, self.scope).selectExpr(*self.scope).distinct()
-            listed = ", ".join(f"DATE '{day}'" for day in days)
-            self.restate(touched, self.builds.read(among=touched).where(f"day IN ({listed})"))
+            self.restate(touched.distinct(), self.builds.read(covering=touched).where(f"day IN ({days})"))
 
 
 class LiveStats(RestatingJob):
@@ -103,8 +102,9 @@ class LiveBrokenJobs(RestatingJob):
         self.table = KeyedTable(spark, f"{path}/broken", {"job": "string", **_TAIL}, ["job"])
 
     def restate(self, touched: DataFrame, builds: DataFrame) -> None:
-        jobs = self.days.restate(touched, merge_tails(build_tails(builds), self.scope)).selectExpr("job").distinct()
-        self.table.restate(jobs, merge_tails(self.days.read(among=jobs), ["job"]).where("failures > 0"))
+        jobs = self.days.restate(touched, merge_tails(build_tails(builds), self.scope)).selectExpr("job")
+        tails = merge_tails(self.days.read(covering=jobs), ["job"])
+        self.table.restate(jobs.distinct(), tails.where("failures > 0"))
 
     def read(self) -> DataFrame:
         tails = self.table.read()

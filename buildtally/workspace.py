@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.errors import BuildtallyError
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""

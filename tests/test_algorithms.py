@@ -10,6 +10,7 @@ import pytest
 
 from buildtally.operators import changes
 from buildtally.operators.components import connected_components
+from buildtally.operators.joins import SIEVE_WORDS, sieve
 from buildtally.operators.ordered import running_max, running_sums
 from buildtally.plans.reliability import duration_change_points
 from tests.support import assert_same_rows, at, history_of, record, rows, stored_builds, write_tables
@@ -57,6 +58,15 @@ def test_running_values_are_carried_across_blocks(spark):
     assert rows(sums, "key", "at", "value_so_far", "value_in_all") == expected
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(SIEVE_WORDS, 100), (8, 300), (1, 1000)])
+def test_a_sieve_keeps_all_rows_of_every_wanted_key_however_full_it_is(spark, words, most_kept):
+    large = spark.range(3000).selectExpr("id % 1000 AS key")
+    wanted = spark.range(0, 1000, 10).selectExpr("int(id) AS key")
+    kept = dict(rows(sieve(large, wanted, ["key"], words).groupBy("key").count()))
+    assert set(range(0, 1000, 10)) <= set(kept) and len(kept) <= most_kept
+    assert set(kept.values()) == {3}
+
+
 def test_changes_that_break_every_job_propose_no_pairs(spark, monkeypatch):
     failures = {f"job{n}": ["everything", "everything again", f"own {n}"] for n in range(600)}
     failures["job1"].append("own 2")

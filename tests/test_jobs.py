@@ -177,8 +177,9 @@ def test_a_stopped_compaction_leaves_the_earlier_one_current(spark, out):
     archive.compact_history(history_of(spark, [record(1), record(2, start="2025-10-01")]), out)
     with stopping(archive, "write_by_day"), pytest.raises(Stop):
         archive.compact_history(history_of(spark, [record(3)]), out)
-    current = rows(current_table(spark, out, "records"), "number", "day")
+    current = rows(archive.read_compacted(spark, out), "number", "day")
     assert current == [(1, date(2025, 10, 29)), (2, date(2025, 10, 1))]
+    assert rows(archive.read_compacted(spark, out, "job", last_day=date(2025, 10, 1)), "number") == [(2,)]
 
 
 def test_restating_touched_days_equals_a_full_recomputation(spark, out):

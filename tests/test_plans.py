@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from buildtally.operators.frames import SALTS, salted_join, summarize
+from buildtally.operators.frames import summarize
+from buildtally.operators.joins import SALTS, salted_join
 from buildtally.plans.catalog import QUERIES
 from tests.support import rows, settings
 

@@ -11,19 +11,7 @@ from buildtally.streaming.collection import LiveBuildStatus, LiveIngest, LiveLis
 from buildtally.streaming.counting import LiveHourlyCounts
 from buildtally.streaming.landing import landed, replay
 from buildtally.streaming.restating import LiveAgentAlerts, LiveBrokenJobs, LiveStats
-from tests.support import (
-    assert_same_rows,
-    at,
-    duck,
-    fetch,
-    history_of,
-    land,
-    listing,
-    record,
-    response,
-    rows,
-    stopping,
-)
+from tests.support import assert_same_rows, at, duck, fetch, history_of, land, listing, record, response, rows, stopping
 
 
 class Feeder:
