@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
-from buildtally.operators.history import build_keys, new_builds
-from buildtally.operators.joins import salted_join
+from buildtally.operators.history import BY_BUILD, build_keys, new_builds
+from buildtally.operators.joins import salted_join, sieve
 from buildtally.operators.listings import listed_records, records_by_run_day
 from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.sinks.folders import Folder
@@ -74,7 +74,7 @@ def collect_day_by_day(
     """
     folder = history.folder
     with folder.exclusive():
-        due = new_builds(records_by_run_day(listings, details, rules), history.keys())
+        due = new_builds(records_by_run_day(listings, details, rules), sieve(history.keys(), details, BY_BUILD))
         if completed := folder.labels():
             due = derive(due, run_day=f"greatest(run_day, DATE '{max(completed.values())}')")
         due = checkpoint(cluster_by_job(due.where(f"run_day <= DATE '{until}'")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.builds import HAS_AGENT, SUCCEEDED
 from buildtally.functions.clock import DAY
-from buildtally.models.track_record import shrunk_mean, track_record, with_records
+from buildtally.models.track_record import shrunk_mean, track_record, with_record
 from buildtally.operators.frames import derive, summarize
 from buildtally.operators.joins import salted_join
 from buildtally.operators.percentiles import duration_percentiles
@@ -65,7 +65,7 @@ class DurationModel:
         compared = checkpoint(derive(known, surprise=f"IF(median_sec IS NULL, {surprise}, {_clipped(surprise)})"))
         drifts = track_record(compared, "job", "surprise", ever=None, lately=4 * DAY)
         drift = shrunk_mean("lately", shrunk_mean("ever", "0", 0.5), 1)
-        return with_records(compared.where(wanted), drifts).selectExpr(
+        return with_record(compared.where(wanted), drifts).selectExpr(
             "job",
             "number",
             "duration_sec",

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from buildtally.functions.builds import DECIDED, FAILED
 from buildtally.functions.clock import DAY, HOUR
-from buildtally.models.track_record import shrunk_mean, track_record, with_records
+from buildtally.models.track_record import shrunk_mean, track_record, with_record
 from buildtally.operators.frames import UP_TO_HERE, derive, summarize
+from buildtally.operators.joins import SALTS
 from buildtally.workspace import checkpoint
 
 # Each failure rate, the broader one that it leans on while it has few builds, and that one's weight.
@@ -29,12 +30,10 @@ def risk_features(builds: DataFrame) -> DataFrame:
             "job", "number", "agent", "queue", "start_time", "end_time", f"{FAILED} AS failed"
         )
     )
-    recorded = with_records(
-        decided,
-        track_record(decided, "queue", "failed", queue=None),
-        track_record(decided, "job", "failed", job=None, job_day=DAY, job_hours=3 * HOUR),
-        track_record(decided, "agent", "failed", agent=None, agent_hours=3 * HOUR),
-    )
+    queues = track_record(decided, "queue", "failed", queue=None)
+    jobs = track_record(decided, "job", "failed", job=None, job_day=DAY, job_hours=3 * HOUR)
+    agents = track_record(decided, "agent", "failed", agent=None, agent_hours=3 * HOUR)
+    recorded = with_record(with_record(with_record(decided, queues, SALTS), jobs), agents)
     rates = recorded.selectExpr("*", *(f"{shrunk_mean(name, *prior)} AS {name}_rate" for name, prior in _RATES.items()))
     log_odds = ", ".join(f"ln({name}_rate / (1 - {name}_rate))" for name in _RATES)
     return rates.selectExpr("job", "number", "start_time", "failed", f"array({log_odds}) AS log_odds")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from buildtally.functions.clock import slot_of
 from buildtally.operators.frames import derive, over, summarize
+from buildtally.operators.joins import salted_join
 
 SLOT_SEC = 600
 
@@ -28,12 +29,13 @@ def track_record(builds: DataFrame, key: str, value: str, **spans: int | None) -
     return slots.selectExpr(key, "slot", "starts", *columns).where("starts").drop("starts")
 
 
-def with_records(builds: DataFrame, *records: DataFrame) -> DataFrame:
-    """Give each build the track records that held at its start. They are null for a null key."""
-    builds = derive(builds, slot=slot_of("start_time", SLOT_SEC))
-    for record in records:
-        builds = builds.join(record, record.columns[:2], "left")
-    return builds.drop("slot")
+def with_record(builds: DataFrame, record: DataFrame, salts: int = 1) -> DataFrame:
+    """Give each build the track record that held at its start; null for a null key.
+
+    A record of few keys is small and has many builds per row, so it is worth more `salts`.
+    """
+    slotted = derive(builds, slot=slot_of("start_time", SLOT_SEC))
+    return salted_join(slotted, record, record.columns[:2], "number", "left", salts).drop("slot")
 
 
 def shrunk_mean(name: str, prior: str, weight: float) -> str:

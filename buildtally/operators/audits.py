@@ -6,7 +6,7 @@ from buildtally.functions.arithmetic import floor_div
 from buildtally.functions.builds import FINISHED, HAS_AGENT
 from buildtally.functions.clock import bucket_of, day_of, to_millis
 from buildtally.operators.frames import first_rows, summarize
-from buildtally.operators.history import BY_BUILD, latest_records, new_builds, one_per_build
+from buildtally.operators.history import BY_BUILD, join_builds, latest_records, new_builds, one_per_build
 from buildtally.operators.joins import salted_join, sieve
 from buildtally.operators.listings import listing_entries
 from buildtally.operators.ordered import running_max
@@ -118,7 +118,7 @@ def overdue_builds(details: DataFrame, history: DataFrame) -> DataFrame:
         agent="max_by(built_on, fetch_id)",
         running_sec=f"max_by({running_sec}, fetch_id)",
     )
-    still_open = new_builds(seen.where("NOT finished"), history)
+    still_open = new_builds(seen.where("NOT finished"), sieve(history, details.where(f"NOT {FINISHED}"), BY_BUILD))
     usual = duration_percentiles(successful_builds(latest_records(history)), ["job"], p90_sec=90)
     overdue = salted_join(still_open, usual, ["job"], "number").where("running_sec > p90_sec")
     return overdue.selectExpr("job", "number", "agent", "running_sec", "p90_sec")
@@ -134,5 +134,5 @@ def record_drift(history: DataFrame, details: DataFrame) -> DataFrame:
         'duration_sec', string(duration_sec), string({floor_div("duration_ms", 1000)}),
         'agent', agent, built_on) AS (field, stored_value, fetched_value)"""
     builds = latest_records(sieve(history, details, BY_BUILD))
-    compared = builds.join(fetched, list(BUILD_KEY)).selectExpr(*BUILD_KEY, fields)
+    compared = join_builds(builds, fetched).selectExpr(*BUILD_KEY, fields)
     return compared.where("stored_value IS DISTINCT FROM fetched_value")

@@ -28,9 +28,18 @@ def build_keys(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*BY_BUILD).distinct()
 
 
+def join_builds(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two frames with a row per build, on the partitioning that made them so.
+
+    Both grow with the data, and build numbers compress so well that Spark's estimate from file sizes
+    would broadcast many millions of them. The hint rules that out.
+    """
+    return left.join(right.hint("merge"), list(BUILD_KEY), how)
+
+
 def new_builds(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """The candidates that the history lacks."""
-    return candidates.join(build_keys(history), list(BUILD_KEY), "left_anti")
+    return join_builds(candidates, build_keys(history), "left_anti")
 
 
 def history_merge(history: DataFrame, incoming: DataFrame, order_by: str = "line_id") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from buildtally.functions.builds import FINISHED, HAS_QUEUE, TIMED
 from buildtally.functions.clock import day_of
 from buildtally.operators.frames import derive, first_rows, summarize
-from buildtally.operators.history import BY_BUILD, build_keys, one_per_build
+from buildtally.operators.history import BY_BUILD, build_keys, join_builds, one_per_build
 from buildtally.operators.joins import salted_join
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_params, build_records, storable_fetches
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
@@ -46,7 +46,7 @@ def listed_builds(listings: DataFrame, history: DataFrame) -> DataFrame:
 
 def listed_details(listed: DataFrame, details: DataFrame) -> DataFrame:
     """The details of the listed builds. A build whose details have not landed waits for a later run."""
-    return listed.join(details, list(BUILD_KEY))
+    return join_builds(listed, details)
 
 
 def listed_records(
@@ -82,7 +82,6 @@ def ingest_decisions(
         storable=f"count_if({FINISHED} AND {triggered} AND {TIMED})",
     )
     stored = build_keys(history).selectExpr("*", "true AS stored")
-    key = list(BUILD_KEY)
     decision = """CASE
         WHEN stored THEN 'stored'
         WHEN fetches IS NULL THEN 'awaiting_detail'
@@ -90,5 +89,5 @@ def ingest_decisions(
         WHEN triggered = 0 THEN 'no_queue'
         WHEN storable = 0 THEN 'no_timestamp'
         ELSE 'new' END"""
-    evidence = listed_builds(listings, history).join(stored, key, "left").join(fetched, key, "left")
-    return evidence.selectExpr(*key, f"{decision} AS decision", "coalesce(fetches, 0) AS fetches")
+    evidence = join_builds(join_builds(listed_builds(listings, history), stored, "left"), fetched, "left")
+    return evidence.selectExpr(*BUILD_KEY, f"{decision} AS decision", "coalesce(fetches, 0) AS fetches")

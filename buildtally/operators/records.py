@@ -12,7 +12,7 @@ from buildtally.functions.builds import FINISHED, HAS_QUEUE, TIMED, parameter_li
 from buildtally.functions.clock import wall_clock
 from buildtally.functions.literals import text
 from buildtally.operators.frames import derive
-from buildtally.operators.history import one_per_build
+from buildtally.operators.history import join_builds, one_per_build
 from buildtally.operators.ordered import running_max
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
 from buildtally.workspace import checkpoint
@@ -110,7 +110,7 @@ def storable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> D
         fetches = queued_builds(fetches)
     if rules.carry_project:
         carried = carry_project(details, rules).selectExpr(*BUILD_KEY, "project AS _carried")
-        fetches = derive(fetches.join(carried, list(BUILD_KEY)), project="coalesce(project, _carried)").drop("_carried")
+        fetches = derive(join_builds(fetches, carried), project="coalesce(project, _carried)").drop("_carried")
     return change_urls(build_times(fetches, rules.time_zone), rules.url_prefix)
 
 

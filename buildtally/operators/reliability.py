@@ -1,19 +1,17 @@
-"""How reliably jobs pass: breakdowns, trends, streaks and flakiness."""
+"""How reliably jobs pass: breakdowns, rankings and trends."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from buildtally.functions.arithmetic import exact_percent
-from buildtally.functions.builds import DECIDED, FAILED, HAS_CHANGE, KNOWN_RESULT, SUCCEEDED
-from buildtally.functions.clock import DAY, HOUR, day_of, plus_seconds, seconds_between, slot_of
-from buildtally.operators.frames import BEFORE_HERE, WHOLE_GROUP, derive, over, subtotals, summarize, totals
-from buildtally.operators.joins import salted_join
+from buildtally.functions.builds import DECIDED, FAILED, KNOWN_RESULT, SUCCEEDED
+from buildtally.functions.clock import DAY, day_of, plus_seconds
+from buildtally.operators.frames import WHOLE_GROUP, derive, over, subtotals, summarize, totals
 from buildtally.operators.percentiles import percentile, ranked
 from buildtally.operators.stats import COUNT_OUTCOMES
 from buildtally.operators.timeseries import gap_fill, time_buckets
 
-_BUILD_ORDER = "start_time, number"
 _FAILURE_PCT = exact_percent("sum(failure)", "sum(success + failure)")
 
 
@@ -109,115 +107,3 @@ def period_comparison(builds: DataFrame, today: date, days: int = 14) -> DataFra
         total_after="coalesce(total_after, 0)",
         slowdown="try_divide(p50_sec_after, p50_sec_before)",
     )
-
-
-def failure_streaks(builds: DataFrame) -> DataFrame:
-    """Every run of consecutive failures of a job, and how long it took until a success ended.
-
-    Builds are ordered hour by hour and cut into pieces after each success. Only the first and last
-    piece of an hour can belong to a longer run, so just those two are ordered again across the job.
-    """
-    hour = ["job", "hour"]
-    hourly = derive(builds.where(DECIDED), hour=slot_of("start_time", HOUR))
-    cut = derive(
-        hourly,
-        place=f"row_number() {over(hour, _BUILD_ORDER)}",
-        piece=f"count_if({SUCCEEDED}) {over(hour, _BUILD_ORDER, BEFORE_HERE)}",
-    )
-    pieces = summarize(
-        cut,
-        [*hour, "piece"],
-        first_number="min_by(number, place)",
-        last_number=f"max_by(number, IF({FAILED}, place, NULL))",
-        failures=f"count_if({FAILED})",
-        broken_at="min(start_time)",
-        fixed_at=f"max(IF({SUCCEEDED}, end_time, NULL))",
-    )
-    enclosed = derive(pieces, own_hour="IF(piece > 0 AND fixed_at IS NOT NULL, hour, NULL)")
-    chain = ["job", "own_hour"]
-    linked = derive(
-        enclosed.where("failures > 0 OR own_hour IS NULL"),
-        place=f"row_number() {over(chain, 'hour, piece')}",
-        streak=f"count(fixed_at) {over(chain, 'hour, piece', BEFORE_HERE)}",
-    )
-    streaks = summarize(
-        linked,
-        [*chain, "streak"],
-        first_number="min_by(first_number, place)",
-        last_number="max_by(last_number, IF(failures > 0, place, NULL))",
-        failures="sum(failures)",
-        broken_at="min(broken_at)",
-        fixed_at="max(fixed_at)",
-        repair_sec=seconds_between("min(broken_at)", "max(fixed_at)"),
-    )
-    return streaks.where("failures > 0").drop("own_hour", "streak")
-
-
-def build_tails(builds: DataFrame) -> DataFrame:
-    """Each success or failure as a stretch of one build, for `merge_tails`."""
-    position = f"struct({_BUILD_ORDER})"
-    return derive(
-        builds.where(DECIDED),
-        failures=f"IF({FAILED}, 1L, 0L)",
-        broken_at=f"IF({FAILED}, start_time, NULL)",
-        last_success=f"IF({SUCCEEDED}, {position}, NULL)",
-        last_build=position,
-    )
-
-
-def merge_tails(tails: DataFrame, keys: list[str]) -> DataFrame:
-    """Join stretches of a job's builds that do not overlap into one per group.
-
-    A stretch is described by its tail: the `failures` after its `last_success`, and when they began.
-    """
-    turning_points = summarize(tails, keys, _turn="max(last_success)")
-    since = salted_join(tails, turning_points, keys, "last_build").where("_turn IS NULL OR last_build >= _turn")
-    return summarize(
-        since,
-        keys,
-        failures="sum(failures)",
-        broken_at="min(broken_at)",
-        last_success="max(last_success)",
-        last_build="max(last_build)",
-    )
-
-
-def flaky_jobs(builds: DataFrame) -> DataFrame:
-    """How often each job is run again for the same change and queue, and how often the result then changes.
-
-    A series is summed up hour by hour first, so that a huge one is never sorted whole.
-    """
-    series = ["job", "change_id", "queue"]
-    hour = [*series, "hour"]
-    hourly = derive(builds.where(f"{DECIDED} AND {HAS_CHANGE}"), hour=slot_of("start_time", HOUR), failed=FAILED)
-    ordered = derive(
-        hourly, place=f"row_number() {over(hour, _BUILD_ORDER)}", previous=f"lag(failed) {over(hour, _BUILD_ORDER)}"
-    )
-    hours = summarize(
-        ordered,
-        hour,
-        builds="count(*)",
-        seconds="sum(duration_sec)",
-        first_sec="min_by(duration_sec, place)",
-        first_failed="min_by(failed, place)",
-        last_failed="max_by(failed, place)",
-        flips="count_if(previous <> failed)",
-        recoveries="count_if(previous AND NOT failed)",
-    )
-    whole_series = summarize(
-        derive(hours, previous=f"lag(last_failed) {over(series, 'hour')}"),
-        series,
-        builds="sum(builds)",
-        retry_sec="sum(seconds) - min_by(first_sec, hour)",
-        flips="sum(flips) + count_if(previous <> first_failed)",
-        recoveries="sum(recoveries) + count_if(previous AND NOT first_failed)",
-    )
-    return summarize(
-        whole_series,
-        ["job"],
-        series="count(*)",
-        retried="count_if(builds > 1)",
-        recovered="count_if(recoveries > 0)",
-        **totals("flips", "retry_sec"),
-        recovered_pct=exact_percent("count_if(recoveries > 0)", "count(*)"),
-    )

@@ -4,7 +4,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.functions.builds import parameter_list
 from buildtally.functions.clock import HOUR
 from buildtally.jobs.collect import collect, collect_day_by_day, collect_into_files
 from buildtally.jobs.decode import store_details, store_listings
@@ -17,7 +16,7 @@ from buildtally.plans.defaults import AS_OF
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
-from buildtally.sources.answers import USABLE, decode_details, usable_details
+from buildtally.sources.answers import USABLE, decode_details, detail_overview, usable_details
 from buildtally.sources.tables import read_earlier_history, read_history_lines, read_listings, read_table
 from buildtally.workspace import fresh_folder
 
@@ -167,18 +166,15 @@ FROM entries GROUP BY job, number
 def detail_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw answers about single builds as a typed table. Failed and damaged ones are set aside with their bodies."""
     responses = read_table(spark, data_dir, "detail_responses")
-    return store_details(responses, output_dir or fresh_folder(spark, "details")).selectExpr(
-        *("response_id", "job", "number", "status", "result", "duration_ms", "timestamp_ms", "built_on"),
-        "coalesce(array_size(actions), 0) AS action_count",
-        f"coalesce(array_size({parameter_list(None)}), 0) AS parameter_count",
-    )
+    return detail_overview(store_details(responses, output_dir or fresh_folder(spark, "details")))
 
 
 DETAIL_SCAN_SQL = f"""
 WITH {sql.ANSWERS}
 SELECT response_id, job, number, status, result, duration_ms, timestamp_ms, built_on,
-    coalesce(len(actions), 0)::INTEGER AS action_count,
-    coalesce(list_sum(list_transform(actions, lambda a: len(a.parameters))), 0)::INTEGER AS parameter_count
+    CASE WHEN status = 'ok' THEN coalesce(len(actions), 0)::INTEGER END AS action_count,
+    CASE WHEN status = 'ok' THEN coalesce(list_sum(list_transform(actions, lambda a: len(a.parameters))), 0)::INTEGER
+        END AS parameter_count
 FROM answers
 """
 

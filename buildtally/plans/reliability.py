@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.operators import durations, incidents, reliability
+from buildtally.operators import durations, incidents, reliability, streaks
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
 from buildtally.sources.tables import read_builds
@@ -78,7 +78,7 @@ WHERE age BETWEEN 1 AND 28 GROUP BY job
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of consecutive failures of a job, and how long the job took to recover."""
-    return reliability.failure_streaks(read_builds(spark, data_dir))
+    return streaks.failure_streaks(read_builds(spark, data_dir))
 
 
 FAILURE_STREAKS_SQL = f"""
@@ -98,7 +98,7 @@ FROM numbered GROUP BY job, streak HAVING failures > 0
 
 def flaky_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each job fails on a change and then passes when it is run again for the same change."""
-    return reliability.flaky_jobs(read_builds(spark, data_dir))
+    return streaks.flaky_jobs(read_builds(spark, data_dir))
 
 
 FLAKY_JOBS_SQL = f"""

@@ -14,6 +14,7 @@ from buildtally.schemas import Schema, ddl
 
 ROWS_PER_SHARD = 2_000_000
 SHARD_COUNTS = [1 << bits for bits in range(13)]
+_BUILDS_KEPT_TOGETHER = 10_000
 
 
 def shards_for(rows: int) -> int:
@@ -29,8 +30,11 @@ def shard_of(job: str, shards: int) -> str:
 
 
 def cluster_by_job(frame: DataFrame) -> DataFrame:
-    """Bring each job's rows together, in partitions of even size."""
-    return frame.hint("rebalance", "job")
+    """Bring each job's rows together, in partitions of even size. A long history is split by build number."""
+    if "number" not in frame.columns:
+        return frame.hint("rebalance", "job")
+    parts = frame.selectExpr("*", f"nullif(number div {_BUILDS_KEPT_TOGETHER}, 0) AS _part")
+    return parts.hint("rebalance", "job", "_part").drop("_part")
 
 
 def write_by_job(frame: DataFrame, path: str, then_by: list[str], shards: int = 1, under: str | None = None) -> None:

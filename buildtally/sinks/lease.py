@@ -13,6 +13,9 @@ from buildtally.sinks.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# A holder gives its lease up for lost a little before others may take it, as file times can be coarse.
+_TRUSTED_SHARE = 0.9
+
 
 class Lease:
     """A context in which no other holder of a lease on the same folder runs.
@@ -52,7 +55,7 @@ class Lease:
             raise FolderBusyError(f"the lease in {self._folder.path} lapsed")
 
     def _acquire(self) -> bool:
-        self._valid_until = time.monotonic() + self._lifetime
+        self._valid_until = time.monotonic() + self._lifetime * _TRUSTED_SHARE
         self._folder.touch(self._name)
         renewed = self._folder.modified()
         now = renewed.pop(self._name)
@@ -71,4 +74,4 @@ class Lease:
                 continue
             if time.monotonic() >= self._valid_until:
                 return
-            self._valid_until = began + self._lifetime
+            self._valid_until = began + self._lifetime * _TRUSTED_SHARE

@@ -6,6 +6,7 @@ Every decoded answer has a `status`: 'ok', 'http_error' or 'malformed'. One that
 
 from pyspark.sql import DataFrame
 
+from buildtally.functions.builds import parameter_list
 from buildtally.schemas import ACTIONS, INPUT_TABLES
 from buildtally.sources.json_objects import parse_objects
 
@@ -67,3 +68,11 @@ def usable_details(decoded: DataFrame) -> DataFrame:
     """The decoded answers that are ok, in the shape of the `build_details` table."""
     fetches = decoded.where(USABLE).withColumnRenamed("response_id", "fetch_id")
     return fetches.selectExpr(*INPUT_TABLES["build_details"])
+
+
+def detail_overview(decoded: DataFrame) -> DataFrame:
+    """Decoded answers with counts in place of their actions. Nothing is counted for an answer that is not ok."""
+    fields = ("response_id", "job", "number", "status", "result", "duration_ms", "timestamp_ms", "built_on")
+    lists = {"action_count": "actions", "parameter_count": parameter_list(None)}
+    counts = (f"IF({USABLE}, coalesce(array_size({items}), 0), NULL) AS {name}" for name, items in lists.items())
+    return decoded.selectExpr(*fields, *counts)

@@ -19,6 +19,7 @@ from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.sinks.report_store import ReportStore
 from buildtally.sources.answers import USABLE, decode_details, usable_details, usable_listings
+from buildtally.streaming.copies import thin_copies
 from buildtally.streaming.live_job import LiveJob
 from buildtally.workspace import checkpoint, together
 
@@ -120,7 +121,7 @@ class LiveBuildStatus(LiveJob):
     def transform(self, details: DataFrame) -> DataFrame:
         finished_id = f"IF({FINISHED}, fetch_id, NULL)"
         return summarize(
-            details.drop("actions", "built_on", "timestamp_ms").dropDuplicates(["fetch_id"]),
+            thin_copies(details.drop("actions", "built_on", "timestamp_ms")).dropDuplicates(["fetch_id"]),
             BY_BUILD,
             state=f"IF(bool_or({FINISHED}), 'finished', 'running')",
             result=f"min_by(result, {finished_id})",

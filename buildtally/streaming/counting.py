@@ -8,6 +8,7 @@ from buildtally.operators.frames import derive, summarize
 from buildtally.operators.stats import COUNT_OUTCOMES
 from buildtally.schemas import JOB_STATS, subset
 from buildtally.sinks.keyed_table import KeyedTable
+from buildtally.streaming.copies import thin_copies
 from buildtally.streaming.live_job import LiveJob
 
 DEFAULT_LATENESS_HOURS = 72
@@ -27,9 +28,9 @@ class LiveHourlyCounts(LiveJob):
         self.table = KeyedTable(spark, f"{path}/counts", subset(JOB_STATS, *keys, *COUNT_OUTCOMES), keys)
 
     def transform(self, records: DataFrame) -> DataFrame:
+        rows = thin_copies(records.where(KNOWN_RESULT).selectExpr("job", "number", "result", "start_time"))
         # Watermarks need an instant, so the wall clock is read as if it were UTC.
-        started = f"timestamp_seconds({to_seconds('start_time')}) AS started"
-        rows = records.where(KNOWN_RESULT).selectExpr("job", "number", "result", "start_time", started)
+        rows = derive(rows, started=f"timestamp_seconds({to_seconds('start_time')})")
         distinct = rows.withWatermark("started", f"{self._lateness_hours:d} hours").dropDuplicates()
         counts = summarize(distinct, ["job", "window(started, '1 hour')"], **COUNT_OUTCOMES)
         return derive(counts, bucket=from_seconds("unix_seconds(window.start)"))

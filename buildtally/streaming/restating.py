@@ -14,8 +14,8 @@ from buildtally.functions.clock import DAY, HOUR, day_of, plus_seconds
 from buildtally.operators.agents import agent_alerts
 from buildtally.operators.frames import derive, summarize
 from buildtally.operators.history import BY_BUILD
-from buildtally.operators.reliability import build_tails, merge_tails
 from buildtally.operators.stats import bucket_stats
+from buildtally.operators.streaks import build_tails, merge_tails
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD, METRICS, subset
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.streaming.live_job import LiveJob

@@ -9,7 +9,7 @@ import pytest
 from buildtally.models.anomalies import report_anomalies
 from buildtally.models.failure_causes import CAUSES, failure_causes
 from buildtally.models.load_forecast import forecast_load
-from buildtally.models.track_record import track_record, with_records
+from buildtally.models.track_record import track_record, with_record
 from buildtally.plans import predictions
 from buildtally.plans.defaults import AS_OF, FORECAST_START, TRAINING_END
 from buildtally.sinks.batches import current_table
@@ -61,7 +61,7 @@ def test_a_track_record_holds_only_builds_that_ended_before_the_start(spark):
             record(16, start="2025-10-02 10:00", seconds=0),
         ],
     )
-    known = with_records(builds, track_record(builds, "job", "number", ever=None, lately=7200))
+    known = with_record(builds, track_record(builds, "job", "number", ever=None, lately=7200))
     assert rows(known, "number", "ever_sum", "lately_sum") == [(1, 0, 0), (2, 1, 0), (4, 1, 0), (8, 3, 2), (16, 3, 2)]
 
 

@@ -1,7 +1,7 @@
 """Decoding raw text. The damaged bodies and lines here are made up for the tests."""
 
 from buildtally.operators.history import latest_records
-from buildtally.sources.answers import decode_details, decode_listings
+from buildtally.sources.answers import decode_details, decode_listings, detail_overview
 from buildtally.sources.history_lines import decode_lines, valid_records
 from buildtally.sources.tables import read_earlier_history, read_history_lines
 from tests.odd_tables import BAD_FIELDS, DAMAGE
@@ -26,6 +26,13 @@ def test_a_damaged_answer_gives_none_of_its_readable_pieces(spark):
     ]
 
 
+def test_actions_are_counted_only_in_answers_that_are_ok(spark):
+    bodies = ["{", "{}", '{"actions":[null,{},{"parameters":[{},null]},{"parameters":[{}]}]}']
+    answers = frame(spark, "detail_responses", [response(fetch(n), body=body) for n, body in enumerate(bodies)])
+    overview = rows(detail_overview(decode_details(answers)), "number", "action_count", "parameter_count")
+    assert overview == [(0, None, None), (1, 0, 0), (2, 4, 3)]
+
+
 def test_parameter_values_of_any_type_become_text(spark):
     body = '{"duration":"soon","actions":[{"parameters":[{"value":12},{"value":true},{"value":"\\u0153"},{}]}]}'
     (answer,) = decode_details(frame(spark, "detail_responses", [response(fetch(1), body=body)])).collect()

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from buildtally.plans.streams import STREAM_BUILD_STATUS_SQL, stream_counts_lateness_limit
 from buildtally.streaming import collection
 from buildtally.streaming.collection import LiveBuildStatus, LiveIngest, LiveListedDetails, LiveRefresh
+from buildtally.streaming.copies import thin_copies
 from buildtally.streaming.counting import LiveHourlyCounts
 from buildtally.streaming.landing import landed, replay
 from buildtally.streaming.restating import LiveAgentAlerts, LiveBrokenJobs, LiveStats
@@ -80,6 +81,11 @@ def test_a_finished_build_never_goes_back_to_running(spark, tmp_path):
     assert rows(feeder.deliver([running_again, first]), *shown) == [("finished", "FAILURE", 4)]
 
 
+def test_copies_are_thinned_before_any_shuffle(spark):
+    fetches = spark.range(30_000, numPartitions=3).selectExpr("id % 2 AS fetch_id", "string(NULL) AS result")
+    assert rows(thin_copies(fetches)) == [(0, None)] * 3 + [(1, None)] * 3
+
+
 def test_a_build_is_released_once_whichever_side_arrives_first(spark, tmp_path):
     feeder = Feeder(LiveListedDetails(spark, str(tmp_path)), "job_listings", "build_details")
     early, late, detail = listing([1, 3]), listing([1, 2, 3]), fetch(1)
