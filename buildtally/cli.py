@@ -4,15 +4,20 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from buildtally.errors import BuildtallyError
+from buildtally.jobs.archive import import_history_files
 from buildtally.jobs.refresh import refresh
+from buildtally.operators.frames import summarize, totals
 from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS
 from buildtally.plans.catalog import QUERIES, Query
 from buildtally.session import open_session
+from buildtally.sinks.batches import current_table
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.report_store import ReportStore, series_order
+from buildtally.sources.tables import read_history_lines
 from buildtally.streaming.collection import LiveRefresh
 from buildtally.streaming.landing import landed
 from buildtally.streaming.live_job import REFRESH_INTERVAL
@@ -39,7 +44,7 @@ def _refresh(args: argparse.Namespace) -> None:
     """Collect new builds and replace the reports of all configured jobs."""
     rules = _rules(args)
     outcomes = refresh(open_session(), args.input_dir, args.output_dir, args.as_of or rules.now(), rules)
-    outcomes.groupBy("status").agg({"job": "count", "added": "sum"}).orderBy("status").show()
+    summarize(outcomes, ["status"], jobs="count(*)", builds_added="sum(added)").orderBy("status").show()
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -53,11 +58,24 @@ def _watch(args: argparse.Namespace) -> None:
 def _report(args: argparse.Namespace) -> None:
     """Print one job's published report."""
     store = ReportStore(open_session(), f"{args.output_dir}/reports")
-    for name, table in store.read("header", "summary", "job_stats", "agent_stats", job=args.job).items():
+    tables = store.read("header", "summary", "job_stats", "agent_stats", job=args.job)
+    if tables["header"].isEmpty():
+        raise BuildtallyError(f"{args.output_dir} has no report of the job {args.job!r}")
+    for name, table in tables.items():
         print(name)
         table.orderBy("job", *series_order(name)).drop("job").show(args.rows, truncate=False)
 
 
+def _import(args: argparse.Namespace) -> None:
+    """Add the builds in a folder of <job>.json files to a history."""
+    spark = open_session()
+    history, audit_dir = HistoryTable(spark, f"{args.output_dir}/history"), f"{args.output_dir}/import_audit"
+    import_history_files(history, read_history_lines(spark, args.files_dir), audit_dir)
+    summarize(current_table(spark, audit_dir, "counts"), [], **totals("stored", "added")).show()
+    if invalid := current_table(spark, audit_dir, "invalid_lines").count():
+        log.warning("%d invalid lines were set aside in %s", invalid, audit_dir)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Merge the batches that frequent runs have left in a history and its reports."""
     spark = open_session()
@@ -86,6 +104,13 @@ def _rules(args: argparse.Namespace) -> RecordRules:
     )
 
 
+def _time_zone(name: str) -> str:
+    try:
+        return ZoneInfo(name).key
+    except ZoneInfoNotFoundError:
+        raise argparse.ArgumentTypeError(f"unknown time zone {name!r}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buildtally", description=__doc__)
     parser.add_argument("--quiet", action="store_true", help="log only errors")
@@ -110,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_rules(watch)
 
     command(_report, "output_dir", "job")
+    command(_import, "files_dir", "output_dir")
     command(_compact, "output_dir")
 
     names = command(_query).add_subparsers(required=True, dest="name", metavar="NAME")
@@ -120,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_rules(parser: argparse.ArgumentParser) -> None:
     rules = parser.add_argument_group("how builds are read")
-    rules.add_argument("--time-zone", default=GATED_BUILDS.time_zone, help="the clock of stored times (%(default)s)")
+    rules.add_argument("--time-zone", type=_time_zone, default="UTC", help="the clock of stored times (%(default)s)")
     rules.add_argument("--url-prefix", default=GATED_BUILDS.url_prefix, help="the start of review links (%(default)s)")
     rules.add_argument("--all-triggers", action="store_true", help="keep manual builds and search all actions")
     rules.add_argument("--carry-project", action="store_true", help="fill a missing project from the preceding build")

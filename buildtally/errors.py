@@ -5,6 +5,10 @@ class BuildtallyError(Exception):
     """Base of every error raised by this library."""
 
 
+class MissingTableError(BuildtallyError):
+    """A table that is needed has not been delivered or written."""
+
+
 class UnknownResultError(BuildtallyError):
     """In strict mode, a build's result is none of SUCCESS, FAILURE and ABORTED."""
 

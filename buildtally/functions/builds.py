@@ -1,4 +1,4 @@
-"""Conditions on builds and fetches, and access to a build's parameters."""
+"""Conditions on builds, fetches and job settings, and access to a build's parameters."""
 
 from buildtally.functions.literals import text
 
@@ -16,6 +16,9 @@ HAS_CHANGE = "change_id <> ''"
 HAS_QUEUE = "queue <> ''"
 HAS_AGENT = "agent IS NOT NULL"
 
+HAS_SERVER = "coalesce(server_url, '') <> ''"
+RUNNABLE = f"(job <> '' AND {HAS_SERVER})"
+
 FINISHED = "(result IS NOT NULL AND duration_ms IS NOT NULL AND duration_ms <> 0)"
 
 # Epoch milliseconds of the years 1 to 9999, the times that a stored record can hold.

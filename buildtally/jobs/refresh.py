@@ -16,7 +16,7 @@ from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.layout import save
 from buildtally.sinks.report_store import ReportStore
 from buildtally.sources.answers import usable_listings
-from buildtally.sources.tables import read_earlier_history, read_table
+from buildtally.sources.tables import read_details, read_earlier_history, read_table
 from buildtally.workspace import checkpoint
 
 
@@ -40,7 +40,7 @@ def refresh(
     jobs = options.join(listings.selectExpr("job", "true AS listed").distinct(), "job", "left")
 
     with history.folder.exclusive():
-        added = collect(history, listings, read_table(spark, input_dir, "build_details"), rules)
+        added = collect(history, listings, read_details(spark, input_dir), rules)
         histogram = report_histogram(history.builds(), period, jobs.where("listed").selectExpr("job", "range_hours"))
         outcomes = checkpoint(_job_outcomes(jobs, histogram, added, period))
         reported = outcomes.where("status = 'reported'").selectExpr("job", "range_hours")

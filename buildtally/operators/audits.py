@@ -108,7 +108,7 @@ def ingest_lag(details: DataFrame, refresh_ms: int = REFRESH_MS) -> DataFrame:
     )
 
 
-def overdue_builds(details: DataFrame, history: DataFrame) -> DataFrame:
+def overdue_builds(history: DataFrame, details: DataFrame) -> DataFrame:
     """Builds last seen still running after longer than nine in ten of their job's successes take."""
     running_sec = floor_div(f"{to_millis('fetched_at')} - timestamp_ms", 1000)
     seen = summarize(

@@ -5,14 +5,25 @@
 
 from pyspark.sql import DataFrame
 
-from buildtally.functions.builds import FINISHED, HAS_QUEUE, TIMED
+from buildtally.functions.builds import FINISHED, HAS_QUEUE, RUNNABLE, TIMED
 from buildtally.functions.clock import day_of
 from buildtally.operators.frames import derive, first_rows, summarize
-from buildtally.operators.history import BY_BUILD, build_keys, join_builds, one_per_build
+from buildtally.operators.history import BY_BUILD, build_keys, join_builds, new_builds, one_per_build
 from buildtally.operators.joins import salted_join
-from buildtally.operators.records import GATED_BUILDS, RecordRules, build_params, build_records, storable_fetches
+from buildtally.operators.records import (
+    GATED_BUILDS,
+    RecordRules,
+    build_params,
+    build_records,
+    finished_builds,
+    storable_fetches,
+)
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
 
+# The build server's JSON endpoint under a job or a build, and the query that lists all of a job's builds.
+_API = "/api/json"
+_ALL_BUILDS = "?tree=allBuilds[number]"
+
 
 def listing_entries(listings: DataFrame) -> DataFrame:
     """One row per listing and distinct number in either array, and whether it is `in_full_listing`."""
@@ -38,9 +49,8 @@ def announced_builds(listings: DataFrame) -> DataFrame:
 
 def listed_builds(listings: DataFrame, history: DataFrame) -> DataFrame:
     """The builds to consider: the latest ones of a job that has a history, all of a job that has none."""
-    known_jobs = history.selectExpr("job", "true AS known").distinct()
     numbers = "IF(known, coalesce(latest_numbers, all_numbers), coalesce(all_numbers, latest_numbers))"
-    flagged = salted_join(listings, known_jobs, ["job"], "listing_id", "left")
+    flagged = salted_join(listings, _known_jobs(history), ["job"], "listing_id", "left")
     return build_keys(flagged.selectExpr("job", f"explode({numbers}) AS number")).selectExpr(*BUILD_KEY)
 
 
@@ -68,6 +78,22 @@ def records_by_run_day(listings: DataFrame, details: DataFrame, rules: RecordRul
     return one_per_build(due, "run_day, fetch_id").selectExpr(*BUILD_RECORD, "run_day")
 
 
+def poll_requests(settings: DataFrame, listings: DataFrame, details: DataFrame, history: DataFrame) -> DataFrame:
+    """The `url`s that a poller should fetch next for the runnable jobs.
+
+    One per job, with a null `number`, asks for its listing, in full if nothing is stored yet. The others
+    ask about each listed build that is neither stored nor seen finished.
+    """
+    job_url = "trim(TRAILING '/' FROM server_url) || '/job/' || replace(url_encode(job), '+', '%20') AS job_url"
+    jobs = settings.where(RUNNABLE).selectExpr("job", job_url)
+    listing_url = f"job_url || '{_API}' || IF(known, '', '{_ALL_BUILDS}') AS url"
+    polls = jobs.join(_known_jobs(history), "job", "left").selectExpr("job", "bigint(NULL) AS number", listing_url)
+
+    settled = history.selectExpr(*BUILD_KEY).union(finished_builds(details).selectExpr(*BUILD_KEY))
+    pending = salted_join(new_builds(listed_builds(listings, history), settled), jobs, ["job"], "number")
+    return polls.union(pending.selectExpr("job", "number", f"job_url || '/' || number || '{_API}'"))
+
+
 def ingest_decisions(
     listings: DataFrame, details: DataFrame, history: DataFrame, rules: RecordRules = GATED_BUILDS
 ) -> DataFrame:
@@ -91,3 +117,7 @@ def ingest_decisions(
         ELSE 'new' END"""
     evidence = join_builds(join_builds(listed_builds(listings, history), stored, "left"), fetched, "left")
     return evidence.selectExpr(*BUILD_KEY, f"{decision} AS decision", "coalesce(fetches, 0) AS fetches")
+
+
+def _known_jobs(history: DataFrame) -> DataFrame:
+    return history.selectExpr("job", "true AS known").distinct()

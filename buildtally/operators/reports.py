@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from buildtally.functions.builds import HAS_SERVER, RUNNABLE
 from buildtally.functions.clock import display_time
 from buildtally.functions.literals import moment
 from buildtally.operators.frames import first_rows
@@ -21,12 +22,11 @@ CHART_SERIES = {
 
 def job_options(settings: DataFrame) -> DataFrame:
     """Each job's `range_hours` with the default filled in, whether it `has_server`, and whether it is `runnable`."""
-    has_server = "coalesce(server_url, '') <> ''"
     return settings.selectExpr(
         "job",
         f"coalesce(range_hours, {DEFAULT_RANGE_HOURS}) AS range_hours",
-        f"{has_server} AS has_server",
-        f"job <> '' AND {has_server} AS runnable",
+        f"{HAS_SERVER} AS has_server",
+        f"{RUNNABLE} AS runnable",
     )
 
 

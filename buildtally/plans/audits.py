@@ -9,7 +9,7 @@ from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
 from buildtally.sources.answers import decode_listings
-from buildtally.sources.tables import read_builds, read_listings, read_table
+from buildtally.sources.tables import read_builds, read_details, read_listings, read_table
 
 
 def agent_roster(
@@ -29,7 +29,7 @@ FROM builds WHERE agent IS NOT NULL GROUP BY job, agent
 
 def parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parameters each job's builds carry and in which action, to find builds that the collector's rules miss."""
-    return audits.parameter_profile(read_table(spark, data_dir, "build_details"))
+    return audits.parameter_profile(read_details(spark, data_dir))
 
 
 PARAMETER_PROFILE_SQL = """
@@ -87,7 +87,7 @@ LEFT JOIN newest USING (job) LEFT JOIN kept USING (job)
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their end builds are first seen finished, against the five-minute refresh."""
-    return audits.ingest_lag(read_table(spark, data_dir, "build_details"))
+    return audits.ingest_lag(read_details(spark, data_dir))
 
 
 INGEST_LAG_SQL = f"""
@@ -104,8 +104,7 @@ GROUP BY ALL
 
 def overdue_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds last seen still running after longer than their job's 90th-percentile duration."""
-    details, history = (read_table(spark, data_dir, name) for name in ("build_details", "build_history"))
-    return audits.overdue_builds(details, history)
+    return audits.overdue_builds(read_table(spark, data_dir, "build_history"), read_details(spark, data_dir))
 
 
 OVERDUE_BUILDS_SQL = f"""
@@ -125,8 +124,7 @@ SELECT * FROM unfinished JOIN usual USING (job) WHERE running_sec > p90_sec
 
 def record_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored records that the server now reports differently, since a stored build is never refreshed."""
-    history, details = (read_table(spark, data_dir, name) for name in ("build_history", "build_details"))
-    return audits.record_drift(history, details)
+    return audits.record_drift(read_table(spark, data_dir, "build_history"), read_details(spark, data_dir))
 
 
 RECORD_DRIFT_SQL = f"""

@@ -17,7 +17,7 @@ from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sources.answers import USABLE, decode_details, detail_overview, usable_details
-from buildtally.sources.tables import read_earlier_history, read_history_lines, read_listings, read_table
+from buildtally.sources.tables import read_details, read_earlier_history, read_history_lines, read_listings, read_table
 from buildtally.workspace import fresh_folder
 
 
@@ -64,7 +64,7 @@ FROM outcomes
 def ingest_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the listed, finished builds that the history lacks, and return their records."""
     history = HistoryTable(spark, _history_path(spark, output_dir), read_earlier_history(spark, data_dir))
-    return collect(history, read_listings(spark, data_dir), read_table(spark, data_dir, "build_details"))
+    return collect(history, read_listings(spark, data_dir), read_details(spark, data_dir))
 
 
 INGEST_INCREMENTAL_SQL = f"WITH {sql.COLLECTION} SELECT * FROM collected"
@@ -73,7 +73,7 @@ INGEST_INCREMENTAL_SQL = f"WITH {sql.COLLECTION} SELECT * FROM collected"
 def ingest_first_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill a history from nothing, and return what it holds."""
     history = HistoryTable(spark, _history_path(spark, output_dir))
-    collect(history, read_listings(spark, data_dir), read_table(spark, data_dir, "build_details"))
+    collect(history, read_listings(spark, data_dir), read_details(spark, data_dir))
     return history.builds()
 
 
@@ -106,7 +106,7 @@ def ingest_resume(
 ) -> DataFrame:
     """Collect in one run per day, going on after any stop, and return the audit of added and stored builds."""
     history = HistoryTable(spark, _history_path(spark, output_dir), read_earlier_history(spark, data_dir))
-    details = read_table(spark, data_dir, "build_details")
+    details = read_details(spark, data_dir)
     return collect_day_by_day(history, read_listings(spark, data_dir), details, until)
 
 
@@ -128,7 +128,7 @@ def ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each listed build is or is not collected."""
     return listings.ingest_decisions(
         read_listings(spark, data_dir),
-        read_table(spark, data_dir, "build_details"),
+        read_details(spark, data_dir),
         read_earlier_history(spark, data_dir),
     )
 
@@ -149,6 +149,33 @@ GROUP BY job, number
 """
 
 
+def poll_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that a poller should fetch next: each job's listing, and listed builds not yet seen finished."""
+    return listings.poll_requests(
+        read_table(spark, data_dir, "job_settings"),
+        read_listings(spark, data_dir),
+        read_details(spark, data_dir),
+        read_earlier_history(spark, data_dir),
+    )
+
+
+POLL_REQUESTS_SQL = f"""
+WITH {sql.COLLECTION},
+jobs AS (
+    SELECT job, rtrim(server_url, '/') || '/job/' || replace(replace(url_encode(job), '%2A', '*'), '~', '%7E') AS url
+    FROM job_settings WHERE job <> '' AND server_url <> ''
+)
+SELECT job, NULL::BIGINT AS number,
+    url || '/api/json' || CASE WHEN job IN (SELECT job FROM build_history) THEN '' ELSE '?tree=allBuilds[number]' END
+        AS url
+FROM jobs
+UNION ALL
+SELECT job, number, url || '/' || number || '/api/json'
+FROM listed JOIN jobs USING (job) ANTI JOIN build_history USING (job, number)
+ANTI JOIN (SELECT * FROM fetches WHERE finished) USING (job, number)
+"""
+
+
 def listing_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The build numbers that each job has announced. Unusable listings are set aside with the reason."""
     stored = store_listings(read_table(spark, data_dir, "job_listings"), output_dir or fresh_folder(spark, "listings"))
@@ -181,7 +208,7 @@ FROM answers
 
 def build_records_all_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build records for any kind of job: manual builds are kept, and parameters may sit in any action."""
-    return records.build_records(read_table(spark, data_dir, "build_details"), records.ALL_TRIGGERS)
+    return records.build_records(read_details(spark, data_dir), records.ALL_TRIGGERS)
 
 
 BUILD_RECORDS_ALL_TRIGGERS_SQL = f"""
@@ -193,7 +220,7 @@ QUALIFY row_number() OVER (PARTITION BY job, number ORDER BY fetch_id) = 1
 
 def carry_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queued build's project, a missing one filled from the job's preceding finished build."""
-    carried = records.carry_project(read_table(spark, data_dir, "build_details"))
+    carried = records.carry_project(read_details(spark, data_dir))
     return records.queued_builds(carried).selectExpr("job", "number", "project", "from_number")
 
 
@@ -211,7 +238,7 @@ WHERE b.queue <> ''
 
 def build_times_local(spark: SparkSession, data_dir: str, time_zone: str = "Europe/Dublin") -> DataFrame:
     """Each finished build's times and start hour on a collector's local wall clock."""
-    fetches = one_per_build(records.timed_builds(read_table(spark, data_dir, "build_details")), "fetch_id")
+    fetches = one_per_build(records.timed_builds(read_details(spark, data_dir)), "fetch_id")
     timed = time_buckets(records.build_times(fetches, time_zone), HOUR)
     return timed.selectExpr("job", "number", "start_time", "end_time", "duration_sec", "bucket")
 

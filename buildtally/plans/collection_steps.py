@@ -6,7 +6,7 @@ from buildtally.operators import history, listings, records
 from buildtally.plans import shared_sql as sql
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sources import history_lines
-from buildtally.sources.tables import read_earlier_history, read_history_lines, read_listings, read_table
+from buildtally.sources.tables import read_builds, read_details, read_earlier_history, read_history_lines, read_listings
 from buildtally.workspace import fresh_folder
 
 _FETCH = ("fetch_id", "job", "number")
@@ -32,7 +32,7 @@ PARSE_TIMES_SQL = f"WITH {sql.LINES} SELECT line_id, job, start_time, end_time F
 
 def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stored record of each build."""
-    return history.latest_records(read_earlier_history(spark, data_dir))
+    return read_builds(spark, data_dir)
 
 
 LATEST_RECORDS_SQL = f"WITH {sql.BUILDS} SELECT * FROM builds"
@@ -56,7 +56,7 @@ NEW_BUILDS_SQL = f"WITH {sql.COLLECTION} SELECT * FROM listed ANTI JOIN build_hi
 
 def listed_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the server last said about each listed build."""
-    latest = history.latest_records(_details(spark, data_dir), "fetch_id")
+    latest = history.latest_records(read_details(spark, data_dir), "fetch_id")
     return listings.listed_details(listed_builds(spark, data_dir), latest).selectExpr(*_FETCH_FIELDS)
 
 
@@ -69,7 +69,7 @@ QUALIFY row_number() OVER (PARTITION BY job, number ORDER BY fetch_id DESC) = 1
 
 def finished_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that show a finished build."""
-    return records.finished_builds(_details(spark, data_dir)).selectExpr(*_FETCH_FIELDS)
+    return records.finished_builds(read_details(spark, data_dir)).selectExpr(*_FETCH_FIELDS)
 
 
 FINISHED_BUILDS_SQL = "SELECT * EXCLUDE (actions) FROM build_details WHERE result IS NOT NULL AND duration_ms <> 0"
@@ -77,7 +77,7 @@ FINISHED_BUILDS_SQL = "SELECT * EXCLUDE (actions) FROM build_details WHERE resul
 
 def build_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project, branch, change and queue that each fetch names."""
-    return records.build_params(_details(spark, data_dir)).selectExpr(*_FETCH, *records.GATE_PARAMETERS)
+    return records.build_params(read_details(spark, data_dir)).selectExpr(*_FETCH, *records.GATE_PARAMETERS)
 
 
 BUILD_PARAMS_SQL = f"WITH {sql.fetches()} SELECT fetch_id, job, number, project, branch, change_id, queue FROM fetches"
@@ -101,7 +101,7 @@ CHANGE_URLS_SQL = f"WITH {sql.fetches()} SELECT fetch_id, job, number, change_id
 
 def build_times(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """The start, end and duration that each finished fetch gives."""
-    timed = records.build_times(records.timed_builds(_details(spark, data_dir)), time_zone)
+    timed = records.build_times(records.timed_builds(read_details(spark, data_dir)), time_zone)
     return timed.selectExpr(*_FETCH, "start_time", "end_time", "duration_sec")
 
 
@@ -112,7 +112,7 @@ WITH {sql.fetches()} SELECT fetch_id, job, number, start_time, end_time, duratio
 
 def build_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every finished, queued build, whether or not it is listed or stored."""
-    return records.build_records(_details(spark, data_dir))
+    return records.build_records(read_details(spark, data_dir))
 
 
 BUILD_RECORDS_SQL = f"WITH {sql.fetches()} SELECT * FROM records"
@@ -142,7 +142,7 @@ UNION ALL SELECT {sql.RECORD_COLUMNS} FROM filed ANTI JOIN builds USING (job, nu
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many builds each job has stored, and how many a collection would add."""
     stored = read_earlier_history(spark, data_dir)
-    listed = listings.listed_records(read_listings(spark, data_dir), _details(spark, data_dir), stored)
+    listed = listings.listed_records(read_listings(spark, data_dir), read_details(spark, data_dir), stored)
     return history.ingest_counts(stored, history.new_builds(listed, stored))
 
 
@@ -151,7 +151,3 @@ WITH {sql.BUILDS}, {sql.COLLECTION}
 SELECT job, count(*) FILTER (NOT is_new) AS stored, count(*) FILTER (is_new) AS added
 FROM (SELECT job, false AS is_new FROM builds UNION ALL SELECT job, true FROM collected) GROUP BY job
 """
-
-
-def _details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "build_details")

@@ -15,7 +15,7 @@ from buildtally.plans.defaults import AS_OF
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.layout import save_by_job
-from buildtally.sources.tables import read_builds, read_earlier_history, read_listings, read_table
+from buildtally.sources.tables import read_builds, read_details, read_earlier_history, read_listings, read_table
 from buildtally.workspace import fresh_folder
 
 
@@ -100,7 +100,7 @@ def stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     history = HistoryTable(spark, f"{output_dir}/history", read_earlier_history(spark, data_dir))
     stats = DailyStats(spark, f"{output_dir}/daily_stats")
     stats.catch_up(history)
-    collect(history, read_listings(spark, data_dir), read_table(spark, data_dir, "build_details"))
+    collect(history, read_listings(spark, data_dir), read_details(spark, data_dir))
     return stats.catch_up(history)
 
 

@@ -16,7 +16,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.errors import BuildtallyError
+from buildtally.errors import MissingTableError
 from buildtally.operators.frames import empty_frame
 from buildtally.schemas import Schema, ddl
 from buildtally.sinks.folders import Folder
@@ -120,5 +120,5 @@ def current_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     folder = BatchFolder(spark, path)
     versions = folder.visible()
     if not versions:
-        raise BuildtallyError(f"no run has been completed in {path}")
+        raise MissingTableError(f"no run has been completed in {path}")
     return spark.read.parquet(folder.location(table, versions[-1]))

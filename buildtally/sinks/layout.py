@@ -33,6 +33,7 @@ def cluster_by_job(frame: DataFrame) -> DataFrame:
     """Bring each job's rows together, in partitions of even size. A long history is split by build number."""
     if "number" not in frame.columns:
         return frame.hint("rebalance", "job")
+    # A null adds nothing to a hash, so short histories still reach their tasks shard by shard.
     parts = frame.selectExpr("*", f"nullif(number div {_BUILDS_KEPT_TOGETHER}, 0) AS _part")
     return parts.hint("rebalance", "job", "_part").drop("_part")
 

@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 
 # A holder gives its lease up for lost a little before others may take it, as file times can be coarse.
 _TRUSTED_SHARE = 0.9
+_LONGEST_PAUSE_SEC = 10
 
 
 class Lease:
@@ -37,10 +38,13 @@ class Lease:
 
     def __enter__(self) -> "Lease":
         give_up_at = time.monotonic() + self._patience
+        pause = 0.5
         while not self._acquire():
             if time.monotonic() >= give_up_at:
                 raise FolderBusyError(f"another run holds the lease in {self._folder.path}")
-            time.sleep(random.uniform(0.1, 1.0))
+            log.info("waiting for the lease in %s", self._folder.path)
+            time.sleep(random.uniform(0, pause))
+            pause = min(2 * pause, _LONGEST_PAUSE_SEC)
         self._renewer.start()
         return self
 

@@ -1,14 +1,13 @@
 """The input folder: one `<name>.parquet` file or folder per table."""
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from buildtally.errors import MissingTableError
 from buildtally.operators.frames import empty_frame
 from buildtally.operators.history import latest_records
 from buildtally.schemas import INPUT_TABLES, ddl
-from buildtally.sources.answers import usable_listings
+from buildtally.sources.answers import decode_details, usable_details, usable_listings
 
 _JSON_TABLES = ("history_lines", "job_listings", "detail_responses")
 _ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
@@ -20,7 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     JSON compresses so well that a file too small to be split can still take long to parse. Such a table
     is spread over all cores; one with enough splits of its own is left alone.
     """
-    table = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    try:
+        table = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingTableError(f"{data_dir} has no table {name}") from error
+        raise
     if name in _JSON_TABLES and table.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
         return table.repartition(cores)
     return table
@@ -36,16 +40,28 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_listings(read_table(spark, data_dir, "job_listings"))
 
 
+def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `build_details` table or, in a folder without one, the usable `detail_responses` decoded."""
+    try:
+        return read_table(spark, data_dir, "build_details")
+    except MissingTableError:
+        return usable_details(decode_details(read_table(spark, data_dir, "detail_responses")))
+
+
 def read_earlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that a collector starts from. A new installation has none, which reads as empty."""
-    table = _if_present(lambda: read_table(spark, data_dir, "build_history"))
-    return empty_frame(spark, INPUT_TABLES["build_history"]) if table is None else table
+    try:
+        return read_table(spark, data_dir, "build_history")
+    except MissingTableError:
+        return empty_frame(spark, INPUT_TABLES["build_history"])
 
 
 def read_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `history_lines` table or, in a folder without one, the `<job>.json` files themselves."""
-    table = _if_present(lambda: read_table(spark, data_dir, "history_lines"))
-    return read_history_files(spark, data_dir) if table is None else table
+    try:
+        return read_table(spark, data_dir, "history_lines")
+    except MissingTableError:
+        return read_history_files(spark, data_dir)
 
 
 def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +75,3 @@ def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "value AS line",
     )
-
-
-def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
-    try:
-        return read()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise

@@ -1,6 +1,9 @@
 """What all streaming jobs share: a folder, a checkpoint and two ways to be triggered."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +12,8 @@ from buildtally.workspace import SHUFFLE_PARTITIONS
 
 REFRESH_INTERVAL = "5 minutes"
 
+_changing_settings = threading.Lock()
+
 
 class LiveJob(ABC):
     """A stream that maintains tables under `path`.
@@ -42,14 +47,21 @@ class LiveJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
-        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        # A stream takes its own copy of the settings as it starts.
-        self.spark.conf.set(SHUFFLE_PARTITIONS, partitions or configured)
-        try:
+        with _shuffle_partitions(self.spark, partitions):
             return writer.start(checkpointLocation=f"{self.path}/_stream")
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
     def run_once(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all that has landed since the last run, and return."""
         self.start(*streams, every=None, partitions=partitions).awaitTermination()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream takes its own copy of the session's settings as it starts, so a brief change is enough."""
+    with _changing_settings:
+        configured = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions or configured)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)

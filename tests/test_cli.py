@@ -5,7 +5,7 @@ import pytest
 from buildtally.cli import main
 from buildtally.plans.catalog import QUERIES
 from buildtally.sinks.history_table import HistoryTable
-from tests.support import at, fetch, land, listing, record, response, rows, write_tables
+from tests.support import at, fetch, land, line_text, listing, record, response, rows, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -25,6 +25,28 @@ def test_refresh_then_print_a_report(spark, tmp_path, capsys):
     assert rows(HistoryTable(spark, f"{out}/history").builds(), "start_time") == [(at("2025-10-29 19:00"),)]
 
 
+def test_imported_files_are_continued_from_raw_answers(spark, tmp_path):
+    (tmp_path / "job.json").write_text(line_text(record(1, "FAILURE")) + "\n")
+    tables, out = tmp_path / "in", str(tmp_path / "out")
+    land(tables / "job_settings.parquet", "job_settings", [{"job": "job", "server_url": "https://ci.example.net"}])
+    land(tables / "job_listings.parquet", "job_listings", [listing([1, 2])])
+    land(tables / "detail_responses.parquet", "detail_responses", [response(fetch(1)), response(fetch(2))])
+    assert main(["import", str(tmp_path), out]) == 0
+    assert main(["refresh", str(tables), out]) == 0
+    assert rows(HistoryTable(spark, f"{out}/history").records(), "number", "result", "origin") == [
+        (1, "FAILURE", "imported"),
+        (2, "SUCCESS", "collected"),
+    ]
+
+
+def test_mistakes_end_with_a_message(tmp_path, caplog):
+    assert main(["query", "flaky_jobs", str(tmp_path)]) == 1
+    assert main(["report", str(tmp_path), "lint"]) == 1
+    assert "no table build_history" in caplog.text and "no report of the job 'lint'" in caplog.text
+    with pytest.raises(SystemExit):
+        main(["refresh", "in", "out", "--time-zone", "Nowhere/Special"])
+
+
 def test_watch_processes_what_has_landed(spark, tmp_path):
     land(tmp_path / "landing", "detail_responses", [response(fetch(1))])
     assert main(["watch", f"{tmp_path}/landing", f"{tmp_path}/out", "--once"]) == 0
