@@ -1,7 +1,7 @@
 """Python values as SQL literals."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 _NEEDS_NO_ESCAPING = re.compile(r"[\w ./:+-]*", re.ASCII)
 
@@ -13,8 +13,8 @@ def text(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
-def moment(value: datetime) -> str:
-    """A wall-clock literal, the same in every session time zone."""
-    if value.tzinfo is not None:
+def moment(value: date) -> str:
+    """A time, or the midnight that begins a date, as a literal that is the same in every session time zone."""
+    if isinstance(value, datetime) and value.tzinfo is not None:
         raise ValueError(f"expected a wall-clock time without a zone, got {value}")
-    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    return f"TIMESTAMP_NTZ '{value}'"

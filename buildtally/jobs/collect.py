@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
 from buildtally.operators.history import BY_BUILD, build_keys, new_builds
 from buildtally.operators.joins import salted_join, sieve
-from buildtally.operators.listings import listed_records, records_by_run_day
-from buildtally.operators.records import GATED_BUILDS, RecordRules
+from buildtally.operators.listings import listed_builds, listed_details, listed_records, records_by_run_day
+from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import RECORDS, HistoryTable
@@ -48,12 +48,17 @@ def collect_into_files(
 ) -> FileCollection:
     """As `collect`, on JSON lines. A job with an invalid line is left out, since what it has stored is unknown."""
     with files.folder.exclusive():
-        stored = checkpoint(decode_lines(files.lines()).selectExpr("job", "number", "line_id", "valid"))
+        stored, records = together(
+            files.folder.spark,
+            lambda: checkpoint(decode_lines(files.lines()).selectExpr("job", "number", "line_id", "valid")),
+            lambda: checkpoint(build_records(details, rules)),
+        )
         damaged = summarize(
             stored.where("NOT valid"), ["job"], invalid_lines="count(*)", first_bad_line_id="min(line_id)"
         )
         sound = salted_join(listings, damaged, ["job"], "listing_id", "left_anti")
-        added = checkpoint(new_builds(listed_records(sound, details, stored, rules), stored))
+        listed = listed_details(listed_builds(sound, stored, covering=records), records)
+        added = checkpoint(new_builds(listed, stored))
         if not added.isEmpty():
             added = valid_records(decode_lines(files.append(added))).drop("line_id")
     return FileCollection(added, damaged)
@@ -78,6 +83,7 @@ def collect_day_by_day(
         if completed := folder.labels():
             due = derive(due, run_day=f"greatest(run_day, DATE '{max(completed.values())}')")
         due = checkpoint(cluster_by_job(due.where(f"run_day <= DATE '{until}'")))
+        # One row per calendar day.
         builds_per_day = dict(summarize(due, ["run_day"], builds="count(*)").collect())
         if builds_per_day:
             staged = _stage_days(history, due, shards_for(max(builds_per_day.values())))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from buildtally.functions.clock import DAY, day_of
 from buildtally.operators.frames import derive, summarize
+from buildtally.operators.history import builds_since
 from buildtally.operators.stats import bucket_metrics
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS
 
@@ -18,7 +19,7 @@ _DAY_NOISE = 0.05
 
 
 def report_anomalies(
-    builds: DataFrame,
+    history: DataFrame,
     as_of: datetime,
     range_hours: int = DEFAULT_RANGE_HOURS,
     learning_days: int = 42,
@@ -35,7 +36,7 @@ def report_anomalies(
     first_reported = (as_of - timedelta(hours=range_hours)).date() + timedelta(1)
     first_learned = first_reported - timedelta(learning_days)
     today = f"DATE '{as_of.date()}'"
-    covered = builds.where(f"{day_of('start_time')} BETWEEN DATE '{first_learned}' AND {today}")
+    covered = builds_since(history, first_learned).where(f"{day_of('start_time')} <= {today}")
     days = derive(_daily_series(covered, today), learned=f"day < DATE '{first_reported}'")
     series = "OVER (PARTITION BY job, metric)"
     scored = derive(
@@ -53,7 +54,10 @@ def report_anomalies(
 
 
 def _daily_series(builds: DataFrame, today: str) -> DataFrame:
-    """Every day from a job's first until today, so that a job that fell silent shows it."""
+    """Every day from a job's first until today, so that a job that fell silent shows it.
+
+    What is gathered per job is one entry for each day learned or reported.
+    """
     values = "struct(total + aborted AS builds, failure, total, success, success_duration_min_50th AS minutes)"
     jobs = summarize(
         derive(bucket_metrics(builds, ["job"], DAY), day=day_of("bucket")),

@@ -1,9 +1,9 @@
 """Who is to blame for a failure: the change, the agent, a broken job, or chance.
 
-Any one of them is enough to fail a build. Chance is the job's usual failure rate. A suspect's *hazard*
-is the share of its other builds that failed although chance alone would have let them pass. Builds
-that would accuse two suspects at once are not heard: a change is judged by other jobs or other hours,
-a job's shift by other changes, and an agent by what it did outside this job's shift.
+Any one of them is enough to fail a build. Chance is the job's usual failure rate in that queue. A
+suspect's *hazard* is the share of its other builds that failed although chance alone would have let them
+pass. Builds that would accuse two suspects at once are not heard: a change is judged by other jobs or
+other hours, a job's *shift* of a few hours by other changes, and an agent by what it did outside that shift.
 """
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ _LEFT_OUT = {"run": ["job", "shift", "subject"], "stint": ["job", "shift", "agen
 
 # A suspect is presumed to have this many innocent builds besides those seen.
 _BENEFIT_OF_DOUBT = 2
+_JOB_RATE_WEIGHT = 10
 
 
 def failure_causes(builds: DataFrame, shift_hours: int = 6) -> DataFrame:
@@ -36,14 +37,14 @@ def failure_causes(builds: DataFrame, shift_hours: int = 6) -> DataFrame:
             "number",
             "start_time",
             "agent",
+            "queue",
             "nullif(change_id, '') AS change_id",
             "IF(change_id <> '', 'change ' || change_id, 'build ' || number) AS subject",
             f"{slot_of('start_time', shift_hours * HOUR)} AS shift",
             f"{FAILED} AS failed",
         )
     )
-    usual = summarize(decided, ["job"], chance="(count_if(failed) + 0.5d) / (count(*) + 4)")
-    rated = checkpoint(salted_join(decided, usual, ["job"], "number"))
+    rated = checkpoint(salted_join(decided, _usual_rates(decided), ["job", "queue"], "number").drop("queue"))
 
     failures = rated.where("failed")
     for name, keys in _LEFT_OUT.items():
@@ -67,6 +68,14 @@ def failure_causes(builds: DataFrame, shift_hours: int = 6) -> DataFrame:
     )
 
 
+def _usual_rates(decided: DataFrame) -> DataFrame:
+    """Each job's failure rate in each queue, leaning on its rate over all queues while it has few builds there."""
+    queues = summarize(decided, ["job", "queue"], builds="count(*)", failures="count_if(failed)")
+    job_rate = "(sum(failures) OVER (PARTITION BY job) + 0.5d) / (sum(builds) OVER (PARTITION BY job) + 4)"
+    chance = f"(failures + {_JOB_RATE_WEIGHT} * {job_rate}) / (builds + {_JOB_RATE_WEIGHT})"
+    return queues.selectExpr("job", "queue", f"{chance} AS chance")
+
+
 def _evidence(rated: DataFrame, keys: list[str], name: str) -> DataFrame:
     sums = """struct(
         sum(double(failed) - chance) AS excess,

@@ -26,6 +26,7 @@ def forecast_load(builds: DataFrame, start: datetime) -> DataFrame:
     oldest = -_WEEKS_LEARNED * _HOURS_PER_WEEK
     offset = floor_div(seconds_between(moment(start), "start_time"), HOUR)
     dated = derive(builds, offset=f"greatest({offset}, {oldest - 1})").where(f"offset < {_HOURS_PER_WEEK}")
+    # Older builds share one offset, so a queue's map has at most an entry per hour learned or forecast.
     queues = summarize(
         summarize(dated, ["queue", "offset"], starts="count(*)"),
         ["queue"],

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and publish nothing."""
+"""Transformations from DataFrames to DataFrames. They know no paths and publish nothing.
+
+Arguments are named for what they hold. A `history` may have several records of a build, told apart by
+`line_id`; `builds` has one row per build; `details` has one row per fetch.
+"""

@@ -69,7 +69,7 @@ def job_cofailures(builds: DataFrame, min_shared: int = 3) -> DataFrame:
     runs = checkpoint(
         summarize(builds.where(f"{DECIDED} AND {HAS_CHANGE}"), ["job", "change_id"], failed=f"bool_or({FAILED})")
     )
-    pairs = _candidate_pairs(_telling_failures(runs, min_shared))
+    pairs = _candidate_pairs(checkpoint(_telling_failures(runs, min_shared)))
     probes = salted_join(runs, pairs, ["job"], "change_id")
     answers = runs.selectExpr("job AS other", "change_id", "failed AS other_failed")
     counted = summarize(
@@ -92,7 +92,7 @@ def _telling_failures(runs: DataFrame, min_shared: int) -> DataFrame:
     """
     failures = runs.where("failed").drop("failed")
     crowds = summarize(failures, ["change_id"], crowd="count(*)").where("crowd > 1")
-    shared = salted_join(failures, crowds, ["change_id"], "job")
+    shared = checkpoint(salted_join(failures, crowds, ["change_id"], "job"))
     widest = first_rows(shared, ["job"], "crowd DESC, change_id DESC", min_shared)
     limits = summarize(widest, ["job"], found="count(*)", widest_kept="min(struct(crowd, change_id))")
     jobs = limits.where(f"found = {min_shared:d}").join(summarize(runs, ["job"], changes="count(*)"), "job")

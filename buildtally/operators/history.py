@@ -1,9 +1,12 @@
 """Reading an append-only history of build records."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from buildtally.errors import UnknownResultError
 from buildtally.functions.builds import UNKNOWN_RESULT
+from buildtally.functions.literals import moment
 from buildtally.operators.frames import first_rows, not_null, summarize
 from buildtally.operators.joins import sieve
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
@@ -23,6 +26,17 @@ def latest_records(history: DataFrame, order_by: str = "line_id") -> DataFrame:
     return one_per_build(history, f"{order_by} DESC")
 
 
+def builds_since(history: DataFrame, since: date) -> DataFrame:
+    """The builds whose last record starts at or after `since`, without reading the older part of the history.
+
+    Filtering on the start alone would miss a later record that moves a build out of the range. But such
+    a record is written after the one that it replaces, so the history is read from its first record in range.
+    """
+    in_range = f"start_time >= {moment(since)}"
+    (first_line,) = history.where(in_range).selectExpr("min(line_id)").first()
+    return latest_records(history.where("false" if first_line is None else f"line_id >= {first_line}")).where(in_range)
+
+
 def build_keys(rows: DataFrame) -> DataFrame:
     """The distinct builds that the rows speak of."""
     return rows.selectExpr(*BY_BUILD).distinct()

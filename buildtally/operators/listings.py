@@ -9,7 +9,7 @@ from buildtally.functions.builds import FINISHED, HAS_QUEUE, RUNNABLE, TIMED
 from buildtally.functions.clock import day_of
 from buildtally.operators.frames import derive, first_rows, summarize
 from buildtally.operators.history import BY_BUILD, build_keys, join_builds, new_builds, one_per_build
-from buildtally.operators.joins import salted_join
+from buildtally.operators.joins import salted_join, sieve
 from buildtally.operators.records import (
     GATED_BUILDS,
     RecordRules,
@@ -47,11 +47,16 @@ def announced_builds(listings: DataFrame) -> DataFrame:
     )
 
 
-def listed_builds(listings: DataFrame, history: DataFrame) -> DataFrame:
-    """The builds to consider: the latest ones of a job that has a history, all of a job that has none."""
+def listed_builds(listings: DataFrame, history: DataFrame, covering: DataFrame | None = None) -> DataFrame:
+    """The builds to consider: the latest ones of a job that has a history, all of a job that has none.
+
+    Every poll repeats builds that were settled long ago. With `covering`, most of those that it does not
+    name are dropped before the shuffle.
+    """
     numbers = "IF(known, coalesce(latest_numbers, all_numbers), coalesce(all_numbers, latest_numbers))"
     flagged = salted_join(listings, _known_jobs(history), ["job"], "listing_id", "left")
-    return build_keys(flagged.selectExpr("job", f"explode({numbers}) AS number")).selectExpr(*BUILD_KEY)
+    entries = flagged.selectExpr("job", f"explode({numbers}) AS number")
+    return build_keys(entries if covering is None else sieve(entries, covering, BY_BUILD)).selectExpr(*BUILD_KEY)
 
 
 def listed_details(listed: DataFrame, details: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def listed_records(
     listings: DataFrame, details: DataFrame, history: DataFrame, rules: RecordRules = GATED_BUILDS
 ) -> DataFrame:
     """A record for each listed build that can be stored. Details are flattened first, so no actions are shuffled."""
-    return listed_details(listed_builds(listings, history), build_records(details, rules))
+    return listed_details(listed_builds(listings, history, covering=details), build_records(details, rules))
 
 
 def records_by_run_day(listings: DataFrame, details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
@@ -71,7 +76,8 @@ def records_by_run_day(listings: DataFrame, details: DataFrame, rules: RecordRul
 
     The record is the one that a run at the end of that day would have made from the fetches it could see.
     """
-    listed = summarize(listing_entries(listings), BY_BUILD, listed_day=day_of("min(fetched_at)"))
+    entries = sieve(listing_entries(listings), details, BY_BUILD)
+    listed = summarize(entries, BY_BUILD, listed_day=day_of("min(fetched_at)"))
     fetches = derive(storable_fetches(details, rules), fetch_day=day_of("fetched_at"))
     daily = first_rows(fetches, [*BY_BUILD, "fetch_day"], "fetch_id")
     due = derive(listed_details(listed, daily), run_day="greatest(listed_day, fetch_day)")

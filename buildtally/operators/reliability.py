@@ -4,13 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from buildtally.functions.arithmetic import exact_percent
+from buildtally.functions.arithmetic import exact_percent, floor_div
 from buildtally.functions.builds import DECIDED, FAILED, KNOWN_RESULT, SUCCEEDED
-from buildtally.functions.clock import DAY, day_of, plus_seconds
-from buildtally.operators.frames import WHOLE_GROUP, derive, over, subtotals, summarize, totals
+from buildtally.functions.clock import DAY, day_of, from_seconds, slot_of
+from buildtally.operators.frames import UP_TO_HERE, WHOLE_GROUP, derive, over, subtotals, summarize, totals
+from buildtally.operators.history import builds_since
 from buildtally.operators.percentiles import percentile, ranked
 from buildtally.operators.stats import COUNT_OUTCOMES
-from buildtally.operators.timeseries import gap_fill, time_buckets
+from buildtally.operators.timeseries import gap_fill
 
 _FAILURE_PCT = exact_percent("sum(failure)", "sum(success + failure)")
 
@@ -54,23 +55,16 @@ def top_failing_jobs(builds: DataFrame, places: int = 10) -> DataFrame:
 
 
 def rolling_job_stats(builds: DataFrame, days: int = 7) -> DataFrame:
-    """Failure rate and exact 90th-percentile duration over the trailing `days`, for each day of a job's life.
-
-    Each day's duration histogram is handed to the days that look back on it.
-    """
-    keys = ["job", "bucket"]
-    histogram = summarize(time_buckets(builds.where(DECIDED), DAY), [*keys, "duration_sec"], **COUNT_OUTCOMES)
-    handed_on = derive(
-        histogram.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS age"),
-        bucket=plus_seconds("bucket", f"age * {DAY}"),
-    )
+    """Failure rate and exact 90th-percentile duration over the trailing `days`, for each day of a job's life."""
+    cells = ["job", f"{slot_of('start_time', DAY)} AS started", "duration_sec"]
     trailing = summarize(
-        ranked(handed_on, keys, "duration_sec", "success"),
-        keys,
+        _ranked_for_each_day(summarize(builds.where(DECIDED), cells, **COUNT_OUTCOMES), days),
+        ["job", "week", "day"],
+        bucket=from_seconds(f"day * {DAY}"),
         **totals("success", "failure"),
         failure_pct=_FAILURE_PCT,
         p90_sec=percentile("duration_sec", 90),
-        has_builds="min(age) = 0",
+        has_builds="any(started = day)",
     )
     dated = derive(trailing, last_bucket=f"max(IF(has_builds, bucket, NULL)) {over(['job'], 'bucket', WHOLE_GROUP)}")
     return gap_fill(dated.where("bucket <= last_bucket"), ["job"], DAY).selectExpr(
@@ -83,10 +77,30 @@ def rolling_job_stats(builds: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def period_comparison(builds: DataFrame, today: date, days: int = 14) -> DataFrame:
+def _ranked_for_each_day(histogram: DataFrame, days: int) -> DataFrame:
+    """Daily histogram rows, once for each `day` that looks back on them and ranked among all that it covers.
+
+    A row is shuffled to the weeks that need it rather than to every day; one sort serves a week's seven days.
+    """
+    weeks = f"sequence({floor_div('started', 7)}, {floor_div(f'started + {days - 1:d}', 7)})"
+    so_far, in_all = (over(["job", "week"], "duration_sec", rows) for rows in (UP_TO_HERE, WHOLE_GROUP))
+
+    def covered_by(day: str) -> str:
+        return f"{day} - started BETWEEN 0 AND {days - 1:d}"
+
+    def ranks(day: str) -> str:
+        weight = f"sum(IF({covered_by(day)}, success, 0))"
+        return f"struct({day} AS day, {weight} {so_far} AS reached, {weight} {in_all} AS population)"
+
+    by_week = histogram.selectExpr("*", f"explode({weeks}) AS week")
+    by_day = derive(by_week, ranks=f"array({', '.join(ranks(f'week * 7 + {weekday}') for weekday in range(7))})")
+    return by_day.selectExpr("* EXCEPT (ranks)", "inline(ranks)").where(covered_by("day"))
+
+
+def period_comparison(history: DataFrame, today: date, days: int = 14) -> DataFrame:
     """Each job's `days` whole days before `today` against the `days` before those."""
     start, middle = today - timedelta(2 * days), today - timedelta(days)
-    covered = builds.where(f"{DECIDED} AND start_time >= DATE '{start}' AND start_time < DATE '{today}'")
+    covered = builds_since(history, start).where(f"{DECIDED} AND start_time < DATE '{today}'")
     keys = ["job", "period"]
     labelled = derive(covered, period=f"IF(start_time < DATE '{middle}', 'before', 'after')")
     histogram = summarize(labelled, [*keys, "duration_sec"], **COUNT_OUTCOMES)

@@ -71,5 +71,5 @@ def distinct_changes(summaries: DataFrame) -> DataFrame:
         derive(summaries, week=monday_of("day")),
         [["queue", "week"], ["queue"], ["week"], []],
         builds="coalesce(sum(builds), 0)",
-        changes="hll_sketch_estimate(hll_union_agg(sketch, true))",
+        changes="hll_sketch_estimate(hll_union_agg(sketch))",
     ).drop("level")

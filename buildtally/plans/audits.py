@@ -9,7 +9,7 @@ from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
 from buildtally.sources.answers import decode_listings
-from buildtally.sources.tables import read_builds, read_details, read_listings, read_table
+from buildtally.sources.tables import read_builds, read_details, read_history, read_listings, read_table
 
 
 def agent_roster(
@@ -50,7 +50,7 @@ WHERE entry.name IS NOT NULL GROUP BY ALL
 
 def build_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of build numbers missing from each job's history, and how many of them the server has listed."""
-    return audits.build_number_gaps(read_table(spark, data_dir, "build_history"), read_listings(spark, data_dir))
+    return audits.build_number_gaps(read_history(spark, data_dir), read_listings(spark, data_dir))
 
 
 BUILD_NUMBER_GAPS_SQL = f"""
@@ -68,7 +68,7 @@ GROUP BY ALL
 def history_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each job's history lags behind its server, and whether builds have scrolled out of the listing."""
     listings = decode_listings(read_table(spark, data_dir, "job_listings"))
-    return audits.history_freshness(listings, read_table(spark, data_dir, "build_history"))
+    return audits.history_freshness(listings, read_history(spark, data_dir))
 
 
 HISTORY_FRESHNESS_SQL = f"""
@@ -104,7 +104,7 @@ GROUP BY ALL
 
 def overdue_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds last seen still running after longer than their job's 90th-percentile duration."""
-    return audits.overdue_builds(read_table(spark, data_dir, "build_history"), read_details(spark, data_dir))
+    return audits.overdue_builds(read_history(spark, data_dir), read_details(spark, data_dir))
 
 
 OVERDUE_BUILDS_SQL = f"""
@@ -124,7 +124,7 @@ SELECT * FROM unfinished JOIN usual USING (job) WHERE running_sec > p90_sec
 
 def record_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored records that the server now reports differently, since a stored build is never refreshed."""
-    return audits.record_drift(read_table(spark, data_dir, "build_history"), read_details(spark, data_dir))
+    return audits.record_drift(read_history(spark, data_dir), read_details(spark, data_dir))
 
 
 RECORD_DRIFT_SQL = f"""

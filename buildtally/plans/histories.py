@@ -12,7 +12,7 @@ from buildtally.plans.defaults import AS_OF
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sources.history_lines import LINE_FIELDS, check_files, decode_lines, line_fields
-from buildtally.sources.tables import read_builds, read_history_lines, read_table
+from buildtally.sources.tables import read_builds, read_history, read_history_lines
 from buildtally.workspace import fresh_folder
 
 
@@ -93,7 +93,7 @@ def history_import_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge the history table and the history files into one table. A stored record wins over an imported one."""
     output_dir = output_dir or fresh_folder(spark, "import")
     merged = HistoryTable(spark, f"{output_dir}/merged_history")
-    merged.adopt(read_table(spark, data_dir, "build_history"))
+    merged.adopt(read_history(spark, data_dir))
     archive.import_history_files(merged, read_history_lines(spark, data_dir), f"{output_dir}/import_audit")
     return merged.records()
 
@@ -108,7 +108,7 @@ SELECT {sql.RECORD_COLUMNS}, 'imported' FROM filed ANTI JOIN builds USING (job,
 
 def history_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the history with only the last record of each build, and show where versions disagreed."""
-    records = read_table(spark, data_dir, "build_history")
+    records = read_history(spark, data_dir)
     return archive.compact_history(records, output_dir or fresh_folder(spark, "compact"))
 
 
@@ -126,7 +126,7 @@ JOIN (
 
 def unknown_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored builds whose result would stop their job's report."""
-    unknown = history.unknown_results(read_table(spark, data_dir, "build_history"))
+    unknown = history.unknown_results(read_history(spark, data_dir))
     return unknown.selectExpr("job", "number", "line_id", "result", "start_time", "agent")
 
 

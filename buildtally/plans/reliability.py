@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buildtally.operators import durations, incidents, reliability, streaks
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
-from buildtally.sources.tables import read_builds
+from buildtally.sources.tables import read_builds, read_history
 
 
 def project_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ GROUP BY c.job, day
 
 def period_comparison(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 14) -> DataFrame:
     """Each job's last whole days against as many before them, to find jobs that became slower or less reliable."""
-    return reliability.period_comparison(read_builds(spark, data_dir), as_of.date(), days)
+    return reliability.period_comparison(read_history(spark, data_dir), as_of.date(), days)
 
 
 PERIOD_COMPARISON_SQL = f"""

@@ -1,19 +1,20 @@
 """Published reports, and reports asked for by hand."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.literals import moment
 from buildtally.jobs.publish import publish_reports
 from buildtally.operators import reports, requests
+from buildtally.operators.history import builds_since
 from buildtally.operators.stats import outcome_rates
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange, report_range, round_metrics, zero_fill
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF, EARLIER_AS_OF
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.report_store import ReportStore
-from buildtally.sources.tables import read_builds, read_table
+from buildtally.sources.tables import read_builds, read_history, read_table
 from buildtally.workspace import fresh_folder
 
 
@@ -80,7 +81,8 @@ def latest_summary(
 ) -> DataFrame:
     """Each job's current summary: the counts and rates of its last bucket."""
     period = ReportRange(as_of, range_hours)
-    rates = report_range(outcome_rates(read_builds(spark, data_dir), ["job"], period.width), period)
+    recent = builds_since(read_history(spark, data_dir), as_of - timedelta(hours=range_hours))
+    rates = report_range(outcome_rates(recent, ["job"], period.width), period)
     return zero_fill(round_metrics(reports.latest_summary(rates)))
 
 

@@ -30,9 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored record, replaced ones included."""
+    return read_table(spark, data_dir, "build_history")
+
+
 def read_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored builds, each by its last record."""
-    return latest_records(read_table(spark, data_dir, "build_history"))
+    return latest_records(read_history(spark, data_dir))
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_earlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that a collector starts from. A new installation has none, which reads as empty."""
     try:
-        return read_table(spark, data_dir, "build_history")
+        return read_history(spark, data_dir)
     except MissingTableError:
         return empty_frame(spark, INPUT_TABLES["build_history"])
 

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from buildtally.operators.frames import summarize
+from buildtally.operators.history import builds_since
 from buildtally.operators.joins import SALTS, salted_join
 from buildtally.plans.catalog import QUERIES
-from tests.support import rows, settings
+from buildtally.sources.tables import read_history
+from tests.support import at, record, rows, settings, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -76,6 +78,15 @@ def test_the_main_report_reads_six_columns_and_drops_copies_before_its_shuffle(s
     assert re.search(r"WindowGroupLimit .* Partial", plan) and "Join" not in plan
 
 
+def test_a_range_is_pushed_to_the_scan_without_reviving_replaced_records(spark, tmp_path, final_plan):
+    old, recent = "2025-01-05", "2025-10-29"
+    records = [record(1, start=old), record(2, start=old), record(3, start=recent), record(4, start=recent)]
+    records += [record(2, start=recent), record(3, start=old)]
+    builds = builds_since(read_history(spark, write_tables(tmp_path, build_history=records)), at(recent))
+    assert rows(builds, "number") == [(2,), (4,)]
+    assert f"GreaterThanOrEqual(line_id,{records[2]['line_id']})" in final_plan(builds)
+
+
 @pytest.fixture
 def joined_to_own_totals(spark):
     hot = spark.range(0, 60_000, numPartitions=12).selectExpr("id", "IF(id % 3 = 0, 0, id % 999) AS key")

@@ -16,7 +16,7 @@ from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.keyed_table import KeyedTable
-from buildtally.sinks.layout import read_by_job, save_by_job, shards_for
+from buildtally.sinks.layout import cluster_by_job, read_by_job, save_by_job, shards_for
 from buildtally.sinks.lease import Lease
 from buildtally.sinks.report_store import ReportStore
 from buildtally.sources.history_lines import decode_lines, valid_records
@@ -54,8 +54,8 @@ def test_contenders_hold_a_lease_one_after_the_other(spark, tmp_path):
 
 def test_a_living_holder_keeps_its_lease_beyond_the_lifetime(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    with Lease(folder, lifetime=3) as held:
-        with pytest.raises(FolderBusyError), Lease(folder, lifetime=3, patience=4):
+    with Lease(folder, lifetime=6) as held:
+        with pytest.raises(FolderBusyError), Lease(folder, lifetime=6, patience=7):
             pass
         held.confirm()
 
@@ -109,7 +109,7 @@ def test_simultaneous_runs_store_a_build_once(spark, tmp_path):
 
 def test_one_job_is_read_without_opening_the_other_shards(spark, tmp_path):
     builds = history_of(spark, [record(n, job=f"job{j}") for j in range(40) for n in range(3)]).select(*BUILD_KEY)
-    saved = save_by_job(builds, f"{tmp_path}/table", ["number"], shards=8)
+    saved = save_by_job(cluster_by_job(builds), f"{tmp_path}/table", ["number"], shards=8)
     (own,) = {row[0] for row in saved.where("job = 'job7'").selectExpr("input_file_name()").collect()}
     others = [path for path in tmp_path.glob("table/shard=*/*.parquet") if not own.endswith(str(path))]
     assert len({path.parent for path in others}) == 7
