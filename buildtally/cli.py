@@ -17,7 +17,7 @@ from buildtally.session import open_session
 from buildtally.sinks.batches import current_table
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.report_store import ReportStore, series_order
-from buildtally.sources.tables import read_history_lines
+from buildtally.sources.tables import read_earlier_history, read_history_lines
 from buildtally.streaming.collection import LiveRefresh
 from buildtally.streaming.landing import landed
 from buildtally.streaming.live_job import REFRESH_INTERVAL
@@ -69,7 +69,8 @@ def _report(args: argparse.Namespace) -> None:
 def _import(args: argparse.Namespace) -> None:
     """Add the builds in a folder of <job>.json files to a history."""
     spark = open_session()
-    history, audit_dir = HistoryTable(spark, f"{args.output_dir}/history"), f"{args.output_dir}/import_audit"
+    history = HistoryTable(spark, f"{args.output_dir}/history", read_earlier_history(spark, args.files_dir))
+    audit_dir = f"{args.output_dir}/import_audit"
     import_history_files(history, read_history_lines(spark, args.files_dir), audit_dir)
     summarize(current_table(spark, audit_dir, "counts"), [], **totals("stored", "added")).show()
     if invalid := current_table(spark, audit_dir, "invalid_lines").count():

@@ -10,7 +10,7 @@ from buildtally.operators.timeseries import ReportRange
 from buildtally.schemas import BUILD_RECORD
 from buildtally.sinks.batches import current_table, new_version
 from buildtally.sinks.history_table import HistoryTable
-from buildtally.sinks.layout import cluster_by_job, only_job, save, save_by_job, write_by_day
+from buildtally.sinks.layout import only_job, save, save_by_job, write_by_day
 from buildtally.sources.history_lines import (
     check_files,
     decode_lines,
@@ -34,7 +34,7 @@ def load_history_files(lines: DataFrame, output_dir: str, strict: bool = False)
     with new_version(spark, output_dir) as place:
         records, _ = together(
             spark,
-            lambda: save_by_job(cluster_by_job(builds), place("records"), ["number"]),
+            lambda: save_by_job(builds, place("records"), ["number"]),
             lambda: invalid_lines(decoded).write.parquet(place("invalid_lines")),
         )
     return records
@@ -64,7 +64,7 @@ def report_history_files(lines: DataFrame, period: ReportRange, output_dir: str)
     stats = overall_stats(latest_records(decoded.where("valid")), period)
     with new_version(lines.sparkSession, output_dir) as place:
         refused = save(check_files(decoded).where("verdict <> 'ok'"), place("refused_jobs"))
-        return save_by_job(stats.join(refused, "job", "left_anti"), place("report"), ["bucket"])
+        return save_by_job(stats.join(refused, "job", "left_anti"), place("report"), ["bucket"], clustered=True)
 
 
 def compact_history(history: DataFrame, output_dir: str) -> DataFrame:

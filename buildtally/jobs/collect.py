@@ -111,7 +111,7 @@ def _stage_days(history: HistoryTable, due: DataFrame, shards: int) -> Folder:
     audit = counts.selectExpr("job", "run_day", "added", stored, "run_day AS day").hint("rebalance", "day")
     together(
         spark,
-        lambda: write_by_job(records, f"{staging}/{RECORDS}", ["number"], shards, under="day"),
+        lambda: write_by_job(records, f"{staging}/{RECORDS}", ["number"], shards, clustered=True, under="day"),
         lambda: audit.write.parquet(f"{staging}/{_AUDIT}", partitionBy="day"),
     )
     return Folder(spark, staging)

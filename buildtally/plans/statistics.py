@@ -14,7 +14,7 @@ from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_table import HistoryTable
-from buildtally.sinks.layout import cluster_by_job, save_by_job
+from buildtally.sinks.layout import save_by_job
 from buildtally.sources.tables import read_builds, read_details, read_earlier_history, read_listings, read_table
 from buildtally.workspace import fresh_folder
 
@@ -30,7 +30,7 @@ def job_stats_daily(
     """The main report: every job's daily rates and duration statistics, written in time order."""
     stats = overall_stats(read_builds(spark, data_dir), ReportRange(as_of, range_hours), strict)
     with new_version(spark, output_dir or fresh_folder(spark, "job-stats")) as place:
-        return save_by_job(stats, place("job_stats"), ["bucket"])
+        return save_by_job(stats, place("job_stats"), ["bucket"], clustered=True)
 
 
 JOB_STATS_DAILY_SQL = f"WITH {sql.BUILDS} SELECT * FROM {sql.report()}"
@@ -61,7 +61,7 @@ def agent_stats_daily(
     """Daily rates and duration statistics for each agent of each job, written in time order."""
     stats = agent_stats(read_builds(spark, data_dir), ReportRange(as_of, range_hours), strict)
     with new_version(spark, output_dir or fresh_folder(spark, "agent-stats")) as place:
-        return save_by_job(cluster_by_job(stats), place("agent_stats"), ["agent", "bucket"])
+        return save_by_job(stats, place("agent_stats"), ["agent", "bucket"])
 
 
 AGENT_STATS_DAILY_SQL = f"WITH {sql.BUILDS} SELECT * FROM {sql.report('job, agent')} WHERE agent IS NOT NULL"

@@ -31,9 +31,10 @@ class HistoryTable:
         return only_job(self.folder.read(RECORDS, STORED_RECORD, batches), job).selectExpr(*STORED_RECORD)
 
     def builds(self, job: str | None = None, batches: list[int] | None = None) -> DataFrame:
-        """One record per stored build, the base included."""
+        """One record per stored build, the base included, even if a build was written here before the base had it."""
+        own = self.records(job, batches).drop("origin")
         earlier = latest_records(only_job(self._base, job)).selectExpr(*BUILD_RECORD)
-        return earlier.union(self.records(job, batches).drop("origin"))
+        return new_builds(earlier, own).union(own)
 
     def keys(self) -> DataFrame:
         """Job and number of every stored record, without a shuffle. A build of the base may repeat."""
@@ -51,7 +52,7 @@ class HistoryTable:
             count = added.count()
             if count == 0:
                 return added
-            batch = self._write(derive(added, origin=text(origin)), count)
+            batch = self._write(derive(added, origin=text(origin)), count, clustered=True)
         return self.records(batches=[batch]).drop("origin")
 
     def adopt(self, history: DataFrame) -> None:
@@ -64,15 +65,15 @@ class HistoryTable:
             if self.folder.visible():
                 self.append(builds, origin="stored")
             else:
-                self._write(cluster_by_job(derive(new_builds(builds, self._base), origin="'stored'")), history.count())
+                self._write(derive(new_builds(builds, self._base), origin="'stored'"), history.count())
 
     def compact(self) -> None:
         """Merge the many small batches of frequent runs into one."""
         with self.folder.exclusive():
             records = self.records()
-            self._write(cluster_by_job(records), records.count(), whole=True)
+            self._write(records, records.count(), whole=True)
 
-    def _write(self, records: DataFrame, rows: int, whole: bool = False) -> int:
+    def _write(self, records: DataFrame, rows: int, whole: bool = False, clustered: bool = False) -> int:
         with self.folder.batch(whole=whole) as batch:
-            write_by_job(records, self.folder.location(RECORDS, batch), ["number"], shards_for(rows))
+            write_by_job(records, self.folder.location(RECORDS, batch), ["number"], shards_for(rows), clustered)
         return batch

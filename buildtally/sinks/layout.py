@@ -14,6 +14,7 @@ from buildtally.schemas import Schema, ddl
 
 ROWS_PER_SHARD = 2_000_000
 SHARD_COUNTS = [1 << bits for bits in range(13)]
+_SHARDS_PER_TASK = 4
 _BUILDS_KEPT_TOGETHER = 10_000
 
 
@@ -38,14 +39,21 @@ def cluster_by_job(frame: DataFrame) -> DataFrame:
     return parts.hint("rebalance", "job", "_part").drop("_part")
 
 
-def write_by_job(frame: DataFrame, path: str, then_by: list[str], shards: int = 1, under: str | None = None) -> None:
-    """Write a frame that is clustered by job as a new table, each job's rows ordered by `then_by`.
+def write_by_job(
+    frame: DataFrame, path: str, then_by: list[str], shards: int = 1, clustered: bool = False, under: str | None = None
+) -> None:
+    """Write a new table in which each job's rows lie together, ordered by `then_by`.
 
-    With `under`, each value of that column gets such a table in a folder of its own.
+    A frame that is already `clustered` by job is not shuffled again, unless there are so many shards that
+    every task would leave a sliver in each. With `under`, each value of that column gets a table of its own.
     """
     folders = [under, "shard"] if under else ["shard"]
-    sharded = frame.selectExpr("*", f"{shard_of('job', shards)} AS shard")
-    sharded.sortWithinPartitions(*map(F.expr, [*folders, "job", *then_by])).write.parquet(path, partitionBy=folders)
+    rows = frame.selectExpr("*", f"{shard_of('job', shards)} AS shard")
+    if shards > _SHARDS_PER_TASK:
+        rows = rows.hint("rebalance", *folders)
+    elif not clustered:
+        rows = cluster_by_job(rows)
+    rows.sortWithinPartitions(*map(F.expr, [*folders, "job", *then_by])).write.parquet(path, partitionBy=folders)
 
 
 def write_by_day(records: DataFrame, path: str) -> None:
@@ -68,9 +76,9 @@ def read_by_job(spark: SparkSession, path: str, schema: Schema, job: str | None
     return only_job(spark.read.schema(ddl(schema)).parquet(path), job).selectExpr(*schema)
 
 
-def save_by_job(frame: DataFrame, path: str, then_by: list[str], shards: int = 1) -> DataFrame:
-    """Write a table with `write_by_job` and return what it holds."""
-    write_by_job(frame, path, then_by, shards)
+def save_by_job(frame: DataFrame, path: str, then_by: list[str], clustered: bool = False) -> DataFrame:
+    """Write a table of one shard with `write_by_job` and return what it holds."""
+    write_by_job(frame, path, then_by, clustered=clustered)
     return read_by_job(frame.sparkSession, path, dict(frame.dtypes))
 
 

@@ -9,7 +9,7 @@ from buildtally.operators.frames import summarize
 from buildtally.operators.joins import salted_join
 from buildtally.schemas import REPORT_TABLES
 from buildtally.sinks.batches import BatchFolder
-from buildtally.sinks.layout import cluster_by_job, only_job, shards_for, write_by_job
+from buildtally.sinks.layout import only_job, shards_for, write_by_job
 from buildtally.workspace import together
 
 
@@ -34,21 +34,19 @@ class ReportStore:
     def publish(self, tables: Mapping[str, DataFrame], shards: int = 1) -> None:
         """Replace the reports of the jobs in the `header` table, all at once. Tables should be clustered by job."""
         with self.folder.batch() as batch:
-            self._write(tables, shards, batch)
+            self._write(tables, shards, batch, clustered=True)
 
     def compact(self) -> None:
         """Write the current reports as one batch, so that readers no longer see replaced ones."""
         with self.folder.batch(whole=True) as batch:
             tables = self.read()
-            shards = shards_for(tables["agent_stats"].count())
-            self._write({name: cluster_by_job(table) for name, table in tables.items()}, shards, batch)
-
-    def _write(self, tables: Mapping[str, DataFrame], shards: int, batch: int) -> None:
-        writes = (
-            partial(write_by_job, tables[name], self.folder.location(name, batch), series_order(name), shards)
-            for name in REPORT_TABLES
-        )
-        together(self.folder.spark, *writes)
+            self._write(tables, shards_for(tables["agent_stats"].count()), batch, clustered=False)
+
+    def _write(self, tables: Mapping[str, DataFrame], shards: int, batch: int, clustered: bool) -> None:
+        def write(name: str) -> None:
+            write_by_job(tables[name], self.folder.location(name, batch), series_order(name), shards, clustered)
+
+        together(self.folder.spark, *(partial(write, name) for name in REPORT_TABLES))
 
     def _current(self, name: str, batches: list[int], job: str | None) -> DataFrame:
         rows = self._published(name, batches, job)

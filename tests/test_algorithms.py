@@ -12,8 +12,9 @@ from buildtally.operators import changes
 from buildtally.operators.components import connected_components
 from buildtally.operators.joins import SIEVE_WORDS, sieve
 from buildtally.operators.ordered import running_max, running_sums
+from buildtally.plans.catalog import QUERIES
 from buildtally.plans.reliability import duration_change_points
-from tests.support import assert_same_rows, at, history_of, record, rows, stored_builds, write_tables
+from tests.support import assert_same_rows, at, duck, history_of, record, rows, stored_builds, write_tables
 
 
 def table(spark, names, tuples):
@@ -83,6 +84,25 @@ def test_pairs_are_complete_when_a_change_spans_several_tiles(spark):
     assert changes.job_cofailures(history_of(spark, builds)).count() == 300 * 299 // 2
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "default_sql", "changed_sql"),
+    [
+        ("rolling_job_stats", {"days": 1}, "day - 6", "day"),
+        ("rolling_job_stats", {"days": 17}, "day - 6", "day - 16"),
+        ("change_rounds", {"pause_sec": 1799}, "600 SECOND", "1799 SECOND"),
+        ("failure_incidents", {"within_sec": 1}, "<= 1800", "<= 1"),
+        ("job_cofailures", {"min_shared": 1}, ">= 3", ">= 1"),
+        ("job_cofailures", {"min_shared": 8}, ">= 3", ">= 8"),
+    ],
+)
+def test_slots_and_prefixes_follow_a_querys_options(spark, odd_dir, name, options, default_sql, changed_sql):
+    query = QUERIES[name]
+    assert query.sql.count(default_sql) == 1
+    expected = duck(odd_dir).execute(query.sql.replace(default_sql, changed_sql)).fetchall()
+    assert expected
+    assert_same_rows(rows(query.run(spark, odd_dir, **options)), expected)
+
+
 def segments_by_brute_force(series):
     def squared_error(values):
         return sum((value - mean(values)) ** 2 for value in values)

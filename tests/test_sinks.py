@@ -16,7 +16,7 @@ from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.keyed_table import KeyedTable
-from buildtally.sinks.layout import cluster_by_job, read_by_job, save_by_job, shards_for
+from buildtally.sinks.layout import read_by_job, shards_for, write_by_job
 from buildtally.sinks.lease import Lease
 from buildtally.sinks.report_store import ReportStore
 from buildtally.sources.history_lines import decode_lines, valid_records
@@ -84,6 +84,12 @@ def test_a_stored_record_is_never_refreshed_and_a_repeat_writes_nothing(spark, t
     assert rows(history.builds("job"), "number", "result") == [(1, "FAILURE"), (2, "SUCCESS")]
 
 
+def test_a_build_that_turns_up_in_the_base_later_still_counts_once(spark, tmp_path):
+    HistoryTable(spark, str(tmp_path)).append(history_of(spark, [record(1)]))
+    history = HistoryTable(spark, str(tmp_path), base=history_of(spark, [record(1, "FAILURE"), record(2, "FAILURE")]))
+    assert rows(history.builds(), "number", "result") == [(1, "SUCCESS"), (2, "FAILURE")]
+
+
 def test_a_stopped_append_or_compaction_leaves_the_history_as_it_was(spark, tmp_path):
     history, records = HistoryTable(spark, str(tmp_path)), history_of(spark, [record(1), record(2)])
     with stopping(history_table, "write_by_job"), pytest.raises(Stop):
@@ -109,10 +115,11 @@ def test_simultaneous_runs_store_a_build_once(spark, tmp_path):
 
 def test_one_job_is_read_without_opening_the_other_shards(spark, tmp_path):
     builds = history_of(spark, [record(n, job=f"job{j}") for j in range(40) for n in range(3)]).select(*BUILD_KEY)
-    saved = save_by_job(cluster_by_job(builds), f"{tmp_path}/table", ["number"], shards=8)
+    write_by_job(builds.repartition(5, "job"), f"{tmp_path}/table", ["number"], shards=8, clustered=True)
+    saved = read_by_job(spark, f"{tmp_path}/table", BUILD_KEY)
     (own,) = {row[0] for row in saved.where("job = 'job7'").selectExpr("input_file_name()").collect()}
     others = [path for path in tmp_path.glob("table/shard=*/*.parquet") if not own.endswith(str(path))]
-    assert len({path.parent for path in others}) == 7
+    assert len({path.parent for path in others}) == len(others) == 7
     for path in others:
         path.write_bytes(b"deliberately unreadable, made up for the test")
     assert rows(read_by_job(spark, f"{tmp_path}/table", BUILD_KEY, "job7")) == [("job7", n) for n in range(3)]
