@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from buildtally.operators.frames import derive, summarize
-from buildtally.operators.joins import SALTS, salted_join
+from buildtally.operators.joins import salted_join
 from buildtally.workspace import checkpoint
 
 EDGES_PER_TASK = 500_000
@@ -39,12 +39,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def with_component(nodes: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Add the `component` to a frame with one row per node. A node without neighbours is its own."""
-    return _follow(derive(nodes, component=node), "component", components, spread_by=node, salts=1)
+    return _follow(derive(nodes, component=node), "component", components, spread_by=node)
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, spread_by: str, salts: int = SALTS) -> DataFrame:
+def _follow(rows: DataFrame, column: str, moves: DataFrame, spread_by: str) -> DataFrame:
     targets = moves.selectExpr(f"node AS {column}", "component AS _target")
-    moved = salted_join(rows, targets, [column], spread_by, "left", salts)
+    moved = salted_join(rows, targets, [column], spread_by, "left", salts=1)
     return derive(moved, **{column: f"coalesce(_target, {column})"}).drop("_target")
 
 
@@ -74,6 +74,6 @@ def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
 
     kind = edges.schema["a"].dataType.simpleString()
     ranks = (f"xxhash64({end}, {seed}) AS rank_{end}" for end in "ab")
-    offers = edges.repartition(tasks, "a", "b").selectExpr("a", "b", *ranks)
-    offers = offers.mapInArrow(merge_locally, f"node {kind}, leader {kind}")
+    dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    offers = dealt.selectExpr("a", "b", *ranks).mapInArrow(merge_locally, f"node {kind}, leader {kind}")
     return summarize(offers, ["node"], component=f"min_by(leader, xxhash64(leader, {seed}))")

@@ -32,8 +32,14 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: list[str], words: int = SIEV
     The wanted keys are hashed into a bitmap of fixed size, which is all that is broadcast. The rows of
     one key pass or fail together. With very many wanted keys the bitmap fills up and simply keeps more.
     """
+    return sift(rows, wanted, keys, words)[0]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: list[str], words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The rows that a `sieve` keeps, and the rest, whose keys are sure not to occur in `wanted`."""
     types = dict(rows.dtypes)
     digest = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
     word, bit = f"pmod(shiftright({digest}, 6), {words:d})", f"shiftleft(1L, int({digest} & 63))"
-    bitmap = summarize(wanted, [f"{word} AS _word"], _bits=f"bit_or({bit})")
-    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND ({bit} & _bits) <> 0"), "left_semi")
+    bitmap = F.broadcast(summarize(wanted, [f"{word} AS _word"], _bits=f"bit_or({bit})"))
+    marked = F.expr(f"{word} = _word AND ({bit} & _bits) <> 0")
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")

@@ -27,11 +27,18 @@ def running_max(
 
 
 def running_sums(
-    frame: DataFrame, keys: list[str], position: str, amounts: list[str], block_size: int, wanted: str = "true"
+    frame: DataFrame,
+    keys: list[str],
+    position: str,
+    amounts: list[str],
+    block_size: int,
+    wanted: str = "true",
+    ties: str = "",
 ) -> DataFrame:
     """For each amount add `<amount>_so_far`, its sum up to and including this row, and `<amount>_in_all`.
 
     All rows count, but only those that meet the condition `wanted` are returned, and only their blocks are sorted.
+    Where positions can be equal, `ties` orders those rows.
     """
     blocks = [*keys, "_block"]
     rows = _in_blocks(frame, keys, position, block_size)
@@ -41,7 +48,7 @@ def running_sums(
         *(f"sum({name}) {over(keys, '_block', UP_TO_HERE)} - {name} AS {name}_so_far" for name in amounts),
         *(f"sum({name}) {over(keys, '_block', WHOLE_GROUP)} AS {name}_in_all" for name in amounts),
     )
-    within = over(blocks, position, UP_TO_HERE)
+    within = over(blocks, f"{position}, {ties}" if ties else position, UP_TO_HERE)
     sums = {f"{name}_so_far": f"{name}_so_far + sum({name}) {within}" for name in amounts}
     return derive(rows.join(carried.where("_wanted"), blocks), **sums).where(wanted).drop("_block", "_wanted")
 

@@ -2,16 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
     # Joins and writes count on adaptive execution to split what salting leaves too large.
     "spark.sql.adaptive.enabled": "true",
     # A job that runs every few minutes should not keep its intermediate checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep a row of state per build, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     "spark.ui.enabled": "false",
 }
 

@@ -81,6 +81,10 @@ class BatchFolder:
         """The labels of all batches ever completed, by number. They tell a later run what has been done."""
         return {marker.number: marker.label for marker in self._read_markers() if marker.label}
 
+    def last_label(self) -> str | None:
+        """The label of the latest completed batch that has one."""
+        return next(reversed(self.labels().values()), None)
+
     def visible(self) -> list[int]:
         """The batches that make up the current state, oldest first."""
         complete = [marker for marker in self._read_markers() if marker.state != "started"]
@@ -117,8 +121,13 @@ def new_version(spark: SparkSession, path: str) -> Iterator[Callable[[str], str]
 
 def current_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A table as the last completed `new_version` of a folder wrote it."""
+    return current_tables(spark, path, table)[0]
+
+
+def current_tables(spark: SparkSession, path: str, *tables: str) -> list[DataFrame]:
+    """Several tables, all from the same `new_version` even if another is completed meanwhile."""
     folder = BatchFolder(spark, path)
     versions = folder.visible()
     if not versions:
         raise MissingTableError(f"no run has been completed in {path}")
-    return spark.read.parquet(folder.location(table, versions[-1]))
+    return [spark.read.parquet(folder.location(table, versions[-1])) for table in tables]
