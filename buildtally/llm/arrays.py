@@ -1,6 +1,6 @@
 """Working on whole Arrow batches inside a task, in bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 CACHE_BYTES = 1 << 25
+_ROWS_AT_ONCE = 1024
 
 
 def batch_function(
@@ -29,6 +30,25 @@ def batch_function(
     return F.arrow_udf(apply, result)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of some batches, turned into Python values a few at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(first, _ROWS_AT_ONCE).to_pylist()
+
+
+def batches_of(rows: Iterable[dict], schema: pa.Schema, size: Callable[[dict], int]) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of a few megabytes."""
+    waiting, total = [], 0
+    for row in rows:
+        waiting.append(row)
+        total += size(row)
+        if total >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, total = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
 def runs_of(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive runs of rows whose sizes, but for the last row's, add up to less than `limit`."""
     firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))

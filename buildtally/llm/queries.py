@@ -2,12 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buildtally.llm import quality
 from buildtally.llm.byte_bpe import BytePairCodec, encode_documents
-from buildtally.llm.documents import read_documents, tokenizer_file
+from buildtally.llm.chat import format_conversations, with_text_parts
+from buildtally.llm.documents import read_corpus_table, read_documents, tokenizer_file
+from buildtally.llm.exact_dedup import deduplicate
+from buildtally.llm.line_dedup import remove_repeated_chunks
+from buildtally.llm.mixing import CYCLIC_WEIGHTS, Mix
+from buildtally.llm.simhash import near_duplicate_groups
 from buildtally.llm.token_counts import TokenCounter, count_tokens
+from buildtally.llm.token_files import WordEncoder, read_token_files, write_token_files
+from buildtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from buildtally.workspace import fresh_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
-TRAINING_RANKS = "byte_bpe_50k.tiktoken"
+TRAINING_TOKENIZER, TRAINING_RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+# A fifth of the labels is never learned from, so that the model can be measured on it.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -16,12 +27,75 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(read_documents(spark, data_dir), counter)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic measures of every document, whether they alone fail it, and whether all quality rules keep it."""
+    judged = quality.judge_documents(read_documents(spark, data_dir), measures=quality.MEASURES)
+    base_failed = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed"
+    return judged.selectExpr("doc_id", *quality.MEASURES, base_failed, "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was held out from training."""
+    scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def token_file_contents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as one stream of token ids; return each one's place and checksum as read back."""
+    path = output_dir or fresh_folder(spark, "token-files")
+    encoder = WordEncoder(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), path, encoder)
+    return read_token_files(spark, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def source_mix(spark: SparkSession, data_dir: str, weight: str = CYCLIC_WEIGHTS) -> DataFrame:
+    """How many words a mix of all sources, as large as the corpus, takes from every document."""
+    return Mix(read_corpus_table(spark, data_dir, "documents"), weight).usage()
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the smallest id in its group of near copies."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    in_hex = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return groups.selectExpr("doc_id", in_hex, "component_id", "group_size")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every document the copy of it that stays. A used `output_dir` takes the table as one more delivery."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return deduplicate(docs, output_dir).groups()
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every document without the runs of lines that occur earlier in the corpus."""
+    return remove_repeated_chunks(read_corpus_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; return digests of the ids and of the decoded bytes."""
-    codec = BytePairCodec.from_file(tokenizer_file(TRAINING_RANKS, tokenizer_dir))
-    return encode_documents(read_documents(spark, data_dir), codec, round_trip=True).selectExpr(
+    encoded = encode_documents(read_documents(spark, data_dir), training_codec(tokenizer_dir), round_trip=True)
+    return encoded.selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def formatted_chats(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Turns with `conv_id`, `turn`, `role` and a plain `text` as training texts with loss masks and token counts."""
+    counter = TokenCounter.from_file(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
+    return format_conversations(with_text_parts(turns), counter.column_function())
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from a folder's documents and those of its labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return train_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def training_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
+    """The byte-level vocabulary that training data is encoded with."""
+    return BytePairCodec.from_file(tokenizer_file(TRAINING_RANKS, tokenizer_dir))
