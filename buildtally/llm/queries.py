@@ -68,6 +68,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None
     return deduplicate(docs, output_dir).groups()
 
 
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, first(doc_id) OVER (PARTITION BY bare ORDER BY length(coalesce(text, '')) DESC, doc_id) AS keep_id,
+    count(*) OVER (PARTITION BY bare) AS group_size, doc_id = keep_id AS kept, sha256(bare) AS text_sha256
+FROM (SELECT doc_id, text, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare FROM documents)
+"""
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every document without the runs of lines that occur earlier in the corpus."""
     return remove_repeated_chunks(read_corpus_table(spark, data_dir, "documents"))
