@@ -43,7 +43,8 @@ def pack(values: np.ndarray, percentile: float = WIDTH_PERCENTILE) -> tuple[byte
     starts, data = offsets[:-1], np.zeros(offsets[-1], np.uint8)
     _windows(data, _HEADER.itemsize)[starts] = headers.view(np.uint8).reshape(-1, _HEADER.itemsize)
     for width, rows in _by_width(headers):
-        bits = np.unpackbits(distances[rows].view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
+        low = distances[rows].astype(_lane(width))
+        bits = np.unpackbits(low.view(np.uint8), bitorder="little").reshape(low.size, -1)[:, :width]
         packed = np.packbits(bits, bitorder="little").reshape(len(rows), -1)
         _windows(data, packed.shape[1])[starts[rows] + _HEADER.itemsize] = packed
     _, places = _exception_places(headers, starts)
@@ -63,9 +64,9 @@ def unpack(blocks: bytes, block_starts: np.ndarray, start: int, stop: int) -> np
     distances = np.zeros((len(starts), BLOCK_VALUES), "<u4")
     for width, rows in _by_width(headers):
         packed = _windows(data, width * BLOCK_VALUES // 8)[starts[rows] + _HEADER.itemsize]
-        bits = np.zeros((len(rows) * BLOCK_VALUES, 32), np.uint8)
+        bits = np.zeros((len(rows) * BLOCK_VALUES, 8 * _lane(width).itemsize), np.uint8)
         bits[:, :width] = np.unpackbits(packed, bitorder="little").reshape(-1, width)
-        distances[rows] = np.packbits(bits, bitorder="little").view("<u4").reshape(-1, BLOCK_VALUES)
+        distances[rows] = np.packbits(bits, bitorder="little").view(_lane(width)).reshape(-1, BLOCK_VALUES)
     owners, places = _exception_places(headers, starts)
     high_bytes, parts = headers["high_bytes"][owners], np.zeros((len(owners), 4), np.uint8)
     parts[np.arange(4) < high_bytes[:, None]] = data[ranges(places + 1, high_bytes)]
@@ -77,6 +78,10 @@ def _bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values)[1]
 
 
+def _lane(width: int) -> np.dtype:
+    return np.dtype("<u2" if width <= 16 else "<u4")
+
+
 def _by_width(headers: np.ndarray) -> list[tuple[int, np.ndarray]]:
     widths = headers["width"]
     return [(width, np.flatnonzero(widths == width)) for width in np.unique(widths).tolist() if width]

@@ -7,7 +7,10 @@ system. Each task writes one `part` of the stream, and the table `parts` says ho
 """
 
 import json
+import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +22,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from buildtally.llm import pfor
-from buildtally.llm.arrays import SLICE_BYTES, StringCache, bytes_of, lists_of, offsets_of, runs_of, slices_of
+from buildtally.llm.arrays import (
+    CACHE_BYTES,
+    SLICE_BYTES,
+    StringCache,
+    bytes_of,
+    lists_of,
+    offsets_of,
+    runs_of,
+    slices_of,
+)
 from buildtally.llm.documents import TEXT
 from buildtally.operators.frames import UP_TO_HERE, summarize
 from buildtally.sinks.batches import current_tables, new_version
 
 SEGMENT_IDS = 1 << 16
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 64
 _SEGMENT = pa.schema(
     {
         "part": pa.int32(),
@@ -42,45 +54,49 @@ _ENVELOPE = {"compression": "none", "parquet.enable.dictionary": "false", "parqu
 
 
 class WordEncoder:
-    """A byte-level tokenizer of the tokenizers library, asked about each distinct word only once per task.
+    """A byte-level tokenizer of the tokenizers library, asked about each distinct word only once.
 
-    Its split pattern never joins a visible character to the white space after it, and always starts a piece at
-    a blank before a visible character. Cutting a text at those places therefore changes none of its ids.
+    Texts are cut only where its split pattern is sure to start a piece, so no id changes.
     """
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
-        splitter = settings["pre_tokenizer"] or {}
+        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-        spaced = (t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in settings["added_tokens"])
-        if not plain or any(spaced) or any(settings[name] for name in ("normalizer", "truncation", "padding")):
+        fragile = any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,") for token in added)
+        if not plain or fragile or any(settings[name] for name in ("normalizer", "truncation", "padding")):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         lengths = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-        lengths |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        lengths |= {token["id"]: len(token["content"].encode()) for token in added}
         self._token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
         self._tokenizer: Tokenizer | None = None
-        self._ids_of = StringCache(self._encode_words)
+        self._ids_of = StringCache(self._encode_words, 2 * CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the texts' offsets in them."""
         data, offsets = bytes_of(texts)
-        visible, blank = (data > 0x20) & (data < 0x7F), data == 0x20
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[offsets] = True
-        cuts[1:-1] |= visible[:-1] & (blank | (data == 0x0A))[1:]
-        cuts[:-2] |= blank[:-1] & visible[1:]
+        cuts = _sure_cuts(data)
+        # A cut next to the end of a text may rest on a byte of the following one.
+        cuts[offsets - 1], cuts[offsets] = False, True
         places = np.flatnonzero(cuts)
         ids = self._ids_of(slices_of(data, places))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(places, offsets)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        groups = [strings[first : first + _WORDS_AT_ONCE] for first in range(0, len(strings), _WORDS_AT_ONCE)]
-        encoded = self._tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array([number for group in encoded for number in group.ids], np.int32)
-        return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(words)[1]))
+        """Words that the library is sure to tell apart go to it as one text, which halves its work."""
+        if self._tokenizer is None:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self._definition)
+        order = np.argsort(np.asarray(pc.starts_with(words, " ")), kind="stable")
+        data, offsets = bytes_of(words.take(order))
+        joinable = _sure_cuts(data)[offsets] & (np.diff(offsets, append=0) > 1)
+        texts = slices_of(data, np.union1d(offsets[::_WORDS_AT_ONCE], offsets[~joinable]))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = chain.from_iterable(map(encode, batched(texts.cast(pa.large_string()).to_pylist(), _WORDS_AT_ONCE)))
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), np.int32)
+        return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)).take(np.argsort(order))
 
 
 def write_token_files(
@@ -95,16 +111,18 @@ def write_token_files(
     """
 
     def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
+        written, seasoned = 0, per_worker.value.setdefault("encoder", encoder)
         for batch in batches:
             for rows in runs_of(pc.binary_length(batch["text"]).to_numpy(), 2 * SLICE_BYTES):
                 segments = []
-                for segment in _segments(batch[rows], encoder, end_id, percentile):
+                for segment in _segments(batch[rows], seasoned, end_id, percentile):
                     segments.append({"part": TaskContext.get().partitionId(), "start_in_part": written, **segment})
                     written += segment["n_tokens"]
                 yield pa.RecordBatch.from_pylist(segments, _SEGMENT)
 
     spark, order = docs.sparkSession, ["unnamed", "doc_id"]
+    # A Python worker keeps a broadcast value from one task to the next, and with it the words that it has met.
+    per_worker = spark.sparkContext.broadcast({})
     rows = docs.selectExpr("doc_id IS NULL AS unnamed", "bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     parts = rows.repartitionByRange(*order).selectExpr("*", "xxhash64(text) AS tie").sortWithinPartitions(*order, "tie")
     with new_version(spark, path) as location:
@@ -134,6 +152,19 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int |
     return wanted.mapInArrow(unpack_segments, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether a piece is sure to start before each byte, and not at the very ends."""
+    visible, blank = data - np.uint8(0x21) < 0x5E, data == ord(" ")
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = visible[:-1] & (blank | (data == ord("\n")))[1:]
+    cuts[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    cuts[1:-2] |= blank[1:-1] & visible[2:]
+    # A lone line feed between visible characters is a piece of its own.
+    cuts[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    return cuts
+
+
 def _segments(docs: pa.RecordBatch, encoder: WordEncoder, end_id: int, percentile: float) -> Iterator[dict]:
     ids, offsets = encoder.encode(docs["text"])
     ids, lengths = np.insert(ids.astype(np.uint32), offsets[1:], end_id), np.diff(offsets) + 1
