@@ -9,10 +9,12 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from buildtally.errors import BuildtallyError
 from buildtally.jobs.archive import import_history_files
 from buildtally.jobs.refresh import refresh
+from buildtally.jobs.single_job import REPORTED, run_job
 from buildtally.operators.frames import summarize, totals
 from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS
 from buildtally.plans.catalog import QUERIES, Query
+from buildtally.plans.defaults import AS_OF
 from buildtally.session import open_session
 from buildtally.sinks.batches import current_table
 from buildtally.sinks.history_table import HistoryTable
@@ -24,7 +26,7 @@ from buildtally.streaming.live_job import REFRESH_INTERVAL
 
 log = logging.getLogger("buildtally")
 
-_READ_AS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READ_AS = {int: int, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,10 +45,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(args: argparse.Namespace) -> None:
     """Collect new builds and replace the reports of all configured jobs."""
     rules = _rules(args)
-    outcomes = refresh(open_session(), args.input_dir, args.output_dir, args.as_of or rules.now(), rules)
+    as_of = args.as_of or rules.now()
+    outcomes = refresh(open_session(), args.input_dir, args.output_dir, as_of, rules, args.job, args.mixed)
     summarize(outcomes, ["status"], jobs="count(*)", builds_added="sum(added)").orderBy("status").show()
 
 
+def _run(args: argparse.Namespace) -> None:
+    """Collect one job's new builds into its JSON-lines history and replace its report."""
+    folders = args.input_dir, args.output_dir
+    status = run_job(open_session(), *folders, args.job, args.as_of, args.range_hours, _rules(args))
+    if status != REPORTED:
+        raise BuildtallyError(f"the job {args.job!r} was not reported: {status}")
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Keep a history and its reports current from raw answers that land in a folder."""
     spark = open_session()
@@ -88,6 +99,10 @@ def _query(args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
     query = QUERIES[args.name]
     options = {option.name: getattr(args, option.name) for option in query.options}
+    now = RecordRules(time_zone=options.get("time_zone", GATED_BUILDS.time_zone)).now()
+    for option in query.options:
+        if option.annotation is datetime and options[option.name] is None:
+            options[option.name] = now if option.name == "as_of" else option.default + (now.date() - AS_OF.date())
     result = query.run(open_session(), args.input_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -126,14 +141,22 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refresh_command = command(_refresh, "input_dir", "output_dir")
-    refresh_command.add_argument("--as-of", type=datetime.fromisoformat, help="the end of the report range (now)")
-    _add_rules(refresh_command)
+    refresh_command.add_argument("--job", help="refresh only this job")
+    refresh_command.add_argument("--mixed", action="store_true", help="read both forms of answers and of histories")
+    run = command(_run, "input_dir", "output_dir", "job")
+    for batch in (refresh_command, run):
+        batch.add_argument("--as-of", type=datetime.fromisoformat, help="the end of the report range (now)")
+        batch.add_argument("--carry-project", action="store_true", help="fill a missing project from the build before")
 
     watch = command(_watch, "landing_dir", "output_dir")
     watch.add_argument("--every", default=REFRESH_INTERVAL, help="the time between refreshes (%(default)s)")
     watch.add_argument("--once", action="store_true", help="stop when what has landed is processed")
-    watch.add_argument("--range-hours", type=int, default=DEFAULT_RANGE_HOURS, help="the report range (%(default)s)")
-    _add_rules(watch)
+    watch.set_defaults(carry_project=False)
+
+    for ranged in (run, watch):
+        ranged.add_argument("--range-hours", type=int, default=DEFAULT_RANGE_HOURS, help="the range (%(default)s)")
+    for collector in (refresh_command, run, watch):
+        _add_rules(collector)
 
     command(_report, "output_dir", "job")
     command(_import, "files_dir", "output_dir")
@@ -150,7 +173,6 @@ def _add_rules(parser: argparse.ArgumentParser) -> None:
     rules.add_argument("--time-zone", type=_time_zone, default="UTC", help="the clock of stored times (%(default)s)")
     rules.add_argument("--url-prefix", default=GATED_BUILDS.url_prefix, help="the start of review links (%(default)s)")
     rules.add_argument("--all-triggers", action="store_true", help="keep manual builds and search all actions")
-    rules.add_argument("--carry-project", action="store_true", help="fill a missing project from the preceding build")
 
 
 def _add_query_options(parser: argparse.ArgumentParser, query: Query) -> None:
@@ -160,6 +182,9 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Query) -> None:
         flag = f"--{option.name.replace('_', '-')}"
         if option.annotation is bool:
             parser.add_argument(flag, action="store_true")
+        elif option.annotation is datetime:
+            days = (AS_OF.date() - option.default.date()).days
+            parser.add_argument(flag, type=datetime.fromisoformat, help=f"({days} days ago)" if days else "(now)")
         else:
-            read = _READ_AS.get(option.annotation, str)
+            read = _time_zone if option.name == "time_zone" else _READ_AS.get(option.annotation, str)
             parser.add_argument(flag, type=read, default=option.default, help="(%(default)s)")

@@ -20,10 +20,12 @@ HAS_SERVER = "coalesce(server_url, '') <> ''"
 RUNNABLE = f"(job <> '' AND {HAS_SERVER})"
 
 FINISHED = "(result IS NOT NULL AND duration_ms IS NOT NULL AND duration_ms <> 0)"
+TIMED = "timestamp_ms IS NOT NULL"
 
 # Epoch milliseconds of the years 1 to 9999, the times that a stored record can hold.
 _STORABLE = "BETWEEN -62135596800000 AND 253402300799999"
-TIMED = f"(timestamp_ms {_STORABLE} AND try_add(timestamp_ms, duration_ms) {_STORABLE})"
+TIMES_FIT = f"(timestamp_ms {_STORABLE} AND try_add(timestamp_ms, duration_ms) {_STORABLE})"
+TIMES_DO_NOT_FIT = f"({TIMED} AND {TIMES_FIT} IS NOT TRUE)"
 
 
 def parameter_list(action_index: int | None) -> str:

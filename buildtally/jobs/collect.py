@@ -1,6 +1,7 @@
 """Collecting new builds into a history.
 
 A stored build is never refreshed. A skipped one is not remembered, so every later run tries it again.
+Fetches with times that no record can hold are kept in the history folder's `SetAside`.
 """
 
 import logging
@@ -17,16 +18,14 @@ from buildtally.operators.listings import listed_builds, listed_details, listed_
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
-from buildtally.sinks.history_table import RECORDS, HistoryTable
+from buildtally.sinks.history_table import AUDIT, RECORDS, HistoryTable
 from buildtally.sinks.layout import cluster_by_job, shards_for, write_by_job
+from buildtally.sinks.set_aside import SetAside
 from buildtally.sources.history_lines import decode_lines, valid_records
 from buildtally.workspace import checkpoint, together
 
 log = logging.getLogger(__name__)
 
-_AUDIT = "audit"
-_AUDIT_ROW = {"job": "string", "run_day": "date", "added": "bigint", "stored": "bigint"}
-
 
 class FileCollection(NamedTuple):
     """The records that a run appended to the history files, and the jobs that it left out."""
@@ -40,7 +39,18 @@ def collect(
 ) -> DataFrame:
     """Append the listed, finished builds that the history lacks, and return their records."""
     with history.folder.exclusive():
-        return history.append(listed_records(listings, details, history.keys(), rules), source=details)
+        return store_records(history, listed_records(listings, details, history.keys(), rules), details)
+
+
+def store_records(history: HistoryTable, records: DataFrame, details: DataFrame) -> DataFrame:
+    """Append those of the records made from `details` that the history lacks, and return them."""
+    spark = history.folder.spark
+    added, _ = together(
+        spark,
+        lambda: history.append(records, source=details),
+        lambda: SetAside(spark, history.folder.path).add_impossible_times(details),
+    )
+    return added
 
 
 def collect_into_files(
@@ -48,10 +58,11 @@ def collect_into_files(
 ) -> FileCollection:
     """As `collect`, on JSON lines. A job with an invalid line is left out, since what it has stored is unknown."""
     with files.folder.exclusive():
-        stored, records = together(
+        stored, records, _ = together(
             files.folder.spark,
             lambda: checkpoint(decode_lines(files.lines()).selectExpr("job", "number", "line_id", "valid")),
             lambda: checkpoint(build_records(details, rules)),
+            lambda: SetAside(files.folder.spark, files.folder.path).add_impossible_times(details),
         )
         damaged = summarize(
             stored.where("NOT valid"), ["job"], invalid_lines="count(*)", first_bad_line_id="min(line_id)"
@@ -79,9 +90,10 @@ def collect_day_by_day(
     """
     folder = history.folder
     with folder.exclusive():
+        SetAside(folder.spark, folder.path).add_impossible_times(details)
         due = new_builds(records_by_run_day(listings, details, rules), sieve(history.keys(), details, BY_BUILD))
-        if completed := folder.labels():
-            due = derive(due, run_day=f"greatest(run_day, DATE '{max(completed.values())}')")
+        if last_day := folder.last_label():
+            due = derive(due, run_day=f"greatest(run_day, DATE '{last_day}')")
         due = checkpoint(cluster_by_job(due.where(f"run_day <= DATE '{until}'")))
         # One row per calendar day.
         builds_per_day = dict(summarize(due, ["run_day"], builds="count(*)").collect())
@@ -89,16 +101,16 @@ def collect_day_by_day(
             staged = _stage_days(history, due, shards_for(max(builds_per_day.values())))
             for day in sorted(builds_per_day):
                 with folder.batch(label=day.isoformat()) as batch:
-                    for table in (RECORDS, _AUDIT):
+                    for table in (RECORDS, AUDIT):
                         staged.move(f"{table}/day={day}", folder.location(table, batch))
                 log.info("the run of %s stored %d builds", day, builds_per_day[day])
+            history.merge_small()
     return daily_audit(history)
 
 
 def daily_audit(history: HistoryTable) -> DataFrame:
     """Per job and run day: the builds `added`, and the number `stored` afterwards."""
-    rows = history.folder.read(_AUDIT, _AUDIT_ROW, list(history.folder.labels()))
-    return summarize(rows, ["job", "run_day"], added="sum(added)", stored="max(stored)")
+    return summarize(history.audit(), ["job", "run_day"], added="sum(added)", stored="max(stored)")
 
 
 def _stage_days(history: HistoryTable, due: DataFrame, shards: int) -> Folder:
@@ -112,6 +124,6 @@ def _stage_days(history: HistoryTable, due: DataFrame, shards: int) -> Folder:
     together(
         spark,
         lambda: write_by_job(records, f"{staging}/{RECORDS}", ["number"], shards, clustered=True, under="day"),
-        lambda: audit.write.parquet(f"{staging}/{_AUDIT}", partitionBy="day"),
+        lambda: audit.write.parquet(f"{staging}/{AUDIT}", partitionBy="day"),
     )
     return Folder(spark, staging)

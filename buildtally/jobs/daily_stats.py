@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.operators.stats import bucket_stats, touched_bucket_stats
+from buildtally.functions.clock import DAY, bucket_of
+from buildtally.operators.stats import bucket_stats, touched_bucket_stats, touched_buckets
 from buildtally.schemas import METRICS
-from buildtally.sinks.history_table import HistoryTable
+from buildtally.sinks.history_table import HistoryTable, Progress
 from buildtally.sinks.keyed_table import KeyedTable
+from buildtally.workspace import checkpoint
 
 _ROW = {"job": "string", "bucket": "timestamp_ntz", "action": "string", **METRICS}
 
 
 class DailyStats:
-    """One row per job and day with a build. Each write is labelled with the last history batch that it covers."""
+    """One row per job and day with a build. Each write is labelled with how much of the history it covers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, _ROW, ["job", "bucket"])
@@ -21,21 +23,22 @@ class DailyStats:
         return self.table.read().drop("action")
 
     def catch_up(self, history: HistoryTable) -> DataFrame:
-        """Restate the days touched by builds stored since the last call, however old, and return those rows."""
+        """Restate the days, however old, that builds have entered or left since the last call; return those rows.
+
+        That covers new records in the history's base too. If the base has changed otherwise, all days are restated.
+        """
         with self.table.folder.exclusive():
-            covered = max(map(int, self.table.folder.labels().values()), default=None)
-            batches = history.folder.visible()
-            newest = max(batches, default=0)
-            if covered == newest:
-                changes = self.table.changes([])
-            else:
-                changes = self.table.upsert(_restated(history, batches, covered), label=str(newest))
-        return changes.selectExpr(*_ROW)
-
-
-def _restated(history: HistoryTable, batches: list[int], covered: int | None) -> DataFrame:
-    if covered is None:
-        return bucket_stats(history.builds(batches=batches), ["job"]).selectExpr("*", "'insert' AS action")
-    old = history.builds(batches=[batch for batch in batches if batch <= covered])
-    new = history.records(batches=[batch for batch in batches if batch > covered]).drop("origin")
-    return touched_bucket_stats(old, new, ["job"])
+            changes = self._restate(history, history.progress(self.table.folder.last_label()))
+        return changes.where("present").selectExpr(*_ROW)
+
+    def _restate(self, history: HistoryTable, progress: Progress) -> DataFrame:
+        if progress.before == progress.now:
+            return self.table.changes([])
+        if progress.before is None:
+            stats = bucket_stats(history.builds_at(progress), ["job"]).selectExpr("*", "'insert' AS action")
+            return self.table.upsert(stats, label=progress.bookmark, whole=True)
+        changes = history.changes(progress, ["result", "start_time", "duration_sec"])
+        touched = checkpoint(touched_buckets(changes, ["job"]))
+        days = touched.drop("gained")
+        builds = history.builds_at(progress, days, bucket=bucket_of("start_time", DAY))
+        return self.table.restate(days, touched_bucket_stats(builds, touched, ["job"]), progress.bookmark)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from buildtally.functions.builds import HAS_AGENT
+from buildtally.functions.builds import HAS_AGENT, KNOWN_RESULT
+from buildtally.operators.history import report_builds
 from buildtally.operators.joins import salted_join
 from buildtally.operators.reports import report_headers, report_tables
 from buildtally.operators.stats import merge_histogram, range_histogram, range_stats
@@ -23,8 +24,20 @@ def publish_reports(store: ReportStore, builds: DataFrame, period: ReportRange,
     publish_histogram(store, histogram, period, jobs)
 
 
+def publish_history(
+    store: ReportStore, history: DataFrame, period: ReportRange, jobs: DataFrame | None = None, counts: str = "true"
+) -> None:
+    """As `publish_reports`, from a history with replaced records, of which only the range is shuffled.
+
+    Builds whose last record fails the condition `counts` are left out.
+    """
+    builds = report_builds(history, period.start, _BY_AGENT, f"({KNOWN_RESULT} AND {counts})")
+    reported = history.where(counts).selectExpr("job").distinct() if jobs is None else jobs
+    publish_histogram(store, report_histogram(builds, period, jobs), period, reported)
+
+
 def report_histogram(builds: DataFrame, period: ReportRange, jobs: DataFrame | None = None) -> DataFrame:
-    """The one pass over the history from which both job and agent statistics follow."""
+    """The one pass over the builds from which both job and agent statistics follow."""
     if jobs is not None:
         builds = salted_join(builds, jobs, _BY_JOB, "number")
     return checkpoint(range_histogram(builds, _BY_AGENT, period))

@@ -5,68 +5,99 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.jobs.collect import collect
+from buildtally.jobs.intake import mixed_intake, table_intake
 from buildtally.jobs.publish import publish_histogram, report_histogram
-from buildtally.operators.frames import summarize
+from buildtally.jobs.tally import Tally, stand_ins, tally_of
+from buildtally.operators.frames import summarize, totals
 from buildtally.operators.joins import salted_join
 from buildtally.operators.records import GATED_BUILDS, RecordRules
-from buildtally.operators.reports import job_options
+from buildtally.operators.reports import job_options, longest_range
 from buildtally.operators.timeseries import ReportRange
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.layout import save
 from buildtally.sinks.report_store import ReportStore
-from buildtally.sources.answers import usable_listings
-from buildtally.sources.tables import read_details, read_earlier_history, read_table
-from buildtally.workspace import checkpoint
+from buildtally.sinks.set_aside import SetAside
+from buildtally.sources.tables import read_table
+from buildtally.workspace import checkpoint, together
 
 
 def refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime, rules: RecordRules = GATED_BUILDS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: datetime,
+    rules: RecordRules = GATED_BUILDS,
+    job: str | None = None,
+    mixed: bool = False,
 ) -> DataFrame:
-    """Refresh every job in `job_settings` and return one row per job with its `status`.
+    """Refresh every job in `job_settings`, or only `job`, and return one row per job with its `status`.
 
-    Keeps `history`, `reports` and `runs` under `output_dir`. A job's trouble is a status, not an error:
+    Keeps `history`, `tally`, `reports` and `runs` under `output_dir`. A job's trouble is a status, not an error:
     it keeps its old report and the other jobs go on. The history stays locked from the first read to
-    the last write, and a repeated or restarted run stores no build twice.
+    the last write, and a repeated or restarted run stores no build twice. After the first run, builds older than
+    the longest range are no longer shuffled. A `mixed` fleet has both forms of answers and of histories.
     """
-    period = ReportRange(as_of, hours=None)
-    history = HistoryTable(spark, f"{output_dir}/history", read_earlier_history(spark, input_dir))
+    if mixed:
+        intake = mixed_intake(spark, input_dir, SetAside(spark, f"{output_dir}/history"), rules, job)
+    else:
+        intake = table_intake(spark, input_dir, job)
+    history = HistoryTable(spark, f"{output_dir}/history", intake.base, intake.files)
     reports = ReportStore(spark, f"{output_dir}/reports")
 
-    options = job_options(read_table(spark, input_dir, "job_settings"))
-    runnable = options.where("runnable").selectExpr("job")
-    polls = salted_join(read_table(spark, input_dir, "job_listings"), runnable, ["job"], "listing_id", "left_semi")
-    listings = checkpoint(usable_listings(polls))
-    jobs = options.join(listings.selectExpr("job", "true AS listed").distinct(), "job", "left")
+    options = job_options(read_table(spark, input_dir, "job_settings", job))
+    jobs = checkpoint(_with_obstacles(options, intake.damaged_jobs, intake.listings))
+    ready = jobs.where("obstacle IS NULL").selectExpr("job", "range_hours")
+    listings = salted_join(intake.listings, ready.selectExpr("job"), ["job"], "listing_id", "left_semi")
+    period, since = ReportRange(as_of, hours=None), longest_range(ready, as_of).start
+
+    def tally_history() -> DataFrame:
+        """The kept tally is that of the whole fleet, which a run for one job does not read."""
+        if job is None:
+            return Tally(spark, f"{output_dir}/tally").catch_up(history)
+        return checkpoint(tally_of(history.builds(job)))
 
     with history.folder.exclusive():
-        added = collect(history, listings, read_details(spark, input_dir), rules)
-        histogram = report_histogram(history.builds(), period, jobs.where("listed").selectExpr("job", "range_hours"))
-        outcomes = checkpoint(_job_outcomes(jobs, histogram, added, period))
+        added = collect(history, listings, intake.details, rules)
+        tally, recent = together(
+            spark, tally_history, lambda: report_histogram(history.builds_since(since, job), period, ready)
+        )
+        outcomes, older = together(
+            spark,
+            lambda: checkpoint(_job_outcomes(jobs, tally, recent, added, period)),
+            lambda: report_histogram(stand_ins(tally, since), period, ready),
+        )
         reported = outcomes.where("status = 'reported'").selectExpr("job", "range_hours")
-        sound = salted_join(histogram, reported.selectExpr("job"), ["job"], "agent, duration_sec", "left_semi")
+        sound = salted_join(recent.union(older), reported.selectExpr("job"), ["job"], "agent, duration_sec", "left_semi")
         publish_histogram(reports, sound, period, reported)
         with new_version(spark, f"{output_dir}/runs") as place:
-            return save(_with_summary(outcomes, reports.table("summary")), place("outcomes"))
+            return save(_with_summary(outcomes, reports.table("summary", job)), place("outcomes"))
 
 
-def _job_outcomes(jobs: DataFrame, histogram: DataFrame, added: DataFrame, period: ReportRange) -> DataFrame:
-    tally = summarize(
-        histogram, ["job"], builds="sum(builds)", known="sum(success + failure + aborted)", latest="max(bucket)"
-    )
-    status = f"""CASE
+def _with_obstacles(options: DataFrame, damaged_jobs: DataFrame, listings: DataFrame) -> DataFrame:
+    obstacle = """CASE
         WHEN NOT runnable THEN 'bad_options'
-        WHEN listed IS NULL THEN 'no_listing'
-        WHEN known < builds THEN 'unknown_result'
-        WHEN latest > {period.cutoff} THEN 'reported'
-        ELSE 'empty' END"""
-    counted = jobs.join(tally, "job", "left").join(summarize(added, ["job"], added="count(*)"), "job", "left")
-    return counted.selectExpr(
+        WHEN damaged THEN 'damaged'
+        WHEN listed IS NULL THEN 'no_listing' END"""
+    listed = listings.selectExpr("job", "true AS listed").distinct()
+    jobs = options.join(listed, "job", "left").join(damaged_jobs.selectExpr("job", "true AS damaged"), "job", "left")
+    return jobs.selectExpr("job", "range_hours", f"{obstacle} AS obstacle")
+
+
+def _job_outcomes(
+    jobs: DataFrame, tally: DataFrame, histogram: DataFrame, added: DataFrame, period: ReportRange
+) -> DataFrame:
+    evidence = tally.selectExpr("job", "builds", "known", "0 AS added", "false AS in_range")
+    evidence = evidence.union(added.selectExpr("job", "0", "0", "1", "false"))
+    evidence = evidence.union(histogram.selectExpr("job", "0", "0", "0", f"bucket > {period.cutoff}"))
+    counts = summarize(evidence, ["job"], **totals("builds", "known", "added"), in_range="any(in_range)")
+    status = "CASE WHEN known < builds THEN 'unknown_result' WHEN in_range THEN 'reported' ELSE 'empty' END"
+    return jobs.join(counts, "job", "left").selectExpr(
         "job",
         "range_hours",
-        f"{status} AS status",
-        "IF(listed, coalesce(builds, 0) - coalesce(added, 0), NULL) AS stored",
-        "IF(listed, coalesce(added, 0), NULL) AS added",
+        f"coalesce(obstacle, {status}) AS status",
+        "IF(obstacle IS NULL, coalesce(builds - added, 0), NULL) AS stored",
+        "IF(obstacle IS NULL, coalesce(added, 0), NULL) AS added",
     )
 
 

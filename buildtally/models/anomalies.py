@@ -4,9 +4,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from buildtally.functions.clock import DAY, day_of
+from buildtally.functions.clock import DAY, day_of, monday_of
 from buildtally.operators.frames import derive, summarize
-from buildtally.operators.history import builds_since
 from buildtally.operators.stats import bucket_metrics
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS
 
@@ -17,55 +16,60 @@ _MAD_TO_SIGMA = 1.4826
 _BUILD_NOISE = 0.25
 _DAY_NOISE = 0.05
 
+# A job is in regular use from the first week that has this share of the builds of its usual week.
+_SHARE_OF_REGULAR_USE = 0.2
 
-def report_anomalies(
-    history: DataFrame,
-    as_of: datetime,
-    range_hours: int = DEFAULT_RANGE_HOURS,
-    learning_days: int = 42,
-    min_days: int = 7,
-    threshold: float = 3.5,
+
+def daily_scores(
+    builds: DataFrame, as_of: datetime, range_hours: int = DEFAULT_RANGE_HOURS, min_days: int = 7, min_builds: int = 100
 ) -> DataFrame:
-    """One row per job, report day and `metric` whose `score` is at least `threshold` in either direction.
+    """One row per job, report day and `metric`: what was `observed` and `expected`, and the departure's `score`.
 
-    What is `expected` is learned from the `learning_days` before the report, of which `min_days` must
-    have a value. A departure is measured against the sampling noise of that day's number of builds, and
-    discounted by how much more than that the job normally varies. Volume is learned apart for weekends,
-    and a day that is not over yet is never too quiet.
+    What is expected is learned from all builds before the report, however old. A metric is `judged` if that gave
+    it `min_days` values or, for failure rate and duration, `min_builds` builds. A departure is measured against
+    the sampling noise of that day's number of builds, and discounted by how much more than that the job normally
+    varies. Volume is learned apart for weekends, and a day that is not over yet is never too quiet.
     """
     first_reported = (as_of - timedelta(hours=range_hours)).date() + timedelta(1)
-    first_learned = first_reported - timedelta(learning_days)
     today = f"DATE '{as_of.date()}'"
-    covered = builds_since(history, first_learned).where(f"{day_of('start_time')} <= {today}")
-    days = derive(_daily_series(covered, today), learned=f"day < DATE '{first_reported}'")
-    series = "OVER (PARTITION BY job, metric)"
+    days = derive(_daily_series(builds, today), learned=f"day < DATE '{first_reported}'")
+    series, lesson = "OVER (PARTITION BY job, metric)", "IF(learned, abs(departure), NULL)"
     scored = derive(
-        _departures(days).where("departure IS NOT NULL"),
-        score=f"departure / greatest(1, {_MAD_TO_SIGMA} * median(IF(learned, abs(departure), NULL)) {series})",
-        days_learned=f"count_if(learned) {series}",
-    )
-    unfinished = f"metric = 'builds' AND score < 0 AND day = {today}"
-    flagged = scored.where(
-        f"NOT learned AND days_learned >= {min_days:d} AND abs(score) >= {threshold:f} AND NOT ({unfinished})"
+        _departures(days),
+        score=f"departure / greatest(1, {_MAD_TO_SIGMA} * median({lesson}) {series})",
+        judged=f"count({lesson}) {series} >= {min_days:d} OR sum(IF(learned, sample, 0)) {series} >= {min_builds:d}",
     )
-    return flagged.selectExpr(
-        "job", "day", "metric", "observed", "expected", "score", "IF(score > 0, 'high', 'low') AS direction"
+    unfinished = f"metric = 'builds' AND score < 0 AND day >= {today}"
+    return scored.where("NOT learned AND observed IS NOT NULL").selectExpr(
+        "job", "day", "metric", "observed", "expected", f"IF({unfinished}, 0, score) AS score", "judged"
     )
 
 
+def anomalies(scores: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """The judged days whose score is at least `threshold` in either `direction`."""
+    flagged = scores.where(f"judged AND abs(score) >= {threshold:f}")
+    return flagged.selectExpr("* EXCEPT (judged)", "IF(score > 0, 'high', 'low') AS direction")
+
+
+def unjudged(scores: DataFrame) -> DataFrame:
+    """The jobs and metrics with too little history to say what is normal, and their number of report `days`."""
+    return summarize(scores.where("NOT judged"), ["job", "metric"], days="count(*)")
+
+
 def _daily_series(builds: DataFrame, today: str) -> DataFrame:
-    """Every day from a job's first until today, so that a job that fell silent shows it.
+    """Every day from a job's first until today or its last, so that a job that fell silent shows it.
 
-    What is gathered per job is one entry for each day learned or reported.
+    What is gathered per job is one entry for each day on which it ran.
     """
     values = "struct(total + aborted AS builds, failure, total, success, success_duration_min_50th AS minutes)"
     jobs = summarize(
         derive(bucket_metrics(builds, ["job"], DAY), day=day_of("bucket")),
         ["job"],
         first_day="min(day)",
+        last_day=f"greatest(max(day), {today})",
         by_day=f"map_from_entries(collect_list(struct(day, {values})))",
     )
-    days = jobs.selectExpr("job", "by_day", f"explode(sequence(first_day, {today})) AS day")
+    days = jobs.selectExpr("job", "by_day", "explode(sequence(first_day, last_day)) AS day")
     return days.selectExpr(
         "job",
         "day",
@@ -75,11 +79,17 @@ def _daily_series(builds: DataFrame, today: str) -> DataFrame:
 
 
 def _departures(days: DataFrame) -> DataFrame:
-    """Three rows per day, in units of sampling noise: Poisson for volume, binomial for failures."""
+    """Three rows per day, in units of sampling noise: Poisson for volume, binomial for failures.
+
+    The empty days between a few stray old builds and a job's regular use say nothing about its volume.
+    """
     job = "OVER (PARTITION BY job)"
+    weekly = derive(days, in_week=f"sum(IF(learned, builds, 0)) OVER (PARTITION BY job, {monday_of('day')})")
+    usual_week = f"try_divide(sum(IF(learned, builds * in_week, 0)) {job}, sum(IF(learned, builds, 0)) {job})"
+    in_use = f"max(in_week) OVER (PARTITION BY job ORDER BY day) >= {_SHARE_OF_REGULAR_USE} * {usual_week}"
     usual = derive(
-        days,
-        usual_builds="median(IF(learned, builds, NULL)) OVER (PARTITION BY job, weekday(day) >= 5)",
+        derive(weekly, volume=f"IF({in_use}, builds, NULL)"),
+        usual_builds="median(IF(learned, volume, NULL)) OVER (PARTITION BY job, weekday(day) >= 5)",
         usual_rate=f"(sum(IF(learned, failure, 0)) {job} + 0.5d) / (sum(IF(learned, total, 0)) {job} + 1)",
         usual_minutes=f"median(IF(learned, minutes, NULL)) {job}",
         rate="try_divide(failure, total)",
@@ -92,8 +102,9 @@ def _departures(days: DataFrame) -> DataFrame:
         "day",
         "learned",
         f"""stack(3,
-            'builds', double(builds), usual_builds, 2 * (sqrt(builds + 0.375) - sqrt(usual_builds + 0.375)),
-            'failure_pct', 100 * rate, 100 * usual_rate, signum(rate - usual_rate) * sqrt(abs({deviance})),
-            'p50_minutes', minutes, usual_minutes, (log1p(60 * minutes) - log1p(60 * usual_minutes)) / {duration_noise}
-        ) AS (metric, observed, expected, departure)""",
+            'builds', 0L, double(builds), usual_builds, 2 * (sqrt(volume + 0.375) - sqrt(usual_builds + 0.375)),
+            'failure_pct', total, 100 * rate, 100 * usual_rate, signum(rate - usual_rate) * sqrt(abs({deviance})),
+            'p50_minutes', success, minutes, usual_minutes,
+                (log1p(60 * minutes) - log1p(60 * usual_minutes)) / {duration_noise}
+        ) AS (metric, sample, observed, expected, departure)""",
     )

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from buildtally.functions.arithmetic import floor_div
 from buildtally.functions.clock import HOUR, plus_seconds, seconds_between
 from buildtally.functions.literals import moment
-from buildtally.operators.frames import derive, summarize
+from buildtally.operators.frames import derive, over, summarize
+from buildtally.workspace import checkpoint
 
 _HOURS_PER_WEEK = 168
-_WEEKS_LEARNED = 6
 _WEEKLY_DECAY = 0.85
 
 # An hour's own average is trusted as much as the smooth profile once the profile expects this many starts.
@@ -20,33 +20,22 @@ _STARTS_FOR_EQUAL_TRUST = 2000
 def forecast_load(builds: DataFrame, start: datetime) -> DataFrame:
     """For the 168 hours from `start`: each queue's `forecast`, its `actual` starts and a `baseline` of a week earlier.
 
-    Only builds before `start` are learned from. The forecast is the weekday's usual volume times the
-    hour's usual share of a day, recent weeks counting more; a busy queue leans towards each hour's own mean.
+    All builds before `start`, and only those, are learned from. The forecast is the weekday's usual volume times
+    the hour's usual share of a day, recent weeks counting more; a busy queue leans towards each hour's own mean.
     """
-    oldest = -_WEEKS_LEARNED * _HOURS_PER_WEEK
     offset = floor_div(seconds_between(moment(start), "start_time"), HOUR)
-    dated = derive(builds, offset=f"greatest({offset}, {oldest - 1})").where(f"offset < {_HOURS_PER_WEEK}")
-    # Older builds share one offset, so a queue's map has at most an entry per hour learned or forecast.
-    queues = summarize(
-        summarize(dated, ["queue", "offset"], starts="count(*)"),
-        ["queue"],
-        starts="map_from_entries(collect_list(struct(offset, starts)))",
-        first_offset=f"greatest(min(offset), {oldest})",
-    )
-    hours = queues.where("first_offset < 0").selectExpr("*", f"explode(sequence(0L, {_HOURS_PER_WEEK - 1})) AS hour")
-
-    weeks_seen = f"sequence(1, greatest(1, (hour - first_offset) div {_HOURS_PER_WEEK}))"
-
-    def weighted(value: str) -> str:
-        return f"aggregate({weeks_seen}, 0d, (total, age) -> total + pow({_WEEKLY_DECAY}, age) * {value})"
-
-    means = hours.selectExpr(
-        "queue",
-        "hour",
-        "coalesce(starts[hour], 0) AS actual",
-        f"coalesce(starts[hour - {_HOURS_PER_WEEK}], 0) AS baseline",
-        f"{weighted(f'coalesce(starts[hour - age * {_HOURS_PER_WEEK}], 0)')} / {weighted('1')} AS mean",
+    dated = derive(builds, age=f"-{floor_div(offset, _HOURS_PER_WEEK)}", hour=f"pmod({offset}, {_HOURS_PER_WEEK})")
+    starts = checkpoint(summarize(dated.where("age >= 0"), ["queue", "age", "hour"], starts="count(*)"))
+    shares = _week_shares(starts.where("age > 0"))
+    every_hour = shares.where("age = 1").selectExpr("queue", f"explode(sequence(0L, {_HOURS_PER_WEEK - 1})) AS hour")
+    means = summarize(
+        starts.join(shares, ["queue", "age"], "left"),
+        ["queue", "hour"],
+        actual="sum(IF(age = 0, starts, 0))",
+        baseline="sum(IF(age = 1, starts, 0))",
+        mean="sum(starts * share)",
     )
+    means = every_hour.join(means, ["queue", "hour"], "left").fillna(0)
     day_volume = "sum(mean) OVER (PARTITION BY queue, hour div 24)"
     hour_share = "try_divide(sum(mean) OVER (PARTITION BY queue, hour % 24), sum(mean) OVER (PARTITION BY queue))"
     smoothed = derive(means, profile=f"coalesce({day_volume} * {hour_share}, 0)")
@@ -59,6 +48,21 @@ def forecast_load(builds: DataFrame, start: datetime) -> DataFrame:
     )
 
 
+def _week_shares(starts: DataFrame) -> DataFrame:
+    """What each past week, by its `age`, counts in a queue's means.
+
+    Besides fading with age, a week counts only as far as the queue had come into use by then. So a few stray old
+    builds, and the empty weeks after them, do not dilute the means, while quiet weeks since do count.
+    """
+    weeks = summarize(starts, ["queue", "age"], starts="sum(starts)")
+    fading = f"pow({_WEEKLY_DECAY}, age)"
+    usual = f"try_divide(sum({fading} * starts * starts), sum({fading} * starts))"
+    ages = summarize(weeks, ["queue"], oldest="max(age)", usual=usual)
+    calendar = ages.selectExpr("*", "explode(sequence(1L, oldest)) AS age").join(weeks, ["queue", "age"], "left")
+    weighed = derive(calendar, weight=f"{fading} * pow(least(1, max(starts) {over(['queue'], 'age DESC')} / usual), 2)")
+    return weighed.selectExpr("queue", "age", "weight / sum(weight) OVER (PARTITION BY queue) AS share")
+
+
 def forecast_quality(forecast: DataFrame) -> DataFrame:
     """One row: the actual starts, and the summed absolute errors of forecast and baseline."""
     return summarize(

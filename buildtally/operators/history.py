@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from buildtally.errors import UnknownResultError
-from buildtally.functions.builds import UNKNOWN_RESULT
+from buildtally.functions.builds import KNOWN_RESULT, UNKNOWN_RESULT
 from buildtally.functions.literals import moment
 from buildtally.operators.frames import first_rows, not_null, summarize
 from buildtally.operators.joins import sieve
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
+from buildtally.workspace import checkpoint, together
 
 # Every per-build shuffle names the key in this order, so that one partitioning serves consecutive steps.
 # The number goes first because it settles most comparisons without looking at the job's name.
@@ -33,8 +34,39 @@ def builds_since(history: DataFrame, since: date) -> DataFrame:
     a record is written after the one that it replaces, so the history is read from its first record in range.
     """
     in_range = f"start_time >= {moment(since)}"
-    (first_line,) = history.where(in_range).selectExpr("min(line_id)").first()
-    return latest_records(history.where("false" if first_line is None else f"line_id >= {first_line}")).where(in_range)
+    return latest_records(history.where(_from_first(history, in_range))).where(in_range)
+
+
+def report_builds(history: DataFrame, since: date, series: list[str], counts: str = KNOWN_RESULT) -> DataFrame:
+    """As few builds as give the same report from `since` on as all would: the older part is not shuffled.
+
+    Of the builds that meet `counts`, a report needs those in its range. Of the older ones it needs to know only
+    whether a series has any, so one record per series is called as a witness and checked for being current.
+    Only the few series whose witness has been replaced have all their old records looked at.
+    """
+    in_range, old = f"start_time >= {moment(since)}", f"counts AND start_time < {moment(since)}"
+    needed = ["line_id", *series, "number", "result", "start_time", "duration_sec"]
+    records = history.selectExpr(*needed, f"{counts} AS counts")
+    recent, witnesses = together(
+        history.sparkSession,
+        lambda: _from_first(history, in_range),
+        lambda: checkpoint(summarize(records.where(old), series, number="min(number)")),
+    )
+    heard = records.where(recent).union(sieve(records.where(f"NOT {recent}"), witnesses, BY_BUILD))
+    builds = checkpoint(latest_records(heard).where("counts"))
+
+    testimony = witnesses.selectExpr(*series, "false AS stands").union(builds.where(old).selectExpr(*series, "true"))
+    doubtful = checkpoint(summarize(testimony, series, stands="any(stands)").where("NOT stands"))
+    if not doubtful.isEmpty():
+        others = sieve(records, sieve(records.where(old), doubtful, series), BY_BUILD)
+        builds = builds.union(latest_records(others).where(old))
+    return builds.drop("line_id", "counts")
+
+
+def _from_first(history: DataFrame, condition: str) -> str:
+    """The condition that holds for the first record to meet `condition` and for all written after it."""
+    (first_line,) = history.where(condition).selectExpr("min(line_id)").first()
+    return "false" if first_line is None else f"(line_id >= {first_line})"
 
 
 def build_keys(rows: DataFrame) -> DataFrame:

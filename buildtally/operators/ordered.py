@@ -2,7 +2,8 @@
 
 A plain window sorts a whole group in one task. Here each group is cut into blocks along its order;
 blocks are scanned in parallel, and one row per block carries the state from block to block.
-The order is given by `position`, an integer that is unique within a group. Keys must not be null.
+The order is given by `position`, an integer, and where that can repeat within a group by `ties`.
+Keys must not be null.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,13 @@ NUMBERS_PER_BLOCK = 4096
 
 
 def running_max(
-    frame: DataFrame, keys: list[str], position: str, value: str, name: str, block_size: int = NUMBERS_PER_BLOCK
+    frame: DataFrame,
+    keys: list[str],
+    position: str,
+    value: str,
+    name: str,
+    block_size: int = NUMBERS_PER_BLOCK,
+    ties: str = "",
 ) -> DataFrame:
     """Add `name`: the greatest non-null `value` among the group's rows before this one."""
     blocks = [*keys, "_block"]
@@ -22,7 +29,7 @@ def running_max(
     carried = summarize(rows, blocks, _last=f"max({value})").selectExpr(
         *blocks, f"max(_last) {over(keys, '_block', BEFORE_HERE)} AS _carried"
     )
-    earlier = f"greatest(_carried, max({value}) {over(blocks, position, BEFORE_HERE)})"
+    earlier = f"greatest(_carried, max({value}) {over(blocks, _order(position, ties), BEFORE_HERE)})"
     return rows.join(carried, blocks).selectExpr("* EXCEPT (_block, _carried)", f"{earlier} AS {name}")
 
 
@@ -38,7 +45,6 @@ def running_sums(
     """For each amount add `<amount>_so_far`, its sum up to and including this row, and `<amount>_in_all`.
 
     All rows count, but only those that meet the condition `wanted` are returned, and only their blocks are sorted.
-    Where positions can be equal, `ties` orders those rows.
     """
     blocks = [*keys, "_block"]
     rows = _in_blocks(frame, keys, position, block_size)
@@ -48,10 +54,14 @@ def running_sums(
         *(f"sum({name}) {over(keys, '_block', UP_TO_HERE)} - {name} AS {name}_so_far" for name in amounts),
         *(f"sum({name}) {over(keys, '_block', WHOLE_GROUP)} AS {name}_in_all" for name in amounts),
     )
-    within = over(blocks, f"{position}, {ties}" if ties else position, UP_TO_HERE)
+    within = over(blocks, _order(position, ties), UP_TO_HERE)
     sums = {f"{name}_so_far": f"{name}_so_far + sum({name}) {within}" for name in amounts}
     return derive(rows.join(carried.where("_wanted"), blocks), **sums).where(wanted).drop("_block", "_wanted")
 
 
+def _order(position: str, ties: str) -> str:
+    return f"{position}, {ties}" if ties else position
+
+
 def _in_blocks(frame: DataFrame, keys: list[str], position: str, block_size: int) -> DataFrame:
     return not_null(derive(frame, _block=floor_div(position, block_size)), [*keys, "_block"])

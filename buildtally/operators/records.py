@@ -8,7 +8,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame
 
 from buildtally.functions.arithmetic import floor_div
-from buildtally.functions.builds import FINISHED, HAS_QUEUE, TIMED, parameter_list, parameter_value
+from buildtally.functions.builds import FINISHED, HAS_QUEUE, TIMED, TIMES_FIT, parameter_list, parameter_value
 from buildtally.functions.clock import wall_clock
 from buildtally.functions.literals import text
 from buildtally.operators.frames import derive
@@ -77,11 +77,14 @@ def queued_builds(fetches: DataFrame) -> DataFrame:
 
 
 def build_times(fetches: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """Add `start_time`, `end_time` and `duration_sec`, each rounded down to seconds on its own."""
+    """Add `start_time`, `end_time` and `duration_sec`, each rounded down to seconds on its own.
+
+    Both times are null if either lies outside the years 1 to 9999.
+    """
     return derive(
         fetches,
-        start_time=wall_clock("timestamp_ms", time_zone),
-        end_time=wall_clock("timestamp_ms + duration_ms", time_zone),
+        start_time=wall_clock(f"IF({TIMES_FIT}, timestamp_ms, NULL)", time_zone),
+        end_time=wall_clock(f"IF({TIMES_FIT}, timestamp_ms + duration_ms, NULL)", time_zone),
         duration_sec=floor_div("duration_ms", 1000),
     )
 
@@ -105,7 +108,7 @@ def carry_project(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> Data
 
 def storable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
     """Every fetch from which a record can be made, with the record's columns added."""
-    fetches = build_params(timed_builds(details), rules).withColumnRenamed("built_on", "agent")
+    fetches = build_params(timed_builds(details).where(TIMES_FIT), rules).withColumnRenamed("built_on", "agent")
     if not rules.keep_manual:
         fetches = queued_builds(fetches)
     if rules.carry_project:
@@ -114,6 +117,15 @@ def storable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> D
     return change_urls(build_times(fetches, rules.time_zone), rules.url_prefix)
 
 
+def unstorable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
+    """Every finished fetch from which no record can be made, with the `reason`."""
+    reason = f"""CASE
+        WHEN NOT ({TIMED}) THEN 'no_timestamp'
+        WHEN {TIMES_FIT} IS NOT TRUE THEN 'time_out_of_range'
+        WHEN ({HAS_QUEUE} OR {rules.keep_manual}) IS NOT TRUE THEN 'no_queue' END"""
+    return derive(build_params(finished_builds(details), rules), reason=reason).where("reason IS NOT NULL")
+
+
 def build_records(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
     """One record per build, from its first storable fetch. Earlier fetches of the running build block nothing."""
     return one_per_build(storable_fetches(details, rules), "fetch_id").selectExpr(*BUILD_RECORD)

@@ -1,6 +1,7 @@
 """The parts of a job's report: header, summary and the series of four charts."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,11 @@ def job_options(settings: DataFrame) -> DataFrame:
     )
 
 
+def longest_range(jobs: DataFrame, as_of: datetime) -> ReportRange:
+    """A range that covers the `range_hours` of all these jobs."""
+    return ReportRange(as_of, jobs.selectExpr("coalesce(max(range_hours), 0)").first()[0])
+
+
 def report_headers(jobs: DataFrame, period: ReportRange) -> DataFrame:
     """Title, bucket width, reporting period and generation time. Titles count whole days, rounded down."""
     span = f"IF({period.hourly}, {period.length} || ' hours', ({period.length} div 24) || ' days')"

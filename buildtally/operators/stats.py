@@ -13,7 +13,6 @@ from buildtally.functions.builds import ABORTED, FAILED, HAS_AGENT, KNOWN_RESULT
 from buildtally.functions.clock import DAY, bucket_of
 from buildtally.operators.frames import derive, summarize, totals
 from buildtally.operators.history import require_known_results
-from buildtally.operators.joins import sieve
 from buildtally.operators.percentiles import percentile, ranked
 from buildtally.operators.timeseries import ReportRange, gap_fill, report_range, round_metrics, time_buckets, zero_fill
 
@@ -122,14 +121,16 @@ def bucket_stats(builds: DataFrame, keys: list[str], width: int = DAY) -> DataFr
     return zero_fill(round_metrics(bucket_metrics(builds, keys, width)))
 
 
-def touched_bucket_stats(old: DataFrame, new: DataFrame, keys: list[str], width: int = DAY) -> DataFrame:
-    """Statistics over old and new builds of only the buckets with a new one, each an 'update' or an 'insert'."""
+def touched_buckets(changes: DataFrame, keys: list[str], width: int = DAY) -> DataFrame:
+    """The buckets that builds entered (a `change` of 1) or left (-1), with the builds `gained` on balance."""
+    return summarize(time_buckets(reportable_builds(changes), width), [*keys, "bucket"], gained="sum(change)")
+
+
+def touched_bucket_stats(builds: DataFrame, touched: DataFrame, keys: list[str], width: int = DAY) -> DataFrame:
+    """Statistics of only the touched buckets: an 'update' for one that had builds before, else an 'insert'."""
     buckets = [*keys, "bucket"]
-    old, new = (time_buckets(reportable_builds(builds), width) for builds in (old, new))
-    touched = summarize(new, buckets, _arrived="count(*)")
-    restated = bucket_stats(sieve(old, new, buckets).unionByName(new), keys, width).join(touched, buckets)
-    action = "IF(success + failure + aborted > _arrived, 'update', 'insert') AS action"
-    return restated.selectExpr(*buckets, action, *_ALL_METRICS)
+    action = "IF(success + failure + aborted > gained, 'update', 'insert') AS action"
+    return bucket_stats(builds, keys, width).join(touched, buckets).selectExpr(*buckets, action, *_ALL_METRICS)
 
 
 def range_histogram(builds: DataFrame, keys: list[str], period: ReportRange) -> DataFrame:

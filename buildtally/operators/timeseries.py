@@ -1,7 +1,7 @@
 """Regular time series: buckets, report ranges, empty buckets and rounding."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +25,7 @@ def bucket_width(range_hours: int | str) -> str:
 class ReportRange:
     """The `hours` before `as_of`. With `hours=None`, each row brings its own in a `range_hours` column.
 
-    The properties are SQL expressions, which Spark folds to constants when all rows share one range.
+    Most properties are SQL expressions, which Spark folds to constants when all rows share one range.
     """
 
     as_of: datetime
@@ -36,6 +36,11 @@ class ReportRange:
         """The columns that rows must keep for the expressions to resolve."""
         return ["range_hours"] if self.hours is None else []
 
+    @property
+    def start(self) -> datetime:
+        """The cutoff of a range that all rows share. No reported build starts before it."""
+        return self.as_of - timedelta(hours=min(self.hours, (self.as_of - datetime.min) // timedelta(hours=1)))
+
     @property
     def length(self) -> str:
         """The number of hours."""

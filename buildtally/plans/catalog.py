@@ -18,11 +18,13 @@ from buildtally.plans import (
     reliability,
     report_steps,
     reports,
+    runs,
     statistics,
     streams,
 )
 
 _MODULES = (
+    runs,
     collection,
     statistics,
     reports,

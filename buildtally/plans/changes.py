@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.operators import changes
+from buildtally.operators import breakages, changes, selection
 from buildtally.plans import shared_sql as sql
 from buildtally.sources.tables import read_builds
 
@@ -64,3 +64,34 @@ SELECT a.job AS job_a, b.job AS job_b, count(*) AS both_ran, count(*) FILTER (a.
 FROM runs a JOIN runs b ON a.change_id = b.change_id AND a.job < b.job
 GROUP BY a.job, b.job HAVING both_failed >= 3
 """
+
+
+def breakage_suspects(spark: SparkSession, data_dir: str, gate: str = "gate") -> DataFrame:
+    """For each time a job broke on a branch, the changes that passed the gate since its last good build."""
+    return breakages.breakage_suspects(read_builds(spark, data_dir), gate)
+
+
+BREAKAGE_SUSPECTS_SQL = f"""
+WITH {sql.BUILDS},
+broken AS (
+    SELECT job, number, project, branch, start_time AS broken_at,
+        lag(number) OVER line AS good_number, lag(start_time) OVER line AS good_at
+    FROM decided WHERE queue IN ('post', 'periodic') AND project IS NOT NULL AND branch IS NOT NULL
+    WINDOW line AS (PARTITION BY job, project, branch ORDER BY start_time, number)
+    QUALIFY result = 'FAILURE' AND lag(result) OVER line = 'SUCCESS'
+),
+merges AS (
+    SELECT DISTINCT change_id, project, branch, passed_at
+    FROM builds JOIN ({CHANGE_LEAD_TIME_SQL}) USING (change_id) WHERE queue = 'gate'
+)
+SELECT b.*, count(change_id) AS suspects, first(change_id ORDER BY passed_at, change_id) AS first_suspect,
+    last(change_id ORDER BY passed_at, change_id) AS last_suspect
+FROM broken b LEFT JOIN merges m
+    ON b.project = m.project AND b.branch = m.branch AND passed_at > good_at AND passed_at <= broken_at
+GROUP BY ALL
+"""
+
+
+def check_job_selection(spark: SparkSession, data_dir: str, queue: str = "check") -> DataFrame:
+    """Each project's check jobs ranked by the failing changes that they newly catch for their machine time."""
+    return selection.check_job_selection(read_builds(spark, data_dir), queue)

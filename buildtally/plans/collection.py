@@ -10,6 +10,7 @@ from buildtally.jobs.decode import store_details, store_listings
 from buildtally.jobs.refresh import refresh
 from buildtally.operators import listings, records
 from buildtally.operators.history import one_per_build
+from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.operators.timeseries import time_buckets
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
@@ -17,15 +18,29 @@ from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sources.answers import USABLE, decode_details, detail_overview, usable_details
-from buildtally.sources.tables import read_details, read_earlier_history, read_history_lines, read_listings, read_table
+from buildtally.sources.tables import (
+    HISTORY_FILES,
+    read_details,
+    read_earlier_history,
+    read_history_lines,
+    read_listings,
+    read_table,
+)
 from buildtally.workspace import fresh_folder
 
 
 def refresh_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    job: str | None = None,
+    time_zone: str = GATED_BUILDS.time_zone,
+    url_prefix: str = GATED_BUILDS.url_prefix,
 ) -> DataFrame:
     """The whole scheduled run: collect, append and report, with one status row for every configured job."""
-    return refresh(spark, data_dir, output_dir or fresh_folder(spark, "refresh"), as_of)
+    rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
+    return refresh(spark, data_dir, output_dir or fresh_folder(spark, "refresh"), as_of, rules, job)
 
 
 REFRESH_RUN_SQL = f"""
@@ -61,19 +76,33 @@ FROM outcomes
 """
 
 
-def ingest_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_zone: str = GATED_BUILDS.time_zone,
+    url_prefix: str = GATED_BUILDS.url_prefix,
+) -> DataFrame:
     """Append the listed, finished builds that the history lacks, and return their records."""
+    rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
     history = HistoryTable(spark, _history_path(spark, output_dir), read_earlier_history(spark, data_dir))
-    return collect(history, read_listings(spark, data_dir), read_details(spark, data_dir))
+    return collect(history, read_listings(spark, data_dir), read_details(spark, data_dir), rules)
 
 
 INGEST_INCREMENTAL_SQL = f"WITH {sql.COLLECTION} SELECT * FROM collected"
 
 
-def ingest_first_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_first_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_zone: str = GATED_BUILDS.time_zone,
+    url_prefix: str = GATED_BUILDS.url_prefix,
+) -> DataFrame:
     """Backfill a history from nothing, and return what it holds."""
+    rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
     history = HistoryTable(spark, _history_path(spark, output_dir))
-    collect(history, read_listings(spark, data_dir), read_details(spark, data_dir))
+    collect(history, read_listings(spark, data_dir), read_details(spark, data_dir), rules)
     return history.builds()
 
 
@@ -84,12 +113,19 @@ SEMI JOIN (SELECT job, unnest(coalesce(every, latest)) AS number FROM listings)
 """
 
 
-def ingest_history_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_history_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_zone: str = GATED_BUILDS.time_zone,
+    url_prefix: str = GATED_BUILDS.url_prefix,
+) -> DataFrame:
     """Collect from raw answers into each job's JSON lines. Jobs with a damaged file go to `damaged_jobs` instead."""
     output_dir = output_dir or fresh_folder(spark, "collect-files")
-    files = HistoryFiles(spark, f"{output_dir}/history_files", read_history_lines(spark, data_dir))
+    files = HistoryFiles(spark, f"{output_dir}/{HISTORY_FILES}", read_history_lines(spark, data_dir))
     details = usable_details(decode_details(read_table(spark, data_dir, "detail_responses")))
-    run = collect_into_files(files, read_listings(spark, data_dir), details)
+    rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
+    run = collect_into_files(files, read_listings(spark, data_dir), details, rules)
     with new_version(spark, f"{output_dir}/left_out") as place:
         run.damaged_jobs.write.parquet(place("damaged_jobs"))
     return run.added
@@ -102,12 +138,18 @@ SELECT * FROM collected WHERE job NOT IN (SELECT job FROM lines WHERE NOT is_val
 
 
 def ingest_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, until: date = date.max
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    until: date = date.max,
+    time_zone: str = GATED_BUILDS.time_zone,
+    url_prefix: str = GATED_BUILDS.url_prefix,
 ) -> DataFrame:
     """Collect in one run per day, going on after any stop, and return the audit of added and stored builds."""
+    rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
     history = HistoryTable(spark, _history_path(spark, output_dir), read_earlier_history(spark, data_dir))
     details = read_details(spark, data_dir)
-    return collect_day_by_day(history, read_listings(spark, data_dir), details, until)
+    return collect_day_by_day(history, read_listings(spark, data_dir), details, until, rules)
 
 
 INGEST_RESUME_SQL = f"""
@@ -237,7 +279,7 @@ WHERE b.queue <> ''
 
 
 def build_times_local(spark: SparkSession, data_dir: str, time_zone: str = "Europe/Dublin") -> DataFrame:
-    """Each finished build's times and start hour on a collector's local wall clock."""
+    """Each finished build's times and start hour on a collector's local wall clock; null if no clock can show them."""
     fetches = one_per_build(records.timed_builds(read_details(spark, data_dir)), "fetch_id")
     timed = time_buckets(records.build_times(fetches, time_zone), HOUR)
     return timed.selectExpr("job", "number", "start_time", "end_time", "duration_sec", "bucket")

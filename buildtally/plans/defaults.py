@@ -1,4 +1,7 @@
-"""The moments for which queries answer unless given others. They are fixed so that results can be reproduced."""
+"""What queries answer for unless told otherwise. The moments are fixed so that results can be reproduced.
+
+The command line moves them to the present.
+"""
 
 from datetime import datetime
 
@@ -6,3 +9,7 @@ AS_OF = datetime(2025, 10, 30, 14, 20)
 EARLIER_AS_OF = datetime(2025, 10, 2, 14, 20)
 TRAINING_END = datetime(2025, 10, 16)
 FORECAST_START = datetime(2025, 10, 23)
+
+# The settings of one job, and AS_OF on its clock.
+EXAMPLE_JOB, EXAMPLE_RANGE_HOURS, EXAMPLE_ZONE = "release-package", 168, "America/Los_Angeles"
+EXAMPLE_AS_OF = datetime(2025, 10, 30, 7, 20)

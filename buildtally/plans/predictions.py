@@ -14,7 +14,7 @@ from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS
 from buildtally.plans.defaults import AS_OF, FORECAST_START, TRAINING_END
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.layout import save
-from buildtally.sources.tables import read_builds, read_history
+from buildtally.sources.tables import read_builds
 from buildtally.workspace import checkpoint, fresh_folder
 
 
@@ -69,7 +69,17 @@ def failure_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_anomalies(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, range_hours: int = DEFAULT_RANGE_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
 ) -> DataFrame:
-    """Learn each job's normal daily volume, failure rate and duration, and flag the report days that depart from it."""
-    return anomalies.report_anomalies(read_history(spark, data_dir), as_of, range_hours)
+    """Learn each job's normal daily volume, failure rate and duration, and flag the report days that depart from it.
+
+    The jobs that have too little history for that are written as `unjudged`.
+    """
+    scores = checkpoint(anomalies.daily_scores(read_builds(spark, data_dir), as_of, range_hours))
+    with new_version(spark, output_dir or fresh_folder(spark, "anomalies")) as place:
+        anomalies.unjudged(scores).write.parquet(place("unjudged"))
+    return anomalies.anomalies(scores)

@@ -9,7 +9,7 @@ from buildtally.operators import reports, stats, timeseries
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
-from buildtally.sources.tables import read_builds
+from buildtally.sources.tables import read_builds, read_report_builds
 
 _BY_JOB = ["job"]
 
@@ -149,9 +149,17 @@ FROM ({GAP_FILL_SQL})
 """
 
 
-def report_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The daily outcome counts that fall in the default report range."""
-    return timeseries.report_range(zero_fill(spark, data_dir), ReportRange(as_of))
+def report_range(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
+) -> DataFrame:
+    """The outcome counts of the buckets that fall in the report range."""
+    period = ReportRange(as_of, range_hours)
+    counts = stats.outcome_counts(read_report_builds(spark, data_dir, period, _BY_JOB, job), _BY_JOB, period.width)
+    return timeseries.report_range(timeseries.zero_fill(timeseries.gap_fill(counts, _BY_JOB, period.width)), period)
 
 
 REPORT_RANGE_SQL = f"{ZERO_FILL_SQL} WHERE bucket > {sql.NOW} - INTERVAL 336 HOUR"
@@ -171,44 +179,72 @@ FROM ({OUTCOME_RATES_SQL})
 
 
 def overall_stats(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, range_hours: int = DEFAULT_RANGE_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
 ) -> DataFrame:
     """All report metrics per job and bucket."""
-    return stats.overall_stats(read_builds(spark, data_dir), ReportRange(as_of, range_hours))
+    period = ReportRange(as_of, range_hours)
+    return stats.overall_stats(read_report_builds(spark, data_dir, period, _BY_JOB, job), period)
 
 
 OVERALL_STATS_SQL = f"WITH {sql.BUILDS} SELECT * FROM {sql.report()}"
 
 
 def agent_stats(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, range_hours: int = DEFAULT_RANGE_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
 ) -> DataFrame:
     """All report metrics per job, agent and bucket."""
-    return stats.agent_stats(read_builds(spark, data_dir), ReportRange(as_of, range_hours))
+    period = ReportRange(as_of, range_hours)
+    return stats.agent_stats(read_report_builds(spark, data_dir, period, ["job", "agent"], job), period)
 
 
 AGENT_STATS_SQL = f"WITH {sql.BUILDS} SELECT * FROM {sql.report('job, agent')} WHERE agent IS NOT NULL"
 
 
-def chronological(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def chronological(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
+) -> DataFrame:
     """The job statistics sorted for reading: by job, then by time."""
-    return timeseries.chronological(overall_stats(spark, data_dir, as_of), _BY_JOB)
+    return timeseries.chronological(overall_stats(spark, data_dir, as_of, range_hours, job), _BY_JOB)
 
 
 CHRONOLOGICAL_SQL = f"{OVERALL_STATS_SQL} ORDER BY job, bucket"
 
 
-def status_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def status_series(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
+) -> DataFrame:
     """The chart of each job's success and failure rates."""
-    return reports.status_series(overall_stats(spark, data_dir, as_of))
+    return reports.status_series(overall_stats(spark, data_dir, as_of, range_hours, job))
 
 
 STATUS_SERIES_SQL = f"SELECT job, bucket, success_pct, failure_pct, total FROM ({OVERALL_STATS_SQL})"
 
 
-def duration_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def duration_series(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
+) -> DataFrame:
     """The chart of each job's median and 90th-percentile minutes."""
-    return reports.duration_series(overall_stats(spark, data_dir, as_of))
+    return reports.duration_series(overall_stats(spark, data_dir, as_of, range_hours, job))
 
 
 DURATION_SERIES_SQL = f"""
@@ -216,9 +252,15 @@ SELECT job, bucket, success_duration_min_50th AS p50, success_duration_min_90th
 """
 
 
-def agent_failure_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def agent_failure_series(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
+) -> DataFrame:
     """The chart of failure rates per agent."""
-    return reports.agent_failure_series(agent_stats(spark, data_dir, as_of))
+    return reports.agent_failure_series(agent_stats(spark, data_dir, as_of, range_hours, job))
 
 
 AGENT_FAILURE_SERIES_SQL = f"""
@@ -226,9 +268,15 @@ SELECT job, agent, bucket, failure_pct, total || ' total jobs' AS label FROM ({A
 """
 
 
-def agent_duration_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def agent_duration_series(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
+) -> DataFrame:
     """The chart of 90th-percentile minutes per agent."""
-    return reports.agent_duration_series(agent_stats(spark, data_dir, as_of))
+    return reports.agent_duration_series(agent_stats(spark, data_dir, as_of, range_hours, job))
 
 
 AGENT_DURATION_SERIES_SQL = f"SELECT job, agent, bucket, success_duration_min_90th AS p90 FROM ({AGENT_STATS_SQL})"

@@ -1,11 +1,11 @@
 """Published reports, and reports asked for by hand."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.literals import moment
-from buildtally.jobs.publish import publish_reports
+from buildtally.jobs.publish import publish_history
 from buildtally.operators import reports, requests
 from buildtally.operators.history import builds_since
 from buildtally.operators.stats import outcome_rates
@@ -24,11 +24,12 @@ def report_publish(
     output_dir: str | None = None,
     as_of: datetime = AS_OF,
     range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
 ) -> DataFrame:
     """Publish every job's report as tables, and return the points of the four charts as read back."""
     store = _store(spark, output_dir)
-    publish_reports(store, read_builds(spark, data_dir), ReportRange(as_of, range_hours))
-    return reports.chart_points(store.read(*reports.CHART_SERIES))
+    publish_history(store, read_history(spark, data_dir, job), ReportRange(as_of, range_hours))
+    return reports.chart_points(store.read(*reports.CHART_SERIES, job=job))
 
 
 REPORT_PUBLISH_SQL = f"""
@@ -53,10 +54,10 @@ def report_republish(
 ) -> DataFrame:
     """Publish all reports as of `earlier`, replace those of the jobs with a server, and return what readers see."""
     store = _store(spark, output_dir)
-    builds = read_builds(spark, data_dir)
+    history = read_history(spark, data_dir)
     refreshed = reports.job_options(read_table(spark, data_dir, "job_settings")).where("has_server").selectExpr("job")
     for time, jobs in ((earlier, None), (as_of, refreshed)):
-        publish_reports(store, builds.where(f"end_time <= {moment(time)}"), ReportRange(time), jobs)
+        publish_history(store, history, ReportRange(time), jobs, counts=f"end_time <= {moment(time)}")
     seen = store.read("header", "job_stats")
     dated = seen["job_stats"].join(seen["header"], "job")
     return dated.selectExpr("job", "bucket", "generated_at AS as_of", "success", "failure", "aborted")
@@ -77,11 +78,15 @@ UNION ALL
 
 
 def latest_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, range_hours: int = DEFAULT_RANGE_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
 ) -> DataFrame:
     """Each job's current summary: the counts and rates of its last bucket."""
     period = ReportRange(as_of, range_hours)
-    recent = builds_since(read_history(spark, data_dir), as_of - timedelta(hours=range_hours))
+    recent = builds_since(read_history(spark, data_dir, job), period.start)
     rates = report_range(outcome_rates(recent, ["job"], period.width), period)
     return zero_fill(round_metrics(reports.latest_summary(rates)))
 

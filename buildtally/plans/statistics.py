@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.jobs.collect import collect
 from buildtally.jobs.daily_stats import DailyStats
+from buildtally.operators.history import report_builds
 from buildtally.operators.joins import salted_join
-from buildtally.operators.reports import job_options
+from buildtally.operators.reports import job_options, longest_range
 from buildtally.operators.stats import agent_stats, overall_stats
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, LONGEST_HOURLY_RANGE, ReportRange
 from buildtally.plans import shared_sql as sql
@@ -15,7 +16,14 @@ from buildtally.plans.defaults import AS_OF
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.layout import save_by_job
-from buildtally.sources.tables import read_builds, read_details, read_earlier_history, read_listings, read_table
+from buildtally.sources.tables import (
+    read_details,
+    read_earlier_history,
+    read_history,
+    read_listings,
+    read_report_builds,
+    read_table,
+)
 from buildtally.workspace import fresh_folder
 
 
@@ -25,10 +33,12 @@ def job_stats_daily(
     output_dir: str | None = None,
     as_of: datetime = AS_OF,
     range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """The main report: every job's daily rates and duration statistics, written in time order."""
-    stats = overall_stats(read_builds(spark, data_dir), ReportRange(as_of, range_hours), strict)
+    period = ReportRange(as_of, range_hours)
+    stats = overall_stats(read_report_builds(spark, data_dir, period, ["job"], job, strict), period)
     with new_version(spark, output_dir or fresh_folder(spark, "job-stats")) as place:
         return save_by_job(stats, place("job_stats"), ["bucket"], clustered=True)
 
@@ -41,10 +51,12 @@ def job_stats_hourly(
     data_dir: str,
     as_of: datetime = AS_OF,
     range_hours: int = LONGEST_HOURLY_RANGE,
+    job: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """The short-range report: every job's hourly rates and duration statistics."""
-    return overall_stats(read_builds(spark, data_dir), ReportRange(as_of, range_hours), strict)
+    period = ReportRange(as_of, range_hours)
+    return overall_stats(read_report_builds(spark, data_dir, period, ["job"], job, strict), period)
 
 
 JOB_STATS_HOURLY_SQL = f"WITH {sql.BUILDS} SELECT * FROM {sql.report(hours=24)}"
@@ -56,10 +68,12 @@ def agent_stats_daily(
     output_dir: str | None = None,
     as_of: datetime = AS_OF,
     range_hours: int = DEFAULT_RANGE_HOURS,
+    job: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Daily rates and duration statistics for each agent of each job, written in time order."""
-    stats = agent_stats(read_builds(spark, data_dir), ReportRange(as_of, range_hours), strict)
+    period = ReportRange(as_of, range_hours)
+    stats = agent_stats(read_report_builds(spark, data_dir, period, ["job", "agent"], job, strict), period)
     with new_version(spark, output_dir or fresh_folder(spark, "agent-stats")) as place:
         return save_by_job(stats, place("agent_stats"), ["agent", "bucket"])
 
@@ -72,20 +86,24 @@ def agent_stats_hourly(
     data_dir: str,
     as_of: datetime = AS_OF,
     range_hours: int = LONGEST_HOURLY_RANGE,
+    job: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Hourly rates and duration statistics for each agent of each job."""
-    return agent_stats(read_builds(spark, data_dir), ReportRange(as_of, range_hours), strict)
+    period = ReportRange(as_of, range_hours)
+    return agent_stats(read_report_builds(spark, data_dir, period, ["job", "agent"], job, strict), period)
 
 
 AGENT_STATS_HOURLY_SQL = f"WITH {sql.BUILDS} SELECT * FROM {sql.report('job, agent', 24)} WHERE agent IS NOT NULL"
 
 
-def job_stats_configured(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def job_stats_configured(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, job: str | None = None
+) -> DataFrame:
     """Every configured job's statistics, each over its own range and with the bucket width that follows from it."""
-    ranges = job_options(read_table(spark, data_dir, "job_settings")).selectExpr("job", "range_hours")
-    builds = salted_join(read_builds(spark, data_dir), ranges, ["job"], "number")
-    return overall_stats(builds, ReportRange(as_of, hours=None))
+    ranges = job_options(read_table(spark, data_dir, "job_settings", job)).selectExpr("job", "range_hours")
+    builds = report_builds(read_history(spark, data_dir, job), longest_range(ranges, as_of).start, ["job"])
+    return overall_stats(salted_join(builds, ranges, ["job"], "number"), ReportRange(as_of, hours=None))
 
 
 JOB_STATS_CONFIGURED_SQL = f"""

@@ -1,10 +1,15 @@
-"""The streaming jobs, backfilled from the input tables in several deliveries with a restart after each."""
+"""The streaming jobs, backfilled from the input tables in several deliveries with a restart after each.
+
+Run again with the same `output_dir`, a query delivers the rows that have reached the tables since.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.clock import HOUR
+from buildtally.operators.records import GATED_BUILDS, RecordRules
+from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
 from buildtally.sources.tables import read_earlier_history
@@ -15,9 +20,16 @@ from buildtally.streaming.restating import LiveAgentAlerts, LiveBrokenJobs, Live
 from buildtally.workspace import fresh_folder
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_zone: str = GATED_BUILDS.time_zone,
+    url_prefix: str = GATED_BUILDS.url_prefix,
+) -> DataFrame:
     """Collect continuously: store each finished build exactly once, including builds first seen while running."""
-    job = LiveIngest(spark, output_dir or fresh_folder(spark, "live-ingest"), read_earlier_history(spark, data_dir))
+    base, rules = read_earlier_history(spark, data_dir), RecordRules(time_zone=time_zone, url_prefix=url_prefix)
+    job = LiveIngest(spark, output_dir or fresh_folder(spark, "live-ingest"), base, rules)
     return replay(job, data_dir, "build_details")
 
 
@@ -25,10 +37,17 @@ STREAM_INGEST_SQL = f"WITH {sql.fetches()} SELECT * FROM records ANTI JOIN build
 
 
 def stream_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    range_hours: int = DEFAULT_RANGE_HOURS,
+    time_zone: str = GATED_BUILDS.time_zone,
+    url_prefix: str = GATED_BUILDS.url_prefix,
 ) -> DataFrame:
     """Run the whole refresh continuously, from raw server answers to a stored history and current reports."""
-    job = LiveRefresh(spark, output_dir or fresh_folder(spark, "live-refresh"), clock=lambda: as_of)
+    rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
+    job = LiveRefresh(spark, output_dir or fresh_folder(spark, "live-refresh"), lambda: as_of, range_hours, rules)
     stats = replay(job, data_dir, "detail_responses")
     return stats.selectExpr("job", "bucket", "success", "failure", "aborted", "success_duration_min_90th")
 

@@ -1,18 +1,19 @@
 """All-or-nothing writes of several tables, with nothing but Spark's file writers and marker files.
 
-    <path>/<table>/batch=7/...        what batch 7 wrote to a table
-    <path>/_batches/7.started         the number is taken
-    <path>/_batches/7.added.<label>   batch 7 is complete and adds to the earlier ones
-    <path>/_batches/7.whole.<label>   batch 7 is complete and stands in for all earlier ones
+    <path>/<table>/batch=7/...       what batch 7 wrote to a table
+    <path>/_batches/0/0/7.started    the number is taken; lists the batches that count once it is complete
+    <path>/_batches/0/0/7.done       batch 7 is complete
 
 Readers see only complete batches. The marker is written last and nothing is overwritten, so this also
-holds on object stores, where renaming a folder is not atomic.
+holds on object stores, where renaming a folder is not atomic. Markers are filed in pages, of which only the
+last is listed, and small batches are merged in tiers; so a folder stays cheap to read however long it is used.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from contextlib import AbstractContextManager, contextmanager
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,22 +23,22 @@ from buildtally.schemas import Schema, ddl
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.lease import Lease
 
+BATCHES_PER_TIER = 8
+PAGE_SIZE = 256
 
-@dataclass(frozen=True, order=True)
-class _Marker:
+# Writes what some batches hold together to the locations of a new one.
+Rewrite = Callable[[list[int], int], None]
+
+
+class _Batch(NamedTuple):
     number: int
-    state: str
-    label: str = ""
+    tier: int
+    label: str
 
-    @classmethod
-    def parse(cls, name: str) -> "_Marker":
-        number, _, rest = name.partition(".")
-        state, _, label = rest.partition(".")
-        return cls(int(number), state, unquote(label))
 
-    @property
-    def name(self) -> str:
-        return f"{self.number}.{self.state}" + (f".{quote(self.label, safe='')}" if self.label else "")
+class _State(NamedTuple):
+    last_taken: int
+    visible: list[_Batch]
 
 
 class BatchFolder:
@@ -48,7 +49,7 @@ class BatchFolder:
         self.path = path
         self._markers = Folder(spark, f"{path}/_batches")
         self._lease: Lease | None = None
-        self._markers_under_lease: list[_Marker] = []
+        self._state_under_lease = _State(0, [])
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
@@ -57,58 +58,102 @@ class BatchFolder:
             yield
             return
         with Lease(Folder(self.spark, f"{self.path}/_writers")) as lease:
-            self._markers_under_lease = self._read_markers()
+            self._state_under_lease = self._state()
             self._lease = lease
             try:
                 yield
             finally:
                 self._lease = None
 
-    @contextmanager
-    def batch(self, label: str = "", whole: bool = False) -> Iterator[int]:
-        """Yield a new batch number. What is written to its `location`s appears if the block ends without an error."""
+    def batch(self, label: str = "", whole: bool = False) -> AbstractContextManager[int]:
+        """Yield a new batch number. What is written to its `location`s appears if the block ends without an error.
+
+        A `whole` batch stands in for all earlier ones.
+        """
+        return self._batch(label, tier=0, keeping=0 if whole else None)
+
+    def merge_small(self, rewrite: Rewrite) -> None:
+        """Merge the latest batches for as long as they fill a tier. A row is rewritten once for each tier."""
         with self.exclusive():
-            number = 1 + max((marker.number for marker in self._read_markers()), default=0)
-            self._mark(_Marker(number, "started"))
-            yield number
-            self._mark(_Marker(number, "whole" if whole else "added", label))
+            while visible := self._state().visible:
+                peers = list(takewhile(lambda batch: batch.tier == visible[-1].tier, reversed(visible)))
+                if len(peers) < BATCHES_PER_TIER:
+                    return
+                self._merge(len(visible) - len(peers), rewrite)
+
+    def merge_all(self, rewrite: Rewrite) -> None:
+        """Merge all visible batches into one."""
+        with self.exclusive():
+            if self.visible():
+                self._merge(0, rewrite)
 
     def location(self, table: str, batch: int) -> str:
         """Where a batch keeps its part of a table."""
         return f"{self.path}/{table}/batch={batch}"
 
     def labels(self) -> dict[int, str]:
-        """The labels of all batches ever completed, by number. They tell a later run what has been done."""
-        return {marker.number: marker.label for marker in self._read_markers() if marker.label}
+        """The labels of the visible batches, by number. A merged batch has the last label of its parts."""
+        return {batch.number: batch.label for batch in self._state().visible if batch.label}
 
     def last_label(self) -> str | None:
-        """The label of the latest completed batch that has one."""
+        """The latest label, which tells a later run what has been done."""
         return next(reversed(self.labels().values()), None)
 
     def visible(self) -> list[int]:
         """The batches that make up the current state, oldest first."""
-        complete = [marker for marker in self._read_markers() if marker.state != "started"]
-        base = max((marker.number for marker in complete if marker.state == "whole"), default=0)
-        return [marker.number for marker in complete if marker.number >= base]
+        return [batch.number for batch in self._state().visible]
 
-    def read(self, table: str, schema: Schema, batches: list[int] | None = None, kind: str = "parquet") -> DataFrame:
+    def read(self, table: str, schema: Schema, batches: list[int] | None = None) -> DataFrame:
         """A table's rows in the given batches, by default the visible ones, each with its `batch` number."""
         batches = self.visible() if batches is None else batches
         columns = {**schema, "batch": "bigint"}
         if not batches:
             return empty_frame(self.spark, columns)
         locations = [self.location(table, batch) for batch in batches]
-        return self.spark.read.load(locations, kind, ddl(columns), basePath=f"{self.path}/{table}")
+        return self.spark.read.load(locations, "parquet", ddl(columns), basePath=f"{self.path}/{table}")
 
-    def _read_markers(self) -> list[_Marker]:
-        if self._lease:
-            return self._markers_under_lease
-        return sorted(_Marker.parse(name) for name in self._markers.names() if name[0].isdigit())
+    def _merge(self, keeping: int, rewrite: Rewrite) -> None:
+        numbers, tiers, labels = zip(*self._state().visible[keeping:])
+        with self._batch(next(filter(None, reversed(labels)), ""), max(tiers) + 1, keeping) as merged:
+            rewrite(list(numbers), merged)
 
-    def _mark(self, marker: _Marker) -> None:
+    @contextmanager
+    def _batch(self, label: str, tier: int, keeping: int | None) -> Iterator[int]:
+        with self.exclusive():
+            last_taken, before = self._state()
+            number = last_taken + 1
+            after = [*before[:keeping], _Batch(number, tier, label)]
+            self._mark(_State(number, before), "started", json.dumps(after))
+            yield number
+            self._mark(_State(number, after), "done")
+
+    def _mark(self, state: _State, step: str, content: str = "") -> None:
         self._lease.confirm()
-        self._markers.touch(marker.name)
-        self._markers_under_lease.append(marker)
+        self._markers.write(_marker(state.last_taken, step), content)
+        self._state_under_lease = state
+
+    def _state(self) -> _State:
+        if self._lease:
+            return self._state_under_lease
+        last_taken = 0
+        for number, step in _latest_markers(self._markers):
+            last_taken = max(last_taken, number)
+            if step == "done":
+                listed = json.loads(self._markers.read(_marker(number, "started")))
+                return _State(last_taken, [_Batch(*batch) for batch in listed])
+        return _State(last_taken, [])
+
+
+def _marker(number: int, step: str) -> str:
+    volume, page = divmod(number // PAGE_SIZE, PAGE_SIZE)
+    return f"{volume}/{page}/{number}.{step}"
+
+
+def _latest_markers(folder: Folder) -> Iterator[tuple[int, str]]:
+    """Numbers and steps, the latest first. A page is listed only when it is reached."""
+    entries = [name.partition(".") for name in folder.names() if name[0].isdigit()]
+    for number, step in sorted(((int(number), step) for number, _, step in entries), reverse=True):
+        yield from [(number, step)] if step else _latest_markers(folder.subfolder(str(number)))
 
 
 @contextmanager

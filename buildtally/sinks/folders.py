@@ -1,5 +1,8 @@
 """The few file operations that Spark's writers do not offer, on any Hadoop-compatible file system."""
 
+from contextlib import closing
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,16 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def subfolder(self, name: str) -> "Folder":
+        """A folder inside this one."""
+        inner = copy(self)
+        inner.path, inner._root = f"{self.path}/{name}", self._child(name)
+        return inner
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._root)
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._root)
@@ -35,6 +48,24 @@ class Folder:
         """Write an empty file."""
         self._files.create(self._child(name), may_exist).close()
 
+    def write(self, name: str, content: str) -> None:
+        """Write a small text file that does not exist yet."""
+        with closing(self._files.create(self._child(name), False)) as stream:
+            stream.write(content.encode())
+
+    def read(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def copy_file(self, name: str, target: "Folder", new_name: str) -> None:
+        """Stream a file to another folder."""
+        # The local file system looks for a checksum file, whose name it cannot form if there is a colon.
+        source = self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files
+        with closing(source.open(self._child(name))) as original:
+            with closing(target._files.create(target._child(new_name), False)) as duplicate:
+                original.transferTo(duplicate)
+
     def remove_file(self, name: str) -> None:
         """Remove a single file."""
         self._files.delete(self._child(name), False)
@@ -47,7 +78,7 @@ class Folder:
             raise OSError(f"cannot move {self.path}/{name} to {target}")
 
     def _child(self, name: str):
-        return self._new_path(self._root, name)
+        return self._new_path(self._root, f"./{name}")
 
     def _entries(self):
-        return self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        return self._files.listStatus(self._root) if self.exists() else []

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buildtally.functions.literals import text
 from buildtally.operators.frames import empty_frame
+from buildtally.operators.history import latest_records
 from buildtally.schemas import INPUT_TABLES
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.layout import shard_of
-from buildtally.sources.history_lines import encode_lines
-from buildtally.workspace import SHUFFLE_PARTITIONS
+from buildtally.sources.history_lines import encode_lines, line_fields, only_file_of
+from buildtally.workspace import SHUFFLE_PARTITIONS, checkpoint
 
 _LINES = "lines"
 _BUILDS_PER_FILE = 50_000
@@ -17,10 +19,8 @@ _BUILDS_PER_FILE = 50_000
 # With this many folders at one level, Spark lists them in parallel, one task for each.
 _SHARDS = 64
 
-# Folder names are plain ASCII and never empty, whatever the job is called. URL encoding never leaves a
-# tilde, which can thus stand in for the percent sign that Spark would escape a second time.
-_FOLDER_OF_JOB = "replace(url_encode(job || '.json'), '%', '~')"
-_FILE_NAME_OF_FOLDER = "url_decode(replace(file, '~', '%'))"
+# File systems allow 255 bytes in a name. A longer one goes on in the folders below.
+_NAME_LENGTH = 240
 
 
 class HistoryFiles:
@@ -33,36 +33,69 @@ class HistoryFiles:
         self.folder = BatchFolder(spark, path)
         self._base = empty_frame(spark, INPUT_TABLES["history_lines"]) if base is None else base
 
-    def lines(self) -> DataFrame:
-        """The base's lines and all appended ones."""
-        return self._base.unionByName(self._written())
+    def lines(self, job: str | None = None) -> DataFrame:
+        """The base's lines and all appended ones. For one `job`, no other job's folder is even listed."""
+        return only_file_of(self._base.unionByName(self._written(self.folder.visible(), job)), job)
 
     def append(self, records: DataFrame) -> DataFrame:
-        """Write one line per record, all or none, and return the lines as read back. The builds must be new."""
-        return self._write(records, whole=False)
+        """Write one line per build, all or none, and return the lines as read back. A build's last line counts."""
+        return self._add(records, whole=False)
 
     def replace(self, records: DataFrame) -> DataFrame:
         """As `append`, but these lines stand in for all that were written here before."""
-        return self._write(records, whole=True)
+        return self._add(records, whole=True)
 
-    def _write(self, records: DataFrame, whole: bool) -> DataFrame:
+    def _add(self, records: DataFrame, whole: bool) -> DataFrame:
+        with self.folder.exclusive():
+            with self.folder.batch(whole=whole) as batch:
+                self._write(encode_lines(records), batch)
+            self.folder.merge_small(self._merge)
+        return self._written([batch])
+
+    def _merge(self, batches: list[int], merged: int) -> None:
+        """Keeps each build's last line, and any line that has been damaged, as they are."""
+        lines = checkpoint(line_fields(self._written(batches)).selectExpr("job", "number", "line_id", "line"))
+        self._write(latest_records(lines).union(lines.where("number IS NULL")), merged)
+
+    def _write(self, lines: DataFrame, batch: int) -> None:
         """A job with very many builds is split over several tasks and files by build number."""
-        tasks = int(self.folder.spark.conf.get(SHUFFLE_PARTITIONS))
+        tasks, name = int(self.folder.spark.conf.get(SHUFFLE_PARTITIONS)), _folder_name("job")
+        (longest,) = lines.selectExpr(f"coalesce(max(length({name})), 0)").first()
+        rest = {
+            f"file{start}": f"'-' || substring({name}, {start + 1}, {_NAME_LENGTH})"
+            for start in range(_NAME_LENGTH, longest, _NAME_LENGTH)
+        }
+        folders = {**_first_folders("job"), **rest}
         # A null adds nothing to a hash, so the jobs that fit one file reach their tasks shard by shard.
         part = f"nullif(number div {_BUILDS_PER_FILE}, 0)"
-        spread = encode_lines(records).repartition(tasks, "job", F.expr(part))
-        placed = spread.selectExpr(f"{shard_of('job', _SHARDS)} AS shard", f"{_FOLDER_OF_JOB} AS file", "line")
-        with self.folder.batch(whole=whole) as batch:
-            placed.write.partitionBy("shard", "file").text(self.folder.location(_LINES, batch))
-        return self._written([batch])
+        spread = lines.repartition(tasks, "job", F.expr(part))
+        placed = spread.selectExpr(*(f"{value} AS {level}" for level, value in folders.items()), "line")
+        placed.write.partitionBy(*folders).text(self.folder.location(_LINES, batch))
+
+    def _written(self, batches: list[int], job: str | None = None) -> DataFrame:
+        """A batch has a build only once, so its number is all the `line_id` that a line needs."""
+        spark, paths = self.folder.spark, [self.folder.location(_LINES, batch) for batch in batches]
+        if paths and job is not None:
+            shard, file = spark.sql(f"SELECT {', '.join(_first_folders(text(job)).values())}").first()
+            paths = [own for path in paths if Folder(spark, own := f"{path}/shard={shard}/file={file}").exists()]
+        if not paths:
+            return empty_frame(spark, INPUT_TABLES["history_lines"])
+        place = f"substring_index(_metadata.file_path, '/{_LINES}/batch=', -1)"
+        name = f"array_join(regexp_extract_all({place}, '/file(?:=|[0-9]+=-)([^/]*)'), '')"
+        return spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+            f"bigint(substring_index({place}, '/', 1)) AS line_id",
+            f"url_decode(replace({name}, '~', '%')) AS file_name",
+            "value AS line",
+        )
+
+
+def _folder_name(job: str) -> str:
+    """Plain ASCII and never empty, whatever the job is called.
+
+    URL encoding never leaves a tilde, which can thus stand in for the percent sign that Spark would escape again.
+    """
+    return f"replace(replace(url_encode({job} || '.json'), '*', '%2A'), '%', '~')"
 
-    def _written(self, batches: list[int] | None = None) -> DataFrame:
-        """A build is appended only once, so its batch number is all the `line_id` it needs."""
-        filled = list(filter(self._has_files, self.folder.visible() if batches is None else batches))
-        lines = self.folder.read(_LINES, {"value": "string", "file": "string", "shard": "int"}, filled, "text")
-        return lines.selectExpr("batch AS line_id", f"{_FILE_NAME_OF_FOLDER} AS file_name", "value AS line")
 
-    def _has_files(self, batch: int) -> bool:
-        """The text reader rejects folder columns that it cannot find."""
-        names = Folder(self.folder.spark, self.folder.location(_LINES, batch)).names()
-        return any(name.startswith("shard=") for name in names)
+def _first_folders(job: str) -> dict[str, str]:
+    return {"shard": shard_of(job, _SHARDS), "file": f"left({_folder_name(job)}, {_NAME_LENGTH})"}

@@ -1,44 +1,113 @@
 """The build history as a Parquet table that stores each build once."""
 
+import json
+from datetime import date
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.functions.literals import text
-from buildtally.operators.frames import derive, empty_frame
-from buildtally.operators.history import BY_BUILD, latest_records, new_builds
+from buildtally.functions.literals import moment, text
+from buildtally.operators.frames import derive, summarize
+from buildtally.operators.history import BY_BUILD, builds_since, latest_records, new_builds, one_per_build
 from buildtally.operators.joins import sieve
-from buildtally.schemas import BUILD_KEY, BUILD_RECORD, INPUT_TABLES
+from buildtally.schemas import BUILD_KEY, BUILD_RECORD
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.layout import cluster_by_job, only_job, shards_for, write_by_job
 from buildtally.workspace import checkpoint
 
 RECORDS = "records"
 STORED_RECORD = {**BUILD_RECORD, "origin": "string"}
+# A batch that is labelled with the day of its run also has this table.
+AUDIT = "audit"
+_AUDIT_ROW = {"job": "string", "run_day": "date", "added": "bigint", "stored": "bigint"}
+
+# For each layer of a history, the highest `line_id` and the number of records.
+_Extent = list[list[int | None]]
+
+
+class Progress(NamedTuple):
+    """How far a history had grown when a reader last looked, if that still holds, and how far it has now."""
+
+    before: _Extent | None
+    now: _Extent
+
+    @property
+    def bookmark(self) -> str:
+        """What the reader keeps for its next look."""
+        return json.dumps(self.now)
 
 
 class HistoryTable:
     """Build records under `path`; a missing folder is an empty history.
 
-    `base` is an earlier, read-only history in the shape of `build_history`. It counts as stored and is
-    read where it lies, so starting from it copies nothing.
+    `base` is an earlier, read-only history in the shape of `build_history`, and `files` another one behind it.
+    They count as stored and are read where they lie, so starting from them copies nothing. Of these *layers*,
+    the first that has a build says what it is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None, files: DataFrame | None = None):
         self.folder = BatchFolder(spark, path)
-        self._base = empty_frame(spark, INPUT_TABLES["build_history"]) if base is None else base
+        self._earlier = [history for history in (base, files) if history is not None]
 
     def records(self, job: str | None = None, batches: list[int] | None = None) -> DataFrame:
         """The records written under `path`, each with its `origin`; optionally of one job or of some batches."""
-        return only_job(self.folder.read(RECORDS, STORED_RECORD, batches), job).selectExpr(*STORED_RECORD)
+        return self._own(job, batches).drop("line_id")
 
-    def builds(self, job: str | None = None, batches: list[int] | None = None) -> DataFrame:
+    def builds(self, job: str | None = None) -> DataFrame:
         """One record per stored build, the base included, even if a build was written here before the base had it."""
-        own = self.records(job, batches).drop("origin")
-        earlier = latest_records(only_job(self._base, job)).selectExpr(*BUILD_RECORD)
-        return new_builds(earlier, own).union(own)
+        return self._current(self._layers(job))
+
+    def builds_since(self, since: date, job: str | None = None) -> DataFrame:
+        """The builds that start at or after `since`. Of older records only keys are read, and those not shuffled."""
+        above = self.records(job)
+        builds = above.where(f"start_time >= {moment(since)}").drop("origin")
+        for history in (only_job(history, job) for history in self._earlier):
+            shadows = sieve(above, history.where(f"start_time >= {moment(since)}"), BY_BUILD)
+            builds = builds.union(new_builds(builds_since(history, since), shadows).selectExpr(*BUILD_RECORD))
+            above = above.selectExpr(*BUILD_KEY).union(history.selectExpr(*BUILD_KEY))
+        return builds
 
     def keys(self) -> DataFrame:
         """Job and number of every stored record, without a shuffle. A build of the base may repeat."""
-        return self._base.selectExpr(*BUILD_KEY).union(self.records().selectExpr(*BUILD_KEY))
+        return self._layers().selectExpr(*BUILD_KEY)
+
+    def progress(self, bookmark: str | None) -> Progress:
+        """What has been added since a bookmark. It no longer holds if records below it have come or gone."""
+        layers = range(1 + len(self._earlier))
+        before = json.loads(bookmark or "[]")
+        extents = summarize(
+            self._layers(), ["layer"], last="max(line_id)", records="count(*)", covered=f"count_if({_within(before)})"
+        )
+        found = {layer: figures for layer, *figures in extents.collect()}
+        figures = [found.get(layer, [None, 0, 0]) for layer in layers]
+        holds = [records for _, records in before] == [covered for *_, covered in figures]
+        return Progress(before if holds else None, [extent[:2] for extent in figures])
+
+    def changes(self, progress: Progress, columns: list[str]) -> DataFrame:
+        """The builds that are new or differ in `columns`: with a `change` of 1 as they are, and of -1 as they were."""
+        records = self._layers()
+        touched = sieve(records, records.where(f"NOT ({_within(progress.before)})"), BY_BUILD)
+        before, now = (
+            self._current(touched.where(_within(extent))).selectExpr(*BY_BUILD, *columns, f"{sign} AS change")
+            for extent, sign in zip(progress, (-1, 1))
+        )
+        return summarize(before.union(now), [*BY_BUILD, *columns], change="sum(change)").where("change <> 0")
+
+    def builds_at(self, progress: Progress, groups: DataFrame | None = None, /, **expressions: str) -> DataFrame:
+        """The builds as of `progress`: all, or those of some `groups` and a few others, without shuffling the rest.
+
+        The columns of `groups` are those of a record, or `expressions` over it.
+        """
+        records = self._layers().where(_within(progress.now))
+        if groups is not None:
+            records = sieve(records, sieve(derive(records, **expressions), groups, groups.columns), BY_BUILD)
+        return self._current(records)
+
+    def audit(self, batches: list[int] | None = None) -> DataFrame:
+        """The audit rows of the daily runs."""
+        labelled = [batch for batch in self.folder.labels() if batches is None or batch in batches]
+        return self.folder.read(AUDIT, _AUDIT_ROW, labelled).drop("batch")
 
     def append(self, candidates: DataFrame, origin: str = "collected", source: DataFrame | None = None) -> DataFrame:
         """Store those of the candidates, one record per build, that are not stored yet, and return them.
@@ -62,18 +131,45 @@ class HistoryTable:
         """
         builds = latest_records(history).selectExpr(*BUILD_RECORD)
         with self.folder.exclusive():
-            if self.folder.visible():
+            if self._earlier or self.folder.visible():
                 self.append(builds, origin="stored")
             else:
-                self._write(derive(new_builds(builds, self._base), origin="'stored'"), history.count())
+                self._write(derive(builds, origin="'stored'"), history.count())
+
+    def merge_small(self) -> None:
+        """Merge the latest batches if enough have piled up. Every append does so by itself."""
+        self.folder.merge_small(self._merge)
 
     def compact(self) -> None:
-        """Merge the many small batches of frequent runs into one."""
-        with self.folder.exclusive():
-            records = self.records()
-            self._write(records, records.count(), whole=True)
+        """Merge all batches into one."""
+        self.folder.merge_all(self._merge)
+
+    def _own(self, job: str | None = None, batches: list[int] | None = None) -> DataFrame:
+        """A record's `line_id` is the batch that first stored it. Only merged batches need to write it down."""
+        records = only_job(self.folder.read(RECORDS, {**STORED_RECORD, "line_id": "bigint"}, batches), job)
+        return records.selectExpr(*STORED_RECORD, "coalesce(line_id, batch) AS line_id")
+
+    def _layers(self, job: str | None = None) -> DataFrame:
+        layers = [self._own(job), *(only_job(history, job) for history in self._earlier)]
+        numbered = (rows.selectExpr(*BUILD_RECORD, "line_id", f"{layer} AS layer") for layer, rows in enumerate(layers))
+        return reduce(DataFrame.union, numbered)
 
-    def _write(self, records: DataFrame, rows: int, whole: bool = False, clustered: bool = False) -> int:
-        with self.folder.batch(whole=whole) as batch:
+    def _current(self, records: DataFrame) -> DataFrame:
+        return (one_per_build(records, "layer, line_id DESC") if self._earlier else records).selectExpr(*BUILD_RECORD)
+
+    def _write(self, records: DataFrame, rows: int, clustered: bool = False) -> int:
+        with self.folder.batch() as batch:
             write_by_job(records, self.folder.location(RECORDS, batch), ["number"], shards_for(rows), clustered)
+        self.merge_small()
         return batch
+
+    def _merge(self, batches: list[int], merged: int) -> None:
+        records = self._own(batches=batches)
+        write_by_job(records, self.folder.location(RECORDS, merged), ["number"], shards_for(records.count()))
+        if self.folder.labels().keys() & batches:
+            self.audit(batches).hint("rebalance").write.parquet(self.folder.location(AUDIT, merged))
+
+
+def _within(extent: _Extent) -> str:
+    bounds = [f"(layer = {layer} AND line_id <= {last})" for layer, (last, records) in enumerate(extent) if records]
+    return " OR ".join(bounds) or "false"

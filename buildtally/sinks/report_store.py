@@ -33,14 +33,18 @@ class ReportStore:
 
     def publish(self, tables: Mapping[str, DataFrame], shards: int = 1) -> None:
         """Replace the reports of the jobs in the `header` table, all at once. Tables should be clustered by job."""
-        with self.folder.batch() as batch:
-            self._write(tables, shards, batch, clustered=True)
+        with self.folder.exclusive():
+            with self.folder.batch() as batch:
+                self._write(tables, shards, batch, clustered=True)
+            self.folder.merge_small(self._merge)
 
     def compact(self) -> None:
         """Write the current reports as one batch, so that readers no longer see replaced ones."""
-        with self.folder.batch(whole=True) as batch:
-            tables = self.read()
-            self._write(tables, shards_for(tables["agent_stats"].count()), batch, clustered=False)
+        self.folder.merge_all(self._merge)
+
+    def _merge(self, batches: list[int], merged: int) -> None:
+        tables = {name: self._current(name, batches, None) for name in REPORT_TABLES}
+        self._write(tables, shards_for(tables["agent_stats"].count()), merged, clustered=False)
 
     def _write(self, tables: Mapping[str, DataFrame], shards: int, batch: int, clustered: bool) -> None:
         def write(name: str) -> None:

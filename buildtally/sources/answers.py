@@ -24,6 +24,9 @@ USABLE = "status = 'ok'"
 
 _ANSWERED = "http_status < 400"
 _ANSWERED_BODY = f"IF({_ANSWERED}, body, NULL)"
+# Quoting a parameter's fractional value keeps its digits as written, where the parser would reformat them.
+_FRACTION = r'"value"\s*:\s*(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][-+]?\d+)?)'
+_ANSWERED_DETAIL = f"""regexp_replace({_ANSWERED_BODY}, r'{_FRACTION}', '"value":"$1"')"""
 _OUTCOME = (
     "http_status",
     f"CASE WHEN doc IS NOT NULL THEN 'ok' WHEN {_ANSWERED} THEN 'malformed' ELSE 'http_error' END AS status",
@@ -50,7 +53,7 @@ def usable_listings(job_listings: DataFrame) -> DataFrame:
 
 def decode_details(detail_responses: DataFrame) -> DataFrame:
     """Answers about single builds as typed columns. Parameter values of any JSON type become text."""
-    return parse_objects(detail_responses, _ANSWERED_BODY, DETAIL_FIELDS).selectExpr(
+    return parse_objects(detail_responses, _ANSWERED_DETAIL, DETAIL_FIELDS).selectExpr(
         "response_id",
         "job",
         "number",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from buildtally.errors import DamagedHistoryError
 from buildtally.functions.builds import UNKNOWN_RESULT
 from buildtally.functions.clock import parse_time
+from buildtally.functions.literals import text
 from buildtally.operators.frames import derive, summarize
 from buildtally.schemas import BUILD_RECORD, INPUT_TABLES
 from buildtally.sources.json_objects import parse_objects
@@ -28,6 +29,11 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _REQUIRED = ("number", "duration_sec", "result", "start_time", "end_time")
 
 
+def only_file_of(lines: DataFrame, job: str | None) -> DataFrame:
+    """The lines of one job's file. None keeps all."""
+    return lines if job is None else lines.where(f"file_name = {text(f'{job}.json')}")
+
+
 def line_fields(lines: DataFrame) -> DataFrame:
     """Add each line's `job` and its fields as written. All fields are null unless the line is a JSON object."""
     # A string field accepts any JSON value as text, so the result is read as a variant to see its type.

@@ -1,10 +1,15 @@
 """Strict decoding of text that should be exactly one JSON object."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from buildtally.schemas import Schema, ddl
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# No text can know this key, so none can imitate the closing item.
+_CLOSING_KEY = f"_closing_{uuid.uuid4().hex}"
+_FIRST_ITEM = f"IF(array_size(_items) = 2 AND get(_items, 1).{_CLOSING_KEY}, get(_items, 0), NULL)"
 
 
 def parse_objects(frame: DataFrame, text: str, fields: Schema) -> DataFrame:
@@ -12,11 +17,15 @@ def parse_objects(frame: DataFrame, text: str, fields: Schema) -> DataFrame:
 
     On its own, `from_json` ignores whatever follows the first object. The text is therefore parsed as
     the first of two array items; the closing item is found in second place only if the text was whole
-    and nothing trailed it. A field of the wrong type is null, like a missing one.
+    and nothing trailed it. A field or a list's item of the wrong type is null, like a missing one.
     """
-    enclosed = f"""concat('[', {text}, ',{{"_closing_item":true}}]')"""
-    items = f"from_json({enclosed}, 'array<struct<{ddl(fields)}, _closing_item boolean>>', {_STRICT})"
-    whole = "array_size(_items) = 2 AND get(_items, 1)._closing_item"
+    enclosed = f"""concat('[', {text}, ',{{"{_CLOSING_KEY}":true}}]')"""
+    shape = f"array<struct<{ddl(fields)}, {_CLOSING_KEY} boolean>>"
     # The generator keeps later filters from being pushed below the parse, where each would repeat it.
-    parsed = frame.selectExpr("*", f"explode(array({items})) AS _items")
-    return parsed.selectExpr("* EXCEPT (_items)", f"IF({whole}, get(_items, 0), NULL) AS doc")
+    parsed = frame.selectExpr("*", f"explode(array(from_json({enclosed}, '{shape}', {_STRICT}))) AS _items")
+    if lists := [name for name, kind in fields.items() if kind.startswith("array")]:
+        # `from_json` gives a whole list up for one wrong item. The few texts that lost one are read more slowly.
+        lost = " OR ".join(rf"""({_FIRST_ITEM}.{name} IS NULL AND {text} RLIKE r'"{name}"\s*:\s*\[')""" for name in lists)
+        itemwise = f"IF({lost}, try_cast(try_parse_json({enclosed}) AS {shape}), _items)"
+        parsed = parsed.selectExpr("* EXCEPT (_items)", f"explode(array({itemwise})) AS _items")
+    return parsed.selectExpr("* EXCEPT (_items)", f"{_FIRST_ITEM} AS doc")

@@ -1,20 +1,34 @@
 """The input folder: one `<name>.parquet` file or folder per table."""
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.errors import MissingTableError
-from buildtally.operators.frames import empty_frame
-from buildtally.operators.history import latest_records
+from buildtally.functions.literals import text
+from buildtally.operators.frames import derive, empty_frame
+from buildtally.operators.history import latest_records, report_builds, require_known_results, unknown_results
+from buildtally.operators.timeseries import ReportRange
 from buildtally.schemas import INPUT_TABLES, ddl
+from buildtally.sinks.folders import Folder
+from buildtally.sinks.history_files import HistoryFiles
+from buildtally.sinks.layout import only_job
 from buildtally.sources.answers import decode_details, usable_details, usable_listings
+from buildtally.sources.history_lines import only_file_of
+from buildtally.workspace import checkpoint, fresh_folder
+
+# Where the collectors that write JSON lines keep them in their output folder.
+HISTORY_FILES = "history_files"
 
+# Spark's readers skip files whose names start like this, and fail on names with a colon.
+_UNREADABLE_NAME = "^[_.]|:"
 _JSON_TABLES = ("history_lines", "job_listings", "detail_responses")
 _ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str, job: str | None = None) -> DataFrame:
+    """An input table with its declared schema; with `job`, only that job's rows, which is pushed to the scan.
 
     JSON compresses so well that a file too small to be split can still take long to parse. Such a table
     is spread over all cores; one with enough splits of its own is left alone.
@@ -25,14 +39,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingTableError(f"{data_dir} has no table {name}") from error
         raise
+    table = only_file_of(table, job) if name == "history_lines" else only_job(table, job)
     if name in _JSON_TABLES and table.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
         return table.repartition(cores)
     return table
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_optional_table(spark: SparkSession, data_dir: str, name: str, job: str | None = None) -> DataFrame:
+    """As `read_table`, but a missing table is an empty one."""
+    try:
+        return read_table(spark, data_dir, name, job)
+    except MissingTableError:
+        return empty_frame(spark, INPUT_TABLES[name])
+
+
+def read_history(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
     """Every stored record, replaced ones included."""
-    return read_table(spark, data_dir, "build_history")
+    return read_table(spark, data_dir, "build_history", job)
 
 
 def read_builds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,42 +63,79 @@ def read_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_records(read_history(spark, data_dir))
 
 
+def read_report_builds(
+    spark: SparkSession,
+    data_dir: str,
+    period: ReportRange,
+    series: list[str],
+    job: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """The `report_builds` of a range. With `strict`, an unknown result of any age is an error."""
+    history = read_history(spark, data_dir, job)
+    if strict:
+        require_known_results(unknown_results(history))
+    return report_builds(history, period.start, series)
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable listings, decoded."""
     return usable_listings(read_table(spark, data_dir, "job_listings"))
 
 
-def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `build_details` table or, in a folder without one, the usable `detail_responses` decoded."""
+def read_details(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+    """The `build_details` table or, in a folder without one, the usable `detail_responses`, decoded once."""
     try:
-        return read_table(spark, data_dir, "build_details")
+        return read_table(spark, data_dir, "build_details", job)
     except MissingTableError:
-        return usable_details(decode_details(read_table(spark, data_dir, "detail_responses")))
+        return checkpoint(usable_details(decode_details(read_table(spark, data_dir, "detail_responses", job))))
 
 
 def read_earlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that a collector starts from. A new installation has none, which reads as empty."""
-    try:
-        return read_history(spark, data_dir)
-    except MissingTableError:
-        return empty_frame(spark, INPUT_TABLES["build_history"])
+    return read_optional_table(spark, data_dir, "build_history")
 
 
-def read_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `history_lines` table or, in a folder without one, the `<job>.json` files themselves."""
+def read_history_lines(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+    """The `history_lines` table or, without one, the JSON lines that the folder holds. A missing folder holds none.
+
+    Those are what this library exported or collected to the folder, or else its `<job>.json` files.
+    """
     try:
-        return read_table(spark, data_dir, "history_lines")
+        return read_table(spark, data_dir, "history_lines", job)
     except MissingTableError:
-        return read_history_files(spark, data_dir)
+        for path in (data_dir, f"{data_dir}/{HISTORY_FILES}"):
+            if (written := HistoryFiles(spark, path)).folder.visible():
+                return written.lines(job)
+        return only_file_of(read_history_files(spark, data_dir), job)
 
 
-def read_history_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_history_files(spark: SparkSession, path: str) -> DataFrame:
     """The `<job>.json` files of a folder, in the shape of the `history_lines` table.
 
-    Large files are read in splits. `line_id` is the split's byte offset plus the row's position in its
-    task; a split has no more lines than bytes, so the id rises through each file.
+    The few whose names Spark cannot read are read from numbered copies in the shared folder.
+    """
+    folder = Folder(spark, path)
+    if not folder.exists():
+        return empty_frame(spark, INPUT_TABLES["history_lines"])
+    lines = _numbered_lines(spark, path)
+    unreadable = [name for name in folder.names() if name.endswith(".json") and re.search(_UNREADABLE_NAME, name)]
+    if not unreadable:
+        return lines
+    copies = Folder(spark, fresh_folder(spark, "history-files"))
+    for number, name in enumerate(unreadable):
+        folder.copy_file(name, copies, f"{number}.json")
+    original_name = f"array({', '.join(map(text, unreadable))})[int(substring_index(file_name, '.', 1))]"
+    return lines.union(derive(_numbered_lines(spark, copies.path), file_name=original_name))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Large files are read in splits. `line_id` is the split's byte offset plus the row's position in its task.
+
+    A split has no more lines than bytes, so the id rises through each file.
     """
-    return spark.read.text(folder, pathGlobFilter="*.json").selectExpr(
+    lines = spark.read.text(path, pathGlobFilter="*.json").where(f"_metadata.file_name NOT RLIKE '{_UNREADABLE_NAME}'")
+    return lines.selectExpr(
         f"_metadata.file_block_start + {_ROW_IN_TASK} AS line_id",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "value AS line",

@@ -5,7 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buildtally.errors import BuildtallyError
 from buildtally.functions.builds import FINISHED
+from buildtally.jobs.collect import store_records
 from buildtally.jobs.publish import publish_reports
 from buildtally.operators.frames import summarize
 from buildtally.operators.history import BY_BUILD
@@ -14,7 +16,6 @@ from buildtally.operators.listings import listing_entries
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records, finished_builds
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.schemas import BUILD_KEY, INPUT_TABLES
-from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.sinks.report_store import ReportStore
@@ -53,13 +54,13 @@ class LiveIngest(LiveJob):
     ):
         super().__init__(spark, path)
         self.history = HistoryTable(spark, f"{path}/history", base)
-        self._rules = rules
+        self._rules = _for_streams(rules)
 
     def transform(self, details: DataFrame) -> DataFrame:
         return finished_builds(details)
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        self.history.append(build_records(rows, self._rules), source=rows)
+        store_records(self.history, build_records(rows, self._rules), rows)
 
     def read(self) -> DataFrame:
         """The records appended so far."""
@@ -86,21 +87,22 @@ class LiveRefresh(LiveJob):
         self.rejected = KeyedTable(spark, f"{path}/rejected", _REJECTED_ANSWER, ["response_id"])
         self._clock = clock or rules.now
         self._range_hours = range_hours
-        self._rules = rules
+        self._rules = _for_streams(rules)
 
     def transform(self, responses: DataFrame) -> DataFrame:
         return decode_details(responses)
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         answers = checkpoint(rows)
-        records = build_records(usable_details(answers), self._rules)
+        details = usable_details(answers)
+        records = build_records(details, self._rules)
         # Taken from the batch rather than from what is new in it: a repeated batch adds no record, but
         # the stop may have come before its reports were published.
         touched = records.selectExpr("job").distinct()
         with self.history.folder.exclusive():
             together(
                 self.spark,
-                lambda: self.history.append(records, source=answers),
+                lambda: store_records(self.history, records, details),
                 lambda: self.rejected.upsert(answers.where(f"NOT {USABLE}").selectExpr(*_REJECTED_ANSWER).distinct()),
             )
             builds = sieve(self.history.builds(), answers, ["job"])
@@ -142,26 +144,21 @@ class LiveListedDetails(LiveJob):
     """From streams of `job_listings` and `build_details`, release each build once both have brought it.
 
     A join of the two streams would keep every poll of every build. Their union is aggregated instead,
-    to one row of state per build: its first listing and first finished fetch, and when each came.
+    to one row of state per build: its first listing and first finished fetch. What has been released
+    stays as it is, even if a lower id lands later.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.folder = BatchFolder(spark, path)
+        self.table = KeyedTable(spark, f"{path}/released", _RELEASED_BUILD, list(BUILD_KEY))
 
     def transform(self, job_listings: DataFrame, details: DataFrame) -> DataFrame:
-        # In a stream this is the time of the micro-batch, and a repeated micro-batch keeps its time.
-        this_batch = "current_timestamp()"
-        listed = listing_entries(usable_listings(job_listings)).selectExpr(
-            *BUILD_KEY, f"struct(listing_id, {this_batch} AS batch_time, fetched_at) AS listing"
-        )
-        finished = finished_builds(details).selectExpr(
-            *BUILD_KEY, f"struct(fetch_id, {this_batch} AS batch_time, fetched_at, result) AS detail"
-        )
+        entries = listing_entries(usable_listings(job_listings))
+        listed = entries.selectExpr(*BUILD_KEY, "struct(listing_id, fetched_at) AS listing")
+        finished = finished_builds(details).selectExpr(*BUILD_KEY, "struct(fetch_id, fetched_at, result) AS detail")
         arrivals = listed.unionByName(finished, allowMissingColumns=True)
         builds = summarize(arrivals, BY_BUILD, listing="min(listing)", detail="min(detail)")
-        complete = builds.where("listing IS NOT NULL AND detail IS NOT NULL")
-        return complete.where(f"{this_batch} IN (listing.batch_time, detail.batch_time)").selectExpr(
+        return builds.where("listing IS NOT NULL AND detail IS NOT NULL").selectExpr(
             *BUILD_KEY,
             "listing.listing_id",
             "detail.fetch_id",
@@ -170,13 +167,13 @@ class LiveListedDetails(LiveJob):
         )
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        with self.folder.exclusive():
-            if str(epoch) in self.folder.labels().values():
-                # Already written. The rows must still be computed, because that is what advances the state.
-                rows.count()
-                return
-            with self.folder.batch(label=str(epoch)) as batch:
-                rows.write.parquet(self.folder.location("released", batch))
+        self.table.insert(rows)
 
     def read(self) -> DataFrame:
-        return self.folder.read("released", _RELEASED_BUILD).drop("batch")
+        return self.table.changes().selectExpr(*_RELEASED_BUILD)
+
+
+def _for_streams(rules: RecordRules) -> RecordRules:
+    if rules.carry_project:
+        raise BuildtallyError("a stream cannot carry projects over: the result would depend on how answers are batched")
+    return rules

@@ -4,11 +4,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buildtally.operators.joins import sieve
 from buildtally.schemas import INPUT_TABLES, ddl
 from buildtally.sinks.folders import Folder
 from buildtally.sources.tables import read_table
 from buildtally.streaming.live_job import LiveJob
-from buildtally.workspace import SHUFFLE_PARTITIONS
+from buildtally.workspace import SHUFFLE_PARTITIONS, checkpoint
 
 DELIVERIES = 3
 ROWS_PER_STATE_PARTITION = 250_000
@@ -20,14 +21,14 @@ def landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def replay(job: LiveJob, data_dir: str, *tables: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed whole input tables to a job in their order of arrival, and return what the job then holds.
+    """Feed a job the rows of input tables that it has not had yet, in order of arrival; return what it then holds.
 
-    The tables land in `deliveries` parts of about equal size. After each, the job is started from its
+    The rows land in `deliveries` parts of about equal size. After each, the job is started from its
     checkpoint and runs until it has caught up. A replay that was stopped goes on where it left off.
     """
     feeds = [_Feed(job, data_dir, table, deliveries) for table in tables]
     partitions = _state_partitions(job.spark, sum(feed.rows for feed in feeds))
-    for _ in range(deliveries):
+    for _ in range(max(1, *(len(feed.waiting) for feed in feeds))):
         job.run_once(*(feed.deliver_next() for feed in feeds), partitions=partitions)
     return job.read()
 
@@ -45,29 +46,45 @@ class _Feed:
         self._spark = job.spark
         self._table = table
         self._staging = Folder(job.spark, f"{job.path}/_replay")
-        self._waiting = Folder(job.spark, f"{self._staging.path}/{table}")
+        self._staged = self._staging.subfolder(table)
         self._landing = Folder(job.spark, f"{job.path}/landing/{table}")
 
-        source = read_table(job.spark, data_dir, table)
+        source, runs = read_table(job.spark, data_dir, table), len(self._staged.names())
         arrival = source.columns[0]
+        if runs:
+            source = self._unseen(source, arrival)
         shares = ", ".join(str(part / deliveries) for part in range(1, deliveries + 1))
         extent = source.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}), 100)")
         self.rows, last_ids = extent.first()
-        if table not in self._staging.names():
-            delivery = " + ".join(["0", *(f"int({arrival} > {last_id})" for last_id in (last_ids or [])[:-1])])
-            self._stage(source.selectExpr("*", f"{delivery} AS delivery"))
+        self._landing.create()
+        if self.rows:
+            delivery = " + ".join(["0", *(f"int({arrival} > {last_id})" for last_id in last_ids[:-1])])
+            self._stage(source.selectExpr("*", f"{delivery} AS delivery"), runs)
+        self.waiting = sorted(
+            (int(run), int(name.removeprefix("delivery=")))
+            for run in self._staged.names()
+            for name in self._staged.subfolder(run).names()
+            if name.startswith("delivery=")
+        )
 
     def deliver_next(self) -> DataFrame:
         """Land the earliest part that is still waiting, and return the landing folder's stream."""
-        waiting = [name for name in self._waiting.names() if name.startswith("delivery=")]
-        if waiting:
-            earliest = min(waiting, key=lambda name: int(name.partition("=")[2]))
-            self._waiting.move(earliest, f"{self._landing.path}/{earliest}")
+        if self.waiting:
+            run, delivery = self.waiting.pop(0)
+            self._staged.move(f"{run}/delivery={delivery}", f"{self._landing.path}/{run}-{delivery}")
         return landed(self._spark, self._landing.path, self._table)
 
-    def _stage(self, parts: DataFrame) -> None:
-        """Nothing is shuffled, and each part has as many files as its size needs."""
+    def _unseen(self, source: DataFrame, arrival: str) -> DataFrame:
+        """The rows that neither wait nor have landed, even if their ids are lower. Of others only ids are shuffled."""
+        waiting, delivered = (
+            self._spark.read.schema(f"{arrival} bigint").parquet(folder.path, recursiveFileLookup=True)
+            for folder in (self._staged, self._landing)
+        )
+        ids = checkpoint(source.selectExpr(arrival).subtract(waiting.union(delivered)))
+        return sieve(source, ids, [arrival]).join(ids, arrival, "left_semi")
+
+    def _stage(self, parts: DataFrame, run: int) -> None:
+        """The parts appear all at once, each with as many files as its size needs."""
         attempt = uuid.uuid4().hex
         parts.write.parquet(f"{self._staging.path}/{attempt}", partitionBy="delivery")
-        self._landing.create()
-        self._staging.move(attempt, self._waiting.path)
+        self._staging.move(attempt, f"{self._staged.path}/{run}")

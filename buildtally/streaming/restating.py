@@ -19,6 +19,7 @@ from buildtally.operators.streaks import build_tails, merge_tails
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD, METRICS, subset
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.streaming.live_job import LiveJob
+from buildtally.workspace import checkpoint
 
 _POSITION = "struct<start_time: timestamp_ntz, number: bigint>"
 _TAIL = {"failures": "bigint", "broken_at": "timestamp_ntz", "last_success": _POSITION, "last_build": _POSITION}
@@ -67,11 +68,11 @@ class RestatingJob(LiveJob):
         return placed.selectExpr(*BUILD_KEY, *self._values, "scope.*", "array_contains(scopes, scope) AS counts")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        touched = self.builds.upsert(rows, present="counts").selectExpr(*self.scope)
+        touched = checkpoint(self.builds.upsert(rows, present="counts").selectExpr(*self.scope).distinct())
         # At most one value per calendar day. As literals they let Parquet skip the other days.
         days = ", ".join(f"DATE '{day}'" for day in touched.selectExpr("collect_set(day)").first()[0])
         if days:
-            self.restate(touched.distinct(), self.builds.read(covering=touched).where(f"day IN ({days})"))
+            self.restate(touched, self.builds.read(covering=touched).where(f"day IN ({days})"))
 
 
 class LiveStats(RestatingJob):

@@ -7,6 +7,7 @@ import json
 from datetime import datetime, timedelta
 from random import Random
 
+from buildtally.plans.defaults import EXAMPLE_JOB
 from tests.support import fetch, line, line_text, listing, parameters, record, response
 
 # The last two differ in order between UTF-16 and code points.
@@ -54,7 +55,7 @@ def odd_tables(seed):
     fetched_jobs = [*JOBS, "new", "stale", "unstable"]
     responses = [odd.answer(response(odd.fetch(odd.choice(fetched_jobs)))) for _ in range(500)]
     listings = [odd.answer(odd.listing(job)) for job in fetched_jobs * 4]
-    return {
+    tables = {
         "build_history": [odd.record() for _ in range(1500)] + odd.sparse_records(),
         "history_lines": [odd.line() for _ in range(400)],
         "build_details": odd.with_copies([odd.fetch(odd.choice([*JOBS, "new"])) for _ in range(900)]),
@@ -63,6 +64,16 @@ def odd_tables(seed):
         "job_settings": [odd.setting(job) for job in sorted({*fetched_jobs, "unreachable", "gone"} - {"null"})],
         "report_requests": [odd.request(request_id) for request_id in range(10**10, 10**10 + 400)],
     }
+    # One job with both forms of answers and of histories.
+    tables["build_history"] += [odd.record(EXAMPLE_JOB) for _ in range(30)]
+    tables["history_lines"] += [line(line_text(odd.record(EXAMPLE_JOB)), EXAMPLE_JOB) for _ in range(30)]
+    tables["detail_responses"] += [odd.answer(response(odd.fetch(EXAMPLE_JOB))) for _ in range(100)]
+    tables["build_details"] += [odd.fetch(EXAMPLE_JOB) for _ in range(100)]
+    tables["job_listings"].append(listing([odd.number() for _ in range(400)], job=EXAMPLE_JOB))
+    after_merge = [odd.record() | {"queue": odd.choice(["post", "periodic"]), "branch": "main"} for _ in range(200)]
+    gated = [odd.record() | {"queue": "gate", "change_id": f"m{n % 150}", "branch": "main"} for n in range(200)]
+    tables["build_history"] += after_merge + gated
+    return tables
 
 
 class _Oddities(Random):

@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from buildtally.cli import main
@@ -45,6 +47,9 @@ def test_mistakes_end_with_a_message(tmp_path, caplog):
     assert "no table build_history" in caplog.text and "no report of the job 'lint'" in caplog.text
     with pytest.raises(SystemExit):
         main(["refresh", "in", "out", "--time-zone", "Nowhere/Special"])
+    with pytest.raises(SystemExit):
+        main(["watch", "in", "out", "--carry-project"])
+    assert main(["run", write_tables(tmp_path / "in"), str(tmp_path), "lint"]) == 1 and "no_listing" in caplog.text
 
 
 def test_watch_processes_what_has_landed(spark, tmp_path):
@@ -61,6 +66,14 @@ def test_a_query_takes_its_parameters_as_options(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/out"), "bucket") == [(at("2020-01-01 05:00"),)]
 
 
+def test_a_query_reports_as_of_now_on_the_chosen_job(spark, tmp_path):
+    now = datetime.now(UTC).replace(tzinfo=None)
+    builds = [record(1, start="2025-01-05"), record(2, start=now), record(1, start=now, job="other")]
+    tables = write_tables(tmp_path / "in", build_history=builds)
+    assert main(["query", "status_series", tables, "--range-hours", "6", "--job", "job", "--save", f"{tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "job") in ([("job",)] * hours for hours in (5, 6))
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

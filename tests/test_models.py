@@ -6,7 +6,6 @@ from random import Random
 import numpy as np
 import pytest
 
-from buildtally.models.anomalies import report_anomalies
 from buildtally.models.failure_causes import CAUSES, failure_causes
 from buildtally.models.load_forecast import forecast_load
 from buildtally.models.track_record import track_record, with_record
@@ -140,7 +139,7 @@ def test_failures_are_blamed_on_what_caused_them(spark):
         assert np.mean([blamed.cause[build] == cause for build, causes in planted.items() if causes == [cause]]) > 0.8
 
 
-def test_planted_anomalies_are_flagged_and_quiet_weekends_are_not(spark):
+def test_planted_anomalies_are_flagged_and_quiet_weekends_are_not(spark, tmp_path):
     random, builds = Random(5), []
     planted = {"busy": 21, "silent": 22, "failing": 23, "slow": 24}
     for job in [*planted, "steady"]:
@@ -152,11 +151,29 @@ def test_planted_anomalies_are_flagged_and_quiet_weekends_are_not(spark):
                 seconds = random.randint(500, 700) * (2 if odd == "slow" else 1)
                 builds.append(record(len(builds), result, day, seconds, job))
     builds += [record(n, "FAILURE", job="too young to judge") for n in range(50)]
+    builds.append(record(len(builds), start="2025-01-06", job="steady"))
 
-    flagged = report_anomalies(history_of(spark, builds), AS_OF).selectExpr("job", "day(day)", "metric", "direction")
-    assert rows(flagged) == [
+    flagged = predictions.report_anomalies(spark, write_tables(tmp_path, build_history=builds), f"{tmp_path}/out")
+    assert set(rows(current_table(spark, f"{tmp_path}/out", "unjudged"), "job")) == {("too young to judge",)}
+    assert rows(flagged.selectExpr("job", "day(day)", "metric", "direction")) == [
         ("busy", 21, "builds", "high"),
         ("failing", 23, "failure_pct", "high"),
         ("silent", 22, "builds", "low"),
         ("slow", 24, "p50_minutes", "high"),
     ]
+
+
+def test_anomalies_are_learned_from_builds_of_any_age_and_flagged_on_days_ahead(spark, tmp_path):
+    builds = [record(n, start="2024-08-04") for n in range(600)]
+    builds += [record(600 + n, "FAILURE", ["2025-10-22", "2025-10-31"][n % 2]) for n in range(40)]
+    flagged = predictions.report_anomalies(spark, write_tables(tmp_path, build_history=builds))
+    assert rows(flagged.where("metric = 'failure_pct'").selectExpr("day(day)")) == [(22,), (31,)]
+
+
+def test_the_load_forecast_learns_from_old_weeks_but_is_not_diluted_by_a_stray_build(spark):
+    weeks = {"steady": [1, 2, 3] * 50, "stray": [1, 2, 3] * 50 + [40], "paused": [8, 9] * 50}
+    ages = [(queue, age) for queue, ages in weeks.items() for age in ages]
+    builds = [record(n, start=FORECAST_START - timedelta(weeks=age), queue=queue) for n, (queue, age) in enumerate(ages)]
+    forecast = dict(rows(forecast_load(history_of(spark, builds), FORECAST_START).groupBy("queue").sum("forecast")))
+    fading = [0.85**age for age in range(1, 10)]
+    assert forecast == pytest.approx({"steady": 50, "stray": 50, "paused": 50 * sum(fading[7:]) / sum(fading)}, rel=0.01)

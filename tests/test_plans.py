@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from buildtally.operators import history
 from buildtally.operators.frames import summarize
 from buildtally.operators.history import builds_since
 from buildtally.operators.joins import SALTS, salted_join
@@ -71,11 +72,23 @@ def test_a_large_table_is_scanned_and_parsed_once_and_stays_distributed(spark, o
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Broadcast|Python", plan)
 
 
-def test_the_main_report_reads_six_columns_and_drops_copies_before_its_shuffle(spark, odd_dir, final_plan):
-    plan = final_plan(QUERIES["overall_stats"].run(spark, odd_dir))
-    columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
-    assert columns == ["line_id", "job", "number", "result", "start_time", "duration_sec"]
-    assert re.search(r"WindowGroupLimit .* Partial", plan) and "Join" not in plan
+def test_the_main_report_reads_six_columns_and_drops_copies_before_its_shuffle(spark, odd_dir, all_plans):
+    plan = all_plans(lambda: QUERIES["overall_stats"].run(spark, odd_dir))
+    columns = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+    assert columns == {"line_id", "job", "number", "result", "start_time", "duration_sec"}
+    assert re.search(r"WindowGroupLimit .* Partial", plan) and not re.search("SortMergeJoin|ShuffledHashJoin", plan)
+
+
+def test_a_short_report_ranks_a_small_part_of_the_history(spark, sample_dir, monkeypatch):
+    ranked, rank = [], history.latest_records
+    monkeypatch.setattr(history, "latest_records", lambda records: ranked.append(records.count()) or rank(records))
+    QUERIES["job_stats_hourly"].run(spark, sample_dir)
+    assert 0 < sum(ranked) < read_history(spark, sample_dir).count() / 10
+
+
+def test_a_report_on_one_job_pushes_its_name_to_every_scan(spark, odd_dir, all_plans):
+    plan = all_plans(lambda: QUERIES["agent_stats_hourly"].run(spark, odd_dir, job="hot"))
+    assert 0 < plan.count("PushedFilters") == plan.count("EqualTo(job,hot)")
 
 
 def test_a_range_is_pushed_to_the_scan_without_reviving_replaced_records(spark, tmp_path, final_plan):

@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,7 @@ from buildtally.errors import FolderBusyError
 from buildtally.jobs.publish import publish_reports
 from buildtally.operators.timeseries import ReportRange
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD, REPORT_TABLES, subset
-from buildtally.sinks import history_files, history_table, report_store
+from buildtally.sinks import batches, history_files, history_table, report_store
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
@@ -39,6 +40,38 @@ def test_only_completed_batches_since_the_last_whole_one_are_visible(spark, tmp_
     assert BatchFolder(spark, path).visible() == [4]
 
 
+def test_a_folder_in_long_use_lists_few_markers_and_shows_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PAGE_SIZE", 5)
+    monkeypatch.setattr(batches, "BATCHES_PER_TIER", 3)
+    folder, contents = BatchFolder(spark, str(tmp_path)), {}
+    with folder.exclusive():
+        for item in range(100):
+            with folder.batch(label=str(item)) as batch:
+                contents[batch] = [item]
+            folder.merge_small(lambda parts, merged: contents.update({merged: sum(map(contents.get, parts), [])}))
+            assert len(folder.visible()) <= 8 and folder.last_label() == str(item)
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self: listed.extend(found := names(self)) or found)
+    assert sum(map(contents.get, BatchFolder(spark, str(tmp_path)).visible()), []) == list(range(100))
+    assert len(listed) <= 21
+
+
+def test_merging_keeps_withdrawals_and_a_stop_in_it_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_TIER", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"]), {}
+    for step, (key, value) in enumerate([(1, 1), (2, 1), (3, 1), (1, 2), (4, 1), (2, 0), (3, 2)]):
+        upsert = partial(table.upsert, spark.sql(f"SELECT {key} AS key, {value} AS value"), present="value > 0")
+        if step == 1:
+            with stopping(table, "_merge"), pytest.raises(Stop):
+                upsert()
+        else:
+            upsert()
+        expected[key] = value
+        assert rows(table.read()) == [(key, value) for key, value in expected.items() if value]
+    assert len(table.folder.visible()) == 2
+
+
 def test_contenders_hold_a_lease_one_after_the_other(spark, tmp_path):
     def hold(_):
         with Lease(Folder(spark, str(tmp_path))):

@@ -1,11 +1,14 @@
 """Decoding raw text. The damaged bodies and lines here are made up for the tests."""
 
 from buildtally.operators.history import latest_records
+from buildtally.plans.collection_steps import history_scan
+from buildtally.plans.histories import history_files_export
+from buildtally.schemas import BUILD_RECORD
 from buildtally.sources.answers import decode_details, decode_listings, detail_overview
 from buildtally.sources.history_lines import decode_lines, valid_records
 from buildtally.sources.tables import read_earlier_history, read_history_lines
 from tests.odd_tables import BAD_FIELDS, DAMAGE
-from tests.support import fetch, frame, line, line_text, listing, record, response, rows, settings
+from tests.support import fetch, frame, history_of, line, line_text, listing, record, response, rows, settings, write_tables
 
 
 def test_a_line_is_valid_only_if_it_is_exactly_one_well_typed_object(spark):
@@ -47,7 +50,7 @@ def test_an_empty_array_is_not_an_absent_one(spark):
 
 
 def test_the_last_line_of_a_file_wins_even_when_the_file_is_split(spark, tmp_path):
-    jobs = ["plain", "a b+c%20", "x,os=1 ", "nested.json"]
+    jobs = ["plain", "a b+c%20", "x,os=1 ", "nested.json", "_seed", ".net-build", "_a=b", "a:b"]
     for job in jobs:
         lines = [line_text(record(position % 7, seconds=position)) for position in range(210)]
         (tmp_path / f"{job}.json").write_text("\n".join(lines) + "\n")
@@ -64,3 +67,30 @@ def test_the_last_line_of_a_file_wins_even_when_the_file_is_split(spark, tmp_pat
 def test_a_missing_history_is_an_empty_one(spark, tmp_path):
     assert read_earlier_history(spark, str(tmp_path)).isEmpty()
     assert read_history_lines(spark, str(tmp_path)).isEmpty()
+    assert read_history_lines(spark, str(tmp_path / "nowhere")).isEmpty()
+
+
+def test_an_export_is_read_back_whatever_the_jobs_are_called(spark, tmp_path):
+    jobs = ["", "_seed", "a:b/*%2A", "lines/batch=7", "я" * 50, "я" * 39 + "007", "😀" * 70]
+    records = [record(number, job=job, project=job) for job in jobs for number in (1, 2)]
+    history_files_export(spark, write_tables(tmp_path / "in", build_history=records), f"{tmp_path}/out")
+    read_back = history_scan(spark, f"{tmp_path}/out")
+    assert rows(read_back, *BUILD_RECORD) == rows(history_of(spark, records), *BUILD_RECORD)
+
+
+def test_an_entry_that_is_no_object_spoils_no_other(spark):
+    bodies = ['{"builds":[{"number":1},7,{"number":3}]}', '{"builds" : ["x",[{}],{"number":2}],"allBuilds":[{"number":4}]}']
+    polls = decode_listings(frame(spark, "job_listings", [listing(body=body) for body in bodies]))
+    assert rows(polls, "latest_numbers", "all_numbers") == [([1, 3], None), ([2], [4])]
+
+    body = '{"actions":["cause",{"parameters":[5,{"name":"N","value":"v"}]},{}],"result":"SUCCESS","duration":5}'
+    answers = detail_overview(decode_details(frame(spark, "detail_responses", [response(fetch(1), body=body)])))
+    assert rows(answers, "result", "duration_ms", "action_count", "parameter_count") == [("SUCCESS", 5, 3, 2)]
+
+
+def test_fractions_keep_their_digits_and_no_text_can_fake_its_own_end(spark):
+    fractions = '{"actions":[{"parameters":[{"value":12345678.5},{"value" : -0.00001},{"value":"\\"value\\":1.5"}]}]}'
+    bodies = [fractions, '{"result":"SUCCESS"},{"_closing_item":true}] junk', '{"value":1.}', '{"value":01.5}']
+    answers = decode_details(frame(spark, "detail_responses", [response(fetch(1), body=body) for body in bodies]))
+    values = rows(answers.selectExpr("status", "actions[0].parameters.value"))
+    assert values == [*[("malformed", None)] * 3, ("ok", ["12345678.5", "-0.00001", '"value":1.5'])]

@@ -9,12 +9,12 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from buildtally.errors import UnknownResultError
-from buildtally.operators.history import latest_records
+from buildtally.operators.history import latest_records, report_builds
 from buildtally.operators.percentiles import duration_percentiles
 from buildtally.operators.reports import latest_summary, report_headers
 from buildtally.operators.stats import agent_stats, overall_stats
 from buildtally.operators.timeseries import ReportRange, chronological
-from tests.support import assert_same_rows, at, frame, history_of, record, rows
+from tests.support import assert_same_rows, at, frame, history_of, record, rows, settings
 
 AS_OF = at("2017-12-14 10:55:06")
 FIVE_DAYS = ReportRange(AS_OF, 120)
@@ -54,6 +54,31 @@ def test_daily_report_drops_the_cutoff_day_and_fills_empty_days(builds):
     ]
 
 
+def test_chronological_order_holds_across_jobs_and_partitions(spark):
+    builds = history_of(spark, [record(n, start=day(n), job=job) for job in "fedcba" for n in (14, 10, 12)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = overall_stats(builds, FIVE_DAYS).select("job", "bucket")
+        unordered, ordered = report.collect(), chronological(report, ["job"]).collect()
+    assert unordered != ordered == [(job, day(n)) for job in "abcdef" for n in range(10, 15)]
+
+
+@pytest.mark.parametrize(("report", "series"), [(overall_stats, ["job"]), (agent_stats, ["job", "agent"])])
+def test_the_builds_picked_for_a_range_give_the_report_of_the_whole_history(spark, report, series):
+    old, recent = day(1), day(12)
+    jobs = ["left the range", "entered it", "became unknown", "changed agent", "has another"]
+    records = [record(1, start=old, job=job) for job in jobs[1:]] + [record(2, start=old, job="has another")]
+    records += [record(1, "UNSTABLE", old, job=job) for job in ("became unknown", "has another")]
+    records += [record(1, start=old, job="changed agent", agent="b")]
+    records += [record(1, start=recent, job=job) for job in jobs[:2]] + [record(1, start=old, job=jobs[0])]
+    records += [record(9, start=day(13), job=job) for job in jobs]
+    history = history_of(spark, records)
+
+    picked = rows(report(report_builds(history, FIVE_DAYS.start, series), FIVE_DAYS))
+    assert picked == rows(report(latest_records(history), FIVE_DAYS))
+    began_earlier = {"left the range", "has another", *(["changed agent"] if series == ["job"] else [])}
+    assert {row[0] for row in picked if day(10) in row} == began_earlier
+
+
 def test_each_agent_spans_only_its_own_days(builds):
     assert rows(agent_stats(builds, FIVE_DAYS).drop("job")) == [
         ("a", day(10), *NOTHING),

@@ -1,18 +1,39 @@
 """Streaming jobs after each delivery, and when stopped between writing a micro-batch and committing it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from buildtally.errors import BuildtallyError
+from buildtally.operators.records import RecordRules
+from buildtally.plans import streams
+from buildtally.plans.catalog import QUERIES
 from buildtally.plans.streams import STREAM_BUILD_STATUS_SQL, stream_counts_lateness_limit
+from buildtally.schemas import INPUT_TABLES
 from buildtally.streaming import collection
 from buildtally.streaming.collection import LiveBuildStatus, LiveIngest, LiveListedDetails, LiveRefresh
 from buildtally.streaming.copies import thin_copies
 from buildtally.streaming.counting import LiveHourlyCounts
 from buildtally.streaming.landing import landed, replay
 from buildtally.streaming.restating import LiveAgentAlerts, LiveBrokenJobs, LiveStats
-from tests.support import assert_same_rows, at, duck, fetch, history_of, land, listing, record, response, rows, stopping
+from tests.support import (
+    assert_same_rows,
+    at,
+    duck,
+    fetch,
+    history_of,
+    land,
+    listing,
+    record,
+    response,
+    rows,
+    stopping,
+    write_tables,
+)
 
 
 class Feeder:
@@ -28,11 +49,11 @@ class Feeder:
         return [landed(self.job.spark, folder, table) for table, folder in self.folders.items()]
 
     def deliver(self, *deliveries, stop=None):
-        streams = self.land(*deliveries)
+        landings = self.land(*deliveries)
         if stop:
             with stop, pytest.raises(StreamingQueryException, match="Stop"):
-                self.job.run_once(*streams)
-        self.job.run_once(*streams)
+                self.job.run_once(*landings)
+        self.job.run_once(*landings)
         return self.job.read()
 
     def deliver_with_stop(self, *deliveries):
@@ -88,11 +109,11 @@ def test_copies_are_thinned_before_any_shuffle(spark):
 
 def test_a_build_is_released_once_whichever_side_arrives_first(spark, tmp_path):
     feeder = Feeder(LiveListedDetails(spark, str(tmp_path)), "job_listings", "build_details")
-    early, late, detail = listing([1, 3]), listing([1, 2, 3]), fetch(1)
+    straggler, early, late, detail = listing([1]), listing([1, 3]), listing([1, 2, 3]), fetch(1)
     assert feeder.deliver([early], [fetch(2), fetch(3, result=None)]).isEmpty()
     released = [(1, early["listing_id"]), (2, late["listing_id"])]
     assert rows(feeder.deliver_with_stop([late], [detail]), "number", "listing_id") == released
-    again = feeder.deliver([late, listing([1, 2])], [detail, fetch(2), fetch(3)])
+    again = feeder.deliver([late, listing([1, 2]), straggler], [detail, fetch(2), fetch(3)])
     assert rows(again, "number", "listing_id") == [*released, (3, early["listing_id"])]
 
 
@@ -158,3 +179,34 @@ def test_a_stopped_replay_goes_on_where_it_left_off(spark, odd_dir, tmp_path):
         replay(job, odd_dir, "build_details")
     resumed = replay(LiveBuildStatus(spark, str(tmp_path)), odd_dir, "build_details")
     assert_same_rows(rows(resumed), duck(odd_dir).execute(STREAM_BUILD_STATUS_SQL).fetchall())
+
+
+def test_every_stream_query_run_again_takes_up_the_rows_that_came_since(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "replay", partial(replay, deliveries=1))
+    earlier = {}
+    for name in INPUT_TABLES:
+        arrived = pq.read_table(f"{odd_dir}/{name}.parquet")
+        earlier[name] = arrived.sort_by(arrived.column_names[0]).to_pylist()[: len(arrived) // 2]
+    first_half = write_tables(tmp_path / "in", **earlier)
+
+    def run_twice(name):
+        QUERIES[name].run(spark, first_half, str(tmp_path / name))
+        return rows(QUERIES[name].run(spark, odd_dir, str(tmp_path / name)))
+
+    names = [name for name, query in QUERIES.items() if name.startswith("stream_") and query.sql]
+    with ThreadPoolExecutor(4) as pool:
+        for name, actual in zip(names, pool.map(run_twice, names)):
+            assert_same_rows(actual, duck(odd_dir).execute(QUERIES[name].sql).fetchall())
+
+
+def test_a_later_replay_delivers_a_lower_id_and_nothing_twice(spark, tmp_path):
+    straggler, first, out = record(1, "FAILURE"), record(2), f"{tmp_path}/out"
+    stream_counts_lateness_limit(spark, write_tables(tmp_path / "first", build_history=[first]), out)
+    counts = stream_counts_lateness_limit(spark, write_tables(tmp_path / "both", build_history=[straggler, first]), out)
+    assert rows(counts, "success", "failure") == [(1, 1)]
+    assert spark.read.parquet(f"{out}/landing", recursiveFileLookup=True).count() == 2
+
+
+def test_a_stream_refuses_to_carry_projects(spark, tmp_path):
+    with pytest.raises(BuildtallyError, match="carry"):
+        LiveRefresh(spark, str(tmp_path), rules=RecordRules(carry_project=True))
