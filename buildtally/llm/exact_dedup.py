@@ -33,6 +33,8 @@ _STREAM_SETTINGS = {
     # An executor holds a store for each of its partitions. They share one memory budget and reserve no disk.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # The file system has checksums of its own; a second set would double the small files of every commit.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -107,12 +109,14 @@ class ExactDeduplicator:
             return
         with self._findings.batch(label=str(micro_batch)) as batch:
             rows.write.parquet(self._findings.location("updates", batch))
-            updates = self._spark.read.parquet(self._findings.location("updates", batch))
+            updates = self._spark.read.schema(rows.schema).parquet(self._findings.location("updates", batch))
             arrivals = updates.where("seen IS NULL").select("digest", *_ARRIVAL)
             entries = updates.where("seen > 1").select("digest", "original", "seen")
             sightings = salted_join(arrivals, entries, ["digest"], "row", "left")
             sightings.select(*_SIGHTING).write.parquet(self._findings.location("sightings", batch))
             mismatches = self._mismatches(self._findings.read("sightings", _SIGHTING, [batch]))
+            # There are hardly ever any, so one writer for each core is plenty.
+            mismatches = mismatches.coalesce(self._spark.sparkContext.defaultParallelism)
             mismatches.write.parquet(self._findings.location("mismatches", batch))
 
     def _mismatches(self, sightings: DataFrame) -> DataFrame:
@@ -120,9 +124,10 @@ class ExactDeduplicator:
         hits = sightings.where("original.delivery <> delivery OR original.row <> row").selectExpr(
             "original", f"pmod(xxhash64(delivery, row), ceil(seen / {COMPARED_AT_ONCE})) AS bundle", *_LOCATOR
         )
-        originals = hits.select("original", "bundle", "original.delivery", "original.row").distinct()
-        wanted = checkpoint(derive(hits, hit="true").unionByName(derive(originals, hit="false")))
-        texts = sieve(self._spark.read.parquet(self._content.path).select(*_LOCATOR, "document.text"), wanted, _LOCATOR)
+        originals = hits.select("original", "bundle", "original.delivery", "original.row")
+        content = self._spark.read.parquet(self._content.path).select(*_LOCATOR, "document.text")
+        texts = sieve(content, hits.union(originals), _LOCATOR)
+        wanted = derive(hits, hit="true").union(derive(originals.distinct(), hit="false"))
         fetched = derive(texts.join(wanted, _LOCATOR), variant=without_white_space(TEXT)).drop("text")
         compared = derive(fetched, expected=f"first(variant) {over(['original', 'bundle'], 'hit')}")
         return compared.where("binary(variant) <> binary(expected)").select(*_MISMATCH)
