@@ -10,6 +10,8 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from random import Random
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -116,7 +118,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     chosen = reduce(DataFrame.union, (ids.limit(training.texts_per_label) for ids in drawn))
     sample = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text")
-    (fitted,) = ordered.mapInArrow(fit, from_arrow_schema(schema)).collect()
+    (fitted,) = ordered.mapInArrow(fit, from_arrow_schema(schema)).collect() or [Fitted([], [])]
     return ToxicityModel(Fitted(*fitted), training.kernel)
 
 
@@ -207,12 +209,12 @@ def _fit(texts: list[str], toxic: np.ndarray, training: Training) -> Fitted:
     uses = [np.bincount(words[toxic[text_of_word] == label], minlength=len(vocabulary)) for label in (False, True)]
     landmarks = _landmarks(vocabulary, markers * uses[True], uses[False], training)
     whitening = landmarks.whitening().astype(np.float32)
-    disguised = _disguised(vocabulary, markers)
-    examples = [(vocabulary, positives), (disguised, positives), (vocabulary, negatives)]
+    disguised = _disguised(vocabulary, words, markers[words] & toxic[text_of_word])
+    examples = [((vocabulary, words), positives), (disguised, positives), ((vocabulary, words), negatives)]
     features = [
         rows @ whitening
-        for spellings, chosen in examples
-        for rows in _sentence_similarities(landmarks, spellings, words, offsets[chosen], np.diff(offsets)[chosen])
+        for spelling, chosen in examples
+        for rows in _sentence_similarities(landmarks, *spelling, offsets[chosen], np.diff(offsets)[chosen])
     ]
     signs = np.repeat([1.0, -1.0], [2 * len(positives), len(negatives)])
     weights, bias = _support_vector_machine(np.concatenate(features), signs, training.penalty)
@@ -248,13 +250,14 @@ def _landmarks(vocabulary: list[str], guilt: np.ndarray, clean_uses: np.ndarray,
     return Landmarks(dict.fromkeys(insults.words + best(likeness**2 * clean_uses)), training.kernel)
 
 
-def _disguised(vocabulary: list[str], chosen: np.ndarray) -> list[str]:
-    """The vocabulary with a random letter inserted into the chosen words, as insults are written to evade filters."""
-    chance, spellings = np.random.default_rng(0), list(vocabulary)
-    for word in np.flatnonzero(chosen):
-        place = chance.integers(len(vocabulary[word]) + 1)
-        spellings[word] = vocabulary[word][:place] + chr(ord("a") + chance.integers(26)) + vocabulary[word][place:]
-    return spellings
+def _disguised(vocabulary: list[str], words: np.ndarray, chosen: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The same words, with a letter inserted at random into each chosen one, as is done to evade filters."""
+    chance, spellings, changed = Random(0), list(vocabulary), words.copy()
+    for use in np.flatnonzero(chosen):
+        word = vocabulary[words[use]]
+        place, changed[use] = chance.randint(1, len(word)), len(spellings)
+        spellings.append(word[:place] + chance.choice(ascii_lowercase) + word[place:])
+    return spellings, changed
 
 
 def _sentence_similarities(
