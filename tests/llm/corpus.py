@@ -27,7 +27,7 @@ def prose(seed, words=60):
     chance = Random(seed)
 
     def word():
-        return "".join(chance.choices(["an", "be", "ka", "mu", "ne", "ol", "ri", "sé", "ta", "vo"], k=chance.randint(1, 4)))
+        return "".join(chance.choices("an be ka mu ne ol ri sé ta vo".split(), k=chance.randint(1, 4)))
 
     return " ".join(word() + ("." if chance.random() < 0.12 else "") for _ in range(words))
 

@@ -60,7 +60,7 @@ def test_odd_rows_keep_their_offsets_and_come_back_whole(odd_docs, codec):
     encoding, encoded = tiktoken_encoding(), encode_documents(odd_docs, codec)
     ids = [(doc_id, encoding.encode_ordinary(text or "")) for doc_id, text, _ in odd_rows()]
     assert rows(encoded) == in_order(
-        (doc_id, tokens, [0, *accumulate(map(len, encoding.decode_tokens_bytes(tokens)))][:-1]) for doc_id, tokens in ids
+        (i, tokens, [0, *accumulate(map(len, encoding.decode_tokens_bytes(tokens)))][:-1]) for i, tokens in ids
     )
     assert rows(decode_documents(encoded, codec)) == in_order((i, (text or "").encode()) for i, text, _ in odd_rows())
 

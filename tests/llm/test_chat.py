@@ -75,7 +75,8 @@ def test_an_empty_table(spark):
 
 def test_a_table_of_conversations_is_one_row_each_with_its_tokens(spark, corpus_dir):
     turns = table(corpus_dir, "conversations", "conv_id", "turn", "role", "text")
-    formatted, encoding = queries.formatted_chats(read_corpus_table(spark, corpus_dir, "conversations")), tiktoken_encoding()
+    encoding = tiktoken_encoding()
+    formatted = queries.formatted_chats(read_corpus_table(spark, corpus_dir, "conversations"))
     assert rows(audit_conversations(formatted).drop("formatted_chars")) == plain_digests(turns)
     tokens = sum(2 + len(encoding.encode_ordinary(text)) for *_, text in turns)
     assert rows(formatted.selectExpr("count(*)", "sum(n_tokens)")) == [(len({turn[0] for turn in turns}), tokens)]

@@ -80,7 +80,8 @@ def test_mixed_documents_follow_the_schedule_and_meet_each_target(mix, pieces):
     copies = dict.fromkeys((piece.key, piece.epoch) for piece in pieces)
     assert [(row.doc_id, row.source) for row in mixed] == [(key.doc_id, key.source) for key, _ in copies]
     assert all(list(row.asDict()) == COLUMNS and row.key == "extra" for row in mixed)
-    assert all(any((text or "").startswith(row.text) for i, text, _ in odd_rows() if i == row.doc_id) for row in mixed[:5])
+    given = [(doc_id, text) for doc_id, text, _ in odd_rows() if text]
+    assert all(any(text.startswith(row.text) for doc_id, text in given if doc_id == row.doc_id) for row in mixed)
     _, targets = plain_targets(set(odd_rows()))
     taken, _ = plain_targets(row[:3] for row in mixed)
     assert taken == Counter({source: round(target) for source, target in targets.items()})

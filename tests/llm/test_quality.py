@@ -43,8 +43,10 @@ def test_each_rule_at_its_threshold(rule, passes, fails):
 
 
 def test_odd_rows_get_their_measures_and_the_verdict_of_all_rules(spark):
-    docs = [*odd_rows(), (200, "a " * 6), (201, "x\r\nx\nx\n\n\n<é>"), (202, f"{prose(1)} {prose(1, 20)} {prose(1, 7)}")]
-    expected = [(i, *plain_measures(text or ""), not any(rule(Text(text or "")) for rule in RULES)) for i, text, *_ in docs]
+    docs = [*odd_rows(), (200, "a " * 6), (201, "x\r\nx\nx\n\n\n<é>")]
+    docs.append((202, f"{prose(1)} {prose(1, 20)} {prose(1, 7)}"))
+    texts = [(doc_id, text or "") for doc_id, text, *_ in docs]
+    expected = [(i, *plain_measures(text), not any(rule(Text(text)) for rule in RULES)) for i, text in texts]
     assert rows(judge_documents(documents(spark, docs), measures=MEASURES).drop("rejected_by")) == in_order(expected)
 
 

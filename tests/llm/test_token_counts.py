@@ -44,7 +44,8 @@ def test_a_prefix_scan_keeps_the_order_of_its_operands(length):
 def test_awkward_and_periodic_texts_are_counted_exactly(name):
     long_words = ["x" + "a" * 7001, "b " + "ha" * 4000, "─" * 3001, "".join(Random(1).choices("ab", k=5000))]
     texts = awkward_texts(3000) + long_words + ["".join(map(chr, range(0x400)))]
-    assert TokenCounter.from_file(tokenizer_file(name)).count(pa.array(texts)).to_pylist() == library_counts(texts, name)
+    counts = TokenCounter.from_file(tokenizer_file(name)).count(pa.array(texts))
+    assert counts.to_pylist() == library_counts(texts, name)
 
 
 @pytest.mark.parametrize("seed", range(5))
