@@ -68,7 +68,8 @@ def refresh(
             lambda: report_histogram(stand_ins(tally, since), period, ready),
         )
         reported = outcomes.where("status = 'reported'").selectExpr("job", "range_hours")
-        sound = salted_join(recent.union(older), reported.selectExpr("job"), ["job"], "agent, duration_sec", "left_semi")
+        histogram = recent.union(older)
+        sound = salted_join(histogram, reported.selectExpr("job"), ["job"], "agent, duration_sec", "left_semi")
         publish_histogram(reports, sound, period, reported)
         with new_version(spark, f"{output_dir}/runs") as place:
             return save(_with_summary(outcomes, reports.table("summary", job)), place("outcomes"))

@@ -47,7 +47,7 @@ def run_job(
     if not job:
         raise BuildtallyError("the name of a job is needed")
     period = ReportRange(as_of or rules.now(), DEFAULT_RANGE_HOURS if range_hours is None else range_hours)
-    files = HistoryFiles(spark, f"{output_dir}/{HISTORY_FILES}")
+    files, reports = HistoryFiles(spark, f"{output_dir}/{HISTORY_FILES}"), ReportStore(spark, f"{output_dir}/reports")
     intake = mixed_intake(spark, input_dir, SetAside(spark, files.folder.path), rules, job)
     this_job = spark.sql(f"SELECT {text(job)} AS job")
 
@@ -63,7 +63,7 @@ def run_job(
         builds = checkpoint(latest_records(valid_records(written)))
         if not builds.where(UNKNOWN_RESULT).isEmpty():
             return "unknown_result"
-        publish_histogram(ReportStore(spark, f"{output_dir}/reports"), report_histogram(builds, period), period, this_job)
+        publish_histogram(reports, report_histogram(builds, period), period, this_job)
         return REPORTED
 
     with files.folder.exclusive():

@@ -12,6 +12,7 @@ from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.workspace import checkpoint
 
 _SERIES = ["job", "agent"]
+_NULL_SAFE_SERIES = "struct(job, agent)"
 _ROW = {"job": "string", "agent": "string", "builds": "bigint", "known": "bigint", "first_start": "timestamp_ntz"}
 
 
@@ -43,9 +44,9 @@ class Tally:
             first_start="min(first_start)",
             stale="coalesce(min(first_lost) <= min(first_start), false)",
         )
-        added_up = checkpoint(derive(added_up, series="struct(job, agent)"))
+        added_up = checkpoint(derive(added_up, series=_NULL_SAFE_SERIES))
         stale = added_up.where("stale AND builds > 0")
-        recounted = derive(tally_of(history.builds_at(progress, stale.selectExpr(*_SERIES))), series="struct(job, agent)")
+        recounted = derive(tally_of(history.builds_at(progress, stale.selectExpr(*_SERIES))), series=_NULL_SAFE_SERIES)
         settled = added_up.where("NOT stale OR builds = 0")
         return settled.selectExpr(*_ROW).union(recounted.join(stale, "series", "left_semi").selectExpr(*_ROW))
 
@@ -57,8 +58,8 @@ def tally_of(builds: DataFrame) -> DataFrame:
 
 def stand_ins(tally: DataFrame, since: datetime) -> DataFrame:
     """A build for each series that began before `since`. To a report from then on it is as good as all older ones."""
-    older = tally.where(f"first_start < {moment(since)}")
-    return older.selectExpr(*_SERIES, "0L AS number", "'SUCCESS' AS result", "first_start AS start_time", "0L AS duration_sec")
+    build = ("0L AS number", "'SUCCESS' AS result", "first_start AS start_time", "0L AS duration_sec")
+    return tally.where(f"first_start < {moment(since)}").selectExpr(*_SERIES, *build)
 
 
 def _sums(changes: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def parse_objects(frame: DataFrame, text: str, fields: Schema) -> DataFrame:
     parsed = frame.selectExpr("*", f"explode(array(from_json({enclosed}, '{shape}', {_STRICT}))) AS _items")
     if lists := [name for name, kind in fields.items() if kind.startswith("array")]:
         # `from_json` gives a whole list up for one wrong item. The few texts that lost one are read more slowly.
-        lost = " OR ".join(rf"""({_FIRST_ITEM}.{name} IS NULL AND {text} RLIKE r'"{name}"\s*:\s*\[')""" for name in lists)
-        itemwise = f"IF({lost}, try_cast(try_parse_json({enclosed}) AS {shape}), _items)"
+        lost = (rf"""({_FIRST_ITEM}.{name} IS NULL AND {text} RLIKE r'"{name}"\s*:\s*\[')""" for name in lists)
+        itemwise = f"IF({' OR '.join(lost)}, try_cast(try_parse_json({enclosed}) AS {shape}), _items)"
         parsed = parsed.selectExpr("* EXCEPT (_items)", f"explode(array({itemwise})) AS _items")
     return parsed.selectExpr("* EXCEPT (_items)", f"{_FIRST_ITEM} AS doc")

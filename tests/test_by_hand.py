@@ -58,7 +58,13 @@ CASES = {
         start_time timestamp_ntz, end_time timestamp_ntz, duration_sec bigint, agent string, queue string""",
         {
             "job_listings": [listing(latest=[2], every=[1, 3])],
-            "build_details": [fetch(1, None), fetch(1, ODD, duration_ms=1999), fetch(1), fetch(2), fetch(3, actions=[])],
+            "build_details": [
+                fetch(1, None),
+                fetch(1, ODD, duration_ms=1999),
+                fetch(1),
+                fetch(2),
+                fetch(3, actions=[]),
+            ],
         },
         [("job", 1, None, None, None, None, ODD, t(), t(1), 1, "a", "check")],
     ),
@@ -144,7 +150,10 @@ CASES = {
             record(3, start="2025-10-16 23:59:59", agent=""),
             record(4, agent=None),
         ),
-        [("job", "", 1, *[at("2025-10-16 23:59:59")] * 2, False), ("job", "a", 2, at("2025-01-01"), at("2025-10-17"), True)],
+        [
+            ("job", "", 1, *[at("2025-10-16 23:59:59")] * 2, False),
+            ("job", "a", 2, at("2025-01-01"), at("2025-10-17"), True),
+        ],
     ),
     "parameter_profile": Case(
         """job string, action_index int, name string, entries bigint, builds bigint, empty_values bigint,
@@ -232,7 +241,13 @@ CASES = {
     ),
     "agent_failure_excess": Case(
         "agent string, builds bigint, failures bigint, expected double, ratio double",
-        history(record(1, BAD), record(2), record(3, agent="b"), record(4, BAD, agent=None), record(1, BAD, job="alone")),
+        history(
+            record(1, BAD),
+            record(2),
+            record(3, agent="b"),
+            record(4, BAD, agent=None),
+            record(1, BAD, job="alone"),
+        ),
         [("a", 2, 1, 0.0, None), ("b", 1, 0, 0.5, 0.0)],
     ),
     "agent_pools": Case(
@@ -252,7 +267,12 @@ CASES = {
     ),
     "peak_concurrency": Case(
         "bucket timestamp_ntz, peak bigint, peak_at timestamp_ntz",
-        history(record(1, seconds=7200), record(2, ODD, t(60), agent=None), record(3, OK, t(660)), record(4, OK, t(70), 0)),
+        history(
+            record(1, seconds=7200),
+            record(2, ODD, t(60), agent=None),
+            record(3, OK, t(660)),
+            record(4, OK, t(70), 0),
+        ),
         [(t(), 2, t(60)), (t(3600), 1, t(3600))],
     ),
     "agent_contention": Case(
@@ -281,17 +301,28 @@ CASES = {
             (0, None, None, None, 1, 1, 1, 50.0, 2, 635, 35),
             *((*keys, 1, 1, 0, 50.0, 2, 630, 30) for keys in [(1, "p", None, None), (2, "p", "b", None)]),
             (3, "p", "b", "check", 1, 1, 0, 50.0, 2, 630, 30),
-            *((level, None, None, queue, 0, 0, 1, 0.0, 1, 5, 5) for level, queue in [(1, None), (2, None), (3, "check")]),
+            *(
+                (level, None, None, queue, 0, 0, 1, 0.0, 1, 5, 5)
+                for level, queue in [(1, None), (2, None), (3, "check")]
+            ),
         ],
     ),
     "top_failing_jobs": Case(
         "day date, place int, job string, failure bigint, total bigint, share_pct double",
         history(*(record(1, BAD, job=job) for job in "abcdefghijZ"), record(2, BAD, job="j"), record(2, job="a")),
-        [(WEDNESDAY, 1, "j", 2, 2, 200 / 12), *((WEDNESDAY, n, job, 1, 1, 100 / 12) for n, job in enumerate("Zbcdefghi", 2))],
+        [
+            (WEDNESDAY, 1, "j", 2, 2, 200 / 12),
+            *((WEDNESDAY, n, job, 1, 1, 100 / 12) for n, job in enumerate("Zbcdefghi", 2)),
+        ],
     ),
     "rolling_job_stats": Case(
         "job string, day date, success bigint, failure bigint, failure_pct double, p90_sec double",
-        history(record(1, OK, t(), 100), record(2, OK, t(0, 1), 200), record(3, BAD, t(0, 9)), record(4, STOPPED, t(0, 11))),
+        history(
+            record(1, OK, t(), 100),
+            record(2, OK, t(0, 1), 200),
+            record(3, BAD, t(0, 9)),
+            record(4, STOPPED, t(0, 11)),
+        ),
         [
             ("job", day(0), 1, 0, 0.0, 100.0),
             *(("job", day(days), 2, 0, 0.0, 190.0) for days in range(1, 7)),
@@ -304,7 +335,10 @@ CASES = {
         """job string, total_before bigint, total_after bigint, failure_pct_before double, failure_pct_after double,
         p50_sec_before double, p50_sec_after double, slowdown double""",
         history(
-            *(record(n, OK, f"2025-10-{n:02}", seconds) for n, seconds in [(1, 9), (2, 100), (15, 200), (16, 450), (30, 9)]),
+            *(
+                record(n, OK, f"2025-10-{n:02}", seconds)
+                for n, seconds in [(1, 9), (2, 100), (15, 200), (16, 450), (30, 9)]
+            ),
             record(29, BAD, "2025-10-29 23:59:59"),
             record(1, job="new"),
         ),
@@ -313,11 +347,18 @@ CASES = {
     "failure_streaks": Case(
         """job string, first_number bigint, last_number bigint, failures bigint, broken_at timestamp_ntz,
         fixed_at timestamp_ntz, repair_sec bigint""",
-        history(record(9, BAD), record(1, STOPPED, t(1)), record(2, BAD, t(2)), record(3, OK, t(2)), record(4, BAD, t(2))),
+        history(
+            record(9, BAD),
+            record(1, STOPPED, t(1)),
+            record(2, BAD, t(2)),
+            record(3, OK, t(2)),
+            record(4, BAD, t(2)),
+        ),
         [("job", 4, 4, 1, t(2), None, None), ("job", 9, 2, 2, t(), t(602), 602)],
     ),
     "flaky_jobs": Case(
-        "job string, series bigint, retried bigint, recovered bigint, flips bigint, retry_sec bigint, recovered_pct double",
+        """job string, series bigint, retried bigint, recovered bigint, flips bigint, retry_sec bigint,
+        recovered_pct double""",
         history(
             *(record(n, result, seconds=n, change_id="1") for n, result in enumerate([BAD, STOPPED, OK, BAD], 1)),
             record(6, change_id="2"),
@@ -327,7 +368,8 @@ CASES = {
         [("job", 4, 2, 1, 3, 17, 25.0)],
     ),
     "failure_incidents": Case(
-        "incident_id bigint, failures bigint, jobs bigint, agents bigint, started_at timestamp_ntz, ended_at timestamp_ntz",
+        """incident_id bigint, failures bigint, jobs bigint, agents bigint, started_at timestamp_ntz,
+        ended_at timestamp_ntz""",
         history(
             record(1, BAD, line_id=3, agent=None),
             record(2, BAD, t(1800), line_id=2),
@@ -338,7 +380,8 @@ CASES = {
         [(2, 4, 3, 2, t(), t(4200)), (6, 1, 1, 0, t(5401), t(6001)), (7, 1, 1, 0, t(5401), t(6001))],
     ),
     "duration_outliers": Case(
-        "job string, number bigint, result string, agent string, duration_sec bigint, median_sec double, mad_sec double",
+        """job string, number bigint, result string, agent string, duration_sec bigint, median_sec double,
+        mad_sec double""",
         history(
             *(record(n, seconds=100 + n, job=job) for job, count in [("job", 10), ("few", 9)] for n in range(count)),
             *(record(n, ODD, seconds=n, job=job) for n in (119, 120) for job in ("job", "few")),
@@ -356,7 +399,8 @@ CASES = {
         [("1", 3, 2, 2, 740, t(-100), t(50), 150), ("2", 2, 1, 0, 20, t(), None, None)],
     ),
     "change_rounds": Case(
-        """change_id string, queue string, round_no int, builds bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
+        """change_id string, queue string, round_no int, builds bigint, started_at timestamp_ntz,
+        ended_at timestamp_ntz,
         passed boolean, last_job string""",
         history(
             record(1, seconds=1200, job="b", change_id="1"),
@@ -374,7 +418,10 @@ CASES = {
             *(gate(n, change, end) for n, (change, end) in enumerate(zip("xcbay", [10, 11, 20, 20, 21]))),
             *(gate(8, "failed", 15, BAD), gate(9, "elsewhere", 15, branch="stable")),
         ),
-        [("job", 3, "p", "main", t(20), 1, t(10), 3, "c", "b"), ("job", 6, "p", "main", t(40), 5, t(40), 0, None, None)],
+        [
+            ("job", 3, "p", "main", t(20), 1, t(10), 3, "c", "b"),
+            ("job", 6, "p", "main", t(40), 5, t(40), 0, None, None),
+        ],
     ),
     "check_job_selection": Case(
         "project string, job string, machine_sec bigint, caught bigint, pick int, newly_caught bigint",

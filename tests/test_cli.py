@@ -70,7 +70,8 @@ def test_a_query_reports_as_of_now_on_the_chosen_job(spark, tmp_path):
     now = datetime.now(UTC).replace(tzinfo=None)
     builds = [record(1, start="2025-01-05"), record(2, start=now), record(1, start=now, job="other")]
     tables = write_tables(tmp_path / "in", build_history=builds)
-    assert main(["query", "status_series", tables, "--range-hours", "6", "--job", "job", "--save", f"{tmp_path}/out"]) == 0
+    command = ["query", "status_series", tables, "--range-hours", "6", "--job", "job"]
+    assert main([*command, "--save", f"{tmp_path}/out"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/out"), "job") in ([("job",)] * hours for hours in (5, 6))
 
 

@@ -172,8 +172,9 @@ def test_anomalies_are_learned_from_builds_of_any_age_and_flagged_on_days_ahead(
 
 def test_the_load_forecast_learns_from_old_weeks_but_is_not_diluted_by_a_stray_build(spark):
     weeks = {"steady": [1, 2, 3] * 50, "stray": [1, 2, 3] * 50 + [40], "paused": [8, 9] * 50}
-    ages = [(queue, age) for queue, ages in weeks.items() for age in ages]
-    builds = [record(n, start=FORECAST_START - timedelta(weeks=age), queue=queue) for n, (queue, age) in enumerate(ages)]
+    starts = [(queue, FORECAST_START - timedelta(weeks=age)) for queue, ages in weeks.items() for age in ages]
+    builds = [record(n, start=start, queue=queue) for n, (queue, start) in enumerate(starts)]
     forecast = dict(rows(forecast_load(history_of(spark, builds), FORECAST_START).groupBy("queue").sum("forecast")))
     fading = [0.85**age for age in range(1, 10)]
-    assert forecast == pytest.approx({"steady": 50, "stray": 50, "paused": 50 * sum(fading[7:]) / sum(fading)}, rel=0.01)
+    expected = {"steady": 50, "stray": 50, "paused": 50 * sum(fading[7:]) / sum(fading)}
+    assert forecast == pytest.approx(expected, rel=0.01)

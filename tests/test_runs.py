@@ -103,7 +103,7 @@ def test_a_run_without_a_job_is_refused_before_any_work(name):
         run_job(None, "in", "out", name)
 
 
-def test_a_second_refresh_ranks_no_old_record_and_one_for_a_single_job_spares_the_rest(spark, tmp_path, out, monkeypatch):
+def test_a_second_refresh_ranks_no_old_record_and_one_for_a_job_spares_the_rest(spark, tmp_path, out, monkeypatch):
     tables = {
         "job_settings": settings_of("job", "other"),
         "job_listings": [listing([500, 501, 502], job=job) for job in ("job", "other")],
@@ -115,7 +115,7 @@ def test_a_second_refresh_ranks_no_old_record_and_one_for_a_single_job_spares_th
     ranked, rank = [], history_table.one_per_build
     tables["build_details"].append(fetch(501, "FAILURE"))
     with monkeypatch.context() as patch:
-        patch.setattr(history_table, "one_per_build", lambda records, order: ranked.append(records) or rank(records, order))
+        patch.setattr(history_table, "one_per_build", lambda given, order: ranked.append(given) or rank(given, order))
         second = collection.refresh_run(spark, write_tables(tmp_path / "second", **tables), out, NOW)
     assert rows(second)[0] == ("job", "reported", 501, 1, at("2025-10-29"), 1, 1)
     assert sum(records.count() for records in ranked) == 1
@@ -152,7 +152,8 @@ def test_kept_statistics_follow_a_base_that_grows_is_corrected_or_is_swapped(spa
 def test_a_fetch_whose_times_fit_no_record_is_set_aside_and_blocks_nothing(spark, tmp_path, out, caplog):
     micros = fetch(1, "FAILURE", timestamp_ms=1_761_732_000_000_000)
     endless = fetch(2, duration_ms=2**63 - 1)
-    tables = write_tables(tmp_path / "in", job_listings=[listing([1, 2])], build_details=[micros, micros, endless, fetch(1)])
+    details = [micros, micros, endless, fetch(1)]
+    tables = write_tables(tmp_path / "in", job_listings=[listing([1, 2])], build_details=details)
     assert rows(collection.ingest_incremental(spark, tables, out), "number", "result") == [(1, "SUCCESS")]
     aside = rows(SetAside(spark, f"{out}/history").read("fetches"), "fetch_id", "reason")
     assert aside == [(detail["fetch_id"], "time_out_of_range") for detail in (micros, endless)]

@@ -8,7 +8,19 @@ from buildtally.sources.answers import decode_details, decode_listings, detail_o
 from buildtally.sources.history_lines import decode_lines, valid_records
 from buildtally.sources.tables import read_earlier_history, read_history_lines
 from tests.odd_tables import BAD_FIELDS, DAMAGE
-from tests.support import fetch, frame, history_of, line, line_text, listing, record, response, rows, settings, write_tables
+from tests.support import (
+    fetch,
+    frame,
+    history_of,
+    line,
+    line_text,
+    listing,
+    record,
+    response,
+    rows,
+    settings,
+    write_tables,
+)
 
 
 def test_a_line_is_valid_only_if_it_is_exactly_one_well_typed_object(spark):
@@ -79,7 +91,8 @@ def test_an_export_is_read_back_whatever_the_jobs_are_called(spark, tmp_path):
 
 
 def test_an_entry_that_is_no_object_spoils_no_other(spark):
-    bodies = ['{"builds":[{"number":1},7,{"number":3}]}', '{"builds" : ["x",[{}],{"number":2}],"allBuilds":[{"number":4}]}']
+    bodies = ['{"builds":[{"number":1},7,{"number":3}]}']
+    bodies.append('{"builds" : ["x",[{}],{"number":2}],"allBuilds":[{"number":4}]}')
     polls = decode_listings(frame(spark, "job_listings", [listing(body=body) for body in bodies]))
     assert rows(polls, "latest_numbers", "all_numbers") == [([1, 3], None), ([2], [4])]
 

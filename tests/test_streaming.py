@@ -188,9 +188,12 @@ def test_every_stream_query_run_again_takes_up_the_rows_that_came_since(spark, o
         arrived = pq.read_table(f"{odd_dir}/{name}.parquet")
         earlier[name] = arrived.sort_by(arrived.column_names[0]).to_pylist()[: len(arrived) // 2]
     first_half = write_tables(tmp_path / "in", **earlier)
+    # To a collector the history is not a stream but what it starts from.
+    earlier["build_history"] = pq.read_table(f"{odd_dir}/build_history.parquet").to_pylist()
+    starts = {"stream_ingest": write_tables(tmp_path / "whole-history", **earlier)}
 
     def run_twice(name):
-        QUERIES[name].run(spark, first_half, str(tmp_path / name))
+        QUERIES[name].run(spark, starts.get(name, first_half), str(tmp_path / name))
         return rows(QUERIES[name].run(spark, odd_dir, str(tmp_path / name)))
 
     names = [name for name, query in QUERIES.items() if name.startswith("stream_") and query.sql]
