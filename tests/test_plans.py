@@ -47,7 +47,6 @@ def all_plans(spark, final_plan, monkeypatch):
     "name",
     [
         "agent_contention",
-        "agent_stats_hourly",
         "build_number_gaps",
         "carry_project",
         "duration_outliers",
@@ -57,7 +56,6 @@ def all_plans(spark, final_plan, monkeypatch):
         "history_files_check",
         "ingest_lag",
         "job_cofailures",
-        "job_stats_configured",
         "peak_concurrency",
         "requested_reports",
         "rolling_job_stats",
@@ -72,6 +70,15 @@ def test_a_large_table_is_scanned_and_parsed_once_and_stays_distributed(spark, o
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Broadcast|Python", plan)
 
 
+@pytest.mark.parametrize("name", ["agent_stats_hourly", "job_stats_configured"])
+def test_a_range_report_stays_distributed_and_broadcasts_only_bitmaps(spark, odd_dir, all_plans, name):
+    """It spares the old builds their shuffle by scanning them more often."""
+    plan = all_plans(lambda: QUERIES[name].run(spark, odd_dir))
+    assert 0 < plan.count("build_history.parquet") <= 5
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
+    assert all("_word" in join for join in re.findall("BroadcastHashJoin.*", plan))
+
+
 def test_the_main_report_reads_six_columns_and_drops_copies_before_its_shuffle(spark, odd_dir, all_plans):
     plan = all_plans(lambda: QUERIES["overall_stats"].run(spark, odd_dir))
     columns = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
