@@ -127,5 +127,8 @@ def unstorable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) ->
 
 
 def build_records(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
-    """One record per build, from its first storable fetch. Earlier fetches of the running build block nothing."""
+    """One record per build, from its first storable fetch. Earlier fetches of the running build block nothing.
+
+    `unstorable_fetches` names the finished fetches that this leaves out.
+    """
     return one_per_build(storable_fetches(details, rules), "fetch_id").selectExpr(*BUILD_RECORD)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buildtally.jobs.collect import store_records
 from buildtally.operators import history, listings, records
 from buildtally.plans import shared_sql as sql
 from buildtally.sinks.history_table import HistoryTable
@@ -121,7 +122,8 @@ BUILD_RECORDS_SQL = f"WITH {sql.fetches()} SELECT * FROM records"
 def history_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append every fetched build that the history lacks, listed or not, and return what was written."""
     path = f"{output_dir or fresh_folder(spark, 'append')}/history"
-    return HistoryTable(spark, path, read_earlier_history(spark, data_dir)).append(build_records(spark, data_dir))
+    stored, details = HistoryTable(spark, path, read_earlier_history(spark, data_dir)), read_details(spark, data_dir)
+    return store_records(stored, records.build_records(details), details)
 
 
 HISTORY_APPEND_SQL = f"{BUILD_RECORDS_SQL} ANTI JOIN build_history USING (job, number)"
