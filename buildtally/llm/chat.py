@@ -35,6 +35,7 @@ _ATTACHMENT = {"placeholder": pa.string(), "uri": pa.string(), "offset": pa.int6
 _FORMATTED = {
     "section": pa.int64(),
     "segment": pa.int64(),
+    "whole": pa.bool_(),
     "n_turns": pa.int64(),
     "formatted": pa.string(),
     "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
@@ -167,7 +168,8 @@ def format_conversations(
     the `attachments`, and `n_tokens`: those of the text parts by `count_tokens`, of the turn marks and of the
     expanded attachments. A very long conversation is several rows, in the order of `section` (null last) and
     `segment`: each range of `section_turns` turn numbers goes to a task of its own, and a row ends with the turn
-    that brings it to `segment_chars`. No turn is split or left out.
+    that brings it to `segment_chars`. No turn is split or left out. `whole` marks the usual row, which can be used
+    by itself: the only segment of a conversation that has no section but 0.
 
     Turns go by number, a null one last, then by role and content; repeated rows are each a turn. Null roles,
     texts and lists are empty, null parts are skipped, and rows with a null `conv_id` are one conversation.
@@ -179,7 +181,7 @@ def format_conversations(
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sections = groupby(rows_of(batches), itemgetter("conv_id", "section"))
         rows = (
-            {**vars(flat), "conv_id": conv, "section": section, "segment": number, "formatted": "".join(flat.written)}
+            {**flat, "conv_id": conv, "section": section, "segment": number, "formatted": "".join(flat["written"])}
             for (conv, section), members in sections
             for number, flat in enumerate(_segments(members, rates, segment_chars))
         )
@@ -189,8 +191,12 @@ def format_conversations(
     rows = turns.select("conv_id", "turn", F.expr("make_valid_utf8(coalesce(role, '')) AS role"), parts.alias("parts"))
     said = "array_join(filter(parts, part -> coalesce(part.kind, 'text') = 'text').text, ' ')"
     counted = rows.withColumn("text_tokens", count_tokens(F.expr(f"coalesce({said}, '')")))
-    sections = counted.selectExpr("*", f"turn div {section_turns:d} AS section").repartition("conv_id", "section")
-    ordered = sections.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
+    sections = counted.selectExpr("*", f"turn div {section_turns:d} AS section")
+    # A notice tells section 0 that its conversation has other sections. Finding them reads no text.
+    elsewhere = turns.where(f"turn IS NULL OR turn <= -{section_turns:d} OR turn >= {section_turns:d}")
+    notices = elsewhere.selectExpr("conv_id", "0L AS section", "true AS notice").distinct()
+    dealt = sections.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "section")
+    ordered = dealt.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "parts")
     return ordered.mapInArrow(flatten, from_arrow_schema(schema))
 
 
@@ -208,28 +214,43 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted rows back and give one row of digests per conversation, to hold against its source.
 
     `turns_sha256` is that of role, line feed, text, line feed for each turn, and `loss_sha256` that of the text
-    under the loss mask. A digest cannot be taken in parts, so a conversation's rows stream through one task in turn.
+    under the loss mask. A `whole` row is read where it lies, and its text is not shuffled. A digest cannot be taken
+    in parts, so the rows of any other conversation stream through one task in turn.
     """
-    schema = pa.schema({"conv_id": to_arrow_type(formatted.schema["conv_id"].dataType), **_AUDIT})
+    segments = formatted.select("conv_id", "section", "segment", "whole", "formatted", "loss_spans")
+    key = {"conv_id": to_arrow_type(formatted.schema["conv_id"].dataType)}
+    halfway = pa.schema({**key, **{name: _FORMATTED[name] for name in segments.columns[1:]}, "done": pa.struct(_AUDIT)})
+    schema = pa.schema({**key, **_AUDIT})
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(rows_of(batches), itemgetter("conv_id"))
-        rows = ({"conv_id": conv, **_digests(segments)} for conv, segments in conversations)
+    def audit_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            {"conv_id": row["conv_id"], "done": _digests([row])} if row["whole"] else {**row, "done": None}
+            for row in rows_of(batches)
+        )
+        return batches_of(rows, halfway, size=_formatted_chars)
+
+    def audit_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(rows_of(batches), itemgetter("conv_id", "done"))
+        rows = ({"conv_id": conv, **(done or _digests(members))} for (conv, done), members in conversations)
         return batches_of(rows, schema, size=itemgetter("formatted_chars"))
 
-    rows = formatted.select("conv_id", "section", "segment", "formatted", "loss_spans").repartition("conv_id")
-    ordered = rows.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "segment")
-    return ordered.mapInArrow(audit, from_arrow_schema(schema))
+    dealt = segments.mapInArrow(audit_whole, from_arrow_schema(halfway)).repartition("conv_id")
+    ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "segment")
+    return ordered.mapInArrow(audit_rest, from_arrow_schema(schema))
 
 
-def _segments(turns: Iterable[dict], rates: TokenRates, segment_chars: int) -> Iterator[Flattener]:
-    flattener = Flattener(rates)
-    for turn in turns:
+def _segments(section: Iterable[dict], rates: TokenRates, segment_chars: int) -> Iterator[dict]:
+    flattener, whole = Flattener(rates), True
+    for row in section:
+        whole = whole and row["section"] == 0 and not row["notice"]
+        if row["notice"]:
+            continue
         if flattener.n_chars >= segment_chars:
-            yield flattener
-            flattener = Flattener(rates)
-        flattener.add_turn(turn["role"], map(_typed, filter(None, turn["parts"] or [])), turn["text_tokens"])
-    yield flattener
+            yield {**vars(flattener), "whole": False}
+            flattener, whole = Flattener(rates), False
+        flattener.add_turn(row["role"], map(_typed, filter(None, row["parts"] or [])), row["text_tokens"])
+    if flattener.n_turns:
+        yield {**vars(flattener), "whole": whole}
 
 
 def _typed(part: dict) -> Part:
@@ -241,6 +262,10 @@ def _extent(size: float | None) -> float:
     return size if size is not None and isfinite(size) and size > 0 else 0
 
 
+def _formatted_chars(row: dict) -> int:
+    return row["done"]["formatted_chars"] if row["done"] else len(row["formatted"])
+
+
 def _digests(segments: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = Counter(n_turns=0, loss_chars=0, formatted_chars=0)

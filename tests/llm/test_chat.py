@@ -69,6 +69,15 @@ def test_odd_turns_and_control_strings_come_back_exactly_from_split_conversation
     assert {(0, 0), (0, 1), (2, 0), (None, 0)} <= set(pieces) and len(set(pieces)) == len(pieces)
 
 
+def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark):
+    numbers = {1: [-3, 0, 3], 2: [0, 4], 3: [-4, 0], 4: [0, None], 5: [8, 9], 6: [0, 1, 2, 3], None: [1, 5]}
+    turns = [(conv_id, turn, "assistant", "ok") for conv_id, held in numbers.items() for turn in held]
+    formatted = format_conversations(turns_of(spark, turns), F.length, section_turns=4, segment_chars=80)
+    split = [(conv_id, False) for conv_id in (2, 3, 4, 6, None)]
+    assert rows(formatted, "conv_id", "whole") == in_order([(1, True), (5, False), *split, *split])
+    assert rows(audit_conversations(formatted).drop("formatted_chars")) == plain_digests(turns)
+
+
 def test_an_empty_table(spark):
     assert rows(audit_conversations(format_conversations(turns_of(spark, []), F.length))) == []
 
