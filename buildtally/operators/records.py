@@ -106,9 +106,9 @@ def carry_project(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> Data
     return derive(sourced, project=f"{source}.project", from_number=f"{source}.number").drop("_own", "_earlier")
 
 
-def storable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
+def record_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
     """Every fetch from which a record can be made, with the record's columns added."""
-    fetches = build_params(timed_builds(details).where(TIMES_FIT), rules).withColumnRenamed("built_on", "agent")
+    fetches = build_params(timed_builds(details), rules).withColumnRenamed("built_on", "agent")
     if not rules.keep_manual:
         fetches = queued_builds(fetches)
     if rules.carry_project:
@@ -117,8 +117,13 @@ def storable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> D
     return change_urls(build_times(fetches, rules.time_zone), rules.url_prefix)
 
 
+def storable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
+    """The `record_fetches` whose times a history can hold."""
+    return record_fetches(details, rules).where(TIMES_FIT)
+
+
 def unstorable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
-    """Every finished fetch from which no record can be made, with the `reason`."""
+    """Every finished fetch from which no record can be stored, with the `reason`."""
     reason = f"""CASE
         WHEN NOT ({TIMED}) THEN 'no_timestamp'
         WHEN {TIMES_FIT} IS NOT TRUE THEN 'time_out_of_range'
@@ -132,3 +137,8 @@ def build_records(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> Data
     `unstorable_fetches` names the finished fetches that this leaves out.
     """
     return one_per_build(storable_fetches(details, rules), "fetch_id").selectExpr(*BUILD_RECORD)
+
+
+def fetched_records(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
+    """As `build_records`, for readers that store nothing: a build with impossible times stays, and they are null."""
+    return one_per_build(record_fetches(details, rules), "fetch_id").selectExpr(*BUILD_RECORD)

@@ -250,7 +250,7 @@ FROM answers
 
 def build_records_all_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build records for any kind of job: manual builds are kept, and parameters may sit in any action."""
-    return records.build_records(read_details(spark, data_dir), records.ALL_TRIGGERS)
+    return records.fetched_records(read_details(spark, data_dir), records.ALL_TRIGGERS)
 
 
 BUILD_RECORDS_ALL_TRIGGERS_SQL = f"""

@@ -113,7 +113,7 @@ WITH {sql.fetches()} SELECT fetch_id, job, number, start_time, end_time, duratio
 
 def build_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every finished, queued build, whether or not it is listed or stored."""
-    return records.build_records(read_details(spark, data_dir))
+    return records.fetched_records(read_details(spark, data_dir))
 
 
 BUILD_RECORDS_SQL = f"WITH {sql.fetches()} SELECT * FROM records"

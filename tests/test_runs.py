@@ -158,4 +158,5 @@ def test_a_fetch_whose_times_fit_no_record_is_set_aside_and_blocks_nothing(spark
     aside = rows(SetAside(spark, f"{out}/history").read("fetches"), "fetch_id", "reason")
     assert aside == [(detail["fetch_id"], "time_out_of_range") for detail in (micros, endless)]
     assert "set aside" in caplog.text
-    assert rows(collection.build_times_local(spark, tables), "number", "start_time") == [(1, None), (2, None)]
+    for query in (collection.build_times_local, collection.build_records_all_triggers, collection_steps.build_records):
+        assert rows(query(spark, tables), "number", "start_time") == [(1, None), (2, None)]
