@@ -41,21 +41,24 @@ def report_builds(history: DataFrame, since: date, series: list[str], counts: st
     """As few builds as give the same report from `since` on as all would: the older part is not shuffled.
 
     Of the builds that meet `counts`, a report needs those in its range. Of the older ones it needs to know only
-    whether a series has any, so one record per series is called as a witness and checked for being current.
-    Only the few series whose witness has been replaced have all their old records looked at.
+    whether a series has any, so its lowest and highest number are called as witnesses and checked for being current.
+    Only the rare series that loses both, and has more old records, has all of them looked at.
     """
     in_range, old = f"start_time >= {moment(since)}", f"counts AND start_time < {moment(since)}"
     needed = ["line_id", *series, "number", "result", "start_time", "duration_sec"]
     records = history.selectExpr(*needed, f"{counts} AS counts")
+    ends = {"numbers": "array(min(number), max(number))", "has_more": "count(*) > 2"}
     recent, witnesses = together(
         history.sparkSession,
         lambda: _from_first(history, in_range),
-        lambda: checkpoint(summarize(records.where(old), series, number="min(number)")),
+        lambda: checkpoint(summarize(records.where(old), series, **ends)),
     )
-    heard = records.where(recent).union(sieve(records.where(f"NOT {recent}"), witnesses, BY_BUILD))
+    called = witnesses.selectExpr("job", "explode(numbers) AS number")
+    heard = records.where(recent).union(sieve(records.where(f"NOT {recent}"), called, BY_BUILD))
     builds = checkpoint(latest_records(heard).where("counts"))
 
-    testimony = witnesses.selectExpr(*series, "false AS stands").union(builds.where(old).selectExpr(*series, "true"))
+    unproven = witnesses.where("has_more").selectExpr(*series, "false AS stands")
+    testimony = unproven.union(builds.where(old).selectExpr(*series, "true"))
     doubtful = checkpoint(summarize(testimony, series, stands="any(stands)").where("NOT stands"))
     if not doubtful.isEmpty():
         others = sieve(records, sieve(records.where(old), doubtful, series), BY_BUILD)

@@ -10,7 +10,7 @@ from buildtally.operators.history import builds_since
 from buildtally.operators.joins import SALTS, salted_join
 from buildtally.plans.catalog import QUERIES
 from buildtally.sources.tables import read_history
-from tests.support import at, record, rows, settings, write_tables
+from tests.support import at, frame, record, rows, settings, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -93,6 +93,19 @@ def test_a_short_report_ranks_a_small_part_of_the_history(spark, sample_dir, mon
     assert 0 < sum(ranked) < read_history(spark, sample_dir).count() / 10
 
 
+@pytest.mark.parametrize(
+    "numbers, replaced, current, passes",
+    [([1, 2, 3], [1], [3], 1), ([1, 2], [1, 2], [], 1), ([1, 2, 3], [1, 3], [2], 2)],
+)
+def test_old_builds_are_searched_only_if_no_witness_settles_it(spark, monkeypatch, numbers, replaced, current, passes):
+    ranked, rank = [], history.latest_records
+    monkeypatch.setattr(history, "latest_records", lambda records: ranked.append(records) or rank(records))
+    records = [record(number, start="2025-01-05") for number in numbers]
+    records += [record(number, result="UNSTABLE", start="2025-01-05") for number in replaced]
+    builds = history.report_builds(frame(spark, "build_history", records), at("2025-10-29"), ["job"])
+    assert ([number for (number,) in rows(builds, "number")], len(ranked)) == (current, passes)
+
+
 def test_a_report_on_one_job_pushes_its_name_to_every_scan(spark, odd_dir, all_plans):
     plan = all_plans(lambda: QUERIES["agent_stats_hourly"].run(spark, odd_dir, job="hot"))
     assert 0 < plan.count("PushedFilters") == plan.count("EqualTo(job,hot)")
