@@ -31,7 +31,7 @@ def publish_history(
 
     Builds whose last record fails the condition `counts` are left out.
     """
-    builds = report_builds(history, period.start, _BY_AGENT, f"({KNOWN_RESULT} AND {counts})")
+    builds = report_builds(history, period.start, _BY_AGENT, f"({KNOWN_RESULT} AND {counts})", idle_series=True)
     reported = history.where(counts).selectExpr("job").distinct() if jobs is None else jobs
     publish_histogram(store, report_histogram(builds, period, jobs), period, reported)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from buildtally.jobs.collect import collect
 from buildtally.jobs.intake import mixed_intake, table_intake
 from buildtally.jobs.publish import publish_histogram, report_histogram
-from buildtally.jobs.tally import Tally, stand_ins, tally_of
+from buildtally.jobs.tally import Tally, tally_of
 from buildtally.operators.frames import summarize, totals
+from buildtally.operators.history import stand_ins
 from buildtally.operators.joins import salted_join
 from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.operators.reports import job_options, longest_range
@@ -65,7 +66,7 @@ def refresh(
         outcomes, older = together(
             spark,
             lambda: checkpoint(_job_outcomes(jobs, tally, recent, added, period)),
-            lambda: report_histogram(stand_ins(tally, since), period, ready),
+            lambda: report_histogram(stand_ins(tally, ["job", "agent"], "first_start", since), period, ready),
         )
         reported = outcomes.where("status = 'reported'").selectExpr("job", "range_hours")
         histogram = recent.union(older)

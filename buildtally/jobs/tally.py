@@ -1,11 +1,8 @@
 """What a report needs to know about the whole history, kept between runs so that they read only their range."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.builds import KNOWN_RESULT
-from buildtally.functions.literals import moment
 from buildtally.operators.frames import derive, summarize, totals
 from buildtally.sinks.history_table import HistoryTable, Progress
 from buildtally.sinks.keyed_table import KeyedTable
@@ -56,12 +53,6 @@ def tally_of(builds: DataFrame) -> DataFrame:
     return _sums(derive(builds, change="1")).selectExpr(*_ROW)
 
 
-def stand_ins(tally: DataFrame, since: datetime) -> DataFrame:
-    """A build for each series that began before `since`. To a report from then on it is as good as all older ones."""
-    build = ("0L AS number", "'SUCCESS' AS result", "first_start AS start_time", "0L AS duration_sec")
-    return tally.where(f"first_start < {moment(since)}").selectExpr(*_SERIES, *build)
-
-
 def _sums(changes: DataFrame) -> DataFrame:
     return summarize(
         changes,

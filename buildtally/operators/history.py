@@ -10,11 +10,12 @@ from buildtally.functions.literals import moment
 from buildtally.operators.frames import first_rows, not_null, summarize
 from buildtally.operators.joins import sieve
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
-from buildtally.workspace import checkpoint, together
+from buildtally.workspace import checkpoint
 
 # Every per-build shuffle names the key in this order, so that one partitioning serves consecutive steps.
 # The number goes first because it settles most comparisons without looking at the job's name.
 BY_BUILD = ["number", "job"]
+_REPORTED = ["number", "result", "start_time", "duration_sec"]
 
 
 def one_per_build(rows: DataFrame, order: str) -> DataFrame:
@@ -34,42 +35,61 @@ def builds_since(history: DataFrame, since: date) -> DataFrame:
     a record is written after the one that it replaces, so the history is read from its first record in range.
     """
     in_range = f"start_time >= {moment(since)}"
-    return latest_records(history.where(_from_first(history, in_range))).where(in_range)
+    (first_line,) = history.where(in_range).selectExpr("min(line_id)").first()
+    return _written_from(history, first_line).where(in_range)
 
 
-def report_builds(history: DataFrame, since: date, series: list[str], counts: str = KNOWN_RESULT) -> DataFrame:
+def report_builds(
+    history: DataFrame, since: date, series: list[str], counts: str = KNOWN_RESULT, idle_series: bool = False
+) -> DataFrame:
     """As few builds as give the same report from `since` on as all would: the older part is not shuffled.
 
     Of the builds that meet `counts`, a report needs those in its range. Of the older ones it needs to know only
     whether a series has any, so its lowest and highest number are called as witnesses and checked for being current.
-    Only the rare series that loses both, and has more old records, has all of them looked at.
+    Only the rare series that loses both has all its old records looked at. Old builds are returned as `stand_ins`.
+
+    A series without a record in range has no report and is not examined. A report that adds up series, such as
+    agents to their job, must ask for these `idle_series` too.
     """
-    in_range, old = f"start_time >= {moment(since)}", f"counts AND start_time < {moment(since)}"
-    needed = ["line_id", *series, "number", "result", "start_time", "duration_sec"]
-    records = history.selectExpr(*needed, f"{counts} AS counts")
-    ends = {"numbers": "array(min(number), max(number))", "has_more": "count(*) > 2"}
-    recent, witnesses = together(
-        history.sparkSession,
-        lambda: _from_first(history, in_range),
-        lambda: checkpoint(summarize(records.where(old), series, **ends)),
+    in_range, old = (f"counts AND start_time {side} {moment(since)}" for side in (">=", "<"))
+    records = history.selectExpr("line_id", *series, *_REPORTED, f"{counts} AS counts")
+    extents = summarize(
+        records.where("counts"),
+        series,
+        first_line=f"min(IF({in_range}, line_id, NULL))",
+        lowest=f"min(IF({old}, number, NULL))",
+        highest=f"max(IF({old}, number, NULL))",
+    ).where(f"first_line IS NOT NULL OR ({idle_series} AND lowest IS NOT NULL)")
+    called = extents.selectExpr("job", "explode(array(lowest, highest)) AS number")
+    witnesses = latest_records(sieve(records, called, BY_BUILD)).where(old).selectExpr(*series, "start_time")
+    findings = checkpoint(
+        summarize(
+            extents.unionByName(witnesses, allowMissingColumns=True),
+            series,
+            first_line="min(first_line)",
+            old_start="min(start_time)",
+            doubtful="count(start_time) = 0 AND any(try_add(lowest, 1) < highest)",
+        )
     )
-    called = witnesses.selectExpr("job", "explode(numbers) AS number")
-    heard = records.where(recent).union(sieve(records.where(f"NOT {recent}"), called, BY_BUILD))
-    builds = checkpoint(latest_records(heard).where("counts"))
-
-    unproven = witnesses.where("has_more").selectExpr(*series, "false AS stands")
-    testimony = unproven.union(builds.where(old).selectExpr(*series, "true"))
-    doubtful = checkpoint(summarize(testimony, series, stands="any(stands)").where("NOT stands"))
-    if not doubtful.isEmpty():
-        others = sieve(records, sieve(records.where(old), doubtful, series), BY_BUILD)
-        builds = builds.union(latest_records(others).where(old))
-    return builds.drop("line_id", "counts")
-
-
-def _from_first(history: DataFrame, condition: str) -> str:
-    """The condition that holds for the first record to meet `condition` and for all written after it."""
-    (first_line,) = history.where(condition).selectExpr("min(line_id)").first()
-    return "false" if first_line is None else f"(line_id >= {first_line})"
+    first_line, any_doubt = findings.selectExpr("min(first_line)", "any(doubtful)").first()
+
+    recent = _written_from(records, first_line).where(in_range).selectExpr(*series, *_REPORTED)
+    builds = recent.union(stand_ins(findings, series, "old_start", since))
+    if any_doubt:
+        others = sieve(records, sieve(records.where(old), findings.where("doubtful"), series), BY_BUILD)
+        builds = builds.union(stand_ins(latest_records(others).where("counts"), series, "start_time", since))
+    return builds
+
+
+def stand_ins(rows: DataFrame, series: list[str], start: str, since: date) -> DataFrame:
+    """A build for each row whose `start` is before `since`. To a later report it is as good as all of its series."""
+    build = ("0L AS number", "'SUCCESS' AS result", f"{start} AS start_time", "0L AS duration_sec")
+    return rows.where(f"{start} < {moment(since)}").selectExpr(*series, *build)
+
+
+def _written_from(history: DataFrame, first_line: int | None) -> DataFrame:
+    """The last record of each build that has one at or after `first_line`."""
+    return latest_records(history.where("false" if first_line is None else f"line_id >= {first_line}"))
 
 
 def build_keys(rows: DataFrame) -> DataFrame:

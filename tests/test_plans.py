@@ -94,16 +94,33 @@ def test_a_short_report_ranks_a_small_part_of_the_history(spark, sample_dir, mon
 
 
 @pytest.mark.parametrize(
-    "numbers, replaced, current, passes",
-    [([1, 2, 3], [1], [3], 1), ([1, 2], [1, 2], [], 1), ([1, 2, 3], [1, 3], [2], 2)],
+    "numbers, replaced, recent, began_earlier, searched",
+    [
+        ([1, 2, 3], [1], [9], True, False),
+        ([1, 2], [1, 2], [9], False, False),
+        ([1, 2, 3], [1, 3], [9], True, True),
+        ([1, 2, 3], [1, 2, 3], [9], False, True),
+        ([1, 2, 3], [1, 3], [], False, False),
+    ],
 )
-def test_old_builds_are_searched_only_if_no_witness_settles_it(spark, monkeypatch, numbers, replaced, current, passes):
+def test_old_builds_are_searched_only_if_no_witness_settles_a_reported_series(
+    spark, monkeypatch, numbers, replaced, recent, began_earlier, searched
+):
     ranked, rank = [], history.latest_records
     monkeypatch.setattr(history, "latest_records", lambda records: ranked.append(records) or rank(records))
-    records = [record(number, start="2025-01-05") for number in numbers]
+    records = [record(number, start="2025-01-05") for number in numbers] + [record(number) for number in recent]
     records += [record(number, result="UNSTABLE", start="2025-01-05") for number in replaced]
     builds = history.report_builds(frame(spark, "build_history", records), at("2025-10-29"), ["job"])
-    assert ([number for (number,) in rows(builds, "number")], len(ranked)) == (current, passes)
+    starts = [at("2025-01-05")] * began_earlier + [at("2025-10-29 10:00")] * len(recent)
+    assert [start for (start,) in rows(builds, "start_time")] == starts
+    assert len(ranked) == 2 + searched
+
+
+@pytest.mark.parametrize("idle_series", [False, True])
+def test_a_range_report_scans_the_history_for_extents_witnesses_and_the_range(spark, tmp_path, all_plans, idle_series):
+    records = read_history(spark, write_tables(tmp_path, build_history=[record(1, start="2025-01-05"), record(2)]))
+    plan = all_plans(lambda: history.report_builds(records, at("2025-10-29"), ["job"], idle_series=idle_series))
+    assert plan.count("build_history.parquet") == 3
 
 
 def test_a_report_on_one_job_pushes_its_name_to_every_scan(spark, odd_dir, all_plans):

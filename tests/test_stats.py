@@ -9,11 +9,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from buildtally.errors import UnknownResultError
+from buildtally.jobs.publish import publish_history
 from buildtally.operators.history import latest_records, report_builds
 from buildtally.operators.percentiles import duration_percentiles
 from buildtally.operators.reports import latest_summary, report_headers
 from buildtally.operators.stats import agent_stats, overall_stats
 from buildtally.operators.timeseries import ReportRange, chronological
+from buildtally.sinks.report_store import ReportStore
 from tests.support import assert_same_rows, at, frame, history_of, record, rows, settings
 
 AS_OF = at("2017-12-14 10:55:06")
@@ -79,6 +81,14 @@ def test_the_builds_picked_for_a_range_give_the_report_of_the_whole_history(spar
     assert {row[0] for row in picked if day(10) in row} == began_earlier
 
 
+def test_a_published_job_begins_with_the_old_build_of_an_agent_that_is_idle_in_the_range(spark, tmp_path):
+    records = [record(1, start=day(1), agent="retired"), record(2, start=day(12), agent="new")]
+    store = ReportStore(spark, str(tmp_path))
+    publish_history(store, history_of(spark, records), FIVE_DAYS)
+    assert rows(store.table("job_stats"), "bucket", "success") == [(day(10), 0), (day(11), 0), (day(12), 1)]
+    assert rows(store.table("agent_stats"), "agent", "bucket") == [("new", day(12))]
+
+
 def test_each_agent_spans_only_its_own_days(builds):
     assert rows(agent_stats(builds, FIVE_DAYS).drop("job")) == [
         ("a", day(10), *NOTHING),
