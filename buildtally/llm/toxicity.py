@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from buildtally.llm.arrays import StringCache, batch_function, bytes_of, offsets_of, ranges, rows_of, runs_of, slices_of
 from buildtally.llm.documents import TEXT
 from buildtally.llm.string_kernel import Landmarks, SubsequenceKernel
+from buildtally.operators.frames import first_rows
 from buildtally.workspace import checkpoint
 
 THRESHOLD = 0.5
@@ -101,8 +102,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     Every sentence of a clean text is labelled clean. In a toxic text, the sentences with words that mark toxic
     texts are labelled toxic, and are also learned with a letter inserted. Labels that are null or have no text are
-    ignored, an id with both labels is toxic, and copies of a text count once. Unless there are examples of both
-    kinds, nothing is learned and every text scores as clean. The sample is drawn by a hash, so reruns agree.
+    ignored, an id with both labels is toxic, and copies of a text count once. An id gives one text however many rows
+    have it, so the sample's bound holds for any table. Unless there are examples of both kinds, nothing is learned
+    and every text scores as clean. The sample is drawn by a hash, so reruns agree.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,16 +113,22 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     numbers = pa.list_(pa.float64())
     schema = pa.schema(zip(Fitted._fields, [pa.list_(pa.string()), numbers, pa.float64(), numbers]))
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("any(int(toxic) = 1) AS toxic"))
-    known = checkpoint(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    drawn = (known.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")) for label in (True, False))
-    chosen = reduce(DataFrame.union, (ids.limit(training.texts_per_label) for ids in drawn))
-    sample = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
+    sample = labelled_sample(docs, labels, training.texts_per_label)
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text")
     (fitted,) = ordered.mapInArrow(fit, from_arrow_schema(schema)).collect() or [Fitted([], [])]
     return ToxicityModel(Fitted(*fitted), training.kernel)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, texts_per_label: int) -> DataFrame:
+    """The `doc_id`, `text` and `toxic` of the drawn documents. An id keeps its least text that is not empty."""
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("any(int(toxic) = 1) AS toxic"))
+    known = checkpoint(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    drawn = (known.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")) for label in (True, False))
+    chosen = reduce(DataFrame.union, (ids.limit(texts_per_label) for ids in drawn))
+    texts = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
+    return first_rows(texts, ["doc_id"], "text = '', text")
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row its `doc_id`, its `score` from 0 to 1, and `predicted`, which is 1 from THRESHOLD up.
 
