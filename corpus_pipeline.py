@@ -5,6 +5,8 @@ return the columns that they were given, whatever these are called. A null text
 are processed whole, and an empty table stays empty. Each stage says what it makes of null ids and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.llm.byte_bpe import encode_documents
@@ -14,6 +16,8 @@ from buildtally.llm.mixing import CYCLIC_WEIGHTS, Mix
 from buildtally.llm.queries import toxicity_model, training_codec
 from buildtally.llm.simhash import drop_near_duplicates
 from buildtally.llm.toxicity import drop_toxic
+from buildtally.session import open_session
+from buildtally.sinks.batches import BatchFolder
 from buildtally.workspace import fresh_folder
 
 
@@ -55,11 +59,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each writes a Parquet table, which is what the next one reads."""
-    output_dir = output_dir or fresh_folder(spark, "corpus")
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to the folder's `documents`. Each writes a Parquet table, which is what the next one reads.
+
+    A stage's table appears whole or not at all, and no earlier one is overwritten. Every call starts from the
+    documents as they are now, unless it is asked to `resume` after the last stage that `output_dir` saw completed.
+    """
+    folder = BatchFolder(spark, output_dir or fresh_folder(spark, "corpus"))
+    with folder.exclusive():
+        done = stage_tables(spark, folder.path) if resume else {}
+        docs = next(reversed(done.values())) if done else read_documents(spark, sf_dir)
+        for number, (name, stage) in enumerate(STAGES):
+            if name not in done:
+                with folder.batch(label=name, whole=number == 0) as batch:
+                    stage(spark, docs, sf_dir).write.parquet(folder.location(name, batch))
+                docs = spark.read.parquet(folder.location(name, batch))
     return docs
+
+
+def stage_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """What each completed stage of the latest run wrote, by its name and in order."""
+    folder = BatchFolder(spark, output_dir)
+    return {name: spark.read.parquet(folder.location(name, batch)) for batch, name in folder.labels().items()}
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage passed on."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="gets a table for each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the last completed stage")
+    options = parser.parse_args(arguments)
+    spark = open_session()
+    run(spark, options.input_dir, options.output_dir, options.resume)
+    for name, table in stage_tables(spark, options.output_dir).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -25,7 +25,8 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus_dir, t
     pq.write_table(pq.read_table(f"{corpus_dir}/labels.parquet"), tmp_path / "labels.parquet")
 
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
-    written = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables = corpus_pipeline.stage_tables(spark, str(tmp_path))
+    written = [tables[name].toArrow() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.column_names == raw.column_names for stage in written)
     docs, clean, unique, distant, mixed = (
         [tuple(row.values()) for row in stage.select(COLUMNS[:3]).to_pylist()] for stage in (raw, *written)
@@ -56,3 +57,37 @@ def test_every_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, cor
         stage(spark, docs, corpus_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
     assert (docs.columns, docs.isEmpty()) == (["doc_id", "token_ids", "token_offsets"], not given)
+
+
+def test_a_stopped_run_resumes_after_its_last_stage_and_a_new_run_starts_afresh(spark, tmp_path, monkeypatch, capsys):
+    called, broken = [], {"second"}
+
+    def stage(name, least_id):
+        def apply(spark, docs, data_dir):
+            called.append(name)
+            return docs.where("raise_error('stopped') IS NULL" if name in broken else f"doc_id >= {least_id}")
+
+        return name, apply
+
+    def deliver(count):
+        pq.write_table(pa.table({"doc_id": range(count)}), tmp_path / "documents.parquet")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", 1), stage("second", 2), stage("third", 3)])
+    folders = [str(tmp_path), str(tmp_path / "output")]
+    deliver(5)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, *folders)
+    assert list(corpus_pipeline.stage_tables(spark, folders[1])) == ["first"]
+
+    broken.clear()
+    corpus_pipeline.main([*folders, "--resume"])
+    assert capsys.readouterr().out == "first: 4 rows\nsecond: 3 rows\nthird: 2 rows\n"
+    assert rows(corpus_pipeline.run(spark, *folders, resume=True)) == [(3,), (4,)]
+    assert called == ["first", "second", "second", "third"]
+
+    deliver(6)
+    broken.add("third")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, *folders)
+    broken.clear()
+    assert rows(corpus_pipeline.run(spark, *folders, resume=True)) == [(3,), (4,), (5,)]
