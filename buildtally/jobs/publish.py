@@ -37,10 +37,19 @@ def publish_history(
 
 
 def report_histogram(builds: DataFrame, period: ReportRange, jobs: DataFrame | None = None) -> DataFrame:
-    """The one pass over the builds from which both job and agent statistics follow."""
-    if jobs is not None:
-        builds = salted_join(builds, jobs, _BY_JOB, "number")
-    return checkpoint(range_histogram(builds, _BY_AGENT, period))
+    """The one pass over the builds from which both job and agent statistics follow.
+
+    Builds are joined to `jobs` only to learn a range of their own. Otherwise the old ones fold before any shuffle.
+    """
+    if jobs is not None and period.columns:
+        return checkpoint(range_histogram(salted_join(builds, jobs, _BY_JOB, "number"), _BY_AGENT, period))
+    histogram = range_histogram(builds, _BY_AGENT, period)
+    return checkpoint(histogram if jobs is None else histogram_of_jobs(histogram, jobs))
+
+
+def histogram_of_jobs(histogram: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The part of a report histogram that belongs to these jobs."""
+    return salted_join(histogram, jobs.selectExpr("job"), _BY_JOB, "agent, duration_sec", "left_semi")
 
 
 def publish_histogram(store: ReportStore, histogram: DataFrame, period: ReportRange, jobs: DataFrame) -> None:

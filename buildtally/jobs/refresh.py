@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.jobs.collect import collect
 from buildtally.jobs.intake import mixed_intake, table_intake
-from buildtally.jobs.publish import publish_histogram, report_histogram
+from buildtally.jobs.publish import histogram_of_jobs, publish_histogram, report_histogram
 from buildtally.jobs.tally import Tally, tally_of
 from buildtally.operators.frames import summarize, totals
 from buildtally.operators.history import stand_ins
@@ -69,9 +69,7 @@ def refresh(
             lambda: report_histogram(stand_ins(tally, ["job", "agent"], "first_start", since), period, ready),
         )
         reported = outcomes.where("status = 'reported'").selectExpr("job", "range_hours")
-        histogram = recent.union(older)
-        sound = salted_join(histogram, reported.selectExpr("job"), ["job"], "agent, duration_sec", "left_semi")
-        publish_histogram(reports, sound, period, reported)
+        publish_histogram(reports, histogram_of_jobs(recent.union(older), reported), period, reported)
         with new_version(spark, f"{output_dir}/runs") as place:
             return save(_with_summary(outcomes, reports.table("summary", job)), place("outcomes"))
 

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from buildtally.jobs.publish import report_histogram
 from buildtally.operators import history
 from buildtally.operators.frames import summarize
 from buildtally.operators.history import builds_since
 from buildtally.operators.joins import SALTS, salted_join
+from buildtally.operators.timeseries import ReportRange
 from buildtally.plans.catalog import QUERIES
 from buildtally.sources.tables import read_history
 from tests.support import at, frame, record, rows, settings, write_tables
@@ -123,6 +125,13 @@ def test_a_range_report_scans_the_history_for_extents_witnesses_and_the_range(sp
     assert plan.count("build_history.parquet") == 3
 
 
+def test_a_report_on_some_jobs_folds_old_builds_before_it_joins_them(spark, odd_dir, all_plans):
+    builds, jobs = read_history(spark, odd_dir), spark.range(3).selectExpr("IF(id = 0, 'hot', string(id)) AS job")
+    plan = all_plans(lambda: report_histogram(builds, ReportRange(at("2025-10-30")), jobs))
+    first_stage = plan.partition("build_history.parquet")[0].rpartition("Exchange")[2]
+    assert "partial_count" in first_stage
+
+
 def test_a_report_on_one_job_pushes_its_name_to_every_scan(spark, odd_dir, all_plans):
     plan = all_plans(lambda: QUERIES["agent_stats_hourly"].run(spark, odd_dir, job="hot"))
     assert 0 < plan.count("PushedFilters") == plan.count("EqualTo(job,hot)")
