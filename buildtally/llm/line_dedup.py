@@ -4,12 +4,15 @@ A hash rolls over the hashes of the last few lines, and a chunk ends wherever th
 lines. Such a boundary depends only on the lines around it, so a passage is cut in the same places wherever it
 stands and whatever is inserted before it. Chunks are first counted by a 64-bit digest; only those with a repeated
 digest are shuffled with their text, and they count as repeats only if that text is equal byte for byte.
+
+Chunks miss short passages and the edges of long ones. So a second pass compares, in the same way, the pair of lines
+that starts at every line. Any passage is made of such pairs, so none is missed wherever the boundaries fall.
 """
 
 from pyspark.sql import DataFrame
 
 from buildtally.llm.documents import DOCUMENT_KEY
-from buildtally.operators.frames import derive, summarize
+from buildtally.operators.frames import derive, over, summarize
 from buildtally.operators.joins import salted_join, sieve, sift
 from buildtally.workspace import checkpoint
 
@@ -32,21 +35,29 @@ def line_chunks(docs: DataFrame, window: int = WINDOW_LINES, min_lines: int = MI
     lowest = " AND ".join(f"h < get(rolled, i + {d}) AND h < get(rolled, i - {d})" for d in range(1, min_lines))
     ends = f"filter(transform(rolled, (h, i) -> if(i + {min_lines} < size(rolled) AND {lowest}, i + 1, 0)), e -> e > 0)"
     spans = "transform(slice(cuts, 2, size(cuts) - 1), (stop, i) -> struct(cuts[i], stop - cuts[i]))"
-    return (
-        docs.where("text IS NOT NULL")
-        .selectExpr(f"{DOCUMENT_KEY} AS key", f"{_LINES} AS lines")
+    cut = (
+        _lines(docs)
         .selectExpr("*", _once("transform(lines, line -> xxhash64(line))", "hashes"))
         .selectExpr("key", "lines", _once(f"transform(hashes, (h, i) -> {rolling})", "rolled"))
         .selectExpr("key", "lines", _once(f"concat(array(0), {ends}, array(size(rolled)))", "cuts"))
-        .selectExpr("key", f"inline(transform({spans}, s -> struct(s.col1, s.col2, slice(lines, s.col1 + 1, s.col2))))")
-        .toDF("key", "first_line", "n_lines", "lines")
     )
+    return _slices(cut, spans)
+
 
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """Every two successive lines that hold a word, with any blank lines between them, as overlapping chunks."""
+    worded = f"filter(transform(lines, (line, i) -> if(line RLIKE {_VISIBLE}, i, -1)), i -> i >= 0)"
+    spans = "transform(slice(worded, 2, size(worded)), (next, i) -> struct(worded[i], next + 1 - worded[i]))"
+    return _slices(_lines(docs).selectExpr("*", _once(worded, "worded")), spans)
 
-def repeated_chunks(chunks: DataFrame, keep_first: bool = True, digest_bits: int = 64) -> DataFrame:
+
+def repeated_chunks(
+    chunks: DataFrame, keep_first: bool = True, digest_bits: int = 64, gone: DataFrame | None = None
+) -> DataFrame:
     """The `key`, `first_line` and `n_lines` of the chunks to remove: repeats with two or more lines that hold a word.
 
     With `keep_first`, the occurrence in the document with the smallest id, and there the earliest, is spared.
+    One that overlaps it is no repeat. Repeats within the chunks that are `gone` already need not be reported.
     The copies of a chunk are folded before each shuffle or salted by their number, so it may have any number.
     """
     places = chunks.where(f"size(filter(lines, line -> line RLIKE {_VISIBLE})) > 1").selectExpr(
@@ -54,43 +65,85 @@ def repeated_chunks(chunks: DataFrame, keep_first: bool = True, digest_bits: int
         f"shiftrightunsigned(xxhash64(lines), {64 - digest_bits:d}) AS digest",
         "binary(array_join(lines, chr(10))) AS bytes",
     )
-    counts = summarize(places, ["digest"], copies="count(*)").where("copies > 1")
-    repeated = checkpoint(counts.selectExpr("digest", f"ceil(copies / {COPIES_PER_TASK}) AS salts"))
+    counts = summarize(places, ["digest"], copies="count(*)") if gone is None else _unsettled(places, gone, keep_first)
+    repeated = checkpoint(counts.where("copies > 1").selectExpr("digest", f"ceil(copies / {COPIES_PER_TASK}) AS salts"))
     suspects = checkpoint(salted_join(sieve(places, repeated, ["digest"]), repeated, ["digest"], "place"))
 
     equal = summarize(suspects, ["digest", "salts", "bytes"], earliest="min(place)", latest="max(place)")
-    spread = equal.where("earliest < latest").selectExpr("bytes", "earliest", "explode(sequence(0, salts - 1)) AS salt")
+    spread = equal.where(_repeats("latest")).selectExpr("bytes", "earliest", "explode(sequence(0, salts - 1)) AS salt")
     proven = derive(suspects, salt="pmod(xxhash64(place), salts)").join(spread, ["salt", "bytes"])
-    removed = proven.where("place <> earliest") if keep_first else proven
+    removed = proven.where(_repeats("place")) if keep_first else proven
     return removed.select("place.key", "place.first_line", "place.n_lines")
 
 
 def remove_repeated_chunks(
     docs: DataFrame, window: int = WINDOW_LINES, min_lines: int = MIN_LINES, keep_first: bool = True
 ) -> DataFrame:
-    """For every row its `doc_id`, its `text` without the `repeated_chunks`, `removed_chunks` and `removed_lines`.
+    """For every row its `doc_id`, its `text` without repeated chunks and pairs, `removed_chunks` and `removed_lines`.
 
+    Repeated pairs count as part of a removed chunk that they touch; a stretch of them that touches none is one chunk.
     Lines end at a line feed, and those that stay keep their order and bytes. A null text stays null, and a text
     that loses all its lines becomes empty. Rows with the same id and text are one document and get the same
     result; a null id counts as the largest. An empty table gives an empty one.
     """
-    removed = repeated_chunks(line_chunks(docs, window, min_lines), keep_first)
-    cuts = checkpoint(summarize(removed, ["key"], cuts="array_sort(collect_set(struct(first_line, n_lines)))"))
+    chunks = checkpoint(repeated_chunks(line_chunks(docs, window, min_lines), keep_first).distinct())
+    pairs = repeated_chunks(line_pairs(docs), keep_first, gone=chunks)
+    removed = derive(chunks, is_chunk="true").union(derive(pairs, is_chunk="false"))
+    in_order = "array_sort(collect_set(struct(first_line, first_line + n_lines AS stop, is_chunk)))"
+    cuts = checkpoint(summarize(removed, ["key"], cuts=in_order))
     suspects, untouched = sift(docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text"), cuts, ["key"])
 
-    starts = "concat(array(0), transform(cuts, cut -> cut.first_line + cut.n_lines))"
-    stops = "concat(cuts.first_line, array(size(lines)))"
-    staying = f"flatten(zip_with({starts}, {stops}, (start, stop) -> slice(lines, start + 1, stop - start)))"
-    split = suspects.join(cuts, "key", "left").selectExpr("*", f"{_LINES} AS lines")
+    going = "array_distinct(flatten(transform(cuts, cut -> sequence(cut.first_line, cut.stop - 1))))"
+    staying = "transform(array_except(sequence(0, size(lines) - 1), going), i -> lines[i])"
+    tally = """aggregate(cuts, struct(0L AS chunks, -1 AS stop, false AS has_chunk), (so_far, cut) -> struct(
+        so_far.chunks + int(cut.first_line > so_far.stop OR cut.is_chunk AND so_far.has_chunk) AS chunks,
+        greatest(so_far.stop, cut.stop) AS stop,
+        cut.is_chunk OR cut.first_line <= so_far.stop AND so_far.has_chunk AS has_chunk))"""
+    split = suspects.join(cuts, "key", "left").selectExpr("*", f"{going} AS going", _once(_LINES, "lines"))
     rewritten = split.selectExpr(
         "key.doc_id",
         f"if(cuts IS NULL, text, array_join({staying}, chr(10))) AS text",
-        "bigint(coalesce(array_size(cuts), 0)) AS removed_chunks",
-        "coalesce(aggregate(cuts, 0L, (total, cut) -> total + cut.n_lines), 0L) AS removed_lines",
+        f"coalesce({tally}.chunks, 0L) AS removed_chunks",
+        "bigint(coalesce(array_size(going), 0)) AS removed_lines",
     )
     return rewritten.union(untouched.selectExpr("key.doc_id", "text", "0L", "0L"))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.where("text IS NOT NULL").selectExpr(f"{DOCUMENT_KEY} AS key", f"{_LINES} AS lines")
+
+
+def _slices(texts: DataFrame, spans: str) -> DataFrame:
+    """A chunk for each of the `spans`, which are structs of a first line and a number of lines."""
+    sliced = f"inline(transform({spans}, s -> struct(s.col1, s.col2, slice(lines, s.col1 + 1, s.col2))))"
+    return texts.selectExpr("key", sliced).toDF("key", "first_line", "n_lines", "lines")
+
+
+def _unsettled(places: DataFrame, gone: DataFrame, keep_first: bool) -> DataFrame:
+    """The `copies` of the digests that may remove a line which is not `gone`, so that no other's text is shuffled."""
+    following = f"lead(struct(first_line, n_lines)) {over(['key'], 'first_line')}"
+    covered = derive(gone, stop="first_line + n_lines", next=following).selectExpr(
+        "key",
+        "explode(sequence(first_line, stop - 1)) AS first_line",
+        "stop + if(next.first_line = stop, next.n_lines, 0) AS gone_until",
+    )
+    starts = places.select("digest", "place.key", "place.first_line", "place.n_lines")
+    marked = starts.join(covered, ["key", "first_line"], "left")
+    counts = summarize(
+        derive(marked, stays="first_line + n_lines > coalesce(gone_until, 0)"),
+        ["digest"],
+        copies="count(*)",
+        staying="count_if(stays)",
+        spared="int(min(struct(key.doc_id IS NULL, key, first_line, stays)).stays)" if keep_first else "0",
+    )
+    return counts.where("staying > spared")
+
+
+def _repeats(place: str) -> str:
+    """Whether an occurrence lies wholly after the `earliest`."""
+    return f"{place}.key <> earliest.key OR {place}.first_line >= earliest.first_line + earliest.n_lines"
+
+
 def _rotated(value: str, bits: int) -> str:
     return f"(shiftleft({value}, {bits}) | shiftrightunsigned({value}, {64 - bits}))" if bits else value
 

@@ -1,15 +1,15 @@
 """Chunking and removal against a version that works line by line in memory."""
 
 import re
-from collections import Counter
-from itertools import pairwise
+from collections import defaultdict
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
 import xxhash
 
 from buildtally.llm import line_dedup, queries
-from buildtally.llm.line_dedup import line_chunks, remove_repeated_chunks, repeated_chunks
+from buildtally.llm.line_dedup import line_chunks, line_pairs, remove_repeated_chunks, repeated_chunks
 from tests.llm.corpus import documents, odd_rows, table
 from tests.support import in_order, rows
 
@@ -34,20 +34,40 @@ def plain_chunks(text, window=2, min_lines=2):
     return [(start, tuple(lines[start:stop])) for start, stop in pairwise([0, *ends, len(lines)])]
 
 
+def plain_pairs(text):
+    lines = text.split("\n")
+    worded = [place for place, line in enumerate(lines) if line.encode().strip()]
+    return [(first, tuple(lines[first : last + 1])) for first, last in pairwise(worded)]
+
+
+def plain_repeats(chunks, keep_first):
+    """For each document the line numbers of each of its chunks that repeats."""
+    places, repeats = defaultdict(list), defaultdict(list)
+    for doc, held in chunks.items():
+        for start, lines in held:
+            if sum(bool(line.encode().strip()) for line in lines) > 1:
+                places[lines].append((doc, range(start, start + len(lines))))
+    for found in places.values():
+        first_doc, first = found[0]
+        later = [(doc, span) for doc, span in found if doc != first_doc or span.start >= first.stop]
+        for doc, span in found if later and not keep_first else later:
+            repeats[doc].append(span)
+    return repeats
+
+
 def plain_removal(docs, keep_first=True, **chunking):
     def order(doc):
         return doc[0] is None, doc[0], signed(xxhash.xxh64_intdigest(doc[1].encode(), 42))
 
-    distinct = sorted({doc[:2] for doc in docs if doc[1] is not None}, key=order)
-    chunks = {doc: [lines for _, lines in plain_chunks(doc[1], **chunking)] for doc in distinct}
-    counts, seen, results = Counter(lines for held in chunks.values() for lines in held), set(), {}
-    for doc, held in chunks.items():
-        staying, removed = [], []
-        for lines in held:
-            repeated = lines in seen if keep_first else counts[lines] > 1
-            (removed if repeated and sum(bool(line.encode().strip()) for line in lines) > 1 else staying).append(lines)
-            seen.add(lines)
-        results[doc] = "\n".join(map("\n".join, staying)), len(removed), sum(map(len, removed))
+    distinct, results = sorted({doc[:2] for doc in docs if doc[1] is not None}, key=order), {}
+    chunks = plain_repeats({doc: plain_chunks(doc[1], **chunking) for doc in distinct}, keep_first)
+    pairs = plain_repeats({doc: plain_pairs(doc[1]) for doc in distinct}, keep_first)
+    for doc in distinct:
+        lines, starts = doc[1].split("\n"), {span.start for span in chunks[doc]}
+        removed = set().union(*chunks[doc], *pairs[doc])
+        stretches = [set(run) for goes, run in groupby(range(len(lines)), removed.__contains__) if goes]
+        staying = "\n".join(line for place, line in enumerate(lines) if place not in removed)
+        results[doc] = staying, sum(max(1, len(stretch & starts)) for stretch in stretches), len(removed)
     return in_order((doc[0], *results.get(doc[:2], (None, 0, 0))) for doc in docs)
 
 
@@ -66,15 +86,28 @@ def test_odd_rows_lose_what_brute_force_removes(spark, docs, options, monkeypatc
     assert rows(remove_repeated_chunks(documents(spark, docs), **options)) == plain_removal(docs, **options)
 
 
-def test_a_shifted_passage_loses_all_but_its_edges_and_own_lines_stay(docs):
+def test_a_shifted_passage_goes_whole_and_own_lines_stay(docs):
     results = {doc_id: text.split("\n") for doc_id, text, *_ in plain_removal(docs) if doc_id in range(300, 308)}
     assert results[300] == [*PASSAGE, "end 0"]
     for n in range(1, 8):
-        assert len(set(results[300 + n]) - set(PASSAGE)) == n + 1 and not set(results[300 + n]) & set(PASSAGE[6:-6])
+        assert results[300 + n] == [*(f"own {n} {k}" for k in range(n)), f"end {n}"]
+
+
+def test_short_passages_amid_different_text_go_whole(spark):
+    given, expected = [], []
+    for gap in ("\n", "\n\n"):
+        for length in range(2, 7):
+            passage = gap.join(f"shared {len(given)} {k}" for k in range(length))
+            for copy in range(4):
+                n = len(given)
+                given.append((n, f"before {n}\n{passage}\nafter {n}"))
+                expected.append((n, f"before {n}\nafter {n}", passage.count("\n") + 1) if copy else (*given[n], 0))
+    assert rows(remove_repeated_chunks(documents(spark, given)), "doc_id", "text", "removed_lines") == expected
 
 
-def test_equal_digests_remove_nothing_unless_the_bytes_are_equal(spark, docs):
-    chunks = line_chunks(documents(spark, docs[:-1]))
+@pytest.mark.parametrize("cut", [line_chunks, line_pairs])
+def test_equal_digests_remove_nothing_unless_the_bytes_are_equal(spark, docs, cut):
+    chunks = cut(documents(spark, docs[:-1]))
     colliding, distinct = (rows(repeated_chunks(chunks, True, bits), "key.doc_id", "first_line") for bits in (1, 64))
     assert colliding == distinct != []
 
