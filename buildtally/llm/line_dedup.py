@@ -26,7 +26,7 @@ def line_chunks(docs: DataFrame, window: int = WINDOW_LINES, min_lines: int = MI
     """Cut texts into chunks: the document's `key`, the `first_line` (from 0), `n_lines`, and those `lines`.
 
     The hash rolls over `window` lines. A chunk has at least `min_lines` lines unless its whole text has fewer,
-    and `2 * min_lines - 1` on average. Equal hashes make no boundary, so a run of equal lines is not cut.
+    and `2 * min_lines - 1` on average. Equal hashes make no boundary; a run of equal lines is cut by `line_pairs`.
     """
     if not 1 <= window <= 64 or min_lines < 2:
         raise ValueError("the window must be 1 to 64 lines, and a chunk at least 2")

@@ -105,6 +105,15 @@ def test_short_passages_amid_different_text_go_whole(spark):
     assert rows(remove_repeated_chunks(documents(spark, given)), "doc_id", "text", "removed_lines") == expected
 
 
+def test_a_run_of_equal_lines_keeps_only_its_first_pair(spark):
+    def text(n, copies):
+        return "\n".join([f"before {n}", *[f"again {n}"] * copies, f"after {n}"])
+
+    result = remove_repeated_chunks(documents(spark, [(n, text(n, n)) for n in (3, 4, 5, 181)]))
+    expected = [(3, text(3, 3), 0), *((n, text(n, 2), n - 2) for n in (4, 5, 181))]
+    assert rows(result, "doc_id", "text", "removed_lines") == expected
+
+
 @pytest.mark.parametrize("cut", [line_chunks, line_pairs])
 def test_equal_digests_remove_nothing_unless_the_bytes_are_equal(spark, docs, cut):
     chunks = cut(documents(spark, docs[:-1]))
