@@ -13,7 +13,6 @@ levels, so one source may hold any share of the rows; only the table with one ro
 from math import isqrt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from buildtally.llm.documents import TEXT, boxed
 from buildtally.operators.frames import UP_TO_HERE, derive, first_rows, summarize
@@ -74,18 +73,13 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input's rows in the order of the schedule, once for each pass that takes them.
 
-        Where a source reaches its target within a document, that one copy's text ends after the last word taken,
-        and its `n_chars`, if the input has that column, is set to match.
+        Where a source reaches its target within a document, that copy is taken whole if at least half of its words
+        are scheduled, and else left out. So no text changes, and a source is off by half a document at most.
         """
         copies = summarize(self.pieces, ["key", "epoch", "size"], taken="sum(n_words)", at="min(struct(slot, offset))")
-        rows = first_rows(boxed(self._docs, key=_KEY), ["key"], "key").join(checkpoint(copies), "key")
-        words = f"split(document.text, r'(?<={_VISIBLE})(?={_SPACE})', int(taken) + 1)"
-        text = F.expr(f"array_join(slice({words}, 1, int(taken)), '')")
-        shortened = F.col("document").withField("text", text)
-        if "n_chars" in self._docs.columns:
-            shortened = shortened.withField("n_chars", F.length(text).cast(self._docs.schema["n_chars"].dataType))
-        document = F.when(F.expr("taken < size"), shortened).otherwise(F.col("document"))
-        return rows.orderBy("at.slot", "at.offset").select(document.alias("document")).select("document.*")
+        whole = checkpoint(copies.where("2 * taken >= size"))
+        rows = first_rows(boxed(self._docs, key=_KEY), ["key"], "key").join(whole, "key")
+        return rows.orderBy("at.slot", "at.offset").select("document.*")
 
 
 def _targets(sources: DataFrame, weight: str, scale: float, max_passes: int) -> DataFrame:

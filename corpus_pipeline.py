@@ -40,7 +40,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Resample to source weights 1, 2, 3, ..., in the order of the schedule; a null source comes last.
 
     A document comes up to three times, under its own id; rows equal in id, source and text are one document.
-    One without words goes. At most one copy per source is shortened, so that the source meets its target exactly.
+    One without words goes. Texts stay whole: each source stops at the document end nearest to its target.
     """
     return Mix(docs, CYCLIC_WEIGHTS).documents()
 

@@ -75,16 +75,26 @@ def test_no_word_is_taken_twice_in_a_pass_and_passes_differ_in_order(pieces):
     assert passes["s0", 0] != passes["s0", 1] and set(passes["s0", 0]) == set(passes["s0", 1])
 
 
-def test_mixed_documents_follow_the_schedule_and_meet_each_target(mix, pieces):
+def test_mixed_documents_follow_the_schedule_and_end_nearest_to_each_target(mix, pieces):
     mixed = mix.documents().collect()
-    copies = dict.fromkeys((piece.key, piece.epoch) for piece in pieces)
-    assert [(row.doc_id, row.source) for row in mixed] == [(key.doc_id, key.source) for key, _ in copies]
-    assert all(list(row.asDict()) == COLUMNS and row.key == "extra" for row in mixed)
-    given = [(doc_id, text) for doc_id, text, _ in odd_rows() if text]
-    assert all(any(text.startswith(row.text) for doc_id, text in given if doc_id == row.doc_id) for row in mixed)
     _, targets = plain_targets(set(odd_rows()))
+    expected, reached = [], Counter()
+    for key, _, size in dict.fromkeys((piece.key, piece.epoch, piece.size) for piece in pieces):
+        missing = round(targets[key.source]) - reached[key.source]
+        if abs(missing - size) <= missing:
+            expected.append((key.doc_id, key.source))
+            reached[key.source] += size
+    assert [(row.doc_id, row.source) for row in mixed] == expected
+    assert all(list(row.asDict()) == COLUMNS and row.key == "extra" for row in mixed)
+    assert {row[:3] for row in mixed} <= set(odd_rows())
     taken, _ = plain_targets(row[:3] for row in mixed)
-    assert taken == Counter({source: round(target) for source, target in targets.items()})
+    assert taken == reached
+
+
+@pytest.mark.parametrize(("scale", "copies"), [(1.4, 1), (1.6, 2)])
+def test_the_document_at_the_target_is_taken_whole_or_left_out(spark, scale, copies):
+    doc = (1, prose(1, 10), "a")
+    assert rows(Mix(documents(spark, [doc]), "1", scale).documents(), *COLUMNS[:3]) == [doc] * copies
 
 
 def test_own_weights_and_scale_give_the_same_mix_however_the_input_is_ordered(spark):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from buildtally.llm.mixing import CYCLIC_WEIGHTS, Mix
 from buildtally.llm.simhash import fingerprint
 from tests.llm.corpus import COLUMNS, documents, odd_rows, table, tiktoken_encoding
 from tests.llm.test_mixing import plain_targets
@@ -42,7 +43,11 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus_dir, t
     assert min(distance(*pair) for pair in combinations([fingerprint(text.encode()) for _, text, _ in distant], 2)) > 2
 
     (taken, _), (_, targets) = plain_targets(mixed), plain_targets(distant)
-    assert taken == pytest.approx(targets, abs=0.5) and len(set(mixed) - set(distant)) <= len(targets)
+    assert set(mixed) <= set(distant)
+    pieces = Mix(tables["simhash_near_dedup"], CYCLIC_WEIGHTS).pieces
+    for key, _, size, scheduled in pieces.groupBy("key", "epoch", "size").sum("n_words").collect():
+        targets[key.source] += min(size - scheduled, -scheduled, key=abs)
+    assert taken == pytest.approx(targets, abs=0.5)
     assert written[-1]["n_chars"].to_pylist() == [len(text) for _, text, _ in mixed]
 
     encoding = tiktoken_encoding()
