@@ -17,11 +17,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table. One with fewer splits than the cluster has cores is spread over all of them."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `read_corpus_table`, but a table with fewer splits than the cluster has cores is spread over all of them."""
+    table = read_corpus_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` table, spread over all cores."""
+    return read_spread_table(spark, data_dir, "documents")
 
 
 def boxed(docs: DataFrame, /, **expressions: str) -> DataFrame:

@@ -1,24 +1,34 @@
 """Each corpus operator applied, with its production settings, to the tables of an input folder."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.llm import quality
 from buildtally.llm.byte_bpe import BytePairCodec, encode_documents
 from buildtally.llm.chat import format_conversations, with_text_parts
-from buildtally.llm.documents import read_corpus_table, read_documents, tokenizer_file
+from buildtally.llm.documents import read_corpus_table, read_documents, read_spread_table, tokenizer_file
 from buildtally.llm.exact_dedup import deduplicate
 from buildtally.llm.line_dedup import remove_repeated_chunks
 from buildtally.llm.mixing import CYCLIC_WEIGHTS, Mix
+from buildtally.llm.packing import Limits, encode_examples, pack_examples, packed_pieces
 from buildtally.llm.simhash import near_duplicate_groups
 from buildtally.llm.token_counts import TokenCounter, count_tokens
 from buildtally.llm.token_files import WordEncoder, read_token_files, write_token_files
 from buildtally.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from buildtally.workspace import fresh_folder
+from buildtally.llm.vector_codes import compress_vectors, train_codebooks
+from buildtally.llm.vectors import Vectors, usable_vectors
+from buildtally.llm.whitening import RowBlocks, fit_whitening, identity_error, whiten
+from buildtally.operators.frames import derive, summarize
+from buildtally.operators.joins import salted_join
+from buildtally.workspace import checkpoint, fresh_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_TOKENIZER, TRAINING_RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 # A fifth of the labels is never learned from, so that the model can be measured on it.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+# Embeddings are whitened as integers: in steps of 1/64, around a million. Beyond 2^46 no double holds those exactly.
+FIXED_POINT = f"transform(embedding, entry -> IF(abs(entry) < {2**46}, floor(64 * double(entry)) + 1000000, NULL))"
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -91,6 +101,47 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def packed_documents(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits(), tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens; return each piece's place and its checksum as found there."""
+    encoder = WordEncoder(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
+    pieces = packed_pieces(pack_examples(encode_examples(read_documents(spark, data_dir), encoder), limits))
+    checksum = "crc32(ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-part code of every usable embedding, its error, that of its label, and a digest of the codebooks."""
+    vectors = usable_vectors(read_spread_table(spark, data_dir, "embeddings"))
+    codebooks = train_codebooks(vectors)
+    codes = derive(checkpoint(compress_vectors(vectors, codebooks, ("vec_id", "label"))), label="struct(label)")
+    digest = sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    labelled = salted_join(codes, summarize(codes, ["label"], label_error="sum(error)"), ["label"], "vec_id")
+    shown = ("lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256")
+    return labelled.selectExpr("vec_id", *shown)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every usable embedding, what each explains, and how white they are."""
+    integers = read_spread_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{FIXED_POINT} AS embedding")
+    vectors = _with_deviations(usable_vectors(integers))
+    blocks = RowBlocks.of(vectors, keep=("vec_id", "deviation"))
+    whitening = fit_whitening(blocks)
+    whitened = whiten(blocks, whitening)
+    components = whitened.rows().selectExpr("vec_id", "deviation", "posexplode(embedding) AS (place, whitened)")
+    shares = ", ".join(f"{share!r}D" for share in whitening.explained.tolist())
+    return components.selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{vectors.count}L AS n",
+        "deviation",
+        "whitened",
+        f"double(get(array({shares}), place)) AS explained",
+        f"{identity_error(whitened)!r}D AS identity_error",
+    )
+
+
 def formatted_chats(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Turns with `conv_id`, `turn`, `role` and a plain `text` as training texts with loss masks and token counts."""
     counter = TokenCounter.from_file(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
@@ -106,3 +157,15 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def training_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The byte-level vocabulary that training data is encoded with."""
     return BytePairCodec.from_file(tokenizer_file(TRAINING_RANKS, tokenizer_dir))
+
+
+def _with_deviations(vectors: Vectors) -> Vectors:
+    """Add the exact `deviation` of integer vectors: the squared distance from their mean, times their count squared.
+
+    It is null where 64 bits cannot hold it.
+    """
+    totals = summarize(vectors.rows.selectExpr("posexplode(embedding)"), ["pos"], total="string(try_sum(col))")
+    sums = f"CAST(array({', '.join(total or 'NULL' for _, total in sorted(totals.collect()))}) AS ARRAY<BIGINT>)"
+    gaps = f"zip_with(embedding, {sums}, (entry, total) -> try_subtract(try_multiply(entry, {vectors.count}L), total))"
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    return vectors._replace(rows=derive(vectors.rows, deviation=deviation))
