@@ -8,6 +8,7 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from buildtally.errors import BuildtallyError
 from buildtally.jobs.archive import import_history_files
+from buildtally.jobs.collector import Collector
 from buildtally.jobs.refresh import refresh
 from buildtally.jobs.single_job import REPORTED, run_job
 from buildtally.operators.frames import summarize, totals
@@ -17,16 +18,17 @@ from buildtally.plans.catalog import QUERIES, Query
 from buildtally.plans.defaults import AS_OF
 from buildtally.session import open_session
 from buildtally.sinks.batches import current_table
+from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.report_store import ReportStore, series_order
-from buildtally.sources.tables import read_earlier_history, read_history_lines
+from buildtally.sources.tables import HISTORY_FILES, read_earlier_history, read_history_lines
 from buildtally.streaming.collection import LiveRefresh
 from buildtally.streaming.landing import landed
 from buildtally.streaming.live_job import REFRESH_INTERVAL
 
 log = logging.getLogger("buildtally")
 
-_READ_AS = {int: int, date: date.fromisoformat}
+_READ_AS = {int: int, int | None: int, date: date.fromisoformat, datetime | None: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -91,15 +93,18 @@ def _import(args: argparse.Namespace) -> None:
 def _compact(args: argparse.Namespace) -> None:
     """Merge the batches that frequent runs have left in a history and its reports."""
     spark = open_session()
-    HistoryTable(spark, f"{args.output_dir}/history").compact()
-    ReportStore(spark, f"{args.output_dir}/reports").compact()
+    history = HistoryTable(spark, f"{args.output_dir}/history")
+    for output in (history, Collector(history), ReportStore(spark, f"{args.output_dir}/reports")):
+        output.compact()
+    if (files := HistoryFiles(spark, f"{args.output_dir}/{HISTORY_FILES}")).exists():
+        files.compact()
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
     query = QUERIES[args.name]
     options = {option.name: getattr(args, option.name) for option in query.options}
-    now = RecordRules(time_zone=options.get("time_zone", GATED_BUILDS.time_zone)).now()
+    now = RecordRules(time_zone=options.get("time_zone") or GATED_BUILDS.time_zone).now()
     for option in query.options:
         if option.annotation is datetime and options[option.name] is None:
             options[option.name] = now if option.name == "as_of" else option.default + (now.date() - AS_OF.date())

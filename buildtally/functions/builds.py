@@ -1,5 +1,6 @@
 """Conditions on builds, fetches and job settings, and access to a build's parameters."""
 
+from buildtally.functions.clock import FIRST_SECOND, LAST_SECOND
 from buildtally.functions.literals import text
 
 # The three results that a report understands. Case and blanks matter.
@@ -22,8 +23,7 @@ RUNNABLE = f"(job <> '' AND {HAS_SERVER})"
 FINISHED = "(result IS NOT NULL AND duration_ms IS NOT NULL AND duration_ms <> 0)"
 TIMED = "timestamp_ms IS NOT NULL"
 
-# Epoch milliseconds of the years 1 to 9999, the times that a stored record can hold.
-_STORABLE = "BETWEEN -62135596800000 AND 253402300799999"
+_STORABLE = f"BETWEEN {FIRST_SECOND * 1000} AND {LAST_SECOND * 1000 + 999}"
 TIMES_FIT = f"(timestamp_ms {_STORABLE} AND try_add(timestamp_ms, duration_ms) {_STORABLE})"
 TIMES_DO_NOT_FIT = f"({TIMED} AND {TIMES_FIT} IS NOT TRUE)"
 

@@ -12,6 +12,8 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Epoch seconds of the first and last moment of the years 1 to 9999, the times that a stored record can hold.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def seconds_between(start: str, end: str) -> str:
@@ -65,6 +67,19 @@ def wall_clock(epoch_ms: str, time_zone: str = "UTC") -> str:
     return utc if time_zone == "UTC" else f"convert_timezone('UTC', {text(time_zone)}, {utc})"
 
 
+def storable_time(seconds: str) -> str:
+    """As `from_seconds`, but null outside the years 1 to 9999."""
+    return from_seconds(f"IF({seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}, {seconds}, NULL)")
+
+
+def storable_wall_clock(epoch_ms: str, time_zone: str = "UTC") -> str:
+    """As `wall_clock`, but null if that clock shows a year outside 1 to 9999."""
+    leeway = 0 if time_zone == "UTC" else DAY
+    near = f"{epoch_ms} >= {(FIRST_SECOND - leeway) * 1000} AND {epoch_ms} < {(LAST_SECOND + leeway + 1) * 1000}"
+    shown = wall_clock(f"IF({near}, {epoch_ms}, NULL)", time_zone)
+    return storable_time(to_seconds(shown)) if leeway else shown
+
+
 def parse_time(written: str) -> str:
     """A real time written exactly as yyyy-MM-dd HH:mm:ss; null for anything else."""
     shape = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"

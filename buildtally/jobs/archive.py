@@ -1,16 +1,15 @@
-"""Loading, importing, reporting on and compacting histories that already exist."""
+"""Loading, importing, repairing and reporting on histories that already exist."""
 
-from datetime import date
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from buildtally.operators.history import compacted_records, ingest_counts, latest_records
+from buildtally.operators.clocks import clock_offsets, restated, true_starts
+from buildtally.operators.history import ingest_counts, latest_records
 from buildtally.operators.stats import overall_stats
 from buildtally.operators.timeseries import ReportRange
 from buildtally.schemas import BUILD_RECORD
-from buildtally.sinks.batches import current_table, new_version
+from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_table import HistoryTable
-from buildtally.sinks.layout import only_job, save, save_by_job, write_by_day
+from buildtally.sinks.layout import save, save_by_job
 from buildtally.sources.history_lines import (
     check_files,
     decode_lines,
@@ -49,7 +48,7 @@ def import_history_files(history: HistoryTable, lines: DataFrame, audit_dir: str
     decoded = checkpoint(decode_lines(lines))
     with history.folder.exclusive(), new_version(spark, audit_dir) as place:
         before = history.keys()
-        added = history.append(latest_records(valid_records(decoded)), origin="imported", source=decoded)
+        added = history.append(latest_records(valid_records(decoded)), origin="imported")
         together(
             spark,
             lambda: ingest_counts(before, added).write.parquet(place("counts")),
@@ -67,18 +66,22 @@ def report_history_files(lines: DataFrame, period: ReportRange, output_dir: str)
         return save_by_job(stats.join(refused, "job", "left_anti"), place("report"), ["bucket"], clustered=True)
 
 
-def compact_history(history: DataFrame, output_dir: str) -> DataFrame:
-    """Write each build's last record as a new version of `records`. The earlier one stays current until it is whole."""
-    spark = history.sparkSession
-    compacted = compacted_records(history)
-    with new_version(spark, output_dir) as place:
-        write_by_day(compacted, place("records"))
-        return spark.read.schema(compacted.schema).parquet(place("records")).drop("day")
-
-
-def read_compacted(
-    spark: SparkSession, output_dir: str, job: str | None = None, first_day: date = date.min, last_day: date = date.max
+def repair_clocks(
+    lines: DataFrame, details: DataFrame, responses: DataFrame, history: DataFrame, output_dir: str
 ) -> DataFrame:
-    """The current compacted history, or only one job or a span of days of it; other data is skipped, not filtered."""
-    records = current_table(spark, output_dir, "records")
-    return only_job(records, job).where(f"day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    """Write the builds of history files with their times in UTC as `records`, and return what that holds.
+
+    `offsets` has each job's `anchors` and `offset_sec`, null for a job whose times had to stay as they were.
+    `invalid_lines` has the lines that hold no record. The files themselves are left alone.
+    """
+    spark = lines.sparkSession
+    decoded = checkpoint(decode_lines(lines))
+    records = valid_records(decoded)
+    builds = latest_records(records).selectExpr(*BUILD_RECORD)
+    with new_version(spark, output_dir) as place:
+        offsets, _ = together(
+            spark,
+            lambda: save(clock_offsets(builds, true_starts(records, details, responses, history)), place("offsets")),
+            lambda: invalid_lines(decoded).write.parquet(place("invalid_lines")),
+        )
+        return save_by_job(restated(builds, offsets), place("records"), ["number"])

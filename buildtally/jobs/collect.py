@@ -12,13 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
-from buildtally.operators.history import BY_BUILD, build_keys, new_builds
-from buildtally.operators.joins import salted_join, sieve
+from buildtally.operators.history import new_builds
+from buildtally.operators.joins import salted_join
 from buildtally.operators.listings import listed_builds, listed_details, listed_records, records_by_run_day
+from buildtally.operators.number_ranges import NUMBERS_IN_ROW, unstored
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
-from buildtally.sinks.history_table import AUDIT, RECORDS, HistoryTable
+from buildtally.sinks.history_table import RECORDS, HistoryTable
 from buildtally.sinks.layout import cluster_by_job, shards_for, write_by_job
 from buildtally.sinks.set_aside import SetAside
 from buildtally.sources.history_lines import decode_lines, valid_records
@@ -26,6 +27,9 @@ from buildtally.workspace import checkpoint, together
 
 log = logging.getLogger(__name__)
 
+AUDIT = "audit"
+_AUDIT_ROW = {"job": "string", "run_day": "date", "added": "bigint", "stored": "bigint"}
+
 
 class FileCollection(NamedTuple):
     """The records that a run appended to the history files, and the jobs that it left out."""
@@ -39,7 +43,7 @@ def collect(
 ) -> DataFrame:
     """Append the listed, finished builds that the history lacks, and return their records."""
     with history.folder.exclusive():
-        return store_records(history, listed_records(listings, details, history.keys(), rules), details)
+        return store_records(history, listed_records(listings, details, history.index(), rules), details)
 
 
 def store_records(history: HistoryTable, records: DataFrame, details: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def store_records(history: HistoryTable, records: DataFrame, details: DataFrame)
     spark = history.folder.spark
     added, _ = together(
         spark,
-        lambda: history.append(records, source=details),
+        lambda: history.append(records),
         lambda: SetAside(spark, history.folder.path).add_impossible_times(details),
     )
     return added
@@ -91,8 +95,8 @@ def collect_day_by_day(
     folder = history.folder
     with folder.exclusive():
         SetAside(folder.spark, folder.path).add_impossible_times(details)
-        due = new_builds(records_by_run_day(listings, details, rules), sieve(history.keys(), details, BY_BUILD))
-        if last_day := folder.last_label():
+        due = unstored(records_by_run_day(listings, details, rules), history.index())
+        if last_day := folder.note("last_run"):
             due = derive(due, run_day=f"greatest(run_day, DATE '{last_day}')")
         due = checkpoint(cluster_by_job(due.where(f"run_day <= DATE '{until}'")))
         # One row per calendar day.
@@ -100,24 +104,26 @@ def collect_day_by_day(
         if builds_per_day:
             staged = _stage_days(history, due, shards_for(max(builds_per_day.values())))
             for day in sorted(builds_per_day):
-                with folder.batch(label=day.isoformat()) as batch:
-                    for table in (RECORDS, AUDIT):
-                        staged.move(f"{table}/day={day}", folder.location(table, batch))
+                with folder.batch() as batch:
+                    staged.move(f"{RECORDS}/day={day}", history.place_for_new(batch))
+                    staged.move(f"{AUDIT}/day={day}", batch.extend(AUDIT))
+                    batch.notes["last_run"] = day.isoformat()
                 log.info("the run of %s stored %d builds", day, builds_per_day[day])
-            history.merge_small()
+            history.keep_index()
     return daily_audit(history)
 
 
 def daily_audit(history: HistoryTable) -> DataFrame:
     """Per job and run day: the builds `added`, and the number `stored` afterwards."""
-    return summarize(history.audit(), ["job", "run_day"], added="sum(added)", stored="max(stored)")
+    audit = history.folder.read(AUDIT, _AUDIT_ROW)
+    return summarize(audit, ["job", "run_day"], added="sum(added)", stored="max(stored)")
 
 
 def _stage_days(history: HistoryTable, due: DataFrame, shards: int) -> Folder:
     spark = history.folder.spark
     staging = f"{history.folder.path}/_staging/{uuid.uuid4().hex}"
     records = due.selectExpr("* EXCEPT (run_day)", "'collected' AS origin", "run_day AS day")
-    earlier = summarize(build_keys(history.keys()), ["job"], earlier="count(*)")
+    earlier = summarize(history.index(), ["job"], earlier=f"sum({NUMBERS_IN_ROW})")
     counts = summarize(due, ["job", "run_day"], added="count(*)").join(earlier, "job", "left")
     stored = f"coalesce(earlier, 0) + sum(added) {over(['job'], 'run_day', UP_TO_HERE)} AS stored"
     audit = counts.selectExpr("job", "run_day", "added", stored, "run_day AS day").hint("rebalance", "day")

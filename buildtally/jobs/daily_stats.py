@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.clock import DAY, bucket_of
-from buildtally.operators.stats import bucket_stats, touched_bucket_stats, touched_buckets
+from buildtally.operators.stats import HAS_BUILDS, bucket_stats, touched_bucket_stats, touched_buckets
 from buildtally.schemas import METRICS
 from buildtally.sinks.history_table import HistoryTable, Progress
 from buildtally.sinks.keyed_table import KeyedTable
@@ -13,14 +13,14 @@ _ROW = {"job": "string", "bucket": "timestamp_ntz", "action": "string", **METRIC
 
 
 class DailyStats:
-    """One row per job and day with a build. Each write is labelled with how much of the history it covers."""
+    """One row per job and day with a build. Each write notes how much of the history it covers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, _ROW, ["job", "bucket"])
 
     def read(self) -> DataFrame:
         """The current statistics."""
-        return self.table.read().drop("action")
+        return self.table.read().where(HAS_BUILDS).drop("action")
 
     def catch_up(self, history: HistoryTable) -> DataFrame:
         """Restate the days, however old, that builds have entered or left since the last call; return those rows.
@@ -28,17 +28,15 @@ class DailyStats:
         That covers new records in the history's base too. If the base has changed otherwise, all days are restated.
         """
         with self.table.folder.exclusive():
-            changes = self._restate(history, history.progress(self.table.folder.last_label()))
-        return changes.where("present").selectExpr(*_ROW)
+            return self._restate(history, history.progress(self.table.folder.note("bookmark"))).where(HAS_BUILDS)
 
     def _restate(self, history: HistoryTable, progress: Progress) -> DataFrame:
-        if progress.before == progress.now:
+        if progress.at_rest:
             return self.table.changes([])
         if progress.before is None:
             stats = bucket_stats(history.builds_at(progress), ["job"]).selectExpr("*", "'insert' AS action")
-            return self.table.upsert(stats, label=progress.bookmark, whole=True)
+            return self.table.upsert(stats, whole=True, bookmark=progress.now)
         changes = history.changes(progress, ["result", "start_time", "duration_sec"])
         touched = checkpoint(touched_buckets(changes, ["job"]))
-        days = touched.drop("gained")
-        builds = history.builds_at(progress, days, bucket=bucket_of("start_time", DAY))
-        return self.table.restate(days, touched_bucket_stats(builds, touched, ["job"]), progress.bookmark)
+        builds = history.builds_at(progress, touched.drop("gained"), bucket=bucket_of("start_time", DAY))
+        return self.table.upsert(touched_bucket_stats(builds, touched, ["job"]), bookmark=progress.now)

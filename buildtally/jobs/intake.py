@@ -1,63 +1,78 @@
-"""What a run takes from its input folder, whichever forms the answers and histories have there."""
+"""The history that a scheduled run continues, in whichever forms its input folder has it."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.operators.frames import empty_frame
-from buildtally.operators.history import BY_BUILD, new_builds
-from buildtally.operators.joins import sieve
-from buildtally.operators.records import RecordRules, storable_fetches, unstorable_fetches
+from buildtally.operators.frames import derive, empty_frame
+from buildtally.schemas import INPUT_TABLES
+from buildtally.sinks.batches import BatchFolder
+from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.set_aside import SetAside
-from buildtally.sources.answers import USABLE, decode_details, decode_listings, usable_details, usable_listings
+from buildtally.sources.arrivals import FileChanges, FileMark, file_changes, table_version
 from buildtally.sources.history_lines import decode_lines, invalid_lines, valid_records
-from buildtally.sources.tables import read_details, read_history_lines, read_optional_table, read_table
-from buildtally.workspace import checkpoint, together
+from buildtally.sources.tables import read_earlier_history, read_history_lines, read_table
+from buildtally.workspace import together
 
+_LINES = "lines"
+_LINE_KEY = ["file_name", "line_id", "line_hash"]
+_DECODED_LINE = {
+    **INPUT_TABLES["build_history"],
+    "file_name": "string",
+    "line": "string",
+    "line_hash": "bigint",
+    "valid": "boolean",
+}
 
-class Intake(NamedTuple):
-    """Usable listings and fetches; earlier records from the table and the files; the jobs with a damaged file."""
 
-    listings: DataFrame
-    details: DataFrame
-    base: DataFrame
-    files: DataFrame | None
+class Fleet(NamedTuple):
+    """A collector's history on top of the earlier ones, and the jobs whose history file has an invalid line."""
+
+    history: HistoryTable
     damaged_jobs: DataFrame
 
 
-def table_intake(spark: SparkSession, input_dir: str, job: str | None = None) -> Intake:
-    """For a fleet with one form of answers and no history files."""
-    listings = checkpoint(usable_listings(read_table(spark, input_dir, "job_listings", job)))
-    base = read_optional_table(spark, input_dir, "build_history", job)
-    return Intake(listings, read_details(spark, input_dir, job), base, None, empty_frame(spark, {"job": "string"}))
-
-
-def mixed_intake(
-    spark: SparkSession, input_dir: str, aside: SetAside, rules: RecordRules, job: str | None = None
-) -> Intake:
-    """For a fleet with any mix of forms. Each text is decoded once, and whatever is of no use is set aside.
-
-    A raw answer counts only for a build that has no storable row in `build_details`.
-    """
-    listings, answers, lines = together(
-        spark,
-        lambda: checkpoint(decode_listings(read_table(spark, input_dir, "job_listings", job))),
-        lambda: checkpoint(decode_details(read_optional_table(spark, input_dir, "detail_responses", job))),
-        lambda: checkpoint(decode_lines(read_history_lines(spark, input_dir, job))),
-    )
-    decoded, raw = read_optional_table(spark, input_dir, "build_details", job), usable_details(answers)
-    further, *_ = together(
-        spark,
-        lambda: checkpoint(new_builds(raw, storable_fetches(sieve(decoded, raw, BY_BUILD), rules))),
-        lambda: aside.add("lines", invalid_lines(lines), "'not_a_record'"),
-        lambda: aside.add("listings", listings.where(f"NOT {USABLE}"), "status"),
-        lambda: aside.add("answers", answers.where(f"NOT {USABLE}"), "status"),
-        lambda: aside.add("fetches", unstorable_fetches(decoded.union(raw), rules)),
-    )
-    return Intake(
-        listings.where(USABLE).drop("http_status", "status", "body"),
-        decoded.unionByName(further),
-        read_optional_table(spark, input_dir, "build_history", job),
-        valid_records(lines),
-        invalid_lines(lines).selectExpr("job").distinct(),
-    )
+def continued_history(spark: SparkSession, input_dir: str, path: str) -> HistoryTable:
+    """The history at `path`, on top of the input folder's `build_history` if there is one."""
+    version = table_version(spark, input_dir, "build_history")
+    return HistoryTable(spark, path, read_earlier_history(spark, input_dir), version=version)
+
+
+def open_fleet(spark: SparkSession, input_dir: str, path: str, mixed: bool) -> Fleet:
+    """As `continued_history`. A `mixed` fleet also has history files, whose lines are decoded once and kept."""
+    if not mixed:
+        return Fleet(continued_history(spark, input_dir, path), empty_frame(spark, {"job": "string"}))
+    kept = BatchFolder(spark, f"{path}/decoded_files")
+    with kept.exclusive():
+        changes = file_changes(spark, input_dir, {"build_history": None, "history_lines": kept.note(_LINES)})
+        _decode_new_lines(kept, input_dir, changes["history_lines"], SetAside(spark, path))
+        lines = kept.read(_LINES, _DECODED_LINE)
+        version = f"{changes['build_history'].now.digest}+{kept.batches(_LINES)[-1]}"
+    history = HistoryTable(spark, path, read_earlier_history(spark, input_dir), valid_records(lines), version)
+    return Fleet(history, invalid_lines(lines).selectExpr("job").distinct())
+
+
+def _decode_new_lines(kept: BatchFolder, input_dir: str, changes: FileChanges, aside: SetAside) -> None:
+    """New files add their lines. After any other change, such as a repair, lines are matched by place and content."""
+    spark, is_table = kept.spark, changes.now != FileMark()
+    decode = partial(decode_lines, keeping=["line_hash"])
+    if is_table and changes.before == changes.now:
+        return
+    with kept.batch() as batch:
+        if is_table and changes.before:
+            lines = _hashed(read_table(spark, input_dir, "history_lines", files=changes.condition))
+            decoded, path = decode(lines), batch.extend(_LINES)
+        else:
+            lines, earlier = _hashed(read_history_lines(spark, input_dir)), kept.read(_LINES, _DECODED_LINE)
+            new, gone = lines.join(earlier, _LINE_KEY, "left_anti"), earlier.join(lines, _LINE_KEY, "left_anti")
+            if not is_table and kept.batches(_LINES) and all(together(spark, new.isEmpty, gone.isEmpty)):
+                return
+            decoded, path = decode(new).unionByName(earlier.join(lines, _LINE_KEY, "left_semi")), batch.replace(_LINES)
+        decoded.write.parquet(path, partitionBy="valid")
+        aside.add("lines", invalid_lines(kept.read(_LINES, _DECODED_LINE, [batch.number])), "'not_a_record'")
+        batch.notes[_LINES] = changes.now if is_table else None
+
+
+def _hashed(lines: DataFrame) -> DataFrame:
+    return derive(lines, line_hash="xxhash64(line)")

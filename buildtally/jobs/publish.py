@@ -1,27 +1,46 @@
 """Computing reports and publishing them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from buildtally.functions.builds import HAS_AGENT, KNOWN_RESULT
-from buildtally.operators.history import report_builds
+from buildtally.functions.builds import HAS_AGENT
 from buildtally.operators.joins import salted_join
-from buildtally.operators.reports import report_headers, report_tables
+from buildtally.operators.recent import RangeView, range_view
+from buildtally.operators.reports import report_headers
 from buildtally.operators.stats import merge_histogram, range_histogram, range_stats
 from buildtally.operators.timeseries import ReportRange
 from buildtally.sinks.layout import cluster_by_job, shards_for
 from buildtally.sinks.report_store import ReportStore
-from buildtally.workspace import checkpoint, together
+from buildtally.workspace import measured_checkpoint
 
 _BY_JOB = ["job"]
-_BY_AGENT = ["job", "agent"]
+BY_AGENT = ["job", "agent"]
+
+
+class ReportHistogram(NamedTuple):
+    """The `cells` from which both job and agent statistics follow, and their `size` as seen while they were stored."""
+
+    cells: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> "ReportHistogram":
+        """Compute a range histogram by job and agent once."""
+        stored, found = measured_checkpoint(cells)
+        return cls(stored, found["rows"])
 
 
 def publish_reports(store: ReportStore, builds: DataFrame, period: ReportRange, jobs: DataFrame | None = None) -> None:
     """Replace the reports of the distinct `jobs`, by default of all that have builds. Unknown results are skipped."""
     histogram = report_histogram(builds, period, jobs)
-    if jobs is None:
-        jobs = histogram.selectExpr("job", *period.columns).distinct()
-    publish_histogram(store, histogram, period, jobs)
+    reported = histogram.cells.selectExpr("job", *period.columns).distinct() if jobs is None else jobs
+    publish_histogram(store, histogram, period, reported)
+
+
+def publish_view(store: ReportStore, view: RangeView, period: ReportRange) -> None:
+    """Replace the reports of all jobs in a view by job and agent. Those without a build in range get a header."""
+    publish_histogram(store, report_histogram(view.builds, period), period, view.jobs)
 
 
 def publish_history(
@@ -31,31 +50,26 @@ def publish_history(
 
     Builds whose last record fails the condition `counts` are left out.
     """
-    builds = report_builds(history, period.start, _BY_AGENT, f"({KNOWN_RESULT} AND {counts})", idle_series=True)
-    reported = history.where(counts).selectExpr("job").distinct() if jobs is None else jobs
-    publish_histogram(store, report_histogram(builds, period, jobs), period, reported)
-
+    view = range_view(history, period.start, BY_AGENT, counts, idle_series=True)
+    if jobs is None:
+        publish_view(store, view, period)
+    else:
+        publish_reports(store, view.builds, period, jobs)
 
-def report_histogram(builds: DataFrame, period: ReportRange, jobs: DataFrame | None = None) -> DataFrame:
-    """The one pass over the builds from which both job and agent statistics follow.
 
-    Builds are joined to `jobs` only to learn a range of their own. Otherwise the old ones fold before any shuffle.
-    """
-    if jobs is not None and period.columns:
-        return checkpoint(range_histogram(salted_join(builds, jobs, _BY_JOB, "number"), _BY_AGENT, period))
-    histogram = range_histogram(builds, _BY_AGENT, period)
-    return checkpoint(histogram if jobs is None else histogram_of_jobs(histogram, jobs))
+def report_histogram(builds: DataFrame, period: ReportRange, jobs: DataFrame | None = None) -> ReportHistogram:
+    """The one pass over the builds. The old ones fold before any shuffle, and before the `jobs` are picked."""
+    cells = range_histogram(builds, BY_AGENT, period)
+    return ReportHistogram.of(cells if jobs is None else cells_of_jobs(cells, jobs))
 
 
-def histogram_of_jobs(histogram: DataFrame, jobs: DataFrame) -> DataFrame:
+def cells_of_jobs(cells: DataFrame, jobs: DataFrame) -> DataFrame:
     """The part of a report histogram that belongs to these jobs."""
-    return salted_join(histogram, jobs.selectExpr("job"), _BY_JOB, "agent, duration_sec", "left_semi")
+    return salted_join(cells, jobs.selectExpr("job"), _BY_JOB, "agent, duration_sec", "left_semi")
 
 
-def publish_histogram(store: ReportStore, histogram: DataFrame, period: ReportRange, jobs: DataFrame) -> None:
+def publish_histogram(store: ReportStore, histogram: ReportHistogram, period: ReportRange, jobs: DataFrame) -> None:
     """Replace the reports of `jobs` with those that their report histogram gives."""
-    by_job = range_stats(merge_histogram(histogram, _BY_JOB, period), _BY_JOB, period)
-    by_agent = cluster_by_job(range_stats(histogram.where(HAS_AGENT), _BY_AGENT, period))
-    stats, agent_stats = together(histogram.sparkSession, lambda: checkpoint(by_job), lambda: checkpoint(by_agent))
-    headers = cluster_by_job(report_headers(jobs, period))
-    store.publish(report_tables(headers, stats, agent_stats), shards_for(agent_stats.count()))
+    by_job = range_stats(merge_histogram(histogram.cells, _BY_JOB, period), _BY_JOB, period)
+    by_agent = cluster_by_job(range_stats(histogram.cells.where(HAS_AGENT), BY_AGENT, period))
+    store.publish(cluster_by_job(report_headers(jobs, period)), by_job, by_agent, shards_for(histogram.size))

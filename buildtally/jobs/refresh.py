@@ -4,23 +4,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.jobs.collect import collect
-from buildtally.jobs.intake import mixed_intake, table_intake
-from buildtally.jobs.publish import histogram_of_jobs, publish_histogram, report_histogram
-from buildtally.jobs.tally import Tally, tally_of
-from buildtally.operators.frames import summarize, totals
-from buildtally.operators.history import stand_ins
+from buildtally.jobs.collector import Collector
+from buildtally.jobs.intake import open_fleet
+from buildtally.jobs.publish import ReportHistogram, cells_of_jobs, publish_histogram
+from buildtally.jobs.tally import SERIES, Tally, tally_of
+from buildtally.operators.frames import derive, summarize, totals
 from buildtally.operators.joins import salted_join
 from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.operators.reports import job_options, longest_range
+from buildtally.operators.stats import HISTOGRAM_COUNTS, as_histogram, fold_histogram
 from buildtally.operators.timeseries import ReportRange
 from buildtally.sinks.batches import new_version
-from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.layout import save
 from buildtally.sinks.report_store import ReportStore
-from buildtally.sinks.set_aside import SetAside
 from buildtally.sources.tables import read_table
-from buildtally.workspace import checkpoint, together
+from buildtally.workspace import together
+
+_COUNTS = [*HISTOGRAM_COUNTS, "added"]
 
 
 def refresh(
@@ -35,74 +35,65 @@ def refresh(
     """Refresh every job in `job_settings`, or only `job`, and return one row per job with its `status`.
 
     Keeps `history`, `tally`, `reports` and `runs` under `output_dir`. A job's trouble is a status, not an error:
-    it keeps its old report and the other jobs go on. The history stays locked from the first read to
-    the last write, and a repeated or restarted run stores no build twice. After the first run, builds older than
-    the longest range are no longer shuffled. A `mixed` fleet has both forms of answers and of histories.
-    """
-    if mixed:
-        intake = mixed_intake(spark, input_dir, SetAside(spark, f"{output_dir}/history"), rules, job)
-    else:
-        intake = table_intake(spark, input_dir, job)
-    history = HistoryTable(spark, f"{output_dir}/history", intake.base, intake.files)
-    reports = ReportStore(spark, f"{output_dir}/reports")
+    it keeps its old report and the other jobs go on. The history stays locked from the first read to the last
+    write, and a repeated or restarted run stores no build twice. A `mixed` fleet has both forms of answers and
+    of histories.
 
-    options = job_options(read_table(spark, input_dir, "job_settings", job))
-    jobs = checkpoint(_with_obstacles(options, intake.damaged_jobs, intake.listings))
-    ready = jobs.where("obstacle IS NULL").selectExpr("job", "range_hours")
-    listings = salted_join(intake.listings, ready.selectExpr("job"), ["job"], "listing_id", "left_semi")
-    period, since = ReportRange(as_of, hours=None), longest_range(ready, as_of).start
+    After the first run, only what has landed since is decoded. The index and the tally stand in for the stored
+    records, which are not read again unless the input folder's own histories change.
+    """
+    options, period = job_options(read_table(spark, input_dir, "job_settings", job)), ReportRange(as_of, hours=None)
+    history, damaged_jobs = open_fleet(spark, input_dir, f"{output_dir}/history", mixed)
+    jobs = options.join(derive(damaged_jobs, damaged="true"), "job", "left")
+    sound = jobs.where("runnable AND damaged IS NULL").selectExpr("job", "range_hours")
 
-    def tally_history() -> DataFrame:
+    def tally_stored() -> DataFrame:
         """The kept tally is that of the whole fleet, which a run for one job does not read."""
+        since = longest_range(options.where("runnable"), as_of).start
         if job is None:
-            return Tally(spark, f"{output_dir}/tally").catch_up(history)
-        return checkpoint(tally_of(history.builds(job)))
+            return Tally(spark, f"{output_dir}/tally").catch_up(stored, since)
+        return tally_of(stored.builds(job), since)
 
-    with history.folder.exclusive():
-        added = collect(history, listings, intake.details, rules)
-        tally, recent = together(
-            spark, tally_history, lambda: report_histogram(history.builds_since(since, job), period, ready)
-        )
-        outcomes, older = together(
-            spark,
-            lambda: checkpoint(_job_outcomes(jobs, tally, recent, added, period)),
-            lambda: report_histogram(stand_ins(tally, ["job", "agent"], "first_start", since), period, ready),
+    with history.folder.exclusive(), new_version(spark, f"{output_dir}/runs") as place:
+        stored, collector = history.as_it_is(), Collector(history, rules, mixed)
+        collected, tally = together(spark, lambda: collector.run(input_dir, as_of.date(), sound, job), tally_stored)
+        cells = derive(tally, added="0L").union(derive(as_histogram(collected.added, SERIES), added="builds"))
+        ranged = salted_join(cells, sound, ["job"], "agent, duration_sec")
+        histogram = ReportHistogram.of(
+            fold_histogram(ranged, [*SERIES, *period.columns], period.width, period.cutoff, _COUNTS)
         )
+        outcomes = save(_job_outcomes(jobs, collected.listed_jobs, histogram.cells, period), place("outcomes"))
         reported = outcomes.where("status = 'reported'").selectExpr("job", "range_hours")
-        publish_histogram(reports, histogram_of_jobs(recent.union(older), reported), period, reported)
-        with new_version(spark, f"{output_dir}/runs") as place:
-            return save(_with_summary(outcomes, reports.table("summary", job)), place("outcomes"))
+        histogram = histogram._replace(cells=cells_of_jobs(histogram.cells, reported))
+        publish_histogram(ReportStore(spark, f"{output_dir}/reports"), histogram, period, reported)
+    return outcomes.drop("range_hours")
 
 
-def _with_obstacles(options: DataFrame, damaged_jobs: DataFrame, listings: DataFrame) -> DataFrame:
+def _job_outcomes(jobs: DataFrame, listed_jobs: DataFrame, cells: DataFrame, period: ReportRange) -> DataFrame:
+    counts = summarize(
+        summarize(cells, ["job", "bucket"], **totals(*_COUNTS)),
+        ["job"],
+        **totals("builds", "added"),
+        known="sum(success + failure + aborted)",
+        last_bucket="max(bucket)",
+        success="max_by(success, bucket)",
+        failure="max_by(failure, bucket)",
+    )
     obstacle = """CASE
         WHEN NOT runnable THEN 'bad_options'
         WHEN damaged THEN 'damaged'
         WHEN listed IS NULL THEN 'no_listing' END"""
-    listed = listings.selectExpr("job", "true AS listed").distinct()
-    jobs = options.join(listed, "job", "left").join(damaged_jobs.selectExpr("job", "true AS damaged"), "job", "left")
-    return jobs.selectExpr("job", "range_hours", f"{obstacle} AS obstacle")
-
-
-def _job_outcomes(
-    jobs: DataFrame, tally: DataFrame, histogram: DataFrame, added: DataFrame, period: ReportRange
-) -> DataFrame:
-    evidence = tally.selectExpr("job", "builds", "known", "0 AS added", "false AS in_range")
-    evidence = evidence.union(added.selectExpr("job", "0", "0", "1", "false"))
-    evidence = evidence.union(histogram.selectExpr("job", "0", "0", "0", f"bucket > {period.cutoff}"))
-    counts = summarize(evidence, ["job"], **totals("builds", "known", "added"), in_range="any(in_range)")
-    status = "CASE WHEN known < builds THEN 'unknown_result' WHEN in_range THEN 'reported' ELSE 'empty' END"
-    return jobs.join(counts, "job", "left").selectExpr(
+    status = f"""CASE
+        WHEN obstacle IS NOT NULL THEN obstacle
+        WHEN known < builds THEN 'unknown_result'
+        WHEN last_bucket > {period.cutoff} THEN 'reported'
+        ELSE 'empty' END"""
+    evidence = jobs.join(derive(listed_jobs, listed="true"), "job", "left").join(counts, "job", "left")
+    return derive(derive(evidence, obstacle=obstacle), status=status).selectExpr(
         "job",
         "range_hours",
-        f"coalesce(obstacle, {status}) AS status",
+        "status",
         "IF(obstacle IS NULL, coalesce(builds - added, 0), NULL) AS stored",
         "IF(obstacle IS NULL, coalesce(added, 0), NULL) AS added",
+        *(f"IF(status = 'reported', {name}, NULL) AS {name}" for name in ("last_bucket", "success", "failure")),
     )
-
-
-def _with_summary(outcomes: DataFrame, summary: DataFrame) -> DataFrame:
-    """A job that was not reported may still have the summary of an older report, which is not this run's."""
-    fresh = summary.selectExpr("job", "'reported' AS status", "bucket AS last_bucket", "success", "failure")
-    joined = outcomes.join(fresh, ["job", "status"], "left")
-    return joined.selectExpr("job", "status", "stored", "added", "last_bucket", "success", "failure")

@@ -2,26 +2,28 @@
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.errors import BuildtallyError
 from buildtally.functions.builds import UNKNOWN_RESULT
 from buildtally.functions.literals import moment, text
-from buildtally.jobs.intake import Intake, mixed_intake
 from buildtally.jobs.publish import publish_histogram, report_histogram
-from buildtally.operators.history import history_merge, join_builds, latest_records, new_builds
+from buildtally.operators.history import BY_BUILD, history_merge, join_builds, latest_records, new_builds
+from buildtally.operators.joins import sieve
 from buildtally.operators.listings import listed_records
-from buildtally.operators.records import GATED_BUILDS, RecordRules
+from buildtally.operators.records import GATED_BUILDS, RecordRules, storable_fetches, unstorable_fetches
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.schemas import BUILD_KEY
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.sinks.report_store import ReportStore
 from buildtally.sinks.set_aside import SetAside
+from buildtally.sources.answers import USABLE, decode_details, decode_listings, usable_details
 from buildtally.sources.history_lines import decode_lines, encode_lines, invalid_lines, valid_records
-from buildtally.sources.tables import HISTORY_FILES
-from buildtally.workspace import checkpoint
+from buildtally.sources.tables import HISTORY_FILES, read_history_lines, read_optional_table, read_table
+from buildtally.workspace import checkpoint, together
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,16 @@ REPORTED = "reported"
 _RUN = {"job": "string", "as_of": "timestamp_ntz", "status": "string"}
 
 
+class _Intake(NamedTuple):
+    """Usable listings and fetches; earlier records from the table and the file; the file's invalid lines."""
+
+    listings: DataFrame
+    details: DataFrame
+    base: DataFrame
+    files: DataFrame
+    invalid: DataFrame
+
+
 def run_job(
     spark: SparkSession,
     input_dir: str,
@@ -48,12 +60,12 @@ def run_job(
         raise BuildtallyError("the name of a job is needed")
     period = ReportRange(as_of or rules.now(), DEFAULT_RANGE_HOURS if range_hours is None else range_hours)
     files, reports = HistoryFiles(spark, f"{output_dir}/{HISTORY_FILES}"), ReportStore(spark, f"{output_dir}/reports")
-    intake = mixed_intake(spark, input_dir, SetAside(spark, files.folder.path), rules, job)
+    intake = _intake(spark, input_dir, SetAside(spark, files.folder.path), rules, job)
     this_job = spark.sql(f"SELECT {text(job)} AS job")
 
     def collect_and_report() -> str:
         written = checkpoint(decode_lines(files.lines(job)))
-        if not intake.damaged_jobs.union(invalid_lines(written).selectExpr("job")).isEmpty():
+        if not intake.invalid.union(invalid_lines(written)).isEmpty():
             return "damaged"
         if intake.listings.isEmpty():
             return "no_listing"
@@ -80,7 +92,36 @@ def last_runs(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/last_runs", _RUN, ["job"])
 
 
-def _unwritten(intake: Intake, written: DataFrame, rules: RecordRules) -> DataFrame:
+def _intake(spark: SparkSession, input_dir: str, aside: SetAside, rules: RecordRules, job: str) -> _Intake:
+    """Decode what the input folder has about a job, and set aside whatever is of no use.
+
+    A raw answer counts only for a build that has no storable row in `build_details`.
+    """
+    listings, answers, lines = together(
+        spark,
+        lambda: checkpoint(decode_listings(read_table(spark, input_dir, "job_listings", job))),
+        lambda: checkpoint(decode_details(read_optional_table(spark, input_dir, "detail_responses", job))),
+        lambda: checkpoint(decode_lines(read_history_lines(spark, input_dir, job))),
+    )
+    decoded, raw = read_optional_table(spark, input_dir, "build_details", job), usable_details(answers)
+    further, *_ = together(
+        spark,
+        lambda: checkpoint(new_builds(raw, storable_fetches(sieve(decoded, raw, BY_BUILD), rules))),
+        lambda: aside.add("lines", invalid_lines(lines), "'not_a_record'"),
+        lambda: aside.add("listings", listings.where(f"NOT {USABLE}"), "status"),
+        lambda: aside.add("answers", answers.where(f"NOT {USABLE}"), "status"),
+        lambda: aside.add("fetches", unstorable_fetches(decoded.union(raw), rules)),
+    )
+    return _Intake(
+        listings.where(USABLE).drop("http_status", "status", "body"),
+        decoded.unionByName(further),
+        read_optional_table(spark, input_dir, "build_history", job),
+        valid_records(lines),
+        invalid_lines(lines),
+    )
+
+
+def _unwritten(intake: _Intake, written: DataFrame, rules: RecordRules) -> DataFrame:
     """The earlier records that the written lines lack or have otherwise, and those of newly collected builds."""
     earlier = checkpoint(history_merge(intake.base, intake.files))
     differing = encode_lines(earlier).subtract(encode_lines(latest_records(written)))

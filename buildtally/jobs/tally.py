@@ -1,64 +1,59 @@
-"""What a report needs to know about the whole history, kept between runs so that they read only their range."""
+"""All that reports need of a history, kept between runs so that none reads an old record."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.functions.builds import KNOWN_RESULT
-from buildtally.operators.frames import derive, summarize, totals
-from buildtally.sinks.history_table import HistoryTable, Progress
-from buildtally.sinks.keyed_table import KeyedTable
-from buildtally.workspace import checkpoint
+from buildtally.functions.clock import HOUR
+from buildtally.functions.literals import moment
+from buildtally.operators.stats import HISTOGRAM_COUNTS, as_histogram, fold_histogram
+from buildtally.sinks.batches import BatchFolder
+from buildtally.sinks.history_table import HistoryTable
+
+SERIES = ["job", "agent"]
 
-_SERIES = ["job", "agent"]
-_NULL_SAFE_SERIES = "struct(job, agent)"
-_ROW = {"job": "string", "agent": "string", "builds": "bigint", "known": "bigint", "first_start": "timestamp_ntz"}
+_CELLS = "cells"
+_CELL = {
+    "job": "string",
+    "agent": "string",
+    "bucket": "timestamp_ntz",
+    **dict.fromkeys(["duration_sec", *HISTOGRAM_COUNTS], "bigint"),
+}
 
 
 class Tally:
-    """Per job and agent: its `builds`, how many have a `known` result, and the `first_start` among those."""
+    """The duration histogram per job, agent and hour. Builds before the longest range are one row per series."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _ROW, _SERIES)
-
-    def catch_up(self, history: HistoryTable) -> DataFrame:
-        """Count the builds that are new or were replaced since the last call, and return the whole tally."""
-        with self.table.folder.exclusive():
-            progress = history.progress(self.table.folder.last_label())
+        self._folder = BatchFolder(spark, path)
+
+    def catch_up(self, history: HistoryTable, since: datetime) -> DataFrame:
+        """Count the builds that are new or were replaced since the last call, and return the tally for `since`.
+
+        Hours that have been folded cannot be taken apart, so an earlier `since` than before counts everything anew.
+        """
+        with self._folder.exclusive():
+            folded_at = self._folder.note("since")
+            holds = folded_at and datetime.fromisoformat(folded_at) <= since
+            progress = history.progress(self._folder.note("bookmark") if holds else None)
+            cells = self._folder.read(_CELLS, _CELL)
+            if progress.before == progress.now:
+                return cells
             if progress.before is None:
-                whole = self.table.upsert(tally_of(history.builds_at(progress)), label=progress.bookmark, whole=True)
-                return whole.selectExpr(*_ROW)
-            if progress.before != progress.now:
-                self.table.upsert(self._changed(history, progress), "builds > 0", progress.bookmark)
-            return self.table.read()
-
-    def _changed(self, history: HistoryTable, progress: Progress) -> DataFrame:
-        """Counts add up. A first start cannot be taken back, so a series that loses it is counted anew."""
-        changes = checkpoint(_sums(history.changes(progress, ["agent", "result", "start_time"])))
-        earlier = self.table.read(covering=changes.selectExpr(*_SERIES))
-        added_up = summarize(
-            changes.unionByName(earlier, allowMissingColumns=True),
-            _SERIES,
-            **totals("builds", "known"),
-            first_start="min(first_start)",
-            stale="coalesce(min(first_lost) <= min(first_start), false)",
-        )
-        added_up = checkpoint(derive(added_up, series=_NULL_SAFE_SERIES))
-        stale = added_up.where("stale AND builds > 0")
-        recounted = derive(tally_of(history.builds_at(progress, stale.selectExpr(*_SERIES))), series=_NULL_SAFE_SERIES)
-        settled = added_up.where("NOT stale OR builds = 0")
-        return settled.selectExpr(*_ROW).union(recounted.join(stale, "series", "left_semi").selectExpr(*_ROW))
+                cells = as_histogram(history.builds_at(progress), SERIES)
+            elif not progress.at_rest:
+                changes = history.changes(progress, ["agent", "result", "start_time", "duration_sec"])
+                cells = cells.union(as_histogram(changes, SERIES, weight="change"))
+            with self._folder.batch() as batch:
+                _folded(cells, since).write.parquet(batch.replace(_CELLS))
+                batch.notes |= {"bookmark": progress.now, "since": since.isoformat()}
+            return self._folder.read(_CELLS, _CELL)
 
 
-def tally_of(builds: DataFrame) -> DataFrame:
+def tally_of(builds: DataFrame, since: datetime) -> DataFrame:
     """The tally of these builds, counted from scratch."""
-    return _sums(derive(builds, change="1")).selectExpr(*_ROW)
+    return _folded(as_histogram(builds, SERIES), since)
 
 
-def _sums(changes: DataFrame) -> DataFrame:
-    return summarize(
-        changes,
-        _SERIES,
-        builds="sum(change)",
-        known=f"sum(IF({KNOWN_RESULT}, change, 0))",
-        first_start=f"min(IF({KNOWN_RESULT} AND change > 0, start_time, NULL))",
-        first_lost=f"min(IF({KNOWN_RESULT} AND change < 0, start_time, NULL))",
-    )
+def _folded(cells: DataFrame, since: datetime) -> DataFrame:
+    return fold_histogram(cells, SERIES, HOUR, moment(since)).where("builds > 0")

@@ -9,7 +9,7 @@ from buildtally.operators.components import connected_components, with_component
 from buildtally.operators.frames import derive, summarize, totals
 from buildtally.operators.joins import salted_join
 from buildtally.operators.percentiles import percentile, ranked
-from buildtally.operators.stats import COUNT_OUTCOMES, OUTCOMES
+from buildtally.operators.stats import OUTCOMES
 from buildtally.workspace import checkpoint
 
 
@@ -76,10 +76,16 @@ def agent_speed_factors(builds: DataFrame, iterations: int = 10) -> DataFrame:
     return agents.selectExpr("agent", "builds", "exp(effect) AS factor")
 
 
-def agent_alerts(builds: DataFrame, keys: list[str], hours: int = 6, min_failures: int = 3) -> DataFrame:
-    """The windows of `hours`, one beginning every hour, in which most of a group's builds failed."""
+def agent_alerts(
+    builds: DataFrame, keys: list[str], hours: int = 6, min_failures: int = 3, weight: str = "1L"
+) -> DataFrame:
+    """The windows of `hours`, one beginning every hour, in which most of a group's builds failed.
+
+    Each row stands for `weight` builds.
+    """
     decided = derive(builds.where(DECIDED), hour=slot_of("start_time", HOUR))
-    hourly = summarize(decided, [*keys, "job", "hour"], **COUNT_OUTCOMES)
+    counts = {name: f"sum(IF({condition}, {weight}, 0L))" for name, condition in OUTCOMES.items()}
+    hourly = summarize(decided, [*keys, "job", "hour"], **counts)
     windows = summarize(
         hourly.selectExpr("*", f"explode(sequence(hour - {hours - 1:d}, hour)) AS first_hour"),
         [*keys, f"{from_seconds(f'first_hour * {HOUR}')} AS window_start"],

@@ -1,8 +1,11 @@
 """What the server has listed, and which of it a collector should store.
 
 `listings` are always usable, decoded listings, with the arrays `latest_numbers` and `all_numbers`.
+Where a `history` only says which jobs are known, its index of numbers will do.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from buildtally.functions.builds import FINISHED, HAS_QUEUE, RUNNABLE, TIMED
@@ -25,14 +28,22 @@ _API = "/api/json"
 _ALL_BUILDS = "?tree=allBuilds[number]"
 
 
-def listing_entries(listings: DataFrame) -> DataFrame:
+def listing_entries(listings: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
     """One row per listing and distinct number in either array, and whether it is `in_full_listing`."""
     full = "coalesce(all_numbers, array())"
     numbers = f"array_union({full}, coalesce(latest_numbers, array()))"
     entries = listings.selectExpr("*", f"size({full}) AS _in_full").selectExpr(
         "*", f"posexplode({numbers}) AS (_position, number)"
     )
-    return entries.selectExpr("listing_id", "job", "number", "fetched_at", "_position < _in_full AS in_full_listing")
+    in_full = "_position < _in_full AS in_full_listing"
+    return entries.selectExpr("listing_id", "job", "number", "fetched_at", in_full, *keeping)
+
+
+def considered_entries(listings: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per listing and `number` that counts: the latest of a job that has a history, all of one without."""
+    numbers = "IF(known, coalesce(latest_numbers, all_numbers), coalesce(all_numbers, latest_numbers))"
+    flagged = salted_join(listings, _known_jobs(history), ["job"], "listing_id", "left")
+    return flagged.selectExpr("*", f"explode({numbers}) AS number").drop("known", "latest_numbers", "all_numbers")
 
 
 def announced_builds(listings: DataFrame) -> DataFrame:
@@ -48,14 +59,12 @@ def announced_builds(listings: DataFrame) -> DataFrame:
 
 
 def listed_builds(listings: DataFrame, history: DataFrame, covering: DataFrame | None = None) -> DataFrame:
-    """The builds to consider: the latest ones of a job that has a history, all of a job that has none.
+    """The distinct builds among the `considered_entries`.
 
     Every poll repeats builds that were settled long ago. With `covering`, most of those that it does not
     name are dropped before the shuffle.
     """
-    numbers = "IF(known, coalesce(latest_numbers, all_numbers), coalesce(all_numbers, latest_numbers))"
-    flagged = salted_join(listings, _known_jobs(history), ["job"], "listing_id", "left")
-    entries = flagged.selectExpr("job", f"explode({numbers}) AS number")
+    entries = considered_entries(listings, history).selectExpr(*BUILD_KEY)
     return build_keys(entries if covering is None else sieve(entries, covering, BY_BUILD)).selectExpr(*BUILD_KEY)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from buildtally.functions.arithmetic import floor_div
 from buildtally.functions.builds import FINISHED, HAS_QUEUE, TIMED, TIMES_FIT, parameter_list, parameter_value
-from buildtally.functions.clock import wall_clock
+from buildtally.functions.clock import storable_wall_clock
 from buildtally.functions.literals import text
 from buildtally.operators.frames import derive
 from buildtally.operators.history import join_builds, one_per_build
@@ -25,6 +25,8 @@ GATE_PARAMETERS = {
     "queue": "ZUUL_PIPELINE",
 }
 
+_HAS_TIMES = f"{TIMES_FIT} AND start_time IS NOT NULL AND end_time IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class RecordRules:
@@ -79,12 +81,12 @@ def queued_builds(fetches: DataFrame) -> DataFrame:
 def build_times(fetches: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Add `start_time`, `end_time` and `duration_sec`, each rounded down to seconds on its own.
 
-    Both times are null if either lies outside the years 1 to 9999.
+    A time that lies outside the years 1 to 9999 on that clock is null.
     """
     return derive(
         fetches,
-        start_time=wall_clock(f"IF({TIMES_FIT}, timestamp_ms, NULL)", time_zone),
-        end_time=wall_clock(f"IF({TIMES_FIT}, timestamp_ms + duration_ms, NULL)", time_zone),
+        start_time=storable_wall_clock("timestamp_ms", time_zone),
+        end_time=storable_wall_clock("try_add(timestamp_ms, duration_ms)", time_zone),
         duration_sec=floor_div("duration_ms", 1000),
     )
 
@@ -94,41 +96,44 @@ def change_urls(fetches: DataFrame, url_prefix: str = GATED_BUILDS.url_prefix) -
     return derive(fetches, change_url=f"concat({text(url_prefix)}, change_id)")
 
 
-def carry_project(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
+def carry_project(details: DataFrame, rules: RecordRules = GATED_BUILDS, order_by: str = "number") -> DataFrame:
     """Each build's first finished fetch, a missing project filled from the job's nearest earlier build with one.
 
-    `from_number` is the build that supplied the project.
+    `from_number` is the build that supplied the project. `order_by` is an integer over a fetch that says what is
+    earlier, such as `-number` for a server that lists its newest builds first. Null is 0, and ties go by number.
     """
     builds = checkpoint(one_per_build(build_params(finished_builds(details), rules), "fetch_id"))
-    own = derive(builds, _own="IF(project IS NULL, NULL, struct(number, project))")
-    sourced = running_max(own, ["job"], "number", "_own", "_earlier")
+    placed = derive(builds, _position=f"coalesce(bigint({order_by}), 0L)")
+    own = derive(placed, _own="IF(project IS NULL, NULL, struct(_position, number, project))")
+    sourced = running_max(own, ["job"], "_position", "_own", "_earlier", ties="number").drop("_position")
     source = "coalesce(_own, _earlier)"
     return derive(sourced, project=f"{source}.project", from_number=f"{source}.number").drop("_own", "_earlier")
 
 
 def record_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
     """Every fetch from which a record can be made, with the record's columns added."""
-    fetches = build_params(timed_builds(details), rules).withColumnRenamed("built_on", "agent")
-    if not rules.keep_manual:
-        fetches = queued_builds(fetches)
-    if rules.carry_project:
-        carried = carry_project(details, rules).selectExpr(*BUILD_KEY, "project AS _carried")
-        fetches = derive(join_builds(fetches, carried), project="coalesce(project, _carried)").drop("_carried")
-    return change_urls(build_times(fetches, rules.time_zone), rules.url_prefix)
+    fetches = timed_builds(_with_record_columns(details, rules))
+    return fetches if rules.keep_manual else queued_builds(fetches)
 
 
 def storable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
     """The `record_fetches` whose times a history can hold."""
-    return record_fetches(details, rules).where(TIMES_FIT)
+    return record_fetches(details, rules).where(_HAS_TIMES)
 
 
-def unstorable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
-    """Every finished fetch from which no record can be stored, with the `reason`."""
+def judged_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
+    """Every fetch with a record's columns added, and the `reason` why it cannot be stored; null if it can."""
     reason = f"""CASE
+        WHEN NOT {FINISHED} THEN 'unfinished'
         WHEN NOT ({TIMED}) THEN 'no_timestamp'
-        WHEN {TIMES_FIT} IS NOT TRUE THEN 'time_out_of_range'
+        WHEN ({_HAS_TIMES}) IS NOT TRUE THEN 'time_out_of_range'
         WHEN ({HAS_QUEUE} OR {rules.keep_manual}) IS NOT TRUE THEN 'no_queue' END"""
-    return derive(build_params(finished_builds(details), rules), reason=reason).where("reason IS NOT NULL")
+    return derive(_with_record_columns(details, rules), reason=reason)
+
+
+def unstorable_fetches(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
+    """Every finished fetch from which no record can be stored, with the `reason`."""
+    return judged_fetches(finished_builds(details), rules).where("reason IS NOT NULL")
 
 
 def build_records(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
@@ -142,3 +147,11 @@ def build_records(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> Data
 def fetched_records(details: DataFrame, rules: RecordRules = GATED_BUILDS) -> DataFrame:
     """As `build_records`, for readers that store nothing: a build with impossible times stays, and they are null."""
     return one_per_build(record_fetches(details, rules), "fetch_id").selectExpr(*BUILD_RECORD)
+
+
+def _with_record_columns(details: DataFrame, rules: RecordRules) -> DataFrame:
+    fetches = derive(build_params(details, rules), agent="built_on")
+    if rules.carry_project:
+        carried = carry_project(details, rules).selectExpr(*BUILD_KEY, "project AS _carried")
+        fetches = derive(join_builds(fetches, carried, "left"), project="coalesce(project, _carried)").drop("_carried")
+    return change_urls(build_times(fetches, rules.time_zone), rules.url_prefix)

@@ -8,8 +8,8 @@ from buildtally.functions.arithmetic import exact_percent, floor_div
 from buildtally.functions.builds import DECIDED, FAILED, KNOWN_RESULT, SUCCEEDED
 from buildtally.functions.clock import DAY, day_of, from_seconds, slot_of
 from buildtally.operators.frames import UP_TO_HERE, WHOLE_GROUP, derive, over, subtotals, summarize, totals
-from buildtally.operators.history import builds_since
 from buildtally.operators.percentiles import percentile, ranked
+from buildtally.operators.recent import builds_since
 from buildtally.operators.stats import COUNT_OUTCOMES
 from buildtally.operators.timeseries import gap_fill
 

@@ -75,18 +75,11 @@ def agent_duration_series(agent_stats: DataFrame) -> DataFrame:
     return agent_stats.selectExpr("job", "agent", "bucket", "success_duration_min_90th AS p90")
 
 
-def report_tables(headers: DataFrame, stats: DataFrame, agent_stats: DataFrame) -> dict[str, DataFrame]:
-    """Every table of a report, by name."""
-    return {
-        "header": headers,
-        "summary": latest_summary(stats),
-        "job_stats": stats,
-        "agent_stats": agent_stats,
-        "status": status_series(stats),
-        "durations": duration_series(stats),
-        "agent_failures": agent_failure_series(agent_stats),
-        "agent_durations": agent_duration_series(agent_stats),
-    }
+# The tables of a report that follow from each level of its statistics.
+DERIVED_TABLES = {
+    "job_stats": {"summary": latest_summary, "status": status_series, "durations": duration_series},
+    "agent_stats": {"agent_failures": agent_failure_series, "agent_durations": agent_duration_series},
+}
 
 
 def chart_points(charts: Mapping[str, DataFrame]) -> DataFrame:

@@ -18,6 +18,8 @@ from buildtally.operators.timeseries import ReportRange, gap_fill, report_range,
 
 OUTCOMES = {"success": SUCCEEDED, "failure": FAILED, "aborted": ABORTED}
 COUNT_OUTCOMES = {name: f"count_if({condition})" for name, condition in OUTCOMES.items()}
+HISTOGRAM_COUNTS = ["builds", *OUTCOMES]
+HAS_BUILDS = "success + failure + aborted > 0"
 
 # Aggregates over a duration histogram. Aborted builds count towards durations but not towards rates.
 _COUNTS = totals(*OUTCOMES)
@@ -67,6 +69,33 @@ def distinct_agents(builds: DataFrame) -> DataFrame:
     return builds.where(HAS_AGENT).selectExpr("job", "agent").distinct()
 
 
+def as_histogram(builds: DataFrame, keys: list[str], weight: str = "1L") -> DataFrame:
+    """Each build as a cell of its own, at its start, that counts `weight` times. A negative weight takes it back."""
+    counts = (f"IF({condition}, {weight}, 0L) AS {name}" for name, condition in OUTCOMES.items())
+    return builds.selectExpr(*keys, "start_time AS bucket", "duration_sec", f"{weight} AS builds", *counts)
+
+
+def fold_histogram(
+    cells: DataFrame, keys: list[str], width: int | str, cutoff: str, counts: list[str] = HISTOGRAM_COUNTS
+) -> DataFrame:
+    """Add up cells to buckets of `width` seconds, and those that do not begin after `cutoff` to one row per series.
+
+    The old builds only show that a series began earlier, so the shuffle grows with the range and not with the history.
+    """
+    folded = derive(
+        derive(cells, bucket=bucket_of("bucket", width)),
+        bucket=f"greatest(bucket, {bucket_of(cutoff, width)})",
+        duration_sec=f"IF(bucket > {cutoff}, duration_sec, 0)",
+    )
+    return summarize(folded, [*keys, "bucket", "duration_sec"], **totals(*counts))
+
+
+def histogram_stats(histogram: DataFrame, keys: list[str], **further: str) -> DataFrame:
+    """All metrics per bucket as reports show them, and `further` aggregates. Cells without builds count for nothing."""
+    occupied = derive(histogram, duration_sec=f"IF({HAS_BUILDS}, duration_sec, NULL)")
+    return zero_fill(round_metrics(_measure(occupied, keys, {**_ALL_METRICS, **further})))
+
+
 def _histogram(bucketed: DataFrame, keys: list[str]) -> DataFrame:
     return summarize(bucketed, [*keys, "bucket", "duration_sec"], builds="count(*)", **COUNT_OUTCOMES)
 
@@ -127,36 +156,32 @@ def touched_buckets(changes: DataFrame, keys: list[str], width: int = DAY) -> Da
 
 
 def touched_bucket_stats(builds: DataFrame, touched: DataFrame, keys: list[str], width: int = DAY) -> DataFrame:
-    """Statistics of only the touched buckets: an 'update' for one that had builds before, else an 'insert'."""
+    """Statistics of only the touched buckets: an 'update' for one that had builds before, else an 'insert'.
+
+    A bucket that has lost all its builds has zeros.
+    """
     buckets = [*keys, "bucket"]
     action = "IF(success + failure + aborted > gained, 'update', 'insert') AS action"
-    return bucket_stats(builds, keys, width).join(touched, buckets).selectExpr(*buckets, action, *_ALL_METRICS)
+    stats = zero_fill(touched.join(bucket_stats(builds, keys, width), buckets, "left"))
+    return stats.selectExpr(*buckets, action, *_ALL_METRICS)
 
 
 def range_histogram(builds: DataFrame, keys: list[str], period: ReportRange) -> DataFrame:
-    """The duration histogram behind a report. `builds` counts every build, whatever its result.
-
-    Builds before the range only show that a series began earlier. They fold into one row per series,
-    in the last bucket before the range, so the shuffle grows with the range and not with the history.
-    """
-    folded = derive(
-        time_buckets(builds, period.width),
-        bucket=f"greatest(bucket, {bucket_of(period.cutoff, period.width)})",
-        duration_sec=f"IF(bucket > {period.cutoff}, duration_sec, 0)",
-    )
-    return _histogram(folded, [*keys, *period.columns])
+    """The duration histogram behind a report. `builds` counts every build, whatever its result."""
+    series = [*keys, *period.columns]
+    return fold_histogram(as_histogram(builds, series), series, period.width, period.cutoff)
 
 
 def merge_histogram(histogram: DataFrame, keys: list[str], period: ReportRange) -> DataFrame:
     """Add up a range histogram to fewer keys."""
     cells = [*keys, *period.columns, "bucket", "duration_sec"]
-    return summarize(histogram, cells, **totals("builds", *OUTCOMES))
+    return summarize(histogram, cells, **totals(*HISTOGRAM_COUNTS))
 
 
 def range_stats(histogram: DataFrame, keys: list[str], period: ReportRange) -> DataFrame:
     """Report rows from a range histogram: every bucket in range from a series' first build ever to its last."""
     series = [*keys, *period.columns]
-    measured = _measure(histogram.where("success + failure + aborted > 0"), series, _ALL_METRICS)
+    measured = _measure(histogram.where(HAS_BUILDS), series, _ALL_METRICS)
     filled = gap_fill(round_metrics(measured), series, period.width)
     return zero_fill(report_range(filled, period).drop(*period.columns))
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.clock import HOUR
 from buildtally.jobs.collect import collect, collect_day_by_day, collect_into_files
+from buildtally.jobs.collector import DAYS_AT_ONCE, Collector
 from buildtally.jobs.decode import store_details, store_listings
+from buildtally.jobs.intake import continued_history, open_fleet
 from buildtally.jobs.refresh import refresh
 from buildtally.operators import listings, records
 from buildtally.operators.history import one_per_build
@@ -85,7 +87,7 @@ def ingest_incremental(
 ) -> DataFrame:
     """Append the listed, finished builds that the history lacks, and return their records."""
     rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
-    history = HistoryTable(spark, _history_path(spark, output_dir), read_earlier_history(spark, data_dir))
+    history = continued_history(spark, data_dir, _history_path(spark, output_dir))
     return collect(history, read_listings(spark, data_dir), read_details(spark, data_dir), rules)
 
 
@@ -147,7 +149,7 @@ def ingest_resume(
 ) -> DataFrame:
     """Collect in one run per day, going on after any stop, and return the audit of added and stored builds."""
     rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
-    history = HistoryTable(spark, _history_path(spark, output_dir), read_earlier_history(spark, data_dir))
+    history = continued_history(spark, data_dir, _history_path(spark, output_dir))
     details = read_details(spark, data_dir)
     return collect_day_by_day(history, read_listings(spark, data_dir), details, until, rules)
 
@@ -166,6 +168,50 @@ FROM due GROUP BY job, run_day
 """
 
 
+def ingest_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    until: date = date.max,
+    days_at_once: int = DAYS_AT_ONCE,
+    time_zone: str = GATED_BUILDS.time_zone,
+    url_prefix: str = GATED_BUILDS.url_prefix,
+) -> DataFrame:
+    """Collect in one run per day without redoing settled work, and say what became of every answer."""
+    fleet = open_fleet(spark, data_dir, _history_path(spark, output_dir), mixed=True)
+    collector = Collector(fleet.history, RecordRules(time_zone=time_zone, url_prefix=url_prefix))
+    collector.run_daily(data_dir, until, days_at_once)
+    return collector.ledger()
+
+
+INGEST_LEDGER_SQL = f"""
+WITH {sql.EARLIER_BUILDS}, {sql.LISTINGS}, {sql.BOTH_FORMS},
+received AS (
+    SELECT [0, fetch_id] AS fetch_id, job, number, fetched_at::DATE AS run_day FROM build_details
+    UNION SELECT [1, response_id], job, number, fetched_at::DATE FROM detail_responses
+),
+qualifying AS (SELECT * FROM received SEMI JOIN (SELECT * FROM fetches WHERE storable) USING (fetch_id)),
+storing AS (
+    SELECT job, number, greatest(min(fetched_at)::DATE, min(run_day)) AS stored_on
+    FROM entries JOIN qualifying USING (job, number) GROUP BY job, number
+),
+suppliers AS (
+    SELECT job, number, stored_on, min(fetch_id) AS supplier
+    FROM storing JOIN qualifying USING (job, number) WHERE run_day <= stored_on GROUP BY ALL
+)
+SELECT ['decoded', 'raw'][fetch_id[1] + 1] AS source, fetch_id[2] AS answer_id, job, number,
+    CASE WHEN is_old OR stored_on < run_day THEN 'skipped'
+         WHEN qualifies IS NULL THEN 'rejected'
+         WHEN fetch_id = supplier THEN 'stored'
+         WHEN supplier IS NOT NULL THEN 'duplicate'
+         ELSE 'pending' END AS fate,
+    CASE WHEN fate IN ('skipped', 'rejected') THEN run_day ELSE stored_on END AS settled_day
+FROM received LEFT JOIN suppliers USING (job, number)
+LEFT JOIN (SELECT job, number, true AS is_old FROM earlier) USING (job, number)
+LEFT JOIN (SELECT fetch_id, true AS qualifies FROM qualifying) USING (fetch_id)
+"""
+
+
 def ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each listed build is or is not collected."""
     return listings.ingest_decisions(
@@ -260,9 +306,9 @@ QUALIFY row_number() OVER (PARTITION BY job, number ORDER BY fetch_id) = 1
 """
 
 
-def carry_project(spark: SparkSession, data_dir: str) -> DataFrame:
+def carry_project(spark: SparkSession, data_dir: str, order_by: str = "number") -> DataFrame:
     """Each queued build's project, a missing one filled from the job's preceding finished build."""
-    carried = records.carry_project(read_details(spark, data_dir))
+    carried = records.carry_project(read_details(spark, data_dir), order_by=order_by)
     return records.queued_builds(carried).selectExpr("job", "number", "project", "from_number")
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.jobs.collect import store_records
+from buildtally.jobs.intake import continued_history
 from buildtally.operators import history, listings, records
+from buildtally.operators.number_ranges import unstored
 from buildtally.plans import shared_sql as sql
-from buildtally.sinks.history_table import HistoryTable
 from buildtally.sources import history_lines
 from buildtally.sources.tables import read_builds, read_details, read_earlier_history, read_history_lines, read_listings
 from buildtally.workspace import fresh_folder
@@ -47,9 +48,15 @@ def listed_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 LISTED_BUILDS_SQL = f"WITH {sql.COLLECTION} SELECT * FROM listed"
 
 
-def new_builds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed builds that are not stored yet, whose details a poller should fetch."""
-    return history.new_builds(listed_builds(spark, data_dir), read_earlier_history(spark, data_dir))
+def new_builds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The listed builds that are not stored yet, whose details a poller should fetch.
+
+    They are looked up in the index of stored numbers that is kept in `output_dir`, which may be a collector's.
+    """
+    stored = continued_history(spark, data_dir, f"{output_dir or fresh_folder(spark, 'index')}/history")
+    stored.keep_index()
+    index = stored.index()
+    return unstored(listings.listed_builds(read_listings(spark, data_dir), index), index)
 
 
 NEW_BUILDS_SQL = f"WITH {sql.COLLECTION} SELECT * FROM listed ANTI JOIN build_history USING (job, number)"
@@ -122,7 +129,7 @@ BUILD_RECORDS_SQL = f"WITH {sql.fetches()} SELECT * FROM records"
 def history_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append every fetched build that the history lacks, listed or not, and return what was written."""
     path = f"{output_dir or fresh_folder(spark, 'append')}/history"
-    stored, details = HistoryTable(spark, path, read_earlier_history(spark, data_dir)), read_details(spark, data_dir)
+    stored, details = continued_history(spark, data_dir, path), read_details(spark, data_dir)
     return store_records(stored, records.build_records(details), details)
 
 

@@ -9,10 +9,11 @@ from buildtally.operators import history
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
+from buildtally.sinks.day_archive import DayArchive
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sources.history_lines import LINE_FIELDS, check_files, decode_lines, line_fields
-from buildtally.sources.tables import read_builds, read_history, read_history_lines
+from buildtally.sources.tables import read_builds, read_history, read_history_lines, read_optional_table
 from buildtally.workspace import fresh_folder
 
 
@@ -106,10 +107,41 @@ SELECT {sql.RECORD_COLUMNS}, 'imported' FROM filed ANTI JOIN builds USING (job,
 """
 
 
+def history_clock_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the offset from UTC of the clock on which each history file was written, and restate its records."""
+    evidence = ("build_details", "detail_responses", "build_history")
+    tables = (read_optional_table(spark, data_dir, name) for name in evidence)
+    lines = read_history_lines(spark, data_dir)
+    return archive.repair_clocks(lines, *tables, output_dir or fresh_folder(spark, "clock-repair"))
+
+
+HISTORY_CLOCK_REPAIR_SQL = f"""
+WITH {sql.BUILDS}, {sql.LINES}, {sql.BOTH_FORMS},
+anchored AS (
+    SELECT job, date_diff('second', date_trunc('second', coalesce(r.start_time, b.start_time)), f.start_time) AS ahead
+    FROM filed f LEFT JOIN records r USING (job, number) LEFT JOIN builds b USING (job, number)
+),
+tallied AS (SELECT job, ahead, count(ahead) AS votes FROM anchored GROUP BY job, ahead),
+offsets AS (
+    SELECT job, sum(votes)::BIGINT AS anchors,
+        CASE WHEN max(votes) >= 3 AND 2 * max(votes) > sum(votes) THEN arg_max(ahead, votes) END AS offset_sec
+    FROM tallied GROUP BY job
+)
+SELECT * REPLACE (
+    start_time - to_seconds(coalesce(offset_sec, 0)) AS start_time,
+    end_time - to_seconds(coalesce(offset_sec, 0)) AS end_time)
+FROM (SELECT {sql.RECORD_COLUMNS} FROM filed) JOIN offsets USING (job)
+"""
+
+
 def history_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the history with only the last record of each build, and show where versions disagreed."""
-    records = read_history(spark, data_dir)
-    return archive.compact_history(records, output_dir or fresh_folder(spark, "compact"))
+    """Rewrite the history with only the last record of each build, and show where versions disagreed.
+
+    `output_dir` becomes a `DayArchive`. Given that as their input folder, reports read only the days of their range.
+    """
+    compacted = DayArchive(spark, output_dir or fresh_folder(spark, "compact"))
+    compacted.write(read_history(spark, data_dir))
+    return compacted.builds().drop("day")
 
 
 HISTORY_COMPACT_SQL = f"""

@@ -1,4 +1,4 @@
-"""The single steps of a report, and its parts on their own. None of these writes anything."""
+"""The single steps of a report, and its parts on their own. Only `report_range` writes anything."""
 
 from datetime import datetime
 
@@ -9,7 +9,10 @@ from buildtally.operators import reports, stats, timeseries
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
-from buildtally.sources.tables import read_builds, read_report_builds
+from buildtally.sinks.day_archive import DayArchive
+from buildtally.sources.arrivals import table_version
+from buildtally.sources.tables import has_table, read_builds, read_history, read_report_builds
+from buildtally.workspace import fresh_folder
 
 _BY_JOB = ["job"]
 
@@ -152,11 +155,19 @@ FROM ({GAP_FILL_SQL})
 def report_range(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     as_of: datetime = AS_OF,
     range_hours: int = DEFAULT_RANGE_HOURS,
     job: str | None = None,
 ) -> DataFrame:
-    """The outcome counts of the buckets that fall in the report range."""
+    """The outcome counts of the buckets that fall in the report range, read from the folders of those days alone.
+
+    The history is archived by day in `output_dir`, unless an earlier call has done so and it has not changed since.
+    """
+    if has_table(spark, data_dir, "build_history"):
+        version = table_version(spark, data_dir, "build_history")
+        history, data_dir = read_history(spark, data_dir), output_dir or fresh_folder(spark, "archive")
+        DayArchive(spark, data_dir).write(history, version)
     period = ReportRange(as_of, range_hours)
     counts = stats.outcome_counts(read_report_builds(spark, data_dir, period, _BY_JOB, job), _BY_JOB, period.width)
     return timeseries.report_range(timeseries.zero_fill(timeseries.gap_fill(counts, _BY_JOB, period.width)), period)

@@ -5,16 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.literals import moment
-from buildtally.jobs.publish import publish_history
+from buildtally.jobs.publish import BY_AGENT, publish_history, publish_view
 from buildtally.operators import reports, requests
-from buildtally.operators.history import builds_since
 from buildtally.operators.stats import outcome_rates
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange, report_range, round_metrics, zero_fill
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF, EARLIER_AS_OF
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.report_store import ReportStore
-from buildtally.sources.tables import read_builds, read_history, read_table
+from buildtally.sources.tables import read_builds, read_builds_since, read_history, read_range_view, read_table
 from buildtally.workspace import fresh_folder
 
 
@@ -27,8 +26,8 @@ def report_publish(
     job: str | None = None,
 ) -> DataFrame:
     """Publish every job's report as tables, and return the points of the four charts as read back."""
-    store = _store(spark, output_dir)
-    publish_history(store, read_history(spark, data_dir, job), ReportRange(as_of, range_hours))
+    store, period = _store(spark, output_dir), ReportRange(as_of, range_hours)
+    publish_view(store, read_range_view(spark, data_dir, period.start, BY_AGENT, job, idle_series=True), period)
     return reports.chart_points(store.read(*reports.CHART_SERIES, job=job))
 
 
@@ -86,7 +85,7 @@ def latest_summary(
 ) -> DataFrame:
     """Each job's current summary: the counts and rates of its last bucket."""
     period = ReportRange(as_of, range_hours)
-    recent = builds_since(read_history(spark, data_dir, job), period.start)
+    recent = read_builds_since(spark, data_dir, period.start, job)
     rates = report_range(outcome_rates(recent, ["job"], period.width), period)
     return zero_fill(round_metrics(reports.latest_summary(rates)))
 

@@ -15,16 +15,7 @@ from buildtally.schemas import AGENT_STATS, METRICS
 from buildtally.sinks.report_store import ReportStore
 from buildtally.workspace import fresh_folder
 
-_MIXED_FLEET = f"""{sql.BUILDS}, {sql.LINES}, {sql.LISTINGS}, {sql.ANSWERS},
-earlier AS (
-    SELECT {sql.RECORD_COLUMNS} FROM builds
-    UNION ALL SELECT {sql.RECORD_COLUMNS} FROM filed ANTI JOIN builds USING (job, number)
-),
-both_forms AS (
-    SELECT * REPLACE ([0, fetch_id] AS fetch_id) FROM build_details
-    UNION ALL BY NAME SELECT * REPLACE ([1, fetch_id] AS fetch_id) FROM answered
-),
-{sql.fetches("both_forms")}, {sql.collected("earlier")}"""
+_MIXED_FLEET = f"{sql.EARLIER_BUILDS}, {sql.LISTINGS}, {sql.BOTH_FORMS}, {sql.collected('earlier')}"
 
 
 def _both_levels(**options: int | str) -> str:
@@ -81,15 +72,22 @@ def single_job_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    job: str = EXAMPLE_JOB,
-    as_of: datetime = EXAMPLE_AS_OF,
-    range_hours: int = EXAMPLE_RANGE_HOURS,
-    time_zone: str = EXAMPLE_ZONE,
+    job: str | None = None,
+    as_of: datetime | None = None,
+    range_hours: int | None = None,
+    time_zone: str | None = None,
     url_prefix: str = GATED_BUILDS.url_prefix,
 ) -> DataFrame:
-    """The whole run for one job with a JSON-lines history: its job and agent statistics, if it can be reported."""
+    """The whole run for one job with a JSON-lines history: its job and agent statistics, if it can be reported.
+
+    A named `job` is reported over two weeks up to now, in UTC, unless told otherwise. Without a name, the example
+    job is reported with its own settings.
+    """
+    if job is None:
+        job, as_of, time_zone = EXAMPLE_JOB, as_of or EXAMPLE_AS_OF, time_zone or EXAMPLE_ZONE
+        range_hours = EXAMPLE_RANGE_HOURS if range_hours is None else range_hours
     output_dir = output_dir or fresh_folder(spark, "single-job")
-    rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
+    rules = RecordRules(time_zone=time_zone or GATED_BUILDS.time_zone, url_prefix=url_prefix)
     status = run_job(spark, data_dir, output_dir, job, as_of, range_hours, rules)
     return _published_stats(spark, output_dir, job) if status == REPORTED else empty_frame(spark, AGENT_STATS)
 

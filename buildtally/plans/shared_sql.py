@@ -116,6 +116,20 @@ collected AS (SELECT * FROM records SEMI JOIN listed USING (job, number) ANTI JO
 
 COLLECTION = f"{LISTINGS}, {fetches()}, {collected()}"
 
+# `fetches` and `records` from decoded and raw answers. A `fetch_id` is the kind of answer, 0 or 1, and its id.
+BOTH_FORMS = f"""{ANSWERS},
+both_forms AS (
+    SELECT * REPLACE ([0, fetch_id] AS fetch_id) FROM build_details
+    UNION ALL BY NAME SELECT * REPLACE ([1, fetch_id] AS fetch_id) FROM answered
+),
+{fetches("both_forms")}"""
+
+EARLIER_BUILDS = f"""{BUILDS}, {LINES},
+earlier AS (
+    SELECT {RECORD_COLUMNS} FROM builds
+    UNION ALL SELECT {RECORD_COLUMNS} FROM filed ANTI JOIN builds USING (job, number)
+)"""
+
 
 def _shown(value: str) -> str:
     return f"coalesce(round_even(({value}) * 10, 0) / 10, 0)"

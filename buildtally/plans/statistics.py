@@ -4,26 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buildtally.functions.literals import text
 from buildtally.jobs.collect import collect
 from buildtally.jobs.daily_stats import DailyStats
-from buildtally.operators.history import report_builds
+from buildtally.jobs.intake import continued_history
 from buildtally.operators.joins import salted_join
 from buildtally.operators.reports import job_options, longest_range
 from buildtally.operators.stats import agent_stats, overall_stats
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, LONGEST_HOURLY_RANGE, ReportRange
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
-from buildtally.sinks.batches import new_version
-from buildtally.sinks.history_table import HistoryTable
-from buildtally.sinks.layout import save_by_job
-from buildtally.sources.tables import (
-    read_details,
-    read_earlier_history,
-    read_history,
-    read_listings,
-    read_report_builds,
-    read_table,
-)
+from buildtally.sinks.batches import BatchFolder
+from buildtally.sinks.layout import cluster_by_job, only_job, save_by_job
+from buildtally.sinks.report_store import series_order
+from buildtally.sources.tables import read_details, read_listings, read_report_builds, read_table
 from buildtally.workspace import fresh_folder
 
 
@@ -39,8 +33,7 @@ def job_stats_daily(
     """The main report: every job's daily rates and duration statistics, written in time order."""
     period = ReportRange(as_of, range_hours)
     stats = overall_stats(read_report_builds(spark, data_dir, period, ["job"], job, strict), period)
-    with new_version(spark, output_dir or fresh_folder(spark, "job-stats")) as place:
-        return save_by_job(stats, place("job_stats"), ["bucket"], clustered=True)
+    return _replace(stats, output_dir or fresh_folder(spark, "job-stats"), "job_stats", job)
 
 
 JOB_STATS_DAILY_SQL = f"WITH {sql.BUILDS} SELECT * FROM {sql.report()}"
@@ -74,8 +67,7 @@ def agent_stats_daily(
     """Daily rates and duration statistics for each agent of each job, written in time order."""
     period = ReportRange(as_of, range_hours)
     stats = agent_stats(read_report_builds(spark, data_dir, period, ["job", "agent"], job, strict), period)
-    with new_version(spark, output_dir or fresh_folder(spark, "agent-stats")) as place:
-        return save_by_job(stats, place("agent_stats"), ["agent", "bucket"])
+    return _replace(cluster_by_job(stats), output_dir or fresh_folder(spark, "agent-stats"), "agent_stats", job)
 
 
 AGENT_STATS_DAILY_SQL = f"WITH {sql.BUILDS} SELECT * FROM {sql.report('job, agent')} WHERE agent IS NOT NULL"
@@ -102,7 +94,7 @@ def job_stats_configured(
 ) -> DataFrame:
     """Every configured job's statistics, each over its own range and with the bucket width that follows from it."""
     ranges = job_options(read_table(spark, data_dir, "job_settings", job)).selectExpr("job", "range_hours")
-    builds = report_builds(read_history(spark, data_dir, job), longest_range(ranges, as_of).start, ["job"])
+    builds = read_report_builds(spark, data_dir, longest_range(ranges, as_of), ["job"], job)
     return overall_stats(salted_join(builds, ranges, ["job"], "number"), ReportRange(as_of, hours=None))
 
 
@@ -115,7 +107,7 @@ SELECT * FROM {sql.report(hours="coalesce(range_hours, 336)", source="known JOIN
 def stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect new builds, restate only the days of the statistics table that they touch, and return those rows."""
     output_dir = output_dir or fresh_folder(spark, "daily-stats")
-    history = HistoryTable(spark, f"{output_dir}/history", read_earlier_history(spark, data_dir))
+    history = continued_history(spark, data_dir, f"{output_dir}/history")
     stats = DailyStats(spark, f"{output_dir}/daily_stats")
     stats.catch_up(history)
     collect(history, read_listings(spark, data_dir), read_details(spark, data_dir))
@@ -130,3 +122,12 @@ FROM (SELECT *, false AS is_new FROM builds UNION ALL BY NAME SELECT *, true AS
 WHERE result IN ('SUCCESS', 'FAILURE', 'ABORTED')
 GROUP BY job, bucket HAVING bool_or(is_new)
 """
+
+
+def _replace(stats: DataFrame, output_dir: str, table: str, job: str | None) -> DataFrame:
+    """Write statistics that are clustered by job, and return them. Those of one `job` leave the other jobs' alone."""
+    folder = BatchFolder(stats.sparkSession, output_dir)
+    with folder.batch() as batch:
+        if job is not None:
+            stats = stats.union(folder.read(table, dict(stats.dtypes)).where(f"job <> {text(job)}"))
+        return only_job(save_by_job(stats, batch.replace(table), series_order(table), clustered=True), job)

@@ -1,6 +1,6 @@
-"""The streaming jobs, backfilled from the input tables in several deliveries with a restart after each.
+"""The streaming jobs, backfilled from the input tables in several micro-batches.
 
-Run again with the same `output_dir`, a query delivers the rows that have reached the tables since.
+Run again with the same `output_dir`, a query takes up the rows that have reached the tables since.
 """
 
 from datetime import datetime
@@ -12,10 +12,11 @@ from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
+from buildtally.sources.arrivals import table_version
 from buildtally.sources.tables import read_earlier_history
 from buildtally.streaming.collection import LiveBuildStatus, LiveIngest, LiveListedDetails, LiveRefresh
 from buildtally.streaming.counting import DEFAULT_LATENESS_HOURS, LiveHourlyCounts
-from buildtally.streaming.landing import replay
+from buildtally.streaming.landing import backfill
 from buildtally.streaming.restating import LiveAgentAlerts, LiveBrokenJobs, LiveStats
 from buildtally.workspace import fresh_folder
 
@@ -28,9 +29,10 @@ def stream_ingest(
     url_prefix: str = GATED_BUILDS.url_prefix,
 ) -> DataFrame:
     """Collect continuously: store each finished build exactly once, including builds first seen while running."""
+    version = table_version(spark, data_dir, "build_history")
     base, rules = read_earlier_history(spark, data_dir), RecordRules(time_zone=time_zone, url_prefix=url_prefix)
-    job = LiveIngest(spark, output_dir or fresh_folder(spark, "live-ingest"), base, rules)
-    return replay(job, data_dir, "build_details")
+    job = LiveIngest(spark, output_dir or fresh_folder(spark, "live-ingest"), base, rules, version)
+    return backfill(job, data_dir, "build_details")
 
 
 STREAM_INGEST_SQL = f"WITH {sql.fetches()} SELECT * FROM records ANTI JOIN build_history USING (job, number)"
@@ -48,7 +50,7 @@ def stream_refresh(
     """Run the whole refresh continuously, from raw server answers to a stored history and current reports."""
     rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
     job = LiveRefresh(spark, output_dir or fresh_folder(spark, "live-refresh"), lambda: as_of, range_hours, rules)
-    stats = replay(job, data_dir, "detail_responses")
+    stats = backfill(job, data_dir, "detail_responses")
     return stats.selectExpr("job", "bucket", "success", "failure", "aborted", "success_duration_min_90th")
 
 
@@ -62,7 +64,7 @@ SELECT job, bucket, success, failure, aborted, success_duration_min_90th FROM {s
 def stream_listed_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the streams of listings and fetches, releasing a build once both have arrived, in either order."""
     job = LiveListedDetails(spark, output_dir or fresh_folder(spark, "live-listed"))
-    return replay(job, data_dir, "job_listings", "build_details")
+    return backfill(job, data_dir, "job_listings", "build_details")
 
 
 STREAM_LISTED_DETAILS_SQL = f"""
@@ -75,7 +77,7 @@ QUALIFY row_number() OVER (PARTITION BY job, number ORDER BY listing_id, fetch_i
 
 def stream_build_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live table of every build's state, running or finished, from repeated fetches."""
-    return replay(LiveBuildStatus(spark, output_dir or fresh_folder(spark, "live-status")), data_dir, "build_details")
+    return backfill(LiveBuildStatus(spark, output_dir or fresh_folder(spark, "live-status")), data_dir, "build_details")
 
 
 STREAM_BUILD_STATUS_SQL = f"""
@@ -90,7 +92,7 @@ FROM fetches GROUP BY job, number
 
 def stream_job_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every job's daily statistics current as records arrive; a late record restates its day, however old."""
-    return replay(LiveStats(spark, output_dir or fresh_folder(spark, "live-stats")), data_dir, "build_history")
+    return backfill(LiveStats(spark, output_dir or fresh_folder(spark, "live-stats")), data_dir, "build_history")
 
 
 STREAM_JOB_STATS_SQL = f"""
@@ -101,7 +103,7 @@ WITH {sql.BUILDS} SELECT job, date_trunc('day', start_time) AS bucket, {sql.METR
 def stream_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the finest statistics current as records arrive: per job, agent and hour."""
     job = LiveStats(spark, output_dir or fresh_folder(spark, "live-agent-stats"), ("job", "agent"), HOUR)
-    return replay(job, data_dir, "build_history")
+    return backfill(job, data_dir, "build_history")
 
 
 STREAM_STATS_SQL = f"""
@@ -113,7 +115,7 @@ FROM known WHERE agent IS NOT NULL GROUP BY job, agent, bucket
 
 def stream_broken_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live list of the jobs that are failing now, corrected when records arrive late."""
-    return replay(LiveBrokenJobs(spark, output_dir or fresh_folder(spark, "live-broken")), data_dir, "build_history")
+    return backfill(LiveBrokenJobs(spark, output_dir or fresh_folder(spark, "live-broken")), data_dir, "build_history")
 
 
 STREAM_BROKEN_JOBS_SQL = f"""
@@ -130,7 +132,7 @@ FROM marked GROUP BY job HAVING failures > 0
 
 def stream_agent_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise and withdraw alerts for agents on which most builds fail within six hours."""
-    return replay(LiveAgentAlerts(spark, output_dir or fresh_folder(spark, "live-alerts")), data_dir, "build_history")
+    return backfill(LiveAgentAlerts(spark, output_dir or fresh_folder(spark, "live-alerts")), data_dir, "build_history")
 
 
 STREAM_AGENT_ALERTS_SQL = f"""
@@ -148,4 +150,4 @@ def stream_counts_lateness_limit(
 ) -> DataFrame:
     """Count hourly outcomes with limited state, by allowing records only so much lateness."""
     job = LiveHourlyCounts(spark, output_dir or fresh_folder(spark, "live-counts"), lateness_hours)
-    return replay(job, data_dir, "build_history")
+    return backfill(job, data_dir, "build_history")

@@ -1,167 +1,124 @@
-"""All-or-nothing writes of several tables, with nothing but Spark's file writers and marker files.
+"""All-or-nothing writes of several tables: plain Spark folders, and one marker file that is written last.
 
-    <path>/<table>/batch=7/...       what batch 7 wrote to a table
-    <path>/_batches/0/0/7.started    the number is taken; lists the batches that count once it is complete
-    <path>/_batches/0/0/7.done       batch 7 is complete
+    <path>/<table>/batch=<time>/...   what one run wrote to a table
+    <path>/_batches/7                 the seventh marker; it names the batches of every table
 
-Readers see only complete batches. The marker is written last and nothing is overwritten, so this also
-holds on object stores, where renaming a folder is not atomic. Markers are filed in pages, of which only the
-last is listed, and small batches are merged in tiers; so a folder stays cheap to read however long it is used.
+Readers go by the latest marker, so they never see a stopped run's files. Nothing is overwritten.
 """
 
 import json
+import time
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
-from itertools import takewhile
-from typing import NamedTuple
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.errors import MissingTableError
+from buildtally.errors import FolderBusyError, MissingTableError
 from buildtally.operators.frames import empty_frame
 from buildtally.schemas import Schema, ddl
 from buildtally.sinks.folders import Folder
-from buildtally.sinks.lease import Lease
+from buildtally.sinks.lock import writer_lock
 
-BATCHES_PER_TIER = 8
-PAGE_SIZE = 256
 
-# Writes what some batches hold together to the locations of a new one.
-Rewrite = Callable[[list[int], int], None]
+class Marker(NamedTuple):
+    """The batches of each table, oldest first, and the notes that runs have left for later ones."""
 
-
-class _Batch(NamedTuple):
     number: int
-    tier: int
-    label: str
+    tables: dict[str, list[int]]
+    notes: dict[str, Any]
+
+
+class Batch:
+    """What one run is writing. Its `notes` are JSON values, and start as the last run left them."""
 
+    def __init__(self, folder: "BatchFolder", before: Marker):
+        self.number = max([time.time_ns() // 1000, *(numbers[-1] + 1 for numbers in before.tables.values())])
+        self.tables, self.notes = dict(before.tables), dict(before.notes)
+        self._folder = folder
 
-class _State(NamedTuple):
-    last_taken: int
-    visible: list[_Batch]
+    def extend(self, table: str) -> str:
+        """Where to write rows that are added to a table."""
+        self.tables[table] = [*self.tables.get(table, []), self.number]
+        return self._folder.location(table, self.number)
+
+    def replace(self, table: str) -> str:
+        """Where to write rows that stand in for all that a table held."""
+        self.tables[table] = []
+        return self.extend(table)
 
 
 class BatchFolder:
-    """An output folder that grows by numbered batches. An instance serves one run at a time."""
+    """An output folder that grows by batches. An instance serves one run at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._markers = Folder(spark, f"{path}/_batches")
-        self._lease: Lease | None = None
-        self._state_under_lease = _State(0, [])
+        self._root = Folder(spark, path)
+        self._markers = self._root.subfolder("_batches")
+        self._marker_under_lock: Marker | None = None
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
         """Keep other writers out, so that what was read still holds when the next batch is written. May be nested."""
-        if self._lease:
+        if self._marker_under_lock:
             yield
             return
-        with Lease(Folder(self.spark, f"{self.path}/_writers")) as lease:
-            self._state_under_lease = self._state()
-            self._lease = lease
+        with writer_lock(self._root):
+            self._marker_under_lock = self.marker()
             try:
                 yield
             finally:
-                self._lease = None
-
-    def batch(self, label: str = "", whole: bool = False) -> AbstractContextManager[int]:
-        """Yield a new batch number. What is written to its `location`s appears if the block ends without an error.
+                self._marker_under_lock = None
 
-        A `whole` batch stands in for all earlier ones.
-        """
-        return self._batch(label, tier=0, keeping=0 if whole else None)
-
-    def merge_small(self, rewrite: Rewrite) -> None:
-        """Merge the latest batches for as long as they fill a tier. A row is rewritten once for each tier."""
-        with self.exclusive():
-            while visible := self._state().visible:
-                peers = list(takewhile(lambda batch: batch.tier == visible[-1].tier, reversed(visible)))
-                if len(peers) < BATCHES_PER_TIER:
-                    return
-                self._merge(len(visible) - len(peers), rewrite)
-
-    def merge_all(self, rewrite: Rewrite) -> None:
-        """Merge all visible batches into one."""
+    @contextmanager
+    def batch(self) -> Iterator[Batch]:
+        """A new batch, which appears if the block ends without an error and no other run has come first."""
         with self.exclusive():
-            if self.visible():
-                self._merge(0, rewrite)
+            before = self.marker()
+            batch = Batch(self, before)
+            yield batch
+            number, content = before.number + 1, json.dumps({"tables": batch.tables, "notes": batch.notes})
+            try:
+                self._markers.write(str(number), content)
+            except FileExistsError:
+                raise FolderBusyError(f"another run has written to {self.path} in the meantime") from None
+            self._marker_under_lock = Marker(number, **json.loads(content))
+
+    def marker(self) -> Marker:
+        """The latest marker. That of a folder without one has the number 0."""
+        if self._marker_under_lock:
+            return self._marker_under_lock
+        number = max(map(int, filter(str.isdigit, self._markers.names())), default=0)
+        return Marker(number, **json.loads(self._markers.read(str(number)))) if number else Marker(0, {}, {})
+
+    def batches(self, table: str) -> list[int]:
+        """The batches that make up a table, oldest first."""
+        return self.marker().tables.get(table, [])
+
+    def note(self, name: str) -> Any:
+        """What the last run to do so noted under a name, or None."""
+        return self.marker().notes.get(name)
 
     def location(self, table: str, batch: int) -> str:
         """Where a batch keeps its part of a table."""
         return f"{self.path}/{table}/batch={batch}"
 
-    def labels(self) -> dict[int, str]:
-        """The labels of the visible batches, by number. A merged batch has the last label of its parts."""
-        return {batch.number: batch.label for batch in self._state().visible if batch.label}
-
-    def last_label(self) -> str | None:
-        """The latest label, which tells a later run what has been done."""
-        return next(reversed(self.labels().values()), None)
-
-    def visible(self) -> list[int]:
-        """The batches that make up the current state, oldest first."""
-        return [batch.number for batch in self._state().visible]
-
     def read(self, table: str, schema: Schema, batches: list[int] | None = None) -> DataFrame:
-        """A table's rows in the given batches, by default the visible ones, each with its `batch` number."""
-        batches = self.visible() if batches is None else batches
-        columns = {**schema, "batch": "bigint"}
+        """A table's rows, or those in some of its batches. The schema may also name the `batch` of each row."""
+        batches = self.batches(table) if batches is None else batches
         if not batches:
-            return empty_frame(self.spark, columns)
+            return empty_frame(self.spark, schema)
         locations = [self.location(table, batch) for batch in batches]
-        return self.spark.read.load(locations, "parquet", ddl(columns), basePath=f"{self.path}/{table}")
-
-    def _merge(self, keeping: int, rewrite: Rewrite) -> None:
-        numbers, tiers, labels = zip(*self._state().visible[keeping:])
-        with self._batch(next(filter(None, reversed(labels)), ""), max(tiers) + 1, keeping) as merged:
-            rewrite(list(numbers), merged)
-
-    @contextmanager
-    def _batch(self, label: str, tier: int, keeping: int | None) -> Iterator[int]:
-        with self.exclusive():
-            last_taken, before = self._state()
-            number = last_taken + 1
-            after = [*before[:keeping], _Batch(number, tier, label)]
-            self._mark(_State(number, before), "started", json.dumps(after))
-            yield number
-            self._mark(_State(number, after), "done")
-
-    def _mark(self, state: _State, step: str, content: str = "") -> None:
-        self._lease.confirm()
-        self._markers.write(_marker(state.last_taken, step), content)
-        self._state_under_lease = state
-
-    def _state(self) -> _State:
-        if self._lease:
-            return self._state_under_lease
-        last_taken = 0
-        for number, step in _latest_markers(self._markers):
-            last_taken = max(last_taken, number)
-            if step == "done":
-                listed = json.loads(self._markers.read(_marker(number, "started")))
-                return _State(last_taken, [_Batch(*batch) for batch in listed])
-        return _State(last_taken, [])
-
-
-def _marker(number: int, step: str) -> str:
-    volume, page = divmod(number // PAGE_SIZE, PAGE_SIZE)
-    return f"{volume}/{page}/{number}.{step}"
-
-
-def _latest_markers(folder: Folder) -> Iterator[tuple[int, str]]:
-    """Numbers and steps, the latest first. A page is listed only when it is reached."""
-    entries = [name.partition(".") for name in folder.names() if name[0].isdigit()]
-    for number, step in sorted(((int(number), step) for number, _, step in entries), reverse=True):
-        yield from [(number, step)] if step else _latest_markers(folder.subfolder(str(number)))
+        rows = self.spark.read.load(locations, "parquet", ddl(schema), basePath=f"{self.path}/{table}")
+        return rows.selectExpr(*schema)
 
 
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[Callable[[str], str]]:
-    """Replace all tables of a folder at once. Yields a function from a table's name to where it should be written."""
-    folder = BatchFolder(spark, path)
-    with folder.batch(whole=True) as batch:
-        yield lambda table: folder.location(table, batch)
+    """Replace tables of a folder all at once. Yields a function from a table's name to where it should be written."""
+    with BatchFolder(spark, path).batch() as batch:
+        yield batch.replace
 
 
 def current_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -172,7 +129,7 @@ def current_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 def current_tables(spark: SparkSession, path: str, *tables: str) -> list[DataFrame]:
     """Several tables, all from the same `new_version` even if another is completed meanwhile."""
     folder = BatchFolder(spark, path)
-    versions = folder.visible()
-    if not versions:
+    written = folder.marker().tables
+    if not written.keys() >= set(tables):
         raise MissingTableError(f"no run has been completed in {path}")
-    return [spark.read.parquet(folder.location(table, versions[-1])) for table in tables]
+    return [spark.read.parquet(folder.location(table, written[table][-1])) for table in tables]

@@ -1,5 +1,6 @@
 """The few file operations that Spark's writers do not offer, on any Hadoop-compatible file system."""
 
+import uuid
 from contextlib import closing
 from copy import copy
 
@@ -22,6 +23,10 @@ class Folder:
         inner.path, inner._root = f"{self.path}/{name}", self._child(name)
         return inner
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._root)
@@ -44,28 +49,26 @@ class Folder:
         """When each entry last changed, in seconds on the file system's own clock."""
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in self._entries()}
 
-    def touch(self, name: str, may_exist: bool = False) -> None:
-        """Write an empty file."""
-        self._files.create(self._child(name), may_exist).close()
+    def set_modified(self, name: str, epoch_ms: int) -> None:
+        """Date a file. Object stores ignore this, and date it when it is moved."""
+        self._files.setTimes(self._child(name), epoch_ms, -1)
+
+    def touch(self, name: str) -> None:
+        """Write an empty file that does not exist yet."""
+        self._files.create(self._child(name), False).close()
 
     def write(self, name: str, content: str) -> None:
-        """Write a small text file that does not exist yet."""
-        with closing(self._files.create(self._child(name), False)) as stream:
+        """Write a small text file that does not exist yet. No reader sees it in part."""
+        draft = self._child(f"_{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(content.encode())
+        self._rename(draft, self._child(name))
 
     def read(self, name: str) -> str:
         """The content of a small text file."""
         with closing(self._files.open(self._child(name))) as stream:
             return stream.readAllBytes().decode()
 
-    def copy_file(self, name: str, target: "Folder", new_name: str) -> None:
-        """Stream a file to another folder."""
-        # The local file system looks for a checksum file, whose name it cannot form if there is a colon.
-        source = self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files
-        with closing(source.open(self._child(name))) as original:
-            with closing(target._files.create(target._child(new_name), False)) as duplicate:
-                original.transferTo(duplicate)
-
     def remove_file(self, name: str) -> None:
         """Remove a single file."""
         self._files.delete(self._child(name), False)
@@ -74,8 +77,13 @@ class Folder:
         """Move an entry to a path that does not exist yet."""
         destination = self._new_path(target)
         self._files.mkdirs(destination.getParent())
-        if self._files.exists(destination) or not self._files.rename(self._child(name), destination):
-            raise OSError(f"cannot move {self.path}/{name} to {target}")
+        self._rename(self._child(name), destination)
+
+    def _rename(self, source, destination) -> None:
+        if self._files.exists(destination):
+            raise FileExistsError(destination.toString())
+        if not self._files.rename(source, destination):
+            raise OSError(f"cannot move {source.toString()} to {destination.toString()}")
 
     def _child(self, name: str):
         return self._new_path(self._root, f"./{name}")

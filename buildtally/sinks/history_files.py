@@ -33,9 +33,13 @@ class HistoryFiles:
         self.folder = BatchFolder(spark, path)
         self._base = empty_frame(spark, INPUT_TABLES["history_lines"]) if base is None else base
 
+    def exists(self) -> bool:
+        """Whether any lines have been written here."""
+        return bool(self.folder.batches(_LINES))
+
     def lines(self, job: str | None = None) -> DataFrame:
         """The base's lines and all appended ones. For one `job`, no other job's folder is even listed."""
-        return only_file_of(self._base.unionByName(self._written(self.folder.visible(), job)), job)
+        return only_file_of(self._base.unionByName(self._written(self.folder.batches(_LINES), job)), job)
 
     def append(self, records: DataFrame) -> DataFrame:
         """Write one line per build, all or none, and return the lines as read back. A build's last line counts."""
@@ -45,19 +49,19 @@ class HistoryFiles:
         """As `append`, but these lines stand in for all that were written here before."""
         return self._add(records, whole=True)
 
+    def compact(self) -> None:
+        """Write each build's last line, and any line that has been damaged, as one batch."""
+        with self.folder.batch() as batch:
+            fields = line_fields(self._written(self.folder.batches(_LINES)))
+            lines = checkpoint(fields.selectExpr("job", "number", "line_id", "line"))
+            self._write(latest_records(lines).union(lines.where("number IS NULL")), batch.replace(_LINES))
+
     def _add(self, records: DataFrame, whole: bool) -> DataFrame:
-        with self.folder.exclusive():
-            with self.folder.batch(whole=whole) as batch:
-                self._write(encode_lines(records), batch)
-            self.folder.merge_small(self._merge)
-        return self._written([batch])
-
-    def _merge(self, batches: list[int], merged: int) -> None:
-        """Keeps each build's last line, and any line that has been damaged, as they are."""
-        lines = checkpoint(line_fields(self._written(batches)).selectExpr("job", "number", "line_id", "line"))
-        self._write(latest_records(lines).union(lines.where("number IS NULL")), merged)
-
-    def _write(self, lines: DataFrame, batch: int) -> None:
+        with self.folder.batch() as batch:
+            self._write(encode_lines(records), batch.replace(_LINES) if whole else batch.extend(_LINES))
+        return self._written([batch.number])
+
+    def _write(self, lines: DataFrame, path: str) -> None:
         """A job with very many builds is split over several tasks and files by build number."""
         tasks, name = int(self.folder.spark.conf.get(SHUFFLE_PARTITIONS)), _folder_name("job")
         (longest,) = lines.selectExpr(f"coalesce(max(length({name})), 0)").first()
@@ -70,7 +74,7 @@ class HistoryFiles:
         part = f"nullif(number div {_BUILDS_PER_FILE}, 0)"
         spread = lines.repartition(tasks, "job", F.expr(part))
         placed = spread.selectExpr(*(f"{value} AS {level}" for level, value in folders.items()), "line")
-        placed.write.partitionBy(*folders).text(self.folder.location(_LINES, batch))
+        placed.write.partitionBy(*folders).text(path)
 
     def _written(self, batches: list[int], job: str | None = None) -> DataFrame:
         """A batch has a build only once, so its number is all the `line_id` that a line needs."""

@@ -1,41 +1,51 @@
-"""The build history as a Parquet table that stores each build once."""
+"""The build history as a Parquet table that stores each build once, with an index of the stored numbers."""
 
-import json
-from datetime import date
+from copy import copy
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.functions.literals import moment, text
+from buildtally.functions.literals import text
 from buildtally.operators.frames import derive, summarize
-from buildtally.operators.history import BY_BUILD, builds_since, latest_records, new_builds, one_per_build
+from buildtally.operators.history import BY_BUILD, latest_records, one_per_build
 from buildtally.operators.joins import sieve
+from buildtally.operators.number_ranges import NUMBER_RANGES, number_ranges, unstored
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD
-from buildtally.sinks.batches import BatchFolder
-from buildtally.sinks.layout import cluster_by_job, only_job, shards_for, write_by_job
-from buildtally.workspace import checkpoint
+from buildtally.sinks.batches import Batch, BatchFolder
+from buildtally.sinks.layout import SHARD, cluster_by_job, only_job, shards_for, write_by_job
+from buildtally.workspace import checkpoint, measured_checkpoint, together
 
-RECORDS = "records"
+RECORDS, INDEX = "records", "index"
 STORED_RECORD = {**BUILD_RECORD, "origin": "string"}
-# A batch that is labelled with the day of its run also has this table.
-AUDIT = "audit"
-_AUDIT_ROW = {"job": "string", "run_day": "date", "added": "bigint", "stored": "bigint"}
+# Notes a version of the earlier layers, and the batch after which no record repeats a build of that version.
+_CHECKED = "checked_against"
 
-# For each layer of a history, the highest `line_id` and the number of records.
-_Extent = list[list[int | None]]
+
+class Bookmark(NamedTuple):
+    """How far a history has grown: its last `batch`, and each earlier layer's highest `line_id` and digest."""
+
+    batch: int
+    earlier: list[list[int | None]]
+    version: str | None
+
+    @property
+    def covers(self) -> str:
+        """The condition that a record is no newer than this."""
+        lasts = enumerate([self.batch, *(last for last, _ in self.earlier)])
+        return " OR ".join(f"(layer = {layer} AND line_id <= {last})" for layer, last in lasts if last is not None)
 
 
 class Progress(NamedTuple):
-    """How far a history had grown when a reader last looked, if that still holds, and how far it has now."""
+    """Where a reader last left a history, if that still holds, and where the history is now."""
 
-    before: _Extent | None
-    now: _Extent
+    before: Bookmark | None
+    now: Bookmark
 
     @property
-    def bookmark(self) -> str:
-        """What the reader keeps for its next look."""
-        return json.dumps(self.now)
+    def at_rest(self) -> bool:
+        """Whether the reader has seen every record."""
+        return self.before is not None and self.before[:2] == self.now[:2]
 
 
 class HistoryTable:
@@ -43,12 +53,23 @@ class HistoryTable:
 
     `base` is an earlier, read-only history in the shape of `build_history`, and `files` another one behind it.
     They count as stored and are read where they lie, so starting from them copies nothing. Of these *layers*,
-    the first that has a build says what it is.
+    the first that has a build says what it is. A `version` is any text that changes whenever the earlier layers
+    do; for as long as it stays the same, catching up with the history does not look at them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None, files: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        base: DataFrame | None = None,
+        files: DataFrame | None = None,
+        version: str | None = None,
+    ):
         self.folder = BatchFolder(spark, path)
         self._earlier = [history for history in (base, files) if history is not None]
+        self._version = version if self._earlier else "none"
+        self._pinned: list[int] | None = None
+        self._indexed: tuple[Bookmark, DataFrame] | None = None
 
     def records(self, job: str | None = None, batches: list[int] | None = None) -> DataFrame:
         """The records written under `path`, each with its `origin`; optionally of one job or of some batches."""
@@ -58,39 +79,52 @@ class HistoryTable:
         """One record per stored build, the base included, even if a build was written here before the base had it."""
         return self._current(self._layers(job))
 
-    def builds_since(self, since: date, job: str | None = None) -> DataFrame:
-        """The builds that start at or after `since`. Of older records only keys are read, and those not shuffled."""
-        above = self.records(job)
-        builds = above.where(f"start_time >= {moment(since)}").drop("origin")
-        for history in (only_job(history, job) for history in self._earlier):
-            shadows = sieve(above, history.where(f"start_time >= {moment(since)}"), BY_BUILD)
-            builds = builds.union(new_builds(builds_since(history, since), shadows).selectExpr(*BUILD_RECORD))
-            above = above.selectExpr(*BUILD_KEY).union(history.selectExpr(*BUILD_KEY))
-        return builds
-
     def keys(self) -> DataFrame:
         """Job and number of every stored record, without a shuffle. A build of the base may repeat."""
         return self._layers().selectExpr(*BUILD_KEY)
 
-    def progress(self, bookmark: str | None) -> Progress:
-        """What has been added since a bookmark. It no longer holds if records below it have come or gone."""
-        layers = range(1 + len(self._earlier))
-        before = json.loads(bookmark or "[]")
-        extents = summarize(
-            self._layers(), ["layer"], last="max(line_id)", records="count(*)", covered=f"count_if({_within(before)})"
-        )
-        found = {layer: figures for layer, *figures in extents.collect()}
-        figures = [found.get(layer, [None, 0, 0]) for layer in layers]
-        holds = [records for _, records in before] == [covered for *_, covered in figures]
-        return Progress(before if holds else None, [extent[:2] for extent in figures])
+    def index(self) -> DataFrame:
+        """The `number_ranges` of all stored builds. Only records that are newer than the kept index are added to it."""
+        with self.folder.exclusive():
+            if not self._indexed or self._indexed[0].batch != self._last_batch():
+                progress, index = self.progress(self.folder.note(INDEX)), self.folder.read(INDEX, NUMBER_RANGES)
+                if progress.before is None:
+                    index = checkpoint(number_ranges(self.keys()))
+                elif not progress.at_rest:
+                    index = checkpoint(number_ranges(self._newer(progress), index))
+                self._indexed = progress.now, index
+            return self._indexed[1]
+
+    def as_it_is(self) -> "HistoryTable":
+        """A view for reading, which does not see what is stored from now on."""
+        view = copy(self)
+        view._pinned = self._batches()
+        return view
+
+    def progress(self, bookmark: list | None) -> Progress:
+        """What has been added since a bookmark. It no longer holds if records below it have come, gone or changed."""
+        before = Bookmark(*bookmark) if bookmark else None
+        if before and self._version and before.version == self._version:
+            return Progress(before, before._replace(batch=self._last_batch()))
+        digests = (_digest("true"), _digest(before.covers if before else "false"))
+        layers = [rows.selectExpr("max(line_id)", *digests).first() for rows in _numbered(self._earlier, first=1)]
+        holds = before and [digest for _, digest in before.earlier] == [covered for *_, covered in layers]
+        now = Bookmark(self._last_batch(), [list(layer[:2]) for layer in layers], self._version)
+        return Progress(before if holds else None, now)
 
     def changes(self, progress: Progress, columns: list[str]) -> DataFrame:
-        """The builds that are new or differ in `columns`: with a `change` of 1 as they are, and of -1 as they were."""
-        records = self._layers()
-        touched = sieve(records, records.where(f"NOT ({_within(progress.before)})"), BY_BUILD)
+        """The builds that are new or differ in `columns`: with a `change` of 1 as they are, and of -1 as they were.
+
+        While the earlier layers rest, every newer record is a new build, and no older one is read.
+        """
+        newer, (version, checked_after) = self._newer(progress), self.folder.note(_CHECKED) or (None, 0)
+        checked = version and version in (self._version, progress.before.version)
+        if checked and checked_after <= progress.before.batch and progress.before.earlier == progress.now.earlier:
+            return newer.selectExpr(*BY_BUILD, *columns, "1L AS change")
+        touched = sieve(self._layers(), newer, BY_BUILD)
         before, now = (
-            self._current(touched.where(_within(extent))).selectExpr(*BY_BUILD, *columns, f"{sign} AS change")
-            for extent, sign in zip(progress, (-1, 1))
+            self._current(touched.where(bookmark.covers)).selectExpr(*BY_BUILD, *columns, f"{sign} AS change")
+            for bookmark, sign in zip(progress, (-1, 1))
         )
         return summarize(before.union(now), [*BY_BUILD, *columns], change="sum(change)").where("change <> 0")
 
@@ -99,30 +133,54 @@ class HistoryTable:
 
         The columns of `groups` are those of a record, or `expressions` over it.
         """
-        records = self._layers().where(_within(progress.now))
+        records = self._layers().where(progress.now.covers)
         if groups is not None:
             records = sieve(records, sieve(derive(records, **expressions), groups, groups.columns), BY_BUILD)
         return self._current(records)
 
-    def audit(self, batches: list[int] | None = None) -> DataFrame:
-        """The audit rows of the daily runs."""
-        labelled = [batch for batch in self.folder.labels() if batches is None or batch in batches]
-        return self.folder.read(AUDIT, _AUDIT_ROW, labelled).drop("batch")
-
-    def append(self, candidates: DataFrame, origin: str = "collected", source: DataFrame | None = None) -> DataFrame:
+    def append(self, candidates: DataFrame, origin: str = "collected") -> DataFrame:
         """Store those of the candidates, one record per build, that are not stored yet, and return them.
 
-        All of them are stored or none. If there are none, nothing is written. `source` may give the rows
-        from which the candidates were made; then only stored builds that it may name are shuffled.
+        All of them are stored or none. If there are none and the index is current, nothing is written.
         """
         with self.folder.exclusive():
-            stored = self.keys() if source is None else sieve(self.keys(), source, BY_BUILD)
-            added = checkpoint(cluster_by_job(new_builds(candidates.selectExpr(*BUILD_RECORD), stored)))
-            count = added.count()
-            if count == 0:
+            new = unstored(candidates.selectExpr(*BUILD_RECORD), self.index())
+            added, found = measured_checkpoint(cluster_by_job(new))
+            if not found["rows"]:
+                self.keep_index()
                 return added
-            batch = self._write(derive(added, origin=text(origin)), count, clustered=True)
-        return self.records(batches=[batch]).drop("origin")
+            with self.folder.batch() as batch:
+                self.write_new(batch, added, found["rows"], origin, clustered=True)
+        return self.records(batches=[batch.number]).drop("origin")
+
+    def keep_index(self) -> None:
+        """Write the index if the kept one is behind, so that the next run need not catch up."""
+        with self.folder.exclusive():
+            self.index()
+            if not self._index_is_kept():
+                with self.folder.batch() as batch:
+                    self.write_new(batch, self.records(batches=[]), 0)
+
+    def write_new(
+        self, batch: Batch, added: DataFrame, count: int, origin: str = "collected", clustered: bool = False
+    ) -> None:
+        """Put `count` records of builds that the `index` lacks into a batch, and the index as it is with them."""
+        index, writes = self.index(), []
+        bookmark = self._indexed[0]
+        if count:
+            records, path = added.selectExpr(*BUILD_RECORD, f"{text(origin)} AS origin"), self.place_for_new(batch)
+            writes.append(lambda: write_by_job(records, path, ["number"], shards_for(count), clustered))
+            index, bookmark = number_ranges(added, index), bookmark._replace(batch=batch.number)
+        if count or not self._index_is_kept():
+            writes.append(lambda: index.write.parquet(batch.replace(INDEX)))
+            batch.notes[INDEX] = bookmark
+        together(self.folder.spark, *writes)
+
+    def place_for_new(self, batch: Batch) -> str:
+        """Where a batch takes records of builds that the `index` lacks."""
+        if _CHECKED not in batch.notes or batch.notes[_CHECKED][0] != self._version:
+            batch.notes[_CHECKED] = [self._version, self._last_batch()]
+        return batch.extend(RECORDS)
 
     def adopt(self, history: DataFrame) -> None:
         """Copy in the builds of a table shaped like `build_history`, with the origin 'stored'.
@@ -131,45 +189,54 @@ class HistoryTable:
         """
         builds = latest_records(history).selectExpr(*BUILD_RECORD)
         with self.folder.exclusive():
-            if self._earlier or self.folder.visible():
+            if self._earlier or self._batches():
                 self.append(builds, origin="stored")
-            else:
-                self._write(derive(builds, origin="'stored'"), history.count())
-
-    def merge_small(self) -> None:
-        """Merge the latest batches if enough have piled up. Every append does so by itself."""
-        self.folder.merge_small(self._merge)
+                return
+            with self.folder.batch() as batch:
+                records = derive(builds, origin="'stored'")
+                write_by_job(records, self.place_for_new(batch), ["number"], shards_for(history.count()))
 
     def compact(self) -> None:
-        """Merge all batches into one."""
-        self.folder.merge_all(self._merge)
+        """Write all records as one batch."""
+        with self.folder.batch() as batch:
+            records = self._own()
+            write_by_job(records, batch.replace(RECORDS), ["number"], shards_for(records.count()))
+
+    def _batches(self) -> list[int]:
+        return self.folder.batches(RECORDS) if self._pinned is None else self._pinned
+
+    def _last_batch(self) -> int:
+        return max(self._batches(), default=0)
+
+    def _index_is_kept(self) -> bool:
+        return self.folder.note(INDEX) == list(self._indexed[0])
 
     def _own(self, job: str | None = None, batches: list[int] | None = None) -> DataFrame:
-        """A record's `line_id` is the batch that first stored it. Only merged batches need to write it down."""
-        records = only_job(self.folder.read(RECORDS, {**STORED_RECORD, "line_id": "bigint"}, batches), job)
+        """A record's `line_id` is the batch that first stored it. Only compacted batches need to write it down."""
+        columns = {**STORED_RECORD, "line_id": "bigint", "batch": "bigint", **SHARD}
+        records = only_job(self.folder.read(RECORDS, columns, self._batches() if batches is None else batches), job)
         return records.selectExpr(*STORED_RECORD, "coalesce(line_id, batch) AS line_id")
 
     def _layers(self, job: str | None = None) -> DataFrame:
         layers = [self._own(job), *(only_job(history, job) for history in self._earlier)]
-        numbered = (rows.selectExpr(*BUILD_RECORD, "line_id", f"{layer} AS layer") for layer, rows in enumerate(layers))
-        return reduce(DataFrame.union, numbered)
+        return reduce(DataFrame.union, _numbered(layers))
+
+    def _newer(self, progress: Progress) -> DataFrame:
+        """The records between two bookmarks. Batches and layers that have none are not opened."""
+        before, now = progress
+        own = self._own(batches=[batch for batch in self._batches() if batch > before.batch])
+        layers = [own] if before.earlier == now.earlier else [own, *self._earlier]
+        return reduce(DataFrame.union, _numbered(layers)).where(f"({now.covers}) AND NOT ({before.covers})")
 
     def _current(self, records: DataFrame) -> DataFrame:
         return (one_per_build(records, "layer, line_id DESC") if self._earlier else records).selectExpr(*BUILD_RECORD)
 
-    def _write(self, records: DataFrame, rows: int, clustered: bool = False) -> int:
-        with self.folder.batch() as batch:
-            write_by_job(records, self.folder.location(RECORDS, batch), ["number"], shards_for(rows), clustered)
-        self.merge_small()
-        return batch
 
-    def _merge(self, batches: list[int], merged: int) -> None:
-        records = self._own(batches=batches)
-        write_by_job(records, self.folder.location(RECORDS, merged), ["number"], shards_for(records.count()))
-        if self.folder.labels().keys() & batches:
-            self.audit(batches).hint("rebalance").write.parquet(self.folder.location(AUDIT, merged))
+def _numbered(layers: list[DataFrame], first: int = 0) -> list[DataFrame]:
+    return [rows.selectExpr(*BUILD_RECORD, "line_id", f"{layer} AS layer") for layer, rows in enumerate(layers, first)]
 
 
-def _within(extent: _Extent) -> str:
-    bounds = [f"(layer = {layer} AND line_id <= {last})" for layer, (last, records) in enumerate(extent) if records]
-    return " OR ".join(bounds) or "false"
+def _digest(condition: str) -> str:
+    """Of what the index and statistics read in the records that meet a condition."""
+    record = "xxhash64(line_id, job, number, agent, result, start_time, duration_sec)"
+    return f"bit_xor(IF({condition}, {record}, NULL))"

@@ -1,4 +1,6 @@
-"""A table in which the rows of some keys can be replaced without rewriting the rest."""
+"""A table to which changed rows are appended, and of which readers take the latest rows of each key."""
+
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,17 +9,13 @@ from buildtally.operators.frames import over
 from buildtally.operators.joins import sieve
 from buildtally.schemas import Schema
 from buildtally.sinks.batches import BatchFolder
-from buildtally.workspace import checkpoint
+from buildtally.workspace import measured_checkpoint
 
 _ROWS = "rows"
 
 
 class KeyedTable:
-    """Each batch restates the keys that it touches; a reader takes every key from its latest batch.
-
-    A key has one row or a few. Files are sorted by the keys, so a filter on the leading ones skips data.
-    Small batches are merged as they pile up.
-    """
+    """A key has one row or a few. Files are sorted by the keys, so a filter on the leading ones skips data."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: list[str]):
         self.folder = BatchFolder(spark, path)
@@ -26,50 +24,34 @@ class KeyedTable:
 
     def read(self, covering: DataFrame | None = None) -> DataFrame:
         """The current rows. `covering` has some of the key columns; then only its groups, and a few more, are read."""
-        changes = self.changes() if covering is None else sieve(self.changes(), covering, covering.columns)
-        return self._latest(changes).where("present").selectExpr(*self._schema)
+        rows = self.folder.read(_ROWS, {**self._schema, "batch": "bigint"})
+        rows = rows if covering is None else sieve(rows, covering, covering.columns)
+        aged = rows.selectExpr("*", f"rank() {over(self._keys, 'batch DESC')} AS _age")
+        return aged.where("_age = 1").selectExpr(*self._schema)
 
     def changes(self, batches: list[int] | None = None) -> DataFrame:
-        """Rows as they were written, with their `batch`. One that is not `present` only hides earlier ones."""
-        return self.folder.read(_ROWS, {**self._schema, "present": "boolean"}, batches)
+        """All rows as they were written, or those of some batches."""
+        return self.folder.read(_ROWS, self._schema, batches)
 
-    def upsert(self, rows: DataFrame, present: str = "true", label: str = "", whole: bool = False) -> DataFrame:
-        """Replace the rows of these keys, or the `whole` table, and return the changes.
-
-        A row that fails `present` withdraws its key.
-        """
-        with self.folder.exclusive():
-            with self.folder.batch(label, whole) as batch:
-                self._write(rows, present, batch)
-            self.folder.merge_small(self._merge)
-        return self.changes([batch])
+    def upsert(self, rows: DataFrame, whole: bool = False, **notes: Any) -> DataFrame:
+        """Replace the rows of these keys, or the `whole` table, and return what was written."""
+        ordered = rows.selectExpr(*self._schema).sortWithinPartitions(*map(F.expr, self._keys))
+        with self.folder.batch() as batch:
+            ordered.write.parquet(batch.replace(_ROWS) if whole else batch.extend(_ROWS))
+            batch.notes |= notes
+        return self.changes([batch.number])
 
     def insert(self, rows: DataFrame) -> None:
         """Add the rows whose keys, which must not be null, the table lacks. If there are none, nothing is written."""
         with self.folder.exclusive():
-            rows = checkpoint(rows)
-            if self.folder.visible():
-                rows = checkpoint(rows.join(self.read(covering=rows.selectExpr(*self._keys)), self._keys, "left_anti"))
-            if not rows.isEmpty():
+            rows, found = measured_checkpoint(rows)
+            if found["rows"] and self.folder.batches(_ROWS):
+                present = self.read(covering=rows.selectExpr(*self._keys))
+                rows, found = measured_checkpoint(rows.join(present, self._keys, "left_anti"))
+            if found["rows"]:
                 self.upsert(rows)
 
-    def restate(self, touched: DataFrame, rows: DataFrame, label: str = "") -> DataFrame:
-        """Withdraw all `touched` keys and, in the same batch, write the rows that they now have."""
-        restated = rows.selectExpr("*", "true AS _found").unionByName(touched, allowMissingColumns=True)
-        return self.upsert(restated, "_found IS NOT NULL", label)
-
     def compact(self) -> None:
         """Write the current rows as one batch, so that readers no longer see older versions."""
-        self.folder.merge_all(self._merge)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return changes.selectExpr("*", f"rank() {over(self._keys, 'batch DESC')} AS _age").where("_age = 1")
-
-    def _merge(self, batches: list[int], merged: int) -> None:
-        """A withdrawal is kept for as long as there is an older batch in which it may hide something."""
-        latest = self._latest(self.changes(batches))
-        self._write(latest.where("present") if batches == self.folder.visible() else latest, "present", merged)
-
-    def _write(self, rows: DataFrame, present: str, batch: int) -> None:
-        marked = rows.selectExpr(*self._schema, f"{present} AS present")
-        marked.sortWithinPartitions(*map(F.expr, self._keys)).write.parquet(self.folder.location(_ROWS, batch))
+        with self.folder.exclusive():
+            self.upsert(self.read(), whole=True)

@@ -12,6 +12,8 @@ from buildtally.functions.clock import day_of
 from buildtally.functions.literals import text
 from buildtally.schemas import Schema, ddl
 
+# The column to read along with a table, so that `only_job` can prune by it.
+SHARD = {"shard": "int"}
 ROWS_PER_SHARD = 2_000_000
 SHARD_COUNTS = [1 << bits for bits in range(13)]
 _SHARDS_PER_TASK = 4
@@ -56,6 +58,11 @@ def write_by_job(
     rows.sortWithinPartitions(*map(F.expr, [*folders, "job", *then_by])).write.parquet(path, partitionBy=folders)
 
 
+def write_in_shards(frame: DataFrame, path: str, shards: int) -> None:
+    """Write rows that were taken from a table with so many shards. They lie as they should, so nothing is shuffled."""
+    frame.selectExpr("*", f"{shard_of('job', shards)} AS shard").write.parquet(path, partitionBy="shard")
+
+
 def write_by_day(records: DataFrame, path: str) -> None:
     """Write a new table of builds with a folder per start `day`, each sorted by job."""
     clustered = records.selectExpr("*", f"{day_of('start_time')} AS day").hint("rebalance", "day")

@@ -1,15 +1,15 @@
 """Published reports, replaceable job by job."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.operators.frames import summarize
 from buildtally.operators.joins import salted_join
+from buildtally.operators.reports import DERIVED_TABLES
 from buildtally.schemas import REPORT_TABLES
 from buildtally.sinks.batches import BatchFolder
-from buildtally.sinks.layout import only_job, shards_for, write_by_job
+from buildtally.sinks.layout import SHARD, cluster_by_job, only_job, shards_for, write_by_job, write_in_shards
 from buildtally.workspace import together
 
 
@@ -24,33 +24,39 @@ class ReportStore:
 
     def read(self, *tables: str, job: str | None = None) -> dict[str, DataFrame]:
         """The named tables, by default all, as of one moment: never a mix of a job's old and new report."""
-        batches = self.folder.visible()
+        batches = self.folder.batches("header")
         return {name: self._current(name, batches, job) for name in tables or REPORT_TABLES}
 
     def table(self, name: str, job: str | None = None) -> DataFrame:
         """One table of the current reports."""
         return self.read(name, job=job)[name]
 
-    def publish(self, tables: Mapping[str, DataFrame], shards: int = 1) -> None:
-        """Replace the reports of the jobs in the `header` table, all at once. Tables should be clustered by job."""
-        with self.folder.exclusive():
-            with self.folder.batch() as batch:
-                self._write(tables, shards, batch, clustered=True)
-            self.folder.merge_small(self._merge)
+    def publish(
+        self, header: DataFrame, job_stats: DataFrame, agent_stats: DataFrame, shards: int = 1, whole: bool = False
+    ) -> None:
+        """Replace the reports of the jobs in `header`, or the `whole` store, at once. Tables come clustered by job.
 
-    def compact(self) -> None:
-        """Write the current reports as one batch, so that readers no longer see replaced ones."""
-        self.folder.merge_all(self._merge)
+        Each is computed once, by its write. The summary and the charts are then taken from the written statistics.
+        """
+        spark = self.folder.spark
 
-    def _merge(self, batches: list[int], merged: int) -> None:
-        tables = {name: self._current(name, batches, None) for name in REPORT_TABLES}
-        self._write(tables, shards_for(tables["agent_stats"].count()), merged, clustered=False)
+        def write(name: str, rows: DataFrame) -> None:
+            write_by_job(rows, place(name), series_order(name), shards, clustered=True)
+            if name in DERIVED_TABLES:
+                written = self._published(name, [batch.number], None)
+                parts = DERIVED_TABLES[name].items()
+                together(spark, *(partial(write_in_shards, take(written), place(part), shards) for part, take in parts))
 
-    def _write(self, tables: Mapping[str, DataFrame], shards: int, batch: int, clustered: bool) -> None:
-        def write(name: str) -> None:
-            write_by_job(tables[name], self.folder.location(name, batch), series_order(name), shards, clustered)
+        tables = {"agent_stats": agent_stats, "job_stats": job_stats, "header": header}
+        with self.folder.batch() as batch:
+            place = batch.replace if whole else batch.extend
+            together(spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
-        together(self.folder.spark, *(partial(write, name) for name in REPORT_TABLES))
+    def compact(self) -> None:
+        """Write the current reports as one batch, so that readers no longer see replaced ones."""
+        with self.folder.exclusive():
+            tables = self.read("header", "job_stats", "agent_stats")
+            self.publish(*map(cluster_by_job, tables.values()), shards_for(tables["agent_stats"].count()), whole=True)
 
     def _current(self, name: str, batches: list[int], job: str | None) -> DataFrame:
         rows = self._published(name, batches, job)
@@ -60,7 +66,7 @@ class ReportStore:
         return rows.selectExpr(*REPORT_TABLES[name])
 
     def _published(self, name: str, batches: list[int], job: str | None) -> DataFrame:
-        return only_job(self.folder.read(name, REPORT_TABLES[name], batches), job)
+        return only_job(self.folder.read(name, {**REPORT_TABLES[name], "batch": "bigint", **SHARD}, batches), job)
 
 
 def series_order(table: str) -> list[str]:

@@ -36,6 +36,10 @@ class SetAside:
         """Set rows aside unless an earlier run has."""
         self._table(kind).insert(rows.selectExpr(*_KINDS[kind], f"{reason} AS reason").distinct())
 
+    def put(self, kind: str, rows: DataFrame) -> None:
+        """Set distinct rows aside with their `reason`, without looking at earlier ones. A repeat still shows once."""
+        self._table(kind).upsert(rows)
+
     def add_impossible_times(self, details: DataFrame) -> None:
         """Set aside, with a warning, the finished fetches whose times no record can hold."""
         impossible = details.where(f"{FINISHED} AND {TIMES_DO_NOT_FIT}")

@@ -1,9 +1,11 @@
 """Decoding the build server's raw HTTP answers.
 
 Every decoded answer has a `status`: 'ok', 'http_error' or 'malformed'. One that is not ok keeps its
-`body` for inspection and has nulls in all decoded columns.
+`body` for inspection and has nulls in all decoded columns. `keeping` names further columns to pass on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from buildtally.functions.builds import parameter_list
@@ -34,7 +36,7 @@ _OUTCOME = (
 )
 
 
-def decode_listings(job_listings: DataFrame) -> DataFrame:
+def decode_listings(job_listings: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
     """Listings with their distinct build numbers in `latest_numbers` and `all_numbers`; null if an array is absent."""
     return parse_objects(job_listings, _ANSWERED_BODY, LISTING_FIELDS).selectExpr(
         "listing_id",
@@ -43,6 +45,7 @@ def decode_listings(job_listings: DataFrame) -> DataFrame:
         "array_except(doc.builds.number, array(NULL)) AS latest_numbers",
         "array_except(doc.allBuilds.number, array(NULL)) AS all_numbers",
         *_OUTCOME,
+        *keeping,
     )
 
 
@@ -51,7 +54,7 @@ def usable_listings(job_listings: DataFrame) -> DataFrame:
     return decode_listings(job_listings).where(USABLE).drop("http_status", "status", "body")
 
 
-def decode_details(detail_responses: DataFrame) -> DataFrame:
+def decode_details(detail_responses: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
     """Answers about single builds as typed columns. Parameter values of any JSON type become text."""
     return parse_objects(detail_responses, _ANSWERED_DETAIL, DETAIL_FIELDS).selectExpr(
         "response_id",
@@ -64,6 +67,7 @@ def decode_details(detail_responses: DataFrame) -> DataFrame:
         "doc.builtOn AS built_on",
         "doc.actions",
         *_OUTCOME,
+        *keeping,
     )
 
 

@@ -1,5 +1,7 @@
 """The JSON-lines form of a history: one `<job>.json` file per job, one build record per line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from buildtally.errors import DamagedHistoryError
@@ -51,12 +53,12 @@ def parse_times(fields: DataFrame) -> DataFrame:
     return derive(fields, start_time=parse_time("start_time"), end_time=parse_time("end_time"))
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, keeping: Sequence[str] = ()) -> DataFrame:
     """Lines as build records, marked `valid` if they hold one. Only the others keep their text in `line`."""
     typed = parse_times(line_fields(lines)).selectExpr(
         "*", "slave AS agent", f"{' AND '.join(f'{name} IS NOT NULL' for name in _REQUIRED)} AS valid"
     )
-    return typed.selectExpr("line_id", "file_name", *BUILD_RECORD, "valid", "IF(valid, NULL, line) AS line")
+    return typed.selectExpr("line_id", "file_name", *BUILD_RECORD, "valid", "IF(valid, NULL, line) AS line", *keeping)
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:

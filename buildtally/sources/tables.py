@@ -1,37 +1,44 @@
-"""The input folder: one `<name>.parquet` file or folder per table."""
+"""The input folder: one `<name>.parquet` file or folder per table. A `DayArchive` will do for `build_history`."""
 
-import re
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.errors import MissingTableError
-from buildtally.functions.literals import text
-from buildtally.operators.frames import derive, empty_frame
-from buildtally.operators.history import latest_records, report_builds, require_known_results, unknown_results
+from buildtally.operators.frames import empty_frame
+from buildtally.operators.history import latest_records, require_known_results, unknown_results
+from buildtally.operators.recent import RangeView, builds_since, range_view
 from buildtally.operators.timeseries import ReportRange
 from buildtally.schemas import INPUT_TABLES, ddl
+from buildtally.sinks.day_archive import DayArchive
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.layout import only_job
 from buildtally.sources.answers import decode_details, usable_details, usable_listings
+from buildtally.sources.hidden_files import HIDDEN_NAME, is_hidden_history, read_hidden_files
 from buildtally.sources.history_lines import only_file_of
-from buildtally.workspace import checkpoint, fresh_folder
+from buildtally.workspace import checkpoint
 
 # Where the collectors that write JSON lines keep them in their output folder.
 HISTORY_FILES = "history_files"
 
-# Spark's readers skip files whose names start like this, and fail on names with a colon.
-_UNREADABLE_NAME = "^[_.]|:"
 _JSON_TABLES = ("history_lines", "job_listings", "detail_responses")
 _ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, job: str | None = None) -> DataFrame:
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table has been delivered."""
+    return Folder(spark, f"{data_dir}/{name}.parquet").exists()
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, job: str | None = None, files: str | None = None, spread: bool = True
+) -> DataFrame:
     """An input table with its declared schema; with `job`, only that job's rows, which is pushed to the scan.
 
-    JSON compresses so well that a file too small to be split can still take long to parse. Such a table
-    is spread over all cores; one with enough splits of its own is left alone.
+    `files` is a condition on `_metadata` that picks the files to read. JSON compresses so well that a file too small
+    to be split can still take long to parse; such a table is `spread` over all cores.
     """
     try:
         table = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
@@ -39,8 +46,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, job: str | None =
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingTableError(f"{data_dir} has no table {name}") from error
         raise
+    table = table.where(files) if files else table
     table = only_file_of(table, job) if name == "history_lines" else only_job(table, job)
-    if name in _JSON_TABLES and table.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
+    cores = spark.sparkContext.defaultParallelism
+    if spread and name in _JSON_TABLES and table.rdd.getNumPartitions() < cores:
         return table.repartition(cores)
     return table
 
@@ -55,6 +64,8 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str, job: str
 
 def read_history(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
     """Every stored record, replaced ones included."""
+    if archive := _archive(spark, data_dir):
+        return archive.builds(job).selectExpr(*INPUT_TABLES["build_history"])
     return read_table(spark, data_dir, "build_history", job)
 
 
@@ -63,6 +74,22 @@ def read_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_records(read_history(spark, data_dir))
 
 
+def read_builds_since(spark: SparkSession, data_dir: str, since: datetime, job: str | None = None) -> DataFrame:
+    """The stored builds that start at or after `since`. An archive gives the whole first day."""
+    if archive := _archive(spark, data_dir):
+        return archive.builds(job, first_day=since.date())
+    return builds_since(read_table(spark, data_dir, "build_history", job), since)
+
+
+def read_range_view(
+    spark: SparkSession, data_dir: str, since: datetime, series: list[str], job: str | None, idle_series: bool = False
+) -> RangeView:
+    """The `range_view` of a folder's history. Of an archive, only the days from `since` on are read."""
+    if archive := _archive(spark, data_dir):
+        return archive.range_view(since, series, job)
+    return range_view(read_table(spark, data_dir, "build_history", job), since, series, idle_series=idle_series)
+
+
 def read_report_builds(
     spark: SparkSession,
     data_dir: str,
@@ -71,11 +98,10 @@ def read_report_builds(
     job: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """The `report_builds` of a range. With `strict`, an unknown result of any age is an error."""
-    history = read_history(spark, data_dir, job)
+    """The builds that a report over a range needs. With `strict`, an unknown result of any age is an error."""
     if strict:
-        require_known_results(unknown_results(history))
-    return report_builds(history, period.start, series)
+        require_known_results(unknown_results(read_history(spark, data_dir, job)))
+    return read_range_view(spark, data_dir, period.start, series, job).builds
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,28 +131,25 @@ def read_history_lines(spark: SparkSession, data_dir: str, job: str | None = Non
         return read_table(spark, data_dir, "history_lines", job)
     except MissingTableError:
         for path in (data_dir, f"{data_dir}/{HISTORY_FILES}"):
-            if (written := HistoryFiles(spark, path)).folder.visible():
+            if (written := HistoryFiles(spark, path)).exists():
                 return written.lines(job)
         return only_file_of(read_history_files(spark, data_dir), job)
 
 
 def read_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `<job>.json` files of a folder, in the shape of the `history_lines` table.
-
-    The few whose names Spark cannot read are read from numbered copies in the shared folder.
-    """
+    """The `<job>.json` files of a folder, whatever their names, in the shape of the `history_lines` table."""
     folder = Folder(spark, path)
     if not folder.exists():
         return empty_frame(spark, INPUT_TABLES["history_lines"])
     lines = _numbered_lines(spark, path)
-    unreadable = [name for name in folder.names() if name.endswith(".json") and re.search(_UNREADABLE_NAME, name)]
-    if not unreadable:
-        return lines
-    copies = Folder(spark, fresh_folder(spark, "history-files"))
-    for number, name in enumerate(unreadable):
-        folder.copy_file(name, copies, f"{number}.json")
-    original_name = f"array({', '.join(map(text, unreadable))})[int(substring_index(file_name, '.', 1))]"
-    return lines.union(derive(_numbered_lines(spark, copies.path), file_name=original_name))
+    return lines.union(read_hidden_files(spark, folder.uri())) if any(map(is_hidden_history, folder.names())) else lines
+
+
+def _archive(spark: SparkSession, data_dir: str) -> DayArchive | None:
+    if has_table(spark, data_dir, "build_history"):
+        return None
+    archive = DayArchive(spark, data_dir)
+    return archive if archive.exists() else None
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -134,7 +157,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A split has no more lines than bytes, so the id rises through each file.
     """
-    lines = spark.read.text(path, pathGlobFilter="*.json").where(f"_metadata.file_name NOT RLIKE '{_UNREADABLE_NAME}'")
+    lines = spark.read.text(path, pathGlobFilter="*.json").where(f"_metadata.file_name NOT RLIKE '{HIDDEN_NAME}'")
     return lines.selectExpr(
         f"_metadata.file_block_start + {_ROW_IN_TASK} AS line_id",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",

@@ -46,14 +46,20 @@ _RELEASED_BUILD = {
 class LiveIngest(LiveJob):
     """From a stream of `build_details`, store each finished build once, however late it finishes.
 
-    The history itself says what is stored, so the stream keeps no state of its own.
+    The history's index says what is stored, so the stream keeps no state of its own and reads no old record.
+    `base` and `version` are those of a `HistoryTable`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, base: DataFrame | None = None, rules: RecordRules = GATED_BUILDS
+        self,
+        spark: SparkSession,
+        path: str,
+        base: DataFrame | None = None,
+        rules: RecordRules = GATED_BUILDS,
+        version: str | None = None,
     ):
         super().__init__(spark, path)
-        self.history = HistoryTable(spark, f"{path}/history", base)
+        self.history = HistoryTable(spark, f"{path}/history", base, version=version)
         self._rules = _for_streams(rules)
 
     def transform(self, details: DataFrame) -> DataFrame:

@@ -1,90 +1,65 @@
 """Landing folders as streams, and backfilling a streaming job from tables."""
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.operators.joins import sieve
 from buildtally.schemas import INPUT_TABLES, ddl
 from buildtally.sinks.folders import Folder
+from buildtally.sources.arrivals import unseen_rows
 from buildtally.sources.tables import read_table
 from buildtally.streaming.live_job import LiveJob
-from buildtally.workspace import SHUFFLE_PARTITIONS, checkpoint
+from buildtally.workspace import SHUFFLE_PARTITIONS
 
-DELIVERIES = 3
-ROWS_PER_STATE_PARTITION = 250_000
+MIN_BATCHES = 3
+ROWS_PER_FILE = 250_000
+FILES_PER_CORE = 4
 
 
-def landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream with an input table's schema."""
-    return spark.readStream.schema(ddl(INPUT_TABLES[table])).parquet(folder, recursiveFileLookup=True)
+def landed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere under a folder, oldest first, as a stream with an input table's schema.
 
-
-def replay(job: LiveJob, data_dir: str, *tables: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a job the rows of input tables that it has not had yet, in order of arrival; return what it then holds.
-
-    The rows land in `deliveries` parts of about equal size. After each, the job is started from its
-    checkpoint and runs until it has caught up. A replay that was stopped goes on where it left off.
+    A micro-batch takes at most `files_per_batch`, by default a few for each core, so a backlog is worked off in steps.
     """
-    feeds = [_Feed(job, data_dir, table, deliveries) for table in tables]
-    partitions = _state_partitions(job.spark, sum(feed.rows for feed in feeds))
-    for _ in range(max(1, *(len(feed.waiting) for feed in feeds))):
-        job.run_once(*(feed.deliver_next() for feed in feeds), partitions=partitions)
-    return job.read()
-
-
-def _state_partitions(spark: SparkSession, rows: int) -> int:
-    """Spark never merges small state partitions, and each writes files in every micro-batch."""
-    useful = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
-    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    limit = files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", limit)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
-class _Feed:
-    """One table on its way to a job's landing folder, split by its arrival id, the first column."""
+def backfill(job: LiveJob, data_dir: str, *tables: str, min_batches: int = MIN_BATCHES) -> DataFrame:
+    """Run a job over the rows of input tables that it has not had yet, and return what it then holds.
 
-    def __init__(self, job: LiveJob, data_dir: str, table: str, deliveries: int):
-        self._spark = job.spark
-        self._table = table
-        self._staging = Folder(job.spark, f"{job.path}/_replay")
-        self._staged = self._staging.subfolder(table)
-        self._landing = Folder(job.spark, f"{job.path}/landing/{table}")
-
-        source, runs = read_table(job.spark, data_dir, table), len(self._staged.names())
-        arrival = source.columns[0]
-        if runs:
-            source = self._unseen(source, arrival)
-        shares = ", ".join(str(part / deliveries) for part in range(1, deliveries + 1))
-        extent = source.selectExpr("count(*)", f"percentile_approx({arrival}, array({shares}), 100)")
-        self.rows, last_ids = extent.first()
-        self._landing.create()
-        if self.rows:
-            delivery = " + ".join(["0", *(f"int({arrival} > {last_id})" for last_id in last_ids[:-1])])
-            self._stage(source.selectExpr("*", f"{delivery} AS delivery"), runs)
-        self.waiting = sorted(
-            (int(run), int(name.removeprefix("delivery=")))
-            for run in self._staged.names()
-            for name in self._staged.subfolder(run).names()
-            if name.startswith("delivery=")
-        )
-
-    def deliver_next(self) -> DataFrame:
-        """Land the earliest part that is still waiting, and return the landing folder's stream."""
-        if self.waiting:
-            run, delivery = self.waiting.pop(0)
-            self._staged.move(f"{run}/delivery={delivery}", f"{self._landing.path}/{run}-{delivery}")
-        return landed(self._spark, self._landing.path, self._table)
+    A table's rows lie in no order, so they are sorted by arrival into the job's landing folder. One query then reads
+    them in `min_batches` micro-batches or more. A backfill that was stopped goes on where it left off.
+    """
+    spark, streams, files = job.spark, [], 0
+    cores = spark.sparkContext.defaultParallelism
+    for table in tables:
+        landing = Folder(spark, f"{job.path}/landing/{table}")
+        _land(read_table(spark, data_dir, table, spread=False), landing, f"{job.path}/_sorting", min_batches)
+        present = len(landing.names())
+        streams.append(landed(spark, landing.path, table, max(1, min(present // min_batches, FILES_PER_CORE * cores))))
+        files += present
+    # Spark never merges small state partitions, and each writes files in every micro-batch.
+    job.run_once(*streams, partitions=min(max(cores, files), int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    return job.read()
 
-    def _unseen(self, source: DataFrame, arrival: str) -> DataFrame:
-        """The rows that neither wait nor have landed, even if their ids are lower. Of others only ids are shuffled."""
-        waiting, delivered = (
-            self._spark.read.schema(f"{arrival} bigint").parquet(folder.path, recursiveFileLookup=True)
-            for folder in (self._staged, self._landing)
-        )
-        ids = checkpoint(source.selectExpr(arrival).subtract(waiting.union(delivered)))
-        return sieve(source, ids, [arrival]).join(ids, arrival, "left_semi")
 
-    def _stage(self, parts: DataFrame, run: int) -> None:
-        """The parts appear all at once, each with as many files as its size needs."""
-        attempt = uuid.uuid4().hex
-        parts.write.parquet(f"{self._staging.path}/{attempt}", partitionBy="delivery")
-        self._staging.move(attempt, f"{self._staged.path}/{run}")
+def _land(rows: DataFrame, landing: Folder, scratch: str, min_files: int) -> None:
+    """Add the rows that the folder lacks, as files whose times rise with their arrival ids, the first column."""
+    spark, arrival = rows.sparkSession, rows.columns[0]
+    landing.create()
+    if landing.names():
+        present = spark.read.schema(f"{arrival} bigint").parquet(landing.path)
+        rows = unseen_rows(rows, present, present.selectExpr(f"max({arrival})").first()[0])
+    if count := rows.count():
+        written = Folder(spark, f"{scratch}/{uuid.uuid4().hex}")
+        # The second key lets the copies of one row spread over several files.
+        keyed = rows.selectExpr("*", "spark_partition_id() AS _split")
+        ranges = keyed.repartitionByRange(max(min_files, count // ROWS_PER_FILE), arrival, "_split")
+        ranges.drop("_split").write.parquet(written.path)
+        now = time.time_ns() // 1_000_000
+        for later, name in enumerate(sorted(name for name in written.names() if name.endswith(".parquet"))):
+            written.set_modified(name, now + later)
+            written.move(name, f"{landing.path}/{name}")

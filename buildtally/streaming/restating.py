@@ -1,129 +1,156 @@
 """Live results over a stream of `build_history`, in which a later record replaces an earlier one of any age.
 
-Percentiles and streaks cannot be taken back, so a result is computed again, but only for the *scopes*
-that a micro-batch touches: one day of one job, or of one agent. The state store knows each build's last
-record and the scopes in which it has ever counted, so a build that moves is withdrawn from the old ones.
+Only the stream's state knows all builds. The jobs here get `build_changes` from it, add these to counts of their
+own, and compute results again for just the buckets, agents or jobs that a micro-batch touches.
 """
 
+import json
 from abc import abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.functions.builds import DECIDED, KNOWN_RESULT
-from buildtally.functions.clock import DAY, HOUR, day_of, plus_seconds
+from buildtally.functions.builds import DECIDED, FAILED, HAS_AGENT, KNOWN_RESULT
+from buildtally.functions.clock import DAY, HOUR, bucket_of, day_of, plus_seconds
 from buildtally.operators.agents import agent_alerts
-from buildtally.operators.frames import derive, summarize
-from buildtally.operators.history import BY_BUILD
-from buildtally.operators.stats import bucket_stats
+from buildtally.operators.frames import derive, summarize, totals
+from buildtally.operators.joins import sieve
+from buildtally.operators.stats import HAS_BUILDS, OUTCOMES, as_histogram, histogram_stats
 from buildtally.operators.streaks import build_tails, merge_tails
-from buildtally.schemas import BUILD_KEY, BUILD_RECORD, METRICS, subset
+from buildtally.schemas import BUILD_RECORD, METRICS, Schema, ddl, subset
+from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.keyed_table import KeyedTable
+from buildtally.streaming.changes import build_changes
 from buildtally.streaming.live_job import LiveJob
-from buildtally.workspace import checkpoint
+from buildtally.workspace import measured_checkpoint
 
-_POSITION = "struct<start_time: timestamp_ntz, number: bigint>"
-_TAIL = {"failures": "bigint", "broken_at": "timestamp_ntz", "last_success": _POSITION, "last_build": _POSITION}
-_ALERT = {
-    "agent": "string",
-    "window_start": "timestamp_ntz",
-    "success": "bigint",
-    "failure": "bigint",
-    "failed_jobs": "bigint",
-}
+_CELL = dict.fromkeys(["duration_sec", *OUTCOMES], "bigint")
+_ALERT = {"window_start": "timestamp_ntz", "success": "bigint", "failure": "bigint", "failed_jobs": "bigint"}
+_BREAKAGE = {"job": "string", "failures": "bigint", "broken_at": "timestamp_ntz", "last_success_number": "bigint"}
 
 
-class RestatingJob(LiveJob):
-    """Keeps the current builds by scope and calls `restate` for the touched scopes.
+class LiveStats(LiveJob):
+    """All report metrics per `keys` and bucket of `width` seconds, for every bucket that has a build.
 
-    A scope is a `day` and the values of `keys`. A build that meets `condition` counts on its start day,
-    and on earlier days as far as `reach_hours` before its start.
+    A bucket's row also has its histogram of `durations`, from which exact percentiles follow after any change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], condition: str, reach_hours: int = 0):
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = ("job",), width: int = DAY):
+        if DAY % width:
+            raise ValueError("buckets must divide a day evenly")
         super().__init__(spark, path)
-        self.scope = ["day", *keys]
-        self._movable_keys = [key for key in keys if key not in BUILD_KEY]
-        self._condition = " AND ".join([condition, *(f"{key} IS NOT NULL" for key in keys)])
-        self._reach_hours = reach_hours
-        self._values = ["result", "start_time", "duration_sec"]
-        identity = ["day", *self._movable_keys, *BUILD_KEY]
-        schema = {"day": "date", **subset(BUILD_RECORD, *identity[1:], *self._values)}
-        self.builds = KeyedTable(spark, f"{path}/builds", schema, identity)
-
-    @abstractmethod
-    def restate(self, touched: DataFrame, builds: DataFrame) -> None:
-        """Write the results of the touched scopes, given all builds that now count in them and in a few others."""
+        self._keys = list(keys)
+        self._width = width
+        series = {"day": "date", **subset(BUILD_RECORD, *keys)}
+        schema = {**series, "bucket": "timestamp_ntz", **METRICS, "durations": f"array<struct<{ddl(_CELL)}>>"}
+        self.table = KeyedTable(spark, f"{path}/stats", schema, [*series, "bucket"])
 
     def transform(self, records: DataFrame) -> DataFrame:
-        first_day = day_of(plus_seconds("start_time", -self._reach_hours * HOUR))
-        days = f"sequence({first_day}, {day_of('start_time')})"
-        scopes = f"transform({days}, day -> struct({', '.join(['day AS day', *self._movable_keys])}))"
-        builds = summarize(
-            derive(records, scopes=f"IF({self._condition}, {scopes}, array())"),
-            BY_BUILD,
-            record=f"max_by(struct(scopes, {', '.join(self._values)}), line_id)",
-            scopes_ever="array_distinct(flatten(collect_set(scopes)))",
+        counts = " AND ".join([KNOWN_RESULT, *(f"{name} IS NOT NULL" for name in (*self._keys, "start_time"))])
+        columns = [*(key for key in self._keys if key != "job"), "result", "start_time", "duration_sec"]
+        cells = as_histogram(build_changes(records, columns, counts), self._keys, weight="change")
+        return cells.selectExpr(
+            f"{day_of('bucket')} AS day", *self._keys, f"{bucket_of('bucket', self._width)} AS bucket", *_CELL
         )
-        placed = builds.selectExpr(*BUILD_KEY, "record.*", "explode(scopes_ever) AS scope")
-        return placed.selectExpr(*BUILD_KEY, *self._values, "scope.*", "array_contains(scopes, scope) AS counts")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        touched = checkpoint(self.builds.upsert(rows, present="counts").selectExpr(*self.scope).distinct())
-        # At most one value per calendar day. As literals they let Parquet skip the other days.
-        days = ", ".join(f"DATE '{day}'" for day in touched.selectExpr("collect_set(day)").first()[0])
-        if days:
-            self.restate(touched, self.builds.read(covering=touched).where(f"day IN ({days})"))
+        changes, found = measured_checkpoint(rows, days="collect_set(string(day))")
+        if not found["rows"] or self.table.folder.note("epoch") == epoch:
+            return
+        series = ["day", *self._keys]
+        buckets = [*series, "bucket"]
+        before = self.table.read(covering=changes.selectExpr(*buckets)).where(_on_days(found["days"]))
+        cells = before.selectExpr(*buckets, "inline(durations)").union(changes)
+        histogram = summarize(cells, [*buckets, "duration_sec"], **totals(*OUTCOMES))
+        durations = f"collect_list(IF({HAS_BUILDS}, struct({', '.join(_CELL)}), NULL))"
+        self.table.upsert(histogram_stats(histogram, series, durations=durations), epoch=epoch)
 
+    def read(self) -> DataFrame:
+        return self.table.read().where(HAS_BUILDS).drop("day", "durations")
 
-class LiveStats(RestatingJob):
-    """All report metrics per `keys` and bucket of `width` seconds, for every bucket that has a build."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = ("job",), width: int = DAY):
-        if DAY % width:
-            raise ValueError("buckets must divide a day evenly")
-        super().__init__(spark, path, list(keys), KNOWN_RESULT)
-        self._keys = list(keys)
-        self._width = width
-        schema = {"day": "date", **subset(BUILD_RECORD, *keys), "bucket": "timestamp_ntz", **METRICS}
-        self.table = KeyedTable(spark, f"{path}/stats", schema, self.scope)
+class _CountingJob(LiveJob):
+    """Adds up changes per `cell`, and keeps one `result` row for each group of cells with the same `keys`."""
 
-    def restate(self, touched: DataFrame, builds: DataFrame) -> None:
-        self.table.restate(touched, derive(bucket_stats(builds, self._keys, self._width), day=day_of("bucket")))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+    def __init__(self, spark: SparkSession, path: str, name: str, cell: Schema, result: Schema, keys: list[str]):
+        super().__init__(spark, path)
+        self._cell = cell
+        self._keys = keys
+        self._counts = BatchFolder(spark, f"{path}/counts")
+        self.table = KeyedTable(spark, f"{path}/{name}", result, keys)
 
+    @abstractmethod
+    def results(self, cells: DataFrame) -> DataFrame:
+        """At most one row for each group, from all its cells with their `builds`. A group without one gets nulls."""
 
-class LiveBrokenJobs(RestatingJob):
-    """The jobs whose latest build failed. A job's state is put together from one row per day, not from its builds."""
+    def apply(self, rows: DataFrame, epoch: int) -> None:
+        dated = {"days": "collect_set(string(day))"} if "day" in self._keys else {}
+        changes, found = measured_checkpoint(summarize(rows, self._cell, builds="sum(change)"), **dated)
+        if not found["rows"]:
+            return
+        if self._counts.note("epoch") != epoch:
+            with self._counts.batch() as batch:
+                changes.sortWithinPartitions(*self._keys).write.parquet(batch.extend("cells"))
+                batch.notes["epoch"] = epoch
+        touched = changes.selectExpr(*self._keys).distinct()
+        counted = self._counts.read("cells", {**self._cell, "builds": "bigint"})
+        counted = sieve(counted.where(_on_days(found["days"])) if dated else counted, changes, self._keys)
+        cells = summarize(counted, self._cell, **totals("builds")).where("builds > 0")
+        self.table.upsert(self.results(cells).join(touched, self._keys, "right"))
+
+
+class LiveBrokenJobs(_CountingJob):
+    """The jobs whose latest build failed. Of each state entry, only the last success and what follows it matter."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["job"], DECIDED)
-        self.days = KeyedTable(spark, f"{path}/days", {"day": "date", "job": "string", **_TAIL}, self.scope)
-        self.table = KeyedTable(spark, f"{path}/broken", {"job": "string", **_TAIL}, ["job"])
+        cell = subset(BUILD_RECORD, "job", "start_time", "number", "result")
+        super().__init__(spark, path, "broken", cell, _BREAKAGE, ["job"])
+
+    def transform(self, records: DataFrame) -> DataFrame:
+        def tail(records: Iterable[str]) -> Iterable[str]:
+            decoded = ((*json.loads(record), record) for record in records)
+            builds = ((start, int(number), result, record) for start, number, result, record in decoded)
+            for *_, result, record in sorted(builds, reverse=True):
+                yield record
+                if result == "SUCCESS":
+                    return
+
+        return build_changes(records, ["start_time", "number", "result"], f"{DECIDED} AND start_time IS NOT NULL", tail)
 
-    def restate(self, touched: DataFrame, builds: DataFrame) -> None:
-        jobs = self.days.restate(touched, merge_tails(build_tails(builds), self.scope)).selectExpr("job")
-        tails = merge_tails(self.days.read(covering=jobs), ["job"])
-        self.table.restate(jobs.distinct(), tails.where("failures > 0"))
+    def results(self, cells: DataFrame) -> DataFrame:
+        return derive(merge_tails(build_tails(cells), ["job"]), last_success_number="last_success.number")
 
     def read(self) -> DataFrame:
-        tails = self.table.read()
-        return tails.selectExpr("job", "failures", "broken_at", "last_success.number AS last_success_number")
+        return self.table.read().where("failures > 0")
 
 
-class LiveAgentAlerts(RestatingJob):
+class LiveAgentAlerts(_CountingJob):
     """The windows in which most builds on an agent failed. An alert that later records undo is withdrawn."""
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 6, min_failures: int = 3):
-        super().__init__(spark, path, ["agent"], DECIDED, reach_hours=hours - 1)
+        group = {"day": "date", "agent": "string"}
+        cell = {**group, **subset(BUILD_RECORD, "start_time", "result", "job")}
+        super().__init__(spark, path, "alerts", cell, {**group, "alerts": f"array<struct<{ddl(_ALERT)}>>"}, list(group))
         self._hours = hours
         self._min_failures = min_failures
-        self.table = KeyedTable(spark, f"{path}/alerts", {"day": "date", **_ALERT}, self.scope)
 
-    def restate(self, touched: DataFrame, builds: DataFrame) -> None:
-        alerts = agent_alerts(builds, self.scope, self._hours, self._min_failures)
-        self.table.restate(touched, alerts.where(f"{day_of('window_start')} = day"))
+    def transform(self, records: DataFrame) -> DataFrame:
+        """Builds are counted by the hour, on each day on which one of their windows begins; failures also by job."""
+        changes = build_changes(records, ["agent", "start_time", "result"], f"{DECIDED} AND {HAS_AGENT}")
+        first_day = day_of(plus_seconds("start_time", (1 - self._hours) * HOUR))
+        days = changes.selectExpr("*", f"explode(sequence({first_day}, {day_of('start_time')})) AS day")
+        return derive(days, start_time=bucket_of("start_time", HOUR), job=f"IF({FAILED}, job, NULL)")
+
+    def results(self, cells: DataFrame) -> DataFrame:
+        alerts = agent_alerts(cells, self._keys, self._hours, self._min_failures, weight="builds")
+        own = alerts.where(f"{day_of('window_start')} = day")
+        return summarize(own, self._keys, alerts=f"collect_list(struct({', '.join(_ALERT)}))")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().selectExpr("agent", "inline(alerts)")
+
+
+def _on_days(days: list[str]) -> str:
+    """There is at most one per calendar day. As literals they let Parquet skip the other days."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return f"day IN ({listed})"

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from buildtally.errors import BuildtallyError
 
@@ -39,8 +40,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured_checkpoint(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """A `checkpoint`, with its number of `rows` and further aggregates. They are taken in passing, not by a job."""
+    observation = Observation()
+    figures = (F.expr(f"{value} AS {name}") for name, value in {"rows": "count(*)", **aggregates}.items())
+    return checkpoint(frame.observe(observation, *figures)), observation.get
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. Waits for all of them, then raises the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -141,11 +142,20 @@ def land(folder, name, rows):
 
 
 def data_files(folder):
-    """Every file under a folder with its content, but for the markers and leases."""
+    """Every file under a folder with its content, but for the markers and locks."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
     return {path: path.read_bytes() for path in files if path.parent.name not in ("_batches", "_writers")}
 
 
+def spoil(paths):
+    """Fill files with noise but keep their sizes and times, so that a run fails only if it opens them."""
+    spoiled = [(path, path.stat()) for path in paths]
+    assert spoiled
+    for path, status in spoiled:
+        path.write_bytes(b"?" * status.st_size)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def duck(data_dir):
     """A DuckDB connection with the input tables as views."""
     connection = duckdb.connect()

@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from buildtally.errors import DamagedHistoryError
-from buildtally.jobs import archive
 from buildtally.jobs import refresh as refresh_job
+from buildtally.jobs.collector import Collector
 from buildtally.jobs.daily_stats import DailyStats
 from buildtally.operators.stats import bucket_stats
 from buildtally.plans import collection, histories, reports, statistics
+from buildtally.sinks import day_archive
 from buildtally.sinks.batches import current_table
+from buildtally.sinks.day_archive import DayArchive
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.report_store import ReportStore
@@ -58,7 +60,7 @@ def test_a_job_in_trouble_keeps_its_old_report_and_a_restart_stores_nothing_twic
         build_details=[fetch(2, "UNSTABLE" if job == "unstable" else "FAILURE", late, job) for job in jobs],
     )
     refresh_job.refresh(spark, first, out, early)
-    with stopping(refresh_job, "collect"), pytest.raises(Stop):
+    with stopping(Collector, "run"), pytest.raises(Stop):
         refresh_job.refresh(spark, second, out, late)
 
     assert rows(refresh_job.refresh(spark, second, out, late)) == [
@@ -174,12 +176,12 @@ def test_a_second_import_adds_nothing(spark, files_with_faults, out):
 
 
 def test_a_stopped_compaction_leaves_the_earlier_one_current(spark, out):
-    archive.compact_history(history_of(spark, [record(1), record(2, start="2025-10-01")]), out)
-    with stopping(archive, "write_by_day"), pytest.raises(Stop):
-        archive.compact_history(history_of(spark, [record(3)]), out)
-    current = rows(archive.read_compacted(spark, out), "number", "day")
-    assert current == [(1, date(2025, 10, 29)), (2, date(2025, 10, 1))]
-    assert rows(archive.read_compacted(spark, out, "job", last_day=date(2025, 10, 1)), "number") == [(2,)]
+    archive = DayArchive(spark, out)
+    archive.write(history_of(spark, [record(1), record(2, start="2025-10-01")]))
+    with stopping(day_archive, "write_by_day"), pytest.raises(Stop):
+        archive.write(history_of(spark, [record(3)]))
+    assert rows(archive.builds(), "number", "day") == [(1, date(2025, 10, 29)), (2, date(2025, 10, 1))]
+    assert rows(archive.builds("job", last_day=date(2025, 10, 1)), "number") == [(2,)]
 
 
 def test_restating_touched_days_equals_a_full_recomputation(spark, out):
@@ -227,3 +229,41 @@ def test_statistics_are_written_with_each_series_in_time_order(spark, odd_dir, t
     for path in files:
         written = [(row["job"], row["agent"], row["bucket"]) for row in pq.ParquetFile(path).read().to_pylist()]
         assert written == sorted(written)
+
+
+@pytest.mark.parametrize("table", ["job_stats", "agent_stats"])
+def test_the_statistics_of_one_job_leave_the_others_in_place(spark, tmp_path, out, table):
+    report = getattr(statistics, f"{table}_daily")
+    records = [record(1, job=job) for job in ("job", "other")]
+    report(spark, write_tables(tmp_path / "first", build_history=records), out)
+    later = write_tables(tmp_path / "second", build_history=[*records, record(2), record(2, job="other")])
+    assert rows(report(spark, later, out, job="job"), "job", "total") == [("job", 2)]
+    assert rows(current_table(spark, out, table), "job", "total") == [("job", 2), ("other", 1)]
+
+
+def test_a_clock_is_repaired_only_where_most_anchors_and_at_least_three_agree(spark, tmp_path, out):
+    def filed(job, *starts):
+        return [line(line_text(record(number, start=start)), job) for number, start in enumerate(starts, 1)]
+
+    true, ahead, behind = "2025-10-29 10:00", "2025-10-29 15:30", "2025-10-29 02:00"
+    lines = filed("ahead", ahead, ahead, ahead, behind, "0001-01-01 05:25") + filed("split", *[ahead, behind] * 3)
+    lines += [*filed("few", behind, behind), *filed("alone", behind), line("{", "alone")]
+    stored = [record(number, start="2025-01-05", job="ahead") for number in (1, 2, 3)]
+    stored += [record(number, start=f"{true}:00.9", job="ahead") for number in (3, 4)]
+    tables = write_tables(
+        tmp_path / "in",
+        history_lines=lines,
+        build_details=[fetch(1, None, behind, "ahead"), fetch(1, job="ahead"), fetch(1, start=behind, job="ahead")],
+        detail_responses=[response(fetch(1, start=behind, job="ahead")), response(fetch(2, job="ahead"))],
+        build_history=stored + [record(number, job=job) for job in ("split", "few") for number in range(1, 7)],
+    )
+    repaired = histories.history_clock_repair(spark, tables, out)
+    offsets = [("ahead", 4, 19_800), ("alone", 0, None), ("few", 2, None), ("split", 6, None)]
+    assert rows(current_table(spark, out, "offsets")) == offsets
+    assert rows(repaired.where("job IN ('ahead', 'alone')"), "job", "number", "start_time", "end_time") == [
+        *(("ahead", number, at(true), at("2025-10-29 10:10")) for number in (1, 2, 3)),
+        ("ahead", 4, at("2025-10-28 20:30"), at("2025-10-28 20:40")),
+        ("ahead", 5, None, at("0001-01-01 00:05")),
+        ("alone", 1, at(behind), at("2025-10-29 02:10")),
+    ]
+    assert rows(current_table(spark, out, "invalid_lines"), "job", "line") == [("alone", "{")]

@@ -1,18 +1,19 @@
 """What the plans look like when nothing is small enough to broadcast, as on a large cluster."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from buildtally.jobs.publish import report_histogram
-from buildtally.operators import history
+from buildtally.operators import recent
 from buildtally.operators.frames import summarize
-from buildtally.operators.history import builds_since
 from buildtally.operators.joins import SALTS, salted_join
+from buildtally.operators.recent import builds_since, range_view
 from buildtally.operators.timeseries import ReportRange
 from buildtally.plans.catalog import QUERIES
 from buildtally.sources.tables import read_history
-from tests.support import at, frame, record, rows, settings, write_tables
+from tests.support import assert_same_rows, at, data_files, duck, frame, record, rows, settings, spoil, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -88,15 +89,35 @@ def test_the_main_report_reads_six_columns_and_drops_copies_before_its_shuffle(s
     assert re.search(r"WindowGroupLimit .* Partial", plan) and not re.search("SortMergeJoin|ShuffledHashJoin", plan)
 
 
-def test_a_short_report_ranks_a_small_part_of_the_history(spark, sample_dir, monkeypatch):
-    ranked, rank = [], history.latest_records
-    monkeypatch.setattr(history, "latest_records", lambda records: ranked.append(records.count()) or rank(records))
+@pytest.fixture
+def ranked(monkeypatch):
+    """How many records each search for the last ones is given to shuffle."""
+    counts, rank = [], recent.latest_records
+    monkeypatch.setattr(recent, "latest_records", lambda records: counts.append(records.count()) or rank(records))
+    return counts
+
+
+def test_an_early_record_dated_far_ahead_adds_only_itself_to_the_shuffle(spark, ranked):
+    records = [record(0, start="2099-01-01"), *(record(number, start="2025-01-05") for number in range(1, 900))]
+    history = frame(spark, "build_history", [*records, record(900)])
+    assert rows(range_view(history, at("2025-10-29"), ["job"]).builds, "number") == [(0,), (1,), (899,), (900,)]
+    assert rows(builds_since(history, at("2025-10-29")), "number") == [(0,), (900,)]
+    assert ranked == [4, 2]
+
+
+def test_a_full_key_filter_changes_no_row(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(recent, "SIEVE_WORDS", 2)
+    query = QUERIES["agent_stats_hourly"]
+    assert_same_rows(rows(query.run(spark, odd_dir)), duck(odd_dir).execute(query.sql).fetchall())
+
+
+def test_a_short_report_ranks_a_small_part_of_the_history(spark, sample_dir, ranked):
     QUERIES["job_stats_hourly"].run(spark, sample_dir)
     assert 0 < sum(ranked) < read_history(spark, sample_dir).count() / 10
 
 
 @pytest.mark.parametrize(
-    "numbers, replaced, recent, began_earlier, searched",
+    "numbers, replaced, in_range, began_earlier, searched",
     [
         ([1, 2, 3], [1], [9], True, False),
         ([1, 2], [1, 2], [9], False, False),
@@ -106,30 +127,52 @@ def test_a_short_report_ranks_a_small_part_of_the_history(spark, sample_dir, mon
     ],
 )
 def test_old_builds_are_searched_only_if_no_witness_settles_a_reported_series(
-    spark, monkeypatch, numbers, replaced, recent, began_earlier, searched
+    spark, ranked, numbers, replaced, in_range, began_earlier, searched
 ):
-    ranked, rank = [], history.latest_records
-    monkeypatch.setattr(history, "latest_records", lambda records: ranked.append(records) or rank(records))
-    records = [record(number, start="2025-01-05") for number in numbers] + [record(number) for number in recent]
+    records = [record(number, start="2025-01-05") for number in numbers] + [record(number) for number in in_range]
     records += [record(number, result="UNSTABLE", start="2025-01-05") for number in replaced]
-    builds = history.report_builds(frame(spark, "build_history", records), at("2025-10-29"), ["job"])
-    starts = [at("2025-01-05")] * began_earlier + [at("2025-10-29 10:00")] * len(recent)
+    builds = range_view(frame(spark, "build_history", records), at("2025-10-29"), ["job"]).builds
+    starts = [at("2025-01-05")] * began_earlier + [at("2025-10-29 10:00")] * len(in_range)
     assert [start for (start,) in rows(builds, "start_time")] == starts
-    assert len(ranked) == 2 + searched
+    assert len(ranked) == 1 + searched
 
 
 @pytest.mark.parametrize("idle_series", [False, True])
-def test_a_range_report_scans_the_history_for_extents_witnesses_and_the_range(spark, tmp_path, all_plans, idle_series):
+def test_a_range_report_scans_the_history_twice(spark, tmp_path, all_plans, idle_series):
     records = read_history(spark, write_tables(tmp_path, build_history=[record(1, start="2025-01-05"), record(2)]))
-    plan = all_plans(lambda: history.report_builds(records, at("2025-10-29"), ["job"], idle_series=idle_series))
-    assert plan.count("build_history.parquet") == 3
+    plan = all_plans(lambda: range_view(records, at("2025-10-29"), ["job", "agent"], idle_series=idle_series).builds)
+    assert plan.count("build_history.parquet") == 2
+
+
+def test_publishing_scans_the_history_twice_and_counts_nothing_by_a_job(spark, tmp_path, all_plans, monkeypatch):
+    tables = write_tables(tmp_path, build_history=[record(1, start="2025-01-05", job="idle"), record(2)])
+    monkeypatch.setattr(type(spark.range(0)), "count", None)
+    plan = all_plans(lambda: QUERIES["report_publish"].run(spark, tables, str(tmp_path)))
+    assert plan.count("build_history.parquet") == 2
+    assert rows(spark.read.parquet(f"{tmp_path}/reports/header"), "job") == [("idle",), ("job",)]
+
+
+def test_reports_from_an_archive_open_only_the_days_of_their_range(spark, tmp_path, final_plan):
+    records = [record(back, start=at("2025-10-30 09:00") - timedelta(back)) for back in (0, 3, 14, 15, 40)]
+    records += [record(1, start="2025-09-01", job="new", agent="b"), record(1, job="new"), record(3, "FAILURE")]
+    tables, archive = write_tables(tmp_path / "in", build_history=records), tmp_path / "archive"
+    plan = final_plan(QUERIES["report_range"].run(spark, tables, str(archive)))
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2025-10-16", plan)
+
+    spoil(path for path in archive.glob("records/*/day=*/*.parquet") if path.parent.name < "day=2025-10-16")
+    written = data_files(archive)
+    results = {"report_range": QUERIES["report_range"].run(spark, tables, str(archive))}
+    results |= {name: QUERIES[name].run(spark, str(archive)) for name in ("latest_summary", "report_publish")}
+    for name, result in results.items():
+        assert_same_rows(rows(result), duck(tables).execute(QUERIES[name].sql).fetchall())
+    assert data_files(archive) == written
 
 
 def test_a_report_on_some_jobs_folds_old_builds_before_it_joins_them(spark, odd_dir, all_plans):
     builds, jobs = read_history(spark, odd_dir), spark.range(3).selectExpr("IF(id = 0, 'hot', string(id)) AS job")
-    plan = all_plans(lambda: report_histogram(builds, ReportRange(at("2025-10-30")), jobs))
+    plan = all_plans(lambda: report_histogram(builds, ReportRange(at("2025-10-30")), jobs).cells)
     first_stage = plan.partition("build_history.parquet")[0].rpartition("Exchange")[2]
-    assert "partial_count" in first_stage
+    assert "partial_sum" in first_stage
 
 
 def test_a_report_on_one_job_pushes_its_name_to_every_scan(spark, odd_dir, all_plans):
@@ -138,10 +181,10 @@ def test_a_report_on_one_job_pushes_its_name_to_every_scan(spark, odd_dir, all_p
 
 
 def test_a_range_is_pushed_to_the_scan_without_reviving_replaced_records(spark, tmp_path, final_plan):
-    old, recent = "2025-01-05", "2025-10-29"
-    records = [record(1, start=old), record(2, start=old), record(3, start=recent), record(4, start=recent)]
-    records += [record(2, start=recent), record(3, start=old)]
-    builds = builds_since(read_history(spark, write_tables(tmp_path, build_history=records)), at(recent))
+    old, new = "2025-01-05", "2025-10-29"
+    records = [record(1, start=old), record(2, start=old), record(3, start=new), record(4, start=new)]
+    records += [record(2, start=new), record(3, start=old)]
+    builds = builds_since(read_history(spark, write_tables(tmp_path, build_history=records)), at(new))
     assert rows(builds, "number") == [(2,), (4,)]
     assert f"GreaterThanOrEqual(line_id,{records[2]['line_id']})" in final_plan(builds)
 

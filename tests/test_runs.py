@@ -17,11 +17,13 @@ from buildtally.sinks.set_aside import SetAside
 from tests.support import (
     at,
     data_files,
+    epoch_ms,
     fetch,
     history_of,
     line,
     line_text,
     listing,
+    parameters,
     record,
     response,
     rows,
@@ -118,7 +120,7 @@ def test_a_second_refresh_ranks_no_old_record_and_one_for_a_job_spares_the_rest(
         patch.setattr(history_table, "one_per_build", lambda given, order: ranked.append(given) or rank(given, order))
         second = collection.refresh_run(spark, write_tables(tmp_path / "second", **tables), out, NOW)
     assert rows(second)[0] == ("job", "reported", 501, 1, at("2025-10-29"), 1, 1)
-    assert sum(records.count() for records in ranked) == 1
+    assert sum(records.count() for records in ranked) == 0
 
     tables["build_details"] += [fetch(502), fetch(502, job="other")]
     third = collection.refresh_run(spark, write_tables(tmp_path / "third", **tables), out, NOW, job="other")
@@ -128,7 +130,7 @@ def test_a_second_refresh_ranks_no_old_record_and_one_for_a_job_spares_the_rest(
 
 
 def test_kept_statistics_follow_a_base_that_grows_is_corrected_or_is_swapped(spark, out):
-    stats, counts = DailyStats(spark, f"{out}/stats"), Tally(spark, f"{out}/tally")
+    stats, counts, since = DailyStats(spark, f"{out}/stats"), Tally(spark, f"{out}/tally"), at("2025-03-01")
 
     def caught_up(base, collected=(), compact=False):
         history = HistoryTable(spark, f"{out}/history", history_of(spark, base))
@@ -138,7 +140,7 @@ def test_kept_statistics_follow_a_base_that_grows_is_corrected_or_is_swapped(spa
             history.compact()
         restated = rows(stats.catch_up(history).selectExpr("month(bucket)", "action"))
         assert rows(stats.read()) == rows(bucket_stats(history.builds(), ["job"]))
-        assert rows(counts.catch_up(history)) == rows(tally_of(history.builds()))
+        assert rows(counts.catch_up(history, since)) == rows(tally_of(history.builds(), since))
         return restated
 
     base = [record(1, start="2025-01-05"), record(2, start="2025-02-05"), record(3, start="2025-02-05", agent=None)]
@@ -159,4 +161,31 @@ def test_a_fetch_whose_times_fit_no_record_is_set_aside_and_blocks_nothing(spark
     assert aside == [(detail["fetch_id"], "time_out_of_range") for detail in (micros, endless)]
     assert "set aside" in caplog.text
     for query in (collection.build_times_local, collection.build_records_all_triggers, collection_steps.build_records):
-        assert rows(query(spark, tables), "number", "start_time") == [(1, None), (2, None)]
+        assert rows(query(spark, tables), "number", "start_time", "end_time") == [
+            (1, None, None),
+            (2, at("2025-10-29 10:00"), None),
+        ]
+
+
+def test_whether_a_time_fits_depends_on_the_clock_that_shows_it(spark, tmp_path):
+    beyond = fetch(2, timestamp_ms=epoch_ms("9999-12-31 23:00") + 7_200_000)
+    tables = write_tables(tmp_path, build_details=[fetch(1, start="0001-01-01 04:55"), beyond])
+    assert rows(collection.build_times_local(spark, tables, "-05:00"), "number", "start_time", "end_time") == [
+        (1, None, at("0001-01-01 00:05")),
+        (2, at("9999-12-31 20:00"), at("9999-12-31 20:10")),
+    ]
+
+
+def test_a_named_job_does_not_inherit_the_settings_of_the_example(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(runs, "run_job", lambda *given: calls.append((*given[3:6], given[6].time_zone)))
+    runs.single_job_run(spark, "in", "out", job="mine")
+    runs.single_job_run(spark, "in", "out")
+    example = ("release-package", at("2025-10-30 07:20"), 168, "America/Los_Angeles")
+    assert calls == [("mine", None, None, "UTC"), example]
+
+
+def test_a_project_is_carried_in_the_order_that_is_asked_for(spark, tmp_path):
+    named = [fetch(n, actions=[None, parameters(ZUUL_PIPELINE="check", ZUUL_PROJECT=f"p{n}")]) for n in (1, 3)]
+    tables = write_tables(tmp_path, build_details=[*named, fetch(2)])
+    assert rows(collection.carry_project(spark, tables, order_by="-number"))[1] == ("job", 2, "p3", 3)

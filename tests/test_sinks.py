@@ -1,9 +1,9 @@
 """Outputs are whole or absent, have one writer at a time, and can be read in parts."""
 
 import os
+import socket
 import time
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pytest
 
@@ -11,70 +11,43 @@ from buildtally.errors import FolderBusyError
 from buildtally.jobs.publish import publish_reports
 from buildtally.operators.timeseries import ReportRange
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD, REPORT_TABLES, subset
-from buildtally.sinks import batches, history_files, history_table, report_store
+from buildtally.sinks import history_files, history_table, report_store
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.sinks.layout import read_by_job, shards_for, write_by_job
-from buildtally.sinks.lease import Lease
+from buildtally.sinks.lock import writer_lock
 from buildtally.sinks.report_store import ReportStore
 from buildtally.sources.history_lines import decode_lines, valid_records
 from tests.odd_tables import JOBS
 from tests.support import Stop, at, data_files, history_of, record, rows, stopping
 
 
-def test_only_completed_batches_since_the_last_whole_one_are_visible(spark, tmp_path):
+def test_a_table_has_the_completed_batches_since_it_was_last_replaced(spark, tmp_path):
     path = str(tmp_path / "with, comma")
     folder = BatchFolder(spark, path)
-    with folder.batch(label="a/b.c"):
-        assert BatchFolder(spark, path).visible() == []
-    with pytest.raises(Stop), folder.batch(label="stopped", whole=True):
+    with folder.batch() as first:
+        first.extend("log")
+        first.extend("state")
+        first.notes["reached"] = "a/b.c"
+        assert BatchFolder(spark, path).batches("log") == []
+    with pytest.raises(Stop), folder.batch() as stopped:
+        stopped.replace("log")
+        stopped.notes["reached"] = "further"
         raise Stop
-    with folder.batch():
-        pass
-    assert (folder.visible(), folder.labels()) == ([1, 3], {1: "a/b.c"})
-    with folder.batch(whole=True):
-        pass
-    assert BatchFolder(spark, path).visible() == [4]
-
-
-def test_a_folder_in_long_use_lists_few_markers_and_shows_few_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "PAGE_SIZE", 5)
-    monkeypatch.setattr(batches, "BATCHES_PER_TIER", 3)
-    folder, contents = BatchFolder(spark, str(tmp_path)), {}
-    with folder.exclusive():
-        for item in range(100):
-            with folder.batch(label=str(item)) as batch:
-                contents[batch] = [item]
-            folder.merge_small(lambda parts, merged: contents.update({merged: sum(map(contents.get, parts), [])}))
-            assert len(folder.visible()) <= 8 and folder.last_label() == str(item)
-
-    listed, names = [], Folder.names
-    monkeypatch.setattr(Folder, "names", lambda self: listed.extend(found := names(self)) or found)
-    assert sum(map(contents.get, BatchFolder(spark, str(tmp_path)).visible()), []) == list(range(100))
-    assert len(listed) <= 21
-
-
-def test_merging_keeps_withdrawals_and_a_stop_in_it_loses_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_TIER", 2)
-    table, expected = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"]), {}
-    for step, (key, value) in enumerate([(1, 1), (2, 1), (3, 1), (1, 2), (4, 1), (2, 0), (3, 2)]):
-        upsert = partial(table.upsert, spark.sql(f"SELECT {key} AS key, {value} AS value"), present="value > 0")
-        if step == 1:
-            with stopping(table, "_merge"), pytest.raises(Stop):
-                upsert()
-        else:
-            upsert()
-        expected[key] = value
-        assert rows(table.read()) == [(key, value) for key, value in expected.items() if value]
-    assert len(table.folder.visible()) == 2
-
-
-def test_contenders_hold_a_lease_one_after_the_other(spark, tmp_path):
+    with folder.batch() as third:
+        third.extend("log")
+        third.replace("state")
+    tables = {"log": [first.number, third.number], "state": [third.number]}
+    assert BatchFolder(spark, path).marker() == (2, tables, {"reached": "a/b.c"})
+    assert first.number < stopped.number < third.number
+
+
+def test_contenders_hold_the_lock_one_after_the_other(spark, tmp_path):
     def hold(_):
-        with Lease(Folder(spark, str(tmp_path))):
+        with writer_lock(Folder(spark, str(tmp_path))):
             began = time.monotonic()
             time.sleep(0.2)
             return began, time.monotonic()
@@ -82,29 +55,35 @@ def test_contenders_hold_a_lease_one_after_the_other(spark, tmp_path):
     with ThreadPoolExecutor(4) as pool:
         spans = sorted(pool.map(hold, range(4)))
     assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
-    assert os.listdir(tmp_path) == []
+    assert os.listdir(tmp_path / "_writers") == []
 
 
-def test_a_living_holder_keeps_its_lease_beyond_the_lifetime(spark, tmp_path):
+def test_a_contender_gives_up_on_a_living_holder(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    with Lease(folder, lifetime=6) as held:
-        with pytest.raises(FolderBusyError), Lease(folder, lifetime=6, patience=7):
-            pass
-        held.confirm()
+    with writer_lock(folder), pytest.raises(FolderBusyError), writer_lock(folder, patience=1):
+        pass
 
 
-def test_the_lease_of_a_dead_run_runs_out_and_is_left_alone(spark, tmp_path):
-    (tmp_path / "dead").touch()
-    with Lease(Folder(spark, str(tmp_path)), lifetime=1, patience=30):
-        assert time.time() - (tmp_path / "dead").stat().st_mtime >= 0.99
-    assert os.listdir(tmp_path) == ["dead"]
+def test_the_lock_of_a_dead_run_is_ignored_at_once_on_its_machine_and_later_elsewhere(spark, tmp_path):
+    folder, writers = Folder(spark, str(tmp_path)), tmp_path / "_writers"
+    here, elsewhere = (writers / f"run.{2**31}.{machine}" for machine in (socket.gethostname(), "elsewhere"))
+    writers.mkdir()
+    here.touch()
+    with writer_lock(folder, patience=0):
+        elsewhere.touch()
+    with writer_lock(folder, lifetime=1, patience=30):
+        assert time.time() - elsewhere.stat().st_mtime >= 0.99
+    assert set(writers.iterdir()) == {here, elsewhere}
 
 
-def test_a_holder_that_stalled_past_its_lease_cannot_commit(spark, tmp_path, monkeypatch):
-    folder, clock = BatchFolder(spark, str(tmp_path)), time.monotonic
-    with pytest.raises(FolderBusyError, match="lapsed"), folder.batch():
-        monkeypatch.setattr(time, "monotonic", lambda: clock() + 3600)
-    assert folder.visible() == []
+def test_a_holder_that_stalled_past_its_lock_cannot_commit_after_its_successor(spark, tmp_path):
+    with pytest.raises(FolderBusyError, match="meantime"), BatchFolder(spark, str(tmp_path)).batch() as stalled:
+        stalled.notes["writer"] = "stalled"
+        for lock in (tmp_path / "_writers").iterdir():
+            os.utime(lock, (1, 1))
+        with BatchFolder(spark, str(tmp_path)).batch() as successor:
+            successor.notes["writer"] = "successor"
+    assert BatchFolder(spark, str(tmp_path)).note("writer") == "successor"
 
 
 def test_a_stored_record_is_never_refreshed_and_a_repeat_writes_nothing(spark, tmp_path):
@@ -113,7 +92,7 @@ def test_a_stored_record_is_never_refreshed_and_a_repeat_writes_nothing(spark, t
 
     written = data_files(tmp_path)
     assert history.append(history_of(spark, [record(2, "FAILURE")])).isEmpty()
-    assert (data_files(tmp_path), history.folder.visible()) == (written, [1])
+    assert (data_files(tmp_path), history.folder.marker().number) == (written, 1)
     assert rows(history.builds("job"), "number", "result") == [(1, "FAILURE"), (2, "SUCCESS")]
 
 
@@ -136,7 +115,7 @@ def test_a_stopped_append_or_compaction_leaves_the_history_as_it_was(spark, tmp_
     assert rows(history.builds(), "number") == [(1,), (2,)]
 
     history.compact()
-    assert (rows(history.builds(), "number"), len(history.folder.visible())) == ([(1,), (2,)], 1)
+    assert (rows(history.builds(), "number"), len(history.folder.batches("records"))) == ([(1,), (2,)], 1)
 
 
 def test_simultaneous_runs_store_a_build_once(spark, tmp_path):
@@ -174,15 +153,16 @@ def test_history_files_keep_jobs_apart_and_split_a_large_one(spark, tmp_path, mo
     assert len(list(tmp_path.glob("lines/*/*/file=large.json/part-*"))) > 1
 
 
-def test_a_keyed_table_replaces_and_withdraws_only_the_touched_keys(spark, tmp_path):
+def test_a_keyed_table_replaces_only_the_touched_keys(spark, tmp_path):
     schema = subset(BUILD_RECORD, "job", "number")
     table = KeyedTable(spark, str(tmp_path), schema, ["job"])
 
     def builds(*pairs):
         return history_of(spark, [record(number, job=job) for job, number in pairs]).select(*schema)
 
-    table.upsert(builds(("kept", 1), ("replaced", 1), ("replaced", 2), ("withdrawn", 1)))
-    table.restate(builds(("replaced", 0), ("withdrawn", 0)).select("job"), builds(("replaced", 3)))
+    table.upsert(builds(("kept", 1), ("replaced", 1), ("replaced", 2)))
+    table.upsert(builds(("replaced", 3)))
+    table.insert(builds(("kept", 4)))
     assert rows(table.read()) == [("kept", 1), ("replaced", 3)]
     table.compact()
     assert rows(table.changes(), *schema) == [("kept", 1), ("replaced", 3)]

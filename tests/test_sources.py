@@ -4,6 +4,7 @@ from buildtally.operators.history import latest_records
 from buildtally.plans.collection_steps import history_scan
 from buildtally.plans.histories import history_files_export
 from buildtally.schemas import BUILD_RECORD
+from buildtally.sources import hidden_files
 from buildtally.sources.answers import decode_details, decode_listings, detail_overview
 from buildtally.sources.history_lines import decode_lines, valid_records
 from buildtally.sources.tables import read_earlier_history, read_history_lines
@@ -61,7 +62,8 @@ def test_an_empty_array_is_not_an_absent_one(spark):
     assert rows(decoded, "job", "latest_numbers", "all_numbers") == [("a", [], None), ("b", None, [3, 1])]
 
 
-def test_the_last_line_of_a_file_wins_even_when_the_file_is_split(spark, tmp_path):
+def test_the_last_line_of_a_file_wins_even_when_the_file_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hidden_files, "SPLIT_BYTES", 20_000)
     jobs = ["plain", "a b+c%20", "x,os=1 ", "nested.json", "_seed", ".net-build", "_a=b", "a:b"]
     for job in jobs:
         lines = [line_text(record(position % 7, seconds=position)) for position in range(210)]
@@ -76,6 +78,20 @@ def test_the_last_line_of_a_file_wins_even_when_the_file_is_split(spark, tmp_pat
     assert latest == [(job, number, 203 + number) for job in sorted(jobs) for number in range(7)]
 
 
+def test_a_file_that_spark_cannot_open_is_read_where_it_lies_and_as_any_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hidden_files, "SPLIT_BYTES", 7)
+    folder = tmp_path / "a b+c"
+    folder.mkdir()
+    for name in ("plain.json", "_a:b.json", "_other.txt"):
+        (folder / name).write_bytes("\ufeffone\n\ntwo\r\nthrée\rover two splits\n".encode() + b"\xff")
+    (folder / ".empty.json").touch()
+    lines = read_history_lines(spark, str(folder))
+    read = rows(lines.selectExpr("file_name", "line_id", "binary(line)"))
+    expected = [b"one", b"", b"two", "thrée".encode(), b"over two splits", b"\xff"]
+    assert [row[::2] for row in read] == [(name, text) for name in ("_a:b.json", "plain.json") for text in expected]
+    assert [path.rpartition("/")[2] for path in lines.inputFiles()] == ["plain.json"]
+
+
 def test_a_missing_history_is_an_empty_one(spark, tmp_path):
     assert read_earlier_history(spark, str(tmp_path)).isEmpty()
     assert read_history_lines(spark, str(tmp_path)).isEmpty()

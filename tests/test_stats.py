@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from buildtally.errors import UnknownResultError
 from buildtally.jobs.publish import publish_history
-from buildtally.operators.history import latest_records, report_builds
+from buildtally.operators.history import latest_records
 from buildtally.operators.percentiles import duration_percentiles
+from buildtally.operators.recent import range_view
 from buildtally.operators.reports import latest_summary, report_headers
 from buildtally.operators.stats import agent_stats, overall_stats
 from buildtally.operators.timeseries import ReportRange, chronological
@@ -75,7 +76,7 @@ def test_the_builds_picked_for_a_range_give_the_report_of_the_whole_history(spar
     records += [record(9, start=day(13), job=job) for job in jobs]
     history = history_of(spark, records)
 
-    picked = rows(report(report_builds(history, FIVE_DAYS.start, series), FIVE_DAYS))
+    picked = rows(report(range_view(history, FIVE_DAYS.start, series).builds, FIVE_DAYS))
     assert picked == rows(report(latest_records(history), FIVE_DAYS))
     began_earlier = {"left the range", "has another", *(["changed agent"] if series == ["job"] else [])}
     assert {row[0] for row in picked if day(10) in row} == began_earlier

@@ -18,7 +18,7 @@ from buildtally.streaming import collection
 from buildtally.streaming.collection import LiveBuildStatus, LiveIngest, LiveListedDetails, LiveRefresh
 from buildtally.streaming.copies import thin_copies
 from buildtally.streaming.counting import LiveHourlyCounts
-from buildtally.streaming.landing import landed, replay
+from buildtally.streaming.landing import backfill, landed
 from buildtally.streaming.restating import LiveAgentAlerts, LiveBrokenJobs, LiveStats
 from tests.support import (
     assert_same_rows,
@@ -122,10 +122,34 @@ def test_a_record_that_moves_to_another_day_restates_both(spark, tmp_path):
     feeder = Feeder(job, "build_history")
     feeder.deliver([record(1, start="2025-01-05"), record(2), record(3), record(4, start="2025-06-01")])
     rewritten = [record(1, "FAILURE"), record(3, "UNSTABLE")]
-    stats = feeder.deliver(rewritten, stop=stopping(job, "restate", after=False))
+    stats = feeder.deliver(rewritten, stop=stopping(job.table, "upsert", after=False))
     assert rows(stats, "bucket", "success", "failure") == [(at("2025-06-01"), 1, 0), (at("2025-10-29"), 1, 1)]
 
 
+def test_a_replaced_duration_leaves_the_statistics_once_even_if_its_batch_is_repeated(spark, tmp_path):
+    feeder = Feeder(LiveStats(spark, str(tmp_path)), "build_history")
+    overtaken = record(2, seconds=9999)
+    feeder.deliver([record(1, seconds=6000), record(2, seconds=60), record(3, seconds=60)])
+    stats = feeder.deliver_with_stop([overtaken, *(record(1, seconds=seconds) for seconds in range(100, 181))])
+    shown = ("success", "duration_sec_max", "success_duration_min_50th", "success_duration_min_90th")
+    assert rows(stats, *shown) == [(3, 180, 1.0, 2.6)]
+    assert {path.name for path in tmp_path.iterdir()} == {"inbox", "_stream", "stats"}
+
+
+def test_one_query_reads_a_table_in_batches_that_follow_its_ids(spark, tmp_path, monkeypatch):
+    fetches, batches = [fetch(number) for number in range(40)], []
+    job = LiveIngest(spark, f"{tmp_path}/out")
+
+    def note(batch, epoch):
+        (query,) = spark.streams.active
+        batches.append((query.runId, rows(batch, "number")))
+
+    monkeypatch.setattr(job, "apply", note)
+    backfill(job, write_tables(tmp_path / "in", build_details=fetches[::-1]), "build_details", min_batches=4)
+    runs, numbers = zip(*batches)
+    assert (len(runs), len(set(runs))) == (4, 1) and sum(numbers, []) == [(number,) for number in range(40)]
+
+
 def test_broken_jobs_follow_start_order_and_not_arrival(spark, tmp_path):
     feeder = Feeder(LiveBrokenJobs(spark, str(tmp_path)), "build_history")
     failures = [record(day, "FAILURE", f"2025-10-0{day}") for day in (1, 3, 4)]
@@ -173,16 +197,16 @@ def test_hourly_counts_lie_between_those_without_and_with_late_rows(spark, sampl
     assert counted == {}
 
 
-def test_a_stopped_replay_goes_on_where_it_left_off(spark, odd_dir, tmp_path):
+def test_a_stopped_backfill_goes_on_where_it_left_off(spark, odd_dir, tmp_path):
     job = LiveBuildStatus(spark, str(tmp_path))
     with stopping(job, "apply", on_call=2), pytest.raises(StreamingQueryException):
-        replay(job, odd_dir, "build_details")
-    resumed = replay(LiveBuildStatus(spark, str(tmp_path)), odd_dir, "build_details")
+        backfill(job, odd_dir, "build_details")
+    resumed = backfill(LiveBuildStatus(spark, str(tmp_path)), odd_dir, "build_details")
     assert_same_rows(rows(resumed), duck(odd_dir).execute(STREAM_BUILD_STATUS_SQL).fetchall())
 
 
 def test_every_stream_query_run_again_takes_up_the_rows_that_came_since(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(streams, "replay", partial(replay, deliveries=1))
+    monkeypatch.setattr(streams, "backfill", partial(backfill, min_batches=1))
     earlier = {}
     for name in INPUT_TABLES:
         arrived = pq.read_table(f"{odd_dir}/{name}.parquet")
@@ -202,7 +226,7 @@ def test_every_stream_query_run_again_takes_up_the_rows_that_came_since(spark, o
             assert_same_rows(actual, duck(odd_dir).execute(QUERIES[name].sql).fetchall())
 
 
-def test_a_later_replay_delivers_a_lower_id_and_nothing_twice(spark, tmp_path):
+def test_a_later_backfill_delivers_a_lower_id_and_nothing_twice(spark, tmp_path):
     straggler, first, out = record(1, "FAILURE"), record(2), f"{tmp_path}/out"
     stream_counts_lateness_limit(spark, write_tables(tmp_path / "first", build_history=[first]), out)
     counts = stream_counts_lateness_limit(spark, write_tables(tmp_path / "both", build_history=[straggler, first]), out)
