@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
 from buildtally.operators.history import new_builds
 from buildtally.operators.joins import salted_join
-from buildtally.operators.listings import listed_builds, listed_details, listed_records, records_by_run_day
+from buildtally.operators.listings import listed_builds, listed_details, records_by_run_day
 from buildtally.operators.number_ranges import NUMBERS_IN_ROW, unstored
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records
 from buildtally.sinks.folders import Folder
@@ -43,7 +43,10 @@ def collect(
 ) -> DataFrame:
     """Append the listed, finished builds that the history lacks, and return their records."""
     with history.folder.exclusive():
-        return store_records(history, listed_records(listings, details, history.index(), rules), details)
+        flattened = build_records(details, rules)
+        index, records = together(history.folder.spark, history.index, lambda: checkpoint(flattened))
+        listed = listed_builds(listings, index, covering=records)
+        return store_records(history, listed_details(listed, records), details)
 
 
 def store_records(history: HistoryTable, records: DataFrame, details: DataFrame) -> DataFrame:

@@ -87,12 +87,7 @@ class HistoryTable:
         """The `number_ranges` of all stored builds. Only records that are newer than the kept index are added to it."""
         with self.folder.exclusive():
             if not self._indexed or self._indexed[0].batch != self._last_batch():
-                progress, index = self.progress(self.folder.note(INDEX)), self.folder.read(INDEX, NUMBER_RANGES)
-                if progress.before is None:
-                    index = checkpoint(number_ranges(self.keys()))
-                elif not progress.at_rest:
-                    index = checkpoint(number_ranges(self._newer(progress), index))
-                self._indexed = progress.now, index
+                self._indexed = self._caught_up(self.folder.note(INDEX))
             return self._indexed[1]
 
     def as_it_is(self) -> "HistoryTable":
@@ -208,6 +203,18 @@ class HistoryTable:
     def _last_batch(self) -> int:
         return max(self._batches(), default=0)
 
+    def _caught_up(self, bookmark: list | None) -> tuple[Bookmark, DataFrame]:
+        def from_scratch() -> DataFrame:
+            return checkpoint(number_ranges(self.keys()))
+
+        if bookmark is None:
+            progress, index = together(self.folder.spark, lambda: self.progress(None), from_scratch)
+            return progress.now, index
+        progress, kept = self.progress(bookmark), self.folder.read(INDEX, NUMBER_RANGES)
+        if progress.before is None:
+            return progress.now, from_scratch()
+        return progress.now, kept if progress.at_rest else checkpoint(number_ranges(self._newer(progress), kept))
+
     def _index_is_kept(self) -> bool:
         return self.folder.note(INDEX) == list(self._indexed[0])
 
