@@ -11,7 +11,7 @@ import pandas as pd
 
 from buildtally.llm.arrays import offsets_of, ranges, runs_of
 
-_CHARACTERS_AT_ONCE = 1 << 14
+_CHARACTERS_AT_ONCE = 1 << 13
 _KEY_BITS, _GAP_BITS = 44, 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _NEGLIGIBLE_EIGENVALUE = 1e-6
@@ -31,15 +31,18 @@ class SubsequenceKernel:
 
     A subsequence may skip up to `max_gaps` characters, and each multiplies its weight by `decay`; so an inserted
     character lowers a match without breaking it. The cosine is raised to `degree`, which mutes chance likeness.
+    A word too short for any subsequence is filled up with blanks, so that it matches itself.
     """
 
-    lengths: tuple[int, ...] = (4, 6)
-    max_gaps: int = 1
+    lengths: tuple[int, ...] = (6,)
+    max_gaps: int = 3
     decay: float = 0.8
-    degree: int = 2
+    degree: int = 1
 
     def subsequences(self, words: Sequence[str]) -> Iterator[tuple[slice, Subsequences]]:
         """The unit feature vectors of one run of words after the other. The work is linear in a word's length."""
+        shortest = min(self.lengths) - 2
+        words = [word and word.ljust(shortest) for word in words]
         lengths = np.fromiter(map(len, words), np.int64) + 2
         for run in runs_of(lengths, _CHARACTERS_AT_ONCE):
             yield run, self._features(f" {'  '.join(words[run])} ", lengths[run])

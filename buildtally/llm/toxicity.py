@@ -1,8 +1,9 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of `SubsequenceKernel` over their distinct words, so "idioot", "st*upid"
-and "m o r o n" still resemble what was learned. Nyström landmarks make its features explicit. A sentence's margin is
-then a sum of word margins, each computed once per task, and a text is scored by its two worst sentences.
+The kernel of two sentences is the sum of `SubsequenceKernel` over their distinct words, so "idxiot", "stuuupid"
+and "mo*ron" still resemble what was learned. Blanks within a word are closed first, where it is spelled out or where
+its halves are no words. Nyström landmarks make the kernel's features explicit. A sentence's margin is then a sum of
+word margins, each computed once per task, and a text is scored by its two worst sentences.
 Scoring shuffles nothing. Training reads a bounded sample of labelled texts.
 """
 
@@ -28,8 +29,6 @@ from buildtally.operators.frames import first_rows
 from buildtally.workspace import checkpoint
 
 THRESHOLD = 0.5
-# A longer stretch without a full stop is judged in parts, so that its length cannot drown or fake an insult.
-SENTENCE_WORDS = 16
 
 _SPELLED_OUT = re.compile(r"(?<!\w)[^\W\d_](?: [^\W\d_](?!\w)){3,}")
 _MAYBE_SPELLED_OUT = r"\pL \pL \pL \pL"
@@ -43,12 +42,19 @@ _ROWS_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class Training:
-    """The sample holds, for each label, at most `texts_per_label` texts and stops once it has `bytes_per_label`."""
+    """The sample holds, for each label, at most `texts_per_label` texts and stops once it has `bytes_per_label`.
+
+    Every use of an insult is also learned by itself, with each number of `inserted_letters`. A stretch of more than
+    `sentence_words` without a full stop is judged in parts, so that its length can neither drown nor fake an insult;
+    every word is in one of them.
+    """
 
     texts_per_label: int = 1000
     bytes_per_label: int = 3_000_000
     landmarks: int = 384
     penalty: float = 4.0
+    inserted_letters: tuple[int, ...] = (1, 2)
+    sentence_words: int = 16
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -61,27 +67,32 @@ class Sentences(NamedTuple):
 
 
 class Fitted(NamedTuple):
-    """What training finds: a coefficient for each landmark, a bias, and the weights of `ToxicityModel.evidence`."""
+    """What training finds: a coefficient for each landmark, a bias, and the weights of `ToxicityModel.evidence`.
+
+    `splits` are the insults with a blank in them, wherever that does not leave two clean words.
+    """
 
     landmarks: list[str]
     coefficients: list[float]
     bias: float = -1.0
     calibration: Sequence[float] = _WORST_SENTENCE_ALONE
+    splits: Sequence[str] = ()
 
 
 class ToxicityModel:
     """A trained machine, ready to score texts."""
 
-    def __init__(self, fitted: Fitted, kernel: SubsequenceKernel):
+    def __init__(self, fitted: Fitted, training: Training):
         self.fitted = fitted
-        landmarks, coefficients = Landmarks(fitted.landmarks, kernel), np.array(fitted.coefficients, float)
+        self._sentence_words = training.sentence_words
+        landmarks, coefficients = Landmarks(fitted.landmarks, training.kernel), np.array(fitted.coefficients, float)
         of_letters = StringCache(lambda words: pa.array(landmarks.combine(_strings(words), coefficients)))
         self._word_margins = StringCache(lambda words: of_letters(_letters(words)))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text the margins of its worst sentence and of the next worst, if it has one, and a constant 1."""
-        words, offsets, text_offsets = split_sentences(texts)
-        shares = self._word_margins(words).to_numpy()
+        words, offsets, text_offsets = split_sentences(texts, self._sentence_words)
+        shares = self._word_margins(_rejoined(words, self.fitted.splits)).to_numpy()
         # Words with the very same margin are the same word, so it can stand in for them.
         margins = np.add.reduceat(shares * _first_in_sentence(shares, offsets), offsets[:-1]) + self.fitted.bias
         owners, firsts = np.repeat(np.arange(len(texts)), np.diff(text_offsets)), text_offsets[:-1]
@@ -101,7 +112,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Learn from texts, be they sentences or documents, and `labels` with `doc_id` and `toxic` (1 or 0).
 
     Every sentence of a clean text is labelled clean. In a toxic text, the sentences with words that mark toxic
-    texts are labelled toxic, and are also learned with a letter inserted. Labels that are null or have no text are
+    texts are labelled toxic, and those words are also learned disguised. Labels that are null or have no text are
     ignored, an id with both labels is toxic, and copies of a text count once. An id gives one text however many rows
     have it, so the sample's bound holds for any table. Unless there are examples of both kinds, nothing is learned
     and every text scores as clean. The sample is drawn by a hash, so reruns agree.
@@ -111,12 +122,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         fitted = _fit(*_distinct_texts(rows_of(batches), training.bytes_per_label), training)
         yield pa.RecordBatch.from_pylist([fitted._asdict()], schema)
 
-    numbers = pa.list_(pa.float64())
-    schema = pa.schema(zip(Fitted._fields, [pa.list_(pa.string()), numbers, pa.float64(), numbers]))
+    strings, numbers = pa.list_(pa.string()), pa.list_(pa.float64())
+    schema = pa.schema(zip(Fitted._fields, [strings, numbers, pa.float64(), numbers, strings]))
     sample = labelled_sample(docs, labels, training.texts_per_label)
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text")
     (fitted,) = ordered.mapInArrow(fit, from_arrow_schema(schema)).collect() or [Fitted([], [])]
-    return ToxicityModel(Fitted(*fitted), training.kernel)
+    return ToxicityModel(Fitted(*fitted), training)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, texts_per_label: int) -> DataFrame:
@@ -144,7 +155,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score_column() < THRESHOLD)
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+def split_sentences(texts: pa.Array, max_words: int) -> Sentences:
     """Lower-case texts and cut them into words. Every text has a sentence, and every sentence a possibly empty word."""
     lowered = pc.utf8_lower(texts.cast(pa.string()))
     spelled = pc.match_substring_regex(lowered, _MAYBE_SPELLED_OUT)
@@ -155,15 +166,26 @@ def split_sentences(texts: pa.Array) -> Sentences:
     spaces = np.flatnonzero((data == 0x20) | (data >= 0x09) & (data <= 0x0D))
     stops = (data[spaces] == 0x0A) | np.isin(data[spaces - 1], list(b".!?"))
     whole = np.append(0, np.flatnonzero(stops) + 1)
-    parts = -(-np.diff(whole) // SENTENCE_WORDS)
-    firsts = np.append(np.repeat(whole[:-1], parts) + SENTENCE_WORDS * ranges(0 * parts, parts), len(spaces))
+    parts = -(-np.diff(whole) // max_words)
+    firsts = np.append(np.repeat(whole[:-1], parts) + max_words * ranges(0 * parts, parts), len(spaces))
     starts = np.append(0, spaces + 1)
     return Sentences(slices_of(data, starts), firsts, np.searchsorted(starts[firsts], offsets))
 
 
+def _rejoined(words: pa.Array, splits: Sequence[str]) -> pa.Array:
+    """Put a whole insult in the place of its first half, where its second half follows."""
+    heads = pa.array({split[: split.index(" ") + 1].encode() for split in splits}, words.type)
+    places = np.flatnonzero(pc.is_in(words[:-1], heads))
+    halves = [_letters(words.take(places + ahead)).cast(pa.string()) for ahead in (0, 1)]
+    pairs = pc.binary_join_element_wise(*halves, " ")
+    found, whole = pc.is_in(pairs, pa.array(splits, pa.string())), np.zeros(len(words), bool)
+    whole[places[np.asarray(found)]] = True
+    return pc.replace_with_mask(words, whole, pairs.filter(found).cast(words.type)) if whole.any() else words
+
+
 def _first_in_sentence(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    first, place = np.ones(len(words), bool), ranges(0 * offsets[1:], np.diff(offsets)).astype(np.uint8)
-    for back in range(1, SENTENCE_WORDS):
+    first, place = np.ones(len(words), bool), ranges(0 * offsets[1:], np.diff(offsets)).astype(np.int32)
+    for back in range(1, place.max(initial=0) + 1):
         first[back:] &= (words[back:] != words[:-back]) | (place[back:] < back)
     return first
 
@@ -197,7 +219,7 @@ def _distinct_texts(rows: Iterable[dict], bytes_per_label: int) -> tuple[list[st
 def _fit(texts: list[str], toxic: np.ndarray, training: Training) -> Fitted:
     if toxic.all() or not toxic.any():
         return Fitted([], [])
-    raw, offsets, text_offsets = split_sentences(pa.array(texts))
+    raw, offsets, text_offsets = split_sentences(pa.array(texts), training.sentence_words)
     spelled = raw.dictionary_encode()
     coded = _letters(spelled.dictionary).dictionary_encode()
     vocabulary, words = _strings(coded.dictionary), coded.indices.to_numpy()[spelled.indices.to_numpy()]
@@ -216,17 +238,16 @@ def _fit(texts: list[str], toxic: np.ndarray, training: Training) -> Fitted:
     uses = [np.bincount(words[toxic[text_of_word] == label], minlength=len(vocabulary)) for label in (False, True)]
     landmarks = _landmarks(vocabulary, markers * uses[True], uses[False], training)
     whitening = landmarks.whitening().astype(np.float32)
-    disguised = _disguised(vocabulary, words, markers[words] & toxic[text_of_word])
-    examples = [((vocabulary, words), positives), (disguised, positives), ((vocabulary, words), negatives)]
-    features = [
-        rows @ whitening
-        for spelling, chosen in examples
-        for rows in _sentence_similarities(landmarks, *spelling, offsets[chosen], np.diff(offsets)[chosen])
-    ]
-    signs = np.repeat([1.0, -1.0], [2 * len(positives), len(negatives)])
-    weights, bias = _support_vector_machine(np.concatenate(features), signs, training.penalty)
-    fitted = Fitted(landmarks.words, (whitening @ weights).tolist(), float(bias))
-    evidence = ToxicityModel(fitted, training.kernel).evidence(pa.array(texts))
+    insults = [vocabulary[word] for word in words[markers[words] & toxic[text_of_word]]]
+    disguised = _disguised(insults, training.inserted_letters)
+    chosen = np.concatenate([positives, negatives])
+    sentences = _sentence_similarities(landmarks, vocabulary, words, offsets[chosen], np.diff(offsets)[chosen])
+    features = np.concatenate([landmarks.combine(disguised, whitening), *(rows @ whitening for rows in sentences)])
+    signs = np.repeat([1.0, -1.0], [len(disguised) + len(positives), len(negatives)])
+    weights, bias = _support_vector_machine(features, signs, training.penalty)
+    splits = _splits(set(insults) & set(landmarks.words), {vocabulary[word] for word in np.flatnonzero(uses[False])})
+    fitted = Fitted(landmarks.words, (whitening @ weights).tolist(), float(bias), splits=splits)
+    evidence = ToxicityModel(fitted, training).evidence(pa.array(texts))
     return fitted._replace(calibration=_calibration(evidence, toxic).tolist())
 
 
@@ -257,14 +278,20 @@ def _landmarks(vocabulary: list[str], guilt: np.ndarray, clean_uses: np.ndarray,
     return Landmarks(dict.fromkeys(insults.words + best(likeness**2 * clean_uses)), training.kernel)
 
 
-def _disguised(vocabulary: list[str], words: np.ndarray, chosen: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The same words, with a letter inserted at random into each chosen one, as is done to evade filters."""
-    chance, spellings, changed = Random(0), list(vocabulary), words.copy()
-    for use in np.flatnonzero(chosen):
-        word = vocabulary[words[use]]
-        place, changed[use] = chance.randint(1, len(word)), len(spellings)
-        spellings.append(word[:place] + chance.choice(ascii_lowercase) + word[place:])
-    return spellings, changed
+def _disguised(insults: list[str], inserted_letters: tuple[int, ...]) -> list[str]:
+    """Each insult with each number of letters inserted at random, as is done to evade filters."""
+    chance = Random(0)
+
+    def lengthened(word: str, _: int) -> str:
+        place = chance.randint(1, max(1, len(word) - 1))
+        return word[:place] + chance.choice(ascii_lowercase) + word[place:]
+
+    return [reduce(lengthened, range(count), insult) for insult in insults for count in inserted_letters]
+
+
+def _splits(insults: set[str], clean_words: set[str]) -> list[str]:
+    halves = ((insult[:place], insult[place:]) for insult in sorted(insults) for place in range(1, len(insult)))
+    return [" ".join(pair) for pair in halves if not clean_words.issuperset(pair)]
 
 
 def _sentence_similarities(
@@ -274,7 +301,7 @@ def _sentence_similarities(
         distinct, places = np.unique(words[ranges(starts[run], lengths[run])], return_inverse=True)
         rows = np.concatenate(list(landmarks.similarities([vocabulary[word] for word in distinct])), dtype=np.float32)
         firsts, sums = offsets_of(lengths[run])[:-1], np.zeros((run.stop - run.start, rows.shape[1]), np.float32)
-        for ahead in range(SENTENCE_WORDS):
+        for ahead in range(lengths[run].max()):
             longer = lengths[run] > ahead
             sums[longer] += rows[places[firsts[longer] + ahead]]
         yield sums
