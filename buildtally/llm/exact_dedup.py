@@ -1,28 +1,34 @@
 """Exact de-duplication of a corpus that arrives in deliveries, as a stateful stream.
 
     <path>/content/delivery=N   the documents as delivered; `(delivery, row)` locates one for ever
+    <path>/names                which delivery was begun under which name
     <path>/state                the stream's checkpoint: RocksDB state without a watermark, so nothing expires
-    <path>/findings             what each micro-batch found, committed as numbered batches
+    <path>/findings/N           what micro-batch N found
 
 The state holds one small entry per digest: the id and locator of its *original*, the first document to have it.
 A later document with that digest is a hit. The digest is never taken as proof: both texts are fetched by their
 locators and compared byte for byte, and one that differs is grouped by its whole text instead.
 """
 
+import uuid
 from functools import reduce
+from hashlib import sha256
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.llm.documents import TEXT, boxed
 from buildtally.operators.frames import derive, over, summarize
 from buildtally.operators.joins import salted_join, sieve, sift
-from buildtally.schemas import ddl
+from buildtally.schemas import Schema, ddl
 from buildtally.session import STATE_ON_DISK
-from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.folders import Folder
+from buildtally.sinks.lock import writer_lock
 from buildtally.workspace import SHUFFLE_PARTITIONS, checkpoint, fresh_folder
 
 COMPARED_AT_ONCE = 256
+# Each micro-batch scans the stored texts for the originals of its hits, so their number does not grow without end.
+FILES_PER_BATCH, FEWEST_BATCHES, MOST_BATCHES = 4096, 2, 16
 _DIGEST_BYTES = 32
 _LOCATOR = ["delivery", "row"]
 _ARRIVAL = {"delivery": "int", "row": "bigint", "doc_id": "bigint", "n_chars": "int", "sha256": "binary"}
@@ -57,10 +63,10 @@ class ExactDeduplicator:
         self._path = path
         self._digest_bytes = digest_bytes
         self._content = Folder(spark, f"{path}/content")
-        self._findings = BatchFolder(spark, f"{path}/findings")
+        self._folder = Folder(spark, path)
 
-    def add(self, docs: DataFrame) -> None:
-        """Store a delivery and run the stream over it."""
+    def add(self, docs: DataFrame, name: str | None = None) -> None:
+        """Store a delivery and run the stream over it. If one of this `name` is stored already, this is a retry."""
         stored = boxed(
             docs,
             row="monotonically_increasing_id()",
@@ -68,22 +74,29 @@ class ExactDeduplicator:
             n_chars=f"char_length({TEXT})",
             sha256=f"unhex(sha2({without_white_space(TEXT)}, 256))",
         )
-        with self._findings.exclusive():
-            delivery = sum(name.startswith("delivery=") for name in self._content.names())
-            stored.write.parquet(f"{self._content.path}/delivery={delivery}", compression="zstd")
-            self.catch_up()
+        names, key = self._folder.subfolder("names"), sha256((name or uuid.uuid4().hex).encode()).hexdigest()
+        with writer_lock(self._folder):
+            begun = [entry.split(".") for entry in names.names()]
+            attempts = (self._content.subfolder(f"delivery={number}/_SUCCESS") for of, number in begun if of == key)
+            if not any(marker.exists() for marker in attempts):
+                names.touch(f"{key}.{len(begun)}")
+                stored.write.parquet(f"{self._content.path}/delivery={len(begun)}", compression="zstd")
+        self.catch_up()
 
     def catch_up(self) -> None:
         """Run the stream over whatever has been stored but not processed, as after a stop."""
         session = self._spark.newSession()
         for name, value in {SHUFFLE_PARTITIONS: self._spark.conf.get(SHUFFLE_PARTITIONS), **_STREAM_SETTINGS}.items():
             session.conf.set(name, value)
-        arrivals = session.readStream.schema(ddl(_ARRIVAL)).parquet(self._content.path)
-        arrivals = derive(arrivals, digest=f"substring(sha256, 1, {self._digest_bytes:d})")
-        # An aggregate folds copies before the shuffle, so a digest with any number of them is one small update.
-        entries = summarize(arrivals, ["digest"], original="min(struct(delivery, doc_id, row))", seen="count(*)")
-        stream = arrivals.unionByName(entries, allowMissingColumns=True).writeStream.outputMode("update")
-        with self._findings.exclusive():
+        with writer_lock(self._folder):
+            reader = session.readStream.schema(ddl(_ARRIVAL)).option("maxFilesPerTrigger", self._files_per_batch())
+            digest = f"substring(sha256, 1, {self._digest_bytes:d})"
+            arrivals = derive(reader.parquet(self._content.path), digest=digest, met="current_timestamp()")
+            # An aggregate folds copies before the shuffle, so a digest with any number of them is one small update.
+            # The time of the micro-batch, which a replay repeats, keeps a later document from becoming the original.
+            first = "min(struct(met, delivery, doc_id, row))"
+            entries = summarize(arrivals, ["digest"], original=first, seen="count(*)")
+            stream = arrivals.unionByName(entries, allowMissingColumns=True).writeStream.outputMode("update")
             started = stream.foreachBatch(self._record).trigger(availableNow=True)
             started.start(checkpointLocation=f"{self._path}/state").awaitTermination()
 
@@ -101,23 +114,36 @@ class ExactDeduplicator:
         suspects, others = sift(self._spark.read.parquet(self._content.path), dropped, _LOCATOR)
         return others.unionByName(suspects.join(dropped, _LOCATOR, "left_anti")).select("document.*")
 
+    def _files_per_batch(self) -> int:
+        latest = len(self._folder.subfolder("names").names()) - 1
+        files = sum(name.endswith(".parquet") for name in self._content.subfolder(f"delivery={latest}").names())
+        return ceil(files / min(max(files // FILES_PER_BATCH, FEWEST_BATCHES), MOST_BATCHES)) or FILES_PER_BATCH
+
     def _record(self, rows: DataFrame, micro_batch: int) -> None:
-        """Take a micro-batch's arrivals and the state entries that they touched; commit sightings and mismatches."""
-        if str(micro_batch) == self._findings.last_label():
+        """Take a micro-batch's arrivals and the state entries that they touched; write sightings and mismatches."""
+        findings, draft = self._folder.subfolder(f"findings/{micro_batch}"), f"drafts/{uuid.uuid4().hex}"
+        if findings.exists():
             # A replay after a stop. Its rows must still be computed, since that is what updates the state.
             rows.write.format("noop").mode("append").save()
             return
-        with self._findings.batch(label=str(micro_batch)) as batch:
-            rows.write.parquet(self._findings.location("updates", batch))
-            updates = self._spark.read.schema(rows.schema).parquet(self._findings.location("updates", batch))
-            arrivals = updates.where("seen IS NULL").select("digest", *_ARRIVAL)
-            entries = updates.where("seen > 1").select("digest", "original", "seen")
-            sightings = salted_join(arrivals, entries, ["digest"], "row", "left")
-            sightings.select(*_SIGHTING).write.parquet(self._findings.location("sightings", batch))
-            mismatches = self._mismatches(self._findings.read("sightings", _SIGHTING, [batch]))
-            # There are hardly ever any, so one writer for each core is plenty.
-            mismatches = mismatches.coalesce(self._spark.sparkContext.defaultParallelism)
-            mismatches.write.parquet(self._findings.location("mismatches", batch))
+
+        def saved(table: DataFrame, name: str) -> DataFrame:
+            table.write.parquet(path := f"{self._path}/{draft}/{name}")
+            return self._spark.read.schema(table.schema).parquet(path)
+
+        updates = saved(rows, "updates")
+        arrivals = updates.where("seen IS NULL").select("digest", *_ARRIVAL)
+        locator = "struct(original.delivery, original.doc_id, original.row) AS original"
+        entries = updates.where("seen > 1").selectExpr("digest", locator, "seen")
+        sightings = saved(salted_join(arrivals, entries, ["digest"], "row", "left").select(*_SIGHTING), "sightings")
+        # There are hardly ever any, so one writer for each core is plenty.
+        saved(self._mismatches(sightings).coalesce(self._spark.sparkContext.defaultParallelism), "mismatches")
+        self._folder.move(draft, findings.path)
+
+    def _found(self, name: str, schema: Schema) -> DataFrame:
+        findings = self._folder.subfolder("findings")
+        paths = [f"{findings.path}/{micro_batch}/{name}" for micro_batch in findings.names()]
+        return self._spark.read.schema(ddl(schema)).parquet(*paths)
 
     def _mismatches(self, sightings: DataFrame) -> DataFrame:
         """The hits whose bytes are not their original's. It is fetched once for each bundle of a few hundred hits."""
@@ -133,9 +159,7 @@ class ExactDeduplicator:
         return compared.where("binary(variant) <> binary(expected)").select(*_MISMATCH)
 
     def _verdicts(self) -> DataFrame:
-        batches = self._findings.visible()
-        sightings = self._findings.read("sightings", _SIGHTING, batches)
-        mismatches = self._findings.read("mismatches", _MISMATCH, batches).drop("batch")
+        sightings, mismatches = self._found("sightings", _SIGHTING), self._found("mismatches", _MISMATCH)
         rows = derive(
             sightings.join(mismatches, _LOCATOR, "left"),
             text_class="struct(coalesce(original, struct(delivery, doc_id, row)), variant)",
@@ -150,8 +174,8 @@ class ExactDeduplicator:
         )
 
 
-def deduplicate(docs: DataFrame, path: str | None = None) -> ExactDeduplicator:
+def deduplicate(docs: DataFrame, path: str | None = None, name: str | None = None) -> ExactDeduplicator:
     """Deliver `docs` to the de-duplicator at `path`, by default a new one in the cluster's shared folder."""
     deduplicator = ExactDeduplicator(docs.sparkSession, path or fresh_folder(docs.sparkSession, "exact-dedup"))
-    deduplicator.add(docs)
+    deduplicator.add(docs, name)
     return deduplicator

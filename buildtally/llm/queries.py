@@ -21,6 +21,7 @@ from buildtally.llm.vectors import Vectors, usable_vectors
 from buildtally.llm.whitening import RowBlocks, fit_whitening, identity_error, whiten
 from buildtally.operators.frames import derive, summarize
 from buildtally.operators.joins import salted_join
+from buildtally.sources.arrivals import table_version
 from buildtally.workspace import checkpoint, fresh_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -73,9 +74,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """For every document the copy of it that stays. A used `output_dir` takes the table as one more delivery."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return deduplicate(docs, output_dir).groups()
+    """For every document the copy of it that stays.
+
+    A used `output_dir` takes the table as one more delivery, unless it has had these very files before.
+    """
+    name = table_version(spark, data_dir, "documents")
+    return deduplicate(read_documents(spark, data_dir).select("doc_id", "text"), output_dir, name).groups()
 
 
 EXACT_DUPLICATES_SQL = r"""

@@ -32,16 +32,16 @@ def test_odd_rows(odd_docs):
 
 def test_state_outlasts_stops_and_bytes_decide_where_digests_collide(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "COMPARED_AT_ONCE", 8)
-    first = [(n, f"text {n % 400}") for n in range(600)]
+    first = [(600 - n, f"text {n % 400}") for n in range(600)]
     second = [(-n, f" text  {n % 500}") for n in range(300, 900)] + [(n, "hot") for n in range(1000, 1500)]
 
     deduplicator = ExactDeduplicator(spark, str(tmp_path), digest_bytes=1)
     with stopping(deduplicator, "_record"), pytest.raises(StreamingQueryException, match="Stop"):
-        deduplicator.add(documents(spark, first))
+        deduplicator.add(documents(spark, first), "first")
     with stopping(deduplicator, "_mismatches", after=False), pytest.raises(StreamingQueryException, match="Stop"):
         deduplicator.add(documents(spark, second))
     resumed = ExactDeduplicator(spark, str(tmp_path), digest_bytes=1)
-    resumed.catch_up()
+    resumed.add(documents(spark, first), "first")
 
     assert rows(resumed.groups()) == plain_groups(first + second)
     assert "RocksDBStateStoreProvider" in (tmp_path / "state/offsets/0").read_text()
@@ -51,10 +51,13 @@ def test_an_empty_table(no_docs):
     assert rows(deduplicate(no_docs).groups()) == []
 
 
-def test_the_query_equals_its_sql(spark, corpus_dir):
+def test_the_query_equals_its_sql_over_several_batches_and_when_it_is_repeated(spark, corpus_dir, tmp_path):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")
     expected = connection.execute(queries.EXACT_DUPLICATES_SQL)
-    result = queries.exact_duplicates(spark, corpus_dir)
+    queries.exact_duplicates(spark, corpus_dir, str(tmp_path))
+    result = queries.exact_duplicates(spark, corpus_dir, str(tmp_path))
     assert result.columns == [column[0] for column in expected.description]
     assert rows(result) == sorted(expected.fetchall())
+    earlier, later = (spark.read.parquet(f"{tmp_path}/findings/{batch}/sightings") for batch in (0, 1))
+    assert set(rows(later, "original.row")) & set(rows(earlier, "row"))
