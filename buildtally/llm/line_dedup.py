@@ -7,6 +7,9 @@ digest are shuffled with their text, and they count as repeats only if that text
 
 Chunks miss short passages and the edges of long ones. So a second pass compares, in the same way, the pair of lines
 that starts at every line. Any passage is made of such pairs, so none is missed wherever the boundaries fall.
+
+Passages overlap: the first copy of one may share lines with a later copy of another. Those lines stay, so that
+any two successive lines that repeat can still be read together somewhere.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +21,7 @@ from buildtally.workspace import checkpoint
 
 WINDOW_LINES, MIN_LINES = 2, 2
 COPIES_PER_TASK = 1024
+_SPAN = ("key", "first_line", "n_lines")
 _LINES = "split(text, chr(10))"
 _VISIBLE = r"r'[^\x20\x09-\x0D]'"
 
@@ -54,11 +58,12 @@ def line_pairs(docs: DataFrame) -> DataFrame:
 def repeated_chunks(
     chunks: DataFrame, keep_first: bool = True, digest_bits: int = 64, gone: DataFrame | None = None
 ) -> DataFrame:
-    """The `key`, `first_line` and `n_lines` of the chunks to remove: repeats with two or more lines that hold a word.
+    """The `key`, `first_line` and `n_lines` of chunks that repeat and have two or more lines that hold a word.
 
-    With `keep_first`, the occurrence in the document with the smallest id, and there the earliest, is spared.
-    One that overlaps it is no repeat. Repeats within the chunks that are `gone` already need not be reported.
-    The copies of a chunk are folded before each shuffle or salted by their number, so it may have any number.
+    Each says whether it `goes`. With `keep_first`, the occurrence in the document with the smallest id, and there
+    the earliest, does not. One that overlaps it is no repeat. Later repeats within the chunks that are `gone` already
+    need not be reported. The copies of a chunk are folded before each shuffle or salted by their number, so it may
+    have any number.
     """
     places = chunks.where(f"size(filter(lines, line -> line RLIKE {_VISIBLE})) > 1").selectExpr(
         "struct(key.doc_id IS NULL, key, first_line, n_lines) AS place",
@@ -66,47 +71,62 @@ def repeated_chunks(
         "binary(array_join(lines, chr(10))) AS bytes",
     )
     counts = summarize(places, ["digest"], copies="count(*)") if gone is None else _unsettled(places, gone, keep_first)
-    repeated = checkpoint(counts.where("copies > 1").selectExpr("digest", f"ceil(copies / {COPIES_PER_TASK}) AS salts"))
+    counts = checkpoint(derive(counts.where("copies > 1"), salts=f"ceil(copies / {COPIES_PER_TASK})"))
+    repeated = (counts if gone is None else counts.where("unsettled")).select("digest", "salts")
     suspects = checkpoint(salted_join(sieve(places, repeated, ["digest"]), repeated, ["digest"], "place"))
 
     equal = summarize(suspects, ["digest", "salts", "bytes"], earliest="min(place)", latest="max(place)")
     spread = equal.where(_repeats("latest")).selectExpr("bytes", "earliest", "explode(sequence(0, salts - 1)) AS salt")
     proven = derive(suspects, salt="pmod(xxhash64(place), salts)").join(spread, ["salt", "bytes"])
-    removed = proven.where(_repeats("place")) if keep_first else proven
-    return removed.select("place.key", "place.first_line", "place.n_lines")
+    fated = derive(proven, goes=_repeats("place") if keep_first else "true").where("goes OR place = earliest")
+    found = fated.select("place.key", "place.first_line", "place.n_lines", "goes")
+    if gone is None or not keep_first:
+        return found
+    # Sparing a line needs no proof, so the first copies of what is settled are taken from their digests alone.
+    return found.union(counts.where("NOT unsettled").selectExpr(*(f"first_copy.{name}" for name in _SPAN), "false"))
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = WINDOW_LINES, min_lines: int = MIN_LINES, keep_first: bool = True
+    docs: DataFrame, window: int = WINDOW_LINES, min_lines: int = MIN_LINES, keep_first: bool = True, pairs: bool = True
 ) -> DataFrame:
-    """For every row its `doc_id`, its `text` without repeated chunks and pairs, `removed_chunks` and `removed_lines`.
+    """For every row its `doc_id` and its `text` without repeated chunks and, unless that is turned off, `pairs`.
+
+    Of its `removed_lines`, `by_chunks` lay in repeated chunks and `by_pairs` were found only by the second pass.
+    With `keep_first`, every repeated pair keeps its first copy whole; without `pairs`, every repeated chunk does.
 
-    Repeated pairs count as part of a removed chunk that they touch; a stretch of them that touches none is one chunk.
     Lines end at a line feed, and those that stay keep their order and bytes. A null text stays null, and a text
     that loses all its lines becomes empty. Rows with the same id and text are one document and get the same
     result; a null id counts as the largest. An empty table gives an empty one.
     """
     chunks = checkpoint(repeated_chunks(line_chunks(docs, window, min_lines), keep_first).distinct())
-    pairs = repeated_chunks(line_pairs(docs), keep_first, gone=chunks)
-    removed = derive(chunks, is_chunk="true").union(derive(pairs, is_chunk="false"))
-    in_order = "array_sort(collect_set(struct(first_line, first_line + n_lines AS stop, is_chunk)))"
-    cuts = checkpoint(summarize(removed, ["key"], cuts=in_order))
+    repeats = derive(chunks, is_chunk="true")
+    if pairs:
+        missed = repeated_chunks(line_pairs(docs), keep_first, gone=chunks.where("goes"))
+        # The pairs know what comes first. A chunk's text may also stand earlier, with other boundaries.
+        repeats = repeats.where("goes").union(derive(missed, is_chunk="false"))
+    spans = summarize(repeats, ["key"], spans="collect_set(struct(first_line, n_lines, goes, is_chunk))")
+    going = f"array_except({_covered('span.goes')}, {_covered('NOT span.goes')})"
+    by_chunks = f"bigint(array_size(array_intersect(going, {_covered('span.goes AND span.is_chunk')}))) AS by_chunks"
+    losing = spans.selectExpr("*", _once(going, "going")).where("array_size(going) > 0")
+    cuts = checkpoint(losing.selectExpr("key", "going", by_chunks))
     suspects, untouched = sift(docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text"), cuts, ["key"])
 
-    going = "array_distinct(flatten(transform(cuts, cut -> sequence(cut.first_line, cut.stop - 1))))"
     staying = "transform(array_except(sequence(0, size(lines) - 1), going), i -> lines[i])"
-    tally = """aggregate(cuts, struct(0L AS chunks, -1 AS stop, false AS has_chunk), (so_far, cut) -> struct(
-        so_far.chunks + int(cut.first_line > so_far.stop OR cut.is_chunk AND so_far.has_chunk) AS chunks,
-        greatest(so_far.stop, cut.stop) AS stop,
-        cut.is_chunk OR cut.first_line <= so_far.stop AND so_far.has_chunk AS has_chunk))"""
-    split = suspects.join(cuts, "key", "left").selectExpr("*", f"{going} AS going", _once(_LINES, "lines"))
+    split = suspects.join(cuts, "key", "left").selectExpr("*", _once(_LINES, "lines"))
     rewritten = split.selectExpr(
         "key.doc_id",
-        f"if(cuts IS NULL, text, array_join({staying}, chr(10))) AS text",
-        f"coalesce({tally}.chunks, 0L) AS removed_chunks",
+        f"if(going IS NULL, text, array_join({staying}, chr(10))) AS text",
         "bigint(coalesce(array_size(going), 0)) AS removed_lines",
+        "coalesce(by_chunks, 0) AS by_chunks",
+        "coalesce(array_size(going) - by_chunks, 0) AS by_pairs",
     )
-    return rewritten.union(untouched.selectExpr("key.doc_id", "text", "0L", "0L"))
+    return rewritten.union(untouched.selectExpr("key.doc_id", "text", "0L", "0L", "0L"))
+
+
+def _covered(condition: str) -> str:
+    """The numbers of the lines in those of a document's `spans` that meet a condition."""
+    lines = "sequence(span.first_line, span.first_line + span.n_lines - 1)"
+    return f"flatten(transform(filter(spans, span -> {condition}), span -> {lines}))"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -120,7 +140,7 @@ def _slices(texts: DataFrame, spans: str) -> DataFrame:
 
 
 def _unsettled(places: DataFrame, gone: DataFrame, keep_first: bool) -> DataFrame:
-    """The `copies` of the digests that may remove a line which is not `gone`, so that no other's text is shuffled."""
+    """Each digest's `copies` and `first_copy`, and whether it is `unsettled`: may remove a line that is not gone."""
     following = f"lead(struct(first_line, n_lines)) {over(['key'], 'first_line')}"
     covered = derive(gone, stop="first_line + n_lines", next=following).selectExpr(
         "key",
@@ -134,9 +154,9 @@ def _unsettled(places: DataFrame, gone: DataFrame, keep_first: bool) -> DataFram
         ["digest"],
         copies="count(*)",
         staying="count_if(stays)",
-        spared="int(min(struct(key.doc_id IS NULL, key, first_line, stays)).stays)" if keep_first else "0",
+        first_copy="min(struct(key.doc_id IS NULL, key, first_line, n_lines, stays))",
     )
-    return counts.where("staying > spared")
+    return derive(counts, unsettled=f"staying > int({keep_first} AND first_copy.stays)")
 
 
 def _repeats(place: str) -> str:

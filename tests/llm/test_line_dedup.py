@@ -1,8 +1,8 @@
 """Chunking and removal against a version that works line by line in memory."""
 
 import re
-from collections import defaultdict
-from itertools import groupby, pairwise
+from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -41,8 +41,8 @@ def plain_pairs(text):
 
 
 def plain_repeats(chunks, keep_first):
-    """For each document the line numbers of each of its chunks that repeats."""
-    places, repeats = defaultdict(list), defaultdict(list)
+    """For each document the line numbers of its chunks that repeat: those that go, and those of first copies."""
+    places, going, spared = defaultdict(list), defaultdict(set), defaultdict(set)
     for doc, held in chunks.items():
         for start, lines in held:
             if sum(bool(line.encode().strip()) for line in lines) > 1:
@@ -51,24 +51,24 @@ def plain_repeats(chunks, keep_first):
         first_doc, first = found[0]
         later = [(doc, span) for doc, span in found if doc != first_doc or span.start >= first.stop]
         for doc, span in found if later and not keep_first else later:
-            repeats[doc].append(span)
-    return repeats
+            going[doc].update(span)
+        if later and keep_first:
+            spared[first_doc].update(first)
+    return going, spared
 
 
-def plain_removal(docs, keep_first=True, **chunking):
+def plain_removal(docs, keep_first=True, pairs=True, **chunking):
     def order(doc):
         return doc[0] is None, doc[0], signed(xxhash.xxh64_intdigest(doc[1].encode(), 42))
 
     distinct, results = sorted({doc[:2] for doc in docs if doc[1] is not None}, key=order), {}
-    chunks = plain_repeats({doc: plain_chunks(doc[1], **chunking) for doc in distinct}, keep_first)
-    pairs = plain_repeats({doc: plain_pairs(doc[1]) for doc in distinct}, keep_first)
+    in_chunks, first_chunks = plain_repeats({doc: plain_chunks(doc[1], **chunking) for doc in distinct}, keep_first)
+    in_pairs, first_pairs = plain_repeats({doc: plain_pairs(doc[1]) for doc in distinct if pairs}, keep_first)
     for doc in distinct:
-        lines, starts = doc[1].split("\n"), {span.start for span in chunks[doc]}
-        removed = set().union(*chunks[doc], *pairs[doc])
-        stretches = [set(run) for goes, run in groupby(range(len(lines)), removed.__contains__) if goes]
-        staying = "\n".join(line for place, line in enumerate(lines) if place not in removed)
-        results[doc] = staying, sum(max(1, len(stretch & starts)) for stretch in stretches), len(removed)
-    return in_order((doc[0], *results.get(doc[:2], (None, 0, 0))) for doc in docs)
+        removed = (in_chunks[doc] | in_pairs[doc]) - (first_pairs if pairs else first_chunks)[doc]
+        staying = "\n".join(line for place, line in enumerate(doc[1].split("\n")) if place not in removed)
+        results[doc] = staying, len(removed), len(removed & in_chunks[doc]), len(removed - in_chunks[doc])
+    return in_order((doc[0], *results.get(doc[:2], (None, 0, 0, 0))) for doc in docs)
 
 
 @pytest.fixture(scope="module")
@@ -80,17 +80,23 @@ def docs():
     return [*odd_rows(), *shifted, *noisy, *whole, (600, "\n".join(str(n % 20_000) for n in range(30_000)))]
 
 
-@pytest.mark.parametrize("options", [{}, {"window": 3, "min_lines": 3, "keep_first": False}])
+@pytest.mark.parametrize("options", [{}, {"pairs": False}, {"window": 3, "min_lines": 3, "keep_first": False}])
 def test_odd_rows_lose_what_brute_force_removes(spark, docs, options, monkeypatch):
     monkeypatch.setattr(line_dedup, "COPIES_PER_TASK", 3)
     assert rows(remove_repeated_chunks(documents(spark, docs), **options)) == plain_removal(docs, **options)
 
 
-def test_a_shifted_passage_goes_whole_and_own_lines_stay(docs):
-    results = {doc_id: text.split("\n") for doc_id, text, *_ in plain_removal(docs) if doc_id in range(300, 308)}
-    assert results[300] == [*PASSAGE, "end 0"]
-    for n in range(1, 8):
-        assert results[300 + n] == [*(f"own {n} {k}" for k in range(n)), f"end {n}"]
+def test_a_shifted_passage_goes_whole_and_mostly_by_its_chunks(spark, docs):
+    shifted = documents(spark, [doc for doc in docs if doc[0] in range(300, 308)])
+    first, *later = rows(remove_repeated_chunks(shifted), "doc_id", "text", "by_chunks", "by_pairs")
+    assert first[1].split("\n") == [*PASSAGE, "end 0"]
+    for n, (_, text, by_chunks, by_pairs) in enumerate(later, 1):
+        assert text.split("\n") == [*(f"own {n} {k}" for k in range(n)), f"end {n}"] and by_chunks >= 2 * by_pairs
+
+
+def test_of_passages_that_overlap_each_keeps_a_whole_copy(spark):
+    result = remove_repeated_chunks(documents(spark, [(1, "A\nB"), (2, "A\nB\nC"), (3, "B\nC")]))
+    assert rows(result, "doc_id", "text") == [(1, "A\nB"), (2, "B\nC"), (3, "")]
 
 
 def test_short_passages_amid_different_text_go_whole(spark):
@@ -131,4 +137,7 @@ def test_the_query_is_exact_and_runs_no_python(spark, corpus_dir, capsys, monkey
     result = queries.deduplicated_lines(spark, corpus_dir)
     result.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", capsys.readouterr().out)
-    assert rows(result) == plain_removal(table(corpus_dir, "documents", "doc_id", "text"))
+    given, kept = table(corpus_dir, "documents", "doc_id", "text"), rows(result)
+    assert kept == plain_removal(given)
+    before, after = (Counter(pair for doc in docs for _, pair in plain_pairs(doc[1])) for docs in (given, kept))
+    assert all(after[pair] for pair, copies in before.items() if copies > 1)
