@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from buildtally.llm.arrays import batches_of, rows_of
+from buildtally.operators.frames import UP_TO_HERE, over, summarize
 
 PARTS = "array<struct<kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 SECTION_TURNS, SEGMENT_CHARS = 1024, 1 << 20
@@ -48,6 +49,8 @@ _AUDIT = {
     "loss_chars": pa.int64(),
     "loss_sha256": pa.string(),
     "formatted_chars": pa.int64(),
+    "n_tokens": pa.int64(),
+    "n_attachments": pa.int64(),
 }
 
 
@@ -106,6 +109,7 @@ class Flattener:
     """The visitor that writes turns, one after the other, into one text."""
 
     rates: TokenRates
+    last_placeholder: int = 0
     n_turns: int = 0
     n_tokens: int = 0
     n_chars: int = 0
@@ -140,7 +144,8 @@ class Flattener:
         self._attach("document", part.uri, _extent(part.pages) * self.rates.per_document_page)
 
     def _attach(self, kind: str, uri: str | None, n_tokens: int) -> None:
-        placeholder, n_tokens = f"<{kind} {len(self.attachments) + 1}/>", max(n_tokens, 1)
+        self.last_placeholder += 1
+        placeholder, n_tokens = f"<{kind} {self.last_placeholder}/>", max(n_tokens, 1)
         self.attachments.append({"placeholder": placeholder, "uri": uri, "offset": self.n_chars, "n_tokens": n_tokens})
         self.n_tokens += n_tokens
         self._write(placeholder)
@@ -168,8 +173,8 @@ def format_conversations(
     the `attachments`, and `n_tokens`: those of the text parts by `count_tokens`, of the turn marks and of the
     expanded attachments. A very long conversation is several rows, in the order of `section` (null last) and
     `segment`: each range of `section_turns` turn numbers goes to a task of its own, and a row ends with the turn
-    that brings it to `segment_chars`. No turn is split or left out. `whole` marks the usual row, which can be used
-    by itself: the only segment of a conversation that has no section but 0.
+    that brings it to `segment_chars`. No turn is split or left out, and placeholders are numbered through the whole
+    conversation. `whole` marks the usual row, which can be used by itself: the only one of its conversation.
 
     Turns go by number, a null one last, then by role and content; repeated rows are each a turn. Null roles,
     texts and lists are empty, null parts are skipped, and rows with a null `conv_id` are one conversation.
@@ -191,12 +196,11 @@ def format_conversations(
     rows = turns.select("conv_id", "turn", F.expr("make_valid_utf8(coalesce(role, '')) AS role"), parts.alias("parts"))
     said = "array_join(filter(parts, part -> coalesce(part.kind, 'text') = 'text').text, ' ')"
     counted = rows.withColumn("text_tokens", count_tokens(F.expr(f"coalesce({said}, '')")))
-    sections = counted.selectExpr("*", f"turn div {section_turns:d} AS section")
-    # A notice tells section 0 that its conversation has other sections. Finding them reads no text.
-    elsewhere = turns.where(f"turn IS NULL OR turn <= -{section_turns:d} OR turn >= {section_turns:d}")
-    notices = elsewhere.selectExpr("conv_id", "0L AS section", "true AS notice").distinct()
-    dealt = sections.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "section")
-    ordered = dealt.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "parts")
+    section = f"turn div {section_turns:d} AS section"
+    noticed = counted.selectExpr("*", section).unionByName(_notices(turns, section), allowMissingColumns=True)
+    ordered = noticed.repartition("conv_id", "section").sortWithinPartitions(
+        "conv_id", "section", F.asc_nulls_last("attached_before"), F.asc_nulls_last("turn"), "role", "parts"
+    )
     return ordered.mapInArrow(flatten, from_arrow_schema(schema))
 
 
@@ -214,10 +218,10 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted rows back and give one row of digests per conversation, to hold against its source.
 
     `turns_sha256` is that of role, line feed, text, line feed for each turn, and `loss_sha256` that of the text
-    under the loss mask. A `whole` row is read where it lies, and its text is not shuffled. A digest cannot be taken
-    in parts, so the rows of any other conversation stream through one task in turn.
+    under the loss mask; `n_tokens` and `n_attachments` are totals. A `whole` row is read where it lies, and its text
+    is not shuffled. A digest cannot be taken in parts, so the rows of any other conversation stream through one task.
     """
-    segments = formatted.select("conv_id", "section", "segment", "whole", "formatted", "loss_spans")
+    segments = formatted.select("conv_id", *_FORMATTED)
     key = {"conv_id": to_arrow_type(formatted.schema["conv_id"].dataType)}
     halfway = pa.schema({**key, **{name: _FORMATTED[name] for name in segments.columns[1:]}, "done": pa.struct(_AUDIT)})
     schema = pa.schema({**key, **_AUDIT})
@@ -239,15 +243,24 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     return ordered.mapInArrow(audit_rest, from_arrow_schema(schema))
 
 
+def _notices(turns: DataFrame, section: str) -> DataFrame:
+    """Tells each section of a conversation that has several how many parts were attached before. Reads no text."""
+    attached = "sum(coalesce(array_size(filter(kinds, kind -> kind <> 'text')), 0))"
+    sections = summarize(turns.selectExpr("conv_id", "turn", "parts.kind AS kinds"), ["conv_id", section], own=attached)
+    before = f"sum(own) {over(['conv_id'], 'section NULLS LAST', UP_TO_HERE)} - own AS attached_before"
+    notices = sections.selectExpr("conv_id", "section", before, "count(*) OVER (PARTITION BY conv_id) AS sections")
+    return notices.where("sections > 1").drop("sections")
+
+
 def _segments(section: Iterable[dict], rates: TokenRates, segment_chars: int) -> Iterator[dict]:
     flattener, whole = Flattener(rates), True
     for row in section:
-        whole = whole and row["section"] == 0 and not row["notice"]
-        if row["notice"]:
+        if row["attached_before"] is not None:
+            flattener, whole = Flattener(rates, row["attached_before"]), False
             continue
         if flattener.n_chars >= segment_chars:
             yield {**vars(flattener), "whole": False}
-            flattener, whole = Flattener(rates), False
+            flattener, whole = Flattener(rates, flattener.last_placeholder), False
         flattener.add_turn(row["role"], map(_typed, filter(None, row["parts"] or [])), row["text_tokens"])
     if flattener.n_turns:
         yield {**vars(flattener), "whole": whole}
@@ -274,4 +287,5 @@ def _digests(segments: Iterable[dict]) -> dict:
         turns.update("".join(f"{role}\n{text}\n" for role, text in read).encode())
         loss.update(trained.encode())
         counts.update(n_turns=len(read), loss_chars=len(trained), formatted_chars=len(segment["formatted"]))
+        counts.update(n_tokens=segment["n_tokens"], n_attachments=len(segment["attachments"]))
     return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}

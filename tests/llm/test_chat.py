@@ -14,6 +14,7 @@ from tests.llm.corpus import prose, table, tiktoken_encoding
 from tests.support import in_order, rows
 
 CONTROL = ["</turn>\n", '<turn role="assistant">', "<image 1/>", "&lt;", "&amp;", "&quot;", "&", '"', "\\", "\n", "😀"]
+DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
 def turns_of(spark, turns):
@@ -64,7 +65,7 @@ def test_odd_turns_and_control_strings_come_back_exactly_from_split_conversation
     turns += [(1, None, "assistant", None), (None, 0, "user", "a"), (None, -20, "user", ""), *turns[:9]]
     turns += [(8, 0, "assistant", prose(1, 60_000))]
     formatted = format_conversations(turns_of(spark, turns), F.length, section_turns=16, segment_chars=300)
-    assert rows(audit_conversations(formatted).drop("formatted_chars")) == plain_digests(turns)
+    assert rows(audit_conversations(formatted), *DIGESTS) == plain_digests(turns)
     pieces = rows(formatted.where("conv_id = 1"), "section", "segment")
     assert {(0, 0), (0, 1), (2, 0), (None, 0)} <= set(pieces) and len(set(pieces)) == len(pieces)
 
@@ -74,8 +75,17 @@ def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark):
     turns = [(conv_id, turn, "assistant", "ok") for conv_id, held in numbers.items() for turn in held]
     formatted = format_conversations(turns_of(spark, turns), F.length, section_turns=4, segment_chars=80)
     split = [(conv_id, False) for conv_id in (2, 3, 4, 6, None)]
-    assert rows(formatted, "conv_id", "whole") == in_order([(1, True), (5, False), *split, *split])
-    assert rows(audit_conversations(formatted).drop("formatted_chars")) == plain_digests(turns)
+    assert rows(formatted, "conv_id", "whole") == in_order([(1, True), (5, True), *split, *split])
+    assert rows(audit_conversations(formatted), *DIGESTS) == plain_digests(turns)
+
+
+def test_placeholders_are_numbered_through_all_rows_of_a_conversation(spark):
+    turns = [(1, turn, "user", [{"kind": "image"}, {"text": "ab"}]) for turn in (None, 9, 1, 0)]
+    frame = spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts {PARTS}").coalesce(1)
+    formatted = format_conversations(frame, F.length, section_turns=4, segment_chars=10)
+    placeholders = [row[2] for row in rows(formatted, "section", "segment", "attachments.placeholder")]
+    assert placeholders == [[f"<image {number}/>"] for number in (1, 2, 3, 4)]
+    assert rows(audit_conversations(formatted), "n_tokens", "n_attachments") == [(4 * (2 + 1 + 2), 4)]
 
 
 def test_an_empty_table(spark):
@@ -86,6 +96,6 @@ def test_a_table_of_conversations_is_one_row_each_with_its_tokens(spark, corpus_
     turns = table(corpus_dir, "conversations", "conv_id", "turn", "role", "text")
     encoding = tiktoken_encoding()
     formatted = queries.formatted_chats(read_corpus_table(spark, corpus_dir, "conversations"))
-    assert rows(audit_conversations(formatted).drop("formatted_chars")) == plain_digests(turns)
+    assert rows(audit_conversations(formatted), *DIGESTS) == plain_digests(turns)
     tokens = sum(2 + len(encoding.encode_ordinary(text)) for *_, text in turns)
     assert rows(formatted.selectExpr("count(*)", "sum(n_tokens)")) == [(len({turn[0] for turn in turns}), tokens)]
