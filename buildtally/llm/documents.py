@@ -3,7 +3,9 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Null is empty, and bytes that are not UTF-8 become U+FFFD.
 TEXT = "make_valid_utf8(coalesce(text, ''))"
@@ -29,6 +31,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread_table(spark, data_dir, "documents")
 
 
+def written_position(table: DataFrame) -> Column:
+    """A number that rises, with gaps, in the order in which a table's rows were written.
+
+    Spark numbers the files of a sorted table in that order, but reads them in another. The position is made of
+    a file's task number, its number within the task, and the row's index. Rows that come from no file keep their order.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task, file = (
+        F.coalesce(F.regexp_extract(origin["file_name"], pattern, 1).try_cast("bigint"), F.lit(0))
+        for pattern in (r"^part-(\d+)", r"-c(\d+)\.")
+    )
+    return F.shiftleft(task, 42) + F.shiftleft(file, 31) + origin["row_index"]
+
+
 def boxed(docs: DataFrame, /, **expressions: str) -> DataFrame:
     """The named expressions beside `document`, a struct of all columns, in which no name can clash with theirs."""
     return docs.selectExpr(*(f"{value} AS {name}" for name, value in expressions.items()), "struct(*) AS document")

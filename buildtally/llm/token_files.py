@@ -100,14 +100,19 @@ class WordEncoder:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, encoder: WordEncoder, end_id: int = 0, percentile: float = pfor.WIDTH_PERCENTILE
+    docs: DataFrame,
+    path: str,
+    encoder: WordEncoder,
+    end_id: int = 0,
+    percentile: float = pfor.WIDTH_PERCENTILE,
+    order_by: str = "doc_id",
 ) -> None:
-    """Write the ids of all texts, each followed by `end_id`, in ascending order of `doc_id`.
+    """Write the ids of all texts, each followed by `end_id`, in ascending order of the column `order_by`.
 
     The new files replace earlier ones at `path` all at once or not at all. A null or empty text is just the end
-    id, and a very long one lengthens its segment. Every row is written: those with a null id come last, and those
-    with equal ids in the order of a hash of their texts. An empty table gives files without segments.
-    The texts are shuffled once, into `spark.sql.shuffle.partitions` ranges of ids at most.
+    id, and a very long one lengthens its segment. Every row is written: those with a null key come last, and those
+    with equal keys in the order of a hash of their texts. An empty table gives files without segments.
+    The texts are shuffled once, into `spark.sql.shuffle.partitions` ranges at most.
     """
 
     def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,10 +125,11 @@ def write_token_files(
                     written += segment["n_tokens"]
                 yield pa.RecordBatch.from_pylist(segments, _SEGMENT)
 
-    spark, order = docs.sparkSession, ["unnamed", "doc_id"]
+    spark, order = docs.sparkSession, ["unnamed", "key"]
     # A Python worker keeps a broadcast value from one task to the next, and with it the words that it has met.
     per_worker = spark.sparkContext.broadcast({})
-    rows = docs.selectExpr("doc_id IS NULL AS unnamed", "bigint(doc_id) AS doc_id", f"{TEXT} AS text")
+    keys = (f"{order_by} IS NULL AS unnamed", f"{order_by} AS key")
+    rows = docs.selectExpr(*keys, "bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     parts = rows.repartitionByRange(*order).selectExpr("*", "xxhash64(text) AS tie").sortWithinPartitions(*order, "tie")
     with new_version(spark, path) as location:
         packed = parts.mapInArrow(pack_part, from_arrow_schema(_SEGMENT))

@@ -11,10 +11,10 @@ import pytest
 import corpus_pipeline
 from buildtally.llm.mixing import CYCLIC_WEIGHTS, Mix
 from buildtally.llm.simhash import fingerprint
-from tests.llm.corpus import COLUMNS, documents, odd_rows, table, tiktoken_encoding
+from tests.llm.corpus import COLUMNS, documents, odd_rows, prose, table, tiktoken_encoding
 from tests.llm.test_mixing import plain_targets
 from tests.llm.test_simhash import distance
-from tests.support import in_order, rows
+from tests.support import in_order, rows, settings
 
 
 def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus_dir, tmp_path):
@@ -61,7 +61,25 @@ def test_every_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, cor
         assert docs.columns == COLUMNS
         stage(spark, docs, corpus_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-    assert (docs.columns, docs.isEmpty()) == (["doc_id", "token_ids", "token_offsets"], not given)
+    assert (docs.columns, docs.isEmpty()) == (["doc_id", "token_ids", "token_offsets", "position"], not given)
+
+    clean, unique, distant, mixed = (
+        rows(spark.read.parquet(str(tmp_path / name)), *COLUMNS[:3]) for name, _ in corpus_pipeline.STAGES[:-1]
+    )
+    assert Counter(given) >= Counter(clean) >= Counter(unique) >= Counter(distant) and set(mixed) <= set(distant)
+    assert len(unique) == len({b"".join((text or "").encode().split()) for _, text, _ in clean})
+    encoding = tiktoken_encoding()
+    assert rows(docs, "doc_id", "token_ids") == in_order((i, encoding.encode_ordinary(text)) for i, text, _ in mixed)
+
+
+def test_positions_give_the_schedule_back_from_several_files(spark, tmp_path):
+    given = documents(spark, [(n, prose(n, 5 + 40 * (n % 7)), "abc"[n % 3]) for n in range(150)])
+    mixed = corpus_pipeline.mixed(spark, given, "")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed.write.option("maxRecordsPerFile", 30).parquet(f"{tmp_path}/mixed")
+    assert len(list(tmp_path.glob("mixed/*.parquet"))) > 4
+    tokens = corpus_pipeline.encoded(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert [doc_id for _, doc_id in rows(tokens, "position", "doc_id")] == [row.doc_id for row in mixed.collect()]
 
 
 def test_a_stopped_run_resumes_after_its_last_stage_and_a_new_run_starts_afresh(spark, tmp_path, monkeypatch, capsys):

@@ -83,6 +83,12 @@ def test_odd_rows_form_one_stream_over_several_files(spark, odd_docs, encoder, t
     assert rows(read_token_files(spark, str(tmp_path), expected[12][1] - 1, expected[30][1])) == expected[11:30]
 
 
+def test_a_mix_is_written_in_the_order_of_its_positions(spark, encoder, tmp_path):
+    mix = [(2, "again", "a"), (1, "once", "b"), (2, "again", "c")]
+    write_token_files(documents(spark, mix[::-1]), str(tmp_path), encoder, order_by="source")
+    assert rows(read_token_files(spark, str(tmp_path))) == sorted(stream([row[:2] for row in mix]))
+
+
 def test_a_stopped_write_keeps_the_old_files_and_an_empty_table_replaces_them(spark, no_docs, encoder, tmp_path):
     write_token_files(documents(spark, [(1, "old")]), str(tmp_path), encoder)
     with stopping(token_files, "summarize"), pytest.raises(Stop):
