@@ -8,16 +8,18 @@ are processed whole, and an empty table stays empty. Each stage says what it mak
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buildtally.llm.byte_bpe import encode_documents
-from buildtally.llm.documents import read_documents
+from buildtally.llm.documents import read_documents, written_position
 from buildtally.llm.exact_dedup import deduplicate
 from buildtally.llm.mixing import CYCLIC_WEIGHTS, Mix
 from buildtally.llm.queries import toxicity_model, training_codec
 from buildtally.llm.simhash import drop_near_duplicates
 from buildtally.llm.toxicity import drop_toxic
 from buildtally.session import open_session
-from buildtally.sinks.batches import BatchFolder
+from buildtally.sinks.folders import Folder
+from buildtally.sinks.lock import writer_lock
 from buildtally.workspace import fresh_folder
 
 
@@ -46,8 +48,13 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The `doc_id`, `token_ids` and `token_offsets` of every row, repeated ones included."""
-    return encode_documents(docs, training_codec())
+    """The `doc_id`, `token_ids` and `token_offsets` of every row, repeated ones included, and its `position`.
+
+    Ordering by `position` gives the rows as the stage before wrote them: in the order of the mixing schedule.
+    """
+    placed = docs.select(F.struct("doc_id", written_position(docs).alias("position")).alias("doc_id"), "text")
+    tokens = encode_documents(placed, training_codec())
+    return tokens.select("doc_id.doc_id", "token_ids", "token_offsets", "doc_id.position")
 
 
 STAGES = [
@@ -62,25 +69,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each writes a Parquet table, which is what the next one reads.
 
-    A stage's table appears whole or not at all, and no earlier one is overwritten. Every call starts from the
-    documents as they are now, unless it is asked to `resume` after the last stage that `output_dir` saw completed.
+    A stage's table counts once Spark has marked it complete, and no earlier one is overwritten. Every call starts
+    from the documents as they are now, unless it is asked to `resume` after the last completed stage.
     """
-    folder = BatchFolder(spark, output_dir or fresh_folder(spark, "corpus"))
-    with folder.exclusive():
-        done = stage_tables(spark, folder.path) if resume else {}
+    output_dir = output_dir or fresh_folder(spark, "corpus")
+    tables = Folder(spark, f"{output_dir}/stages")
+    with writer_lock(Folder(spark, output_dir)):
+        done = stage_tables(spark, output_dir) if resume else {}
         docs = next(reversed(done.values())) if done else read_documents(spark, sf_dir)
-        for number, (name, stage) in enumerate(STAGES):
+        for name, stage in STAGES:
             if name not in done:
-                with folder.batch(label=name, whole=number == 0) as batch:
-                    stage(spark, docs, sf_dir).write.parquet(folder.location(name, batch))
-                docs = spark.read.parquet(folder.location(name, batch))
+                path = f"{tables.path}/{len(tables.names()):06d}-{name}"
+                stage(spark, docs, sf_dir).write.parquet(path)
+                docs = spark.read.parquet(path)
     return docs
 
 
 def stage_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """What each completed stage of the latest run wrote, by its name and in order."""
-    folder = BatchFolder(spark, output_dir)
-    return {name: spark.read.parquet(folder.location(name, batch)) for batch, name in folder.labels().items()}
+    tables, latest = Folder(spark, f"{output_dir}/stages"), {}
+    for entry in sorted(tables.names()):
+        if tables.subfolder(f"{entry}/_SUCCESS").exists():
+            name = entry.partition("-")[2]
+            latest = ({} if name == STAGES[0][0] else latest) | {name: f"{tables.path}/{entry}"}
+    return {name: spark.read.parquet(path) for name, path in latest.items()}
 
 
 def main(arguments: list[str] | None = None) -> None:
