@@ -65,6 +65,16 @@ def test_slots_hold_full_blocks_of_one_source_and_every_prefix_is_balanced(piece
         assert all(abs(so_far[name] - count * share / len(order)) < 4 for name, share in blocks.items())
 
 
+def test_slots_go_to_the_source_under_their_van_der_corput_point(pieces):
+    _, targets = plain_targets(set(odd_rows()))
+    sources = sorted(targets, key=lambda source: (source is not None, source))
+    owners = [source for source in sources for _ in range(0, round(targets[source]), BLOCK)]
+    bits = (len(owners) - 1).bit_length()
+    points = {slot: int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits)}
+    expected = {slot: owners[point] for slot, point in points.items() if point < len(owners)}
+    assert {piece.slot: piece.key.source for piece in pieces} == expected
+
+
 def test_no_word_is_taken_twice_in_a_pass_and_passes_differ_in_order(pieces):
     reached, passes = Counter(), defaultdict(list)
     for piece in pieces:
