@@ -1,3 +1,3 @@
 """Build-history analytics for continuous-integration fleets, on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

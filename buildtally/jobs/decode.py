@@ -1,26 +1,43 @@
 """Keeping the server's raw answers as typed tables, with the failed and damaged ones set aside.
 
 Both tables have a folder per `status`: 'ok' holds decoded fields, 'http_error' and 'malformed' hold bodies.
+A later run decodes only the files that have landed since. If an older file has changed, it starts afresh.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.operators.frames import first_rows
-from buildtally.sinks.batches import new_version
-from buildtally.sinks.layout import save
+from buildtally.sinks.batches import BatchFolder
 from buildtally.sources.answers import decode_details, decode_listings
-
-
-def store_listings(job_listings: DataFrame, output_dir: str) -> DataFrame:
-    """Write each listing once, decoded, as the table `listings` and return what it holds."""
-    return _store_once(decode_listings(job_listings), "listing_id", output_dir, "listings")
-
-
-def store_details(detail_responses: DataFrame, output_dir: str) -> DataFrame:
-    """Write each answer about a build once, decoded, as the table `details` and return what it holds."""
-    return _store_once(decode_details(detail_responses), "response_id", output_dir, "details")
-
-
-def _store_once(decoded: DataFrame, answer_id: str, output_dir: str, table: str) -> DataFrame:
-    with new_version(decoded.sparkSession, output_dir) as place:
-        return save(first_rows(decoded, [answer_id], "fetched_at"), place(table), "status")
+from buildtally.sources.arrivals import file_changes, unseen_rows
+from buildtally.sources.tables import read_table
+
+
+def store_listings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Keep each listing once, decoded, in the table `listings` and return what it holds."""
+    return _store_once(BatchFolder(spark, output_dir), "listings", input_dir, "job_listings", decode_listings)
+
+
+def store_details(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Keep each answer about a build once, decoded, in the table `details` and return what it holds."""
+    return _store_once(BatchFolder(spark, output_dir), "details", input_dir, "detail_responses", decode_details)
+
+
+def _store_once(
+    folder: BatchFolder, table: str, input_dir: str, source: str, decode: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    with folder.exclusive():
+        files = file_changes(folder.spark, input_dir, {source: folder.note(source)})[source]
+        answers = read_table(folder.spark, input_dir, source, files=files.condition)
+        answer_id, schema = answers.columns[0], dict(decode(answers.limit(0)).dtypes)
+        if files.before != files.now:
+            if files.before:
+                kept = folder.read(table, schema)
+                answers = unseen_rows(answers, kept, kept.selectExpr(f"max({answer_id})").first()[0])
+            with folder.batch() as batch:
+                path = batch.extend(table) if files.before else batch.replace(table)
+                first_rows(decode(answers), [answer_id], "fetched_at").write.parquet(path, partitionBy="status")
+                batch.notes[source] = files.now
+        return folder.read(table, schema)

@@ -266,7 +266,7 @@ ANTI JOIN (SELECT * FROM fetches WHERE finished) USING (job, number)
 
 def listing_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The build numbers that each job has announced. Unusable listings are set aside with the reason."""
-    stored = store_listings(read_table(spark, data_dir, "job_listings"), output_dir or fresh_folder(spark, "listings"))
+    stored = store_listings(spark, data_dir, output_dir or fresh_folder(spark, "listings"))
     return listings.announced_builds(stored.where(USABLE))
 
 
@@ -280,8 +280,7 @@ FROM entries GROUP BY job, number
 
 def detail_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw answers about single builds as a typed table. Failed and damaged ones are set aside with their bodies."""
-    responses = read_table(spark, data_dir, "detail_responses")
-    return detail_overview(store_details(responses, output_dir or fresh_folder(spark, "details")))
+    return detail_overview(store_details(spark, data_dir, output_dir or fresh_folder(spark, "details")))
 
 
 DETAIL_SCAN_SQL = f"""

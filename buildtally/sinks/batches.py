@@ -20,6 +20,9 @@ from buildtally.schemas import Schema, ddl
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.lock import writer_lock
 
+# A table that a stream adds to is written anew as one batch once it has this many.
+MOST_BATCHES = 256
+
 
 class Marker(NamedTuple):
     """The batches of each table, oldest first, and the notes that runs have left for later ones."""
@@ -122,14 +125,15 @@ def new_version(spark: SparkSession, path: str) -> Iterator[Callable[[str], str]
 
 
 def current_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A table as the last completed `new_version` of a folder wrote it."""
+    """A table as the last completed run left it."""
     return current_tables(spark, path, table)[0]
 
 
 def current_tables(spark: SparkSession, path: str, *tables: str) -> list[DataFrame]:
-    """Several tables, all from the same `new_version` even if another is completed meanwhile."""
+    """Several tables, all as the same run left them, even if another is completed meanwhile."""
     folder = BatchFolder(spark, path)
     written = folder.marker().tables
     if not written.keys() >= set(tables):
         raise MissingTableError(f"no run has been completed in {path}")
-    return [spark.read.parquet(folder.location(table, written[table][-1])) for table in tables]
+    locations = {table: [folder.location(table, batch) for batch in written[table]] for table in tables}
+    return [spark.read.parquet(*locations[table], basePath=f"{path}/{table}").drop("batch") for table in tables]

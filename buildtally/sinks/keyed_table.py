@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buildtally.operators.frames import over
 from buildtally.operators.joins import sieve
 from buildtally.schemas import Schema
-from buildtally.sinks.batches import BatchFolder
+from buildtally.sinks.batches import MOST_BATCHES, BatchFolder
 from buildtally.workspace import measured_checkpoint
 
 _ROWS = "rows"
@@ -39,6 +39,8 @@ class KeyedTable:
         with self.folder.batch() as batch:
             ordered.write.parquet(batch.replace(_ROWS) if whole else batch.extend(_ROWS))
             batch.notes |= notes
+        if len(batch.tables[_ROWS]) >= MOST_BATCHES:
+            self.compact()
         return self.changes([batch.number])
 
     def insert(self, rows: DataFrame) -> None:

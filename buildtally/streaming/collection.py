@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from buildtally.errors import BuildtallyError
 from buildtally.functions.builds import FINISHED
 from buildtally.jobs.collect import store_records
-from buildtally.jobs.publish import publish_reports
+from buildtally.jobs.publish import ReportHistogram, cells_of_jobs, publish_histogram
+from buildtally.jobs.tally import SERIES, Tally
 from buildtally.operators.frames import summarize
 from buildtally.operators.history import BY_BUILD
-from buildtally.operators.joins import sieve
 from buildtally.operators.listings import listing_entries
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records, finished_builds
+from buildtally.operators.stats import fold_histogram
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.schemas import BUILD_KEY, INPUT_TABLES
 from buildtally.sinks.history_table import HistoryTable
@@ -111,8 +112,10 @@ class LiveRefresh(LiveJob):
                 lambda: store_records(self.history, records, details),
                 lambda: self.rejected.upsert(answers.where(f"NOT {USABLE}").selectExpr(*_REJECTED_ANSWER).distinct()),
             )
-            builds = sieve(self.history.builds(), answers, ["job"])
-            publish_reports(self.reports, builds, ReportRange(self._clock(), self._range_hours), touched)
+            period = ReportRange(self._clock(), self._range_hours)
+            tally = Tally(self.spark, f"{self.path}/tally").catch_up(self.history, period.start)
+            cells = fold_histogram(cells_of_jobs(tally, touched), SERIES, period.width, period.cutoff)
+            publish_histogram(self.reports, ReportHistogram.of(cells), period, touched)
 
     def read(self) -> DataFrame:
         """The job statistics of the current reports."""

@@ -18,7 +18,7 @@ from buildtally.operators.joins import sieve
 from buildtally.operators.stats import HAS_BUILDS, OUTCOMES, as_histogram, histogram_stats
 from buildtally.operators.streaks import build_tails, merge_tails
 from buildtally.schemas import BUILD_RECORD, METRICS, Schema, ddl, subset
-from buildtally.sinks.batches import BatchFolder
+from buildtally.sinks.batches import MOST_BATCHES, BatchFolder
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.streaming.changes import build_changes
 from buildtally.streaming.live_job import LiveJob
@@ -89,14 +89,23 @@ class _CountingJob(LiveJob):
         if not found["rows"]:
             return
         if self._counts.note("epoch") != epoch:
-            with self._counts.batch() as batch:
-                changes.sortWithinPartitions(*self._keys).write.parquet(batch.extend("cells"))
-                batch.notes["epoch"] = epoch
+            self._count(changes, epoch)
         touched = changes.selectExpr(*self._keys).distinct()
-        counted = self._counts.read("cells", {**self._cell, "builds": "bigint"})
-        counted = sieve(counted.where(_on_days(found["days"])) if dated else counted, changes, self._keys)
-        cells = summarize(counted, self._cell, **totals("builds")).where("builds > 0")
-        self.table.upsert(self.results(cells).join(touched, self._keys, "right"))
+        counted = sieve(self._counted().where(_on_days(found["days"]) if dated else "true"), changes, self._keys)
+        self.table.upsert(self.results(self._totals(counted)).join(touched, self._keys, "right"))
+
+    def _count(self, changes: DataFrame, epoch: int) -> None:
+        with self._counts.batch() as batch:
+            anew = len(batch.tables.get("cells", [])) >= MOST_BATCHES
+            cells = self._totals(self._counted().union(changes)) if anew else changes
+            cells.sortWithinPartitions(*self._keys).write.parquet((batch.replace if anew else batch.extend)("cells"))
+            batch.notes["epoch"] = epoch
+
+    def _counted(self) -> DataFrame:
+        return self._counts.read("cells", {**self._cell, "builds": "bigint"})
+
+    def _totals(self, counted: DataFrame) -> DataFrame:
+        return summarize(counted, self._cell, **totals("builds")).where("builds > 0")
 
 
 class LiveBrokenJobs(_CountingJob):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from buildtally.jobs.collector import Collector
-from buildtally.plans.collection import ingest_ledger
+from buildtally.plans.collection import detail_scan, ingest_ledger, listing_scan
 from buildtally.plans.runs import mixed_fleet_refresh
 from buildtally.schemas import METRICS
 from buildtally.sinks.history_table import HistoryTable
@@ -154,3 +154,18 @@ def test_a_job_that_was_held_up_catches_up_once_it_is_repaired_and_only_the_repa
     repaired = mixed_fleet_refresh(spark, write_tables(tmp_path / "second", **tables), out)
     assert set(rows(repaired, "job", "stored", "added")) == {("damaged", 2, 1), ("unconfigured", 0, 1)}
     assert parsed == [damage["line"]]
+
+
+def test_a_later_scan_adds_only_the_answers_that_have_landed_since(spark, tmp_path, parsed):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    polls, fetched = [listing([1]), listing([1, 2])], [response(fetch(1)), response(fetch(2), body="{")]
+    deliver(folder, job_listings=polls[:1], detail_responses=fetched[:1])
+    for scan in (listing_scan, detail_scan):
+        scan(spark, str(folder), out)
+
+    spoil(folder.glob("*/*"))
+    parsed.clear()
+    deliver(folder, job_listings=polls, detail_responses=fetched)
+    assert rows(listing_scan(spark, str(folder), out), "number", "listings") == [(1, 2), (2, 1)]
+    assert rows(detail_scan(spark, str(folder), out), "number", "status") == [(1, "ok"), (2, "malformed")]
+    assert parsed == [polls[1]["body"], "{"]

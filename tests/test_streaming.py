@@ -14,7 +14,8 @@ from buildtally.plans import streams
 from buildtally.plans.catalog import QUERIES
 from buildtally.plans.streams import STREAM_BUILD_STATUS_SQL, stream_counts_lateness_limit
 from buildtally.schemas import INPUT_TABLES
-from buildtally.streaming import collection
+from buildtally.sinks import keyed_table
+from buildtally.streaming import collection, restating
 from buildtally.streaming.collection import LiveBuildStatus, LiveIngest, LiveListedDetails, LiveRefresh
 from buildtally.streaming.copies import thin_copies
 from buildtally.streaming.counting import LiveHourlyCounts
@@ -87,7 +88,7 @@ def test_reports_catch_up_after_a_stop_between_storing_and_publishing(spark, tmp
 
     # The cut-off body is made up for the test.
     answers = [response(fetch(2, "FAILURE")), response(fetch(3, "UNSTABLE")), response(fetch(4), body='{"res')]
-    report = feeder.deliver(answers, stop=stopping(collection, "publish_reports", after=False))
+    report = feeder.deliver(answers, stop=stopping(collection, "publish_histogram", after=False))
     assert rows(report, "job", "success", "failure") == [("job", 1, 1), ("other", 1, 0)]
     assert rows(job.history.builds("job"), "number") == [(1,), (2,), (3,)]
     assert rows(job.rejected.read(), "number", "status", "body") == [(4, "malformed", '{"res')]
@@ -150,7 +151,9 @@ def test_one_query_reads_a_table_in_batches_that_follow_its_ids(spark, tmp_path,
     assert (len(runs), len(set(runs))) == (4, 1) and sum(numbers, []) == [(number,) for number in range(40)]
 
 
-def test_broken_jobs_follow_start_order_and_not_arrival(spark, tmp_path):
+def test_broken_jobs_follow_start_order_and_not_arrival_while_their_tables_are_compacted(spark, tmp_path, monkeypatch):
+    for module in (restating, keyed_table):
+        monkeypatch.setattr(module, "MOST_BATCHES", 2)
     feeder = Feeder(LiveBrokenJobs(spark, str(tmp_path)), "build_history")
     failures = [record(day, "FAILURE", f"2025-10-0{day}") for day in (1, 3, 4)]
     assert rows(feeder.deliver(failures)) == [("job", 3, at("2025-10-01"), None)]
