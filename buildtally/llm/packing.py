@@ -9,13 +9,13 @@ unsigned 32-bit integers, and a loss mask has one byte for each id.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from buildtally.llm.arrays import SLICE_BYTES, batches_of, offsets_of, ranges, rows_of, runs_of, slices_of
@@ -35,6 +35,7 @@ _SEQUENCE = pa.schema(
         "loss_mask": pa.binary(),
     }
 )
+_Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class Limits(NamedTuple):
@@ -62,19 +63,8 @@ def encode_examples(docs: DataFrame, encoder: WordEncoder, prompt: str = "''", e
 
     `prompt` is a SQL expression; its ids bear no loss, and all others do. A null prompt or text is empty.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seasoned = per_worker.value.setdefault("encoder", encoder)
-        for batch in batches:
-            sizes = pc.add(pc.binary_length(batch["prompt"]), pc.binary_length(batch["text"])).to_numpy()
-            for rows in runs_of(sizes, 2 * SLICE_BYTES):
-                yield _examples(batch[rows], seasoned, end_id)
-
-    # A Python worker keeps a broadcast value from one task to the next, and with it the words that it has met.
-    per_worker = docs.sparkSession.sparkContext.broadcast({})
-    asked = f"make_valid_utf8(coalesce({prompt}, '')) AS prompt"
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", asked, f"{TEXT} AS text")
-    return texts.mapInArrow(encode, "doc_id bigint, ids binary, loss_mask binary")
+    encode = _encoding(docs.sparkSession, encoder, end_id)
+    return _texts(docs, prompt).mapInArrow(encode, "doc_id bigint, ids binary, loss_mask binary")
 
 
 def pack_examples(
@@ -91,17 +81,16 @@ def pack_examples(
     ids that the mask does not reach bear loss. Ties go to the longer, then the earlier example. An empty table
     gives an empty one. Which examples share a sequence follows from the input's partitions and the `window`.
     """
-    if min(*limits, window) < 1:
-        raise ValueError("the limits and the window must be positive")
+    given = examples.selectExpr("bigint(doc_id) AS doc_id", "ids", "loss_mask").where("ids IS NOT NULL")
+    return _sequences(given, _packing(limits, pad_id, window))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for example in rows_of(batches) for piece in _pieces(example, limits))
-        sequences = (_sequence(members, limits, pad_id) for members in _packed(pieces, limits, window))
-        return batches_of(sequences, _SEQUENCE, size=lambda sequence: len(sequence["ids"]))
 
-    given = examples.selectExpr("bigint(doc_id) AS doc_id", "ids", "loss_mask").where("ids IS NOT NULL")
-    packed = given.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
-    return packed.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
+def pack_texts(
+    docs: DataFrame, encoder: WordEncoder, limits: Limits = Limits(), prompt: str = "''", end_id: int = 0
+) -> DataFrame:
+    """`encode_examples` and `pack_examples` in one Python worker rather than two. The end id also pads."""
+    encode, pack = _encoding(docs.sparkSession, encoder, end_id), _packing(limits, end_id, WINDOW_PIECES)
+    return _sequences(_texts(docs, prompt), lambda batches: pack(encode(batches)))
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
@@ -133,6 +122,40 @@ def dot_product_bins(demands: list[tuple[int, ...]], capacity: tuple[int, ...])
         yield members
 
 
+def _texts(docs: DataFrame, prompt: str) -> DataFrame:
+    asked = f"make_valid_utf8(coalesce({prompt}, '')) AS prompt"
+    return docs.selectExpr("bigint(doc_id) AS doc_id", asked, f"{TEXT} AS text")
+
+
+def _sequences(rows: DataFrame, pack: _Step) -> DataFrame:
+    packed = rows.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
+    return packed.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
+
+
+def _encoding(spark: SparkSession, encoder: WordEncoder, end_id: int) -> _Step:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seasoned = per_worker.value.setdefault("encoder", encoder)
+        for batch in batches:
+            sizes = pc.add(pc.binary_length(batch["prompt"]), pc.binary_length(batch["text"])).to_numpy()
+            for rows in runs_of(sizes, 2 * SLICE_BYTES):
+                yield _examples(batch[rows], seasoned, end_id)
+
+    # A Python worker keeps a broadcast value from one task to the next, and with it the words that it has met.
+    per_worker = spark.sparkContext.broadcast({})
+    return encode
+
+
+def _packing(limits: Limits, pad_id: int, window: int) -> _Step:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for example in rows_of(batches) for piece in _pieces(example, limits))
+        sequences = (_sequence(members, limits, pad_id) for members in _packed(pieces, limits, window))
+        return batches_of(sequences, _SEQUENCE, size=lambda sequence: len(sequence["ids"]))
+
+    if min(*limits, window) < 1:
+        raise ValueError("the limits and the window must be positive")
+    return pack
+
+
 def _examples(docs: pa.RecordBatch, encoder: WordEncoder, end_id: int) -> pa.RecordBatch:
     encoded, offsets = encoder.encode(pa.concat_arrays([docs["prompt"], docs["text"]]))
     starts, lengths = (values.reshape(2, -1).T.ravel() for values in (offsets[:-1], np.diff(offsets)))

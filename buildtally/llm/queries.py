@@ -11,7 +11,7 @@ from buildtally.llm.documents import read_corpus_table, read_documents, read_spr
 from buildtally.llm.exact_dedup import deduplicate
 from buildtally.llm.line_dedup import remove_repeated_chunks
 from buildtally.llm.mixing import CYCLIC_WEIGHTS, Mix
-from buildtally.llm.packing import Limits, encode_examples, pack_examples, packed_pieces
+from buildtally.llm.packing import Limits, pack_texts, packed_pieces
 from buildtally.llm.simhash import near_duplicate_groups
 from buildtally.llm.token_counts import TokenCounter, count_tokens
 from buildtally.llm.token_files import WordEncoder, read_token_files, write_token_files
@@ -110,7 +110,7 @@ def packed_documents(
 ) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; return each piece's place and its checksum as found there."""
     encoder = WordEncoder(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
-    pieces = packed_pieces(pack_examples(encode_examples(read_documents(spark, data_dir), encoder), limits))
+    pieces = packed_pieces(pack_texts(read_documents(spark, data_dir), encoder, limits))
     checksum = "crc32(ids) AS ids_crc32"
     return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
