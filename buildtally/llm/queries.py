@@ -128,7 +128,7 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 leading whitened components of every usable embedding, what each explains, and how white they are."""
-    integers = read_spread_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{FIXED_POINT} AS embedding")
+    integers = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{FIXED_POINT} AS embedding")
     vectors = _with_deviations(usable_vectors(integers))
     blocks = RowBlocks.of(vectors, keep=("vec_id", "deviation"))
     whitening = fit_whitening(blocks)

@@ -2,7 +2,8 @@
 
 The centred rows are indexed into the blocks of a tall matrix X. The scatter is X's transpose times X, whose
 eigenvectors are found where the application starts, and the whitened rows are X times the whitening matrix.
-Only matrices of dimensions by dimensions and the blocks' coordinates leave the executors.
+MLlib gathers the coordinates of all blocks of a product in one place, so X is multiplied in slabs of bounded size.
+Beside those coordinates, only matrices of dimensions by dimensions leave the executors.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,14 +20,16 @@ from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from buildtally.llm.arrays import offsets_of
+from buildtally.llm.arrays import offsets_of, runs_of
 from buildtally.llm.vectors import Vectors, matrix_of
 from buildtally.operators.frames import summarize
-from buildtally.workspace import checkpoint
+from buildtally.sinks.layout import save
+from buildtally.workspace import fresh_folder
 
 COMPONENTS = 32
-BLOCK_VALUES = 1 << 18
-BLOCKS_PER_TASK = 16
+# A block reaches the JVM as a list, at a cost that grows with the square of its size.
+BLOCK_VALUES = 1 << 15
+BLOCKS_PER_TASK, BLOCKS_PER_SLAB = 128, 1 << 19
 
 
 class Whitening(NamedTuple):
@@ -37,18 +40,34 @@ class Whitening(NamedTuple):
     explained: np.ndarray
 
 
+class _Slab(NamedTuple):
+    """The blocks of some successive parts, and the number among them of each part's first."""
+
+    table: DataFrame
+    firsts: dict[int, int]
+    n_blocks: int
+
+    @property
+    def tasks(self) -> int:
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        return max(min(self.n_blocks, cores), -(-self.n_blocks // BLOCKS_PER_TASK))
+
+    def coordinates(self, across: int) -> Callable[[Row], tuple[int, int]]:
+        firsts = self.firsts
+        return lambda block: divmod(firsts[block.part] + block.place, across)
+
+
 @dataclass(frozen=True)
 class RowBlocks:
     """Vectors in numbered blocks of at most `height` rows, kept in the shared folder so that no number can change.
 
     A row of `table` is one block: its `part` and `place` there, its `values` and their column `sums`, and the
-    `carried` columns of its rows. `firsts` has the number of each part's first block.
+    `carried` columns of its rows. `parts` lists each part with its number of blocks, in order.
     """
 
     table: DataFrame
     carried: StructType
-    firsts: dict[int, int]
-    n_blocks: int
+    parts: list[tuple[int, int]]
     height: int
     count: int
     dimensions: int
@@ -68,12 +87,10 @@ class RowBlocks:
 
         rows = vectors.rows.selectExpr(f"struct({', '.join(keep)}) AS kept", "embedding AS vector")
         columns = "part bigint, place bigint, height bigint, carried binary, values binary, sums array<double>"
-        table = checkpoint(rows.mapInArrow(cut, columns))
+        table = save(rows.mapInArrow(cut, columns), fresh_folder(rows.sparkSession, "blocks"))
         parts = sorted(summarize(table, ["part"], blocks="count(*)", height="max(height)").collect())
-        *firsts, n_blocks = offsets_of(np.array([part.blocks for part in parts], int)).tolist()
         height = max((part.height for part in parts), default=0)
-        numbered = {part.part: first for part, first in zip(parts, firsts)}
-        return cls(table, rows.schema["kept"].dataType, numbered, n_blocks, height, vectors.count, dimensions)
+        return cls(table, rows.schema["kept"].dataType, [part[:2] for part in parts], height, vectors.count, dimensions)
 
     @cached_property
     def mean(self) -> np.ndarray:
@@ -83,13 +100,13 @@ class RowBlocks:
 
     def covariance(self) -> np.ndarray:
         """The scatter of the centred rows over their number. No task holds more than a few blocks of the product."""
-        if not self.count:
-            return np.zeros((self.dimensions, self.dimensions))
-        tall = self._matrix(self.mean, across=1).cache()
-        splits = max(min(self.n_blocks, len(self.firsts)), -(-self.n_blocks // BLOCKS_PER_TASK))
-        # Unless the inner dimension is split, one task gets every block. The Python wrapper lacks that argument.
-        product = tall.transpose()._java_matrix_wrapper.call("multiply", tall._java_matrix_wrapper._java_model, splits)
-        return BlockMatrix(product, self.dimensions, self.dimensions).toLocalMatrix().toArray() / self.count
+        scatter = np.zeros((self.dimensions, self.dimensions))
+        for slab in self._slabs():
+            tall = self._matrix(slab, self.mean, across=1).cache()
+            # Unless the inner dimension is split, one task gets every block. The Python wrapper lacks that argument.
+            left, right = tall.transpose()._java_matrix_wrapper, tall._java_matrix_wrapper._java_model
+            scatter += BlockMatrix(left.call("multiply", right, slab.tasks), *scatter.shape).toLocalMatrix().toArray()
+        return scatter / max(1, self.count)
 
     def projected(self, mean: np.ndarray, matrix: np.ndarray) -> "RowBlocks":
         """Every row minus `mean`, times `matrix`.
@@ -101,19 +118,22 @@ class RowBlocks:
             return replace(self, dimensions=matrix.shape[1])
         if len(matrix) != self.dimensions:
             raise ValueError(f"the vectors have {self.dimensions} dimensions, and the matrix is for {len(matrix)}")
-        spark, across, factor = self.table.sparkSession, isqrt(self.n_blocks), _dense(matrix)
-        copies = spark.sparkContext.range(across, numSlices=-(-self.n_blocks // BLOCKS_PER_TASK))
-        sizes = (*matrix.shape, across * matrix.shape[0], across * matrix.shape[1])
-        product = self._matrix(mean, across).multiply(BlockMatrix(copies.map(lambda n: ((n, n), factor)), *sizes))
+        spark, factor = self.table.sparkSession, _dense(matrix)
 
         def refilled(pair: tuple[Row, DenseMatrix]) -> tuple:
             block, values = pair
             return *block, *_contents(values.toArray()[: block.height]).values()
 
-        blocks = self.table.drop("values", "sums").rdd.keyBy(self._coordinates(across))
-        joined = blocks.join(product.blocks, len(self.firsts)).values().map(refilled)
-        table = checkpoint(spark.createDataFrame(joined, self.table.schema, verifySchema=False))
-        return replace(self, table=table, dimensions=matrix.shape[1])
+        path = fresh_folder(spark, "blocks")
+        for slab in self._slabs():
+            across = isqrt(slab.n_blocks)
+            diagonal = spark.sparkContext.range(across, numSlices=slab.tasks).map(lambda n: ((n, n), factor))
+            copies = BlockMatrix(diagonal, *matrix.shape, across * matrix.shape[0], across * matrix.shape[1])
+            product = self._matrix(slab, mean, across).multiply(copies)
+            blocks = slab.table.drop("values", "sums").rdd.keyBy(slab.coordinates(across))
+            joined = blocks.join(product.blocks, slab.tasks).values().map(refilled)
+            spark.createDataFrame(joined, self.table.schema, verifySchema=False).write.parquet(path, mode="append")
+        return replace(self, table=spark.read.schema(self.table.schema).parquet(path), dimensions=matrix.shape[1])
 
     def rows(self, name: str = "embedding") -> DataFrame:
         """One row per vector: its carried columns, and its components under the given name."""
@@ -129,21 +149,24 @@ class RowBlocks:
         schema = StructType([*self.carried, StructField(name, ArrayType(DoubleType()))])
         return self.table.select("carried", "values").mapInArrow(unpack, schema)
 
-    def _coordinates(self, across: int) -> Callable[[Row], tuple[int, int]]:
-        firsts = self.firsts
-        return lambda block: divmod(firsts[block.part] + block.place, across)
+    def _slabs(self) -> Iterator[_Slab]:
+        parts, blocks = np.array(self.parts, int).reshape(-1, 2).T
+        for run in runs_of(blocks, BLOCKS_PER_SLAB):
+            *firsts, n_blocks = offsets_of(blocks[run]).tolist()
+            table = self.table.where(f"part BETWEEN {parts[run][0]} AND {parts[run][-1]}")
+            yield _Slab(table, dict(zip(parts[run].tolist(), firsts)), n_blocks)
 
-    def _matrix(self, mean: np.ndarray, across: int) -> BlockMatrix:
+    def _matrix(self, slab: _Slab, mean: np.ndarray, across: int) -> BlockMatrix:
         """The centred blocks, so many side by side. Short ones are filled up with zeros, which add to no product."""
-        shape, coordinates = (self.height, self.dimensions), self._coordinates(across)
+        shape, coordinates = (self.height, self.dimensions), slab.coordinates(across)
 
         def centred(block: Row) -> tuple[tuple[int, int], DenseMatrix]:
             filled = np.zeros(shape)
             filled[: block.height] = _values(block["values"]).reshape(block.height, -1) - mean
             return coordinates(block), _dense(filled)
 
-        blocks = self.table.select("part", "place", "height", "values").rdd.map(centred)
-        return BlockMatrix(blocks, *shape, -(-self.n_blocks // across) * self.height, across * self.dimensions)
+        blocks = slab.table.select("part", "place", "height", "values").rdd.map(centred)
+        return BlockMatrix(blocks, *shape, -(-slab.n_blocks // across) * self.height, across * self.dimensions)
 
 
 def fit_whitening(blocks: RowBlocks, components: int = COMPONENTS) -> Whitening:

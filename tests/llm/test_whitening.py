@@ -40,12 +40,12 @@ def test_odd_rows_are_whitened_as_in_memory(spark, tmp_path):
     assert_same_rows(actual, plain_components(usable_rows()))
 
 
-def test_many_short_blocks_give_the_same_and_a_fit_applies_to_other_vectors(spark, monkeypatch):
-    monkeypatch.setattr(whitening, "BLOCKS_PER_TASK", 4)
+def test_short_blocks_in_several_slabs_give_the_same_and_a_fit_applies_to_other_vectors(spark, monkeypatch):
+    monkeypatch.setattr(whitening, "BLOCKS_PER_SLAB", 10)
     fitted, others = usable_rows(dimensions=6), usable_rows(dimensions=6, seed=1)[:100]
     tables = (embeddings(spark, given) for given in (fitted, others))
     blocks, later = (RowBlocks.of(usable_vectors(given), block_values=42) for given in tables)
-    assert blocks.height == 7 and later.n_blocks > 14
+    assert blocks.height == 7 and len(list(later._slabs())) > 1
 
     found = fit_whitening(blocks, components=4)
     vectors = np.array([vector for _, vector, _ in fitted])
