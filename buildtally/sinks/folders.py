@@ -31,6 +31,11 @@ class Folder:
         """Whether anything is at this path."""
         return self._files.exists(self._root)
 
+    def file_status(self) -> tuple[int, int] | None:
+        """The time in epoch milliseconds and the size of what is at this path, if that is a plain file."""
+        status = self._files.getFileStatus(self._root)
+        return (status.getModificationTime(), status.getLen()) if status.isFile() else None
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._root)

@@ -5,6 +5,7 @@ changed are skipped without being opened. In the others, rows that were read bef
 """
 
 from functools import reduce
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +40,20 @@ class FileChanges(NamedTuple):
 def file_changes(spark: SparkSession, data_dir: str, marks: dict[str, list | None]) -> dict[str, FileChanges]:
     """Compare the files of some tables with their marks, from names, sizes and times alone.
 
-    If an old file has changed or gone, or a new one has an old date, the mark no longer holds.
+    If an old file has changed or gone, or a new one has an old date, the mark no longer holds. Folders are
+    summed up by a Spark job, as they may hold any number of files.
     """
     marks = {table: FileMark(*mark) if mark else None for table, mark in marks.items()}
-    listings = [
-        spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
-            f"'{table}' AS name",
-            "unix_millis(modificationTime) AS written",
-            "xxhash64(path, length, modificationTime) AS file",
-            f"unix_millis(modificationTime) <= {mark.newest if mark else 0} AS marked",
-        )
-        for table, mark in marks.items()
-        if Folder(spark, path := f"{data_dir}/{table}.parquet").exists()
-    ]
     changes = {table: FileChanges(mark if mark == FileMark() else None, FileMark()) for table, mark in marks.items()}
+    folder, listings = Folder(spark, data_dir), []
+    for table, mark in marks.items():
+        if not (place := folder.subfolder(f"{table}.parquet")).exists():
+            continue
+        if status := place.file_status():
+            now = FileMark(status[0], int.from_bytes(sha256(f"{place.uri()} {status}".encode()).digest()[:8]))
+            changes[table] = FileChanges(mark if mark == now else None, now)
+        else:
+            listings.append(_files_of(spark, place.path, table, mark or FileMark()))
     if listings:
         files = reduce(DataFrame.union, listings).coalesce(spark.sparkContext.defaultParallelism)
         digests = {"digest": "bit_xor(file)", "marked": "bit_xor(IF(marked, file, 0L))"}
@@ -83,3 +84,12 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, highest_seen: int | None) -> D
     known = seen.selectExpr(f"{seen.columns[0]} AS {arrival}").where(f"{arrival} >= {lowest}")
     late, found = measured_checkpoint(older.selectExpr(arrival).distinct().join(known, arrival, "left_anti"))
     return newer.union(sieve(older, late, [arrival]).join(late, arrival, "left_semi")) if found["rows"] else newer
+
+
+def _files_of(spark: SparkSession, path: str, table: str, mark: FileMark) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        f"'{table}' AS name",
+        "unix_millis(modificationTime) AS written",
+        "xxhash64(path, length, modificationTime) AS file",
+        f"unix_millis(modificationTime) <= {mark.newest} AS marked",
+    )
