@@ -1,20 +1,24 @@
 """Collecting new builds into a history.
 
 A stored build is never refreshed. A skipped one is not remembered, so every later run tries it again.
-Fetches with times that no record can hold are kept in the history folder's `SetAside`.
+Fetches with times that no record can hold are kept in the history folder's `SetAside`. That folder also keeps
+the listings and raw answers in decoded form, so each run parses only those that have landed since the last.
 """
 
 import logging
 import uuid
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from buildtally.jobs.decode import kept_details, store_details, store_listed_numbers, store_listings
 from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
 from buildtally.operators.history import new_builds
 from buildtally.operators.joins import salted_join
-from buildtally.operators.listings import listed_builds, listed_details, records_by_run_day
+from buildtally.operators.listed_numbers import only_listed
+from buildtally.operators.listings import records_by_run_day
 from buildtally.operators.number_ranges import NUMBERS_IN_ROW, unstored
 from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records
 from buildtally.sinks.folders import Folder
@@ -22,12 +26,14 @@ from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import RECORDS, HistoryTable
 from buildtally.sinks.layout import cluster_by_job, shards_for, write_by_job
 from buildtally.sinks.set_aside import SetAside
+from buildtally.sources.answers import USABLE, usable_details
 from buildtally.sources.history_lines import decode_lines, valid_records
 from buildtally.workspace import checkpoint, together
 
 log = logging.getLogger(__name__)
 
 AUDIT = "audit"
+LISTED, LISTINGS, ANSWERS = "decoded/listed", "decoded/listings", "decoded/answers"
 _AUDIT_ROW = {"job": "string", "run_day": "date", "added": "bigint", "stored": "bigint"}
 
 
@@ -38,15 +44,18 @@ class FileCollection(NamedTuple):
     damaged_jobs: DataFrame
 
 
-def collect(
-    history: HistoryTable, listings: DataFrame, details: DataFrame, rules: RecordRules = GATED_BUILDS
-) -> DataFrame:
-    """Append the listed, finished builds that the history lacks, and return their records."""
+def collect(history: HistoryTable, input_dir: str, rules: RecordRules = GATED_BUILDS) -> DataFrame:
+    """Append the builds that an input folder lists and shows finished, if the history lacks them; return those."""
+    spark, path = history.folder.spark, history.folder.path
     with history.folder.exclusive():
-        flattened = build_records(details, rules)
-        index, records = together(history.folder.spark, history.index, lambda: checkpoint(flattened))
-        listed = listed_builds(listings, index, covering=records)
-        return store_records(history, listed_details(listed, records), details)
+        details = kept_details(spark, input_dir, f"{path}/{ANSWERS}")
+        index, listed, _ = together(
+            spark,
+            history.index,
+            partial(store_listed_numbers, spark, input_dir, f"{path}/{LISTED}"),
+            partial(SetAside(spark, path).add_impossible_times, details),
+        )
+        return history.append(only_listed(build_records(details, rules), listed, index))
 
 
 def store_records(history: HistoryTable, records: DataFrame, details: DataFrame) -> DataFrame:
@@ -60,34 +69,32 @@ def store_records(history: HistoryTable, records: DataFrame, details: DataFrame)
     return added
 
 
-def collect_into_files(
-    files: HistoryFiles, listings: DataFrame, details: DataFrame, rules: RecordRules = GATED_BUILDS
-) -> FileCollection:
-    """As `collect`, on JSON lines. A job with an invalid line is left out, since what it has stored is unknown."""
+def collect_into_files(files: HistoryFiles, input_dir: str, rules: RecordRules = GATED_BUILDS) -> FileCollection:
+    """As `collect`, from raw answers to JSON lines. A job with an invalid line is left out: what it has is unknown."""
+    spark, path = files.folder.spark, files.folder.path
     with files.folder.exclusive():
-        stored, records, _ = together(
-            files.folder.spark,
+        stored, listed, details = together(
+            spark,
             lambda: checkpoint(decode_lines(files.lines()).selectExpr("job", "number", "line_id", "valid")),
-            lambda: checkpoint(build_records(details, rules)),
-            lambda: SetAside(files.folder.spark, files.folder.path).add_impossible_times(details),
+            lambda: store_listed_numbers(spark, input_dir, f"{path}/{LISTED}"),
+            lambda: usable_details(store_details(spark, input_dir, f"{path}/{ANSWERS}")),
         )
         damaged = summarize(
             stored.where("NOT valid"), ["job"], invalid_lines="count(*)", first_bad_line_id="min(line_id)"
         )
-        sound = salted_join(listings, damaged, ["job"], "listing_id", "left_anti")
-        listed = listed_details(listed_builds(sound, stored, covering=records), records)
-        added = checkpoint(new_builds(listed, stored))
+        sound = salted_join(listed, damaged, ["job"], "word", "left_anti")
+        added, _ = together(
+            spark,
+            lambda: checkpoint(new_builds(only_listed(build_records(details, rules), sound, stored), stored)),
+            lambda: SetAside(spark, path).add_impossible_times(details),
+        )
         if not added.isEmpty():
             added = valid_records(decode_lines(files.append(added))).drop("line_id")
     return FileCollection(added, damaged)
 
 
 def collect_day_by_day(
-    history: HistoryTable,
-    listings: DataFrame,
-    details: DataFrame,
-    until: date = date.max,
-    rules: RecordRules = GATED_BUILDS,
+    history: HistoryTable, input_dir: str, until: date = date.max, rules: RecordRules = GATED_BUILDS
 ) -> DataFrame:
     """Make one run for each outstanding day up to `until`, oldest first, and return the audit table.
 
@@ -97,8 +104,14 @@ def collect_day_by_day(
     """
     folder = history.folder
     with folder.exclusive():
+        index, listings, details = together(
+            folder.spark,
+            history.index,
+            partial(store_listings, folder.spark, input_dir, f"{folder.path}/{LISTINGS}"),
+            partial(kept_details, folder.spark, input_dir, f"{folder.path}/{ANSWERS}"),
+        )
         SetAside(folder.spark, folder.path).add_impossible_times(details)
-        due = unstored(records_by_run_day(listings, details, rules), history.index())
+        due = unstored(records_by_run_day(listings.where(USABLE), details, rules), index)
         if last_day := folder.note("last_run"):
             due = derive(due, run_day=f"greatest(run_day, DATE '{last_day}')")
         due = checkpoint(cluster_by_job(due.where(f"run_day <= DATE '{until}'")))

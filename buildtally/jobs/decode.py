@@ -1,43 +1,84 @@
-"""Keeping the server's raw answers as typed tables, with the failed and damaged ones set aside.
+"""Keeping the server's raw answers in decoded form, so that a later run parses only what has landed since.
 
-Both tables have a folder per `status`: 'ok' holds decoded fields, 'http_error' and 'malformed' hold bodies.
-A later run decodes only the files that have landed since. If an older file has changed, it starts afresh.
+The tables of listings and details have a folder per `status`: 'ok' holds decoded fields, 'http_error' and
+'malformed' hold bodies. A later run opens only the new files. If an older file has changed, it starts afresh.
 """
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.operators.frames import first_rows
-from buildtally.sinks.batches import BatchFolder
-from buildtally.sources.answers import decode_details, decode_listings
+from buildtally.operators.listed_numbers import LISTED_NUMBERS, listed_numbers
+from buildtally.sinks.batches import MOST_BATCHES, BatchFolder
+from buildtally.sources.answers import decode_details, decode_listings, usable_details, usable_listings
 from buildtally.sources.arrivals import file_changes, unseen_rows
-from buildtally.sources.tables import read_table
+from buildtally.sources.tables import has_table, read_table
 
+_LISTINGS, _RESPONSES = "job_listings", "detail_responses"
 
-def store_listings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Keep each listing once, decoded, in the table `listings` and return what it holds."""
-    return _store_once(BatchFolder(spark, output_dir), "listings", input_dir, "job_listings", decode_listings)
 
+def store_listings(spark: SparkSession, input_dir: str, output_dir: str, job: str | None = None) -> DataFrame:
+    """Keep each listing once, decoded, in the table `listings` and return what it holds. One `job` is kept apart."""
+    return _store_once(_folder(spark, output_dir, job), "listings", input_dir, _LISTINGS, decode_listings, job)
 
-def store_details(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Keep each answer about a build once, decoded, in the table `details` and return what it holds."""
-    return _store_once(BatchFolder(spark, output_dir), "details", input_dir, "detail_responses", decode_details)
+
+def store_details(spark: SparkSession, input_dir: str, output_dir: str, job: str | None = None) -> DataFrame:
+    """As `store_listings`, for the answers about single builds, in the table `details`."""
+    return _store_once(_folder(spark, output_dir, job), "details", input_dir, _RESPONSES, decode_details, job)
+
+
+def kept_details(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """The `build_details` table or, in a folder without one, the usable answers that `store_details` keeps."""
+    if has_table(spark, input_dir, "build_details"):
+        return read_table(spark, input_dir, "build_details")
+    return usable_details(store_details(spark, input_dir, output_dir))
+
+
+def store_listed_numbers(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Keep only the `listed_numbers` of all listings, in the table `numbers`, and return them."""
+    folder = BatchFolder(spark, output_dir)
+    with folder.exclusive():
+        files = file_changes(spark, input_dir, {_LISTINGS: folder.note(_LISTINGS)})[_LISTINGS]
+        if files.before != files.now:
+            landed = usable_listings(read_table(spark, input_dir, _LISTINGS, files=files.condition))
+            earlier = folder.read("numbers", LISTED_NUMBERS) if files.before else None
+            with folder.batch() as batch:
+                listed_numbers(landed, earlier).write.parquet(batch.replace("numbers"))
+                batch.notes[_LISTINGS] = files.now
+        return folder.read("numbers", LISTED_NUMBERS)
+
+
+def _folder(spark: SparkSession, path: str, job: str | None) -> BatchFolder:
+    """A job's folder is named by a digest, since a job's name may hold anything."""
+    return BatchFolder(spark, path if job is None else f"{path}/{sha256(job.encode()).hexdigest()}")
 
 
 def _store_once(
-    folder: BatchFolder, table: str, input_dir: str, source: str, decode: Callable[[DataFrame], DataFrame]
+    folder: BatchFolder,
+    table: str,
+    input_dir: str,
+    source: str,
+    decode: Callable[[DataFrame], DataFrame],
+    job: str | None,
 ) -> DataFrame:
     with folder.exclusive():
         files = file_changes(folder.spark, input_dir, {source: folder.note(source)})[source]
-        answers = read_table(folder.spark, input_dir, source, files=files.condition)
+        answers = read_table(folder.spark, input_dir, source, job, files.condition)
         answer_id, schema = answers.columns[0], dict(decode(answers.limit(0)).dtypes)
         if files.before != files.now:
+            kept = folder.read(table, schema)
             if files.before:
-                kept = folder.read(table, schema)
                 answers = unseen_rows(answers, kept, kept.selectExpr(f"max({answer_id})").first()[0])
+            decoded = first_rows(decode(answers), [answer_id], "fetched_at")
             with folder.batch() as batch:
-                path = batch.extend(table) if files.before else batch.replace(table)
-                first_rows(decode(answers), [answer_id], "fetched_at").write.parquet(path, partitionBy="status")
+                if not files.before:
+                    path = batch.replace(table)
+                elif len(folder.batches(table)) < MOST_BATCHES:
+                    path = batch.extend(table)
+                else:
+                    decoded, path = decoded.unionByName(kept), batch.replace(table)
+                decoded.write.parquet(path, partitionBy="status")
                 batch.notes[source] = files.now
         return folder.read(table, schema)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from buildtally.errors import BuildtallyError
 from buildtally.functions.builds import UNKNOWN_RESULT
 from buildtally.functions.literals import moment, text
+from buildtally.jobs.collect import ANSWERS, LISTINGS
+from buildtally.jobs.decode import store_details, store_listings
 from buildtally.jobs.publish import publish_histogram, report_histogram
 from buildtally.operators.history import BY_BUILD, history_merge, join_builds, latest_records, new_builds
 from buildtally.operators.joins import sieve
@@ -20,9 +22,9 @@ from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.sinks.report_store import ReportStore
 from buildtally.sinks.set_aside import SetAside
-from buildtally.sources.answers import USABLE, decode_details, decode_listings, usable_details
+from buildtally.sources.answers import USABLE, decode_details, usable_details
 from buildtally.sources.history_lines import decode_lines, encode_lines, invalid_lines, valid_records
-from buildtally.sources.tables import HISTORY_FILES, read_history_lines, read_optional_table, read_table
+from buildtally.sources.tables import HISTORY_FILES, has_table, read_history_lines, read_optional_table
 from buildtally.workspace import checkpoint, together
 
 log = logging.getLogger(__name__)
@@ -55,16 +57,20 @@ def run_job(
     The report covers `range_hours`, by default two weeks, before `as_of`, by default now on the rules' clock.
     Returns 'reported', or why the old report stays: 'damaged', 'no_listing' or 'unknown_result'. `last_runs` keeps
     that too. Other jobs' input is filtered out at the scans, and their histories and reports are left alone.
+    A later run parses only the listings and answers that have landed since.
     """
     if not job:
         raise BuildtallyError("the name of a job is needed")
     period = ReportRange(as_of or rules.now(), DEFAULT_RANGE_HOURS if range_hours is None else range_hours)
     files, reports = HistoryFiles(spark, f"{output_dir}/{HISTORY_FILES}"), ReportStore(spark, f"{output_dir}/reports")
-    intake = _intake(spark, input_dir, SetAside(spark, files.folder.path), rules, job)
     this_job = spark.sql(f"SELECT {text(job)} AS job")
 
     def collect_and_report() -> str:
-        written = checkpoint(decode_lines(files.lines(job)))
+        intake, written = together(
+            spark,
+            lambda: _intake(spark, input_dir, files.folder.path, rules, job),
+            lambda: checkpoint(decode_lines(files.lines(job))),
+        )
         if not intake.invalid.union(invalid_lines(written)).isEmpty():
             return "damaged"
         if intake.listings.isEmpty():
@@ -92,15 +98,16 @@ def last_runs(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/last_runs", _RUN, ["job"])
 
 
-def _intake(spark: SparkSession, input_dir: str, aside: SetAside, rules: RecordRules, job: str) -> _Intake:
-    """Decode what the input folder has about a job, and set aside whatever is of no use.
+def _intake(spark: SparkSession, input_dir: str, path: str, rules: RecordRules, job: str) -> _Intake:
+    """What the input folder has about a job. It is kept decoded under `path`, and what is of no use is set aside.
 
     A raw answer counts only for a build that has no storable row in `build_details`.
     """
+    aside = SetAside(spark, path)
     listings, answers, lines = together(
         spark,
-        lambda: checkpoint(decode_listings(read_table(spark, input_dir, "job_listings", job))),
-        lambda: checkpoint(decode_details(read_optional_table(spark, input_dir, "detail_responses", job))),
+        lambda: store_listings(spark, input_dir, f"{path}/{LISTINGS}", job),
+        lambda: _raw_answers(spark, input_dir, f"{path}/{ANSWERS}", job),
         lambda: checkpoint(decode_lines(read_history_lines(spark, input_dir, job))),
     )
     decoded, raw = read_optional_table(spark, input_dir, "build_details", job), usable_details(answers)
@@ -121,6 +128,12 @@ def _intake(spark: SparkSession, input_dir: str, aside: SetAside, rules: RecordR
     )
 
 
+def _raw_answers(spark: SparkSession, input_dir: str, path: str, job: str) -> DataFrame:
+    if has_table(spark, input_dir, "detail_responses"):
+        return store_details(spark, input_dir, path, job)
+    return decode_details(read_optional_table(spark, input_dir, "detail_responses", job))
+
+
 def _unwritten(intake: _Intake, written: DataFrame, rules: RecordRules) -> DataFrame:
     """The earlier records that the written lines lack or have otherwise, and those of newly collected builds."""
     earlier = checkpoint(history_merge(intake.base, intake.files))

@@ -19,7 +19,7 @@ from buildtally.plans.defaults import AS_OF
 from buildtally.sinks.batches import new_version
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
-from buildtally.sources.answers import USABLE, decode_details, detail_overview, usable_details
+from buildtally.sources.answers import USABLE, detail_overview
 from buildtally.sources.tables import (
     HISTORY_FILES,
     read_details,
@@ -88,7 +88,7 @@ def ingest_incremental(
     """Append the listed, finished builds that the history lacks, and return their records."""
     rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
     history = continued_history(spark, data_dir, _history_path(spark, output_dir))
-    return collect(history, read_listings(spark, data_dir), read_details(spark, data_dir), rules)
+    return collect(history, data_dir, rules)
 
 
 INGEST_INCREMENTAL_SQL = f"WITH {sql.COLLECTION} SELECT * FROM collected"
@@ -104,7 +104,7 @@ def ingest_first_run(
     """Backfill a history from nothing, and return what it holds."""
     rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
     history = HistoryTable(spark, _history_path(spark, output_dir))
-    collect(history, read_listings(spark, data_dir), read_details(spark, data_dir), rules)
+    collect(history, data_dir, rules)
     return history.builds()
 
 
@@ -125,9 +125,8 @@ def ingest_history_files(
     """Collect from raw answers into each job's JSON lines. Jobs with a damaged file go to `damaged_jobs` instead."""
     output_dir = output_dir or fresh_folder(spark, "collect-files")
     files = HistoryFiles(spark, f"{output_dir}/{HISTORY_FILES}", read_history_lines(spark, data_dir))
-    details = usable_details(decode_details(read_table(spark, data_dir, "detail_responses")))
     rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
-    run = collect_into_files(files, read_listings(spark, data_dir), details, rules)
+    run = collect_into_files(files, data_dir, rules)
     with new_version(spark, f"{output_dir}/left_out") as place:
         run.damaged_jobs.write.parquet(place("damaged_jobs"))
     return run.added
@@ -150,8 +149,7 @@ def ingest_resume(
     """Collect in one run per day, going on after any stop, and return the audit of added and stored builds."""
     rules = RecordRules(time_zone=time_zone, url_prefix=url_prefix)
     history = continued_history(spark, data_dir, _history_path(spark, output_dir))
-    details = read_details(spark, data_dir)
-    return collect_day_by_day(history, read_listings(spark, data_dir), details, until, rules)
+    return collect_day_by_day(history, data_dir, until, rules)
 
 
 INGEST_RESUME_SQL = f"""

@@ -17,7 +17,7 @@ from buildtally.plans.defaults import AS_OF
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.layout import cluster_by_job, only_job, save_by_job
 from buildtally.sinks.report_store import series_order
-from buildtally.sources.tables import read_details, read_listings, read_report_builds, read_table
+from buildtally.sources.tables import read_report_builds, read_table
 from buildtally.workspace import fresh_folder
 
 
@@ -110,7 +110,7 @@ def stats_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     history = continued_history(spark, data_dir, f"{output_dir}/history")
     stats = DailyStats(spark, f"{output_dir}/daily_stats")
     stats.catch_up(history)
-    collect(history, read_listings(spark, data_dir), read_details(spark, data_dir))
+    collect(history, data_dir)
     return stats.catch_up(history)
 
 

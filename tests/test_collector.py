@@ -4,10 +4,14 @@ from datetime import date
 
 import pytest
 
+from buildtally.jobs import decode
 from buildtally.jobs.collector import Collector
+from buildtally.jobs.single_job import run_job
+from buildtally.plans import collection
 from buildtally.plans.collection import detail_scan, ingest_ledger, listing_scan
 from buildtally.plans.runs import mixed_fleet_refresh
 from buildtally.schemas import METRICS
+from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.set_aside import SetAside
 from buildtally.sources import answers, history_lines, json_objects
@@ -169,3 +173,53 @@ def test_a_later_scan_adds_only_the_answers_that_have_landed_since(spark, tmp_pa
     assert rows(listing_scan(spark, str(folder), out), "number", "listings") == [(1, 2), (2, 1)]
     assert rows(detail_scan(spark, str(folder), out), "number", "status") == [(1, "ok"), (2, "malformed")]
     assert parsed == [polls[1]["body"], "{"]
+
+
+def in_table(spark, out):
+    return HistoryTable(spark, f"{out}/history").records()
+
+
+def in_files(spark, out):
+    return history_lines.decode_lines(HistoryFiles(spark, f"{out}/history_files").lines())
+
+
+def one_job(spark, tables, out):
+    run_job(spark, tables, out, "job")
+
+
+@pytest.mark.parametrize(
+    ("run", "stored"),
+    [
+        (collection.ingest_incremental, in_table),
+        (collection.ingest_resume, in_table),
+        (collection.ingest_history_files, in_files),
+        (one_job, in_files),
+    ],
+)
+def test_every_collector_matches_new_input_with_old_without_opening_that_again(spark, tmp_path, parsed, run, stored):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    answered = [response(fetch(1)), response(fetch(2, None)), response(fetch(3, "ABORTED")), response(fetch(4))]
+    run(spark, deliver(folder, job_listings=[listing([1, 2])], detail_responses=answered), out)
+    assert rows(stored(spark, out), "number") == [(1,)]
+
+    spoil(folder.glob("*/*"))
+    parsed.clear()
+    poll, finished = listing([3]), response(fetch(2, "FAILURE"))
+    run(spark, deliver(folder, job_listings=[poll], detail_responses=[finished]), out)
+    assert sorted(text for text in parsed if "start_time" not in text) == sorted([poll["body"], finished["body"]])
+    assert rows(stored(spark, out), "number", "result") == [(1, "SUCCESS"), (2, "FAILURE"), (3, "ABORTED")]
+
+
+def test_a_listing_that_is_withdrawn_leaves_the_index(spark, tmp_path):
+    kept, withdrawn, out = listing([1]), listing([64]), str(tmp_path / "out")
+    for polls, words in (([kept, withdrawn], [(0,), (1,)]), ([kept], [(0,)])):
+        tables = write_tables(tmp_path / "in", job_listings=polls)
+        assert rows(decode.store_listed_numbers(spark, tables, out), "word") == words
+
+
+def test_decoded_listings_are_gathered_before_their_batches_become_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decode, "MOST_BATCHES", 2)
+    for number in range(3):
+        kept = decode.store_listings(spark, deliver(tmp_path, job_listings=[listing([number])]), f"{tmp_path}/out")
+    assert rows(kept, "latest_numbers") == [([number],) for number in range(3)]
+    assert len({path.partition("/status=")[0] for path in kept.inputFiles()}) == 1
