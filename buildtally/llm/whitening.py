@@ -6,6 +6,7 @@ MLlib gathers the coordinates of all blocks of a product in one place, so X is m
 Beside those coordinates, only matrices of dimensions by dimensions leave the executors.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -20,7 +21,7 @@ from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from buildtally.llm.arrays import offsets_of, runs_of
+from buildtally.llm.arrays import offsets_of, rows_of, runs_of
 from buildtally.llm.vectors import Vectors, matrix_of
 from buildtally.operators.frames import summarize
 from buildtally.sinks.layout import save
@@ -56,13 +57,28 @@ class _Slab(NamedTuple):
         firsts = self.firsts
         return lambda block: divmod(firsts[block.part] + block.place, across)
 
+    def refilled(self, product: BlockMatrix, across: int) -> DataFrame:
+        """The blocks with the values that a product has at their coordinates."""
+        parts, firsts = zip(*self.firsts.items())
+
+        def placed(block: tuple[tuple[int, int], DenseMatrix]) -> tuple:
+            (row, column), values = block
+            number = row * across + column
+            owner = bisect_right(firsts, number) - 1
+            return parts[owner], number - firsts[owner], *_contents(values.toArray()).values()
+
+        schema = self.table.select("part", "place", "values", "sums").schema
+        contents = self.table.sparkSession.createDataFrame(product.blocks.map(placed), schema, verifySchema=False)
+        return self.table.drop("values", "sums").join(contents, ["part", "place"])
+
 
 @dataclass(frozen=True)
 class RowBlocks:
     """Vectors in numbered blocks of at most `height` rows, kept in the shared folder so that no number can change.
 
     A row of `table` is one block: its `part` and `place` there, its `values` and their column `sums`, and the
-    `carried` columns of its rows. `parts` lists each part with its number of blocks, in order.
+    `carried` columns of its rows. Values beyond its `height` are zeros. `parts` lists each part with its number of
+    blocks, in order.
     """
 
     table: DataFrame
@@ -119,20 +135,13 @@ class RowBlocks:
         if len(matrix) != self.dimensions:
             raise ValueError(f"the vectors have {self.dimensions} dimensions, and the matrix is for {len(matrix)}")
         spark, factor = self.table.sparkSession, _dense(matrix)
-
-        def refilled(pair: tuple[Row, DenseMatrix]) -> tuple:
-            block, values = pair
-            return *block, *_contents(values.toArray()[: block.height]).values()
-
         path = fresh_folder(spark, "blocks")
         for slab in self._slabs():
             across = isqrt(slab.n_blocks)
             diagonal = spark.sparkContext.range(across, numSlices=slab.tasks).map(lambda n: ((n, n), factor))
             copies = BlockMatrix(diagonal, *matrix.shape, across * matrix.shape[0], across * matrix.shape[1])
             product = self._matrix(slab, mean, across).multiply(copies)
-            blocks = slab.table.drop("values", "sums").rdd.keyBy(slab.coordinates(across))
-            joined = blocks.join(product.blocks, slab.tasks).values().map(refilled)
-            spark.createDataFrame(joined, self.table.schema, verifySchema=False).write.parquet(path, mode="append")
+            slab.refilled(product, across).write.parquet(path, mode="append")
         return replace(self, table=spark.read.schema(self.table.schema).parquet(path), dimensions=matrix.shape[1])
 
     def rows(self, name: str = "embedding") -> DataFrame:
@@ -162,7 +171,7 @@ class RowBlocks:
 
         def centred(block: Row) -> tuple[tuple[int, int], DenseMatrix]:
             filled = np.zeros(shape)
-            filled[: block.height] = _values(block["values"]).reshape(block.height, -1) - mean
+            filled[: block.height] = _centred(block, mean)
             return coordinates(block), _dense(filled)
 
         blocks = slab.table.select("part", "place", "height", "values").rdd.map(centred)
@@ -194,8 +203,27 @@ def whiten(blocks: RowBlocks, whitening: Whitening) -> RowBlocks:
 
 
 def identity_error(whitened: RowBlocks) -> float:
-    """How far the covariance of whitened rows is from the identity, in its worst entry."""
-    return float(np.abs(whitened.covariance() - np.eye(whitened.dimensions)).max(initial=0))
+    """How far the covariance of whitened rows is from the identity, in its worst entry.
+
+    This checks the block matrices, so it does without them: each task adds up the scatter of its own centred rows.
+    """
+    mean, scatter = whitened.mean, np.zeros((whitened.dimensions, whitened.dimensions))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros((len(mean), len(mean)))
+        for block in rows_of(batches):
+            centred = _centred(block, mean)
+            own += centred.T @ centred
+        yield pa.record_batch({"place": np.arange(own.size), "amount": own.ravel()})
+
+    per_task = whitened.table.select("height", "values").mapInArrow(add_up, "place bigint, amount double")
+    for place, total in summarize(per_task, ["place"], total="sum(amount)").collect():
+        scatter.flat[place] = total
+    return float(np.abs(scatter / max(1, whitened.count) - np.eye(len(scatter))).max(initial=0))
+
+
+def _centred(block: Row | dict, mean: np.ndarray) -> np.ndarray:
+    return _values(block["values"]).reshape(-1, len(mean))[: block["height"]] - mean
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
