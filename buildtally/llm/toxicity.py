@@ -3,7 +3,7 @@
 The kernel of two sentences is the sum of `SubsequenceKernel` over their distinct words, so "idxiot", "stuuupid"
 and "mo*ron" still resemble what was learned. Blanks within a word are closed first, where it is spelled out or where
 its halves are no words. Nyström landmarks make the kernel's features explicit. A sentence's margin is then a sum of
-word margins, each computed once per task, and a text is scored by its two worst sentences.
+word margins, each computed once per task, and a text is scored by its two worst sentences and its length.
 Scoring shuffles nothing. Training reads a bounded sample of labelled texts.
 """
 
@@ -35,7 +35,9 @@ _MAYBE_SPELLED_OUT = r"\pL \pL \pL \pL"
 # A marker is a word or stem that is many times as frequent in toxic texts as in clean ones. Few are.
 _MARKER_ODDS, _MARKER_PRIOR, _VOTES_PER_TEXT = 30, 1e-4, 4
 _STEM_LENGTHS = (4, 5, 6, 7, 8, None)
-_WORST_SENTENCE_ALONE, _SUREST_MARGIN = (5.0, 0.0, 0.0), 1.5
+_WORST_SENTENCE_ALONE, _SUREST_MARGIN = (5.0, 0.0, 0.0, 0.0), 1.5
+# Length excuses no more beyond this many sentences, so that padding cannot hide insults. All are still scored.
+_LONG_TEXT_SENTENCES = 1000
 _NEWTON_STEPS, _CALIBRATION_STEPS, _CALIBRATION_STIFFNESS = 30, 500, 3
 _ROWS_AT_ONCE = 1 << 14
 
@@ -90,14 +92,18 @@ class ToxicityModel:
         self._word_margins = StringCache(lambda words: of_letters(_letters(words)))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text the margins of its worst sentence and of the next worst, if it has one, and a constant 1."""
+        """For each text the margins of its worst sentence and of the next worst, if it has one, its length, and 1.
+
+        The length is the logarithm of its number of sentences: the more there are, the worse the worst are by chance.
+        """
         words, offsets, text_offsets = split_sentences(texts, self._sentence_words)
         shares = self._word_margins(_rejoined(words, self.fitted.splits)).to_numpy()
         # Words with the very same margin are the same word, so it can stand in for them.
         margins = np.add.reduceat(shares * _first_in_sentence(shares, offsets), offsets[:-1]) + self.fitted.bias
-        owners, firsts = np.repeat(np.arange(len(texts)), np.diff(text_offsets)), text_offsets[:-1]
+        firsts, counts = text_offsets[:-1], np.diff(text_offsets)
+        owners, lengths = np.repeat(np.arange(len(texts)), counts), np.log(np.minimum(counts, _LONG_TEXT_SENTENCES))
         ranked = np.minimum(margins[np.lexsort((-margins, owners))], _SUREST_MARGIN)
-        return np.column_stack([ranked[firsts], ranked[firsts + (np.diff(text_offsets) > 1)], np.ones(len(texts))])
+        return np.column_stack([ranked[firsts], ranked[firsts + (counts > 1)], lengths, np.ones(len(texts))])
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The chance that each text is toxic."""
