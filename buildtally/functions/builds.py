@@ -17,6 +17,10 @@ HAS_CHANGE = "change_id <> ''"
 HAS_QUEUE = "queue <> ''"
 HAS_AGENT = "agent IS NOT NULL"
 
+# In a bitmap of a job's builds, 64 successive numbers share a word.
+NUMBER_WORD = "shiftright(number, 6)"
+NUMBER_BIT = "shiftleft(1L, int(number & 63))"
+
 HAS_SERVER = "coalesce(server_url, '') <> ''"
 RUNNABLE = f"(job <> '' AND {HAS_SERVER})"
 

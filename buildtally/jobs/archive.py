@@ -1,6 +1,6 @@
 """Loading, importing, repairing and reporting on histories that already exist."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.operators.clocks import clock_offsets, restated, true_starts
 from buildtally.operators.history import ingest_counts, latest_records
@@ -8,8 +8,10 @@ from buildtally.operators.stats import overall_stats
 from buildtally.operators.timeseries import ReportRange
 from buildtally.schemas import BUILD_RECORD
 from buildtally.sinks.batches import new_version
+from buildtally.sinks.day_archive import DayArchive
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.layout import save, save_by_job
+from buildtally.sources.arrivals import file_changes
 from buildtally.sources.history_lines import (
     check_files,
     decode_lines,
@@ -17,9 +19,24 @@ from buildtally.sources.history_lines import (
     require_valid_lines,
     valid_records,
 )
+from buildtally.sources.tables import read_table
 from buildtally.workspace import checkpoint, together
 
 
+def follow_history(spark: SparkSession, input_dir: str, output_dir: str) -> DayArchive:
+    """Bring the archive in `output_dir` up to date with the input's `build_history`.
+
+    Only files that have landed since the last call are opened. If an older one has changed, all is archived anew.
+    """
+    archive, table = DayArchive(spark, output_dir), "build_history"
+    with archive.folder.exclusive():
+        files = file_changes(spark, input_dir, {table: archive.folder.note("mark")})[table]
+        if files.before != files.now:
+            store = archive.add if files.before else archive.write
+            store(read_table(spark, input_dir, table, files=files.condition), files.now)
+    return archive
+
+
 def load_history_files(lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
     """Write history lines as the typed table `records`, one per build, and the others as `invalid_lines`.
 

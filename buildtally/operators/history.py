@@ -54,16 +54,21 @@ def ingest_counts(history: DataFrame, added: DataFrame) -> DataFrame:
     return summarize(tagged, ["job"], stored="count_if(NOT is_new)", added="count_if(is_new)")
 
 
-def compacted_records(history: DataFrame) -> DataFrame:
-    """Each build's last record, with its number of `versions` and whether any two are `conflicting`."""
+def compacted_records(history: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each build's last record, with its number of `versions` and whether any two are `conflicting`.
+
+    An `earlier` result stands for the records that it was made from.
+    """
     content = f"struct({', '.join(name for name in BUILD_RECORD if name not in BUILD_KEY)})"
+    columns = (*BY_BUILD, "line_id", f"{content} AS content")
+    records = history.selectExpr(*columns, "1L AS versions", "false AS conflicting")
     builds = summarize(
-        history.selectExpr(*BY_BUILD, "line_id", f"{content} AS content"),
+        records if earlier is None else records.union(earlier.selectExpr(*columns, "versions", "conflicting")),
         BY_BUILD,
         record="max_by(content, line_id)",
         line_id="max(line_id)",
-        versions="count(*)",
-        conflicting="min(content) <> max(content)",
+        versions="sum(versions)",
+        conflicting="any(conflicting) OR min(content) <> max(content)",
     )
     return builds.selectExpr(*BUILD_KEY, "record.*", "line_id", "versions", "conflicting")
 

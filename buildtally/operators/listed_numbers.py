@@ -9,12 +9,12 @@ index keeps both readings: `if_known` for a job with a history, and `if_new` for
 
 from pyspark.sql import DataFrame
 
+from buildtally.functions.builds import NUMBER_BIT, NUMBER_WORD
 from buildtally.operators.frames import summarize
 from buildtally.operators.joins import salted_join
 
 LISTED_NUMBERS = {"job": "string", "word": "bigint", "if_known": "bigint", "if_new": "bigint"}
 
-_WORD, _BIT = "shiftright(number, 6)", "shiftleft(1L, int(number & 63))"
 # Either array stands in for the other where that is absent.
 _READINGS = """inline(array(
     named_struct('numbers', latest_numbers, 'if_known', true, 'if_new', all_numbers IS NULL),
@@ -24,9 +24,8 @@ _READINGS = """inline(array(
 def listed_numbers(listings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The index of these usable, decoded listings, and of those in an `earlier` index."""
     entries = listings.selectExpr("job", _READINGS).selectExpr("*", "explode(numbers) AS number")
-    bits = entries.selectExpr(
-        "job", f"{_WORD} AS word", f"IF(if_known, {_BIT}, 0L) AS if_known", f"IF(if_new, {_BIT}, 0L) AS if_new"
-    )
+    readings = (f"IF({reading}, {NUMBER_BIT}, 0L) AS {reading}" for reading in ("if_known", "if_new"))
+    bits = entries.selectExpr("job", f"{NUMBER_WORD} AS word", *readings)
     rows = bits if earlier is None else bits.unionByName(earlier)
     return summarize(rows, ["job", "word"], if_known="bit_or(if_known)", if_new="bit_or(if_new)")
 
@@ -37,5 +36,5 @@ def only_listed(rows: DataFrame, listed: DataFrame, history: DataFrame) -> DataF
     words = salted_join(listed, known, ["job"], "word", "left").selectExpr(
         "job", "word AS _word", "IF(known, if_known, if_new) AS _listed"
     )
-    found = rows.selectExpr("*", f"{_WORD} AS _word").join(words, ["job", "_word"])
-    return found.where(f"(_listed & {_BIT}) <> 0").selectExpr(*rows.columns)
+    found = rows.selectExpr("*", f"{NUMBER_WORD} AS _word").join(words, ["job", "_word"])
+    return found.where(f"(_listed & {NUMBER_BIT}) <> 0").selectExpr(*rows.columns)

@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.clock import DAY
+from buildtally.jobs.archive import follow_history
 from buildtally.operators import reports, stats, timeseries
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.plans import shared_sql as sql
 from buildtally.plans.defaults import AS_OF
-from buildtally.sinks.day_archive import DayArchive
-from buildtally.sources.arrivals import table_version
-from buildtally.sources.tables import has_table, read_builds, read_history, read_report_builds
+from buildtally.sources.tables import has_table, read_builds, read_report_builds
 from buildtally.workspace import fresh_folder
 
 _BY_JOB = ["job"]
@@ -162,12 +161,10 @@ def report_range(
 ) -> DataFrame:
     """The outcome counts of the buckets that fall in the report range, read from the folders of those days alone.
 
-    The history is archived by day in `output_dir`, unless an earlier call has done so and it has not changed since.
+    The history is archived by day in `output_dir`. A later call writes only the days that new records touch.
     """
     if has_table(spark, data_dir, "build_history"):
-        version = table_version(spark, data_dir, "build_history")
-        history, data_dir = read_history(spark, data_dir), output_dir or fresh_folder(spark, "archive")
-        DayArchive(spark, data_dir).write(history, version)
+        data_dir = follow_history(spark, data_dir, output_dir or fresh_folder(spark, "archive")).folder.path
     period = ReportRange(as_of, range_hours)
     counts = stats.outcome_counts(read_report_builds(spark, data_dir, period, _BY_JOB, job), _BY_JOB, period.width)
     return timeseries.report_range(timeseries.zero_fill(timeseries.gap_fill(counts, _BY_JOB, period.width)), period)

@@ -4,57 +4,110 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buildtally.functions.builds import KNOWN_RESULT
+from buildtally.functions.builds import KNOWN_RESULT, NUMBER_BIT, NUMBER_WORD
+from buildtally.functions.clock import day_of
 from buildtally.functions.literals import moment
-from buildtally.operators.frames import summarize
-from buildtally.operators.history import compacted_records
+from buildtally.operators.frames import derive, summarize
+from buildtally.operators.history import BY_BUILD, compacted_records
+from buildtally.operators.joins import sieve, sift
 from buildtally.operators.recent import REPORTED, RangeView, stand_ins
 from buildtally.schemas import BUILD_RECORD
-from buildtally.sinks.batches import BatchFolder
+from buildtally.sinks.batches import Batch, BatchFolder, Marker
 from buildtally.sinks.layout import only_job, write_by_day
+from buildtally.workspace import together
 
-_RECORD = {**BUILD_RECORD, "line_id": "bigint", "versions": "bigint", "conflicting": "boolean", "day": "date"}
-_SERIES = {"job": "string", "agent": "string", "first_start": "timestamp_ntz"}
+_TABLES = {
+    "records": {**BUILD_RECORD, "line_id": "bigint", "versions": "bigint", "conflicting": "boolean", "day": "date"},
+    "series": {"job": "string", "agent": "string", "first_start": "timestamp_ntz"},
+    "numbers": {"job": "string", "word": "bigint", "bits": "bigint", "first_day": "date"},
+}
+# The note that names, for each day that was written again, the batch that now has it.
+_RESTATED = "restated"
 
 
 class DayArchive:
     """The table `records` has each build once, so no other day can hold a record that replaces one in range.
 
     The small table `series` says when each job and agent began, which is all that a report asks of older days.
+    `numbers` has a row for 64 successive builds of a job: which of them are archived, and from which day on.
+    A writer may leave a `mark`, any JSON value, that says how much of its source the archive holds.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = BatchFolder(spark, path)
+        self.folder = BatchFolder(spark, path)
 
     def exists(self) -> bool:
         """Whether an archive has been written here."""
-        return bool(self._folder.batches("series"))
+        return bool(self.folder.batches("series"))
 
-    def write(self, history: DataFrame, version: str | None = None) -> None:
-        """Archive the last record of each build. The earlier archive stays current until the new one is whole.
+    def write(self, history: DataFrame, mark: object = None) -> None:
+        """Archive the last record of each build. The earlier archive stays current until the new one is whole."""
+        with self.folder.batch() as batch:
+            write_by_day(compacted_records(history), batch.replace("records"))
+            batch.notes |= {_RESTATED: {}, "mark": mark}
+            self._summarize(batch, date.min, Marker(0, {}, {}))
 
-        Nothing is written if the archive was made from this `version` of the history.
-        """
-        with self._folder.exclusive():
-            if version and version == self._folder.note("version"):
+    def add(self, landed: DataFrame, mark: object = None) -> None:
+        """Merge further records in, all or none. Only the days that their builds enter or leave are written again."""
+        with self.folder.batch() as batch:
+            before = self.folder.marker()
+            batch.notes["mark"] = mark
+            if not (days := self._touched_days(before, landed)):
                 return
-            with self._folder.batch() as batch:
-                write_by_day(compacted_records(history), batch.replace("records"))
-                written = self._folder.read("records", _RECORD, [batch.number])
-                series = summarize(written, ["job", "agent"], first_start=f"min(IF({KNOWN_RESULT}, start_time, NULL))")
-                series.sortWithinPartitions("job").write.parquet(batch.replace("series"))
-                batch.notes["version"] = version
+            listed = ", ".join(f"DATE '{day}'" for day in days)
+            touched, others = sift(self._records(before).where(f"day IN ({listed})").drop("day"), landed, BY_BUILD)
+            write_by_day(compacted_records(landed, touched).unionByName(others), batch.extend("records"))
+
+            restated = batch.notes.get(_RESTATED, {}) | {day.isoformat(): batch.number for day in days}
+            batch.tables["records"] = sorted({batch.tables["records"][0], *restated.values()})
+            batch.notes[_RESTATED] = restated
+            self._summarize(batch, days[0], before)
 
     def builds(self, job: str | None = None, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The builds with their `day`, or only one job or a span of days; other data is skipped, not filtered."""
-        records = only_job(self._folder.read("records", _RECORD), job)
-        return records.where(f"day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+        return only_job(self._records(self.folder.marker(), first_day), job).where(f"day <= DATE '{last_day}'")
 
     def range_view(self, since: datetime, series: list[str], job: str | None = None) -> RangeView:
         """What a report from `since` on needs. The files of earlier days are not opened, and nothing is shuffled."""
-        tables = self._folder.marker().tables
-        records = only_job(self._folder.read("records", _RECORD, tables["records"]), job)
-        began = only_job(self._folder.read("series", _SERIES, tables["series"]), job)
-        recent = records.where(f"day >= DATE '{since.date()}' AND start_time >= {moment(since)} AND {KNOWN_RESULT}")
+        marker = self.folder.marker()
+        records, began = only_job(self._records(marker, since.date()), job), only_job(self._read(marker, "series"), job)
+        recent = records.where(f"start_time >= {moment(since)} AND {KNOWN_RESULT}")
         builds = recent.selectExpr(*series, *REPORTED).union(stand_ins(began, series, "first_start", since))
         return RangeView(builds, began.selectExpr("job").distinct())
+
+    def _read(self, state: Marker | Batch, table: str, **further: str) -> DataFrame:
+        return self.folder.read(table, _TABLES[table] | further, state.tables.get(table, []))
+
+    def _records(self, state: Marker | Batch, first_day: date = date.min) -> DataFrame:
+        """Each day from the last batch that wrote it. Both are folder names, so no other file is opened."""
+        records = self._read(state, "records", batch="bigint").where(f"day >= DATE '{first_day}'")
+        if restated := state.notes.get(_RESTATED):
+            owners = ", ".join(f"DATE '{day}', {batch:d}L" for day, batch in restated.items())
+            records = records.where(f"batch = coalesce(try_element_at(map({owners}), day), batch)")
+        return records.drop("batch")
+
+    def _touched_days(self, before: Marker, landed: DataFrame) -> list[date]:
+        """The days of these records, and those on which the archive has their builds. In order."""
+        numbered = landed.selectExpr("job", "number", f"{NUMBER_WORD} AS word")
+        again = numbered.join(self._read(before, "numbers"), ["job", "word"]).where(f"(bits & {NUMBER_BIT}) <> 0")
+        days = landed.selectExpr(f"{day_of('start_time')} AS day")
+        if earliest := again.selectExpr("min(first_day)").first()[0]:
+            days = days.union(sieve(self._records(before, earliest), again, BY_BUILD).select("day"))
+        # One row per calendar day.
+        return sorted(day for (day,) in days.distinct().collect())
+
+    def _summarize(self, batch: Batch, first_day: date, before: Marker) -> None:
+        """Write the small tables, from the days since `first_day` and from what they said `before` of older ones."""
+        records = self._records(batch, first_day)
+        still_first = f"IF({day_of('first_start')} < DATE '{first_day}', first_start, NULL)"
+        starts = derive(self._read(before, "series"), first_start=still_first).union(
+            records.selectExpr("job", "agent", f"IF({KNOWN_RESULT}, start_time, NULL)")
+        )
+        words = self._read(before, "numbers").union(records.selectExpr("job", NUMBER_WORD, NUMBER_BIT, "day"))
+        series = summarize(starts, ["job", "agent"], first_start="min(first_start)").sortWithinPartitions("job")
+        numbers = summarize(words, ["job", "word"], bits="bit_or(bits)", first_day="min(first_day)")
+        together(
+            self.folder.spark,
+            lambda: series.write.parquet(batch.replace("series")),
+            lambda: numbers.write.parquet(batch.replace("numbers")),
+        )
