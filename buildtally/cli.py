@@ -7,7 +7,7 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from buildtally.errors import BuildtallyError
-from buildtally.jobs.archive import import_history_files
+from buildtally.jobs.archive import follow_history, import_history_files
 from buildtally.jobs.collector import Collector
 from buildtally.jobs.refresh import refresh
 from buildtally.jobs.single_job import REPORTED, run_job
@@ -90,6 +90,11 @@ def _import(args: argparse.Namespace) -> None:
         log.warning("%d invalid lines were set aside in %s", invalid, audit_dir)
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Bring an archive by day up to date with a history, writing only the days that its new records touch."""
+    follow_history(open_session(), args.input_dir, args.archive_dir)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Merge the batches that frequent runs have left in a history and its reports."""
     spark = open_session()
@@ -165,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_report, "output_dir", "job")
     command(_import, "files_dir", "output_dir")
+    command(_archive, "input_dir", "archive_dir")
     command(_compact, "output_dir")
 
     names = command(_query).add_subparsers(required=True, dest="name", metavar="NAME")

@@ -41,6 +41,15 @@ def test_imported_files_are_continued_from_raw_answers(spark, tmp_path):
     ]
 
 
+def test_an_archive_follows_its_history_and_serves_queries(spark, tmp_path):
+    archive = str(tmp_path / "archive")
+    assert main(["archive", str(tmp_path), archive]) == 1
+    for result in ("SUCCESS", "FAILURE"):
+        land(tmp_path / "build_history.parquet", "build_history", [record(1, result)])
+        assert main(["archive", str(tmp_path), archive]) == 0
+    assert rows(QUERIES["latest_summary"].run(spark, archive), "success", "failure") == [(0, 1)]
+
+
 def test_mistakes_end_with_a_message(tmp_path, caplog):
     assert main(["query", "flaky_jobs", str(tmp_path)]) == 1
     assert main(["report", str(tmp_path), "lint"]) == 1
