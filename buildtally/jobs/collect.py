@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from buildtally.jobs.decode import kept_details, store_details, store_listed_numbers, store_listings
+from buildtally.jobs.file_index import index_files
 from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
-from buildtally.operators.history import new_builds
 from buildtally.operators.joins import salted_join
 from buildtally.operators.listed_numbers import only_listed
 from buildtally.operators.listings import records_by_run_day
@@ -70,26 +70,27 @@ def store_records(history: HistoryTable, records: DataFrame, details: DataFrame)
 
 
 def collect_into_files(files: HistoryFiles, input_dir: str, rules: RecordRules = GATED_BUILDS) -> FileCollection:
-    """As `collect`, from raw answers to JSON lines. A job with an invalid line is left out: what it has is unknown."""
+    """As `collect`, from raw answers to JSON lines that continue those of the input folder.
+
+    A job with an invalid line is left out: what it has is unknown. Stored builds are looked up in the files' index.
+    """
     spark, path = files.folder.spark, files.folder.path
     with files.folder.exclusive():
-        stored, listed, details = together(
+        (stored, damaged), listed, details = together(
             spark,
-            lambda: checkpoint(decode_lines(files.lines()).selectExpr("job", "number", "line_id", "valid")),
+            lambda: index_files(files, input_dir),
             lambda: store_listed_numbers(spark, input_dir, f"{path}/{LISTED}"),
             lambda: usable_details(store_details(spark, input_dir, f"{path}/{ANSWERS}")),
         )
-        damaged = summarize(
-            stored.where("NOT valid"), ["job"], invalid_lines="count(*)", first_bad_line_id="min(line_id)"
-        )
         sound = salted_join(listed, damaged, ["job"], "word", "left_anti")
         added, _ = together(
             spark,
-            lambda: checkpoint(new_builds(only_listed(build_records(details, rules), sound, stored), stored)),
+            lambda: checkpoint(unstored(only_listed(build_records(details, rules), sound, stored), stored)),
             lambda: SetAside(spark, path).add_impossible_times(details),
         )
         if not added.isEmpty():
             added = valid_records(decode_lines(files.append(added))).drop("line_id")
+            index_files(files, input_dir)
     return FileCollection(added, damaged)
 
 

@@ -10,6 +10,7 @@ from buildtally.schemas import INPUT_TABLES
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.layout import shard_of
+from buildtally.sources.arrivals import FileChanges, path_changes
 from buildtally.sources.history_lines import encode_lines, line_fields, only_file_of
 from buildtally.workspace import SHUFFLE_PARTITIONS, checkpoint
 
@@ -24,22 +25,23 @@ _NAME_LENGTH = 240
 
 
 class HistoryFiles:
-    """Lines under `path`, in a folder `file=<job>.json` per job and batch.
+    """Lines under `path`, in a folder `file=<job>.json` per job and batch."""
 
-    `base` holds earlier, read-only files in the shape of `history_lines`, which this continues.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.folder = BatchFolder(spark, path)
-        self._base = empty_frame(spark, INPUT_TABLES["history_lines"]) if base is None else base
 
     def exists(self) -> bool:
         """Whether any lines have been written here."""
         return bool(self.folder.batches(_LINES))
 
-    def lines(self, job: str | None = None) -> DataFrame:
-        """The base's lines and all appended ones. For one `job`, no other job's folder is even listed."""
-        return only_file_of(self._base.unionByName(self._written(self.folder.batches(_LINES), job)), job)
+    def lines(self, job: str | None = None, files: str | None = None) -> DataFrame:
+        """All lines, or those of the `files` that meet a condition. For one `job`, no other's folder is even listed."""
+        return only_file_of(self._written(self.folder.batches(_LINES), job, files), job)
+
+    def changes(self, mark: list | None) -> FileChanges:
+        """Compare the files with a mark, from names, sizes and times alone."""
+        paths = [self.folder.location(_LINES, batch) for batch in self.folder.batches(_LINES)]
+        return path_changes(self.folder.spark, paths, mark)
 
     def append(self, records: DataFrame) -> DataFrame:
         """Write one line per build, all or none, and return the lines as read back. A build's last line counts."""
@@ -76,7 +78,7 @@ class HistoryFiles:
         placed = spread.selectExpr(*(f"{value} AS {level}" for level, value in folders.items()), "line")
         placed.write.partitionBy(*folders).text(path)
 
-    def _written(self, batches: list[int], job: str | None = None) -> DataFrame:
+    def _written(self, batches: list[int], job: str | None = None, files: str | None = None) -> DataFrame:
         """A batch has a build only once, so its number is all the `line_id` that a line needs."""
         spark, paths = self.folder.spark, [self.folder.location(_LINES, batch) for batch in batches]
         if paths and job is not None:
@@ -86,7 +88,8 @@ class HistoryFiles:
             return empty_frame(spark, INPUT_TABLES["history_lines"])
         place = f"substring_index(_metadata.file_path, '/{_LINES}/batch=', -1)"
         name = f"array_join(regexp_extract_all({place}, '/file(?:=|[0-9]+=-)([^/]*)'), '')"
-        return spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+        lines = spark.read.text(paths, recursiveFileLookup=True).where(files or "true")
+        return lines.selectExpr(
             f"bigint(substring_index({place}, '/', 1)) AS line_id",
             f"url_decode(replace({name}, '~', '%')) AS file_name",
             "value AS line",

@@ -44,7 +44,7 @@ def file_changes(spark: SparkSession, data_dir: str, marks: dict[str, list | Non
     summed up by a Spark job, as they may hold any number of files.
     """
     marks = {table: FileMark(*mark) if mark else None for table, mark in marks.items()}
-    changes = {table: FileChanges(mark if mark == FileMark() else None, FileMark()) for table, mark in marks.items()}
+    changes = {table: _without_files(mark) for table, mark in marks.items()}
     folder, listings = Folder(spark, data_dir), []
     for table, mark in marks.items():
         if not (place := folder.subfolder(f"{table}.parquet")).exists():
@@ -53,14 +53,15 @@ def file_changes(spark: SparkSession, data_dir: str, marks: dict[str, list | Non
             now = FileMark(status[0], int.from_bytes(sha256(f"{place.uri()} {status}".encode()).digest()[:8]))
             changes[table] = FileChanges(mark if mark == now else None, now)
         else:
-            listings.append(_files_of(spark, place.path, table, mark or FileMark()))
-    if listings:
-        files = reduce(DataFrame.union, listings).coalesce(spark.sparkContext.defaultParallelism)
-        digests = {"digest": "bit_xor(file)", "marked": "bit_xor(IF(marked, file, 0L))"}
-        for table, newest, digest, marked in summarize(files, ["name"], newest="max(written)", **digests).collect():
-            holds = marks[table] and marks[table].digest == marked
-            changes[table] = FileChanges(marks[table] if holds else None, FileMark(newest, digest))
-    return changes
+            listings.append(_files_of(spark, [place.path], table, mark))
+    return changes | _compared(listings, marks)
+
+
+def path_changes(spark: SparkSession, paths: list[str], mark: list | None, pattern: str | None = None) -> FileChanges:
+    """As `file_changes`, for all files below some folders, or for those right in them that match a `pattern`."""
+    mark = FileMark(*mark) if mark else None
+    listings = [_files_of(spark, paths, "files", mark, pattern)] if paths else []
+    return _compared(listings, {"files": mark}).get("files", _without_files(mark))
 
 
 def table_version(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -86,10 +87,28 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, highest_seen: int | None) -> D
     return newer.union(sieve(older, late, [arrival]).join(late, arrival, "left_semi")) if found["rows"] else newer
 
 
-def _files_of(spark: SparkSession, path: str, table: str, mark: FileMark) -> DataFrame:
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+def _without_files(mark: FileMark | None) -> FileChanges:
+    return FileChanges(mark if mark == FileMark() else None, FileMark())
+
+
+def _compared(listings: list[DataFrame], marks: dict[str, FileMark | None]) -> dict[str, FileChanges]:
+    changes = {}
+    if listings:
+        files = reduce(DataFrame.union, listings).coalesce(listings[0].sparkSession.sparkContext.defaultParallelism)
+        digests = {"digest": "bit_xor(file)", "marked": "bit_xor(IF(marked, file, 0L))"}
+        for table, newest, digest, marked in summarize(files, ["name"], newest="max(written)", **digests).collect():
+            holds = marks[table] and marks[table].digest == marked
+            changes[table] = FileChanges(marks[table] if holds else None, FileMark(newest, digest))
+    return changes
+
+
+def _files_of(
+    spark: SparkSession, paths: list[str], table: str, mark: FileMark | None, pattern: str | None = None
+) -> DataFrame:
+    choice = {"pathGlobFilter": pattern} if pattern else {"recursiveFileLookup": True}
+    return spark.read.load(paths, "binaryFile", **choice).selectExpr(
         f"'{table}' AS name",
         "unix_millis(modificationTime) AS written",
         "xxhash64(path, length, modificationTime) AS file",
-        f"unix_millis(modificationTime) <= {mark.newest} AS marked",
+        f"unix_millis(modificationTime) <= {mark.newest if mark else 0} AS marked",
     )

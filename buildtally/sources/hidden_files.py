@@ -8,11 +8,12 @@ import re
 import sys
 from codecs import BOM_UTF8
 from collections.abc import Iterator
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -40,6 +41,12 @@ def read_hidden_files(spark: SparkSession, folder_uri: str) -> DataFrame:
     return lines.selectExpr("line_id", "file_name", "string(line) AS line")
 
 
+def hidden_digest(folder_uri: str) -> int:
+    """A number that changes whenever a hidden file of the folder does. No file is opened."""
+    files = sorted((file.path, file.size, file.mtime_ns) for file in _hidden_files(folder_uri))
+    return int.from_bytes(sha256(repr(files).encode()).digest()[:8], signed=True)
+
+
 class HiddenFiles(DataSource):
     """Lines as bytes. A `line_id` is its split's offset plus its place there, so it rises through each file."""
 
@@ -68,17 +75,15 @@ class _Reader(DataSourceReader):
         self._split_bytes = split_bytes
 
     def partitions(self) -> list[InputPartition]:
-        files, folder = FileSystem.from_uri(self._folder_uri)
         tasks, filled = [[]], 0
-        for file in files.get_file_info(FileSelector(folder)):
-            if file.is_file and is_hidden_history(file.base_name):
-                for start in range(0, file.size, self._split_bytes):
-                    split = _Split(file.path, start, min(start + self._split_bytes, file.size))
-                    if filled >= self._split_bytes or len(tasks[-1]) == _FILES_PER_TASK:
-                        tasks.append([])
-                        filled = 0
-                    tasks[-1].append(split)
-                    filled += split.stop - split.start
+        for file in _hidden_files(self._folder_uri):
+            for start in range(0, file.size, self._split_bytes):
+                split = _Split(file.path, start, min(start + self._split_bytes, file.size))
+                if filled >= self._split_bytes or len(tasks[-1]) == _FILES_PER_TASK:
+                    tasks.append([])
+                    filled = 0
+                tasks[-1].append(split)
+                filled += split.stop - split.start
         return [InputPartition(splits) for splits in tasks]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -97,6 +102,12 @@ class _Reader(DataSourceReader):
                 )
 
 
+def _hidden_files(folder_uri: str) -> Iterator[FileInfo]:
+    files, folder = FileSystem.from_uri(folder_uri)
+    entries = files.get_file_info(FileSelector(folder))
+    return (file for file in entries if file.is_file and is_hidden_history(file.base_name))
+
+
 def _next_line_start(file: pa.NativeFile, offset: int) -> int:
     """The first place at or after `offset` where a line begins, or else the end of the file."""
     while 0 < offset < file.size():

@@ -16,13 +16,15 @@ from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.layout import only_job
 from buildtally.sources.answers import decode_details, usable_details, usable_listings
-from buildtally.sources.hidden_files import HIDDEN_NAME, is_hidden_history, read_hidden_files
+from buildtally.sources.arrivals import FileChanges, FileMark, file_changes, path_changes
+from buildtally.sources.hidden_files import HIDDEN_NAME, hidden_digest, is_hidden_history, read_hidden_files
 from buildtally.sources.history_lines import only_file_of
 from buildtally.workspace import checkpoint
 
 # Where the collectors that write JSON lines keep them in their output folder.
 HISTORY_FILES = "history_files"
 
+_FILE_PATTERN = "*.json"
 _JSON_TABLES = ("history_lines", "job_listings", "detail_responses")
 _ROW_IN_TASK = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
 
@@ -122,27 +124,58 @@ def read_earlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_optional_table(spark, data_dir, "build_history")
 
 
-def read_history_lines(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
+def read_history_lines(
+    spark: SparkSession, data_dir: str, job: str | None = None, changes: FileChanges | None = None
+) -> DataFrame:
     """The `history_lines` table or, without one, the JSON lines that the folder holds. A missing folder holds none.
 
     Those are what this library exported or collected to the folder, or else its `<job>.json` files.
+    Given the folder's `line_changes`, only the files that are new since their mark are opened.
     """
+    files = changes and changes.condition
     try:
-        return read_table(spark, data_dir, "history_lines", job)
+        return read_table(spark, data_dir, "history_lines", job, files)
     except MissingTableError:
-        for path in (data_dir, f"{data_dir}/{HISTORY_FILES}"):
-            if (written := HistoryFiles(spark, path)).exists():
-                return written.lines(job)
-        return only_file_of(read_history_files(spark, data_dir), job)
+        if written := _written_files(spark, data_dir):
+            return written.lines(job, files)
+        return only_file_of(read_history_files(spark, data_dir, changes), job)
+
+
+def line_changes(spark: SparkSession, data_dir: str, mark: list | None) -> FileChanges:
+    """Compare the files that `read_history_lines` would open with a mark, in whichever form the folder has them."""
+    if has_table(spark, data_dir, "history_lines"):
+        return file_changes(spark, data_dir, {"history_lines": mark})["history_lines"]
+    if written := _written_files(spark, data_dir):
+        return written.changes(mark)
+    folder = Folder(spark, data_dir)
+    hidden = hidden_digest(folder.uri()) if _has_hidden_files(folder) else 0
+
+    def toggled(other: list | None) -> FileMark | None:
+        """Spark does not list hidden files, so their digest is taken out of a mark for it, and put back in."""
+        return other and FileMark(other[0], other[1] ^ hidden)
+
+    listed = path_changes(spark, [data_dir] if folder.exists() else [], toggled(mark), _FILE_PATTERN)
+    return FileChanges(*map(toggled, listed))
 
 
-def read_history_files(spark: SparkSession, path: str) -> DataFrame:
+def read_history_files(spark: SparkSession, path: str, changes: FileChanges | None = None) -> DataFrame:
     """The `<job>.json` files of a folder, whatever their names, in the shape of the `history_lines` table."""
     folder = Folder(spark, path)
     if not folder.exists():
         return empty_frame(spark, INPUT_TABLES["history_lines"])
-    lines = _numbered_lines(spark, path)
-    return lines.union(read_hidden_files(spark, folder.uri())) if any(map(is_hidden_history, folder.names())) else lines
+    lines = _numbered_lines(spark, path, changes.condition if changes else "true")
+    if (changes and changes.before) or not _has_hidden_files(folder):
+        return lines
+    return lines.union(read_hidden_files(spark, folder.uri()))
+
+
+def _written_files(spark: SparkSession, data_dir: str) -> HistoryFiles | None:
+    places = (HistoryFiles(spark, path) for path in (data_dir, f"{data_dir}/{HISTORY_FILES}"))
+    return next((written for written in places if written.exists()), None)
+
+
+def _has_hidden_files(folder: Folder) -> bool:
+    return any(map(is_hidden_history, folder.names()))
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DayArchive | None:
@@ -152,13 +185,13 @@ def _archive(spark: SparkSession, data_dir: str) -> DayArchive | None:
     return archive if archive.exists() else None
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str, files: str) -> DataFrame:
     """Large files are read in splits. `line_id` is the split's byte offset plus the row's position in its task.
 
     A split has no more lines than bytes, so the id rises through each file.
     """
-    lines = spark.read.text(path, pathGlobFilter="*.json").where(f"_metadata.file_name NOT RLIKE '{HIDDEN_NAME}'")
-    return lines.selectExpr(
+    lines = spark.read.text(path, pathGlobFilter=_FILE_PATTERN)
+    return lines.where(f"{files} AND _metadata.file_name NOT RLIKE '{HIDDEN_NAME}'").selectExpr(
         f"_metadata.file_block_start + {_ROW_IN_TASK} AS line_id",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "value AS line",
