@@ -2,7 +2,8 @@
 
 A stored build is never refreshed. A skipped one is not remembered, so every later run tries it again.
 Fetches with times that no record can hold are kept in the history folder's `SetAside`. That folder also keeps
-the listings and raw answers in decoded form, so each run parses only those that have landed since the last.
+the listings and raw answers in decoded form, so each run parses only those that have landed since the last, and
+the records that wait for a listing, so that it reads no earlier answer either.
 """
 
 import logging
@@ -13,20 +14,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from buildtally.jobs.decode import kept_details, store_details, store_listed_numbers, store_listings
+from buildtally.jobs.decode import kept_details, landed_details, landed_responses, store_listed_numbers, store_listings
 from buildtally.jobs.file_index import index_files
+from buildtally.jobs.waiting import waiting_records
 from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
 from buildtally.operators.joins import salted_join
 from buildtally.operators.listed_numbers import only_listed
 from buildtally.operators.listings import records_by_run_day
 from buildtally.operators.number_ranges import NUMBERS_IN_ROW, unstored
-from buildtally.operators.records import GATED_BUILDS, RecordRules, build_records
+from buildtally.operators.records import GATED_BUILDS, RecordRules
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.history_files import HistoryFiles
 from buildtally.sinks.history_table import RECORDS, HistoryTable
 from buildtally.sinks.layout import cluster_by_job, shards_for, write_by_job
 from buildtally.sinks.set_aside import SetAside
-from buildtally.sources.answers import USABLE, usable_details
+from buildtally.sources.answers import USABLE
 from buildtally.sources.history_lines import decode_lines, valid_records
 from buildtally.workspace import checkpoint, together
 
@@ -47,15 +49,14 @@ class FileCollection(NamedTuple):
 def collect(history: HistoryTable, input_dir: str, rules: RecordRules = GATED_BUILDS) -> DataFrame:
     """Append the builds that an input folder lists and shows finished, if the history lacks them; return those."""
     spark, path = history.folder.spark, history.folder.path
+    landed = partial(landed_details, spark, input_dir, f"{path}/{ANSWERS}")
     with history.folder.exclusive():
-        details = kept_details(spark, input_dir, f"{path}/{ANSWERS}")
-        index, listed, _ = together(
+        records, listed = together(
             spark,
-            history.index,
-            partial(store_listed_numbers, spark, input_dir, f"{path}/{LISTED}"),
-            partial(SetAside(spark, path).add_impossible_times, details),
+            lambda: waiting_records(spark, path, landed, rules, history.index(), history.version),
+            lambda: store_listed_numbers(spark, input_dir, f"{path}/{LISTED}"),
         )
-        return history.append(only_listed(build_records(details, rules), listed, index))
+        return history.append(only_listed(records, listed, history.index()))
 
 
 def store_records(history: HistoryTable, records: DataFrame, details: DataFrame) -> DataFrame:
@@ -75,19 +76,16 @@ def collect_into_files(files: HistoryFiles, input_dir: str, rules: RecordRules =
     A job with an invalid line is left out: what it has is unknown. Stored builds are looked up in the files' index.
     """
     spark, path = files.folder.spark, files.folder.path
+    landed = partial(landed_responses, spark, input_dir, f"{path}/{ANSWERS}")
     with files.folder.exclusive():
-        (stored, damaged), listed, details = together(
+        (stored, damaged, version), listed = together(
             spark,
             lambda: index_files(files, input_dir),
             lambda: store_listed_numbers(spark, input_dir, f"{path}/{LISTED}"),
-            lambda: usable_details(store_details(spark, input_dir, f"{path}/{ANSWERS}")),
         )
+        records = waiting_records(spark, path, landed, rules, stored, version)
         sound = salted_join(listed, damaged, ["job"], "word", "left_anti")
-        added, _ = together(
-            spark,
-            lambda: checkpoint(unstored(only_listed(build_records(details, rules), sound, stored), stored)),
-            lambda: SetAside(spark, path).add_impossible_times(details),
-        )
+        added = checkpoint(unstored(only_listed(records, sound, stored), stored))
         if not added.isEmpty():
             added = valid_records(decode_lines(files.append(added))).drop("line_id")
             index_files(files, input_dir)

@@ -6,6 +6,7 @@ The tables of listings and details have a folder per `status`: 'ok' holds decode
 
 from collections.abc import Callable
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,15 @@ from buildtally.sources.answers import decode_details, decode_listings, usable_d
 from buildtally.sources.arrivals import file_changes, unseen_rows
 from buildtally.sources.tables import has_table, read_table
 
-_LISTINGS, _RESPONSES = "job_listings", "detail_responses"
+_LISTINGS, _RESPONSES, _DETAILS = "job_listings", "detail_responses", "build_details"
+
+
+class Landed(NamedTuple):
+    """Usable answers: `only_new` ones if the reader's mark still held, else all. The next read starts from `mark`."""
+
+    details: DataFrame
+    only_new: bool
+    mark: list[int]
 
 
 def store_listings(spark: SparkSession, input_dir: str, output_dir: str, job: str | None = None) -> DataFrame:
@@ -31,9 +40,24 @@ def store_details(spark: SparkSession, input_dir: str, output_dir: str, job: str
 
 def kept_details(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """The `build_details` table or, in a folder without one, the usable answers that `store_details` keeps."""
-    if has_table(spark, input_dir, "build_details"):
-        return read_table(spark, input_dir, "build_details")
-    return usable_details(store_details(spark, input_dir, output_dir))
+    return landed_details(spark, input_dir, output_dir, None).details
+
+
+def landed_details(spark: SparkSession, input_dir: str, output_dir: str, mark: list | None) -> Landed:
+    """Those of the `kept_details` that have landed since a mark."""
+    if not has_table(spark, input_dir, _DETAILS):
+        return landed_responses(spark, input_dir, output_dir, mark)
+    files = file_changes(spark, input_dir, {_DETAILS: mark})[_DETAILS]
+    return Landed(read_table(spark, input_dir, _DETAILS, files=files.condition), bool(files.before), list(files.now))
+
+
+def landed_responses(spark: SparkSession, input_dir: str, output_dir: str, mark: list | None) -> Landed:
+    """The usable answers that `store_details` has added since a mark, which names the batches read so far."""
+    schema, folder = dict(store_details(spark, input_dir, output_dir).dtypes), BatchFolder(spark, output_dir)
+    batches = folder.batches("details")
+    holds = bool(mark) and batches[: len(mark)] == mark
+    unread = batches[len(mark) :] if holds else batches
+    return Landed(usable_details(folder.read("details", schema, unread)), holds, batches)
 
 
 def store_listed_numbers(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -22,10 +22,14 @@ _DAMAGED_JOB = {"job": "string", "invalid_lines": "bigint", "first_bad_line_id":
 
 
 class FileIndex(NamedTuple):
-    """The `number_ranges` of all valid lines, and for each job that has others their number and the first of them."""
+    """The `number_ranges` of all valid lines, and for each job that has others their number and the first of them.
+
+    For as long as the `version` stays the same, builds have only been added.
+    """
 
     ranges: DataFrame
     damaged_jobs: DataFrame
+    version: str
 
 
 def index_files(files: HistoryFiles, input_dir: str) -> FileIndex:
@@ -44,12 +48,14 @@ def index_files(files: HistoryFiles, input_dir: str) -> FileIndex:
             lines = read_history_lines(spark, input_dir, changes=earlier).unionByName(files.lines(files=own.condition))
             with kept.batch() as batch:
                 _write(batch, lines, _read(kept) if own.before else _read(kept, batches=[]))
-                batch.notes.update(earlier=earlier.now, own=own.now)
+                version = kept.note("version") if own.before else str(batch.number)
+                batch.notes.update(earlier=earlier.now, own=own.now, version=version)
         return _read(kept)
 
 
 def _read(kept: BatchFolder, batches: list[int] | None = None) -> FileIndex:
-    return FileIndex(kept.read(_RANGES, NUMBER_RANGES, batches), kept.read(_DAMAGE, _DAMAGED_JOB, batches))
+    ranges, damage = kept.read(_RANGES, NUMBER_RANGES, batches), kept.read(_DAMAGE, _DAMAGED_JOB, batches)
+    return FileIndex(ranges, damage, kept.note("version"))
 
 
 def _write(batch: Batch, lines: DataFrame, so_far: FileIndex) -> None:

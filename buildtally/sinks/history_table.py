@@ -67,7 +67,7 @@ class HistoryTable:
     ):
         self.folder = BatchFolder(spark, path)
         self._earlier = [history for history in (base, files) if history is not None]
-        self._version = version if self._earlier else "none"
+        self.version = version if self._earlier else "none"
         self._pinned: list[int] | None = None
         self._indexed: tuple[Bookmark, DataFrame] | None = None
 
@@ -99,12 +99,12 @@ class HistoryTable:
     def progress(self, bookmark: list | None) -> Progress:
         """What has been added since a bookmark. It no longer holds if records below it have come, gone or changed."""
         before = Bookmark(*bookmark) if bookmark else None
-        if before and self._version and before.version == self._version:
+        if before and self.version and before.version == self.version:
             return Progress(before, before._replace(batch=self._last_batch()))
         digests = (_digest("true"), _digest(before.covers if before else "false"))
         layers = [rows.selectExpr("max(line_id)", *digests).first() for rows in _numbered(self._earlier, first=1)]
         holds = before and [digest for _, digest in before.earlier] == [covered for *_, covered in layers]
-        now = Bookmark(self._last_batch(), [list(layer[:2]) for layer in layers], self._version)
+        now = Bookmark(self._last_batch(), [list(layer[:2]) for layer in layers], self.version)
         return Progress(before if holds else None, now)
 
     def changes(self, progress: Progress, columns: list[str]) -> DataFrame:
@@ -113,7 +113,7 @@ class HistoryTable:
         While the earlier layers rest, every newer record is a new build, and no older one is read.
         """
         newer, (version, checked_after) = self._newer(progress), self.folder.note(_CHECKED) or (None, 0)
-        checked = version and version in (self._version, progress.before.version)
+        checked = version and version in (self.version, progress.before.version)
         if checked and checked_after <= progress.before.batch and progress.before.earlier == progress.now.earlier:
             return newer.selectExpr(*BY_BUILD, *columns, "1L AS change")
         touched = sieve(self._layers(), newer, BY_BUILD)
@@ -173,8 +173,8 @@ class HistoryTable:
 
     def place_for_new(self, batch: Batch) -> str:
         """Where a batch takes records of builds that the `index` lacks."""
-        if _CHECKED not in batch.notes or batch.notes[_CHECKED][0] != self._version:
-            batch.notes[_CHECKED] = [self._version, self._last_batch()]
+        if _CHECKED not in batch.notes or batch.notes[_CHECKED][0] != self.version:
+            batch.notes[_CHECKED] = [self.version, self._last_batch()]
         return batch.extend(RECORDS)
 
     def adopt(self, history: DataFrame) -> None:
