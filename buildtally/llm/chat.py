@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from buildtally.llm.arrays import batches_of, rows_of
-from buildtally.operators.frames import UP_TO_HERE, over, summarize
+from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize
+from buildtally.operators.joins import sift
+from buildtally.workspace import measured_checkpoint
 
 PARTS = "array<struct<kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 SECTION_TURNS, SEGMENT_CHARS = 1024, 1 << 20
@@ -171,8 +173,8 @@ def format_conversations(
 
     That has the `formatted` text, `n_turns`, the `loss_spans` (code points, from 0) of the assistant's text parts,
     the `attachments`, and `n_tokens`: those of the text parts by `count_tokens`, of the turn marks and of the
-    expanded attachments. A very long conversation is several rows, in the order of `section` (null last) and
-    `segment`: each range of `section_turns` turn numbers goes to a task of its own, and a row ends with the turn
+    expanded attachments. A very long conversation is several rows, in the order of `section` and `segment`: about
+    `section_turns` turns go to a task of their own, however they are numbered, and a row ends with the turn
     that brings it to `segment_chars`. No turn is split or left out, and placeholders are numbered through the whole
     conversation. `whole` marks the usual row, which can be used by itself: the only one of its conversation.
 
@@ -193,12 +195,11 @@ def format_conversations(
         return batches_of(rows, schema, size=itemgetter("n_chars"))
 
     parts = F.transform("parts", lambda part: part.withField("text", F.make_valid_utf8(part["text"])))
-    rows = turns.select("conv_id", "turn", F.expr("make_valid_utf8(coalesce(role, '')) AS role"), parts.alias("parts"))
+    placed = _in_sections(turns.select("conv_id", "turn", "role", "parts"), section_turns)
+    rows = placed.withColumns({"role": F.expr("make_valid_utf8(coalesce(role, ''))"), "parts": parts})
     said = "array_join(filter(parts, part -> coalesce(part.kind, 'text') = 'text').text, ' ')"
     counted = rows.withColumn("text_tokens", count_tokens(F.expr(f"coalesce({said}, '')")))
-    section = f"turn div {section_turns:d} AS section"
-    noticed = counted.selectExpr("*", section).unionByName(_notices(turns, section), allowMissingColumns=True)
-    ordered = noticed.repartition("conv_id", "section").sortWithinPartitions(
+    ordered = counted.repartition("conv_id", "section").sortWithinPartitions(
         "conv_id", "section", F.asc_nulls_last("attached_before"), F.asc_nulls_last("turn"), "role", "parts"
     )
     return ordered.mapInArrow(flatten, from_arrow_schema(schema))
@@ -239,17 +240,34 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         return batches_of(rows, schema, size=itemgetter("formatted_chars"))
 
     dealt = segments.mapInArrow(audit_whole, from_arrow_schema(halfway)).repartition("conv_id")
-    ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "segment")
+    ordered = dealt.sortWithinPartitions("conv_id", "section", "segment")
     return ordered.mapInArrow(audit_rest, from_arrow_schema(schema))
 
 
-def _notices(turns: DataFrame, section: str) -> DataFrame:
-    """Tells each section of a conversation that has several how many parts were attached before. Reads no text."""
+def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """Add each turn's `section`. Where a conversation has several, a further row tells each its `attached_before`."""
+    keyed = derive(turns, stretch=f"struct(conv_id, turn div {section_turns:d} AS place)")
+    stretches, found = measured_checkpoint(_split_stretches(keyed, section_turns))
+    notices = summarize(stretches, ["stretch.conv_id AS conv_id", "section"], attached_before="min(attached_before)")
+    if found["rows"]:
+        suspects, others = sift(keyed, stretches, ["stretch"])
+        placed = suspects.join(stretches.select("stretch", "section"), "stretch", "left")
+        keyed = placed.unionByName(others, allowMissingColumns=True)
+    return derive(keyed.drop("stretch").unionByName(notices, allowMissingColumns=True), section="coalesce(section, 0)")
+
+
+def _split_stretches(turns: DataFrame, section_turns: int) -> DataFrame:
+    """The `section` of each stretch of turn numbers, by the count of turns before it, where there are several.
+
+    Reads no text.
+    """
     attached = "sum(coalesce(array_size(filter(kinds, kind -> kind <> 'text')), 0))"
-    sections = summarize(turns.selectExpr("conv_id", "turn", "parts.kind AS kinds"), ["conv_id", section], own=attached)
-    before = f"sum(own) {over(['conv_id'], 'section NULLS LAST', UP_TO_HERE)} - own AS attached_before"
-    notices = sections.selectExpr("conv_id", "section", before, "count(*) OVER (PARTITION BY conv_id) AS sections")
-    return notices.where("sections > 1").drop("sections")
+    counts = summarize(turns.selectExpr("stretch", "parts.kind AS kinds"), ["stretch"], turns="count(*)", own=attached)
+    so_far = over(["stretch.conv_id"], "stretch.place NULLS LAST", UP_TO_HERE)
+    section = f"(sum(turns) {so_far} - turns) div {section_turns:d}"
+    placed = derive(counts, section=section, attached_before=f"sum(own) {so_far} - own")
+    split = derive(placed, several="max(section) OVER (PARTITION BY stretch.conv_id) > 0").where("several")
+    return split.select("stretch", "section", "attached_before")
 
 
 def _segments(section: Iterable[dict], rates: TokenRates, segment_chars: int) -> Iterator[dict]:

@@ -67,22 +67,23 @@ def test_odd_turns_and_control_strings_come_back_exactly_from_split_conversation
     formatted = format_conversations(turns_of(spark, turns), F.length, section_turns=16, segment_chars=300)
     assert rows(audit_conversations(formatted), *DIGESTS) == plain_digests(turns)
     pieces = rows(formatted.where("conv_id = 1"), "section", "segment")
-    assert {(0, 0), (0, 1), (2, 0), (None, 0)} <= set(pieces) and len(set(pieces)) == len(pieces)
+    assert {(0, 0), (0, 1), (2, 0), (3, 0)} <= set(pieces) and len(set(pieces)) == len(pieces)
 
 
-def test_only_a_row_that_holds_all_of_its_conversation_is_whole(spark):
-    numbers = {1: [-3, 0, 3], 2: [0, 4], 3: [-4, 0], 4: [0, None], 5: [8, 9], 6: [0, 1, 2, 3], None: [1, 5]}
-    turns = [(conv_id, turn, "assistant", "ok") for conv_id, held in numbers.items() for turn in held]
-    formatted = format_conversations(turns_of(spark, turns), F.length, section_turns=4, segment_chars=80)
-    split = [(conv_id, False) for conv_id in (2, 3, 4, 6, None)]
-    assert rows(formatted, "conv_id", "whole") == in_order([(1, True), (5, True), *split, *split])
+def test_a_short_conversation_is_one_whole_row_however_its_turns_are_numbered(spark):
+    short = {1: [-1, 0, 1], 2: [1023, 1024], 3: [-4, 10**12], 4: [0, None], 5: [8, 9]}
+    long = {6: [0, 0, 1, 1], 7: [0, 1, 2], 8: [-4, 0, None], None: [1, 5, 9]}
+    turns = [(conv_id, turn, "assistant", "ok") for conv_id, held in (short | long).items() for turn in held]
+    formatted = format_conversations(turns_of(spark, turns), F.length, section_turns=2, segment_chars=80)
+    expected = [(conv_id, conv_id in short) for conv_id in (*short, *long, *long)]
+    assert rows(formatted, "conv_id", "whole") == in_order(expected)
     assert rows(audit_conversations(formatted), *DIGESTS) == plain_digests(turns)
 
 
 def test_placeholders_are_numbered_through_all_rows_of_a_conversation(spark):
     turns = [(1, turn, "user", [{"kind": "image"}, {"text": "ab"}]) for turn in (None, 9, 1, 0)]
     frame = spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts {PARTS}").coalesce(1)
-    formatted = format_conversations(frame, F.length, section_turns=4, segment_chars=10)
+    formatted = format_conversations(frame, F.length, section_turns=2, segment_chars=10)
     placeholders = [row[2] for row in rows(formatted, "section", "segment", "attachments.placeholder")]
     assert placeholders == [[f"<image {number}/>"] for number in (1, 2, 3, 4)]
     assert rows(audit_conversations(formatted), "n_tokens", "n_attachments") == [(4 * (2 + 1 + 2), 4)]
