@@ -29,7 +29,8 @@ TRAINING_TOKENIZER, TRAINING_RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken
 # A fifth of the labels is never learned from, so that the model can be measured on it.
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 # Embeddings are whitened as integers: in steps of 1/64, around a million. Beyond 2^46 no double holds those exactly.
-FIXED_POINT = f"transform(embedding, entry -> IF(abs(entry) < {2**46}, floor(64 * double(entry)) + 1000000, NULL))"
+FIXED_POINT = "floor(64 * double(entry)) + 1000000"
+FITS_FIXED_POINT = f"greatest(array_max(embedding), -array_min(embedding)) < {2**46}"
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -128,8 +129,8 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 leading whitened components of every usable embedding, what each explains, and how white they are."""
-    integers = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{FIXED_POINT} AS embedding")
-    vectors = _with_deviations(usable_vectors(integers))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    vectors = _in_fixed_point(usable_vectors(embeddings.where(FITS_FIXED_POINT)))
     blocks = RowBlocks.of(vectors, keep=("vec_id", "deviation"))
     whitening = fit_whitening(blocks)
     whitened = whiten(blocks, whitening)
@@ -163,13 +164,15 @@ def training_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec.from_file(tokenizer_file(TRAINING_RANKS, tokenizer_dir))
 
 
-def _with_deviations(vectors: Vectors) -> Vectors:
-    """Add the exact `deviation` of integer vectors: the squared distance from their mean, times their count squared.
+def _in_fixed_point(vectors: Vectors) -> Vectors:
+    """The vectors as integers, with their exact `deviation`: the squared distance from the mean, times count squared.
 
-    It is null where 64 bits cannot hold it.
+    That is null where 64 bits cannot hold it. Spark interprets lambdas, so only the pass that needs them has any.
     """
-    totals = summarize(vectors.rows.selectExpr("posexplode(embedding)"), ["pos"], total="string(try_sum(col))")
+    entries = vectors.rows.selectExpr("posexplode(embedding) AS (pos, entry)")
+    totals = summarize(entries, ["pos"], total=f"string(try_sum({FIXED_POINT}))")
+    integers = derive(vectors.rows, embedding=f"transform(embedding, entry -> {FIXED_POINT})")
     sums = f"CAST(array({', '.join(total or 'NULL' for _, total in sorted(totals.collect()))}) AS ARRAY<BIGINT>)"
     gaps = f"zip_with(embedding, {sums}, (entry, total) -> try_subtract(try_multiply(entry, {vectors.count}L), total))"
     deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
-    return vectors._replace(rows=derive(vectors.rows, deviation=deviation))
+    return vectors._replace(rows=derive(integers, deviation=deviation))
