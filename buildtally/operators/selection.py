@@ -1,10 +1,10 @@
 """Which of a project's check jobs earn their machine time: a greedy weighted set cover (Chvátal, 1979).
 
 Changes that the same jobs catch are interchangeable, so they are first counted per such *pattern*. A project with
-more patterns than a task should hold makes its picks on the cluster, one in each pass, until few enough are open.
+more patterns than a task should hold makes its picks on the cluster, many in each pass, until few enough are open.
 """
 
-from fractions import Fraction
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame
 from buildtally.functions.arithmetic import floor_div
 from buildtally.functions.builds import FAILED, HAS_CHANGE
 from buildtally.functions.literals import text
-from buildtally.operators.frames import derive, empty_frame, first_rows, summarize, totals
+from buildtally.operators.frames import derive, empty_frame, over, summarize, totals
 from buildtally.operators.joins import salted_join
 from buildtally.schemas import ddl
 from buildtally.workspace import checkpoint
 
 CATCHES_PER_TASK = 2_000_000
 _JOB = ["project", "job"]
-_PICK = {"project": "string", "job": "string", "pick": "bigint", "newly_caught": "bigint"}
+_PICK = {"project": "string", "job": "string", "turn": "bigint", "newly_caught": "bigint"}
+
+# Orders jobs by machine time per open change, then by name. Eighteen decimals tell any two prices apart.
+_DECIMALS = f"CAST(pmod(machine_sec, newly_caught) AS DECIMAL(18)) * {10**18}BD div newly_caught"
+_OFFER = f"struct({floor_div('machine_sec', 'newly_caught')} AS whole, {_DECIMALS} AS decimals, job)"
 
 
 def check_job_selection(builds: DataFrame, queue: str = "check", catches_per_task: int = CATCHES_PER_TASK) -> DataFrame:
@@ -36,41 +40,84 @@ def check_job_selection(builds: DataFrame, queue: str = "check", catches_per_tas
     jobs = summarize(runs, _JOB, **totals("machine_sec", "caught"))
     catches = salted_join(runs.where("caught = 1").selectExpr(*_JOB, "change_id"), jobs, _JOB, "change_id")
     changes = summarize(catches, ["project", "change_id"], jobs="sort_array(collect_list(struct(job, machine_sec)))")
-    patterns = checkpoint(summarize(changes, ["project", "jobs"], changes="count(*)", picks="0L"))
+    patterns = summarize(changes, ["project", "jobs"], changes="count(*)")
+    patterns = checkpoint(derive(patterns, pattern="monotonically_increasing_id()"))
+
+    picked, turn = empty_frame(builds.sparkSession, _PICK), 0
+    while not (large := checkpoint(_large_projects(patterns, catches_per_task))).isEmpty():
+        entries = salted_join(patterns, large, ["project"], "pattern", "left_semi")
+        entries = entries.selectExpr("project", "pattern", "changes", "inline(jobs)")
+        best = checkpoint(derive(_next_picks(entries), turn=f"{turn}L").selectExpr(*_PICK))
+        closed = salted_join(entries, best, _JOB, "pattern", "left_semi")
+        patterns = checkpoint(patterns.join(closed.select("pattern"), "pattern", "left_anti"))
+        picked, turn = checkpoint(picked.union(best)), turn + 1
+    picks = jobs.join(picked.union(_remaining_picks(patterns, turn)), _JOB, "left")
+    # Prices only rise as changes close, so they give the order of the picks. Negative ones fall, and go by their turn.
+    offers = derive(picks, offer=f"IF(turn IS NULL, NULL, {_OFFER})", unpicked="IF(turn IS NULL, job, NULL)")
+    place = f"row_number() {over(['project', 'unpicked'], 'IF(machine_sec < 0, turn, NULL) NULLS LAST, offer')}"
+    return offers.selectExpr(
+        *jobs.columns, f"IF(turn IS NULL, NULL, {place}) AS pick", "coalesce(newly_caught, 0) AS newly_caught"
+    )
+
+
+def _large_projects(patterns: DataFrame, catches_per_task: int) -> DataFrame:
+    return summarize(patterns, ["project"], catches="sum(size(jobs))").where(f"catches > {catches_per_task:d}")
 
-    picked = empty_frame(builds.sparkSession, _PICK)
-    while not (best := checkpoint(_next_picks(patterns, catches_per_task))).isEmpty():
-        picked = checkpoint(picked.union(best))
-        marked = salted_join(patterns, best, ["project"], "jobs", "left")
-        still_open = marked.where("job IS NULL OR NOT array_contains(jobs.job, job)")
-        patterns = checkpoint(derive(still_open, picks="coalesce(pick, picks)").selectExpr(*patterns.columns))
-    ranked = jobs.join(picked.union(_remaining_picks(patterns)), _JOB, "left")
-    return derive(ranked, pick="int(pick)", newly_caught="coalesce(newly_caught, 0)")
 
+def _next_picks(entries: DataFrame) -> DataFrame:
+    """The jobs that make the best offer for each of their open changes.
+
+    Their rivals can only get dearer, so picking one job at a time would give them the same changes. That does not
+    hold among jobs with a negative machine time, of which only a project's best is picked.
+    """
+    offers = summarize(entries, [*_JOB, "machine_sec"], newly_caught="sum(changes)", catches="count(*)")
+    offers = checkpoint(derive(offers, offer=_OFFER))
+    bids = salted_join(entries, offers.select(*_JOB, "offer"), _JOB, "pattern")
+    winners = summarize(bids, ["project", "pattern"], job="min(offer).job")
+    unbeaten = offers.join(summarize(winners, _JOB, catches="count(*)"), [*_JOB, "catches"])
+    negative = summarize(
+        offers.where("machine_sec < 0"), ["project"], job="min(offer).job", newly_caught="min_by(newly_caught, offer)"
+    )
+    return unbeaten.where("machine_sec >= 0 OR machine_sec IS NULL").select(*negative.columns).union(negative)
 
-def _next_picks(patterns: DataFrame, catches_per_task: int) -> DataFrame:
-    """One pick for each project that is too large for a task. Eighteen decimals tell any two prices apart."""
-    entries = patterns.selectExpr("project", "picks", "changes", "inline(jobs)")
-    offers = summarize(entries, [*_JOB, "machine_sec", "picks"], newly_caught="sum(changes)", catches="count(*)")
-    large = derive(offers, catches="sum(catches) OVER (PARTITION BY project)").where(f"catches > {catches_per_task:d}")
-    decimals = f"CAST(pmod(machine_sec, newly_caught) AS DECIMAL(18)) * {10**18}BD div newly_caught"
-    best = first_rows(large, ["project"], f"{floor_div('machine_sec', 'newly_caught')}, {decimals}, job")
-    return derive(best, pick="picks + 1").selectExpr(*_PICK)
 
+def _remaining_picks(patterns: DataFrame, first_turn: int) -> DataFrame:
+    """Finish each project in a task. Offers wait in a heap, and a pick renews only those of the jobs it affects."""
 
-def _remaining_picks(patterns: DataFrame) -> DataFrame:
     # Nested, so that it travels to the executors by value and they need not import this package.
     def cover(project: pa.Table) -> pa.Table:
+        def grouped(values: np.ndarray, groups: np.ndarray) -> tuple[list[int], list[int]]:
+            return values[np.argsort(groups, kind="stable")].tolist(), [0, *np.bincount(groups).cumsum().tolist()]
+
+        def offer(job: int) -> tuple[int, str, int, int]:
+            return costs[job] * scale // gains[job], names[job], job, gains[job]
+
         entries, owners = pc.list_flatten(project["jobs"]), pc.list_parent_indices(project["jobs"]).to_numpy()
-        names, costs = (column.to_numpy() for column in entries.flatten())
-        names, firsts, jobs = np.unique(names, return_index=True, return_inverse=True)
-        costs, weights, made = costs[firsts].tolist(), project["changes"].to_numpy(), []
-        while len(jobs):
-            gains = np.bincount(jobs, weights[owners]).astype(np.int64).tolist()
-            _, best = min((Fraction(costs[job], gain), job) for job, gain in enumerate(gains) if gain)
-            made.append((project["project"][0], names[best], project["picks"][0].as_py() + len(made) + 1, gains[best]))
-            still_open = ~np.isin(owners, owners[jobs == best])
-            jobs, owners = jobs[still_open], owners[still_open]
+        coded, seconds = entries.combine_chunks().flatten()
+        coded = coded.dictionary_encode()
+        names, jobs, weights = coded.dictionary.to_pylist(), coded.indices.to_numpy(), project["changes"].to_numpy()
+        costs = seconds.take(np.unique(jobs, return_index=True)[1]).to_pylist()
+        gains, still_open = np.bincount(jobs, weights[owners]).astype(np.int64).tolist(), weights.tolist()
+        (caught, caught_from), (catchers, catchers_from) = grouped(owners, jobs), grouped(jobs, owners)
+        # Two unequal prices differ by at least one over the product of their gains, so these integers order them.
+        scale = max(gains) ** 2
+        heapify(offers := [offer(job) for job in range(len(names))])
+        name, made = project["project"][0].as_py(), []
+        while offers:
+            *_, best, gain = heappop(offers)
+            if gain != gains[best]:
+                continue
+            made.append((name, names[best], first_turn + len(made), gain))
+            affected = set()
+            for pattern in caught[caught_from[best] : caught_from[best + 1]]:
+                if closed := still_open[pattern]:
+                    still_open[pattern] = 0
+                    for job in catchers[catchers_from[pattern] : catchers_from[pattern + 1]]:
+                        gains[job] -= closed
+                        affected.add(job)
+            for job in affected:
+                if gains[job]:
+                    heappush(offers, offer(job))
         return pa.table(dict(zip(_PICK, zip(*made))))
 
     return patterns.groupBy("project").applyInArrow(cover, ddl(_PICK))

@@ -1,12 +1,15 @@
 """The choice of check jobs against a greedy cover made in memory."""
 
+import random
+import time
 from fractions import Fraction
 
 import pytest
 
+from buildtally.operators import selection
 from buildtally.operators.selection import CATCHES_PER_TASK, check_job_selection
 from buildtally.sources.tables import read_builds
-from tests.support import in_order, rows, stored_builds
+from tests.support import history_of, in_order, record, rows, stored_builds, write_tables
 
 
 def plain_selection(builds):
@@ -28,3 +31,40 @@ def test_picks_are_the_same_in_a_task_and_across_the_cluster(spark, request, tab
     folder = request.getfixturevalue(tables)
     selected = check_job_selection(read_builds(spark, folder), catches_per_task=catches_per_task)
     assert rows(selected) == in_order(plain_selection(stored_builds(folder)))
+
+
+def test_a_project_with_very_many_jobs_is_not_priced_anew_for_every_pick(spark):
+    jobs = 30_000
+    builds = spark.range(jobs).selectExpr(
+        "'p' AS project",
+        "string(id) AS job",
+        "string(id) AS change_id",
+        "'check' AS queue",
+        "'FAILURE' AS result",
+        "id + 1 AS duration_sec",
+    )
+    began = time.monotonic()
+    assert check_job_selection(builds).where("pick = machine_sec AND newly_caught = 1").count() == jobs
+    assert time.monotonic() - began < 180
+
+
+def test_jobs_that_share_no_change_are_picked_in_the_same_pass(spark, monkeypatch):
+    passes, next_picks = [], selection._next_picks
+    monkeypatch.setattr(selection, "_next_picks", lambda *given: passes.append(given) or next_picks(*given))
+    builds = [record(1, "FAILURE", seconds=9 - n, job=f"j{n}", project="p", change_id=str(n)) for n in range(6)]
+    selected = check_job_selection(history_of(spark, builds), catches_per_task=1)
+    assert rows(selected, "job", "pick") == [(f"j{n}", 6 - n) for n in range(6)]
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize("catches_per_task", [CATCHES_PER_TASK, 20])
+def test_ties_and_machine_times_of_zero_or_less_keep_the_greedy_order(spark, tmp_path, catches_per_task):
+    draw = random.Random(3)
+    builds = [
+        record(change, "FAILURE", seconds=seconds, job=f"j{job}", project="p", change_id=str(change))
+        for job, seconds in enumerate([-2, -3, 0, 0, *[1, 2, 3] * 5])
+        for change in draw.sample(range(24), draw.randint(1, 5))
+    ]
+    folder = write_tables(tmp_path, build_history=builds)
+    selected = check_job_selection(read_builds(spark, folder), catches_per_task=catches_per_task)
+    assert rows(selected) == in_order(plain_selection(stored_builds(folder)))
