@@ -27,6 +27,11 @@ class Folder:
         """The absolute address, with its scheme."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """The path that the operating system knows it by. None if it lies in a store that only Hadoop reaches."""
+        address = self._files.makeQualified(self._root).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._root)

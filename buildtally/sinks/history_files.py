@@ -10,6 +10,7 @@ from buildtally.schemas import INPUT_TABLES
 from buildtally.sinks.batches import BatchFolder
 from buildtally.sinks.folders import Folder
 from buildtally.sinks.layout import shard_of
+from buildtally.sinks.mounted_files import read_lines, write_lines
 from buildtally.sources.arrivals import FileChanges, path_changes
 from buildtally.sources.history_lines import encode_lines, line_fields, only_file_of
 from buildtally.workspace import SHUFFLE_PARTITIONS, checkpoint
@@ -23,6 +24,12 @@ _SHARDS = 64
 # File systems allow 255 bytes in a name. A longer one goes on in the folders below.
 _NAME_LENGTH = 240
 
+# What Spark calls the folder of a null.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+# A batch is hidden until its marker is written, so its files need not be moved one by one after the last task.
+_TASKS_MOVE_THEIR_FILES = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class HistoryFiles:
     """Lines under `path`, in a folder `file=<job>.json` per job and batch."""
@@ -56,27 +63,40 @@ class HistoryFiles:
         with self.folder.batch() as batch:
             fields = line_fields(self._written(self.folder.batches(_LINES)))
             lines = checkpoint(fields.selectExpr("job", "number", "line_id", "line"))
-            self._write(latest_records(lines).union(lines.where("number IS NULL")), batch.replace(_LINES))
+            self._write(self._by_job(latest_records(lines).union(lines.where("number IS NULL"))), batch.replace(_LINES))
 
     def _add(self, records: DataFrame, whole: bool) -> DataFrame:
         with self.folder.batch() as batch:
-            self._write(encode_lines(records), batch.replace(_LINES) if whole else batch.extend(_LINES))
-        return self._written([batch.number])
+            path = batch.replace(_LINES) if whole else batch.extend(_LINES)
+            written = self._write(encode_lines(self._by_job(records)), path)
+        if written is None:
+            return self._written([batch.number])
+        return written.selectExpr(f"{batch.number}L AS line_id", "file_name", "line")
 
-    def _write(self, lines: DataFrame, path: str) -> None:
+    def _by_job(self, rows: DataFrame) -> DataFrame:
         """A job with very many builds is split over several tasks and files by build number."""
-        tasks, name = int(self.folder.spark.conf.get(SHUFFLE_PARTITIONS)), _folder_name("job")
+        tasks, part = int(self.folder.spark.conf.get(SHUFFLE_PARTITIONS)), f"nullif(number div {_BUILDS_PER_FILE}, 0)"
+        return rows.repartition(tasks, "job", F.expr(part)).sortWithinPartitions(F.xxhash64("job"), "job")
+
+    def _write(self, lines: DataFrame, path: str) -> DataFrame | None:
+        """Write lines that lie `_by_job`. If they can be read back without listing their folders, return that."""
+        folder = Folder(self.folder.spark, path)
+        if (root := folder.mounted_path()) is None:
+            return self._write_to_store(lines, path)
+        folder.create()
+        files = write_lines(lines.selectExpr(f"{_folder_path('job')} AS folder", "line"), root)
+        return read_lines(files.selectExpr("path", f"{_file_name('path')} AS file_name"), root)
+
+    def _write_to_store(self, lines: DataFrame, path: str) -> None:
+        name = _folder_name("job")
         (longest,) = lines.selectExpr(f"coalesce(max(length({name})), 0)").first()
         rest = {
             f"file{start}": f"'-' || substring({name}, {start + 1}, {_NAME_LENGTH})"
             for start in range(_NAME_LENGTH, longest, _NAME_LENGTH)
         }
         folders = {**_first_folders("job"), **rest}
-        # A null adds nothing to a hash, so the jobs that fit one file reach their tasks shard by shard.
-        part = f"nullif(number div {_BUILDS_PER_FILE}, 0)"
-        spread = lines.repartition(tasks, "job", F.expr(part))
-        placed = spread.selectExpr(*(f"{value} AS {level}" for level, value in folders.items()), "line")
-        placed.write.partitionBy(*folders).text(path)
+        placed = lines.selectExpr(*(f"{value} AS {level}" for level, value in folders.items()), "line")
+        placed.write.partitionBy(*folders).options(**_TASKS_MOVE_THEIR_FILES).text(path)
 
     def _written(self, batches: list[int], job: str | None = None, files: str | None = None) -> DataFrame:
         """A batch has a build only once, so its number is all the `line_id` that a line needs."""
@@ -87,11 +107,10 @@ class HistoryFiles:
         if not paths:
             return empty_frame(spark, INPUT_TABLES["history_lines"])
         place = f"substring_index(_metadata.file_path, '/{_LINES}/batch=', -1)"
-        name = f"array_join(regexp_extract_all({place}, '/file(?:=|[0-9]+=-)([^/]*)'), '')"
         lines = spark.read.text(paths, recursiveFileLookup=True).where(files or "true")
         return lines.selectExpr(
             f"bigint(substring_index({place}, '/', 1)) AS line_id",
-            f"url_decode(replace({name}, '~', '%')) AS file_name",
+            f"{_file_name(place)} AS file_name",
             "value AS line",
         )
 
@@ -106,3 +125,21 @@ def _folder_name(job: str) -> str:
 
 def _first_folders(job: str) -> dict[str, str]:
     return {"shard": shard_of(job, _SHARDS), "file": f"left({_folder_name(job)}, {_NAME_LENGTH})"}
+
+
+def _folder_path(job: str) -> str:
+    """All levels of a job's folder. No byte takes more than three characters, so most names need no closer look."""
+    name, first = _folder_name(job), _first_folders(job)
+    starts = f"sequence(0, length({name}) - 1, {_NAME_LENGTH})"
+    level = f"IF(start = 0, '', '/file' || start || '=-' || substring({name}, start + 1, {_NAME_LENGTH}))"
+    rest = f"array_join(transform({starts}, start -> {level}), '')"
+    return (
+        f"concat('shard=', {first['shard']}, '/file=', coalesce({first['file']}, '{_NO_NAME}'), "
+        f"IF(3 * octet_length({job} || '.json') > {_NAME_LENGTH}, {rest}, ''))"
+    )
+
+
+def _file_name(path: str) -> str:
+    """The `<job>.json` that the folders of a path spell."""
+    name = f"array_join(regexp_extract_all({path}, '/file(?:=|[0-9]+=-)([^/]*)'), '')"
+    return f"url_decode(replace({name}, '~', '%'))"
