@@ -17,6 +17,7 @@ from buildtally.operators.records import GATED_BUILDS, RecordRules, build_record
 from buildtally.operators.stats import fold_histogram
 from buildtally.operators.timeseries import DEFAULT_RANGE_HOURS, ReportRange
 from buildtally.schemas import BUILD_KEY, INPUT_TABLES
+from buildtally.session import STATE_ON_DISK
 from buildtally.sinks.history_table import HistoryTable
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.sinks.report_store import ReportStore
@@ -157,6 +158,14 @@ class LiveListedDetails(LiveJob):
     stays as it is, even if a lower id lands later.
     """
 
+    settings = {
+        **STATE_ON_DISK,
+        # All state partitions of an executor share one allowance of memory, however many they are.
+        "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+        # Counting the rows of state would cost a further lookup for each one that is written.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.table = KeyedTable(spark, f"{path}/released", _RELEASED_BUILD, list(BUILD_KEY))

@@ -14,6 +14,8 @@ from buildtally.workspace import SHUFFLE_PARTITIONS
 
 MIN_BATCHES = 3
 ROWS_PER_FILE = 250_000
+# One task unpacks a whole file, and a single listing may hold thousands of builds.
+BODY_BYTES_PER_FILE = 8 << 20
 FILES_PER_CORE = 4
 
 
@@ -53,11 +55,14 @@ def _land(rows: DataFrame, landing: Folder, scratch: str, min_files: int) -> Non
     if landing.names():
         present = spark.read.schema(f"{arrival} bigint").parquet(landing.path)
         rows = unseen_rows(rows, present, present.selectExpr(f"max({arrival})").first()[0])
-    if count := rows.count():
+    body_bytes = "coalesce(sum(octet_length(body)), 0)" if "body" in rows.columns else "0"
+    count, size = rows.selectExpr("count(*)", body_bytes).first()
+    if count:
+        files = max(min_files, count // ROWS_PER_FILE, min(count, size // BODY_BYTES_PER_FILE))
         written = Folder(spark, f"{scratch}/{uuid.uuid4().hex}")
         # The second key lets the copies of one row spread over several files.
         keyed = rows.selectExpr("*", "spark_partition_id() AS _split")
-        ranges = keyed.repartitionByRange(max(min_files, count // ROWS_PER_FILE), arrival, "_split")
+        ranges = keyed.repartitionByRange(files, arrival, "_split")
         ranges.drop("_split").write.parquet(written.path)
         now = time.time_ns() // 1_000_000
         for later, name in enumerate(sorted(name for name in written.names() if name.endswith(".parquet"))):

@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,9 @@ class LiveJob(ABC):
     this changes nothing, which makes the tables exact however often the job is restarted.
     """
 
+    # Spark settings that hold for this job's stream alone.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -47,7 +50,8 @@ class LiveJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
-        with _shuffle_partitions(self.spark, partitions):
+        split = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        with _settings(self.spark, {**self.settings, **split}):
             return writer.start(checkpointLocation=f"{self.path}/_stream")
 
     def run_once(self, *streams: DataFrame, partitions: int | None = None) -> None:
@@ -56,12 +60,17 @@ class LiveJob(ABC):
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """A stream takes its own copy of the session's settings as it starts, so a brief change is enough."""
     with _changing_settings:
-        configured = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions or configured)
+        configured = {name: spark.conf.get(name, None) for name in changed}
         try:
+            for name, value in changed.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, configured)
+            for name, value in configured.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
