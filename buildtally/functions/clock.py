@@ -12,6 +12,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 # Epoch seconds of the first and last moment of the years 1 to 9999, the times that a stored record can hold.
 FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
@@ -31,6 +32,16 @@ def from_seconds(seconds: str) -> str:
     return plus_seconds(EPOCH, seconds)
 
 
+def to_micros(time: str) -> str:
+    """Microseconds since 1970 on the same wall clock."""
+    return f"(({time} - {EPOCH}) div {_MICROSECOND})"
+
+
+def from_micros(micros: str) -> str:
+    """The inverse of `to_micros`."""
+    return f"({EPOCH} + {_MICROSECOND} * {micros})"
+
+
 def plus_seconds(time: str, seconds: int | str) -> str:
     """A time moved by a whole number of seconds."""
     return f"({time} + CAST({seconds} AS INTERVAL SECOND))"

@@ -7,7 +7,7 @@ from buildtally.functions.builds import DECIDED, FAILED, HAS_AGENT, KNOWN_RESULT
 from buildtally.functions.clock import HOUR, day_of, from_seconds, slot_of
 from buildtally.operators.components import connected_components, with_component
 from buildtally.operators.frames import derive, summarize, totals
-from buildtally.operators.joins import salted_join
+from buildtally.operators.joins import salted_join, sieve
 from buildtally.operators.percentiles import percentile, ranked
 from buildtally.operators.stats import OUTCOMES
 from buildtally.workspace import checkpoint
@@ -81,15 +81,19 @@ def agent_alerts(
 ) -> DataFrame:
     """The windows of `hours`, one beginning every hour, in which most of a group's builds failed.
 
-    Each row stands for `weight` builds.
+    Each row stands for `weight` builds. Few windows have enough failures, so those are found first, and the
+    successes of other hours are neither shuffled nor spread over their windows.
     """
-    decided = derive(builds.where(DECIDED), hour=slot_of("start_time", HOUR))
-    counts = {name: f"sum(IF({condition}, {weight}, 0L))" for name, condition in OUTCOMES.items()}
-    hourly = summarize(decided, [*keys, "job", "hour"], **counts)
+    window, first_hours = [*keys, "first_hour"], f"explode(sequence(hour - {hours - 1:d}, hour)) AS first_hour"
+    timed = derive(builds, hour=slot_of("start_time", HOUR))
+    failures = timed.where(f"{FAILED} AND {weight} <> 0").selectExpr("*", first_hours)
+    failing = summarize(failures, window, success="0L", failure=f"sum({weight})", failed_jobs="count(DISTINCT job)")
+    failing = checkpoint(failing.where(f"failure >= {min_failures:d}"))
+    their_hours = failing.selectExpr(*keys, f"explode(sequence(first_hour, first_hour + {hours - 1:d})) AS hour")
+    successes = sieve(timed.where(SUCCEEDED), their_hours, [*keys, "hour"])
     windows = summarize(
-        hourly.selectExpr("*", f"explode(sequence(hour - {hours - 1:d}, hour)) AS first_hour"),
+        failing.union(successes.selectExpr(*keys, first_hours, weight, "0L", "0L")),
         [*keys, f"{from_seconds(f'first_hour * {HOUR}')} AS window_start"],
-        **totals("success", "failure"),
-        failed_jobs="count(DISTINCT IF(failure > 0, job, NULL))",
+        **totals("success", "failure", "failed_jobs"),
     )
     return windows.where(f"failure >= {min_failures:d} AND failure > success")

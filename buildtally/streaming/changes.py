@@ -1,64 +1,101 @@
 """From a stream of records that replace each other to a stream of changes that add up."""
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from buildtally.operators.frames import not_null
+from buildtally.functions.clock import from_micros, to_micros
+from buildtally.operators.frames import derive, not_null
 from buildtally.schemas import BUILD_RECORD
 
 BLOCK_BITS = 8
 
-# Picks those of a block's records that matter. Each is the JSON text of an array with the columns as strings.
-View = Callable[[Iterable[str]], Iterable[str]]
+# A stream that is resumed must find its builds where it left them, so this cannot change once it has started.
+STATE_ENTRIES = 1024
 
+# Marks those of a state entry's builds that matter. It gets a code for each one's job, and the builds with their
+# `number` and columns. Times are microseconds since 1970.
+View = Callable[[np.ndarray, pa.Table], np.ndarray]
 
-def build_changes(records: DataFrame, columns: list[str], counts: str, view: View = list) -> DataFrame:
+
+def build_changes(records: DataFrame, columns: list[str], counts: str, view: View | None = None) -> DataFrame:
     """The `job` and `columns` of builds as they begin to count, with a positive `change`, or cease to, with a negative.
 
     A build counts while its last record meets `counts`. That record is kept in keyed state, so a later one of any
     age takes back exactly what the earlier one contributed, and an older or repeated one changes nothing.
-    A state entry holds a few hundred successive numbers of a job, so neither it nor a task grows with the job.
+
+    Visiting a state entry costs far more than handling a build. So blocks of a job's successive numbers are dealt
+    over `STATE_ENTRIES` compressed tables: small jobs share one, and a large job is spread over all.
     """
 
+    def job_codes(builds: pa.Table) -> np.ndarray:
+        return builds["job"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+    def last_places(jobs: np.ndarray, builds: pa.Table) -> np.ndarray:
+        """Where each build's last record lies. Of two copies, that is the one further down."""
+        numbers = builds["number"].to_numpy()
+        order = np.lexsort((builds["line_id"].to_numpy(), numbers, jobs))
+        return order[np.append((np.diff(jobs[order]) != 0) | (np.diff(numbers[order]) != 0), True)]
+
     def last_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            builds = pa.table(batch).sort_by("line_id").group_by(["job", "block", "number"], use_threads=False)
-            lasts = builds.aggregate([("line_id", "last"), ("record", "last")])
-            yield from lasts.rename_columns(batch.schema.names).to_batches()
-
-    def replace(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        def counted() -> Counter:
-            return Counter(view(record for _, record in builds.values() if record))
-
-        builds = {number: (line_id, record) for number, line_id, record in zip(*(state.getOption or ()))}
-        before = counted()
-        for rows in arrivals:
-            for number, *last in zip(*(rows[name].tolist() for name in ("number", "line_id", "record"))):
-                builds[number] = max(tuple(last), builds.get(number, ()))
-        state.update((list(builds), *map(list, zip(*builds.values()))))
-        changes = counted()
-        changes.subtract(before)
-        if changed := [(key[0], record, change) for record, change in changes.items() if change]:
-            yield pd.DataFrame(changed, columns=["job", "record", "change"])
-
-    record = f"IF({counts}, to_json(array({', '.join(f'string({name})' for name in columns)})), '') AS record"
+        for batch in filter(len, batches):
+            builds = pa.table(batch)
+            yield batch.take(last_places(job_codes(builds), builds))
+
+    def replace(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        def counted(places: np.ndarray) -> np.ndarray:
+            places = places[builds["counts"].to_numpy()[places]]
+            return places[view(jobs[places], builds.take(places))] if view and len(places) else places
+
+        parts = [pa.table([rows[name].to_numpy() for name in kept.names], schema=kept) for rows in arrivals]
+        arrived = sum(map(len, parts))
+        if state.exists:
+            parts.append(pq.ParquetFile(pa.BufferReader(state.get[0])).read(use_threads=False))
+        builds = pa.concat_tables(parts).combine_chunks()
+        jobs = job_codes(builds)
+        lasts = last_places(jobs, builds)
+
+        packed = pa.BufferOutputStream()
+        pq.write_table(builds.take(lasts), packed, compression="zstd", use_dictionary=texts, write_statistics=False)
+        state.update((packed.getvalue().to_pybytes(),))
+
+        change = np.zeros(len(builds), np.int64)
+        change[counted(lasts)] += 1
+        change[counted(np.arange(arrived, len(builds)))] -= 1
+        if len(places := np.flatnonzero(change)):
+            changed = builds.select(shown).take(places)
+            yield pd.DataFrame({name: changed[name].to_numpy() for name in shown} | {"change": change[places]})
+
+    # Pandas rounds integers that stand beside a null and knows only a few centuries. So numbers and times travel
+    # as plain integers, and a bit for each column says whether it is null.
+    nulls = " + ".join(["0", *(f"IF({name} IS NULL, {1 << place}, 0)" for place, name in enumerate(columns))])
+    plain = map(_plain, dict.fromkeys(["job", "number", *columns]))
     rows = not_null(records, ["number", "line_id"]).selectExpr(
-        "job", f"shiftright(number, {BLOCK_BITS}) AS block", "number", "line_id", record
+        *plain, "line_id", f"({counts}) IS TRUE AS counts", f"{nulls} AS nulls"
     )
+    kept = pa.schema([field.with_nullable(True) for field in to_arrow_schema(rows.schema)])
+    texts, shown = [name for name, kind in rows.dtypes if kind == "string"], ["job", "nulls", *columns]
     # Keyed state has no step before its shuffle, so the records of one much rewritten build are thinned here.
-    thinned = rows.mapInArrow(last_in_batch, "job string, block bigint, number bigint, line_id bigint, record string")
-    changes = thinned.groupBy("job", "block").applyInPandasWithState(
-        replace,
-        "job string, record string, change bigint",
-        "numbers array<bigint>, line_ids array<bigint>, records array<string>",
-        "update",
-        GroupStateTimeout.NoTimeout,
+    thinned = rows.mapInArrow(last_in_batch, rows.schema)
+    dealt = derive(thinned, entry=f"pmod(xxhash64(job, shiftright(number, {BLOCK_BITS})), {STATE_ENTRIES})")
+    changes = dealt.groupBy("entry").applyInPandasWithState(
+        replace, rows.selectExpr(*shown, "0L AS change").schema, "builds binary", "update", GroupStateTimeout.NoTimeout
     )
-    typed = (f"CAST(record[{place}] AS {BUILD_RECORD[name]}) AS {name}" for place, name in enumerate(columns))
-    decoded = changes.selectExpr("job", "from_json(record, 'array<string>') AS record", "change")
-    return decoded.selectExpr("job", *typed, "change")
+    typed = (f"IF((nulls & {1 << place}) = 0, {_typed(name)}, NULL) AS {name}" for place, name in enumerate(columns))
+    return changes.selectExpr("job", *typed, "change")
+
+
+def _plain(name: str) -> str:
+    if BUILD_RECORD[name] == "string":
+        return name
+    return f"coalesce({to_micros(name) if BUILD_RECORD[name] == 'timestamp_ntz' else name}, 0) AS {name}"
+
+
+def _typed(name: str) -> str:
+    return from_micros(name) if BUILD_RECORD[name] == "timestamp_ntz" else name

@@ -4,10 +4,11 @@ Only the stream's state knows all builds. The jobs here get `build_changes` from
 own, and compute results again for just the buckets, agents or jobs that a micro-batch touches.
 """
 
-import json
 from abc import abstractmethod
-from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from buildtally.functions.builds import DECIDED, FAILED, HAS_AGENT, KNOWN_RESULT
@@ -81,7 +82,7 @@ class _CountingJob(LiveJob):
 
     @abstractmethod
     def results(self, cells: DataFrame) -> DataFrame:
-        """At most one row for each group, from all its cells with their `builds`. A group without one gets nulls."""
+        """At most one row for each group, from all its cells with their `builds`. A group that loses it gets nulls."""
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         dated = {"days": "collect_set(string(day))"} if "day" in self._keys else {}
@@ -90,9 +91,12 @@ class _CountingJob(LiveJob):
             return
         if self._counts.note("epoch") != epoch:
             self._count(changes, epoch)
-        touched = changes.selectExpr(*self._keys).distinct()
-        counted = sieve(self._counted().where(_on_days(found["days"]) if dated else "true"), changes, self._keys)
-        self.table.upsert(self.results(self._totals(counted)).join(touched, self._keys, "right"))
+        # The same groups pass both sieves. Only those that have had a result need a row to say that it is gone.
+        counted, earlier = (
+            sieve(kept.where(_on_days(found["days"]) if dated else "true"), changes, self._keys)
+            for kept in (self._counted(), self.table.changes().selectExpr(*self._keys))
+        )
+        self.table.upsert(self.results(self._totals(counted)).join(earlier.distinct(), self._keys, "full"))
 
     def _count(self, changes: DataFrame, epoch: int) -> None:
         with self._counts.batch() as batch:
@@ -116,13 +120,12 @@ class LiveBrokenJobs(_CountingJob):
         super().__init__(spark, path, "broken", cell, _BREAKAGE, ["job"])
 
     def transform(self, records: DataFrame) -> DataFrame:
-        def tail(records: Iterable[str]) -> Iterable[str]:
-            decoded = ((*json.loads(record), record) for record in records)
-            builds = ((start, int(number), result, record) for start, number, result, record in decoded)
-            for *_, result, record in sorted(builds, reverse=True):
-                yield record
-                if result == "SUCCESS":
-                    return
+        def tail(jobs: np.ndarray, builds: pa.Table) -> np.ndarray:
+            places = np.lexsort((builds["number"].to_numpy(), builds["start_time"].to_numpy())).argsort()
+            succeeded = pc.equal(builds["result"], "SUCCESS").to_numpy()
+            last_success = np.zeros(jobs.max() + 1, np.int64)
+            np.maximum.at(last_success, jobs[succeeded], places[succeeded])
+            return places >= last_success[jobs]
 
         return build_changes(records, ["start_time", "number", "result"], f"{DECIDED} AND start_time IS NOT NULL", tail)
 
