@@ -36,6 +36,9 @@ class LiveStats(LiveJob):
     A bucket's row also has its histogram of `durations`, from which exact percentiles follow after any change.
     """
 
+    # Ranking leaves the cells sorted by bucket. Collecting them by hash would only have them sorted again.
+    settings = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
     def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = ("job",), width: int = DAY):
         if DAY % width:
             raise ValueError("buckets must divide a day evenly")
@@ -61,7 +64,8 @@ class LiveStats(LiveJob):
         series = ["day", *self._keys]
         buckets = [*series, "bucket"]
         before = self.table.read(covering=changes.selectExpr(*buckets)).where(_on_days(found["days"]))
-        cells = before.selectExpr(*buckets, "inline(durations)").union(changes)
+        # The stream's frame goes first, so that the stream's settings hold for what follows.
+        cells = changes.union(before.selectExpr(*buckets, "inline(durations)"))
         histogram = summarize(cells, [*buckets, "duration_sec"], **totals(*OUTCOMES))
         durations = f"collect_list(IF({HAS_BUILDS}, struct({', '.join(_CELL)}), NULL))"
         self.table.upsert(histogram_stats(histogram, series, durations=durations), epoch=epoch)
