@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from buildtally.functions.arithmetic import exact_percent, floor_div
 from buildtally.functions.builds import DECIDED, FAILED, HAS_CHANGE, SUCCEEDED
 from buildtally.functions.clock import HOUR, seconds_between, slot_of
-from buildtally.operators.frames import BEFORE_HERE, derive, over, summarize, totals
+from buildtally.operators.frames import UP_TO_HERE, derive, over, summarize, totals
 from buildtally.operators.joins import salted_join
 from buildtally.operators.ordered import NUMBERS_PER_BLOCK
 
@@ -30,7 +30,8 @@ def failure_streaks(builds: DataFrame) -> DataFrame:
     """Every run of consecutive failures of a job, and how long it took until a success ended.
 
     A stretch is some failures and, if it has a `fixed_at`, the success that follows them. One that lies
-    between two successes is `complete` and is joined with no other.
+    between two successes is `complete` and is joined with no other. Joined stretches are read off running values
+    at their last row, so a task holds its sorted rows and no table of groups beside them.
     """
     stretches = derive(
         builds.where(DECIDED),
@@ -41,18 +42,26 @@ def failure_streaks(builds: DataFrame) -> DataFrame:
     )
     for span in _SPANS:
         group = [*span, "complete", "job"]
+        in_order, so_far = over(group, _BUILD_ORDER), over(group, _BUILD_ORDER, UP_TO_HERE)
         ordered = derive(
             derive(stretches, **span),
-            place=f"row_number() {over(group, _BUILD_ORDER)}",
-            fixes_before=f"count(fixed_at) {over(group, _BUILD_ORDER, BEFORE_HERE)}",
+            opens=f"lag(fixed_at IS NOT NULL, 1, true) {in_order}",
+            is_last=f"lead(number) {in_order} IS NULL",
+            fixes=f"count(fixed_at) {so_far}",
+            failed=f"sum(failures) {so_far}",
+            last_failure=f"last(IF(failures > 0, last_number, NULL), true) {so_far}",
         )
-        joined = summarize(
-            ordered,
-            [*group, "fixes_before"],
-            **_FIRST_BUILD,
-            last_number="max_by(last_number, IF(failures > 0, place, NULL))",
-            failures="sum(failures)",
-            fixed_at="max(fixed_at)",
+        opening = "IF(opens, struct(start_time, number, failed - failures AS failed), NULL)"
+        closing = derive(ordered, opening=f"last({opening}, true) {so_far}").where("is_last OR fixed_at IS NOT NULL")
+        joined = closing.selectExpr(
+            "job",
+            "complete",
+            "opening.start_time",
+            "opening.number",
+            "last_failure AS last_number",
+            "failed - opening.failed AS failures",
+            "fixed_at",
+            "fixes - int(fixed_at IS NOT NULL) AS fixes_before",
         )
         stretches = derive(joined, complete="IF(fixes_before > 0 AND fixed_at IS NOT NULL, number, complete)")
         stretches = stretches.where("failures > 0 OR complete IS NULL")
