@@ -19,6 +19,9 @@ BLOCK_BITS = 8
 # A stream that is resumed must find its builds where it left them, so this cannot change once it has started.
 STATE_ENTRIES = 1024
 
+# A task gathers about so many records, and then sends each state entry its share of them as one parcel.
+ROWS_PER_DEAL = 500_000
+
 # Marks those of a state entry's builds that matter. It gets a code for each one's job, and the builds with their
 # `number` and columns. Times are microseconds since 1970.
 View = Callable[[np.ndarray, pa.Table], np.ndarray]
@@ -31,7 +34,8 @@ def build_changes(records: DataFrame, columns: list[str], counts: str, view: Vie
     age takes back exactly what the earlier one contributed, and an older or repeated one changes nothing.
 
     Visiting a state entry costs far more than handling a build. So blocks of a job's successive numbers are dealt
-    over `STATE_ENTRIES` compressed tables: small jobs share one, and a large job is spread over all.
+    over `STATE_ENTRIES` compressed tables: small jobs share one, and a large job is spread over all. Records
+    travel there in Arrow parcels, so that Spark need not shuffle, sort and convert them one by one.
     """
 
     def job_codes(builds: pa.Table) -> np.ndarray:
@@ -43,18 +47,34 @@ def build_changes(records: DataFrame, columns: list[str], counts: str, view: Vie
         order = np.lexsort((builds["line_id"].to_numpy(), numbers, jobs))
         return order[np.append((np.diff(jobs[order]) != 0) | (np.diff(numbers[order]) != 0), True)]
 
-    def last_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            builds = pa.table(batch)
-            yield batch.take(last_places(job_codes(builds), builds))
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= ROWS_PER_DEAL:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, count = [], 0
+        if count:
+            yield pa.Table.from_batches(held).combine_chunks()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keyed state has no step before its shuffle, so the records of one much rewritten build are thinned here."""
+        for builds in gathered(batches):
+            entries, lasts = builds["entry"].to_numpy(), last_places(job_codes(builds), builds)
+            lasts = lasts[np.argsort(entries[lasts], kind="stable")]
+            (ordered,) = builds.select(kept.names).take(lasts).to_batches()
+            addressed, starts, sizes = np.unique(entries[lasts], return_index=True, return_counts=True)
+            parcels = [ordered.slice(start, size).serialize().to_pybytes() for start, size in zip(starts, sizes)]
+            yield pa.record_batch({"entry": addressed, "parcel": parcels})
 
     def replace(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         def counted(places: np.ndarray) -> np.ndarray:
             places = places[builds["counts"].to_numpy()[places]]
             return places[view(jobs[places], builds.take(places))] if view and len(places) else places
 
-        parts = [pa.table([rows[name].to_numpy() for name in kept.names], schema=kept) for rows in arrivals]
-        arrived = sum(map(len, parts))
+        parcels = [pa.ipc.read_record_batch(parcel, kept) for rows in arrivals for parcel in rows["parcel"]]
+        parts, arrived = [pa.Table.from_batches(parcels)], sum(map(len, parcels))
         if state.exists:
             parts.append(pq.ParquetFile(pa.BufferReader(state.get[0])).read(use_threads=False))
         builds = pa.concat_tables(parts).combine_chunks()
@@ -81,9 +101,8 @@ def build_changes(records: DataFrame, columns: list[str], counts: str, view: Vie
     )
     kept = pa.schema([field.with_nullable(True) for field in to_arrow_schema(rows.schema)])
     texts, shown = [name for name, kind in rows.dtypes if kind == "string"], ["job", "nulls", *columns]
-    # Keyed state has no step before its shuffle, so the records of one much rewritten build are thinned here.
-    thinned = rows.mapInArrow(last_in_batch, rows.schema)
-    dealt = derive(thinned, entry=f"pmod(xxhash64(job, shiftright(number, {BLOCK_BITS})), {STATE_ENTRIES})")
+    placed = derive(rows, entry=f"pmod(xxhash64(job, shiftright(number, {BLOCK_BITS})), {STATE_ENTRIES})")
+    dealt = placed.mapInArrow(deal, "entry bigint, parcel binary")
     changes = dealt.groupBy("entry").applyInPandasWithState(
         replace, rows.selectExpr(*shown, "0L AS change").schema, "builds binary", "update", GroupStateTimeout.NoTimeout
     )

@@ -32,16 +32,22 @@ def landed(spark: SparkSession, folder: str, table: str, files_per_batch: int |
 def backfill(job: LiveJob, data_dir: str, *tables: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """Run a job over the rows of input tables that it has not had yet, and return what it then holds.
 
-    A table's rows lie in no order, so they are sorted by arrival into the job's landing folder. One query then reads
-    them in `min_batches` micro-batches or more. A backfill that was stopped goes on where it left off.
+    A table's rows lie in no order, so all of them are sorted by arrival into the job's landing folder, with the
+    columns that it reads. One query then takes them in `min_batches` micro-batches or more. For a job that revisits
+    its history, a longer backlog makes these larger and not more, or the work would grow with its square.
+    A backfill that was stopped goes on where it left off.
     """
     spark, streams, files = job.spark, [], 0
     cores = spark.sparkContext.defaultParallelism
     for table in tables:
         landing = Folder(spark, f"{job.path}/landing/{table}")
-        _land(read_table(spark, data_dir, table, spread=False), landing, f"{job.path}/_sorting", min_batches)
+        rows = read_table(spark, data_dir, table, spread=False)
+        unread = [name for name in rows.columns[1:] if name not in job.reads.get(table, rows.columns)]
+        _land(rows.drop(*unread), landing, f"{job.path}/_sorting", min_batches)
         present = len(landing.names())
-        streams.append(landed(spark, landing.path, table, max(1, min(present // min_batches, FILES_PER_CORE * cores))))
+        share = max(1, present // min_batches)
+        files_per_batch = share if job.revisits_history else min(share, FILES_PER_CORE * cores)
+        streams.append(landed(spark, landing.path, table, files_per_batch).drop(*unread))
         files += present
     # Spark never merges small state partitions, and each writes files in every micro-batch.
     job.run_once(*streams, partitions=min(max(cores, files), int(spark.conf.get(SHUFFLE_PARTITIONS))))
@@ -59,6 +65,8 @@ def _land(rows: DataFrame, landing: Folder, scratch: str, min_files: int) -> Non
     count, size = rows.selectExpr("count(*)", body_bytes).first()
     if count:
         files = max(min_files, count // ROWS_PER_FILE, min(count, size // BODY_BYTES_PER_FILE))
+        # Files that are left over would take a micro-batch of their own.
+        files += -files % min_files
         written = Folder(spark, f"{scratch}/{uuid.uuid4().hex}")
         # The second key lets the copies of one row spread over several files.
         keyed = rows.selectExpr("*", "spark_partition_id() AS _split")

@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,10 @@ class LiveJob(ABC):
 
     # Spark settings that hold for this job's stream alone.
     settings: Mapping[str, str] = {}
+    # The columns that `transform` reads, by input table. It reads all those of a table that is not named.
+    reads: Mapping[str, Collection[str]] = {}
+    # Whether a large micro-batch goes through all that earlier ones have left, so that a backlog should take few.
+    revisits_history = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

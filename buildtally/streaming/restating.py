@@ -5,6 +5,7 @@ own, and compute results again for just the buckets, agents or jobs that a micro
 """
 
 from abc import abstractmethod
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from buildtally.operators.frames import derive, summarize, totals
 from buildtally.operators.joins import sieve
 from buildtally.operators.stats import HAS_BUILDS, OUTCOMES, as_histogram, histogram_stats
 from buildtally.operators.streaks import build_tails, merge_tails
-from buildtally.schemas import BUILD_RECORD, METRICS, Schema, ddl, subset
+from buildtally.schemas import BUILD_KEY, BUILD_RECORD, METRICS, Schema, ddl, subset
 from buildtally.sinks.batches import MOST_BATCHES, BatchFolder
 from buildtally.sinks.keyed_table import KeyedTable
 from buildtally.streaming.changes import build_changes
@@ -30,7 +31,17 @@ _ALERT = {"window_start": "timestamp_ntz", "success": "bigint", "failure": "bigi
 _BREAKAGE = {"job": "string", "failures": "bigint", "broken_at": "timestamp_ntz", "last_success_number": "bigint"}
 
 
-class LiveStats(LiveJob):
+class _RestatingJob(LiveJob):
+    """Follows the `build_changes` of builds' results, starts and some further `columns`."""
+
+    revisits_history = True
+
+    def __init__(self, spark: SparkSession, path: str, columns: Iterable[str]):
+        super().__init__(spark, path)
+        self.reads = {"build_history": {"line_id", *BUILD_KEY, "result", "start_time", *columns}}
+
+
+class LiveStats(_RestatingJob):
     """All report metrics per `keys` and bucket of `width` seconds, for every bucket that has a build.
 
     A bucket's row also has its histogram of `durations`, from which exact percentiles follow after any change.
@@ -42,7 +53,7 @@ class LiveStats(LiveJob):
     def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = ("job",), width: int = DAY):
         if DAY % width:
             raise ValueError("buckets must divide a day evenly")
-        super().__init__(spark, path)
+        super().__init__(spark, path, [*keys, "duration_sec"])
         self._keys = list(keys)
         self._width = width
         series = {"day": "date", **subset(BUILD_RECORD, *keys)}
@@ -74,11 +85,11 @@ class LiveStats(LiveJob):
         return self.table.read().where(HAS_BUILDS).drop("day", "durations")
 
 
-class _CountingJob(LiveJob):
+class _CountingJob(_RestatingJob):
     """Adds up changes per `cell`, and keeps one `result` row for each group of cells with the same `keys`."""
 
     def __init__(self, spark: SparkSession, path: str, name: str, cell: Schema, result: Schema, keys: list[str]):
-        super().__init__(spark, path)
+        super().__init__(spark, path, cell.keys() & BUILD_RECORD.keys())
         self._cell = cell
         self._keys = keys
         self._counts = BatchFolder(spark, f"{path}/counts")
@@ -125,11 +136,16 @@ class LiveBrokenJobs(_CountingJob):
 
     def transform(self, records: DataFrame) -> DataFrame:
         def tail(jobs: np.ndarray, builds: pa.Table) -> np.ndarray:
-            places = np.lexsort((builds["number"].to_numpy(), builds["start_time"].to_numpy())).argsort()
+            def highest_of_job(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+                highest = np.full(jobs.max() + 1, values.min())
+                np.maximum.at(highest, jobs[among], values[among])
+                return highest[jobs]
+
+            starts, numbers = builds["start_time"].to_numpy(), builds["number"].to_numpy()
             succeeded = pc.equal(builds["result"], "SUCCESS").to_numpy()
-            last_success = np.zeros(jobs.max() + 1, np.int64)
-            np.maximum.at(last_success, jobs[succeeded], places[succeeded])
-            return places >= last_success[jobs]
+            last_start = highest_of_job(starts, succeeded)
+            tied = starts == last_start
+            return (starts > last_start) | (tied & (numbers >= highest_of_job(numbers, succeeded & tied)))
 
         return build_changes(records, ["start_time", "number", "result"], f"{DECIDED} AND start_time IS NOT NULL", tail)
 
