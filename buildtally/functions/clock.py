@@ -32,13 +32,8 @@ def from_seconds(seconds: str) -> str:
     return plus_seconds(EPOCH, seconds)
 
 
-def to_micros(time: str) -> str:
-    """Microseconds since 1970 on the same wall clock."""
-    return f"(({time} - {EPOCH}) div {_MICROSECOND})"
-
-
 def from_micros(micros: str) -> str:
-    """The inverse of `to_micros`."""
+    """The time that lies so many microseconds after 1970 on the same wall clock."""
     return f"({EPOCH} + {_MICROSECOND} * {micros})"
 
 

@@ -7,10 +7,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from buildtally.functions.clock import from_micros, to_micros
+from buildtally.functions.clock import EPOCH, from_micros
 from buildtally.operators.frames import derive, not_null
 from buildtally.schemas import BUILD_RECORD
 
@@ -19,8 +19,16 @@ BLOCK_BITS = 8
 # A stream that is resumed must find its builds where it left them, so this cannot change once it has started.
 STATE_ENTRIES = 1024
 
-# A task gathers about so many records, and then sends each state entry its share of them as one parcel.
+# A task gathers about so many records, and then sends each state entry its share of them in parcels.
 ROWS_PER_DEAL = 500_000
+ROWS_PER_PARCEL = 1000
+
+# Under any lower limit on its bytes, Spark measures an Arrow batch after each row, which takes longer than filling
+# it. Records are narrow and parcels have a bounded size, so a limit on rows does as well.
+ARROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 # Marks those of a state entry's builds that matter. It gets a code for each one's job, and the builds with their
 # `number` and columns. Times are microseconds since 1970.
@@ -35,7 +43,7 @@ def build_changes(records: DataFrame, columns: list[str], counts: str, view: Vie
 
     Visiting a state entry costs far more than handling a build. So blocks of a job's successive numbers are dealt
     over `STATE_ENTRIES` compressed tables: small jobs share one, and a large job is spread over all. Records
-    travel there in Arrow parcels, so that Spark need not shuffle, sort and convert them one by one.
+    travel there and back in Arrow parcels, so that Spark need not shuffle, sort and convert them one by one.
     """
 
     def job_codes(builds: pa.Table) -> np.ndarray:
@@ -58,15 +66,20 @@ def build_changes(records: DataFrame, columns: list[str], counts: str, view: Vie
         if count:
             yield pa.Table.from_batches(held).combine_chunks()
 
+    def pack(batch: pa.RecordBatch) -> list[bytes]:
+        starts = range(0, len(batch), ROWS_PER_PARCEL)
+        return [batch.slice(start, ROWS_PER_PARCEL).serialize().to_pybytes() for start in starts]
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keyed state has no step before its shuffle, so the records of one much rewritten build are thinned here."""
         for builds in gathered(batches):
             entries, lasts = builds["entry"].to_numpy(), last_places(job_codes(builds), builds)
             lasts = lasts[np.argsort(entries[lasts], kind="stable")]
-            (ordered,) = builds.select(kept.names).take(lasts).to_batches()
+            (ordered,) = builds.select(kept.names).take(lasts).cast(kept).to_batches()
             addressed, starts, sizes = np.unique(entries[lasts], return_index=True, return_counts=True)
-            parcels = [ordered.slice(start, size).serialize().to_pybytes() for start, size in zip(starts, sizes)]
-            yield pa.record_batch({"entry": addressed, "parcel": parcels})
+            shares = [pack(ordered.slice(start, size)) for start, size in zip(starts, sizes)]
+            parcels = [parcel for share in shares for parcel in share]
+            yield pa.record_batch({"entry": addressed.repeat(list(map(len, shares))), "parcel": parcels})
 
     def replace(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         def counted(places: np.ndarray) -> np.ndarray:
@@ -89,23 +102,30 @@ def build_changes(records: DataFrame, columns: list[str], counts: str, view: Vie
         change[counted(lasts)] += 1
         change[counted(np.arange(arrived, len(builds)))] -= 1
         if len(places := np.flatnonzero(change)):
-            changed = builds.select(shown).take(places)
-            yield pd.DataFrame({name: changed[name].to_numpy() for name in shown} | {"change": change[places]})
+            changed = builds.select(shown).take(places).append_column("change", [change[places]])
+            yield pd.DataFrame({"parcel": [parcel for batch in changed.to_batches() for parcel in pack(batch)]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (pa.ipc.read_record_batch(parcel.as_py(), returned) for parcel in batch["parcel"])
 
-    # Pandas rounds integers that stand beside a null and knows only a few centuries. So numbers and times travel
-    # as plain integers, and a bit for each column says whether it is null.
+    # NumPy rounds integers that stand beside a null. So numbers and times are kept as plain integers, and a bit
+    # for each column says whether it is null.
     nulls = " + ".join(["0", *(f"IF({name} IS NULL, {1 << place}, 0)" for place, name in enumerate(columns))])
     plain = map(_plain, dict.fromkeys(["job", "number", *columns]))
     rows = not_null(records, ["number", "line_id"]).selectExpr(
         *plain, "line_id", f"({counts}) IS TRUE AS counts", f"{nulls} AS nulls"
     )
-    kept = pa.schema([field.with_nullable(True) for field in to_arrow_schema(rows.schema)])
+    sent = to_arrow_schema(rows.schema)
+    kept = pa.schema({field.name: pa.int64() if pa.types.is_timestamp(field.type) else field.type for field in sent})
     texts, shown = [name for name, kind in rows.dtypes if kind == "string"], ["job", "nulls", *columns]
     placed = derive(rows, entry=f"pmod(xxhash64(job, shiftright(number, {BLOCK_BITS})), {STATE_ENTRIES})")
     dealt = placed.mapInArrow(deal, "entry bigint, parcel binary")
-    changes = dealt.groupBy("entry").applyInPandasWithState(
-        replace, rows.selectExpr(*shown, "0L AS change").schema, "builds binary", "update", GroupStateTimeout.NoTimeout
+    replaced = dealt.groupBy("entry").applyInPandasWithState(
+        replace, "parcel binary", "builds binary", "update", GroupStateTimeout.NoTimeout
     )
+    returned = pa.schema([*map(kept.field, shown), ("change", pa.int64())])
+    changes = replaced.mapInArrow(unpack, from_arrow_schema(returned))
     typed = (f"IF((nulls & {1 << place}) = 0, {_typed(name)}, NULL) AS {name}" for place, name in enumerate(columns))
     return changes.selectExpr("job", *typed, "change")
 
@@ -113,7 +133,7 @@ def build_changes(records: DataFrame, columns: list[str], counts: str, view: Vie
 def _plain(name: str) -> str:
     if BUILD_RECORD[name] == "string":
         return name
-    return f"coalesce({to_micros(name) if BUILD_RECORD[name] == 'timestamp_ntz' else name}, 0) AS {name}"
+    return f"coalesce({name}, {EPOCH if BUILD_RECORD[name] == 'timestamp_ntz' else 0}) AS {name}"
 
 
 def _typed(name: str) -> str:

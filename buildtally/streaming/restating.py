@@ -22,10 +22,11 @@ from buildtally.operators.streaks import build_tails, merge_tails
 from buildtally.schemas import BUILD_KEY, BUILD_RECORD, METRICS, Schema, ddl, subset
 from buildtally.sinks.batches import MOST_BATCHES, BatchFolder
 from buildtally.sinks.keyed_table import KeyedTable
-from buildtally.streaming.changes import build_changes
+from buildtally.streaming.changes import ARROW_SETTINGS, build_changes
 from buildtally.streaming.live_job import LiveJob
 from buildtally.workspace import measured_checkpoint
 
+_DAYS = "CAST(collect_set(day) AS ARRAY<STRING>)"
 _CELL = dict.fromkeys(["duration_sec", *OUTCOMES], "bigint")
 _ALERT = {"window_start": "timestamp_ntz", "success": "bigint", "failure": "bigint", "failed_jobs": "bigint"}
 _BREAKAGE = {"job": "string", "failures": "bigint", "broken_at": "timestamp_ntz", "last_success_number": "bigint"}
@@ -34,6 +35,7 @@ _BREAKAGE = {"job": "string", "failures": "bigint", "broken_at": "timestamp_ntz"
 class _RestatingJob(LiveJob):
     """Follows the `build_changes` of builds' results, starts and some further `columns`."""
 
+    settings = ARROW_SETTINGS
     revisits_history = True
 
     def __init__(self, spark: SparkSession, path: str, columns: Iterable[str]):
@@ -48,7 +50,7 @@ class LiveStats(_RestatingJob):
     """
 
     # Ranking leaves the cells sorted by bucket. Collecting them by hash would only have them sorted again.
-    settings = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+    settings = {**ARROW_SETTINGS, "spark.sql.execution.useObjectHashAggregateExec": "false"}
 
     def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = ("job",), width: int = DAY):
         if DAY % width:
@@ -69,7 +71,7 @@ class LiveStats(_RestatingJob):
         )
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        changes, found = measured_checkpoint(rows, days="collect_set(string(day))")
+        changes, found = measured_checkpoint(rows, days=_DAYS)
         if not found["rows"] or self.table.folder.note("epoch") == epoch:
             return
         series = ["day", *self._keys]
@@ -100,7 +102,7 @@ class _CountingJob(_RestatingJob):
         """At most one row for each group, from all its cells with their `builds`. A group that loses it gets nulls."""
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        dated = {"days": "collect_set(string(day))"} if "day" in self._keys else {}
+        dated = {"days": _DAYS} if "day" in self._keys else {}
         changes, found = measured_checkpoint(summarize(rows, self._cell, builds="sum(change)"), **dated)
         if not found["rows"]:
             return
